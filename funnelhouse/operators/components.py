@@ -1,0 +1,45 @@
+"""Connected components within each tenant.
+
+Uses the alternating large-star and small-star steps of Kiveris et al., "Connected Components in
+MapReduce and Beyond" (2014). The number of passes grows with the logarithm of a chain's length, the
+number of edges never grows, and a node's neighbours are only ever reduced to their minimum.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from funnelhouse.operators.distribution import look_up
+from funnelhouse.sources.folders import materialize
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """From edges `(client_id, high, low)` with high > low, give `(client_id, node, root)`.
+
+    The root is the least node of the component, and has no row of its own.
+    """
+    edges = materialize(edges.select("client_id", "high", "low").distinct())
+    while not _are_stars(edges):
+        edges = materialize(_small_star(_large_star(edges)))
+    return edges.selectExpr("client_id", "high AS node", "low AS root")
+
+
+def _least_neighbours(edges: DataFrame, join_as: str) -> DataFrame:
+    return edges.groupBy("client_id", F.col("high").alias(join_as)).agg(F.min("low").alias("least"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    joined = look_up(edges, _least_neighbours(edges, "low"), ["client_id", "low"])
+    return joined.selectExpr("client_id", "high", "coalesce(least, low) AS low")
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    joined = look_up(edges, _least_neighbours(edges, "high"), ["client_id", "high"])
+    moved = joined.selectExpr("client_id", "if(low = least, high, low) AS high", "least AS low")
+    return moved.distinct()
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node that points to a lesser one has no other edge."""
+    ends = edges.selectExpr("client_id", "stack(2, high, true, low, false) AS (node, points)")
+    nodes = ends.groupBy("client_id", "node").agg(F.expr("any(points) AND count(*) > 1 AS tangled"))
+    return nodes.where("tangled").isEmpty()

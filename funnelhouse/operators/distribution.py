@@ -1,0 +1,37 @@
+"""How rows are spread over tasks when one tenant or key may hold much of the data."""
+
+from pyspark.sql import DataFrame
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(rows: DataFrame, row_id: str) -> DataFrame:
+    """Give every core a share of a scan before costly per-row work.
+
+    Only input with no more splits than there are cores is shuffled, so large input never is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, row_id) if rows.rdd.getNumPartitions() <= cores else rows
+
+
+def in_ranges(rows: DataFrame, *columns: str) -> DataFrame:
+    """Cut the rows into equally large ranges of the columns.
+
+    With the tenant first and a row id second, a small tenant lands in one task, and so in one
+    file, while a large one is split over as many as it needs.
+    """
+    return rows.repartitionByRange(shuffle_partitions(rows), *columns)
+
+
+def look_up(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
+    """Join rows to a table that has at most one row per key.
+
+    Lookup tables grow with the number of tenants, so none is broadcast by force: Spark does it
+    while their size is under `spark.sql.autoBroadcastJoinThreshold`. Beyond that, adaptive
+    execution splits the hot keys, but only if both sides come straight from a shuffle. Rebalancing
+    makes sure of that when the table is itself an aggregate over the same keys.
+    """
+    return rows.join(table.hint("rebalance"), keys, how)

@@ -1,0 +1,189 @@
+"""Window functions over groups of any size.
+
+A window puts each group into one task, and one tenant, lead or placeholder phone number can hold a
+large part of a table. Here ordinary groups get a plain window. Crowded groups are cut into ordered
+slices; each slice gets its own window, and a summary row per slice carries values across the cuts.
+The results are the same either way.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from funnelhouse.operators.distribution import look_up, shuffle_partitions
+from funnelhouse.sources.folders import materialize
+
+GROUP_ROWS_SETTING = "spark.funnelhouse.maxGroupRows"
+DEFAULT_GROUP_ROWS = 50_000
+_SLICES_PER_TASK = 4
+
+
+@dataclass(frozen=True)
+class Measure:
+    """A window function that can be finished from per-slice summaries."""
+
+    value: Column
+    # Its result for a row, given a value and an ordered window.
+    over: Callable[[Column, WindowSpec], Column]
+    # The aggregate that stands for a whole slice, given a value and the row's sort key.
+    summarize: Callable[[Column, Column], Column]
+    # Whether other slices add to a row's result, or only fill in a missing one.
+    additive: bool
+
+
+def previous(value: Column) -> Measure:
+    """The last non-null value before the row."""
+    return Measure(
+        value,
+        lambda x, window: F.last(x, True).over(window.rowsBetween(Window.unboundedPreceding, -1)),
+        lambda x, place: F.max_by(x, F.when(x.isNotNull(), place)),
+        additive=False,
+    )
+
+
+def following(value: Column) -> Measure:
+    """The next row's value, which must never be null; null for a group's last row."""
+    return Measure(value, lambda x, window: F.lead(x).over(window), F.min_by, additive=False)
+
+
+def running_sum(value: Column) -> Measure:
+    """The sum of a non-null value up to and including the row."""
+    return _sum_until(value, Window.currentRow)
+
+
+def group_sum(value: Column) -> Measure:
+    """The sum of a non-null value over the row's whole group."""
+    return _sum_until(value, Window.unboundedFollowing)
+
+
+def position() -> Measure:
+    """The row's place in its group, from 1, as a bigint."""
+    return running_sum(F.lit(1))
+
+
+def _sum_until(value: Column, end: int) -> Measure:
+    return Measure(
+        value,
+        lambda x, window: F.sum(x).over(window.rowsBetween(Window.unboundedPreceding, end)),
+        lambda x, _: F.sum(x),
+        additive=True,
+    )
+
+
+def split_crowded(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary groups, and those of crowded groups if there are any.
+
+    Only the largest groups are singled out, a few per shuffle task. Any group after them holds
+    less than one task's share of the rows.
+    """
+    limit = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
+    group = F.xxhash64(*keys)
+    sizes = rows.groupBy(group.alias("group")).count().where(F.col("count") > limit)
+    largest = sizes.orderBy(F.desc("count")).take(_SLICES_PER_TASK * shuffle_partitions(rows))
+    if not largest:
+        return rows, None
+    is_crowded = group.isin([row.group for row in largest])
+    return rows.where(~is_crowded), rows.where(is_crowded)
+
+
+@dataclass(frozen=True)
+class OrderedGroups:
+    """Rows grouped by `keys` and sorted by `order`, ascending with nulls first."""
+
+    keys: list[str]
+    order: list[str]
+    ordinary: DataFrame
+    sliced: DataFrame | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: list[str], order: list[str]) -> OrderedGroups:
+        """Group stored rows. They are read more than once, so materialise costly ones first."""
+        return cls.from_parts(*split_crowded(rows, keys), keys, order)
+
+    @classmethod
+    def from_parts(
+        cls, ordinary: DataFrame, crowded: DataFrame | None, keys: list[str], order: list[str]
+    ) -> OrderedGroups:
+        """Group the two parts that `split_crowded` gave."""
+        if crowded is None:
+            return cls(keys, order, ordinary, None)
+        slice_cnt = _SLICES_PER_TASK * shuffle_partitions(crowded)
+        ranges = crowded.repartitionByRange(slice_cnt, *keys, *order)
+        # Range bounds differ from one evaluation to the next, so the slice numbers are stored.
+        sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
+        return cls(keys, order, ordinary, sliced)
+
+    def where(self, condition: Column) -> OrderedGroups:
+        """Keep the rows that meet a condition; later measures no longer see the others."""
+        sliced = None if self.sliced is None else self.sliced.where(condition)
+        return replace(self, ordinary=self.ordinary.where(condition), sliced=sliced)
+
+    def annotate(self, **measures: Measure) -> OrderedGroups:
+        """Add a column for each measure."""
+        ordinary = self._windowed(self.ordinary, self.keys, measures)
+        sliced = None if self.sliced is None else self._annotate_slices(self.sliced, measures)
+        return replace(self, ordinary=ordinary, sliced=sliced)
+
+    def rows(self) -> DataFrame:
+        """All rows, with the columns added so far."""
+        if self.sliced is None:
+            return self.ordinary
+        return self.ordinary.unionByName(self.sliced.drop("_slice"))
+
+    def runs(self, *columns: str) -> DataFrame:
+        """One row per longest stretch of consecutive rows that agree in the columns.
+
+        Null agrees with null. Besides the keys and those columns, a run has `row_cnt` and three
+        structs of the order columns: its `first` row, its `last` row and the `next` row after it.
+        """
+        state, place = F.struct(*columns), F.struct(*self.order)
+        starts, ends = ~state.eqNullSafe(F.col("_before")), ~state.eqNullSafe(F.col("_after.state"))
+        start = F.when(starts, F.struct(place.alias("place"), "_position"))
+        last_rows = (
+            self.annotate(
+                _before=previous(state),
+                _after=following(F.struct(state.alias("state"), place.alias("place"))),
+                _position=position(),
+            )
+            .where(starts | ends)
+            .annotate(_earlier_start=previous(start))
+            .where(ends)
+        )
+        first = F.coalesce(start, "_earlier_start")
+        return last_rows.rows().select(
+            *self.keys,
+            *columns,
+            first["place"].alias("first"),
+            place.alias("last"),
+            F.col("_after.place").alias("next"),
+            (F.col("_position") - first["_position"] + 1).alias("row_cnt"),
+        )
+
+    def _windowed(
+        self, rows: DataFrame, keys: list[str], measures: dict[str, Measure]
+    ) -> DataFrame:
+        window = Window.partitionBy(*keys).orderBy(*self.order)
+        return rows.withColumns({name: m.over(m.value, window) for name, m in measures.items()})
+
+    def _annotate_slices(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
+        # Inside a struct, null keys join like any other value.
+        rows = rows.withColumn("_group", F.struct(*self.keys))
+        slice_key = ["_group", "_slice"]
+        place = F.struct(*self.order)
+        summaries = rows.groupBy(*slice_key).agg(
+            *(m.summarize(m.value, place).alias(name) for name, m in measures.items())
+        )
+        across = Window.partitionBy("_group").orderBy("_slice")
+        carried, finished = [], {}
+        for name, measure in measures.items():
+            own, others = F.col(name), F.col(f"_carried_{name}")
+            overall = measure.over(own, across)
+            carried.append((overall - own if measure.additive else overall).alias(f"_carried_{name}"))
+            finished[name] = own + others if measure.additive else F.coalesce(own, others)
+        within = self._windowed(rows, slice_key, measures)
+        joined = look_up(within, summaries.select(*slice_key, *carried), slice_key)
+        return joined.withColumns(finished).select(*within.columns).drop("_group")

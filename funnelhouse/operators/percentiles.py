@@ -1,0 +1,37 @@
+"""Exact percentiles of groups that are too large for one task.
+
+Spark's own `percentile` gathers all values of a group in one aggregation buffer.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from funnelhouse.operators.ordered import OrderedGroups, group_sum, running_sum
+from funnelhouse.sources.folders import materialize
+
+
+def describe(rows: DataFrame, keys: list[str], value: Column, **fractions: float) -> DataFrame:
+    """Per group: `value_cnt`, `null_cnt`, `mean`, and each named percentile, interpolated."""
+    tallies = rows.groupBy(*keys, value.alias("value")).agg(
+        F.count("*").alias("row_cnt"), F.count(value).alias("weight")
+    )
+    weight = F.col("weight")
+    ranked = OrderedGroups.of(materialize(tallies), keys, ["value"]).annotate(
+        through=running_sum(weight), size=group_sum(weight)
+    )
+
+    def value_at(index: Column) -> Column:
+        return F.max(F.when(F.expr("through - weight") <= index, F.col("value")))
+
+    def percentile(fraction: float) -> Column:
+        index = F.expr("size - 1") * fraction
+        below, above = value_at(F.floor(index)), value_at(F.ceil(index))
+        return below + (above - below) * F.max(index - F.floor(index))
+
+    summary = [
+        F.expr("sum(weight) AS value_cnt"),
+        F.expr("sum(row_cnt - weight) AS null_cnt"),
+        F.expr("try_divide(sum(value * weight), sum(weight)) AS mean"),
+        *(percentile(fraction).alias(name) for name, fraction in fractions.items()),
+    ]
+    return ranked.rows().groupBy(*keys).agg(*summary)

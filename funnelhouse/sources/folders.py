@@ -1,0 +1,64 @@
+"""Folders on whichever file system the cluster uses, and shared scratch space."""
+
+import os
+import tempfile
+import uuid
+from functools import cache
+
+from pyspark.sql import DataFrame, SparkSession
+
+SCRATCH_SETTING = "spark.checkpoint.dir"
+
+
+def list_folder(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly inside a folder; none if it does not exist."""
+    file_system, path = _locate(spark, folder)
+    if not file_system.exists(path):
+        return []
+    return [entry.getPath().getName() for entry in file_system.listStatus(path)]
+
+
+def require_empty(spark: SparkSession, folder: str) -> None:
+    """Refuse to create something new on top of existing data."""
+    if list_folder(spark, folder):
+        raise ValueError(f"{folder} is not empty")
+
+
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write into the folder ran to its end."""
+    file_system, path = _locate(spark, f"{folder}/_SUCCESS")
+    return file_system.exists(path)
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new path under `spark.checkpoint.dir`, which every executor can reach."""
+    root = spark.conf.get(SCRATCH_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise ValueError(f"set {SCRATCH_SETTING} to a folder that all executors share")
+        root = _single_machine_scratch()
+    return os.path.join(root, f"{label}-{uuid.uuid4().hex}")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into a scratch table, and return that table.
+
+    Unlike a cache it outlives executors, cuts the lineage, lets later steps read only the columns
+    they need, and tells the planner its true size. It is removed when the application ends.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "stage")
+    rows.write.parquet(folder)
+    file_system, path = _locate(spark, folder)
+    file_system.deleteOnExit(path)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@cache
+def _single_machine_scratch() -> str:
+    return tempfile.mkdtemp(prefix="funnelhouse-")
+
+
+def _locate(spark: SparkSession, location: str):
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
