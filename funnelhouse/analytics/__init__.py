@@ -1,0 +1 @@
+"""Read-only analyses of leads, their history and the loads that brought them."""

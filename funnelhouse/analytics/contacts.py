@@ -1,0 +1,177 @@
+"""The people behind the leads, recognised by phone and e-mail within one tenant.
+
+Placeholder numbers are shared by any number of leads, so no function pairs up the leads of a number
+or gathers them in one task.
+"""
+
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from funnelhouse.functions.deals import as_total, budget, is_won
+from funnelhouse.functions.text import folded
+from funnelhouse.functions.times import SECOND, elapsed, in_micros, local_date
+from funnelhouse.operators.components import connected_components
+from funnelhouse.operators.distribution import look_up
+from funnelhouse.operators.ordered import OrderedGroups, position, previous, running_sum
+from funnelhouse.schemas import LEAD_KEY
+from funnelhouse.settings import WON
+from funnelhouse.sources.folders import materialize
+
+MIN_PHONE_LENGTH = 10
+_CALLER_KEY = ["client_id", "caller"]
+# 2^14 registers give a standard error below 1%.
+_SKETCH_BITS = 14
+
+
+def repeat_enquiries(leads: DataFrame) -> DataFrame:
+    """Link each current lead to the one before it with the same phone.
+
+    It is a 'duplicate' while that one was still open, a 'returning_buyer' after a sale, and
+    otherwise a 'retry'.
+    """
+    enquiry = ["lead_id", "created_at", "closed_at", "status_id"]
+    with_phone = leads.where("created_at IS NOT NULL AND phone != ''")
+    stored = materialize(with_phone.select("client_id", "phone", *enquiry))
+    callers = OrderedGroups.of(stored, ["client_id", "phone"], ["created_at", "lead_id"])
+    linked = callers.annotate(before=previous(F.struct(*enquiry)), enquiry_no=position()).rows()
+    kind = (
+        F.when(F.expr("before.closed_at IS NULL OR before.closed_at > created_at"), "duplicate")
+        .when(F.col("before.status_id") == WON, "returning_buyer")
+        .otherwise("retry")
+    )
+    return linked.where("enquiry_no > 1").select(
+        *LEAD_KEY,
+        F.col("before.lead_id").alias("previous_lead_id"),
+        "enquiry_no",
+        F.floor(elapsed("before.created_at", "created_at", SECOND)).alias("gap_seconds"),
+        kind.alias("kind"),
+    )
+
+
+def touch_attribution(leads: DataFrame, lookback: timedelta = timedelta(days=30)) -> DataFrame:
+    """Revenue per source when a sale is credited to its first touch, its last, or all alike.
+
+    A sale's touches are itself and the caller's enquiries in the `lookback` before it. Two sweeps
+    over each caller's timeline replace the join of sales to touches: the first counts each sale's
+    touches, and the second adds up the shares of the sales whose lookback covers each lead.
+    """
+    enquiries = leads.where("created_at IS NOT NULL").select(
+        *LEAD_KEY,
+        F.coalesce(_phone_contact("phone", 1), F.expr("concat('lead:', lead_id)")).alias("caller"),
+        F.expr("nullif(source, '') AS source"),
+        F.unix_micros("created_at").alias("created"),
+        F.when(is_won(), budget()).alias("revenue"),
+    )
+    counted = _count_touches(materialize(enquiries), lookback)
+    # Shares are decimals, so that one taken out again leaves nothing behind.
+    share = F.expr("CAST(coalesce(revenue * opens / touch_cnt, 0) AS decimal(38,16))")
+    covered = _timelines(counted, lookback).annotate(
+        covering_cnt=running_sum(F.col("opens")), shares=running_sum(share)
+    )
+    touches = covered.rows().where("opens = 0 AND (covering_cnt > 0 OR revenue IS NOT NULL)")
+    credited = touches.selectExpr(
+        "client_id",
+        "source",
+        "revenue AS last_touch",
+        "shares + coalesce(revenue / touch_cnt, 0) AS linear",
+    )
+    credited_first = counted.where("revenue IS NOT NULL").selectExpr(
+        "client_id", "if(touch_cnt > 1, first_source, source) AS source", "revenue AS first_touch"
+    )
+    return (
+        credited.unionByName(credited_first, allowMissingColumns=True)
+        .groupBy("client_id", "source")
+        .agg(
+            as_total(F.sum("first_touch")).alias("first_touch_sum"),
+            as_total(F.sum("last_touch")).alias("last_touch_sum"),
+            F.sum("linear").cast("double").alias("linear_sum"),
+        )
+    )
+
+
+def contact_clusters(leads: DataFrame) -> DataFrame:
+    """Group current leads into customers through chains of shared phones and addresses.
+
+    Each shared contact is represented by its least lead, its anchor. Only a lead that has two
+    different anchors adds an edge, so the graph that is searched is far smaller than the table.
+    """
+    contacts = F.array(
+        _phone_contact("phone", MIN_PHONE_LENGTH),
+        _phone_contact("phone_from_name", MIN_PHONE_LENGTH),
+        F.concat(F.lit("mail:"), folded("email")),
+    )
+    known = materialize(leads.select(*LEAD_KEY, F.array_compact(contacts).alias("contacts")))
+    mentions = known.selectExpr(*LEAD_KEY, "explode(array_distinct(contacts)) AS contact")
+    anchors = (
+        mentions.groupBy("client_id", "contact")
+        .agg(F.min("lead_id").alias("anchor"), F.count("*").alias("lead_cnt"))
+        .where("lead_cnt > 1")
+    )
+    linked = materialize(
+        look_up(mentions, anchors, ["client_id", "contact"], "inner")
+        .groupBy(*LEAD_KEY)
+        .agg(F.min("anchor").alias("node"), F.collect_set("anchor").alias("anchors"))
+    )
+    edges = linked.selectExpr("client_id", "explode(anchors) AS high", "node AS low")
+    roots = connected_components(edges.where("high > low"))
+    members = look_up(linked, roots, ["client_id", "node"]).selectExpr(
+        *LEAD_KEY, "coalesce(root, node) AS cluster_id"
+    )
+    sizes = members.groupBy("client_id", "cluster_id").agg(F.count("*").alias("cluster_size"))
+    clustered = look_up(members, sizes, ["client_id", "cluster_id"])
+    return known.join(clustered, LEAD_KEY, "left").selectExpr(
+        *LEAD_KEY,
+        "coalesce(cluster_id, lead_id) AS cluster_id",
+        "coalesce(cluster_size, 1) AS cluster_size",
+    )
+
+
+def approx_distinct_contacts(log: DataFrame) -> DataFrame:
+    """Estimated distinct phones per tenant and month, per tenant, and over everything.
+
+    The log is read once, into a HyperLogLog sketch per tenant and month; totals merge the sketches.
+    """
+    monthly = (
+        log.where("created_at IS NOT NULL AND phone != ''")
+        .groupBy("client_id", F.trunc(local_date("created_at"), "month").alias("month"))
+        .agg(F.hll_sketch_agg("phone", _SKETCH_BITS).alias("phones"))
+    )
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("phones"))
+    return monthly.rollup("client_id", "month").agg(estimate.alias("contact_cnt"))
+
+
+def _phone_contact(name: str, min_length: int) -> Column:
+    return F.when(F.length(name) >= min_length, F.concat(F.lit("tel:"), name))
+
+
+def _timelines(enquiries: DataFrame, lookback: timedelta) -> OrderedGroups:
+    """Each caller's leads, newest first, with marks where a sale's lookback opens and closes.
+
+    `opens` is 0 for a lead and 1 or -1 for a mark. Marks follow the leads of the same instant, so
+    that a lookback excludes its newer end and includes its older one.
+    """
+    span = in_micros(lookback)
+    entries = enquiries.selectExpr(
+        "*", f"stack(3, -created, 0, -created, 1, {span} - created, -1) AS (age, opens)"
+    ).where("opens = 0 OR revenue IS NOT NULL")
+    sortable = entries.withColumns(
+        {"is_mark": F.expr("opens != 0"), "reverse_id": F.bitwise_not("lead_id")}
+    )
+    return OrderedGroups.of(sortable, _CALLER_KEY, ["age", "is_mark", "reverse_id"])
+
+
+def _count_touches(enquiries: DataFrame, lookback: timedelta) -> DataFrame:
+    """Add to each sale its `touch_cnt` and the source of the oldest lead in its lookback."""
+    swept = _timelines(enquiries, lookback).annotate(
+        leads_passed=running_sum(F.expr("if(opens = 0, 1, 0)")),
+        oldest=previous(F.expr("if(opens = 0, struct(source), NULL)")),
+    )
+    by_lead = swept.rows().groupBy(*enquiries.columns)
+    return materialize(
+        by_lead.agg(
+            F.expr("1 - sum(opens * leads_passed) AS touch_cnt"),
+            F.expr("max(if(opens = -1, oldest.source, NULL)) AS first_source"),
+        )
+    )

@@ -1,0 +1,106 @@
+"""When enquiries arrive and what they are about."""
+
+import math
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from funnelhouse.functions.deals import is_won, ratio
+from funnelhouse.functions.text import folded
+from funnelhouse.functions.times import local_date, local_hour
+from funnelhouse.operators.distribution import look_up
+from funnelhouse.operators.facts import has_valid_id
+from funnelhouse.operators.flatten import tag_list
+from funnelhouse.operators.tenants import with_tenant_zone
+from funnelhouse.operators.versions import newest
+from funnelhouse.sources.folders import materialize
+
+# A sketch with this many counters overcounts by at most 0.04% of all leads.
+_TERMS_TRACKED = 10_000
+
+
+def daily_inbound(leads: DataFrame) -> DataFrame:
+    """The `cnt` of current leads created on each local day, for days that have any."""
+    dated = leads.where("created_at IS NOT NULL").withColumn("day", local_date("created_at"))
+    return dated.groupBy("client_id", "day").agg(F.count("*").alias("cnt"))
+
+
+def inbound_by_local_hour(leads: DataFrame, tenants: DataFrame) -> DataFrame:
+    """Current leads by the weekday (Monday is 1) and hour of arrival, in the tenant's zone."""
+    zone = F.col("zone")
+    hours = (
+        with_tenant_zone(leads.where("created_at IS NOT NULL"), tenants)
+        .groupBy(
+            "client_id",
+            (F.weekday(local_date("created_at", zone)) + 1).alias("weekday"),
+            local_hour("created_at", zone).alias("hour"),
+        )
+        .agg(F.count("*").alias("lead_cnt"), F.count_if(is_won()).alias("won_cnt"))
+    )
+    week_total = F.sum("lead_cnt").over(Window.partitionBy("client_id"))
+    return hours.withColumn("share", ratio(F.col("lead_cnt"), week_total))
+
+
+def inbound_spikes(leads: DataFrame, baseline_days: int = 28) -> DataFrame:
+    """Each day's enquiries as a z-score against the days before; silent days count as 0."""
+    calendar = Window.partitionBy("client_id").orderBy(F.unix_date("day"))
+    baseline = calendar.rangeBetween(-baseline_days, -1)
+    # In decimals the variance of a steady baseline is exactly 0.
+    exact = F.col("cnt").cast("decimal(13,0)")
+    total, squares = (F.coalesce(F.sum(x).over(baseline), F.lit(0)) for x in (exact, exact * exact))
+    scored = daily_inbound(leads).withColumns(
+        {
+            "age": F.datediff("day", F.min("day").over(calendar)),
+            "baseline_mean": total.cast("double") / baseline_days,
+            "baseline_sd": F.sqrt(squares * baseline_days - total * total) / baseline_days,
+        }
+    )
+    z_score = F.expr("try_divide(cnt - baseline_mean, baseline_sd)")
+    return scored.where(F.col("age") >= baseline_days).drop("age").withColumn("z_score", z_score)
+
+
+def frequent_search_terms(leads: DataFrame, min_share: float = 0.005) -> DataFrame:
+    """The search terms of at least `min_share` of the current leads that have one.
+
+    Terms have a very long tail, so tasks exchange fixed-size sketches rather than counts. The
+    sketch never undercounts, so no term that qualifies is missed.
+    """
+    terms = leads.select(folded("utm_term").alias("term")).where("term IS NOT NULL")
+    room = 2 * math.ceil(1 / min_share)
+    summary = terms.agg(
+        F.expr(f"approx_top_k(term, {room}, {max(room, _TERMS_TRACKED)}) AS top"),
+        F.count("*").alias("total_cnt"),
+    )
+    counted = summary.selectExpr("inline(top) AS (term, lead_cnt)", "total_cnt")
+    return counted.where(F.expr("lead_cnt / total_cnt") >= min_share)
+
+
+def tag_pair_lift(raw_leads: DataFrame) -> DataFrame:
+    """Tags that occur on the same lead, and how much more often they do than chance would have it.
+
+    Leads with equal tags are counted together first, so pairs are formed once per distinct set.
+    """
+    latest = newest(raw_leads.where(has_valid_id("id")), ["client_id", "id"], ["record_id"])
+    tag_sets = materialize(
+        latest.groupBy("client_id", F.array_remove(tag_list(), "").alias("tags")).count()
+    )
+    tagged = tag_sets.selectExpr("*", "posexplode(tags) AS (place, tag)")
+    pairs = (
+        tagged.selectExpr("*", "explode(slice(tags, place + 2, size(tags))) AS tag_b")
+        .groupBy("client_id", F.col("tag").alias("tag_a"), "tag_b")
+        .agg(F.sum("count").alias("pair_cnt"))
+    )
+    singles = tagged.groupBy("client_id", "tag").agg(F.sum("count").alias("cnt"))
+    for side in "ab":
+        counts = singles.selectExpr("client_id", f"tag AS tag_{side}", f"cnt AS {side}_cnt")
+        pairs = look_up(pairs, counts, ["client_id", f"tag_{side}"])
+    sizes = tag_sets.groupBy("client_id").agg(F.sum("count").alias("lead_cnt"))
+    return look_up(pairs, sizes, ["client_id"]).selectExpr(
+        "client_id",
+        "tag_a",
+        "tag_b",
+        "pair_cnt",
+        "a_cnt",
+        "b_cnt",
+        "double(pair_cnt) * lead_cnt / (double(a_cnt) * b_cnt) AS lift",
+    )

@@ -1,0 +1,144 @@
+"""How leads move through a funnel. Every function reads the version log."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from funnelhouse.functions.deals import as_total, budget, is_closed, is_lost, is_won, ratio
+from funnelhouse.functions.times import SECOND, elapsed, local_date
+from funnelhouse.operators.distribution import look_up
+from funnelhouse.operators.ordered import OrderedGroups, previous
+from funnelhouse.operators.percentiles import describe
+from funnelhouse.operators.versions import distinct_versions, lead_history, newest
+from funnelhouse.schemas import FUNNEL_KEY, LEAD_KEY, MONEY, STATUS_KEY
+from funnelhouse.settings import LOST, WON
+
+_STAGE = ["pipeline_id", "status_id"]
+_ORIGIN = ["client_id", "from_pipeline_id", "from_status_id"]
+MOVE_KEY = [*_ORIGIN, "to_pipeline_id", "to_status_id"]
+
+
+def stage_entries(log: DataFrame) -> DataFrame:
+    """A row for each time a lead enters a stage; the `from_` columns are null for its first."""
+    stage = F.struct(*_STAGE)
+    return (
+        _placed_history(log)
+        .annotate(origin=previous(stage))
+        .rows()
+        .where(~stage.eqNullSafe(F.col("origin")))
+        .selectExpr(
+            *LEAD_KEY,
+            *(f"origin.{name} AS from_{name}" for name in _STAGE),
+            *(f"{name} AS to_{name}" for name in _STAGE),
+        )
+    )
+
+
+def status_transitions(log: DataFrame) -> DataFrame:
+    """How often leads made each move, and the move's share of all moves from its origin."""
+    moves = (
+        stage_entries(log)
+        .where("from_status_id IS NOT NULL")
+        .groupBy(*MOVE_KEY)
+        .agg(F.count("*").alias("move_cnt"), F.count_distinct("lead_id").alias("lead_cnt"))
+    )
+    leaving = F.sum("move_cnt").over(Window.partitionBy(*_ORIGIN))
+    return moves.withColumn("share", ratio(F.col("move_cnt"), leaving))
+
+
+def time_in_status(log: DataFrame) -> DataFrame:
+    """How long finished stays in each open status lasted, and how many stays are still going on."""
+    stays = _placed_history(log).runs(*_STAGE).where(~is_closed())
+    seconds = elapsed("first.version", "next.version", SECOND)
+    return describe(stays, STATUS_KEY, seconds, median_seconds=0.5, max_seconds=1.0).selectExpr(
+        *STATUS_KEY,
+        "value_cnt AS finished_cnt",
+        "null_cnt AS ongoing_cnt",
+        "mean AS avg_seconds",
+        "median_seconds",
+        "max_seconds",
+    )
+
+
+def stage_reach(log: DataFrame, statuses: DataFrame) -> DataFrame:
+    """How many leads got at least as far as each stage, and the rate from the stage before."""
+    funnel = Window.partitionBy(*FUNNEL_KEY)
+    stages = (
+        statuses.where(~is_lost())
+        .groupBy(*STATUS_KEY)
+        .agg(F.min("sort").alias("sort"))
+        .select(*STATUS_KEY, F.row_number().over(funnel.orderBy("sort", "status_id")).alias("step"))
+    )
+    stopped_at = (
+        look_up(distinct_versions(log), stages, STATUS_KEY, "inner")
+        .groupBy(*FUNNEL_KEY, "lead_id")
+        .agg(F.max("step").alias("step"))
+        .groupBy(*FUNNEL_KEY, "step")
+        .agg(F.count("*").alias("stopped_cnt"))
+    )
+    backwards = funnel.orderBy(F.desc("step"))
+    rate = ratio(F.col("reached_cnt"), F.lead("reached_cnt").over(backwards))
+    return (
+        stages.join(stopped_at, [*FUNNEL_KEY, "step"], "left")
+        .withColumn("reached_cnt", F.expr("sum(coalesce(stopped_cnt, 0))").over(backwards))
+        .select(*STATUS_KEY, "step", "reached_cnt", rate.alias("step_rate"))
+    )
+
+
+def open_backlog(log: DataFrame) -> DataFrame:
+    """The number and value of each funnel's open leads, at the end of each day that changed them.
+
+    Each open state adds itself on the day it begins and takes itself out on the day it ends, so no
+    lead is ever expanded into the days it stays open. Both windows hold one row per day at most.
+    """
+    dated = log.withColumn("day", local_date("version"))
+    open_spans = (
+        newest(dated, [*LEAD_KEY, "day"], ["version", "load_seq"])
+        .withColumn("until", F.lead("day").over(Window.partitionBy(*LEAD_KEY).orderBy("day")))
+        .where(F.isnotnull("pipeline_id") & ~is_closed())
+        .withColumn("budget", F.coalesce(budget(), F.lit(0)))
+    )
+    changes = (
+        open_spans.selectExpr(*FUNNEL_KEY, "budget", "stack(2, day, 1, until, -1) AS (day, sign)")
+        .where("day IS NOT NULL")
+        .groupBy(*FUNNEL_KEY, "day")
+        .agg(F.expr("sum(sign) AS cnt_change"), F.expr("sum(sign * budget) AS sum_change"))
+        .where("cnt_change != 0 OR sum_change != 0")
+    )
+    so_far = Window.partitionBy(*FUNNEL_KEY).orderBy("day")
+    return changes.select(
+        *FUNNEL_KEY,
+        "day",
+        F.sum("cnt_change").over(so_far).alias("open_cnt"),
+        as_total(F.sum("sum_change").over(so_far)).alias("open_sum"),
+    )
+
+
+def reopened_leads(log: DataFrame) -> DataFrame:
+    """Leads that were closed and opened again, and what those once lost finally sold for."""
+    steps = (
+        lead_history(log, "status_id", "price")
+        .where(F.isnotnull("status_id"))
+        .annotate(before=previous(F.col("status_id")))
+        .rows()
+    )
+    reopens = F.col("before").isin(WON, LOST) & ~is_closed()
+    leads = steps.groupBy(*LEAD_KEY).agg(
+        F.count_if(reopens).alias("reopen_cnt"),
+        F.min(F.when(reopens, F.col("version"))).alias("first_reopened_at"),
+        F.bool_or(reopens & (F.col("before") == LOST)).alias("was_lost"),
+        F.max_by("status_id", "version").alias("status_id"),
+        F.max_by("price", "version").alias("price"),
+    )
+    recovered = F.coalesce(F.when(F.col("was_lost") & is_won(), budget()), F.lit(0))
+    return leads.where("reopen_cnt > 0").select(
+        *LEAD_KEY,
+        "reopen_cnt",
+        "first_reopened_at",
+        F.col("status_id").alias("final_status_id"),
+        recovered.cast(MONEY).alias("recovered_price"),
+    )
+
+
+def _placed_history(log: DataFrame) -> OrderedGroups:
+    """Each lead's history without the versions that lack a funnel or a status."""
+    return lead_history(log, *_STAGE).where(F.isnotnull("pipeline_id") & F.isnotnull("status_id"))

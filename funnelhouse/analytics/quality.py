@@ -1,0 +1,105 @@
+"""Gaps in the data that distort reports without making anything fail."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from funnelhouse.functions.deals import budget, is_closed, is_lost, is_won
+from funnelhouse.operators.custom_fields import cleaned_fields
+from funnelhouse.operators.distribution import look_up
+from funnelhouse.operators.labels import has_no_reason
+from funnelhouse.schemas import FUNNEL_KEY, REASON_KEY, STATUS_KEY
+
+
+def fact_quality_profile(leads: DataFrame) -> DataFrame:
+    """Per tenant, how many current leads have each kind of gap."""
+    gaps = {
+        "no_source_cnt": F.expr("coalesce(source, '') = ''"),
+        "no_funnel_cnt": F.expr("pipeline_id IS NULL OR status_id IS NULL"),
+        "no_created_cnt": F.isnull("created_at"),
+        "undated_close_cnt": is_closed() & F.isnull("closed_at"),
+        "closed_early_cnt": F.expr("closed_at < created_at"),
+        "unpriced_won_cnt": is_won() & F.isnull(budget()),
+        "no_reason_cnt": is_lost() & has_no_reason(),
+        "deleted_cnt": F.expr("is_deleted = 1"),
+    }
+    counts = (F.count_if(gap).alias(name) for name, gap in gaps.items())
+    return leads.groupBy("client_id").agg(F.count("*").alias("lead_cnt"), *counts)
+
+
+def dimension_orphans(
+    leads: DataFrame, tenants: DataFrame, statuses: DataFrame, reasons: DataFrame
+) -> DataFrame:
+    """Tenants, funnels, statuses and loss reasons that current leads use but no table lists."""
+    usage = leads.groupBy(*STATUS_KEY, "loss_reason_id").agg(
+        F.count("*").alias("lead_cnt"), F.max("version").alias("last_version")
+    )
+    listings = {
+        "has_tenant": (tenants.withColumnRenamed("id", "client_id"), ["client_id"]),
+        "has_funnel": (statuses, FUNNEL_KEY),
+        "has_status": (statuses, STATUS_KEY),
+        "has_reason": (reasons, REASON_KEY),
+    }
+    for flag, (table, keys) in listings.items():
+        usage = look_up(usage, table.select(*keys).distinct().withColumn(flag, F.lit(True)), keys)
+    findings = """stack(4,
+        'tenant', NULL, client_id, has_tenant IS NULL,
+        'funnel', NULL, pipeline_id, has_funnel IS NULL,
+        'status', pipeline_id, status_id, has_funnel AND has_status IS NULL,
+        'loss_reason', NULL, loss_reason_id, loss_reason_id != 0 AND has_reason IS NULL
+    ) AS (kind, pipeline_id, missing_id, is_missing)"""
+    return (
+        usage.selectExpr("client_id", "lead_cnt", "last_version", findings)
+        .where("is_missing AND missing_id IS NOT NULL")
+        .groupBy("client_id", "kind", "pipeline_id", "missing_id")
+        .agg(F.sum("lead_cnt").alias("lead_cnt"), F.max("last_version").alias("last_version"))
+    )
+
+
+def status_changes(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """What replacing its statuses would add, remove, rename or reorder, for each fresh tenant."""
+
+    def reduced(statuses: DataFrame, side: str) -> DataFrame:
+        return statuses.groupBy(*STATUS_KEY).agg(
+            F.min("status_name").alias(f"{side}_name"), F.min("sort").alias(f"{side}_sort")
+        )
+
+    replaced = look_up(stored, fresh.select("client_id").distinct(), ["client_id"], "left_semi")
+    change = """CASE
+        WHEN old_sort IS NULL THEN 'added'
+        WHEN new_sort IS NULL THEN 'removed'
+        WHEN old_name IS DISTINCT FROM new_name THEN 'renamed'
+        WHEN old_sort != new_sort THEN 'reordered'
+    END AS change"""
+    return (
+        reduced(replaced, "old")
+        .join(reduced(fresh, "new"), STATUS_KEY, "full")
+        .selectExpr(*STATUS_KEY, change, "old_name", "new_name", "old_sort", "new_sort")
+        .where("change IS NOT NULL")
+    )
+
+
+def custom_field_census(raw_leads: DataFrame) -> DataFrame:
+    """Which custom fields each tenant uses and how well they are filled."""
+
+    def label(field: Column) -> Column:
+        return F.struct(field["code"].alias("field_code"), field["name"].alias("field_name"))
+
+    def with_all_values(wanted: Column) -> Column:
+        alike = F.filter("fields", lambda field: label(field) == wanted)
+        return wanted.withField("values", F.flatten(alike["values"]))
+
+    # Merging a record's repeated fields here spares the aggregate a distinct count of records.
+    merged = F.transform(F.array_distinct(F.transform("fields", label)), with_all_values)
+    field_key = ["client_id", "field_code", "field_name"]
+    return (
+        raw_leads.select("client_id", cleaned_fields().alias("fields"))
+        .select("client_id", F.inline(merged))
+        .selectExpr(*field_key, "posexplode_outer(values) AS (place, value)")
+        .groupBy(*field_key)
+        .agg(
+            F.expr("count_if(coalesce(place, 0) = 0) AS record_cnt"),
+            F.expr("count_if(place = 0) AS filled_cnt"),
+            F.expr("count(DISTINCT value) AS distinct_value_cnt"),
+            F.expr("coalesce(max(length(value)), 0) AS max_length"),
+        )
+    )

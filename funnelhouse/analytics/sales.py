@@ -1,0 +1,135 @@
+"""Revenue by manager, day, campaign and cohort. Every function reads current leads."""
+
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from funnelhouse.functions.deals import (
+    as_total,
+    budget_total,
+    is_closed,
+    is_won,
+    ratio,
+    sales_figures,
+    summed,
+    win_rate,
+)
+from funnelhouse.functions.text import folded
+from funnelhouse.functions.times import DAY, HOUR, elapsed, instant, local_date
+from funnelhouse.operators.percentiles import describe
+from funnelhouse.schemas import LEAD_KEY, STATUS_KEY
+
+_CAMPAIGN_LEVELS = ["source", "utm_source", "utm_campaign"]
+
+
+def stale_open_leads(
+    leads: DataFrame, now: datetime, min_idle_days: int = 14, per_manager: int = 10
+) -> DataFrame:
+    """Each manager's most valuable open leads that nobody has touched for a while."""
+    by_value = Window.partitionBy("client_id", "manager_id").orderBy(
+        F.desc_nulls_last("price"), "version", "lead_id"
+    )
+    return (
+        leads.withColumn("idle_days", F.floor(elapsed("version", instant(now), DAY)).cast("int"))
+        .where(~is_closed() & F.expr("is_deleted = 0") & (F.col("idle_days") >= min_idle_days))
+        .withColumn("rank", F.row_number().over(by_value))
+        .where(F.col("rank") <= per_manager)
+        .select(*LEAD_KEY, "manager_id", "pipeline_id", "status_id", "price", "idle_days", "rank")
+    )
+
+
+def manager_leaderboard(leads: DataFrame) -> DataFrame:
+    """Each tenant's managers ranked by the revenue of a month; ties share a rank."""
+    month = F.trunc(local_date("closed_at"), "month").alias("month")
+    closed = leads.where(is_closed() & F.isnotnull("closed_at"))
+    managers = closed.groupBy("client_id", month, "manager_id").agg(*sales_figures())
+    team = Window.partitionBy("client_id", "month")
+    return managers.withColumns(
+        {
+            "win_rate": win_rate(),
+            "revenue_share": ratio(F.col("won_sum"), F.sum("won_sum").over(team)),
+            "rank": F.rank().over(team.orderBy(F.desc("won_sum"))),
+        }
+    )
+
+
+def sales_cycle_percentiles(leads: DataFrame) -> DataFrame:
+    """Mean, median and 90th percentile of the hours from enquiry to win or loss, per funnel."""
+    closed = leads.where(is_closed()).where("closed_at >= created_at")
+    hours = elapsed("created_at", "closed_at", HOUR)
+    return describe(closed, STATUS_KEY, hours, p50_hours=0.5, p90_hours=0.9).selectExpr(
+        *STATUS_KEY, "value_cnt AS lead_cnt", "mean AS avg_hours", "p50_hours", "p90_hours"
+    )
+
+
+def rolling_revenue(leads: DataFrame) -> DataFrame:
+    """Revenue of each day with a sale, with trailing totals and the change from the week before."""
+    daily = (
+        leads.where(is_won())
+        .where("price > 0 AND closed_at IS NOT NULL")
+        .groupBy("client_id", local_date("closed_at").alias("day"))
+        .agg(as_total(F.sum("price")).alias("won_sum"))
+    )
+    calendar = Window.partitionBy("client_id").orderBy(F.unix_date("day"))
+    month = Window.partitionBy("client_id", F.trunc("day", "month")).orderBy("day")
+
+    def days(first: int, last: int) -> Column:
+        return as_total(F.sum("won_sum").over(calendar.rangeBetween(first, last)))
+
+    totals = {
+        "sum_7d": days(-6, 0),
+        "sum_28d": days(-27, 0),
+        "month_to_date": as_total(F.sum("won_sum").over(month)),
+        "prev_7d": days(-13, -7),
+    }
+    week_ratio = ratio(F.col("sum_7d"), F.col("prev_7d"))
+    return daily.withColumns(totals).withColumn("week_ratio", week_ratio)
+
+
+def campaign_rollup(leads: DataFrame) -> DataFrame:
+    """Results by source, UTM source and campaign; `level` counts the columns grouped by."""
+    # Rolling up the campaigns rather than the leads spares copying each lead once per level.
+    campaigns = (
+        leads.groupBy("client_id", *_CAMPAIGN_LEVELS)
+        .agg(F.count("*").alias("lead_cnt"), *sales_figures())
+        .withColumns({name: folded(name) for name in _CAMPAIGN_LEVELS})
+    )
+    levels = [["client_id", *_CAMPAIGN_LEVELS[:n]] for n in range(len(_CAMPAIGN_LEVELS) + 1)]
+    level = len(_CAMPAIGN_LEVELS) - F.bit_count(F.grouping_id())
+    figures = ["lead_cnt", "won_cnt", "lost_cnt", "won_sum"]
+    return (
+        campaigns.groupingSets(levels, *levels[-1])
+        .agg(level.alias("level"), *summed(figures))
+        .select("client_id", "level", *_CAMPAIGN_LEVELS, *figures, win_rate().alias("win_rate"))
+    )
+
+
+def weekly_cohorts(leads: DataFrame) -> DataFrame:
+    """How the wins of each week's new leads build up over the weeks that follow."""
+    cohort = ["client_id", "cohort_week"]
+    weeks_to_close = F.floor(F.datediff(local_date("closed_at"), "cohort_week") / 7).cast("int")
+    win_offset = F.when(is_won() & F.expr("closed_at >= created_at"), weeks_to_close)
+    won_then = F.expr("win_offset = week_offset")
+    weeks = (
+        leads.where("created_at IS NOT NULL")
+        .withColumn("cohort_week", F.trunc(local_date("created_at"), "week"))
+        .withColumn("win_offset", win_offset)
+        .withColumn("week_offset", F.expr("explode(array_distinct(array(0, nvl(win_offset, 0))))"))
+        .groupBy(*cohort, "week_offset")
+        .agg(
+            F.expr("count_if(week_offset = 0) AS joined_cnt"),
+            F.count_if(won_then).alias("won_cnt"),
+            budget_total(won_then).alias("won_sum"),
+        )
+    )
+    so_far = Window.partitionBy(*cohort).orderBy("week_offset")
+    size = F.sum("joined_cnt").over(so_far)
+    return weeks.select(
+        *cohort,
+        "week_offset",
+        size.alias("cohort_size"),
+        "won_cnt",
+        "won_sum",
+        ratio(F.sum("won_cnt").over(so_far), size).alias("cumulative_rate"),
+    )
