@@ -1,11 +1,14 @@
 """The health of the loads themselves: completeness, outages and freshness."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelhouse.functions.times import SECOND, elapsed
+from funnelhouse.functions.times import MINUTE, SECOND, elapsed, from_epoch, instant
 from funnelhouse.operators.cursors import attributable_runs
-from funnelhouse.operators.distribution import spread
+from funnelhouse.operators.distribution import look_up, spread
+from funnelhouse.operators.facts import has_valid_id
 from funnelhouse.operators.ordered import OrderedGroups, split_crowded
 from funnelhouse.schemas import LEAD_KEY, SYNC_KEY
 from funnelhouse.sources.lead_pages import outline_pages
@@ -66,6 +69,34 @@ def failure_streaks(runs: DataFrame) -> DataFrame:
     )
 
 
+def changes_behind_cursor(
+    raw_leads: DataFrame, log: DataFrame, bounds: DataFrame, until: datetime
+) -> DataFrame:
+    """Per tenant, the leads that an incremental sync would leave out of date for good.
+
+    Their newest change is not stored yet, but is dated before the point at which the sync starts
+    reading. `overlap_needed_minutes` is the least overlap that would catch them all.
+    """
+    changed_at = from_epoch(F.col("updated_at"))
+    pending = raw_leads.where(has_valid_id("id") & (changed_at <= instant(until))).select(
+        "client_id", F.col("id").alias("lead_id"), changed_at.alias("changed_at")
+    )
+    outdated = (
+        pending.unionByName(log.select(*LEAD_KEY, "version"), allowMissingColumns=True)
+        .groupBy(*LEAD_KEY)
+        .agg(F.max("changed_at").alias("changed_at"), F.max("version").alias("stored_at"))
+        .where("stored_at IS NULL OR stored_at < changed_at")
+    )
+    behind = F.ceil(elapsed("changed_at", "watermark_updated_at", MINUTE))
+    missed = look_up(outdated, bounds, ["client_id"], "inner").where("changed_at < since")
+    return missed.groupBy("client_id").agg(
+        F.count("*").alias("lead_cnt"),
+        F.count_if(F.isnull("stored_at")).alias("never_loaded_cnt"),
+        F.min("changed_at").alias("oldest_change_at"),
+        F.max(behind).alias("overlap_needed_minutes"),
+    )
+
+
 def load_lag_quantiles(log: DataFrame) -> DataFrame:
     """Estimated quantiles of the delay from a change to its first load, per tenant and overall."""
     lags = (

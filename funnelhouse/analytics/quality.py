@@ -1,13 +1,15 @@
 """Gaps in the data that distort reports without making anything fail."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelhouse.functions.deals import budget, is_closed, is_lost, is_won
+from funnelhouse.functions.deals import budget, is_closed, is_lost, is_won, ratio
 from funnelhouse.operators.custom_fields import cleaned_fields
 from funnelhouse.operators.distribution import look_up
+from funnelhouse.operators.flatten import enrich_leads
 from funnelhouse.operators.labels import has_no_reason
 from funnelhouse.schemas import FUNNEL_KEY, REASON_KEY, STATUS_KEY
+from funnelhouse.settings import DEFAULT_RULES, LeadRules
 
 
 def fact_quality_profile(leads: DataFrame) -> DataFrame:
@@ -78,6 +80,22 @@ def status_changes(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     )
 
 
+def attribution_audit(raw_leads: DataFrame, rules: LeadRules = DEFAULT_RULES) -> DataFrame:
+    """How many of each tenant's records each attribution rule decided.
+
+    `overruled_cnt` counts those whose filled source field said something else, and so shows a rule
+    that fires too eagerly for a tenant.
+    """
+    overruled = "source_rule != 'source_field' AND lower(source_field) NOT IN ('', source)"
+    decided = (
+        enrich_leads(raw_leads, rules)
+        .groupBy("client_id", "source_rule")
+        .agg(F.count("*").alias("record_cnt"), F.count_if(F.expr(overruled)).alias("overruled_cnt"))
+    )
+    all_records = F.sum("record_cnt").over(Window.partitionBy("client_id"))
+    return decided.withColumn("share", ratio(F.col("record_cnt"), all_records))
+
+
 def custom_field_census(raw_leads: DataFrame) -> DataFrame:
     """Which custom fields each tenant uses and how well they are filled."""
 

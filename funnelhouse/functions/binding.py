@@ -1,15 +1,21 @@
-"""Name an intermediate value inside a column expression."""
+"""Name an intermediate value inside an expression.
 
-from collections.abc import Callable
+Spark copies an expression to every place that mentions it, so chained steps would grow
+exponentially. A lambda variable is the one thing that it computes once.
+
+The bodies are Spark SQL. A large expression is then parsed in one call to the JVM, where the column
+API would make hundreds each time it is used.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with `value` computed once, however often the body uses it.
+def let(name: str, value: Column | str, body: str) -> Column:
+    """The SQL expression `body`, in which `name` stands for the column `value`."""
+    return F.get(F.call_function("transform", F.array(value), F.expr(f"{name} -> {body}")), 0)
+
 
-    Spark copies an expression to every place that mentions it, so chained steps would grow
-    exponentially. A lambda variable is the one thing it does not copy.
-    """
-    return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
+def let_sql(name: str, value: str, body: str) -> str:
+    """As `let`, from SQL to SQL."""
+    return f"transform(array({value}), {name} -> {body})[0]"

@@ -20,9 +20,8 @@ def normalize_phone(text: Column) -> Column:
     return F.regexp_replace(digits, r"\A[78](?=\p{Nd}{10}\z)", "+7")
 
 
-def channel_from_name(name: Column) -> Column:
-    """The messenger or call that a lead's name mentions, or ''."""
-    lowered = F.lower(name)
+def channel_from_name(lowered: Column) -> Column:
+    """The messenger or call that a lead's lower-cased name mentions, or ''."""
     mentions = (F.when(lowered.contains(word), label) for word, label in _CHANNEL_WORDS.items())
     return F.coalesce(*mentions, F.lit(""))
 

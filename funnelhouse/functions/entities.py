@@ -1,4 +1,4 @@
-"""HTML entity decoding as a native expression.
+"""HTML entity decoding as a Spark SQL expression.
 
 Spark has no such function, and a Python UDF cannot run inside the array lambdas that clean custom
 fields and tags. The lookup tables come from the standard library, and the results equal those of
@@ -8,19 +8,23 @@ fields and tags. The lookup tables come from the standard library, and the resul
 import html
 import json
 from html.entities import html5
+from itertools import groupby
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from funnelhouse.functions.binding import let_sql
 
-from funnelhouse.functions.binding import let
 
-_NUMERIC = "^&#(?:[0-9]+|[xX][0-9a-fA-F]+);?"
-_NAME_WITH_SEMICOLON = "^&([A-Za-z0-9]+;)"
-_NAME_WITHOUT_SEMICOLON = "^&({})".format(
-    "|".join(sorted((name for name in html5 if not name.endswith(";")), key=len, reverse=True))
+def _constant(table: dict, data_type: str) -> str:
+    literal = json.dumps(table, separators=(",", ":")).replace("'", r"\u0027")
+    return f"from_json(r'{literal}', '{data_type}')"
+
+
+# Spark searches a map from its start, so the names are filed by their first letter.
+_NAMED = _constant(
+    {letter: dict(names) for letter, names in groupby(sorted(html5.items()), lambda e: e[0][0])},
+    "map<string, map<string, string>>",
 )
+_NEED_NO_SEMICOLON = "|".join(sorted((n for n in html5 if n[-1] != ";"), key=len, reverse=True))
 
-_NAMED = json.dumps(html5)
 # Control codes and noncharacters, whose numeric entities do not stand for themselves.
 _RESERVED_CODES = [
     *range(0x20),
@@ -28,51 +32,39 @@ _RESERVED_CODES = [
     *range(0xFDD0, 0xFDF0),
     *(plane * 0x10000 + last for plane in range(17) for last in (0xFFFE, 0xFFFF)),
 ]
-_RESERVED = json.dumps({code: html.unescape(f"&#{code};") for code in _RESERVED_CODES})
-
-
-def decode_entities(text: Column) -> Column:
-    """Decode named and numeric HTML5 entities once. Unknown names stay as they are."""
-    pieces = F.transform(
-        F.split(text, "(?=&)"),
-        lambda piece: F.when(piece.rlike(_NUMERIC), _decode_numeric(piece)).otherwise(
-            _decode_named(piece)
-        ),
-    )
-    return F.when(text.contains("&"), F.array_join(pieces, "")).otherwise(text)
-
-
-def _look_up(table: str, key: Column) -> Column:
-    return F.try_element_at(F.from_json(F.lit(table), "map<string,string>"), key)
-
-
-def _decode_named(piece: Column) -> Column:
-    def replaced(name: Column) -> Column:
-        return F.concat(_look_up(_NAMED, name), F.substr(piece, F.length(name) + 2))
-
-    return F.aggregate(
-        F.concat(
-            F.regexp_extract_all(piece, F.lit(_NAME_WITH_SEMICOLON)),
-            F.regexp_extract_all(piece, F.lit(_NAME_WITHOUT_SEMICOLON)),
-        ),
-        F.lit(None).cast("string"),
-        lambda decoded, name: F.coalesce(decoded, replaced(name)),
-        lambda decoded: F.coalesce(decoded, piece),
-    )
-
-
-def _decode_numeric(piece: Column) -> Column:
-    # Eight decimal or seven hexadecimal digits are already beyond Unicode; more would overflow.
-    code = F.coalesce(
-        F.conv(F.regexp_extract(piece, "^&#[xX]0*([0-9a-fA-F]{1,7})", 1), 16, 10),
-        F.regexp_extract(piece, "^&#0*([0-9]{1,8})", 1),
-    )
-    return F.concat(let(code.cast("int"), _character), F.regexp_replace(piece, _NUMERIC, ""))
-
+_RESERVED = _constant({c: html.unescape(f"&#{c};") for c in _RESERVED_CODES}, "map<string, string>")
+_NUMERIC = "^&#(?:[0-9]+|[xX][0-9a-fA-F]+);?"
 
-def _character(code: Column) -> Column:
-    return F.coalesce(
-        F.when(code.between(0xD800, 0xDFFF) | (code > 0x10FFFF), "\N{REPLACEMENT CHARACTER}"),
-        _look_up(_RESERVED, code.cast("string")),
-        F.decode(F.unhex(F.format_string("0000FEFF%08X", code)), "UTF-32"),
-    )
+# Eight decimal or seven hexadecimal digits are already beyond Unicode; more would overflow.
+_CODE = """int(coalesce(
+    conv(regexp_extract(piece, '^&#[xX]0*([0-9a-fA-F]{1,7})'), 16, 10),
+    regexp_extract(piece, '^&#0*([0-9]{1,8})')
+))"""
+_CHARACTER = f"""coalesce(
+    if(code > {0x10FFFF} OR (code >= {0xD800} AND code <= {0xDFFF}), '\\uFFFD', NULL),
+    try_element_at({_RESERVED}, string(code)),
+    decode(unhex(concat('0000FEFF', lpad(hex(code), 8, '0'))), 'UTF-32')
+)"""
+_DECODED_NUMBER = (
+    f"concat({let_sql('code', _CODE, _CHARACTER)}, regexp_replace(piece, '{_NUMERIC}', ''))"
+)
+# The whole name with its semicolon is tried first, then the longest start that needs none.
+_DECODED_NAME = f"""aggregate(
+    concat(
+        regexp_extract_all(piece, '^&([A-Za-z0-9]+;)'),
+        regexp_extract_all(piece, '^&({_NEED_NO_SEMICOLON})')
+    ),
+    string(NULL),
+    (decoded, name) -> coalesce(decoded, concat(
+        try_element_at(try_element_at({_NAMED}, substr(name, 1, 1)), name),
+        substr(piece, length(name) + 2)
+    )),
+    decoded -> coalesce(decoded, piece)
+)"""
+
+
+def decode_entities_sql(text: str) -> str:
+    """SQL that decodes the HTML5 entities in a variable once. Unknown names stay as they are."""
+    decoded = f"if(piece RLIKE '{_NUMERIC}', {_DECODED_NUMBER}, {_DECODED_NAME})"
+    pieces = f"transform(split({text}, '(?=&)'), piece -> {decoded})"
+    return f"if(contains({text}, '&'), array_join({pieces}, ''), {text})"

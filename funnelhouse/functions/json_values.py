@@ -27,13 +27,8 @@ def parse_as(text: Column, data_type: str) -> Column:
     # The parser stops after the first value. A mark behind the text is reached only if the text
     # is exactly one value.
     marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    return let(
-        marked,
-        lambda pair: F.when(
-            F.try_variant_get(pair, "$[1]", "string") == _END_MARK,
-            F.try_variant_get(pair, "$[0]", data_type),
-        ),
-    )
+    whole = f"if(try_variant_get(pair, '$[1]', 'string') = '{_END_MARK}', pair, NULL)"
+    return let("pair", marked, f"try_variant_get({whole}, '$[0]', '{data_type}')")
 
 
 def keep_number_text(text: Column, keys: Sequence[str]) -> Column:

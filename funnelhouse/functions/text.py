@@ -3,8 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from funnelhouse.functions.binding import let
-from funnelhouse.functions.entities import decode_entities
+from funnelhouse.functions.binding import let, let_sql
+from funnelhouse.functions.entities import decode_entities_sql
 
 BOM = "\N{BYTE ORDER MARK}"
 
@@ -18,7 +18,7 @@ _TAG = "<[^>]++>"
 _GARBLED_LETTERS = "ÐÑ"
 _GARBLED = rf"\A(?=[\x00-\xff]*+\z)[^{_GARBLED_LETTERS}]*+[{_GARBLED_LETTERS}]"
 _PLAIN_WORD = f"[^&<{_GARBLED_LETTERS}{SPACE_CLASS}]++"
-_ALREADY_CLEAN = rf"\A(?:{_PLAIN_WORD}(?: {_PLAIN_WORD})*+)?\z"
+_ALREADY_CLEAN = rf"\A{_PLAIN_WORD}(?: {_PLAIN_WORD})*+\z"
 
 
 def or_empty(text: Column | str) -> Column:
@@ -46,18 +46,17 @@ def folded(text: Column | str) -> Column:
     return empty_to_null(F.lower(strip(text)))
 
 
-def collapse_spaces(text: Column) -> Column:
+def collapse_spaces(text: Column | str) -> Column:
     """Turn each run of white space into one space, and trim."""
-    return F.trim(F.regexp_replace(text, f"{SPACE}++", " "))
+    return let("text", text, _collapsed_sql("text"))
 
 
-def repair_mojibake(text: Column) -> Column:
+def repair_mojibake(text: Column | str) -> Column:
     """Restore Cyrillic text whose UTF-8 bytes were all read as Latin-1; leave other text alone.
 
     One pass is enough: a repaired text holds Cyrillic letters, so it is no longer Latin-1.
     """
-    reread = F.try_validate_utf8(F.encode(text, "ISO-8859-1").cast("string"))
-    return F.coalesce(F.when(text.rlike(_GARBLED), reread), text)
+    return let("text", text, _repaired_sql("text"))
 
 
 def clean_text(text: Column | str) -> Column:
@@ -67,9 +66,16 @@ def clean_text(text: Column | str) -> Column:
     number of passes is part of a column's definition. Most text needs none of the steps and costs
     one pattern match.
     """
+    plain = _collapsed_sql(f"regexp_replace({decode_entities_sql('raw')}, '{_TAG}', ' ')")
+    cleaned = let_sql("plain", plain, _repaired_sql("plain"))
+    body = f"if(raw = '' OR raw RLIKE r'{_ALREADY_CLEAN}', raw, {cleaned})"
+    return let("raw", or_empty(text), body)
 
-    def cleaned(raw: Column) -> Column:
-        plain = collapse_spaces(F.regexp_replace(decode_entities(raw), _TAG, " "))
-        return F.when(raw.rlike(_ALREADY_CLEAN), raw).otherwise(let(plain, repair_mojibake))
 
-    return let(or_empty(text), cleaned)
+def _collapsed_sql(text: str) -> str:
+    return f"trim(regexp_replace({text}, r'{SPACE}++', ' '))"
+
+
+def _repaired_sql(text: str) -> str:
+    reread = f"try_validate_utf8(string(encode({text}, 'ISO-8859-1')))"
+    return f"coalesce(if({text} RLIKE r'{_GARBLED}', {reread}, NULL), {text})"

@@ -5,9 +5,9 @@ depend on `spark.sql.session.timeZone`. Parsers give null for text they cannot r
 tolerated is up to the loader.
 """
 
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import UTC, datetime, timedelta
 from functools import cache
-from zoneinfo import ZoneInfo, available_timezones
+from zoneinfo import available_timezones
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from funnelhouse.functions.numbers import whole_match
 from funnelhouse.settings import DEFAULT_ZONE
 
 SECOND = timedelta(seconds=1)
+MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
@@ -80,17 +81,6 @@ def _local_seconds(moment: Column | str, zone: Column | str) -> Column:
     return F.unix_seconds(F.from_utc_timestamp(moment, zone))
 
 
-def yesterday(moment: datetime, zone: str = DEFAULT_ZONE) -> date:
-    """The local date before that of the moment."""
-    return as_utc(moment).astimezone(ZoneInfo(zone)).date() - DAY
-
-
-def falls_on(moment: Column, day: date, zone: str = DEFAULT_ZONE) -> Column:
-    """Whether an instant lies in a local day, as a range that Parquet scans can push down."""
-    midnight = datetime.combine(day, time(), ZoneInfo(zone))
-    return (moment >= instant(midnight)) & (moment < instant(midnight + DAY))
-
-
 def zone_or_default(zone: Column) -> Column:
     """The zone if it is exactly an IANA name, else the default zone."""
     known = F.split(F.lit(_zone_names()), " ")

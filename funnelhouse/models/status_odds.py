@@ -2,7 +2,8 @@
 
 A status's chance is the average of the chances of where its leads went next. A tenant normally has
 a few dozen statuses, and its equations are solved directly inside one task. A tenant with too many
-for that is solved by iterating the equations as joins.
+for that is split into its unconnected sets of funnels, and a set that is still too large is solved
+by iterating the equations as joins.
 """
 
 import numpy as np
@@ -11,12 +12,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelhouse.analytics.funnel import MOVE_KEY, stage_entries
+from funnelhouse.operators.components import connected_components
 from funnelhouse.operators.distribution import look_up
 from funnelhouse.settings import LOST, WON
 from funnelhouse.sources.folders import materialize
 
 MAX_DIRECT_STATES = 2000
 _STATE_KEY = ["client_id", "state"]
+_SYSTEM_KEY = ["client_id", "system"]
 _STEPS_PER_CHECK = 4
 _TOLERANCE = 1e-10
 
@@ -32,25 +35,20 @@ def status_win_probability(log: DataFrame, max_direct_states: int = MAX_DIRECT_S
             _state("from").alias("state"),
             _state("to").alias("target"),
             (F.col("to_status_id") == WON).alias("wins"),
+            "from_pipeline_id",
+            "to_pipeline_id",
             "count",
         )
         .withColumn("share", F.col("count") / leaving)
     )
     origins = moves.groupBy(*_STATE_KEY).agg(F.sum("count").alias("move_cnt"))
-    large = origins.groupBy("client_id").count().where(F.col("count") > max_direct_states)
-    if large.isEmpty():
-        chances = _solve_directly(moves)
-    else:
-        chances = _solve_directly(look_up(moves, large, ["client_id"], "left_anti")).union(
-            _solve_by_iteration(materialize(look_up(moves, large, ["client_id"], "left_semi")))
-        )
     states = entries.where(~F.col("to_status_id").isin(WON, LOST)).select(
         "client_id", _state("to").alias("state"), "to_pipeline_id", "to_status_id"
     )
     return (
         states.distinct()
         .join(origins, _STATE_KEY, "left")
-        .join(chances, _STATE_KEY, "left")
+        .join(_solve(moves, max_direct_states), _STATE_KEY, "left")
         .selectExpr(
             "client_id",
             "to_pipeline_id AS pipeline_id",
@@ -65,29 +63,56 @@ def _state(end: str) -> Column:
     return F.expr(f"concat({end}_pipeline_id, '/', {end}_status_id)")
 
 
+def _solve(moves: DataFrame, max_direct_states: int) -> DataFrame:
+    def too_large(systems: DataFrame) -> DataFrame:
+        sizes = systems.groupBy(*_SYSTEM_KEY).agg(F.count_distinct("state").alias("size"))
+        return sizes.where(F.col("size") > max_direct_states)
+
+    by_tenant = moves.withColumn("system", F.lit(0))
+    if too_large(by_tenant).isEmpty():
+        return _solve_directly(by_tenant)
+    systems = _by_linked_funnels(moves)
+    small, large = (
+        materialize(look_up(systems, too_large(systems), _SYSTEM_KEY, how))
+        for how in ("left_anti", "left_semi")
+    )
+    solved = _solve_directly(small)
+    return solved if large.isEmpty() else solved.union(_solve_by_iteration(large))
+
+
+def _by_linked_funnels(moves: DataFrame) -> DataFrame:
+    """Number each set of funnels between which leads move as a `system` of its own."""
+    ends = "from_pipeline_id, to_pipeline_id"
+    links = moves.selectExpr("client_id", f"greatest({ends}) AS high", f"least({ends}) AS low")
+    roots = connected_components(links.where("high > low"))
+    funnels = moves.withColumnRenamed("from_pipeline_id", "node")
+    placed = look_up(funnels, roots, ["client_id", "node"])
+    return placed.withColumn("system", F.coalesce("root", "node"))
+
+
 def _solve_directly(moves: DataFrame) -> DataFrame:
     # Defined in place so that it is sent to the executors whole and needs no import there.
-    def solve(tenant: pa.Table) -> pa.Table:
-        states = tenant["state"].unique()
+    def solve(edges: pa.Table) -> pa.Table:
+        states = edges["state"].unique()
         number = {state: place for place, state in enumerate(states.to_pylist())}
         size = len(states)
-        origin = np.array([number[state] for state in tenant["state"].to_pylist()])
+        origin = np.array([number[state] for state in edges["state"].to_pylist()])
         # Every target without moves of its own, won and lost among them, shares the last number.
-        target = np.array([number.get(state, size) for state in tenant["target"].to_pylist()])
-        share = tenant["share"].to_numpy()
-        at_once = np.bincount(origin, share * tenant["wins"].to_numpy(), minlength=size + 1)
+        target = np.array([number.get(state, size) for state in edges["target"].to_pylist()])
+        share = edges["share"].to_numpy()
+        at_once = np.bincount(origin, share * edges["wins"].to_numpy(), minlength=size + 1)
 
         # States that cannot reach a win have chance 0, and would make the system singular.
         hopeful = at_once > 0
         while (gained := hopeful[target] & ~hopeful[origin]).any():
             hopeful[origin[gained]] = True
-        system = np.eye(size + 1)
-        np.subtract.at(system, (origin, target), share * hopeful[target])
-        chance = (np.linalg.solve(system, at_once).clip(0, 1) * hopeful)[:size]
-        return pa.table([tenant["client_id"][:size], states, chance], [*_STATE_KEY, "chance"])
+        matrix = np.eye(size + 1)
+        np.subtract.at(matrix, (origin, target), share * hopeful[target])
+        chance = (np.linalg.solve(matrix, at_once).clip(0, 1) * hopeful)[:size]
+        return pa.table([edges["client_id"][:size], states, chance], [*_STATE_KEY, "chance"])
 
     schema = "client_id bigint, state string, chance double"
-    return moves.groupBy("client_id").applyInArrow(solve, schema)
+    return moves.groupBy(*_SYSTEM_KEY).applyInArrow(solve, schema)
 
 
 def _solve_by_iteration(moves: DataFrame) -> DataFrame:

@@ -14,12 +14,12 @@ WEB_FORM = "заявка с сайта"
 INSTAGRAM = "instagram"
 
 # The wording that triggers them.
-_BARE_DEAL_NAME = rf"(?iu)\A{SPACE}*сделка{SPACE}*#{SPACE}*\p{{Nd}}+{SPACE}*\z"
+_BARE_DEAL_NAME = rf"\A{SPACE}*сделка{SPACE}*#{SPACE}*\p{{Nd}}+{SPACE}*\z"
 _CALL_NAME = "по звонку|звонок"
 _TELEPHONY_SOURCE = r"(?iu)sip|(?<![\p{L}\p{N}_])va(?![\p{L}\p{N}_])"
 _INSTAGRAM_TAG = rf"(?:\A|;){SPACE}*+instagram{SPACE}*+(?:;|\z)"
 
-_EVIDENCE = ["name", "source", "tags", "name_clean", "channel", *UTM_COLUMNS]
+_EVIDENCE = ["source", "tags", "name_clean", "channel", *UTM_COLUMNS]
 
 
 def attribute_sources(leads: DataFrame, rules: LeadRules) -> DataFrame:
@@ -33,28 +33,39 @@ def attribute_sources(leads: DataFrame, rules: LeadRules) -> DataFrame:
     4. a name that is only a deal number, which staff enter at the counter (source only);
     5. the source field, lower-cased, with telephony providers rewritten to a call.
 
-    A name of kind 3 or 4 overrules the source field altogether, even as evidence for 2.
+    A name of kind 3 or 4 overrules the source field altogether, even as evidence for 2. For audits,
+    `source_rule` names the evidence that decided and `source_field` keeps what the field said.
     """
-    seen = {name: F.get("_evidence", place) for place, name in enumerate(_EVIDENCE)}
-    source_by_name = F.when(F.lower(seen["name"]).rlike(_CALL_NAME), CALL).when(
-        seen["name"].rlike(_BARE_DEAL_NAME), OFFLINE
+    name = F.col("name_lowered")
+    by_name = F.when(name.rlike(_CALL_NAME), CALL).when(name.rlike(_BARE_DEAL_NAME), OFFLINE)
+    evidence = F.transform(F.array(*_EVIDENCE), lambda text: clean_text(text))
+    stated_source, tags = F.get("_evidence", 0), F.get("_evidence", 1)
+    everything = F.concat_ws(" ", name, F.lower(F.array_join("_evidence", " ")))
+    from_site = F.col("_from_site")
+    rule = (
+        F.when(F.lower(tags).rlike(_INSTAGRAM_TAG), "instagram_tag")
+        .when(from_site, "site_marker")
+        .when(F.col("_by_name") == CALL, "call_name")
+        .when(F.col("_by_name") == OFFLINE, "deal_number")
+        .when(stated_source != "", "source_field")
+        .otherwise("none")
     )
-    seen["source"] = F.coalesce("_by_name", seen["source"])
-    from_site = F.lower(F.concat_ws(" ", *seen.values())).contains(rules.site_marker.lower())
     source = (
-        F.when(F.lower(seen["tags"]).rlike(_INSTAGRAM_TAG), INSTAGRAM)
-        .when(F.col("_from_site"), WEB_FORM)
-        .otherwise(F.lower(F.regexp_replace(seen["source"], _TELEPHONY_SOURCE, CALL)))
+        F.when(F.col("source_rule") == "instagram_tag", INSTAGRAM)
+        .when(from_site, WEB_FORM)
+        .otherwise(F.lower(F.regexp_replace(stated_source, _TELEPHONY_SOURCE, CALL)))
     )
     channel = (
-        F.when(F.col("_from_site"), WEB_FORM)
+        F.when(from_site, WEB_FORM)
         .when(F.col("_by_name") == CALL, CALL)
         .otherwise(F.col("channel"))
     )
     return (
-        leads.withColumn("_evidence", F.transform(F.array(*_EVIDENCE), lambda x: clean_text(x)))
-        .withColumn("_by_name", source_by_name)
-        .withColumn("_from_site", from_site)
+        leads.withColumns({"_by_name": by_name, "source_field": F.col("source")})
+        .withColumn("source", F.coalesce("_by_name", "source"))
+        .withColumn("_evidence", evidence)
+        .withColumn("_from_site", everything.contains(rules.site_marker.lower()))
+        .withColumn("source_rule", rule)
         .withColumns({"source": source, "channel": channel})
-        .drop("_evidence", "_by_name", "_from_site")
+        .drop("_by_name", "_evidence", "_from_site")
     )

@@ -11,7 +11,7 @@ from funnelhouse.functions.text import empty_to_null, strip
 from funnelhouse.functions.times import parse_leading_time
 from funnelhouse.operators.dimensions import type_loss_reasons, type_statuses
 from funnelhouse.operators.tenants import resolve_slugs
-from funnelhouse.schemas import FLAT_LEAD, LOSS_REASON_DIM, STATUS_DIM
+from funnelhouse.schemas import FLAT_LEAD, LOSS_REASON_DIM, STATUS_DIM, Schema
 from funnelhouse.sources.csv_files import CsvDelivery, read_staged_csv
 
 
@@ -22,7 +22,7 @@ class CsvKind:
     name: str
     target_table: str
     action: str
-    columns: tuple[str, ...]
+    columns: Schema
     required: tuple[str, ...]
     # Adds `is_valid` to rows of text, given the load time.
     validate: Callable[[DataFrame, Column], DataFrame]
@@ -36,7 +36,7 @@ LEADS_CSV = CsvKind(
     name="leads_csv",
     target_table="lead_facts",
     action="append",
-    columns=tuple(FLAT_LEAD),
+    columns=FLAT_LEAD,
     required=(
         "id",
         "created_dt",
@@ -55,7 +55,7 @@ STATUSES_CSV = CsvKind(
     name="statuses_csv",
     target_table="status_dim",
     action="replace",
-    columns=tuple(STATUS_DIM),
+    columns=STATUS_DIM,
     required=tuple(STATUS_DIM),
     validate=type_statuses,
 )
@@ -63,7 +63,7 @@ REASONS_CSV = CsvKind(
     name="reasons_csv",
     target_table="loss_reason_dim",
     action="replace",
-    columns=tuple(LOSS_REASON_DIM),
+    columns=LOSS_REASON_DIM,
     required=tuple(LOSS_REASON_DIM),
     validate=lambda rows, _: type_loss_reasons(rows),
 )

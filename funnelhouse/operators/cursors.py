@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.text import or_empty, strip
-from funnelhouse.functions.times import from_epoch, instant, parse_since
+from funnelhouse.functions.times import MINUTE, from_epoch, in_micros, instant, parse_since
 from funnelhouse.operators.distribution import look_up
 from funnelhouse.operators.ordered import OrderedGroups, position
 from funnelhouse.operators.tenants import loadable_tenants
@@ -37,7 +37,7 @@ def sync_bounds(
     """Each loadable tenant's `mode` and, if it is incremental, the time `since` which to read."""
     check_overlap(overlap_minutes)
     cursor = F.unix_micros("watermark_updated_at")
-    since = F.when(F.lit(not full_refresh), cursor - overlap_minutes * 60_000_000)
+    since = F.when(F.lit(not full_refresh), cursor - in_micros(overlap_minutes * MINUTE))
     return (
         loadable_tenants(context)
         .join(lead_cursors(state), "client_id", "left")
@@ -113,7 +113,7 @@ def run_effects(runs: DataFrame) -> DataFrame:
 
 
 def apply_effects(state: DataFrame, effects: DataFrame) -> DataFrame:
-    """The state rows that the effects change or create. Columns that no run set keep their value."""
+    """The state rows that the effects change or create. What no run set stays as it was."""
     columns = (f"if(new_{c} IS NULL, {c}, new_{c}.value) AS {c}" for c in _STATE_COLUMNS)
     return effects.join(state, SYNC_KEY, "left").selectExpr(*SYNC_KEY, *columns)
 

@@ -28,10 +28,13 @@ def normalize_tags(leads: DataFrame) -> DataFrame:
 
 
 def parse_names(leads: DataFrame, rules: LeadRules = DEFAULT_RULES) -> DataFrame:
-    """Clean `name`, and from a second cleaning add `channel`, `phone_from_name`, `name_clean`."""
+    """Clean `name` and add what it tells: `channel`, `phone_from_name` and `name_clean`.
+
+    These come from a second cleaning, as does `name_lowered`, the form that rules search in.
+    """
     name = F.col("_name")
     parts = {
-        "channel": channel_from_name(name),
+        "name_lowered": F.lower(name),
         "phone_from_name": phone_from_name(name),
         "name_clean": short_name(name, rules.name_prefixes),
     }
@@ -39,6 +42,7 @@ def parse_names(leads: DataFrame, rules: LeadRules = DEFAULT_RULES) -> DataFrame
         leads.withColumn("name", clean_text("name"))
         .withColumn("_name", clean_text("name"))
         .withColumns(parts)
+        .withColumn("channel", channel_from_name(F.col("name_lowered")))
         .drop("_name")
     )
 

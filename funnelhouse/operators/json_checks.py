@@ -7,39 +7,38 @@ from funnelhouse.operators.distribution import spread
 from funnelhouse.operators.tenants import is_foreign_stamp, resolve_slugs
 from funnelhouse.sources.json_files import with_records
 
+FINDINGS = ["file_id", "record_cnt", "foreign_cnt", "verdict"]
 _WHOLE_RECORD = "map<string,variant>"
 _STAMPS_ONLY = "struct<client_id variant, client_slug variant>"
 
 
 def check_json_tenants(files: DataFrame, context: DataFrame) -> DataFrame:
     """Per file, how many records it has, how many of them name another tenant, and a verdict."""
-    targeted = resolve_slugs(spread(files, "file_id"), context)
-    return _judged(targeted, _STAMPS_ONLY).select("file_id", "record_cnt", "foreign_cnt", "verdict")
+    return _judged(files, context, _STAMPS_ONLY).select(*FINDINGS)
 
 
-def stamp_records(targeted: DataFrame) -> DataFrame:
-    """The records of the files that pass the check, each with the target tenant's id and slug set.
+def stamp_records(files: DataFrame, context: DataFrame) -> DataFrame:
+    """Each `record` of the files that pass the check, with the target's id and slug set on it.
 
-    Takes files with resolved slugs. Every other key of a `record` stays, known or not.
+    Every other key stays, known or not. The rows also carry their file's findings, and a file that
+    gives no record gives one row with a null `ordinal`.
     """
     stamps = F.expr(
         "map('client_id', CAST(client_id AS variant), 'client_slug', CAST(target_slug AS variant))"
     )
     others = F.expr("map_filter(record, (key, value) -> key NOT IN ('client_id', 'client_slug'))")
-    # As a filter, the verdict would be pushed below the parsing and parse each file again.
-    passed = F.expr("if(verdict = 'ok', records, NULL)")
-    records = _judged(targeted, _WHOLE_RECORD).select(
-        "file_id", "client_id", "target_slug", F.posexplode(passed).alias("place", "record")
+    records = _judged(files, context, _WHOLE_RECORD).selectExpr(
+        "*", "posexplode_outer(if(verdict = 'ok', records, NULL)) AS (place, record)"
     )
     return records.select(
+        *FINDINGS,
         "client_id",
-        "file_id",
         F.expr("place + 1 AS ordinal"),
         F.map_concat(others, stamps).alias("record"),
     )
 
 
-def _judged(targeted: DataFrame, record_type: str) -> DataFrame:
+def _judged(files: DataFrame, context: DataFrame, record_type: str) -> DataFrame:
     def is_foreign(record: Column) -> Column:
         target = F.col("client_id"), F.col("target_slug")
         return is_foreign_stamp(record["client_id"], record["client_slug"], *target)
@@ -54,5 +53,6 @@ def _judged(targeted: DataFrame, record_type: str) -> DataFrame:
         .when(F.expr("foreign_cnt > 0"), "mixed_tenant")
         .otherwise("ok")
     )
+    targeted = resolve_slugs(spread(files, "file_id"), context)
     readable = targeted.withColumn("body", F.expr("if(client_id IS NULL, NULL, body)"))
     return with_records(readable, record_type).withColumns(counts).withColumn("verdict", verdict)

@@ -182,7 +182,8 @@ class OrderedGroups:
         for name, measure in measures.items():
             own, others = F.col(name), F.col(f"_carried_{name}")
             overall = measure.over(own, across)
-            carried.append((overall - own if measure.additive else overall).alias(f"_carried_{name}"))
+            carry = overall - own if measure.additive else overall
+            carried.append(carry.alias(f"_carried_{name}"))
             finished[name] = own + others if measure.additive else F.coalesce(own, others)
         within = self._windowed(rows, slice_key, measures)
         joined = look_up(within, summaries.select(*slice_key, *carried), slice_key)

@@ -79,15 +79,20 @@ def resolve_slugs(
     )
 
 
-def select_tenant(context: DataFrame, slug: str | None) -> DataFrame:
-    """The context narrowed to the tenant with this slug, or all of it without a slug."""
-    if slug is None:
-        return context
+def tenant_id(context: DataFrame, slug: str) -> int:
+    """The id that one slug resolves to; an unknown slug is an error."""
     wanted = context.sparkSession.range(1).select(F.lit(slug).alias("client_slug"))
     client_id = resolve_slugs(wanted, context).first().client_id
     if client_id is None:
         raise ValueError(f"unknown tenant slug: {slug!r}")
-    return context.where(F.col("client_id") == client_id)
+    return client_id
+
+
+def select_tenant(context: DataFrame, slug: str | None) -> DataFrame:
+    """The context narrowed to the tenant with this slug, or all of it without a slug."""
+    if slug is None:
+        return context
+    return context.where(F.col("client_id") == tenant_id(context, slug))
 
 
 def stamp_tenant(rows: DataFrame, tenants: DataFrame) -> DataFrame:

@@ -31,6 +31,8 @@ def load_leads_csv(
         return findings
     findings = materialize(findings)
     targets = _accepted(findings, LEADS_CSV).select("file_id", "client_id")
+    if targets.isEmpty():
+        return findings
     cells = look_up(delivery.rows.drop("client_id"), targets, ["file_id"], "inner")
     arrival = ["file_id", "row_no"]
     table.load(materialize(type_flat_leads(cells, loaded_at, keep=arrival)), arrival)

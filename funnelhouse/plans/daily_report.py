@@ -6,9 +6,9 @@ from funnelhouse.operators.distribution import shuffle_partitions
 from funnelhouse.operators.versions import current_leads
 from funnelhouse.plans.lead_sync import SyncOptions, sync_leads
 from funnelhouse.plans.maintenance import publish
+from funnelhouse.reports.days import ReportDays
 from funnelhouse.reports.figures import (
     TENANT_DAY,
-    ReportDays,
     daily_activity,
     funnel_figures,
     with_tenant_totals,

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelhouse.operators.distribution import in_ranges, shuffle_partitions
+from funnelhouse.operators.distribution import in_ranges, shuffle_partitions, spread
 from funnelhouse.operators.flatten import flatten_leads
-from funnelhouse.operators.json_checks import check_json_tenants, stamp_records
-from funnelhouse.operators.tenants import loadable_tenants, resolve_slugs, stamp_tenant
+from funnelhouse.operators.json_checks import FINDINGS, stamp_records
+from funnelhouse.operators.tenants import loadable_tenants, stamp_tenant
 from funnelhouse.schemas import LOSS_REASON_DIM, NESTED_LEAD, STATUS_DIM, Schema, ddl
 from funnelhouse.settings import DEFAULT_RULES, LeadRules
 from funnelhouse.sources.csv_files import write_tenant_csv
@@ -18,7 +18,7 @@ from funnelhouse.sources.dictionaries import (
     latest_responses,
 )
 from funnelhouse.sources.folders import materialize
-from funnelhouse.sources.lead_pages import outline_pages, unpack_pages
+from funnelhouse.sources.lead_pages import unpack_pages
 
 PAGE_LEAD_FILE = {"page_id": "bigint", "ordinal": "int", "client_id": "bigint", **NESTED_LEAD}
 STAMPED_FILE = {"client_id": "bigint", "file_id": "bigint", "ordinal": "int", "record": "variant"}
@@ -28,16 +28,19 @@ LOSS_REASON_FILE = dict.fromkeys(LOSS_REASON_DIM, "string") | {"client_id": "big
 
 def export_lead_pages(pages: DataFrame, folder: str) -> DataFrame:
     """Stage the leads of all pages as nested JSON Lines, and return the broken pages."""
-    bodies = in_ranges(pages.select("client_id", "page_id", "body"), "client_id", "page_id")
-    _write_tenant_json(unpack_pages(bodies).where("is_lead").select(*PAGE_LEAD_FILE), folder)
-    return outline_pages(pages).where("is_broken").drop("is_broken", "lead_cnt", "has_next")
+    unpacked = unpack_pages(spread(pages, "page_id"))
+    landed = materialize(unpacked.drop("stamp"))
+    leads = landed.where("is_lead").select(*PAGE_LEAD_FILE)
+    _write_tenant_json(in_ranges(leads, "client_id", "page_id", "ordinal"), folder)
+    return landed.where("is_broken").select("client_id", "batch_id", "page_no", "page_id")
 
 
 def export_stamped_json(files: DataFrame, context: DataFrame, folder: str) -> DataFrame:
     """Write the stamped records of the JSON files that pass, and return every file's verdict."""
-    targeted = in_ranges(resolve_slugs(files, context), "client_id", "file_id")
-    _write_tenant_json(stamp_records(targeted), folder)
-    return check_json_tenants(files, context)
+    stamped = materialize(stamp_records(files, context))
+    records = stamped.where("ordinal IS NOT NULL").select(*STAMPED_FILE)
+    _write_tenant_json(in_ranges(records, "client_id", "file_id", "ordinal"), folder)
+    return stamped.where("coalesce(ordinal, 1) = 1").select(*FINDINGS)
 
 
 def export_flat_leads(

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelhouse.analytics import operations, quality
+from funnelhouse.operators.cursors import sync_bounds
 from funnelhouse.operators.distribution import spread
 from funnelhouse.plans.dimension_refresh import status_snapshots
-from funnelhouse.queries.rehearsal import read_context, read_current, read_log
+from funnelhouse.queries.rehearsal import LOAD_TIME, read_context, read_current, read_log
 from funnelhouse.sources.dictionaries import accepted_entries
 from funnelhouse.sources.snapshot import Snapshot
 
@@ -34,6 +35,19 @@ def custom_field_census(spark: SparkSession, folder: str) -> DataFrame:
     return quality.custom_field_census(spread(Snapshot(spark, folder)["raw_leads"], "record_id"))
 
 
+def attribution_rule_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each attribution rule decides, and how often against the source field."""
+    return quality.attribution_audit(spread(Snapshot(spark, folder)["raw_leads"], "record_id"))
+
+
+def changes_behind_cursor(spark: SparkSession, folder: str) -> DataFrame:
+    """The tenants whose overlap is too short for their pending changes, and what it should be."""
+    tables = Snapshot(spark, folder)
+    bounds = sync_bounds(read_context(tables), tables["sync_state"])
+    feed, log = tables["raw_leads"], tables["lead_facts"]
+    return operations.changes_behind_cursor(feed, log, bounds, until=LOAD_TIME)
+
+
 def page_chain_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each paged extract landed completely."""
     return operations.page_chain_audit(Snapshot(spark, folder)["lead_pages"])

@@ -4,21 +4,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelhouse.functions.times import yesterday
 from funnelhouse.operators.labels import lost_leads
 from funnelhouse.plans.daily_report import write_reports
 from funnelhouse.queries.rehearsal import REPORT_TIME, read_current, read_log
-from funnelhouse.reports import figures, restatements, text
+from funnelhouse.reports import days, figures, restatements, text
 from funnelhouse.sources.folders import scratch_folder
 from funnelhouse.sources.snapshot import Snapshot
 
-_DAYS = figures.ReportDays(yesterday(REPORT_TIME), with_history=True)
+_DAYS = days.ReportDays(REPORT_TIME, with_history=True)
 
 
 def leads_of_local_day(spark: SparkSession, folder: str) -> DataFrame:
     """The leads created or closed yesterday in their tenant's own zone."""
     tenants = Snapshot(spark, folder)["tenants"]
-    return figures.leads_of_local_day(read_current(spark, folder), tenants, REPORT_TIME)
+    return days.leads_of_local_day(read_current(spark, folder), tenants, REPORT_TIME)
 
 
 def label_lost_leads(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,6 +71,13 @@ def daily_report_text(spark: SparkSession, folder: str) -> DataFrame:
     return write_reports(leads, funnels, reasons, _DAYS, scratch_folder(spark, "reports"))
 
 
+def morning_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The one report that each tenant is sent: yesterday's, by the clock of its own zone."""
+    tables, leads = Snapshot(spark, folder), read_current(spark, folder)
+    yesterday = days.ReportDays(REPORT_TIME, zone=tables["tenants"])
+    return text.daily_reports(leads, tables["report_funnels"], tables["loss_reason_dim"], yesterday)
+
+
 def report_restatements(spark: SparkSession, folder: str) -> DataFrame:
     """The days whose sales figures changed after their report went out."""
     return restatements.report_restatements(read_log(spark, folder))

@@ -3,15 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelhouse.functions.times import yesterday
 from funnelhouse.operators import cursors
 from funnelhouse.operators.distribution import look_up
 from funnelhouse.operators.versions import current_leads
 from funnelhouse.plans import daily_report, dimension_refresh
-from funnelhouse.plans.lead_sync import SyncOptions, apply_runs, load_batches, sync_leads
+from funnelhouse.plans.lead_sync import (
+    SyncOptions,
+    apply_runs,
+    load_batches,
+    prepare_batches,
+    sync_leads,
+)
 from funnelhouse.plans.refresh import refresh
 from funnelhouse.queries.rehearsal import LOAD_TIME, keep_findings, read_context, working_copy
-from funnelhouse.reports.figures import ReportDays
+from funnelhouse.reports.days import ReportDays
 from funnelhouse.schemas import LEAD_FACT, LEAD_KEY
 from funnelhouse.sources.snapshot import Snapshot
 from funnelhouse.sources.tables import TenantTable
@@ -51,6 +56,13 @@ def apply_sync_runs(spark: SparkSession, folder: str) -> DataFrame:
     return state.read()
 
 
+def preview_lead_sync(spark: SparkSession, folder: str) -> DataFrame:
+    """Each tenant's row counts, outcome and error in the next sync, without loading anything."""
+    tables = Snapshot(spark, folder)
+    state, pages = tables["sync_state"], tables["lead_pages"]
+    return prepare_batches(state, pages, read_context(tables), _INCREMENTAL).outcomes
+
+
 def sync_leads_full(spark: SparkSession, folder: str) -> DataFrame:
     """The fact rows that a forced full sync of all tenants appends."""
     tables = Snapshot(spark, folder)
@@ -106,7 +118,7 @@ def sync_then_report(spark: SparkSession, folder: str) -> DataFrame:
         read_context(tables),
         _INCREMENTAL,
         tables["report_funnels"],
-        ReportDays(yesterday(LOAD_TIME), with_history=True),
+        ReportDays(LOAD_TIME, with_history=True),
         f"{warehouse.root}/report_figures",
     )
 

@@ -4,17 +4,15 @@ All functions that take `leads` expect current leads, one row each. Deleted lead
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.deals import as_total, budget, budget_total, is_lost, is_won, summed
-from funnelhouse.functions.times import falls_on, instant, local_date
+from funnelhouse.functions.times import local_date
 from funnelhouse.operators.labels import has_no_reason, label_loss_reason
-from funnelhouse.operators.tenants import with_tenant_zone
-from funnelhouse.schemas import FUNNEL_KEY, LEAD_KEY
+from funnelhouse.reports.days import ReportDays
+from funnelhouse.schemas import FUNNEL_KEY
 from funnelhouse.settings import DEFAULT_ZONE
 from funnelhouse.sources.folders import materialize
 
@@ -25,31 +23,6 @@ LOSS_FIGURES = ["lost_sum", "lost_budget_unknown_cnt"]
 FIGURES = ["inbound_cnt", *SALES_FIGURES, *LOSS_FIGURES]
 
 
-@dataclass(frozen=True)
-class ReportDays:
-    """Which local days are reported."""
-
-    # Reported even if nothing happened on it; normally yesterday.
-    day: date
-    # Also report every day on which one of the tenant's leads was created or closed.
-    with_history: bool = False
-    zone: str = DEFAULT_ZONE
-
-
-def leads_of_local_day(leads: DataFrame, tenants: DataFrame, now: datetime) -> DataFrame:
-    """A row for each lead created, and each lead closed, yesterday in its tenant's own zone."""
-    # Yesterday lies within these bounds in every zone, so few rows reach the join.
-    earliest, latest = instant(now - timedelta(days=3)), instant(now)
-    created, closed = (F.col(c).between(earliest, latest) for c in ("created_at", "closed_at"))
-    zone = F.col("zone")
-    return (
-        _events(with_tenant_zone(leads.where(created | closed), tenants))
-        .withColumn("day", local_date("event_at", zone))
-        .where(F.col("day") == F.date_sub(local_date(latest, zone), 1))
-        .select(*LEAD_KEY, "basis", "day", "event_at", "pipeline_id", "status_id", "price")
-    )
-
-
 def inbound_by_source(leads: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """New leads per funnel, day and source, ranked. Leads without a source are not reported."""
     reported = leads.where("pipeline_id IS NOT NULL AND created_at IS NOT NULL AND source != ''")
@@ -114,7 +87,7 @@ def daily_activity(
         "source": F.when(is_new, F.expr("nullif(source, '')")),
         "loss_reason_id": F.when(lost, F.col("loss_reason_id")),
     }
-    events = _reported_events(leads, days).withColumns(items)
+    events = days.events(leads).withColumns(items)
     grouped = events.groupBy(*FUNNEL_DAY, *(items if itemized else ()))
     return materialize(grouped.agg(*(aggregates[name].alias(name) for name in figures)))
 
@@ -123,26 +96,11 @@ def funnel_figures(activity: DataFrame, funnels: DataFrame, days: ReportDays) ->
     """The activity's figures for every listed funnel and report day, 0 where nothing happened."""
     figures = [name for name in FIGURES if name in activity.columns]
     listed = funnels.select(*FUNNEL_KEY)
-    other_days = activity.where(F.col("day") != days.day).select(*TENANT_DAY).distinct()
-    calendar = listed.withColumn("day", F.lit(days.day)).union(listed.join(other_days, "client_id"))
+    yesterdays = days.with_yesterday(listed).selectExpr("client_id", "yesterday AS day")
+    calendar = listed.join(activity.select(*TENANT_DAY).union(yesterdays).distinct(), "client_id")
     return calendar.join(activity, FUNNEL_DAY, "left").groupBy(*FUNNEL_DAY).agg(*summed(figures))
 
 
 def with_tenant_totals(figures: DataFrame) -> DataFrame:
     """Funnel figures plus, with a null `pipeline_id`, their sum for each tenant and day."""
     return figures.groupingSets([FUNNEL_DAY, TENANT_DAY], *FUNNEL_DAY).agg(*summed(FIGURES))
-
-
-def _events(leads: DataFrame) -> DataFrame:
-    both = F.expr("stack(2, 'created', created_at, 'closed', closed_at) AS (basis, event_at)")
-    return leads.select("*", both).where("event_at IS NOT NULL")
-
-
-def _reported_events(leads: DataFrame, days: ReportDays) -> DataFrame:
-    if days.with_history:
-        return _events(leads).withColumn("day", local_date("event_at", days.zone))
-    created, closed, happened = (
-        falls_on(F.col(name), days.day, days.zone)
-        for name in ("created_at", "closed_at", "event_at")
-    )
-    return _events(leads.where(created | closed)).where(happened).withColumn("day", F.lit(days.day))

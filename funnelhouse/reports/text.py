@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from funnelhouse.functions.deals import summed
 from funnelhouse.functions.numbers import format_money
+from funnelhouse.reports.days import ReportDays
 from funnelhouse.reports.figures import (
     FIGURES,
     FUNNEL_DAY,
     TENANT_DAY,
-    ReportDays,
     daily_activity,
     funnel_figures,
     rank_loss_reasons,

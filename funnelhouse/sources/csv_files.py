@@ -1,6 +1,6 @@
 """The CSV dialect of BI tools: UTF-8 with BOM, a header, ';' between cells, doubled quotes."""
 
-from collections.abc import Sequence
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -43,7 +43,7 @@ class CsvDelivery:
     rows: DataFrame
 
 
-def read_staged_csv(staged: DataFrame, columns: Sequence[str]) -> CsvDelivery:
+def read_staged_csv(staged: DataFrame, columns: Collection[str]) -> CsvDelivery:
     """Files that lie whole in a table's `body` column, each with a header of its own.
 
     Spark's CSV reader takes only paths, and `from_csv` only single records with a fixed column
@@ -77,7 +77,7 @@ def read_staged_csv(staged: DataFrame, columns: Sequence[str]) -> CsvDelivery:
 def read_csv_location(
     spark: SparkSession,
     location: str,
-    columns: Sequence[str],
+    columns: Collection[str],
     slug: str,
     staged_at: datetime,
     incremental: bool = False,

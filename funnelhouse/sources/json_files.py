@@ -1,6 +1,6 @@
 """Staged JSON documents of leads, whose shape is not known in advance."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.json_values import allow_repeated_keys, cast_json, json_kind, parse_as
@@ -17,6 +17,14 @@ def json_files(staged: DataFrame) -> DataFrame:
     return staged.where("kind = 'leads_json'")
 
 
+def read_json_files(spark: SparkSession, location: str) -> DataFrame:
+    """A document, or all under a folder, as rows of `file_id`, `path` and `body`."""
+    files = spark.read.text(location, wholetext=True, recursiveFileLookup=True)
+    return files.selectExpr(
+        "xxhash64(_metadata.file_path) AS file_id", "_metadata.file_path AS path", "value AS body"
+    )
+
+
 def with_records(files: DataFrame, record_type: str) -> DataFrame:
     """Replace `body` with `records`, which is null if the body is not one complete JSON value.
 

@@ -8,7 +8,7 @@ from funnelhouse.operators.cursors import apply_effects, run_effects
 from funnelhouse.operators.facts import has_valid_id
 from funnelhouse.schemas import LEAD_FACT, LEAD_KEY, RAW_LEADS, SYNC_KEY, SYNC_STATE, ddl, pick
 from funnelhouse.sources.tables import KeyedTable
-from funnelhouse.streaming.job import StreamJob
+from funnelhouse.streaming.job import StreamJob, drop_repeats
 
 CHANGE_KEY = ["client_id", "id", "updated_at"]
 _LEAD_STATE = [
@@ -57,7 +57,7 @@ class DistinctChanges(StreamJob):
         return self.spark.read.schema(ddl(RAW_LEADS)).parquet(f"{self.folder}/changes")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        changes = stream.where(has_valid_id("id")).dropDuplicates(CHANGE_KEY)
+        changes = drop_repeats(stream.where(has_valid_id("id")), CHANGE_KEY)
         return changes.writeStream.format("parquet").option("path", f"{self.folder}/changes")
 
 
