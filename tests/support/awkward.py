@@ -147,7 +147,8 @@ def _lead_facts(draw):
     rows = []
     for load_seq in draw.sample(range(-50, 5000), 1500):
         # A third of the rows belong to one lead.
-        lead = _mostly(draw, (draw.choice([1, 1, 2, 3, 4, 99]), draw.randint(1, 90)), [(1, 7)], 0.33)
+        any_lead = draw.choice([1, 1, 2, 3, 4, 99]), draw.randint(1, 90)
+        lead = _mostly(draw, any_lead, [(1, 7)], 0.33)
         version = draw.choice(MOMENTS)
         rows.append(
             {

@@ -90,15 +90,16 @@ def flat(lead):
         return cleaned(row[column]).lower()
 
     inputs = ["name", "source", *UTM_COLUMNS, "channel", "name_clean", "tags"]
-    overrides = [
-        (["name"], r"\A\s*сделка\s*#\s*\d+\s*\Z", ["source"], "оффлайн"),
-        (["name"], "по звонку|звонок", ["source", "channel"], "звонок"),
-        (inputs, r"shop\.example", ["source", "channel"], "заявка с сайта"),
-        (["tags"], r"(\A|;)\s*instagram\s*(;|\Z)", ["source"], "instagram"),
-    ]
-    for searched, pattern, targets, label in overrides:
+    overrides = {
+        "deal_number": (["name"], r"\A\s*сделка\s*#\s*\d+\s*\Z", ["source"], "оффлайн"),
+        "call_name": (["name"], "по звонку|звонок", ["source", "channel"], "звонок"),
+        "site_marker": (inputs, r"shop\.example", ["source", "channel"], "заявка с сайта"),
+        "instagram_tag": (["tags"], r"(\A|;)\s*instagram\s*(;|\Z)", ["source"], "instagram"),
+    }
+    row["source_rule"] = "source_field" if seen("source") else "none"
+    for rule, (searched, pattern, targets, label) in overrides.items():
         if any(re.search(pattern, seen(column)) for column in searched):
-            row |= dict.fromkeys(targets, label)
+            row |= dict.fromkeys(targets, label) | {"source_rule": rule}
     return row | {"source": re.sub(r"(?i)sip|\bva\b", "звонок", cleaned(row["source"])).lower()}
 
 

@@ -91,7 +91,7 @@ def assert_same_rows(dataframe, expected):
     """Compare as multisets over the DataFrame's columns; doubles may differ by rounding."""
     names = dataframe.columns
     actual = sorted((tuple(row.values()) for row in rows_of(dataframe)), key=_sort_key)
-    wanted = sorted((tuple(map(_in_utc(row).__getitem__, names)) for row in expected), key=_sort_key)
+    wanted = sorted((tuple(row[n] for n in names) for row in map(_in_utc, expected)), key=_sort_key)
     for got, want in zip(actual, wanted):
         wrong = {n: (a, b) for n, a, b in zip(names, got, want) if not _agree(a, b)}
         assert not wrong, f"(actual, expected) differ in {wrong}\nactual row: {got}"

@@ -7,6 +7,7 @@ import pytest
 from funnelhouse.queries import files
 from funnelhouse.schemas import FLAT_LEAD, TIME_COPIES
 from tests.support import file_model, lead_model, load_model
+from tests.support.file_model import PLAIN_TIME
 from tests.support.tables import assert_same_rows, read_snapshot
 
 JSON_TYPES = {
@@ -36,8 +37,9 @@ def test_batch_cursors(spark, snapshot):
     for file in file_model.csv_files(snapshot):
         if file["kind"] == "leads_csv":
             texts = (row["updated_dt"].strip()[:19] for row in file["rows"])
-            times = [t for text in texts if (t := file_model.read_time(text, file_model.PLAIN_TIME))]
-            expected.append(file | {"readable_cnt": len(times), "batch_max": max(times, default=None)})
+            times = list(filter(None, (file_model.read_time(t, PLAIN_TIME) for t in texts)))
+            cursor = {"readable_cnt": len(times), "batch_max": max(times, default=None)}
+            expected.append(file | cursor)
     assert_same_rows(files.csv_batch_cursors(spark, snapshot), expected)
 
 

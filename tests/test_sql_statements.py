@@ -1,10 +1,16 @@
 """Every query that SQL can state returns what its statement returns."""
 
+from datetime import timedelta
+from zoneinfo import ZoneInfo
+
 import pyarrow as pa
 import pytest
 
+from funnelhouse.operators.ordered import GROUP_ROWS_SETTING
 from funnelhouse.queries.catalog import all_queries
+from funnelhouse.queries.rehearsal import REPORT_TIME
 from funnelhouse.queries.sql import statements
+from funnelhouse.settings import DEFAULT_ZONE
 from tests.support.tables import assert_same_rows, run_sql
 
 SPARK_TYPES = {
@@ -28,3 +34,38 @@ def test_query_matches_its_statement(spark, snapshot, name):
         for field in expected.schema
     ]
     assert_same_rows(result, expected.to_pylist())
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "changed_leads_feed",
+        "lead_history_intervals",
+        "reopened_leads",
+        "repeat_enquiries",
+        "sales_cycle_percentiles",
+        "status_transitions",
+        "sync_failure_streaks",
+        "time_in_status",
+        "touch_attribution_revenue",
+    ],
+)
+def test_slicing_crowded_groups_changes_nothing(spark, awkward, configure, name):
+    configure({GROUP_ROWS_SETTING: "5"})
+    expected = run_sql(awkward, statements()[name]).to_pylist()
+    assert_same_rows(all_queries()[name](spark, awkward), expected)
+
+
+def test_morning_reports_follow_each_tenants_zone(spark, snapshot):
+    tenants = run_sql(snapshot, statements()["tenant_context"]).to_pylist()
+    zones = {tenant["client_id"]: tenant["timezone"] for tenant in tenants}
+    expected = []
+    for zone in {DEFAULT_ZONE, *zones.values()}:
+        day = REPORT_TIME.astimezone(ZoneInfo(zone)).date() - timedelta(days=1)
+        statement = statements()["daily_report_text"].replace(DEFAULT_ZONE, zone)
+        expected += [
+            report
+            for report in run_sql(snapshot, statement.replace("2024-01-15", str(day))).to_pylist()
+            if report["day"] == day and zones.get(report["client_id"], DEFAULT_ZONE) == zone
+        ]
+    assert_same_rows(all_queries()["morning_reports"](spark, snapshot), expected)

@@ -46,6 +46,16 @@ def test_incremental_sync(spark, snapshot):
     assert_same_rows(syncs.sync_leads_incremental(spark, snapshot), expected)
 
 
+def test_sync_preview(spark, snapshot):
+    pages = Counter(page["client_id"] for page in read_snapshot(snapshot)["lead_pages"])
+    expected = [
+        result | {"rows_appended": len(result["facts"]), "page_cnt": pages[key]}
+        for key, result in load_model.synced(snapshot).items()
+    ]
+    preview = syncs.preview_lead_sync(spark, snapshot)
+    assert_same_rows(preview["client_id", "mode", "outcome", "page_cnt", "rows_appended"], expected)
+
+
 def test_restarted_sync_equals_an_uninterrupted_one(spark, snapshot):
     results = load_model.synced(snapshot)
     current = load_model.current_after(snapshot, new_facts(results))
@@ -110,8 +120,8 @@ def test_refresh_all(spark, snapshot):
 
 def test_status_dictionary_changes(spark, snapshot):
     stored = read_snapshot(snapshot)["status_dim"]
-    sides = {"old": stored, "new": load_model.replaced(stored, valid_snapshots(snapshot, "statuses"))}
-    sides = {side: grouped(rows, *STATUS_KEY) for side, rows in sides.items()}
+    refreshed = load_model.replaced(stored, valid_snapshots(snapshot, "statuses"))
+    sides = {"old": grouped(stored, *STATUS_KEY), "new": grouped(refreshed, *STATUS_KEY)}
     expected = []
     for key in sides["old"] | sides["new"]:
         row = dict(zip(STATUS_KEY, key))
