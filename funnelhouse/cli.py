@@ -158,13 +158,14 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 def _load_csv(spark: SparkSession, args: Namespace) -> int:
     """Check a CSV delivery and load it for one tenant."""
     kind, context, now = _CSV_KINDS[args.kind], _context(spark, args), _now(args)
-    delivery = read_csv_location(spark, args.csv, kind.columns, args.slug, now, args.incremental)
+    about = {"kind": kind.name, "slug": args.slug, "staged_at": now}
+    lines = read_csv_location(spark, args.csv, kind.columns, **about, incremental=args.incremental)
     if kind is LEADS_CSV:
         log = FactLog(spark, args.table, args.shards)
-        report = csv_loads.load_leads_csv(log, delivery, context, now, args.dry_run)
+        report = csv_loads.load_leads_csv(log, lines, context, now, args.dry_run)
     else:
         table = TenantTable(spark, args.table, kind.columns, args.shards)
-        report = csv_loads.load_dimension_csv(table, delivery, kind, context, now, args.dry_run)
+        report = csv_loads.load_dimension_csv(table, lines, kind, context, now, args.dry_run)
     return _conclude(report, f"action NOT IN ('skip', '{kind.action}')", args)
 
 

@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from funnelhouse.functions.binding import let
 
+# Declared as text, any JSON value would fit. Only strings fit this type, which then casts to text.
+STRINGS_ONLY = "binary"
+
 _END_MARK = "funnelhouse: end of document"
 # JSON's types by the first letters of the type that Spark gives a variant; the rest are numbers.
 _KINDS = "map('OBJ', 'object', 'ARR', 'array', 'STR', 'string', 'BOO', 'boolean', 'VOI', 'null')"
-_FRACTIONAL_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 
 
 def allow_repeated_keys(spark: SparkSession) -> None:
@@ -31,10 +34,10 @@ def parse_as(text: Column, data_type: str) -> Column:
     return let("pair", marked, f"try_variant_get({whole}, '$[0]', '{data_type}')")
 
 
-def keep_number_text(text: Column, keys: Sequence[str]) -> Column:
-    """Quote the fractional numbers under these keys, so that parsing keeps '12.50' as written."""
-    member = rf'("(?:{"|".join(keys)})"\s*+:\s*+)({_FRACTIONAL_NUMBER})'
-    return F.regexp_replace(text, member, '$1"$2"')
+def quote_numbers(text: Column, keys: Sequence[str], booleans_too: bool = False) -> Column:
+    """Turn the numbers under these keys into strings, so that parsing keeps '12.50' as written."""
+    value = f"{_NUMBER}|true|false" if booleans_too else _NUMBER
+    return F.regexp_replace(text, rf'"({"|".join(keys)})"\s*+:\s*+({value})', '"$1":"$2"')
 
 
 def cast_json(value: Column, data_type: str) -> Column:
@@ -50,14 +53,9 @@ def json_kind(value: Column) -> Column:
 
 def json_string(value: Column) -> Column:
     """The value if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", cast_json(value, "string"))
+    return cast_json(value, STRINGS_ONLY).cast("string")
 
 
 def json_boolean(value: Column) -> Column:
     """The value if it is a JSON boolean, else null."""
     return F.when(F.schema_of_variant(value) == "BOOLEAN", cast_json(value, "boolean"))
-
-
-def json_scalar_text(value: Column) -> Column:
-    """A string, number or boolean as text; null for anything else."""
-    return F.when(~F.schema_of_variant(value).contains("<"), cast_json(value, "string"))

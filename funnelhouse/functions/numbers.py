@@ -22,9 +22,10 @@ def strict_integer(text: Column | str, data_type: str = "bigint") -> Column:
     return whole_match(text, _INTEGER).try_cast(data_type)
 
 
-def whole_number(text: Column | str) -> Column:
+def whole_number(text: Column) -> Column:
     """An integer that may be written with a fraction of zero. Anything else is null."""
-    return whole_match(text, _INTEGER, r"\.0*+").try_cast("bigint")
+    with_fraction = whole_match(text, _INTEGER, r"\.0*+")
+    return F.coalesce(text.try_cast("bigint"), with_fraction.try_cast("bigint"))
 
 
 def truncated_integer(text: Column | str) -> Column:
@@ -44,9 +45,9 @@ def coerce_number(text: Column | str, data_type: str) -> Column:
     return F.when(F.abs(value) < float("inf"), value) if data_type == "double" else value
 
 
-def coerce_flag(text: Column | str, true_words: tuple[str, ...] = _TRUE_WORDS) -> Column:
-    """1 if the trimmed text is one of the words in any case, else 0."""
-    return F.when(F.lower(strip(text)).isin(*true_words), 1).otherwise(0)
+def coerce_flag(text: Column | str) -> Column:
+    """1 if the trimmed text spells a raised flag in any case, else 0."""
+    return F.when(F.lower(strip(text)).isin(*_TRUE_WORDS), 1).otherwise(0)
 
 
 def format_money(amount: Column | str) -> Column:

@@ -1,4 +1,8 @@
-"""What is checked in a CSV file before any of it is loaded."""
+"""What is checked in a CSV file before any of it is loaded.
+
+Every function takes the lines of any number of files, as `sources.csv_files` reads them, and makes
+one pass over them.
+"""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -9,10 +13,10 @@ from pyspark.sql import functions as F
 from funnelhouse.functions.numbers import whole_match
 from funnelhouse.functions.text import empty_to_null, strip
 from funnelhouse.functions.times import parse_leading_time
-from funnelhouse.operators.dimensions import type_loss_reasons, type_statuses
+from funnelhouse.operators.dimensions import typed_loss_reason, typed_status
 from funnelhouse.operators.tenants import resolve_slugs
 from funnelhouse.schemas import FLAT_LEAD, LOSS_REASON_DIM, STATUS_DIM, Schema
-from funnelhouse.sources.csv_files import CsvDelivery, read_staged_csv
+from funnelhouse.sources.csv_files import FILE_COLUMNS, read_staged_csv
 
 
 @dataclass(frozen=True)
@@ -24,12 +28,8 @@ class CsvKind:
     action: str
     columns: Schema
     required: tuple[str, ...]
-    # Adds `is_valid` to rows of text, given the load time.
-    validate: Callable[[DataFrame, Column], DataFrame]
-
-    def staged(self, staged_files: DataFrame) -> CsvDelivery:
-        """The files of this kind in the table of staged files."""
-        return read_staged_csv(staged_files.where(F.col("kind") == self.name), self.columns)
+    # The strictly typed columns and `is_valid`, given the load time.
+    typed: Callable[[Column], dict[str, Column]]
 
 
 LEADS_CSV = CsvKind(
@@ -37,6 +37,7 @@ LEADS_CSV = CsvKind(
     target_table="lead_facts",
     action="append",
     columns=FLAT_LEAD,
+    # The columns without which a lead file is refused.
     required=(
         "id",
         "created_dt",
@@ -49,7 +50,7 @@ LEADS_CSV = CsvKind(
         "client_slug",
         "name",
     ),
-    validate=lambda rows, _: rows.withColumn("is_valid", F.lit(True)),
+    typed=lambda _: {"is_valid": F.lit(True)},
 )
 STATUSES_CSV = CsvKind(
     name="statuses_csv",
@@ -57,7 +58,7 @@ STATUSES_CSV = CsvKind(
     action="replace",
     columns=STATUS_DIM,
     required=tuple(STATUS_DIM),
-    validate=type_statuses,
+    typed=typed_status,
 )
 REASONS_CSV = CsvKind(
     name="reasons_csv",
@@ -65,43 +66,46 @@ REASONS_CSV = CsvKind(
     action="replace",
     columns=LOSS_REASON_DIM,
     required=tuple(LOSS_REASON_DIM),
-    validate=lambda rows, _: type_loss_reasons(rows),
+    typed=lambda _: typed_loss_reason(),
 )
 CSV_KINDS = (LEADS_CSV, STATUSES_CSV, REASONS_CSV)
 
 
-def check_files(delivery: CsvDelivery, kind: CsvKind) -> DataFrame:
+def staged_lines(staged_files: DataFrame, *kinds: CsvKind) -> DataFrame:
+    """The lines of the staged files of these kinds."""
+    columns = sorted({name for kind in kinds for name in kind.columns})
+    wanted = F.col("kind").isin([kind.name for kind in kinds])
+    return read_staged_csv(staged_files.where(wanted), columns)
+
+
+def check_files(lines: DataFrame) -> DataFrame:
     """Whether each file has the required columns and any rows. An empty increment is fine."""
-    counts = delivery.rows.groupBy("file_id").agg(F.count("*").alias("row_cnt"))
-    files = _with_missing_columns(delivery.files, kind)
-    counted = files.join(counts, "file_id", "left").fillna(0, ["row_cnt"])
-    return counted.select("file_id", "row_cnt", "missing_columns", _verdict(kind).alias("verdict"))
+    files = lines.groupBy(*FILE_COLUMNS).agg(*_shape())
+    return files.select("file_id", "row_cnt", "missing_columns", _verdict().alias("verdict"))
 
 
-def inspect_files(delivery: CsvDelivery, kind: CsvKind, context: DataFrame) -> DataFrame:
-    """Every check of every file in one pass over the rows, and the `action` that follows.
+def inspect_files(lines: DataFrame, context: DataFrame, *kinds: CsvKind) -> DataFrame:
+    """Every check of every file of these kinds, and the `action` that follows from them.
 
     The tenant check is lenient: cells that name no tenant (blank, zero, junk) pass, and only other
     tenants' ids and slugs are counted. Loads and dry runs both go by this result.
     """
-    files = resolve_slugs(_with_missing_columns(delivery.files, kind), context)
+    is_valid = _by_kind(lambda kind: kind.typed(F.col("staged_at"))["is_valid"], kinds)
     # Ids are compared as digits, so that one too large for a bigint still counts as foreign.
     named_id = F.ltrim(whole_match("client_id", r"\+?[0-9]++"), F.lit("+0"))
-    tallies = (
-        kind.validate(delivery.rows, F.current_timestamp())
-        .groupBy(
-            "file_id",
-            empty_to_null(named_id).alias("named_id"),
-            empty_to_null(strip("client_slug")).alias("named_slug"),
-        )
-        .agg(F.count("*").alias("row_cnt"), F.expr("count_if(NOT is_valid) AS invalid_cnt"))
-    )
+    tallies = lines.groupBy(
+        *FILE_COLUMNS,
+        empty_to_null(named_id).alias("named_id"),
+        empty_to_null(strip("client_slug")).alias("named_slug"),
+    ).agg(*_shape(), F.count_if(F.expr("row_no > 0") & ~is_valid).alias("invalid_cnt"))
+    target = ["target_slug", "client_id"]
     findings = (
-        files.join(tallies, "file_id", "left")
-        .groupBy(*files.columns)
+        resolve_slugs(tallies.withColumn("client_slug", F.col("typed_slug")), context)
+        .groupBy(*FILE_COLUMNS, *target)
         .agg(
-            F.expr("coalesce(sum(row_cnt), 0) AS row_cnt"),
-            F.expr("coalesce(sum(invalid_cnt), 0) AS invalid_cnt"),
+            F.expr("sum(row_cnt) AS row_cnt"),
+            F.expr("max(missing_columns) AS missing_columns"),
+            F.expr("sum(invalid_cnt) AS invalid_cnt"),
             F.expr("count(DISTINCT nullif(named_id, CAST(client_id AS string))) AS foreign_id_cnt"),
             F.expr("count(DISTINCT nullif(named_slug, target_slug)) AS foreign_slug_cnt"),
         )
@@ -112,31 +116,39 @@ def inspect_files(delivery: CsvDelivery, kind: CsvKind, context: DataFrame) -> D
         .when(F.expr("row_cnt = 0"), "skip")
         .when(F.expr("invalid_cnt > 0"), "bad_value")
         .when(F.expr("NOT passed"), "mixed_tenant")
-        .otherwise(kind.action)
+        .otherwise(_by_kind(lambda kind: kind.action))
     )
-    judged = findings.withColumns(
-        {"verdict": _verdict(kind), "passed": F.expr("foreign_id_cnt + foreign_slug_cnt = 0")}
+    passed = F.expr("foreign_id_cnt + foreign_slug_cnt = 0")
+    return (
+        findings.withColumns({"verdict": _verdict(), "passed": passed})
+        .withColumns({"target_table": _by_kind(lambda kind: kind.target_table), "action": action})
+        .drop("kind", "typed_slug", "is_incremental", "is_empty")
     )
-    return judged.withColumns({"target_table": F.lit(kind.target_table), "action": action})
 
 
-def batch_cursors(delivery: CsvDelivery) -> DataFrame:
+def batch_cursors(lines: DataFrame) -> DataFrame:
     """The newest readable update time in each lead file: where its load would put the cursor."""
-    times = delivery.rows.select("file_id", parse_leading_time("updated_dt").alias("updated"))
-    newest = times.groupBy("file_id").agg(
+    times = lines.select("file_id", parse_leading_time("updated_dt").alias("updated"))
+    return times.groupBy("file_id").agg(
         F.count("updated").alias("readable_cnt"), F.max("updated").alias("batch_max")
     )
-    files = delivery.files.select("file_id")
-    return files.join(newest, "file_id", "left").fillna(0, ["readable_cnt"])
 
 
-def _with_missing_columns(files: DataFrame, kind: CsvKind) -> DataFrame:
-    missing = F.array_except(F.lit(sorted(kind.required)), "header")
-    return files.withColumn("missing_columns", F.array_join(missing, ",")).drop("header")
+def _by_kind(
+    value: Callable[[CsvKind], Column | str], kinds: tuple[CsvKind, ...] = CSV_KINDS
+) -> Column:
+    return F.coalesce(*(F.when(F.col("kind") == kind.name, value(kind)) for kind in kinds))
+
+
+def _shape() -> list[Column]:
+    """Aggregates over a file's lines: `row_cnt` and `missing_columns`."""
+    required = F.split(_by_kind(lambda kind: ",".join(sorted(kind.required))), ",")
+    missing = F.when(F.expr("row_no = 0"), F.array_join(F.array_except(required, "header"), ","))
+    return [F.expr("count_if(row_no > 0) AS row_cnt"), F.max(missing).alias("missing_columns")]
 
 
-def _verdict(kind: CsvKind) -> Column:
-    may_be_empty = F.col("is_incremental") & F.lit(kind.action == "append")
+def _verdict() -> Column:
+    may_be_empty = F.col("is_incremental") & (F.col("kind") == LEADS_CSV.name)
     return (
         F.when(F.col("is_empty"), "empty_file")
         .when(F.expr("missing_columns != ''"), "missing_columns")

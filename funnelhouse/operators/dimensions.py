@@ -1,41 +1,43 @@
 """Strict typing of status and loss-reason rows that arrive as text.
 
-Both functions type the columns in place and add `is_valid`. One invalid row refuses its whole
-snapshot or file, since a dimension is replaced as a whole.
+Both functions give the columns that replace the text, and `is_valid`. One invalid row refuses its
+whole snapshot or file, since a tenant's dimension is replaced as a whole.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.numbers import coerce_flag, strict_integer
 from funnelhouse.functions.text import strip
 from funnelhouse.functions.times import parse_reason_time, parse_status_time
-from funnelhouse.sources.dictionaries import REASON_TIMES, STATUS_FLAGS
+from funnelhouse.schemas import REASON_TIMES, STATUS_FLAGS
 
 
-def type_statuses(cells: DataFrame, default_time: Column) -> DataFrame:
+def typed_status(default_time: Column) -> dict[str, Column]:
     """Integer ids, 0 for a blank sort, 0/1 flags, and `default_time` for a blank `updated_at`."""
-    updated_at = F.when(strip("updated_at") == "", default_time).otherwise(
-        parse_status_time("updated_at")
-    )
+    undated = strip("updated_at") == ""
     required = {
         "pipeline_id": strict_integer("pipeline_id"),
         "status_id": strict_integer("status_id"),
         "sort": _sort(),
-        "updated_at": updated_at,
+        "updated_at": F.when(undated, default_time).otherwise(parse_status_time("updated_at")),
     }
-    typed = cells.withColumns(required | {name: coerce_flag(name) for name in STATUS_FLAGS})
-    return typed.withColumn("is_valid", F.expr(" AND ".join(f"{c} IS NOT NULL" for c in required)))
+    flags = {name: coerce_flag(name) for name in STATUS_FLAGS}
+    return {**required, **flags, "is_valid": reduce(and_, map(F.isnotnull, required.values()))}
 
 
-def type_loss_reasons(cells: DataFrame) -> DataFrame:
+def typed_loss_reason() -> dict[str, Column]:
     """An integer id, 0 for a blank sort, and two times that may be empty but not unreadable."""
-    numbers = {"loss_reason_id": strict_integer("loss_reason_id"), "sort": _sort()}
+    required = {"loss_reason_id": strict_integer("loss_reason_id"), "sort": _sort()}
     times = {name: parse_reason_time(name) for name in REASON_TIMES}
-    is_valid = F.isnotnull(numbers["loss_reason_id"]) & F.isnotnull(numbers["sort"])
-    for name, moment in times.items():
-        is_valid &= (F.col(name) == "") | F.isnotnull(moment)
-    return cells.withColumns({**numbers, **times, "is_valid": is_valid})
+    checks = [
+        *map(F.isnotnull, required.values()),
+        *((F.col(name) == "") | F.isnotnull(moment) for name, moment in times.items()),
+    ]
+    return {**required, **times, "is_valid": reduce(and_, checks)}
 
 
 def _sort() -> Column:

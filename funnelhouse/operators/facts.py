@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelhouse.functions.numbers import coerce_flag, coerce_number
+from funnelhouse.functions.numbers import coerce_number
 from funnelhouse.functions.text import empty_to_null
 from funnelhouse.functions.times import from_epoch, instant, parse_lead_time
 from funnelhouse.operators.flatten import enrich_leads
@@ -54,7 +54,7 @@ def type_flat_leads(cells: DataFrame, loaded_at: datetime, keep: Sequence[str] =
         {
             **{name: coerce_number(name, data_type) for name, data_type in _CSV_NUMBERS.items()},
             **{name: parse_lead_time(copy) for name, copy in TIME_COPIES.items()},
-            "is_deleted": coerce_flag("is_deleted", true_words=("1", "true")),
+            "is_deleted": F.expr("if(lower(is_deleted) IN ('1', 'true'), 1, 0)"),
         }
     )
     return drop_invalid_ids(_as_facts(typed, loaded_at, keep))

@@ -10,14 +10,13 @@ from funnelhouse.operators.csv_checks import LEADS_CSV, CsvKind, inspect_files
 from funnelhouse.operators.distribution import look_up
 from funnelhouse.operators.facts import type_flat_leads
 from funnelhouse.operators.versions import newest
-from funnelhouse.sources.csv_files import CsvDelivery
 from funnelhouse.sources.folders import materialize
 from funnelhouse.sources.tables import FactLog, TenantTable
 
 
 def load_leads_csv(
     table: FactLog,
-    delivery: CsvDelivery,
+    lines: DataFrame,
     context: DataFrame,
     loaded_at: datetime,
     dry_run: bool = False,
@@ -26,22 +25,22 @@ def load_leads_csv(
 
     A refused file loads nothing, and an empty increment is skipped.
     """
-    findings = inspect_files(delivery, LEADS_CSV, context)
+    findings = inspect_files(lines, context, LEADS_CSV)
     if dry_run:
         return findings
     findings = materialize(findings)
     targets = _accepted(findings, LEADS_CSV).select("file_id", "client_id")
     if targets.isEmpty():
         return findings
-    cells = look_up(delivery.rows.drop("client_id"), targets, ["file_id"], "inner")
     arrival = ["file_id", "row_no"]
-    table.load(materialize(type_flat_leads(cells, loaded_at, keep=arrival)), arrival)
+    facts = type_flat_leads(_rows_for(targets, lines), loaded_at, keep=arrival)
+    table.load(materialize(facts), arrival)
     return findings
 
 
 def load_dimension_csv(
     table: TenantTable,
-    delivery: CsvDelivery,
+    lines: DataFrame,
     kind: CsvKind,
     context: DataFrame,
     loaded_at: datetime,
@@ -51,16 +50,22 @@ def load_dimension_csv(
 
     Returns the findings for all files. A tenant without such a file keeps its rows.
     """
-    findings = inspect_files(delivery, kind, context)
+    findings = inspect_files(lines, context, kind)
     if dry_run:
         return findings
     findings = materialize(findings)
     latest = newest(_accepted(findings, kind), ["client_id"], ["staged_at", "file_id"])
     targets = latest.selectExpr("file_id", "client_id", "target_slug AS client_slug")
-    cells = look_up(delivery.rows.drop("client_id", "client_slug"), targets, ["file_id"], "inner")
-    table.replace_tenants(materialize(kind.validate(cells, instant(loaded_at))))
+    entries = _rows_for(targets, lines).withColumns(kind.typed(instant(loaded_at)))
+    table.replace_tenants(materialize(entries.select(*kind.columns)))
     return findings
 
 
 def _accepted(findings: DataFrame, kind: CsvKind) -> DataFrame:
     return findings.where(F.col("action") == kind.action)
+
+
+def _rows_for(targets: DataFrame, lines: DataFrame) -> DataFrame:
+    """The rows of the targets' files, with the target's columns in place of the cells."""
+    rows = lines.where("row_no > 0").drop(*targets.drop("file_id").columns)
+    return look_up(rows, targets, ["file_id"], "inner")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelhouse.operators.dimensions import type_loss_reasons, type_statuses
+from funnelhouse.operators.dimensions import typed_loss_reason, typed_status
 from funnelhouse.operators.tenants import loadable_tenants
 from funnelhouse.sources.dictionaries import (
     accepted_entries,
@@ -32,7 +32,7 @@ def refresh_statuses(table: TenantTable, responses: DataFrame, context: DataFram
 def loss_reason_snapshots(responses: DataFrame, context: DataFrame) -> DataFrame:
     """The typed and checked entries of each loadable tenant's newest loss-reason response."""
     latest = latest_responses(responses, "reasons", loadable_tenants(context))
-    return _checked(type_loss_reasons(flatten_loss_reasons(latest)))
+    return _checked(flatten_loss_reasons(latest).withColumns(typed_loss_reason()))
 
 
 def status_snapshots(responses: DataFrame, context: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def status_snapshots(responses: DataFrame, context: DataFrame) -> DataFrame:
     latest = latest_responses(responses, "statuses", loadable_tenants(context))
     # The text of `updated_at` has whole seconds only; the table gets the exact time.
     undated = flatten_statuses(latest).withColumn("updated_at", F.lit(""))
-    return _checked(type_statuses(undated, default_time=F.col("fetched_at")))
+    return _checked(undated.withColumns(typed_status(default_time=F.col("fetched_at"))))
 
 
 def _checked(entries: DataFrame) -> DataFrame:

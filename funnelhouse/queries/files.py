@@ -1,12 +1,16 @@
 """Exports to files, and checks and loads of staged files."""
 
-from collections.abc import Callable
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelhouse.operators import csv_checks, json_checks
-from funnelhouse.operators.csv_checks import LEADS_CSV, REASONS_CSV, STATUSES_CSV, CsvKind
+from funnelhouse.operators.csv_checks import (
+    CSV_KINDS,
+    LEADS_CSV,
+    REASONS_CSV,
+    STATUSES_CSV,
+    CsvKind,
+    staged_lines,
+)
 from funnelhouse.operators.tenants import resolve_slugs
 from funnelhouse.plans import csv_loads, exports
 from funnelhouse.queries.rehearsal import LOAD_TIME, keep_findings, read_context, working_copy
@@ -92,8 +96,7 @@ def check_json_tenants(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each staged CSV file has its required columns and any rows."""
-    staged = Snapshot(spark, folder)["staged_files"]
-    return _for_all_kinds(lambda kind: csv_checks.check_files(kind.staged(staged), kind))
+    return csv_checks.check_files(staged_lines(Snapshot(spark, folder)["staged_files"], *CSV_KINDS))
 
 
 def check_csv_tenants(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,7 +113,8 @@ def preview_csv_loads(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_batch_cursors(spark: SparkSession, folder: str) -> DataFrame:
     """The newest update time in each staged lead file."""
-    return csv_checks.batch_cursors(LEADS_CSV.staged(Snapshot(spark, folder)["staged_files"]))
+    lines = staged_lines(Snapshot(spark, folder)["staged_files"], LEADS_CSV)
+    return csv_checks.batch_cursors(lines)
 
 
 def load_leads_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,8 +122,8 @@ def load_leads_csv(spark: SparkSession, folder: str) -> DataFrame:
     tables = Snapshot(spark, folder)
     table = working_copy(tables, "lead_facts").lead_facts
     first_new = table.next_load_seq()
-    delivery = LEADS_CSV.staged(tables["staged_files"])
-    findings = csv_loads.load_leads_csv(table, delivery, read_context(tables), LOAD_TIME)
+    lines = staged_lines(tables["staged_files"], LEADS_CSV)
+    findings = csv_loads.load_leads_csv(table, lines, read_context(tables), LOAD_TIME)
     keep_findings(findings, LEADS_CSV.name)
     return table.read().where(f"load_seq >= {first_new}").select(*LEAD_FACT)
 
@@ -138,16 +142,12 @@ def load_loss_reasons_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _load_dimension(tables: Snapshot, table: TenantTable, kind: CsvKind) -> DataFrame:
-    delivery = kind.staged(tables["staged_files"])
-    findings = csv_loads.load_dimension_csv(table, delivery, kind, read_context(tables), LOAD_TIME)
+    lines = staged_lines(tables["staged_files"], kind)
+    findings = csv_loads.load_dimension_csv(table, lines, kind, read_context(tables), LOAD_TIME)
     keep_findings(findings, kind.name)
     return table.read()
 
 
 def _inspect_all(tables: Snapshot) -> DataFrame:
-    staged, context = tables["staged_files"], read_context(tables)
-    return _for_all_kinds(lambda kind: csv_checks.inspect_files(kind.staged(staged), kind, context))
-
-
-def _for_all_kinds(check: Callable[[CsvKind], DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, map(check, csv_checks.CSV_KINDS))
+    lines = staged_lines(tables["staged_files"], *CSV_KINDS)
+    return csv_checks.inspect_files(lines, read_context(tables), *CSV_KINDS)

@@ -20,7 +20,7 @@ from funnelhouse.reports.days import ReportDays
 from funnelhouse.schemas import LEAD_FACT, LEAD_KEY
 from funnelhouse.sources.snapshot import Snapshot
 from funnelhouse.sources.tables import TenantTable
-from funnelhouse.sources.warehouse import STORED_TABLES
+from funnelhouse.sources.warehouse import STORED_TABLES, Warehouse
 
 _INCREMENTAL = SyncOptions(LOAD_TIME)
 _FULL = SyncOptions(LOAD_TIME, full_refresh=True)
@@ -78,6 +78,7 @@ def sync_leads_incremental(spark: SparkSession, folder: str) -> DataFrame:
     tables = Snapshot(spark, folder)
     warehouse = working_copy(tables, "lead_facts", "sync_state")
     outcomes = sync_leads(warehouse, tables["lead_pages"], read_context(tables), _INCREMENTAL)
+    keep_findings(outcomes, "lead-sync")
     state = cursors.lead_state(warehouse.sync_state.read())
     return (
         _with_row_count(outcomes, warehouse.lead_facts, "rows_stored")
@@ -98,9 +99,10 @@ def sync_leads_incremental(spark: SparkSession, folder: str) -> DataFrame:
 def sync_leads_restart(spark: SparkSession, folder: str) -> DataFrame:
     """Current leads and cursors after a sync that stopped short of its cursors is run again."""
     tables = Snapshot(spark, folder)
-    warehouse = working_copy(tables, "lead_facts", "sync_state")
     pages, context = tables["lead_pages"], read_context(tables)
-    load_batches(warehouse, pages, context, _INCREMENTAL)
+    interrupted = working_copy(tables, "lead_facts", "sync_state")
+    load_batches(interrupted, pages, context, _INCREMENTAL)
+    warehouse = Warehouse(spark, interrupted.root)
     sync_leads(warehouse, pages, context, _INCREMENTAL)
     leads = current_leads(warehouse.lead_facts.read()).select(
         *LEAD_KEY, "version", "pipeline_id", "status_id", "price", "closed_at", "name", "source"
@@ -145,7 +147,9 @@ def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
     """How far each tenant got in a refresh of everything, and what it has stored afterwards."""
     tables = Snapshot(spark, folder)
     warehouse = working_copy(tables, *STORED_TABLES)
-    tenants = refresh(warehouse, tables, "all", _INCREMENTAL).select("client_id", "outcome")
+    report = refresh(warehouse, tables, "all", _INCREMENTAL)
+    keep_findings(report, "refresh")
+    tenants = report.select("client_id", "outcome")
     tenants = _with_row_count(tenants, warehouse.loss_reason_dim, "reason_rows")
     tenants = _with_row_count(tenants, warehouse.status_dim, "status_rows")
     tenants = _with_row_count(tenants, warehouse.lead_facts, "fact_rows")

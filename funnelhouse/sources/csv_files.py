@@ -1,7 +1,14 @@
-"""The CSV dialect of BI tools: UTF-8 with BOM, a header, ';' between cells, doubled quotes."""
+"""The CSV dialect of BI tools: UTF-8 with BOM, a header, ';' between cells, doubled quotes.
+
+Files that are handed in for loading are read as *lines*, wherever they come from. A line has:
+
+- the `FILE_COLUMNS`, in which `typed_slug` is the target tenant as it was typed;
+- `row_no`, which is 0 for the header; every file has that line, even an empty one;
+- `header`, the column names, on line 0 only;
+- the wanted columns as text, '' on line 0 and where a cell is empty or absent.
+"""
 
 from collections.abc import Collection
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +19,8 @@ from funnelhouse.functions.times import instant
 from funnelhouse.operators.distribution import spread
 from funnelhouse.schemas import Schema, ddl
 
+FILE_COLUMNS = ["file_id", "kind", "typed_slug", "staged_at", "is_incremental", "is_empty"]
+
 _DIALECT = {"sep": ";", "header": True, "escape": '"'}
 _READING = {**_DIALECT, "multiLine": True, "enforceSchema": False}
 _WRITING = {
@@ -30,72 +39,61 @@ _CELL = rf"(?:{_QUOTED})?+[^;\r\n]*+"
 _RECORD = rf"(?=[^\r\n]){_CELL}(?:;{_CELL})*+"
 
 
-@dataclass(frozen=True)
-class CsvDelivery:
-    """CSV files handed in for loading, wherever they came from.
-
-    `files` has one row per `file_id`, with `client_slug` (the target as typed), `staged_at`,
-    `is_incremental`, `is_empty` and `header`. `rows` has `file_id`, `row_no` and the wanted columns
-    as text, '' where a cell is empty or absent.
-    """
-
-    files: DataFrame
-    rows: DataFrame
-
-
-def read_staged_csv(staged: DataFrame, columns: Collection[str]) -> CsvDelivery:
-    """Files that lie whole in a table's `body` column, each with a header of its own.
+def read_staged_csv(staged: DataFrame, columns: Collection[str]) -> DataFrame:
+    """The lines of files that lie whole in a table's `body` column, each with its own header.
 
     Spark's CSV reader takes only paths, and `from_csv` only single records with a fixed column
     order, so records and cells are found by pattern.
     """
-    staged = spread(staged, "file_id").withColumn("text", strip_bom(F.col("body")))
-    headed = staged.withColumn("first_line", F.regexp_extract("text", _RECORD, 0)).withColumn(
-        "header", F.coalesce(_cells(F.col("first_line")), F.array())
-    )
-    files = headed.selectExpr(
-        "file_id",
-        "client_slug",
-        "staged_at",
-        "is_incremental",
-        "coalesce(body, '') = '' AS is_empty",
-        "header",
-    )
+    records = F.regexp_extract_all(strip_bom(F.col("body")), F.lit(_RECORD), 0)
     places = F.transform(
-        F.lit(list(columns)), lambda name: F.array_position("header", name).cast("int") - 1
+        F.split(F.lit(";".join(columns)), ";"),
+        lambda name: F.array_position("header", name).cast("int") - 1,
+    )
+    named = (
+        f"coalesce(if(row_no > 0, get(cells, places[{place}]), NULL), '') AS {name}"
+        for place, name in enumerate(columns)
     )
-    records = headed.withColumn("places", places).select(
-        "file_id",
-        "places",
-        F.posexplode(F.regexp_extract_all("text", F.lit(_RECORD), 0)).alias("row_no", "record"),
+    return (
+        spread(staged, "file_id")
+        .withColumnRenamed("client_slug", "typed_slug")
+        .withColumns({"is_empty": F.expr("coalesce(body, '') = ''"), "records": records})
+        .withColumn("header", _cells(F.get("records", 0)))
+        .withColumn("places", places)
+        .select(*FILE_COLUMNS, "places", F.posexplode_outer("records").alias("row_no", "record"))
+        .withColumn("cells", _cells(F.col("record")))
+        .selectExpr(
+            *FILE_COLUMNS,
+            "coalesce(row_no, 0) AS row_no",
+            "if(row_no > 0, NULL, coalesce(cells, array())) AS header",
+            *named,
+        )
     )
-    named = (f"coalesce(get(cells, places[{i}]), '') AS {name}" for i, name in enumerate(columns))
-    rows = records.where("row_no > 0").withColumn("cells", _cells(F.col("record")))
-    return CsvDelivery(files, rows.selectExpr("file_id", "row_no", *named))
 
 
 def read_csv_location(
     spark: SparkSession,
     location: str,
     columns: Collection[str],
+    *,
+    kind: str,
     slug: str,
     staged_at: datetime,
     incremental: bool = False,
-) -> CsvDelivery:
-    """One delivery for one tenant: a file of any size, or a folder of parts with one header."""
+) -> DataFrame:
+    """The lines of one delivery: a file of any size, or a folder of parts with one header."""
     cells = spark.read.options(**_READING).csv(location)
-    header = cells.columns
-    files = spark.range(1).select(
-        F.col("id").alias("file_id"),
-        F.lit(slug).alias("client_slug"),
-        instant(staged_at).alias("staged_at"),
-        F.lit(incremental).alias("is_incremental"),
-        F.lit(not header).alias("is_empty"),
-        F.lit(header).cast("array<string>").alias("header"),
+    header = F.lit(cells.columns).cast("array<string>")
+    named = (name if name in cells.columns else f"'' AS {name}" for name in columns)
+    rows = cells.selectExpr("monotonically_increasing_id() + 1 AS row_no", *named)
+    about = [0, kind, slug, instant(staged_at), incremental, not cells.columns]
+    return (
+        spark.range(1, numPartitions=1)
+        .select(F.col("id").alias("row_no"), header.alias("header"))
+        .unionByName(rows, allowMissingColumns=True)
+        .fillna("")
+        .withColumns(dict(zip(FILE_COLUMNS, map(F.lit, about))))
     )
-    named = (f"coalesce({name if name in header else 'NULL'}, '') AS {name}" for name in columns)
-    rows = cells.selectExpr("0L AS file_id", "monotonically_increasing_id() AS row_no", *named)
-    return CsvDelivery(files, rows)
 
 
 def write_tenant_csv(rows: DataFrame, folder: str) -> None:

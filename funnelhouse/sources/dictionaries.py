@@ -11,17 +11,15 @@ from funnelhouse.functions.json_values import (
     allow_repeated_keys,
     cast_json,
     json_boolean,
-    keep_number_text,
     parse_as,
+    quote_numbers,
 )
 from funnelhouse.functions.numbers import truncated_integer
 from funnelhouse.functions.text import or_empty
 from funnelhouse.functions.times import from_epoch, utc_text
 from funnelhouse.operators.distribution import shuffle_partitions
 from funnelhouse.operators.versions import newest
-
-STATUS_FLAGS = ["is_final", "is_won", "is_lost"]
-REASON_TIMES = ["created_at", "updated_at"]
+from funnelhouse.schemas import REASON_TIMES, STATUS_FLAGS
 
 _STATUSES = """struct<_embedded struct<pipelines array<struct<
     id variant, name variant, _embedded struct<statuses array<struct<
@@ -107,7 +105,7 @@ def accepted_entries(entries: DataFrame) -> DataFrame:
 
 def _parsed(latest: DataFrame, document_type: str) -> DataFrame:
     allow_repeated_keys(latest.sparkSession)
-    body = keep_number_text(F.col("body"), ["id", "name", "sort", *STATUS_FLAGS])
+    body = quote_numbers(F.col("body"), ["id", "name", "sort", *STATUS_FLAGS])
     problem = F.when(F.isnull("response_id"), "no_response").when(
         F.isnull("document"), "invalid_json"
     )

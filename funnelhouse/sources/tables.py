@@ -56,17 +56,16 @@ class TenantTable:
         Only the shards of those tenants are rewritten. Spark swaps them in once every task has
         succeeded, so a failed task or a lost executor leaves the table as it was.
         """
-        fresh = self._with_shard(rows).select(*self.schema, self._shard_column)
-        shards = fresh.agg(F.collect_set(self._shard_column)).first()[0]
+        self._replace(rows.select("client_id"), self._by_shard(self._with_shard(rows)))
+
+    def _replace(self, tenants: DataFrame, arranged: DataFrame) -> None:
+        shards = self._with_shard(tenants).agg(F.collect_set(self._shard_column)).first()[0]
         if not shards:
             return
-        neighbours = look_up(
-            self._stored().where(F.col(self._shard_column).isin(shards)),
-            fresh.select("client_id").distinct(),
-            ["client_id"],
-            "left_anti",
-        )
-        self._write(self._by_shard(fresh.unionByName(neighbours)), "overwrite")
+        stored = self._stored().where(F.col(self._shard_column).isin(shards))
+        neighbours = look_up(stored, tenants.distinct(), ["client_id"], "left_anti")
+        kept = self._by_shard(neighbours)
+        self._write(arranged.select(*kept.columns).union(kept), "overwrite")
 
     @cached_property
     def _shards(self) -> int:
@@ -124,7 +123,7 @@ class FactLog(TenantTable):
 
     def reload(self, facts: DataFrame, arrival: list[str]) -> None:
         """As `load`, but the tenants that occur in the facts lose their stored rows."""
-        self.replace_tenants(self._sequenced(facts, arrival))
+        self._replace(facts.select("client_id"), self._sequenced(facts, arrival))
 
     def _sequenced(self, facts: DataFrame, arrival: list[str]) -> DataFrame:
         """Number the facts above all stored rows, rising with arrival within each lead.
