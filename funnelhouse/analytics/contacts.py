@@ -9,15 +9,15 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelhouse.distributed.components import connected_components
+from funnelhouse.distributed.folders import materialize
+from funnelhouse.distributed.ordered import OrderedGroups, position, previous, running_sum
+from funnelhouse.distributed.shuffles import look_up
 from funnelhouse.functions.deals import as_total, budget, is_won
 from funnelhouse.functions.text import folded
 from funnelhouse.functions.times import SECOND, elapsed, in_micros, local_date
-from funnelhouse.operators.components import connected_components
-from funnelhouse.operators.distribution import look_up
-from funnelhouse.operators.ordered import OrderedGroups, position, previous, running_sum
 from funnelhouse.schemas import LEAD_KEY
 from funnelhouse.settings import WON
-from funnelhouse.sources.folders import materialize
 
 MIN_PHONE_LENGTH = 10
 _CALLER_KEY = ["client_id", "caller"]

@@ -5,15 +5,14 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from funnelhouse.distributed.folders import materialize
+from funnelhouse.distributed.shuffles import look_up, newest
 from funnelhouse.functions.deals import is_won, ratio
 from funnelhouse.functions.text import folded
 from funnelhouse.functions.times import local_date, local_hour
-from funnelhouse.operators.distribution import look_up
 from funnelhouse.operators.facts import has_valid_id
 from funnelhouse.operators.flatten import tag_list
 from funnelhouse.operators.tenants import with_tenant_zone
-from funnelhouse.operators.versions import newest
-from funnelhouse.sources.folders import materialize
 
 # A sketch with this many counters overcounts by at most 0.04% of all leads.
 _TERMS_TRACKED = 10_000

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from funnelhouse.distributed.ordered import OrderedGroups, previous
+from funnelhouse.distributed.percentiles import describe
+from funnelhouse.distributed.shuffles import look_up, newest
 from funnelhouse.functions.deals import as_total, budget, is_closed, is_lost, is_won, ratio
 from funnelhouse.functions.times import SECOND, elapsed, local_date
-from funnelhouse.operators.distribution import look_up
-from funnelhouse.operators.ordered import OrderedGroups, previous
-from funnelhouse.operators.percentiles import describe
-from funnelhouse.operators.versions import distinct_versions, lead_history, newest
+from funnelhouse.operators.versions import distinct_versions, lead_history
 from funnelhouse.schemas import FUNNEL_KEY, LEAD_KEY, MONEY, STATUS_KEY
 from funnelhouse.settings import LOST, WON
 

@@ -5,11 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelhouse.distributed.ordered import OrderedGroups, split_crowded
+from funnelhouse.distributed.shuffles import look_up, spread
 from funnelhouse.functions.times import MINUTE, SECOND, elapsed, from_epoch, instant
 from funnelhouse.operators.cursors import attributable_runs
-from funnelhouse.operators.distribution import look_up, spread
 from funnelhouse.operators.facts import has_valid_id
-from funnelhouse.operators.ordered import OrderedGroups, split_crowded
 from funnelhouse.schemas import LEAD_KEY, SYNC_KEY
 from funnelhouse.sources.lead_pages import outline_pages
 

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from funnelhouse.distributed.shuffles import look_up
 from funnelhouse.functions.deals import budget, is_closed, is_lost, is_won, ratio
 from funnelhouse.operators.custom_fields import cleaned_fields
-from funnelhouse.operators.distribution import look_up
 from funnelhouse.operators.flatten import enrich_leads
 from funnelhouse.operators.labels import has_no_reason
 from funnelhouse.schemas import FUNNEL_KEY, REASON_KEY, STATUS_KEY

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from funnelhouse.distributed.percentiles import describe
 from funnelhouse.functions.deals import (
     as_total,
     budget_total,
@@ -17,7 +18,6 @@ from funnelhouse.functions.deals import (
 )
 from funnelhouse.functions.text import folded
 from funnelhouse.functions.times import DAY, HOUR, elapsed, instant, local_date
-from funnelhouse.operators.percentiles import describe
 from funnelhouse.schemas import LEAD_KEY, STATUS_KEY
 
 _CAMPAIGN_LEVELS = ["source", "utm_source", "utm_campaign"]

@@ -114,7 +114,7 @@ def _parser() -> ArgumentParser:
     job = command("publish", _publish, "--data --warehouse --out")
     job.add_argument("table", choices=["current", "history", "mart"])
 
-    job = command("stream", _stream, "--data --out --pages --site-marker")
+    job = command("stream", _stream, "--data --warehouse --pages --site-marker")
     job.add_argument("name", choices=["pages", "inbound", *_PLAIN_STREAMS])
     job.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
 
@@ -234,15 +234,15 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
-    """Start or resume a stream in the output folder."""
+    """Start or resume a stream that keeps a table of the warehouse up to date."""
     inputs = Snapshot(spark, args.data)
     if args.name == "pages":
-        job, table = PageLoader(spark, args.out, inputs, rules=_rules(args)), "lead_pages"
+        job, table = PageLoader(spark, args.warehouse, inputs, rules=_rules(args)), "lead_pages"
     elif args.name == "inbound":
-        job, table = InboundBySource(spark, args.out, _rules(args)), "raw_leads"
+        job, table = InboundBySource(spark, args.warehouse, _rules(args)), "raw_leads"
     else:
         job_class, table = _PLAIN_STREAMS[args.name]
-        job = job_class(spark, args.out)
+        job = job_class(spark, args.warehouse)
     if args.pages and table == "lead_pages":
         stream = read_page_files(spark, args.pages, streaming=True)
     else:

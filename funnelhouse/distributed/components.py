@@ -8,8 +8,8 @@ number of edges never grows, and a node's neighbours are only ever reduced to th
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelhouse.operators.distribution import look_up
-from funnelhouse.sources.folders import materialize
+from funnelhouse.distributed.folders import materialize
+from funnelhouse.distributed.shuffles import look_up
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -14,8 +14,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from funnelhouse.operators.distribution import look_up, shuffle_partitions
-from funnelhouse.sources.folders import materialize
+from funnelhouse.distributed.folders import materialize
+from funnelhouse.distributed.shuffles import look_up, shuffle_partitions
 
 GROUP_ROWS_SETTING = "spark.funnelhouse.maxGroupRows"
 DEFAULT_GROUP_ROWS = 50_000

@@ -6,8 +6,8 @@ Spark's own `percentile` gathers all values of a group in one aggregation buffer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelhouse.operators.ordered import OrderedGroups, group_sum, running_sum
-from funnelhouse.sources.folders import materialize
+from funnelhouse.distributed.folders import materialize
+from funnelhouse.distributed.ordered import OrderedGroups, group_sum, running_sum
 
 
 def describe(rows: DataFrame, keys: list[str], value: Column, **fractions: float) -> DataFrame:

@@ -5,11 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelhouse.distributed.folders import materialize
+from funnelhouse.distributed.shuffles import look_up
 from funnelhouse.functions.deals import budget
 from funnelhouse.models.holdout import Estimates, role
-from funnelhouse.operators.distribution import look_up
 from funnelhouse.schemas import FUNNEL_KEY, LEAD_KEY
-from funnelhouse.sources.folders import materialize
 
 # The number of leads at which a group's, or a word's, own evidence counts for half.
 _GROUP_PRIOR = 3

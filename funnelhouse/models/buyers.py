@@ -7,16 +7,18 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelhouse.distributed.folders import materialize
 from funnelhouse.functions.deals import as_total, is_won
 from funnelhouse.functions.times import DAY, elapsed, instant
-from funnelhouse.sources.folders import materialize
 
 _AXES = ["recency_days", "ln(deal_cnt)", "ln(revenue)"]
+# About one start in four ends in a poor local optimum, so the best of several is kept.
+_STARTS = 4
 # Below this, a standard deviation is only the noise of adding equal numbers.
 _NO_SPREAD = 1e-9
 
 
-def segment_buyers(leads: DataFrame, now: datetime, segments: int = 4, seed: int = 1) -> DataFrame:
+def segment_buyers(leads: DataFrame, now: datetime, segments: int = 4) -> DataFrame:
     """Cluster all tenants' buyers by k-means on the three standardised axes.
 
     A buyer is a phone number within a tenant. Segments are numbered from the least revenue up.
@@ -35,7 +37,8 @@ def segment_buyers(leads: DataFrame, now: datetime, segments: int = 4, seed: int
         return buyers.withColumn("segment", F.lit(0))
     point = ((F.expr(x) - mean) / sd if sd else F.lit(0.0) for x, (mean, sd) in zip(_AXES, scales))
     points = buyers.withColumn("features", array_to_vector(F.array(*point)))
-    model = KMeans(k=segments, seed=seed, tol=1e-2).fit(points)
+    fits = (KMeans(k=segments, seed=seed, tol=1e-2).fit(points) for seed in range(_STARTS))
+    model = min(fits, key=lambda fit: fit.summary.trainingCost)
     by_revenue = sorted(enumerate(model.clusterCenters()), key=lambda centre: centre[1][-1])
     place = F.array_position(F.lit([cluster for cluster, _ in by_revenue]), F.col("prediction"))
     return model.transform(points).select(*buyers.columns, (place - 1).cast("int").alias("segment"))

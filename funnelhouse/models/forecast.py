@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse.analytics.demand import daily_inbound
-from funnelhouse.sources.folders import materialize
+from funnelhouse.distributed.folders import materialize
 
 _WEEK = 7
 _HISTORY_DAYS = 12 * _WEEK

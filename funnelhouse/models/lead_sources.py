@@ -5,11 +5,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelhouse.distributed.folders import materialize
+from funnelhouse.distributed.shuffles import look_up
 from funnelhouse.functions.text import empty_to_null, folded, or_empty
 from funnelhouse.models.holdout import Estimates, role
-from funnelhouse.operators.distribution import look_up
 from funnelhouse.schemas import LEAD_KEY
-from funnelhouse.sources.folders import materialize
 
 # Combinations of a lead's traits that may give its source away.
 _CLUES = [

@@ -8,12 +8,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelhouse.distributed.folders import materialize
 from funnelhouse.functions.deals import is_closed, is_won
 from funnelhouse.functions.text import folded, or_empty
 from funnelhouse.functions.times import instant
 from funnelhouse.models.holdout import Estimates
 from funnelhouse.schemas import LEAD_KEY
-from funnelhouse.sources.folders import materialize
 
 _CATEGORIES = ["source", "channel", "utm_source", "utm_medium"]
 _FLAGS = {

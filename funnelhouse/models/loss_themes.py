@@ -5,11 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from funnelhouse.distributed.folders import materialize
+from funnelhouse.distributed.shuffles import look_up
 from funnelhouse.functions.deals import as_total, budget, is_lost, ratio
 from funnelhouse.functions.text import clean_text, empty_to_null
-from funnelhouse.operators.distribution import look_up
 from funnelhouse.schemas import REASON_KEY
-from funnelhouse.sources.folders import materialize
 
 UNSPECIFIED = "unspecified"
 

@@ -1,9 +1,8 @@
 """The chance of a win from each open status, treating observed moves as a Markov chain.
 
 A status's chance is the average of the chances of where its leads went next. A tenant normally has
-a few dozen statuses, and its equations are solved directly inside one task. A tenant with too many
-for that is split into its unconnected sets of funnels, and a set that is still too large is solved
-by iterating the equations as joins.
+a few dozen statuses, and its equations are solved inside one task. Only a tenant with too many
+different moves for one task is solved by iterating the equations as joins.
 """
 
 import numpy as np
@@ -12,19 +11,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelhouse.analytics.funnel import MOVE_KEY, stage_entries
-from funnelhouse.operators.components import connected_components
-from funnelhouse.operators.distribution import look_up
+from funnelhouse.distributed.folders import materialize
+from funnelhouse.distributed.shuffles import look_up
 from funnelhouse.settings import LOST, WON
-from funnelhouse.sources.folders import materialize
 
-MAX_DIRECT_STATES = 2000
+_MOVES_PER_TASK = 250_000
+# Up to this size a dense matrix is small, and gives the exact answer at once.
+_DENSE_STATES = 2000
 _STATE_KEY = ["client_id", "state"]
-_SYSTEM_KEY = ["client_id", "system"]
 _STEPS_PER_CHECK = 4
-_TOLERANCE = 1e-10
+_TOLERANCE = 1e-12
 
 
-def status_win_probability(log: DataFrame, max_direct_states: int = MAX_DIRECT_STATES) -> DataFrame:
+def status_win_probability(log: DataFrame) -> DataFrame:
     """Per open status: the moves out of it, and the chance of being won before being lost."""
     entries = materialize(stage_entries(log).groupBy(*MOVE_KEY).count())
     leaving = F.sum("count").over(Window.partitionBy(*_STATE_KEY))
@@ -35,8 +34,6 @@ def status_win_probability(log: DataFrame, max_direct_states: int = MAX_DIRECT_S
             _state("from").alias("state"),
             _state("to").alias("target"),
             (F.col("to_status_id") == WON).alias("wins"),
-            "from_pipeline_id",
-            "to_pipeline_id",
             "count",
         )
         .withColumn("share", F.col("count") / leaving)
@@ -48,7 +45,7 @@ def status_win_probability(log: DataFrame, max_direct_states: int = MAX_DIRECT_S
     return (
         states.distinct()
         .join(origins, _STATE_KEY, "left")
-        .join(_solve(moves, max_direct_states), _STATE_KEY, "left")
+        .join(_solve(moves), _STATE_KEY, "left")
         .selectExpr(
             "client_id",
             "to_pipeline_id AS pipeline_id",
@@ -63,34 +60,17 @@ def _state(end: str) -> Column:
     return F.expr(f"concat({end}_pipeline_id, '/', {end}_status_id)")
 
 
-def _solve(moves: DataFrame, max_direct_states: int) -> DataFrame:
-    def too_large(systems: DataFrame) -> DataFrame:
-        sizes = systems.groupBy(*_SYSTEM_KEY).agg(F.count_distinct("state").alias("size"))
-        return sizes.where(F.col("size") > max_direct_states)
-
-    by_tenant = moves.withColumn("system", F.lit(0))
-    if too_large(by_tenant).isEmpty():
-        return _solve_directly(by_tenant)
-    systems = _by_linked_funnels(moves)
-    small, large = (
-        materialize(look_up(systems, too_large(systems), _SYSTEM_KEY, how))
-        for how in ("left_anti", "left_semi")
+def _solve(moves: DataFrame) -> DataFrame:
+    large = moves.groupBy("client_id").count().where(F.col("count") > _MOVES_PER_TASK)
+    if large.isEmpty():
+        return _solve_in_tasks(moves)
+    small_moves, large_moves = (
+        look_up(moves, large, ["client_id"], how) for how in ("left_anti", "left_semi")
     )
-    solved = _solve_directly(small)
-    return solved if large.isEmpty() else solved.union(_solve_by_iteration(large))
-
+    return _solve_in_tasks(small_moves).union(_solve_by_joins(materialize(large_moves)))
 
-def _by_linked_funnels(moves: DataFrame) -> DataFrame:
-    """Number each set of funnels between which leads move as a `system` of its own."""
-    ends = "from_pipeline_id, to_pipeline_id"
-    links = moves.selectExpr("client_id", f"greatest({ends}) AS high", f"least({ends}) AS low")
-    roots = connected_components(links.where("high > low"))
-    funnels = moves.withColumnRenamed("from_pipeline_id", "node")
-    placed = look_up(funnels, roots, ["client_id", "node"])
-    return placed.withColumn("system", F.coalesce("root", "node"))
 
-
-def _solve_directly(moves: DataFrame) -> DataFrame:
+def _solve_in_tasks(moves: DataFrame) -> DataFrame:
     # Defined in place so that it is sent to the executors whole and needs no import there.
     def solve(edges: pa.Table) -> pa.Table:
         states = edges["state"].unique()
@@ -100,22 +80,34 @@ def _solve_directly(moves: DataFrame) -> DataFrame:
         # Every target without moves of its own, won and lost among them, shares the last number.
         target = np.array([number.get(state, size) for state in edges["target"].to_pylist()])
         share = edges["share"].to_numpy()
-        at_once = np.bincount(origin, share * edges["wins"].to_numpy(), minlength=size + 1)
 
+        def one_move(at_target: np.ndarray) -> np.ndarray:
+            return np.bincount(origin, share * at_target, minlength=size + 1)
+
+        at_once = one_move(edges["wins"].to_numpy())
         # States that cannot reach a win have chance 0, and would make the system singular.
         hopeful = at_once > 0
         while (gained := hopeful[target] & ~hopeful[origin]).any():
             hopeful[origin[gained]] = True
-        matrix = np.eye(size + 1)
-        np.subtract.at(matrix, (origin, target), share * hopeful[target])
-        chance = (np.linalg.solve(matrix, at_once).clip(0, 1) * hopeful)[:size]
+        share = share * hopeful[target]
+
+        if size <= _DENSE_STATES:
+            matrix = np.eye(size + 1)
+            np.subtract.at(matrix, (origin, target), share)
+            chance = np.linalg.solve(matrix, at_once)
+        else:
+            chance, undecided = np.zeros(size + 1), np.ones(size + 1)
+            while undecided.max() > _TOLERANCE:
+                chance = at_once + one_move(chance[target])
+                undecided = one_move(undecided[target])
+        chance = (chance.clip(0, 1) * hopeful)[:size]
         return pa.table([edges["client_id"][:size], states, chance], [*_STATE_KEY, "chance"])
 
     schema = "client_id bigint, state string, chance double"
-    return moves.groupBy(*_SYSTEM_KEY).applyInArrow(solve, schema)
+    return moves.groupBy("client_id").applyInArrow(solve, schema)
 
 
-def _solve_by_iteration(moves: DataFrame) -> DataFrame:
+def _solve_by_joins(moves: DataFrame) -> DataFrame:
     """Raise a lower bound and lower an upper bound on every chance until the two meet."""
     bounds = moves.select(*_STATE_KEY).distinct().selectExpr("*", "0D AS low", "1D AS high")
     hopeful_before = None

@@ -9,14 +9,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelhouse.distributed.folders import materialize
+from funnelhouse.distributed.ordered import OrderedGroups, position
+from funnelhouse.distributed.shuffles import look_up
 from funnelhouse.functions.text import or_empty, strip
 from funnelhouse.functions.times import MINUTE, from_epoch, in_micros, instant, parse_since
-from funnelhouse.operators.distribution import look_up
-from funnelhouse.operators.ordered import OrderedGroups, position
 from funnelhouse.operators.tenants import loadable_tenants
 from funnelhouse.schemas import SYNC_KEY
 from funnelhouse.settings import DEFAULT_OVERLAP_MINUTES, LEADS_ENTITY
-from funnelhouse.sources.folders import materialize
 
 MAX_ERROR_LENGTH = 10_000
 _STATE_COLUMNS = ["watermark_updated_at", "last_success_at", "last_error"]

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelhouse.operators.distribution import spread
-from funnelhouse.operators.tenants import is_foreign_stamp, resolve_slugs
+from funnelhouse.distributed.shuffles import spread
+from funnelhouse.functions.stamps import is_foreign_stamp
+from funnelhouse.operators.tenants import resolve_slugs
 from funnelhouse.sources.json_files import with_records
 
 FINDINGS = ["file_id", "record_cnt", "foreign_cnt", "verdict"]

@@ -7,9 +7,9 @@ repeated rows can never multiply a lead.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelhouse.distributed.shuffles import look_up
 from funnelhouse.functions.deals import is_closed, is_lost, is_won
 from funnelhouse.functions.times import local_date
-from funnelhouse.operators.distribution import look_up
 from funnelhouse.schemas import FUNNEL_KEY, LEAD_KEY, REASON_KEY, STATUS_KEY
 
 # What reports print in place of a loss reason.

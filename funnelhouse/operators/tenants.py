@@ -2,14 +2,13 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelhouse.distributed.shuffles import look_up
 from funnelhouse.functions.contacts import normalize_domain
-from funnelhouse.functions.json_values import cast_json, json_kind, json_string
 from funnelhouse.functions.text import empty_to_null, strip
 from funnelhouse.functions.times import zone_or_default
-from funnelhouse.operators.distribution import look_up
 from funnelhouse.settings import DEFAULT_ZONE, FALLBACK_TENANTS
 
 
@@ -107,17 +106,3 @@ def with_tenant_zone(rows: DataFrame, tenants: DataFrame) -> DataFrame:
         F.col("id").alias("client_id"), zone_or_default(F.col("timezone")).alias("zone")
     )
     return look_up(rows, zones, ["client_id"]).fillna(DEFAULT_ZONE, ["zone"])
-
-
-def is_foreign_stamp(
-    stamped_id: Column, stamped_slug: Column, client_id: Column, client_slug: Column
-) -> Column:
-    """Whether a JSON record already names another tenant; the stamps are variants.
-
-    The test is strict: only a missing or null stamp, the id as a number and the exact slug pass.
-    """
-    id_text = cast_json(stamped_id, "string")
-    stamped_number = F.when(json_kind(stamped_id) == "number", id_text).try_cast("decimal(38,19)")
-    foreign_id = F.isnotnull(id_text) & ~F.equal_null(stamped_number, client_id)
-    has_slug = F.isnotnull(cast_json(stamped_slug, "string"))
-    return foreign_id | (has_slug & ~F.equal_null(json_string(stamped_slug), client_slug))

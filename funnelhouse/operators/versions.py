@@ -6,26 +6,17 @@ filtering first would bring an older version back.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelhouse.distributed.ordered import OrderedGroups, split_crowded
+from funnelhouse.distributed.shuffles import newest
 from funnelhouse.functions.times import instant
-from funnelhouse.operators.ordered import OrderedGroups, split_crowded
 from funnelhouse.schemas import LEAD_KEY
 
 TRACKED_COLUMNS = ["pipeline_id", "status_id", "manager_id", "price"]
 
 
-def newest(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """Per key, the row that is greatest in the order columns.
-
-    Spark applies the limit before the shuffle too, so a key with any number of rows sends one row
-    from each task.
-    """
-    window = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
-    return rows.withColumn("_rank", F.row_number().over(window)).where("_rank = 1").drop("_rank")
-
-
 def current_leads(log: DataFrame) -> DataFrame:
     """Each lead's current state: its greatest version, and of those the one loaded last."""
     return newest(log, LEAD_KEY, ["version", "load_seq"]).drop("load_seq")

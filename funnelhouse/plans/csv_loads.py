@@ -5,12 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelhouse.distributed.folders import materialize
+from funnelhouse.distributed.shuffles import look_up, newest
 from funnelhouse.functions.times import instant
 from funnelhouse.operators.csv_checks import LEADS_CSV, CsvKind, inspect_files
-from funnelhouse.operators.distribution import look_up
 from funnelhouse.operators.facts import type_flat_leads
-from funnelhouse.operators.versions import newest
-from funnelhouse.sources.folders import materialize
 from funnelhouse.sources.tables import FactLog, TenantTable
 
 

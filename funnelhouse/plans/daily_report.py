@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from funnelhouse.operators.distribution import shuffle_partitions
+from funnelhouse.distributed.shuffles import shuffle_partitions
 from funnelhouse.operators.versions import current_leads
 from funnelhouse.plans.lead_sync import SyncOptions, sync_leads
 from funnelhouse.plans.maintenance import publish

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelhouse.distributed.folders import materialize
 from funnelhouse.operators.dimensions import typed_loss_reason, typed_status
 from funnelhouse.operators.tenants import loadable_tenants
 from funnelhouse.sources.dictionaries import (
@@ -12,7 +13,6 @@ from funnelhouse.sources.dictionaries import (
     judge_snapshots,
     latest_responses,
 )
-from funnelhouse.sources.folders import materialize
 from funnelhouse.sources.tables import TenantTable
 
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelhouse.operators.distribution import in_ranges, shuffle_partitions, spread
+from funnelhouse.distributed.folders import materialize
+from funnelhouse.distributed.shuffles import in_ranges, shuffle_partitions, spread
 from funnelhouse.operators.flatten import flatten_leads
 from funnelhouse.operators.json_checks import FINDINGS, stamp_records
 from funnelhouse.operators.tenants import loadable_tenants, stamp_tenant
@@ -17,7 +18,6 @@ from funnelhouse.sources.dictionaries import (
     judge_snapshots,
     latest_responses,
 )
-from funnelhouse.sources.folders import materialize
 from funnelhouse.sources.lead_pages import unpack_pages
 
 PAGE_LEAD_FILE = {"page_id": "bigint", "ordinal": "int", "client_id": "bigint", **NESTED_LEAD}

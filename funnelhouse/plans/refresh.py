@@ -5,10 +5,10 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelhouse.distributed.folders import materialize
 from funnelhouse.operators.tenants import select_tenant, tenant_context
 from funnelhouse.plans.dimension_refresh import refresh_loss_reasons, refresh_statuses
 from funnelhouse.plans.lead_sync import SyncOptions, sync_leads
-from funnelhouse.sources.folders import materialize
 from funnelhouse.sources.snapshot import Snapshot
 from funnelhouse.sources.warehouse import Warehouse
 

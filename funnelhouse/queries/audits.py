@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelhouse.analytics import operations, quality
+from funnelhouse.distributed.shuffles import spread
 from funnelhouse.operators.cursors import sync_bounds
-from funnelhouse.operators.distribution import spread
 from funnelhouse.plans.dimension_refresh import status_snapshots
 from funnelhouse.queries.rehearsal import LOAD_TIME, read_context, read_current, read_log
 from funnelhouse.sources.dictionaries import accepted_entries

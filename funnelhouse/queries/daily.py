@@ -4,11 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelhouse.distributed.folders import scratch_folder
 from funnelhouse.operators.labels import lost_leads
 from funnelhouse.plans.daily_report import write_reports
 from funnelhouse.queries.rehearsal import REPORT_TIME, read_current, read_log
 from funnelhouse.reports import days, figures, restatements, text
-from funnelhouse.sources.folders import scratch_folder
 from funnelhouse.sources.snapshot import Snapshot
 
 _DAYS = days.ReportDays(REPORT_TIME, with_history=True)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelhouse.distributed.folders import scratch_folder
 from funnelhouse.operators import csv_checks, json_checks
 from funnelhouse.operators.csv_checks import (
     CSV_KINDS,
@@ -16,7 +17,6 @@ from funnelhouse.plans import csv_loads, exports
 from funnelhouse.queries.rehearsal import LOAD_TIME, keep_findings, read_context, working_copy
 from funnelhouse.schemas import FLAT_LEAD, LEAD_FACT, LEAD_SCALARS
 from funnelhouse.sources.csv_files import read_tenant_csv
-from funnelhouse.sources.folders import scratch_folder
 from funnelhouse.sources.json_files import json_files, profile_json
 from funnelhouse.sources.snapshot import Snapshot
 from funnelhouse.sources.tables import TenantTable

@@ -5,9 +5,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelhouse.distributed.folders import scratch_folder
+from funnelhouse.distributed.shuffles import spread
 from funnelhouse.functions.deals import as_total, is_closed
 from funnelhouse.operators import versions
-from funnelhouse.operators.distribution import spread
 from funnelhouse.operators.facts import build_lead_facts
 from funnelhouse.operators.tenants import stamp_tenant
 from funnelhouse.plans import maintenance
@@ -19,7 +20,6 @@ from funnelhouse.queries.rehearsal import (
     working_copy,
 )
 from funnelhouse.schemas import LEAD_KEY
-from funnelhouse.sources.folders import scratch_folder
 from funnelhouse.sources.snapshot import Snapshot
 from funnelhouse.sources.tables import FactLog
 

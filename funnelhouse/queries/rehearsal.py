@@ -5,9 +5,9 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelhouse.distributed.folders import scratch_folder
 from funnelhouse.operators.tenants import tenant_context
 from funnelhouse.operators.versions import current_leads
-from funnelhouse.sources.folders import scratch_folder
 from funnelhouse.sources.snapshot import Snapshot
 from funnelhouse.sources.warehouse import Warehouse
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelhouse.distributed.shuffles import look_up
 from funnelhouse.operators import cursors
-from funnelhouse.operators.distribution import look_up
 from funnelhouse.operators.versions import current_leads
 from funnelhouse.plans import daily_report, dimension_refresh
 from funnelhouse.plans.lead_sync import (

@@ -8,13 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from funnelhouse.distributed.folders import materialize
 from funnelhouse.functions.deals import as_total, budget, budget_total, is_lost, is_won, summed
 from funnelhouse.functions.times import local_date
 from funnelhouse.operators.labels import has_no_reason, label_loss_reason
 from funnelhouse.reports.days import ReportDays
 from funnelhouse.schemas import FUNNEL_KEY
 from funnelhouse.settings import DEFAULT_ZONE
-from funnelhouse.sources.folders import materialize
 
 FUNNEL_DAY = [*FUNNEL_KEY, "day"]
 TENANT_DAY = ["client_id", "day"]

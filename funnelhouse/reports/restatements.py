@@ -5,9 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from funnelhouse.distributed.shuffles import newest
 from funnelhouse.functions.deals import budget_total, is_closed, is_lost, is_won
 from funnelhouse.functions.times import in_micros, local_date
-from funnelhouse.operators.versions import newest
 from funnelhouse.reports.figures import SALES_FIGURES, TENANT_DAY
 from funnelhouse.schemas import LEAD_KEY
 

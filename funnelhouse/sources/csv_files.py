@@ -14,9 +14,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelhouse.distributed.shuffles import spread
 from funnelhouse.functions.text import BOM, strip_bom
 from funnelhouse.functions.times import instant
-from funnelhouse.operators.distribution import spread
 from funnelhouse.schemas import Schema, ddl
 
 FILE_COLUMNS = ["file_id", "kind", "typed_slug", "staged_at", "is_incremental", "is_empty"]

@@ -7,6 +7,7 @@ entries, and `problem` names what is wrong with a response or an entry.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelhouse.distributed.shuffles import newest, shuffle_partitions
 from funnelhouse.functions.json_values import (
     allow_repeated_keys,
     cast_json,
@@ -17,8 +18,6 @@ from funnelhouse.functions.json_values import (
 from funnelhouse.functions.numbers import truncated_integer
 from funnelhouse.functions.text import or_empty
 from funnelhouse.functions.times import from_epoch, utc_text
-from funnelhouse.operators.distribution import shuffle_partitions
-from funnelhouse.operators.versions import newest
 from funnelhouse.schemas import REASON_TIMES, STATUS_FLAGS
 
 _STATUSES = """struct<_embedded struct<pipelines array<struct<

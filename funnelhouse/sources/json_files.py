@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelhouse.distributed.shuffles import spread
 from funnelhouse.functions.json_values import allow_repeated_keys, cast_json, json_kind, parse_as
 from funnelhouse.functions.text import strip_bom
-from funnelhouse.operators.distribution import spread
 
 # Keys under which exports keep their records, in order of preference.
 RECORD_KEYS = ["records", "items", "leads", "data", "result"]

@@ -3,9 +3,18 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from funnelhouse.schemas import TABLES, ddl
 
+_BATCH_BYTES_PER_CORE = 512 * 1024**2
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that works off a backlog in bounded batches, so that a restart repeats little."""
+    limit = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return spark.readStream.option("maxBytesPerTrigger", limit)
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -17,10 +26,8 @@ class Snapshot:
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(ddl(TABLES[name])).parquet(f"{self.folder}/{name}.parquet")
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str) -> DataFrame:
         """The table as a stream of its files, present and future."""
-        reader = self.spark.readStream.schema(ddl(TABLES[name]))
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = file_stream(self.spark).schema(ddl(TABLES[name]))
         # A file stream refuses the path of a single file, but not a pattern that matches it.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")

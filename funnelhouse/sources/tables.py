@@ -7,10 +7,9 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelhouse.operators.distribution import in_ranges, look_up
-from funnelhouse.operators.versions import newest
+from funnelhouse.distributed.folders import is_committed, list_folder
+from funnelhouse.distributed.shuffles import in_ranges, look_up, newest
 from funnelhouse.schemas import FACT_LOG, LEAD_FACT, LEAD_KEY, Schema, ddl
-from funnelhouse.sources.folders import is_committed, list_folder
 
 DEFAULT_SHARDS = 8
 
@@ -112,10 +111,19 @@ class TenantTable:
 
 
 class FactLog(TenantTable):
-    """The log of loaded lead versions, in which `load_seq` tells which row came later."""
+    """The log of loaded lead versions, in which `load_seq` tells which row came later.
 
-    def __init__(self, spark: SparkSession, path: str, shards: int = DEFAULT_SHARDS):
-        super().__init__(spark, path, FACT_LOG, shards)
+    A writer may keep `provenance` columns as well; other readers do not see them.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        shards: int = DEFAULT_SHARDS,
+        provenance: Schema | None = None,
+    ):
+        super().__init__(spark, path, FACT_LOG | (provenance or {}), shards)
 
     def load(self, facts: DataFrame, arrival: list[str]) -> None:
         """Append new facts. The `arrival` columns identify a row and say which came later."""

@@ -2,8 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+from funnelhouse.distributed.folders import require_empty
 from funnelhouse.schemas import LOSS_REASON_DIM, STATUS_DIM, SYNC_KEY, SYNC_STATE
-from funnelhouse.sources.folders import require_empty
 from funnelhouse.sources.snapshot import Snapshot
 from funnelhouse.sources.tables import DEFAULT_SHARDS, FactLog, KeyedTable, TenantTable
 

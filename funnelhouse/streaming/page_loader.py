@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from funnelhouse.operators.distribution import look_up, spread
-from funnelhouse.operators.facts import build_lead_facts
+from funnelhouse.distributed.folders import is_committed, list_folder
+from funnelhouse.distributed.shuffles import look_up, newest, spread
+from funnelhouse.operators.facts import drop_invalid_ids, type_raw_leads
 from funnelhouse.operators.tenants import loadable_tenants, tenant_context
-from funnelhouse.operators.versions import newest
-from funnelhouse.schemas import LEAD_FACT, LEAD_KEY, Schema, ddl
+from funnelhouse.schemas import LEAD_FACT, LEAD_KEY, ddl
 from funnelhouse.settings import DEFAULT_RULES, LeadRules
-from funnelhouse.sources.folders import is_committed, list_folder
 from funnelhouse.sources.lead_pages import has_foreign_stamp, unpack_pages
 from funnelhouse.sources.snapshot import Snapshot
-from funnelhouse.sources.tables import empty_table
+from funnelhouse.sources.tables import FactLog, empty_table
+from funnelhouse.sources.warehouse import Warehouse
 from funnelhouse.streaming.job import StreamJob
 
 _ARRIVAL = {"page_id": "bigint", "ordinal": "int"}
@@ -23,13 +23,15 @@ _REFUSED = {"page_id": "bigint", "client_id": "bigint", "cause": "string"}
 
 
 class PageLoader(StreamJob):
-    """Appends the leads of loadable tenants' pages to a fact table as the pages land.
+    """Appends the leads of loadable tenants' pages to the warehouse's fact log as the pages land.
 
     A page that is broken or holds another tenant's lead is set aside whole; its tenant's other
     pages still load. The registry is read anew for each batch. Facts are stamped with `loaded_at`,
     or with the time of their batch.
     """
 
+    name = "page_loader"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -39,48 +41,46 @@ class PageLoader(StreamJob):
         rules: LeadRules = DEFAULT_RULES,
     ):
         super().__init__(spark, folder)
+        self.log = FactLog(spark, Warehouse(spark, folder).lead_facts.path, provenance=_ARRIVAL)
+        self._refused = f"{folder}/refused_pages"
         self._registry = registry
         self._loaded_at = loaded_at
         self._rules = rules
 
     def read(self) -> DataFrame:
         """The current leads. Of equal versions the one in the later page wins, whenever it came."""
-        return newest(self.facts(), LEAD_KEY, ["version", *_ARRIVAL]).select(*LEAD_FACT)
-
-    def facts(self) -> DataFrame:
-        """Every loaded lead version, with the page and the place that it came from."""
-        return self._appended("lead_facts", _ARRIVAL | LEAD_FACT)
+        recency = ["version", *_ARRIVAL, "load_seq"]
+        return newest(self.log.read(), LEAD_KEY, recency).select(*LEAD_FACT)
 
     def refused_pages(self) -> DataFrame:
         """The pages that were set aside, each with its `cause`."""
-        return self._appended("refused_pages", _REFUSED)
+        if not list_folder(self.spark, self._refused):
+            return empty_table(self.spark, _REFUSED)
+        return self.spark.read.schema(ddl(_REFUSED)).parquet(self._refused).select(*_REFUSED)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.select("client_id", "page_id", "body").writeStream.foreachBatch(self._load)
 
     def _load(self, pages: DataFrame, batch_id: int) -> None:
-        context = tenant_context(self._registry["tenants"], self._registry["integrations"])
-        pages = look_up(spread(pages, "page_id"), loadable_tenants(context), ["client_id"], "inner")
-        cause = F.when(F.col("is_broken"), "broken").when(has_foreign_stamp(), "foreign_stamp")
-        landed = unpack_pages(pages).withColumn("cause", cause).drop("stamp").persist()
+        """The list of refused pages is written last, and so marks its batch as done.
+
+        A crash just before that appends the batch again, which the current leads do not show.
+        """
+        receipt = f"{self._refused}/batch={batch_id}"
+        if is_committed(self.spark, receipt):
+            return
+        staged = self._staged(pages).persist()
         try:
-            refused = landed.where("cause IS NOT NULL").select(*_REFUSED).distinct()
-            self._append(refused, "refused_pages", batch_id)
-            leads = landed.join(refused, "page_id", "left_anti")
-            loaded_at = self._loaded_at or datetime.now(UTC)
-            facts = build_lead_facts(leads, loaded_at, self._rules, keep=list(_ARRIVAL))
-            self._append(facts, "lead_facts", batch_id)
+            refused = staged.where("cause IS NOT NULL").select(*_REFUSED).distinct()
+            self.log.load(drop_invalid_ids(staged).join(refused, "page_id", "anti"), [*_ARRIVAL])
+            refused.write.mode("append").parquet(receipt)
         finally:
-            landed.unpersist()
-
-    def _append(self, rows: DataFrame, table: str, batch_id: int) -> None:
-        """Write a batch, unless it is being replayed after it was written."""
-        folder = f"{self.folder}/{table}/batch={batch_id}"
-        if not is_committed(self.spark, folder):
-            rows.write.mode("append").parquet(folder)
+            staged.unpersist()
 
-    def _appended(self, table: str, schema: Schema) -> DataFrame:
-        folder = f"{self.folder}/{table}"
-        if not list_folder(self.spark, folder):
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(ddl(schema)).parquet(folder).select(*schema)
+    def _staged(self, pages: DataFrame) -> DataFrame:
+        context = tenant_context(self._registry["tenants"], self._registry["integrations"])
+        pages = look_up(spread(pages, "page_id"), loadable_tenants(context), ["client_id"], "inner")
+        cause = F.when(F.col("is_broken"), "broken").when(has_foreign_stamp(), "foreign_stamp")
+        landed = unpack_pages(pages).withColumn("cause", cause)
+        loaded_at = self._loaded_at or datetime.now(UTC)
+        return type_raw_leads(landed, loaded_at, self._rules, keep=[*_ARRIVAL, "cause"])

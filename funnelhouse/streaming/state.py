@@ -6,8 +6,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from funnelhouse.operators.cursors import apply_effects, run_effects
 from funnelhouse.operators.facts import has_valid_id
-from funnelhouse.schemas import LEAD_FACT, LEAD_KEY, RAW_LEADS, SYNC_KEY, SYNC_STATE, ddl, pick
+from funnelhouse.schemas import LEAD_FACT, LEAD_KEY, RAW_LEADS, ddl, pick
 from funnelhouse.sources.tables import KeyedTable
+from funnelhouse.sources.warehouse import Warehouse
 from funnelhouse.streaming.job import StreamJob, drop_repeats
 
 CHANGE_KEY = ["client_id", "id", "updated_at"]
@@ -33,10 +34,12 @@ _CURRENT_LEAD = {
 class CurrentLeads(StreamJob):
     """Keeps each lead's current state from the stream of loaded versions."""
 
+    name = "current_leads"
+
     @property
     def table(self) -> KeyedTable:
         """The table that the stream upserts."""
-        return self._table("current_leads", _CURRENT_LEAD, LEAD_KEY)
+        return self._table(self.name, _CURRENT_LEAD, LEAD_KEY)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -53,21 +56,25 @@ class CurrentLeads(StreamJob):
 class DistinctChanges(StreamJob):
     """Passes on one whole record per lead version of the raw feed, however late it repeats."""
 
+    name = "lead_changes"
+
     def read(self) -> DataFrame:
-        return self.spark.read.schema(ddl(RAW_LEADS)).parquet(f"{self.folder}/changes")
+        return self.spark.read.schema(ddl(RAW_LEADS)).parquet(f"{self.folder}/{self.name}")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         changes = drop_repeats(stream.where(has_valid_id("id")), CHANGE_KEY)
-        return changes.writeStream.format("parquet").option("path", f"{self.folder}/changes")
+        return changes.writeStream.format("parquet").option("path", f"{self.folder}/{self.name}")
 
 
 class SyncState(StreamJob):
     """Keeps the sync state from run outcomes. A run logged late never undoes a newer one."""
 
+    name = "sync_state"
+
     @property
     def table(self) -> KeyedTable:
-        """The table that the stream upserts. Rows put there beforehand are its first state."""
-        return self._table("sync_state", SYNC_STATE, SYNC_KEY)
+        """The warehouse's sync state, whose stored values stay until a run sets them."""
+        return Warehouse(self.spark, self.folder).sync_state
 
     def read(self) -> DataFrame:
         return self.table.read()

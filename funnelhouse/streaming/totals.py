@@ -28,8 +28,9 @@ class LeadTotals(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         row = self.group | self.figures
-        self._contributions = self._table("contributions", {**row, "lead_id": "bigint"}, LEAD_KEY)
-        self._totals = self._table("totals", row, list(self.group))
+        by_lead = row | {"lead_id": "bigint"}
+        self._contributions = self._table(f"{self.name}_by_lead", by_lead, LEAD_KEY)
+        self._totals = self._table(self.name, row, list(self.group))
 
     def read(self) -> DataFrame:
         """The totals of the groups that still have a lead."""
@@ -68,6 +69,7 @@ class LeadTotals(StreamJob):
 class DailySales(LeadTotals):
     """Won and lost deals per funnel and closing day, from the stream of loaded versions."""
 
+    name = "daily_sales"
     group = {"client_id": "bigint", "pipeline_id": "bigint", "day": "date"}
     figures = {
         "won_cnt": "bigint",
@@ -96,6 +98,7 @@ class DailySales(LeadTotals):
 class InboundBySource(LeadTotals):
     """Enquiries per UTC hour and attributed source, by each lead's first record in the raw feed."""
 
+    name = "hourly_inbound"
     group = {"client_id": "bigint", "hour_start": "timestamp", "source": "string"}
     figures = {"cnt": "bigint"}
 

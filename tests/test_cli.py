@@ -12,7 +12,6 @@ from funnelhouse.schemas import LEAD_FACT
 from funnelhouse.sources.snapshot import Snapshot
 from funnelhouse.sources.tables import FactLog
 from funnelhouse.sources.warehouse import Warehouse
-from funnelhouse.streaming.page_loader import PageLoader
 from tests.support import lead_model
 from tests.support.tables import (
     assert_same_rows,
@@ -179,13 +178,13 @@ def test_stamping_keeps_everything_and_twice_equals_once(site, tmp_path, capsys)
     assert "client_id,client_slug,deep,gone,id" in capsys.readouterr().out
 
 
-def test_streaming_page_files_loads_a_late_tenants_old_leads(spark, site, tmp_path):
-    line = f"stream pages --data {site.data} --pages {site.pages} --out {tmp_path}/job"
+def test_streaming_page_files_loads_a_late_tenants_old_leads(site):
+    line = f"stream pages {site.places} --pages {site.pages}"
     site.land(1, 1, lead(1, 0))
     assert run(line) == 0
     site.land(2, 2, lead(5, -60 * 24 * 40))
     assert run(line) == 0
-    loaded = PageLoader(spark, f"{tmp_path}/job", Snapshot(spark, site.data)).facts()
+    loaded = site.warehouse.lead_facts.read()
     assert sorted(map(tuple, loaded["client_id", "lead_id"].collect())) == [(1, 1), (2, 5)]
 
 
@@ -197,7 +196,7 @@ def test_streaming_page_files_loads_a_late_tenants_old_leads(spark, site, tmp_pa
         ("compact --warehouse {warehouse} --out {out}", 0),
         ("reload {places} --tenant studio_2 --findings {out}", 0),
         ("query sync_bounds --data {data} --out {out}", 0),
-        ("stream sync-state --data {data} --out {out}", 0),
+        ("stream sync-state --data {data} --warehouse {out}", 0),
         ("export pages --data {data} --out {out}", 1),
         ("export reasons --data {data} --out {out}", 1),
     ],

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from funnelhouse.analytics.contacts import contact_clusters
-from funnelhouse.models.status_odds import status_win_probability
+from funnelhouse.models import status_odds
 from funnelhouse.queries import estimates, insights
 from funnelhouse.schemas import FACT_LOG
 from funnelhouse.settings import LOST, WON
@@ -71,8 +71,10 @@ def test_win_chances_equal_a_very_long_walk(spark, snapshot):
     assert_same_rows(estimates.status_win_probability(spark, snapshot), expected)
 
 
-@pytest.mark.parametrize("max_direct_states", [100, 1])
-def test_win_chances_with_cycles_and_dead_ends(spark, max_direct_states):
+@pytest.mark.parametrize("exceeded_limit", [None, "_DENSE_STATES", "_MOVES_PER_TASK"])
+def test_win_chances_with_cycles_and_dead_ends(spark, monkeypatch, exceeded_limit):
+    if exceeded_limit:
+        monkeypatch.setattr(status_odds, exceeded_limit, 1)
     paths = [
         *[[1, 2, WON]] * 30,
         *[[1, LOST]] * 32,
@@ -86,7 +88,7 @@ def test_win_chances_with_cycles_and_dead_ends(spark, max_direct_states):
         for lead_id, path in enumerate(paths)
         for day, status_id in enumerate(path, 1)
     ]
-    chances = status_win_probability(frame(spark, log, FACT_LOG), max_direct_states)
+    chances = status_odds.status_win_probability(frame(spark, log, FACT_LOG))
     # From x1 = x2 / 2 and x2 = (30 + x1) / 32.
     expected = {1: 30 / 63, 2: 60 / 63, 3: 0, 4: 0, 5: 0, 11: 0.5}
     assert column_by(chances, "status_id", "win_probability") == pytest.approx(expected, abs=1e-9)

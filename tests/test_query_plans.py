@@ -5,13 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from funnelhouse.operators.distribution import look_up
+from funnelhouse.distributed.folders import materialize
+from funnelhouse.distributed.ordered import GROUP_ROWS_SETTING, OrderedGroups, position
+from funnelhouse.distributed.shuffles import look_up
 from funnelhouse.operators.facts import build_lead_facts
-from funnelhouse.operators.ordered import GROUP_ROWS_SETTING, OrderedGroups, position
 from funnelhouse.queries import daily
 from funnelhouse.queries.rehearsal import LOAD_TIME, REPORT_TIME, read_current
 from funnelhouse.reports.days import ReportDays
-from funnelhouse.sources.folders import materialize
 from funnelhouse.sources.lead_pages import unpack_pages
 from funnelhouse.sources.snapshot import Snapshot
 from funnelhouse.sources.tables import FactLog

@@ -6,7 +6,7 @@ from zoneinfo import ZoneInfo
 import pyarrow as pa
 import pytest
 
-from funnelhouse.operators.ordered import GROUP_ROWS_SETTING
+from funnelhouse.distributed.ordered import GROUP_ROWS_SETTING
 from funnelhouse.queries.catalog import all_queries
 from funnelhouse.queries.rehearsal import REPORT_TIME
 from funnelhouse.queries.sql import statements

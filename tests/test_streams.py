@@ -102,6 +102,6 @@ def test_page_loader_appends_each_lead_once(spark, replay, awkward, tmp_path):
     result = replay(loader, "lead_pages", (PageLoader, "_load"))
     assert_same_rows(result, load_model.streamed_leads(awkward))
     finished = loader(spark, str(tmp_path / "job"))
-    assert finished.facts().groupBy("page_id", "ordinal").count().where("count > 1").isEmpty()
+    assert finished.log.read().groupBy("page_id", "ordinal").count().where("count > 1").isEmpty()
     causes = column_by(finished.refused_pages(), "client_id", "cause")
     assert causes == {11: "foreign_stamp", 12: "broken"}
