@@ -9,9 +9,10 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelhouse.functions.times import parse_since
 from funnelhouse.operators.csv_checks import LEADS_CSV, REASONS_CSV, STATUSES_CSV
 from funnelhouse.operators.tenants import select_tenant, tenant_context, tenant_id
 from funnelhouse.operators.versions import current_leads, history_intervals
@@ -24,7 +25,7 @@ from funnelhouse.reports.days import ReportDays
 from funnelhouse.session import build_session
 from funnelhouse.settings import DEFAULT_OVERLAP_MINUTES, DEFAULT_RULES, DEFAULT_ZONE, LeadRules
 from funnelhouse.sources.csv_files import read_csv_location
-from funnelhouse.sources.json_files import json_files, profile_json, read_json_files
+from funnelhouse.sources.json_files import profile_json, read_json_files
 from funnelhouse.sources.lead_pages import read_page_files
 from funnelhouse.sources.snapshot import Snapshot
 from funnelhouse.sources.tables import DEFAULT_SHARDS, FactLog, TenantTable
@@ -98,11 +99,13 @@ def _parser() -> ArgumentParser:
     job.add_argument("--incremental", action="store_true", help="accept a lead file without rows")
     job.add_argument("--dry-run", action="store_true", help="check, but write nothing")
 
-    job = command("export", _export, "--data --out --pages --site-marker --findings")
-    job.add_argument("what", choices=["pages", "flat-leads", "statuses", "reasons", "staged-json"])
+    job = command("export", _export, "--data --out --tenant --at --pages --site-marker --findings")
+    job.add_argument("what", choices=["pages", "flat-leads", "statuses", "reasons"])
+    job.add_argument("--since", help="pages: only leads updated since this epoch or ISO time")
 
-    job = command("stamp-json", _stamp_json, "--data --out --findings")
-    job.add_argument("slug", help="the tenant to stamp the records with")
+    job = command("convert-json", _convert_json, "--data --out --site-marker --findings")
+    job.add_argument("to", choices=["stamped", "flat"])
+    job.add_argument("slug", help="the tenant that the leads belong to")
     job.add_argument("json", help="a JSON document, or a folder of them")
     command("inspect-json", _inspect_json, "").add_argument("json", help="a document or a folder")
 
@@ -172,24 +175,28 @@ def _load_csv(spark: SparkSession, args: Namespace) -> int:
 def _export(spark: SparkSession, args: Namespace) -> int:
     """Write landed data as per-tenant CSV or JSON files."""
     inputs, context = Snapshot(spark, args.data), _context(spark, args)
+    chosen = _only(_tenant_id(spark, args))
     if args.what == "flat-leads":
-        exports.export_flat_leads(inputs["raw_leads"], inputs["tenants"], args.out, _rules(args))
+        leads = inputs["raw_leads"].where(chosen)
+        exports.export_flat_leads(leads, inputs["tenants"], args.out, _rules(args))
         return 0
     if args.what == "pages":
         pages = read_page_files(spark, args.pages) if args.pages else inputs["lead_pages"]
-        return _conclude(exports.export_lead_pages(pages, args.out), "true", args)
-    if args.what == "staged-json":
-        report = exports.export_stamped_json(json_files(inputs["staged_files"]), context, args.out)
-        return _conclude(report, "verdict != 'ok'", args)
+        updated = None if args.since is None else (_read_since(spark, args.since), _now(args))
+        broken = exports.export_lead_pages(pages.where(chosen), args.out, updated)
+        return _conclude(broken, "true", args)
     export = exports.export_statuses if args.what == "statuses" else exports.export_loss_reasons
-    report = export(inputs["dictionary_pages"], context, args.out)
+    report = export(inputs["dictionary_pages"], context.where(chosen), args.out)
     return _conclude(report, "problem IS NOT NULL", args)
 
 
-def _stamp_json(spark: SparkSession, args: Namespace) -> int:
-    """Stamp a tenant on the records of JSON documents that name no other."""
+def _convert_json(spark: SparkSession, args: Namespace) -> int:
+    """Turn a tenant's JSON documents into stamped JSON Lines or the flat CSV."""
     files = read_json_files(spark, args.json).withColumn("client_slug", F.lit(args.slug))
-    report = exports.export_stamped_json(files, _context(spark, args), args.out)
+    if args.to == "stamped":
+        report = exports.export_stamped_json(files, _context(spark, args), args.out)
+    else:
+        report = exports.export_flattened_json(files, _context(spark, args), args.out, _rules(args))
     named = files.select("file_id", "path").join(report, "file_id")
     return _conclude(named, "verdict != 'ok'", args)
 
@@ -204,12 +211,11 @@ def _inspect_json(spark: SparkSession, args: Namespace) -> None:
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Write yesterday's report for each tenant; for a single tenant, print it too."""
     inputs, warehouse = Snapshot(spark, args.data), Warehouse(spark, args.warehouse)
-    client_id = None if args.tenant is None else tenant_id(_context(spark, args), args.tenant)
-    funnels = inputs["report_funnels"]
+    client_id = _tenant_id(spark, args)
     zone = inputs["tenants"] if args.zone == "own" else args.zone
     reports = write_reports(
         current_leads(warehouse.lead_facts.read(client_id)),
-        funnels if client_id is None else funnels.where(F.col("client_id") == client_id),
+        inputs["report_funnels"].where(_only(client_id)),
         warehouse.loss_reason_dim.read(client_id),
         ReportDays(_now(args), args.all_days, zone),
         args.out,
@@ -272,6 +278,21 @@ def _context(spark: SparkSession, args: Namespace) -> DataFrame:
     return tenant_context(inputs["tenants"], inputs["integrations"])
 
 
+def _tenant_id(spark: SparkSession, args: Namespace) -> int | None:
+    return None if args.tenant is None else tenant_id(_context(spark, args), args.tenant)
+
+
+def _only(client_id: int | None) -> Column:
+    return F.lit(True) if client_id is None else F.col("client_id") == client_id
+
+
+def _read_since(spark: SparkSession, text: str) -> datetime:
+    (seconds,) = spark.range(1).select(F.unix_seconds(parse_since(F.lit(text)))).first()
+    if seconds is None:
+        raise ValueError(f"not a time: {text!r}")
+    return datetime.fromtimestamp(seconds, UTC)
+
+
 def _now(args: Namespace) -> datetime:
     return args.at or datetime.now(UTC)
 

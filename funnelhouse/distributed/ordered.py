@@ -77,16 +77,16 @@ def _sum_until(value: Column, end: int) -> Measure:
 def split_crowded(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary groups, and those of crowded groups if there are any.
 
-    Only the largest groups are singled out, a few per shuffle task. Any group after them holds
-    less than one task's share of the rows.
+    Only the largest groups are singled out, as many as there are shuffle tasks. Any group after
+    them holds less than one task's share of the rows.
     """
     limit = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
-    group = F.xxhash64(*keys)
-    sizes = rows.groupBy(group.alias("group")).count().where(F.col("count") > limit)
-    largest = sizes.orderBy(F.desc("count")).take(_SLICES_PER_TASK * shuffle_partitions(rows))
+    group = f"xxhash64({', '.join(keys)})"
+    sizes = rows.groupBy(F.expr(group).alias("group")).count().where(F.col("count") > limit)
+    largest = sizes.orderBy(F.desc("count")).take(shuffle_partitions(rows))
     if not largest:
         return rows, None
-    is_crowded = group.isin([row.group for row in largest])
+    is_crowded = F.expr(f"{group} IN ({', '.join(f'{row.group}L' for row in largest)})")
     return rows.where(~is_crowded), rows.where(is_crowded)
 
 

@@ -9,13 +9,18 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame, row_id: str) -> DataFrame:
+def on_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """A task for every core, for work that takes long however few bytes the rows have."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
+def spread(scan: DataFrame, row_id: str) -> DataFrame:
     """Give every core a share of a scan before costly per-row work.
 
     Only input with no more splits than there are cores is shuffled, so large input never is.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, row_id) if rows.rdd.getNumPartitions() <= cores else rows
+    is_small = scan.rdd.getNumPartitions() <= scan.sparkSession.sparkContext.defaultParallelism
+    return on_all_cores(scan, row_id) if is_small else scan
 
 
 def in_ranges(rows: DataFrame, *columns: str) -> DataFrame:

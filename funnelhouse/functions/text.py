@@ -13,7 +13,9 @@ SPACE_CLASS = r"\p{IsWhite_Space}\x1c-\x1f"
 SPACE = f"[{SPACE_CLASS}]"
 _SPACE_CHARACTERS = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
-_TAG = "<[^>]++>"
+# The text up to the next tag, and the tag. Going on only from the previous match keeps the search
+# linear in a text full of '<' that are never closed.
+_NEXT_TAG = r"\G((?:[^<]++|<>)*+)<[^>]++>"
 # Cyrillic letters start with byte D0 or D1 in UTF-8, which Latin-1 shows as these two letters.
 _GARBLED_LETTERS = "ÐÑ"
 _GARBLED = rf"\A(?=[\x00-\xff]*+\z)[^{_GARBLED_LETTERS}]*+[{_GARBLED_LETTERS}]"
@@ -66,7 +68,7 @@ def clean_text(text: Column | str) -> Column:
     number of passes is part of a column's definition. Most text needs none of the steps and costs
     one pattern match.
     """
-    plain = _collapsed_sql(f"regexp_replace({decode_entities_sql('raw')}, '{_TAG}', ' ')")
+    plain = _collapsed_sql(f"regexp_replace({decode_entities_sql('raw')}, r'{_NEXT_TAG}', '$1 ')")
     cleaned = let_sql("plain", plain, _repaired_sql("plain"))
     body = f"if(raw = '' OR raw RLIKE r'{_ALREADY_CLEAN}', raw, {cleaned})"
     return let("raw", or_empty(text), body)

@@ -28,8 +28,10 @@ THEME_CUES = {
     "no_need": "передума|неактуальн|не актуальн|не нужн|не интерес|потребност",
     UNSPECIFIED: "без объясн|без причин|не указ|неизвестн|прочее|другое",
 }
-# Russian words inflect at the end; this many letters mostly tell one word from another.
-_STEM_LENGTH = 5
+# Russian words inflect at the end, so five letters stand for a word. Short words are passed over.
+_STEM = r"(?<!\S)\S{4,5}"
+# Stems that say nothing about why a deal was lost.
+_FILLER_STEMS = ["клиен", "заказ", "сделк", "очень", "слишк", "потом", "причи", "отказ", "этого"]
 
 
 def harmonize_loss_reasons(
@@ -41,7 +43,8 @@ def harmonize_loss_reasons(
     one. `basis` tells how its `theme` was found:
 
     - 'cue': it has a word that signals a known theme;
-    - 'wording': it has none, and shares a theme with the reasons that have the same word stems;
+    - 'learned': it has none, but shares a word with several wordings that all have one theme;
+    - 'keyword': the theme is new, and named by the word that it shares with most other wordings;
     - 'blank': it has no name to go by.
 
     `tenant_share` is the theme's share of the tenant's lost leads, `overall_share` its share of all
@@ -58,7 +61,12 @@ def harmonize_loss_reasons(
     used = names.join(losses, REASON_KEY, "full").withColumns(
         {"lost_cnt": F.expr("coalesce(lost_cnt, 0)"), "lost_sum": as_total(F.col("lost_sum"))}
     )
-    themed = materialize(_with_theme(used, cues))
+    worded = materialize(used.withColumn("wording", _wording("loss_reason_name")))
+    themed = materialize(
+        look_up(worded, _themes_of(worded.select("wording").distinct(), cues), ["wording"]).select(
+            *REASON_KEY, "loss_reason_name", "theme", "basis", "lost_cnt", "lost_sum"
+        )
+    )
     all_lost = F.lit(themed.agg(F.sum("lost_cnt")).first()[0])
     themes = themed.groupBy("theme").agg(
         ratio(F.sum("lost_cnt"), all_lost).alias("overall_share"),
@@ -74,27 +82,37 @@ def harmonize_loss_reasons(
     )
 
 
-def _with_theme(reasons: DataFrame, cues: Mapping[str, str]) -> DataFrame:
-    lowered = F.translate(F.lower(clean_text("loss_reason_name")), "ё", "е")
-    words = F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{N}]+"), 0)
-    stems = F.transform("words", lambda word: F.substring(word, 1, _STEM_LENGTH))
-    wording = F.array_join(F.sort_array(F.array_distinct(stems)), " ")
-    theme = F.coalesce("cued", empty_to_null(wording), F.lit(UNSPECIFIED))
-    basis = F.expr(
-        "CASE WHEN cued IS NOT NULL THEN 'cue' WHEN size(words) > 0 THEN 'wording' ELSE 'blank' END"
+def _wording(name: str) -> Column:
+    """A name's words, in lower case and without punctuation."""
+    lowered = F.translate(F.lower(clean_text(name)), "ё", "е")
+    return F.trim(F.regexp_replace(lowered, r"[^\p{L}\p{N}]+", " "))
+
+
+def _themes_of(wordings: DataFrame, cues: Mapping[str, str]) -> DataFrame:
+    """The `theme` and `basis` of each distinct wording."""
+    stems = F.array_except(F.regexp_extract_all("wording", F.lit(_STEM), 0), F.lit(_FILLER_STEMS))
+    cued = _cued_theme(F.col("wording"), cues)
+    mentions = wordings.select("wording", cued.alias("cued"), F.explode_outer(stems).alias("stem"))
+    evidence = mentions.groupBy("stem").agg(
+        F.expr("if(count(cued) > 1 AND min(cued) = max(cued), min(cued), NULL) AS learned"),
+        F.count("*").alias("wording_cnt"),
     )
-    return (
-        reasons.withColumn("words", words)
-        .withColumn("cued", _cued_theme(F.array_join("words", " "), cues))
-        .select(
-            *REASON_KEY,
-            "loss_reason_name",
-            theme.alias("theme"),
-            basis.alias("basis"),
-            "lost_cnt",
-            "lost_sum",
+    candidates = (
+        look_up(mentions, evidence, ["stem"])
+        .groupBy("wording", "cued")
+        .agg(
+            F.expr("max_by(learned, struct(learned IS NOT NULL, wording_cnt, stem)) AS learned"),
+            F.expr("max_by(stem, struct(wording_cnt, stem)) AS keyword"),
         )
     )
+    theme = F.coalesce("cued", "learned", "keyword", empty_to_null("wording"), F.lit(UNSPECIFIED))
+    basis = (
+        F.when(F.isnotnull("cued"), "cue")
+        .when(F.isnotnull("learned"), "learned")
+        .when(F.col("wording") != "", "keyword")
+        .otherwise("blank")
+    )
+    return candidates.select("wording", theme.alias("theme"), basis.alias("basis"))
 
 
 def _cued_theme(text: Column, cues: Mapping[str, str]) -> Column:

@@ -56,11 +56,14 @@ def lead_cursors(state: DataFrame) -> DataFrame:
     return lead_state(state).select("client_id", "watermark_updated_at")
 
 
+def updated_between(since: Column, until: Column) -> Column:
+    """Whether a raw lead's update time is readable and in the range, both ends included."""
+    return F.coalesce(from_epoch(F.col("updated_at")).between(since, until), F.lit(False))
+
+
 def is_within_bounds(until: datetime) -> Column:
-    """Whether a raw lead with its tenant's `since` belongs to the batch. Both ends are included."""
-    updated = from_epoch(F.col("updated_at"))
-    in_range = updated.between(F.col("since"), instant(until))
-    return F.isnull("since") | F.coalesce(in_range, F.lit(False))
+    """Whether a raw lead with its tenant's `since` belongs to the batch."""
+    return F.isnull("since") | updated_between(F.col("since"), instant(until))
 
 
 def changed_leads(leads: DataFrame, bounds: DataFrame, until: datetime) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Tenant stamps on the records of staged JSON files."""
+"""The tenant check of staged JSON files, and the records of those that pass it.
+
+Rows of records also carry their file's `FINDINGS`, so that files are parsed only once. A file that
+gives no record gives one row with a null `ordinal`.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,8 +11,10 @@ from funnelhouse.distributed.shuffles import spread
 from funnelhouse.functions.stamps import is_foreign_stamp
 from funnelhouse.operators.tenants import resolve_slugs
 from funnelhouse.sources.json_files import with_records
+from funnelhouse.sources.landed_leads import LANDED_LEAD, field_values_as_text, raw_lead_columns
 
 FINDINGS = ["file_id", "record_cnt", "foreign_cnt", "verdict"]
+_PLACED = [*FINDINGS, "client_id", "client_slug", "ordinal"]
 _WHOLE_RECORD = "map<string,variant>"
 _STAMPS_ONLY = "struct<client_id variant, client_slug variant>"
 
@@ -19,23 +25,33 @@ def check_json_tenants(files: DataFrame, context: DataFrame) -> DataFrame:
 
 
 def stamp_records(files: DataFrame, context: DataFrame) -> DataFrame:
-    """Each `record` of the files that pass the check, with the target's id and slug set on it.
-
-    Every other key stays, known or not. The rows also carry their file's findings, and a file that
-    gives no record gives one row with a null `ordinal`.
-    """
+    """Each `record` with the target's id and slug set. Every other key stays, known or not."""
     stamps = F.expr(
-        "map('client_id', CAST(client_id AS variant), 'client_slug', CAST(target_slug AS variant))"
+        "map('client_id', CAST(client_id AS variant), 'client_slug', CAST(client_slug AS variant))"
     )
     others = F.expr("map_filter(record, (key, value) -> key NOT IN ('client_id', 'client_slug'))")
-    records = _judged(files, context, _WHOLE_RECORD).selectExpr(
-        "*", "posexplode_outer(if(verdict = 'ok', records, NULL)) AS (place, record)"
-    )
-    return records.select(
-        *FINDINGS,
-        "client_id",
-        F.expr("place + 1 AS ordinal"),
-        F.map_concat(others, stamps).alias("record"),
+    records = _records(files, context, _WHOLE_RECORD)
+    return records.withColumn("record", F.map_concat(others, stamps))
+
+
+def staged_leads(files: DataFrame, context: DataFrame) -> DataFrame:
+    """Each record as a raw lead of the target tenant."""
+    readable = files.withColumn("body", field_values_as_text(F.col("body")))
+    records = _records(readable, context, LANDED_LEAD)
+    return records.select(*_PLACED, *raw_lead_columns("record"))
+
+
+def file_findings(records: DataFrame) -> DataFrame:
+    """What `check_json_tenants` gives, taken from rows of records."""
+    return records.where("coalesce(ordinal, 1) = 1").select(*FINDINGS)
+
+
+def _records(files: DataFrame, context: DataFrame, record_type: str) -> DataFrame:
+    return (
+        _judged(files, context, record_type)
+        .selectExpr("*", "posexplode_outer(if(verdict = 'ok', records, NULL)) AS (place, record)")
+        .withColumns({"client_slug": F.col("target_slug"), "ordinal": F.expr("place + 1")})
+        .select(*_PLACED, "record")
     )
 
 

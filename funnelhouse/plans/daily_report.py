@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from funnelhouse.distributed.shuffles import shuffle_partitions
+from funnelhouse.distributed.shuffles import on_all_cores
 from funnelhouse.operators.versions import current_leads
 from funnelhouse.plans.lead_sync import SyncOptions, sync_leads
 from funnelhouse.plans.maintenance import publish
@@ -31,8 +31,7 @@ def write_reports(
     """
     reports = publish(daily_reports(leads, funnels, reasons, days), f"{folder}/table")
     if text_files:
-        spread = reports.repartition(shuffle_partitions(reports), *TENANT_DAY)
-        spread.write.partitionBy(*TENANT_DAY).text(f"{folder}/text")
+        on_all_cores(reports, *TENANT_DAY).write.partitionBy(*TENANT_DAY).text(f"{folder}/text")
     return reports
 
 

@@ -1,12 +1,16 @@
 """Per-tenant files for BI tools and for the single-step loaders. Each export takes a new folder."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelhouse.distributed.folders import materialize
-from funnelhouse.distributed.shuffles import in_ranges, shuffle_partitions, spread
+from funnelhouse.distributed.shuffles import in_ranges, on_all_cores, spread
+from funnelhouse.functions.times import instant
+from funnelhouse.operators.cursors import updated_between
 from funnelhouse.operators.flatten import flatten_leads
-from funnelhouse.operators.json_checks import FINDINGS, stamp_records
+from funnelhouse.operators.json_checks import file_findings, staged_leads, stamp_records
 from funnelhouse.operators.tenants import loadable_tenants, stamp_tenant
 from funnelhouse.schemas import LOSS_REASON_DIM, NESTED_LEAD, STATUS_DIM, Schema, ddl
 from funnelhouse.settings import DEFAULT_RULES, LeadRules
@@ -26,21 +30,35 @@ STATUS_FILE = dict.fromkeys(STATUS_DIM, "string") | {"client_id": "bigint"}
 LOSS_REASON_FILE = dict.fromkeys(LOSS_REASON_DIM, "string") | {"client_id": "bigint"}
 
 
-def export_lead_pages(pages: DataFrame, folder: str) -> DataFrame:
-    """Stage the leads of all pages as nested JSON Lines, and return the broken pages."""
-    unpacked = unpack_pages(spread(pages, "page_id"))
-    landed = materialize(unpacked.drop("stamp"))
+def export_lead_pages(
+    pages: DataFrame, folder: str, updated: tuple[datetime, datetime] | None = None
+) -> DataFrame:
+    """Stage the pages' leads as nested JSON Lines, and return the broken pages.
+
+    With `updated`, only the leads that changed from its first time to its second.
+    """
+    landed = materialize(unpack_pages(spread(pages, "page_id")).drop("stamp"))
     leads = landed.where("is_lead").select(*PAGE_LEAD_FILE)
+    if updated:
+        leads = leads.where(updated_between(*map(instant, updated)))
     _write_tenant_json(in_ranges(leads, "client_id", "page_id", "ordinal"), folder)
     return landed.where("is_broken").select("client_id", "batch_id", "page_no", "page_id")
 
 
 def export_stamped_json(files: DataFrame, context: DataFrame, folder: str) -> DataFrame:
     """Write the stamped records of the JSON files that pass, and return every file's verdict."""
-    stamped = materialize(stamp_records(files, context))
-    records = stamped.where("ordinal IS NOT NULL").select(*STAMPED_FILE)
-    _write_tenant_json(in_ranges(records, "client_id", "file_id", "ordinal"), folder)
-    return stamped.where("coalesce(ordinal, 1) = 1").select(*FINDINGS)
+    records = materialize(stamp_records(files, context))
+    _write_tenant_json(_by_tenant(records).select(*STAMPED_FILE), folder)
+    return file_findings(records)
+
+
+def export_flattened_json(
+    files: DataFrame, context: DataFrame, folder: str, rules: LeadRules = DEFAULT_RULES
+) -> DataFrame:
+    """Write the leads of the JSON files that pass as flat CSV, and return every file's verdict."""
+    records = materialize(staged_leads(files, context))
+    write_tenant_csv(flatten_leads(_by_tenant(records), rules), folder)
+    return file_findings(records)
 
 
 def export_flat_leads(
@@ -69,6 +87,10 @@ def read_tenant_json(spark: SparkSession, folder: str, schema: Schema) -> DataFr
     return spark.read.schema(ddl(schema)).json(folder, mode="FAILFAST").select(*schema)
 
 
+def _by_tenant(records: DataFrame) -> DataFrame:
+    return in_ranges(records.where("ordinal IS NOT NULL"), "client_id", "file_id", "ordinal")
+
+
 def _write_tenant_json(rows: DataFrame, folder: str) -> None:
     by_tenant = rows.withColumn("tenant", F.col("client_id")).write.partitionBy("tenant")
     by_tenant.json(folder, ignoreNullFields=False)
@@ -77,5 +99,5 @@ def _write_tenant_json(rows: DataFrame, folder: str) -> None:
 def _export_dictionary(entries: DataFrame, schema: Schema, folder: str) -> DataFrame:
     entries = materialize(entries)
     accepted = accepted_entries(entries).select(*schema)
-    write_tenant_csv(accepted.repartition(shuffle_partitions(entries), "client_id"), folder)
+    write_tenant_csv(on_all_cores(accepted, "client_id"), folder)
     return judge_snapshots(entries)

@@ -53,6 +53,14 @@ def stamp_staged_json(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def flatten_staged_json(spark: SparkSession, folder: str) -> DataFrame:
+    """The leads of the staged JSON files that mix no tenants, as read back from the flat CSV."""
+    tables, target = Snapshot(spark, folder), scratch_folder(spark, "flattened")
+    files = json_files(tables["staged_files"])
+    keep_findings(exports.export_flattened_json(files, read_context(tables), target), "flattening")
+    return read_tenant_csv(spark, target, FLAT_LEAD)
+
+
 def export_flat_leads_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The change feed as read back from the flat 32-column CSV."""
     tables, target = Snapshot(spark, folder), scratch_folder(spark, "flat-leads")

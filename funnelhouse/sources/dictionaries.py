@@ -7,7 +7,7 @@ entries, and `problem` names what is wrong with a response or an entry.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelhouse.distributed.shuffles import newest, shuffle_partitions
+from funnelhouse.distributed.shuffles import newest, on_all_cores
 from funnelhouse.functions.json_values import (
     allow_repeated_keys,
     cast_json,
@@ -38,9 +38,7 @@ def latest_responses(responses: DataFrame, kind: str, tenants: DataFrame) -> Dat
     """
     of_kind = responses.where(F.col("kind") == kind)
     latest = newest(of_kind, ["client_id"], ["fetched_at", "response_id"])
-    # Parsing a response and writing its file take long for so few bytes, so all tasks get some.
-    joined = tenants.join(latest, "client_id", "left")
-    return joined.repartition(shuffle_partitions(responses), "client_id")
+    return on_all_cores(tenants.join(latest, "client_id", "left"), "client_id")
 
 
 def flatten_statuses(latest: DataFrame) -> DataFrame:

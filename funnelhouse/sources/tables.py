@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelhouse.distributed.folders import is_committed, list_folder
-from funnelhouse.distributed.shuffles import in_ranges, look_up, newest
+from funnelhouse.distributed.shuffles import look_up, newest
 from funnelhouse.schemas import FACT_LOG, LEAD_FACT, LEAD_KEY, Schema, ddl
 
 DEFAULT_SHARDS = 8
@@ -136,11 +136,12 @@ class FactLog(TenantTable):
     def _sequenced(self, facts: DataFrame, arrival: list[str]) -> DataFrame:
         """Number the facts above all stored rows, rising with arrival within each lead.
 
-        The sort is total, so a task that is run again hands out the same numbers.
+        The sort is total, so a task that is run again hands out the same numbers. Spark merges
+        small ranges, so a small batch adds about one file per shard.
         """
         order = [self._shard_column, *LEAD_KEY, *arrival]
         rows = self._with_shard(facts.select(*LEAD_FACT, *arrival))
-        rows = in_ranges(rows, *order).sortWithinPartitions(*order)
+        rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         return rows.withColumn("load_seq", F.monotonically_increasing_id() + self.next_load_seq())
 
     def next_load_seq(self) -> int:

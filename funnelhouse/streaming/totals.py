@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from funnelhouse.distributed.shuffles import on_all_cores
 from funnelhouse.functions.deals import as_total, budget, is_closed, is_lost, is_won, summed
 from funnelhouse.functions.times import HOUR, floor_to, from_epoch, local_date
 from funnelhouse.operators.facts import has_valid_id
@@ -108,8 +109,7 @@ class InboundBySource(LeadTotals):
 
     def _lead_states(self, stream: DataFrame) -> DataFrame:
         # Attributing first keeps a lead's state at a few bytes, not its whole record.
-        cores = self.spark.sparkContext.defaultParallelism
-        records = stream.where(has_valid_id("id")).repartition(cores, "record_id")
+        records = on_all_cores(stream.where(has_valid_id("id")), "record_id")
         first = F.min_by(F.struct("created_at", "source"), "record_id").alias("first")
         return (
             enrich_leads(records, self._rules)

@@ -10,6 +10,7 @@ from funnelhouse.schemas import LEAD_FACT, TIME_COPIES, UTM_COLUMNS
 from tests.support.tables import at
 
 LOAD_TIME = at("2024-03-01")
+# What a phone number looks like in a name, and the words that name a channel.
 PHONE_RUN = re.compile(r"\+?\d[\d\s\-()]{8,}\d")
 CHANNELS = {"whatsapp": "WhatsApp", "telegram": "Telegram", "звон": "Call"}
 

@@ -93,6 +93,10 @@ _LEAD_SHAPE = LEAD_SCALARS | {
 }
 
 
+def raw_lead(landed):
+    return _typed(landed, _LEAD_SHAPE)
+
+
 def is_broken(page):
     return not isinstance(parsed(page["body"]), dict)
 
@@ -100,7 +104,7 @@ def is_broken(page):
 def page_leads(page):
     """A page's typed leads, each with its place and the `landed` JSON object."""
     return [
-        _typed(landed, _LEAD_SHAPE)
+        raw_lead(landed)
         | {"page_id": page["page_id"], "client_id": page["client_id"]}
         | {"ordinal": ordinal, "landed": landed}
         for ordinal, landed in enumerate(items(parsed(page["body"]), "_embedded", "leads"), 1)

@@ -167,7 +167,8 @@ def test_stamping_keeps_everything_and_twice_equals_once(site, tmp_path, capsys)
     def stamp(document, slug, name):
         source = tmp_path / f"{name}.json"
         source.write_text(json.dumps(document), encoding="utf-8-sig")
-        status = run(f"stamp-json {slug} {source} --data {site.data} --out {tmp_path}/{name}")
+        places = f"--data {site.data} --out {tmp_path}/{name}"
+        status = run(f"convert-json stamped {slug} {source} {places}")
         files = tmp_path.glob(f"{name}/*/*.json")
         return status, [json.loads(file.read_bytes())["record"] for file in files]
 
@@ -178,6 +179,15 @@ def test_stamping_keeps_everything_and_twice_equals_once(site, tmp_path, capsys)
     assert "client_id,client_slug,deep,gone,id" in capsys.readouterr().out
 
 
+def test_exporting_one_tenants_recent_leads(site, tmp_path):
+    site.land(1, 1, lead(1, -1), lead(2, 0, _embedded={"tags": [{"name": "vip"}]}))
+    site.land(2, 2, lead(3, 0))
+    export = f"export pages --data {site.data} --pages {site.pages} --out {tmp_path}/out"
+    assert run(f"{export} --tenant alpha --since 2024-02-29T17:00+05:00") == 0
+    (record,) = (json.loads(file.read_bytes()) for file in tmp_path.glob("out/*/*.json"))
+    assert (record["id"], record["_embedded"]) == (2, {"tags": [{"name": "vip"}]})
+
+
 def test_streaming_page_files_loads_a_late_tenants_old_leads(site):
     line = f"stream pages {site.places} --pages {site.pages}"
     site.land(1, 1, lead(1, 0))

@@ -227,8 +227,11 @@ def test_differently_worded_reasons_share_a_theme(spark):
         "не по карману!": "price",
         "Не берёт трубку": "no_contact",
         "НЕДОЗВОН": "no_contact",
-        "Плохая погода": "плоха погод",
-        "погода плохая...": "плоха погод",
+        "Плохая погода": "погод",
+        "Из-за погоды...": "погод",
+        "Прайс: дорого": "price",
+        "Цены в прайсе": "price",
+        "Не устроил прайс": "price",
         "": "unspecified",
     }
     reasons = [

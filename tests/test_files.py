@@ -78,17 +78,29 @@ def test_dimension_load(spark, snapshot, query, table):
     assert_same_rows(query(spark, snapshot), expected)
 
 
+def flat_row(lead):
+    row = lead_model.flat(lead)
+    for name, copy in TIME_COPIES.items():
+        row[name] = row[copy] = lead_model.time_text(lead_model.moment(lead[name]))
+    return row | {"is_deleted": "" if lead["is_deleted"] is None else str(lead["is_deleted"])}
+
+
 def test_flat_export_survives_the_round_trip(spark, snapshot):
-    expected = []
-    for lead in lead_model.registered(read_snapshot(snapshot)):
-        row = lead_model.flat(lead)
-        for name, copy in TIME_COPIES.items():
-            row[name] = row[copy] = lead_model.time_text(lead_model.moment(lead[name]))
-        row["is_deleted"] = "" if lead["is_deleted"] is None else str(lead["is_deleted"])
-        expected.append(row)
+    expected = map(flat_row, lead_model.registered(read_snapshot(snapshot)))
     assert_same_rows(files.export_flat_leads_csv(spark, snapshot), expected)
 
 
+def test_staged_json_flattens_like_the_feed(spark, snapshot):
+    expected = [
+        flat_row(load_model.raw_lead(record))
+        | {"client_id": file["client_id"], "client_slug": file["target_slug"]}
+        for file in file_model.json_files(snapshot)
+        if file["verdict"] == "ok"
+        for record in file["records"]
+    ]
+    assert_same_rows(files.flatten_staged_json(spark, snapshot), expected)
+
+
 def test_json_tenant_check(spark, snapshot):
     assert_same_rows(files.check_json_tenants(spark, snapshot), file_model.json_files(snapshot))
 

@@ -121,8 +121,9 @@ def test_cleaning_any_text(spark, texts):
 
 
 def test_a_very_long_text_is_cleaned_whole(spark):
-    (cleaned,) = applied(spark, text.clean_text, ["word &amp; <i>x</i> " * 50_000]).values()
-    assert cleaned == ("word & x " * 50_000).strip()
+    hearts = "<3" * 500_000
+    (cleaned,) = applied(spark, text.clean_text, ["a &amp; <i>x</i> " * 50_000 + hearts]).values()
+    assert cleaned == "a & x " * 50_000 + hearts
 
 
 def test_every_accepted_zone_can_be_converted_with(spark):
