@@ -8,6 +8,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from inspect import signature
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from funnelhouse.sources.json_files import profile_json, read_json_files
 from funnelhouse.sources.lead_pages import read_page_files
 from funnelhouse.sources.snapshot import Snapshot
 from funnelhouse.sources.tables import DEFAULT_SHARDS, FactLog, TenantTable
-from funnelhouse.sources.warehouse import Warehouse
+from funnelhouse.sources.warehouse import STORED_TABLES, Warehouse
 from funnelhouse.streaming.edit_sessions import EditSessions
 from funnelhouse.streaming.page_loader import PageLoader
 from funnelhouse.streaming.state import CurrentLeads, DistinctChanges, SyncState
@@ -53,7 +54,7 @@ _SHARED_OPTIONS = {
     "--at": {"type": datetime.fromisoformat, "help": "the time of the run, UTC; default: now"},
     "--pages": {"metavar": "FOLDER", "help": "landed JSON pages to read in place of the table"},
     "--site-marker": {"default": DEFAULT_RULES.site_marker, "help": "domain of the web site"},
-    "--shards": {"type": int, "default": DEFAULT_SHARDS, "help": "partitions of a new table"},
+    "--shards": {"type": int, "default": DEFAULT_SHARDS, "help": "partitions of a new fact log"},
     "--findings": {"metavar": "FOLDER", "help": "append the job's whole report here, as JSON"},
 }
 
@@ -123,13 +124,15 @@ def _parser() -> ArgumentParser:
 
     job = command("query", _query, "--data")
     job.add_argument("name", choices=sorted(all_queries()), metavar="NAME")
+    job.add_argument("--at", type=datetime.fromisoformat, help="for a query that goes by a clock")
     job.add_argument("--out", help="write the result here as Parquet instead of showing it")
     return parser
 
 
 def _init(spark: SparkSession, args: Namespace) -> None:
     """Create a warehouse from dumps of its four tables."""
-    Warehouse(spark, args.warehouse, args.shards).seed(Snapshot(spark, args.data))
+    dumps = {name: Snapshot(spark, args.data)[name] for name in STORED_TABLES}
+    Warehouse(spark, args.warehouse, args.shards).seed(dumps)
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> int:
@@ -167,7 +170,7 @@ def _load_csv(spark: SparkSession, args: Namespace) -> int:
         log = FactLog(spark, args.table, args.shards)
         report = csv_loads.load_leads_csv(log, lines, context, now, args.dry_run)
     else:
-        table = TenantTable(spark, args.table, kind.columns, args.shards)
+        table = TenantTable(spark, args.table, kind.columns)
         report = csv_loads.load_dimension_csv(table, lines, kind, context, now, args.dry_run)
     return _conclude(report, f"action NOT IN ('skip', '{kind.action}')", args)
 
@@ -251,6 +254,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         job = job_class(spark, args.warehouse)
     if args.pages and table == "lead_pages":
         stream = read_page_files(spark, args.pages, streaming=True)
+    elif table == "lead_facts":
+        stream = Warehouse(spark, args.warehouse).lead_facts.stream()
     else:
         stream = inputs.stream(table)
     job.start(stream, args.every).awaitTermination()
@@ -258,7 +263,10 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a snapshot."""
-    result = all_queries()[args.name](spark, args.data)
+    query = all_queries()[args.name]
+    if args.at and "at" not in signature(query).parameters:
+        raise ValueError(f"{args.name} takes no time")
+    result = query(spark, args.data, at=args.at) if args.at else query(spark, args.data)
     if args.out:
         result.write.parquet(args.out)
     else:

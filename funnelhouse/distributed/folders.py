@@ -6,8 +6,16 @@ import uuid
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
+_BATCH_BYTES_PER_CORE = 512 * 1024**2
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or a folder at a path."""
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path)
 
 
 def list_folder(spark: SparkSession, folder: str) -> list[str]:
@@ -26,8 +34,13 @@ def require_empty(spark: SparkSession, folder: str) -> None:
 
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write into the folder ran to its end."""
-    file_system, path = _locate(spark, f"{folder}/_SUCCESS")
-    return file_system.exists(path)
+    return exists(spark, f"{folder}/_SUCCESS")
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that works off a backlog in bounded batches, so that a restart repeats little."""
+    limit = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return spark.readStream.option("maxBytesPerTrigger", limit)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

@@ -40,5 +40,5 @@ def short_name(name: Column, prefixes: Sequence[str]) -> Column:
 
 def normalize_domain(domain: Column | str) -> Column:
     """A CRM account's address with a scheme and no trailing slash; null if nothing is there."""
-    address = empty_to_null(F.rtrim(strip(domain), F.lit("/")))
+    address = empty_to_null(F.regexp_replace(strip(domain), r"/+\z", ""))
     return F.regexp_replace(address, r"(?i)\A(?!https?://)", "https://")

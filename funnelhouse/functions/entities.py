@@ -13,15 +13,18 @@ from itertools import groupby
 from funnelhouse.functions.binding import let_sql
 
 
-def _constant(table: dict, data_type: str) -> str:
-    literal = json.dumps(table, separators=(",", ":")).replace("'", r"\u0027")
-    return f"from_json(r'{literal}', '{data_type}')"
+def _constant(table: dict) -> str:
+    literal = json.dumps(table, ensure_ascii=False).replace("'", r"\u0027")
+    return f"from_json(r'{literal}', 'map<string, string>')"
 
 
-# Spark searches a map from its start, so the names are filed by their first letter.
+# A large map is slow to search and to send to tasks. So there is one entry per first letter, which
+# lists its entities as ' name=text'. No entity's text holds a plain space.
 _NAMED = _constant(
-    {letter: dict(names) for letter, names in groupby(sorted(html5.items()), lambda e: e[0][0])},
-    "map<string, map<string, string>>",
+    {
+        letter: "".join(f" {name}={html5[name]}" for name in names)
+        for letter, names in groupby(sorted(html5), key=lambda name: name[0])
+    }
 )
 _NEED_NO_SEMICOLON = "|".join(sorted((n for n in html5 if n[-1] != ";"), key=len, reverse=True))
 
@@ -32,7 +35,7 @@ _RESERVED_CODES = [
     *range(0xFDD0, 0xFDF0),
     *(plane * 0x10000 + last for plane in range(17) for last in (0xFFFE, 0xFFFF)),
 ]
-_RESERVED = _constant({c: html.unescape(f"&#{c};") for c in _RESERVED_CODES}, "map<string, string>")
+_RESERVED = _constant({code: html.unescape(f"&#{code};") for code in _RESERVED_CODES})
 _NUMERIC = "^&#(?:[0-9]+|[xX][0-9a-fA-F]+);?"
 
 # Eight decimal or seven hexadecimal digits are already beyond Unicode; more would overflow.
@@ -56,7 +59,7 @@ _DECODED_NAME = f"""aggregate(
     ),
     string(NULL),
     (decoded, name) -> coalesce(decoded, concat(
-        try_element_at(try_element_at({_NAMED}, substr(name, 1, 1)), name),
+        get(regexp_extract_all({_NAMED}[substr(name, 1, 1)], concat(' ', name, '=([^ ]+)')), 0),
         substr(piece, length(name) + 2)
     )),
     decoded -> coalesce(decoded, piece)

@@ -1,4 +1,4 @@
-"""How the models are judged: they learn from earlier leads and are scored on later ones."""
+"""How the models are tested: they learn from earlier leads and are scored on later ones."""
 
 from dataclasses import dataclass
 from datetime import datetime

@@ -93,7 +93,7 @@ def inspect_files(lines: DataFrame, context: DataFrame, *kinds: CsvKind) -> Data
     # The load time only fills blanks, so any time will do for telling whether a row is valid.
     is_valid = _by_kind(lambda kind: kind.typed(F.col("staged_at"))["is_valid"], kinds)
     # Ids are compared as digits, so that one too large for a bigint still counts as foreign.
-    named_id = F.ltrim(whole_match("client_id", r"\+?[0-9]++"), F.lit("+0"))
+    named_id = F.regexp_replace(whole_match("client_id", r"\+?[0-9]++"), "^[+0]+", "")
     tallies = lines.groupBy(
         *FILE_COLUMNS,
         empty_to_null(named_id).alias("named_id"),

@@ -21,7 +21,7 @@ _STAMPS_ONLY = "struct<client_id variant, client_slug variant>"
 
 def check_json_tenants(files: DataFrame, context: DataFrame) -> DataFrame:
     """Per file, how many records it has, how many of them name another tenant, and a verdict."""
-    return _judged(files, context, _STAMPS_ONLY).select(*FINDINGS)
+    return _checked(files, context, _STAMPS_ONLY).select(*FINDINGS)
 
 
 def stamp_records(files: DataFrame, context: DataFrame) -> DataFrame:
@@ -48,14 +48,14 @@ def file_findings(records: DataFrame) -> DataFrame:
 
 def _records(files: DataFrame, context: DataFrame, record_type: str) -> DataFrame:
     return (
-        _judged(files, context, record_type)
+        _checked(files, context, record_type)
         .selectExpr("*", "posexplode_outer(if(verdict = 'ok', records, NULL)) AS (place, record)")
         .withColumns({"client_slug": F.col("target_slug"), "ordinal": F.expr("place + 1")})
         .select(*_PLACED, "record")
     )
 
 
-def _judged(files: DataFrame, context: DataFrame, record_type: str) -> DataFrame:
+def _checked(files: DataFrame, context: DataFrame, record_type: str) -> DataFrame:
     def is_foreign(record: Column) -> Column:
         target = F.col("client_id"), F.col("target_slug")
         return is_foreign_stamp(record["client_id"], record["client_slug"], *target)

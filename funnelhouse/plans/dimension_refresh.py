@@ -10,8 +10,8 @@ from funnelhouse.sources.dictionaries import (
     accepted_entries,
     flatten_loss_reasons,
     flatten_statuses,
-    judge_snapshots,
     latest_responses,
+    snapshot_findings,
 )
 from funnelhouse.sources.tables import TenantTable
 
@@ -50,4 +50,4 @@ def _checked(entries: DataFrame) -> DataFrame:
 
 def _replace(table: TenantTable, entries: DataFrame) -> DataFrame:
     table.replace_tenants(accepted_entries(entries))
-    return judge_snapshots(entries)
+    return snapshot_findings(entries)

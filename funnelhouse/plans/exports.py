@@ -19,8 +19,8 @@ from funnelhouse.sources.dictionaries import (
     accepted_entries,
     flatten_loss_reasons,
     flatten_statuses,
-    judge_snapshots,
     latest_responses,
+    snapshot_findings,
 )
 from funnelhouse.sources.lead_pages import unpack_pages
 
@@ -100,4 +100,4 @@ def _export_dictionary(entries: DataFrame, schema: Schema, folder: str) -> DataF
     entries = materialize(entries)
     accepted = accepted_entries(entries).select(*schema)
     write_tenant_csv(on_all_cores(accepted, "client_id"), folder)
-    return judge_snapshots(entries)
+    return snapshot_findings(entries)

@@ -1,5 +1,7 @@
 """Audits of the stored data and of the loads that feed it."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelhouse.analytics import operations, quality
@@ -40,12 +42,12 @@ def attribution_rule_audit(spark: SparkSession, folder: str) -> DataFrame:
     return quality.attribution_audit(spread(Snapshot(spark, folder)["raw_leads"], "record_id"))
 
 
-def changes_behind_cursor(spark: SparkSession, folder: str) -> DataFrame:
+def changes_behind_cursor(spark: SparkSession, folder: str, at: datetime = LOAD_TIME) -> DataFrame:
     """The tenants whose overlap is too short for their pending changes, and what it should be."""
     tables = Snapshot(spark, folder)
     bounds = sync_bounds(read_context(tables), tables["sync_state"])
     feed, log = tables["raw_leads"], tables["lead_facts"]
-    return operations.changes_behind_cursor(feed, log, bounds, until=LOAD_TIME)
+    return operations.changes_behind_cursor(feed, log, bounds, until=at)
 
 
 def page_chain_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The daily report and its parts, for yesterday and every other day with activity."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,10 +15,10 @@ from funnelhouse.sources.snapshot import Snapshot
 _DAYS = days.ReportDays(REPORT_TIME, with_history=True)
 
 
-def leads_of_local_day(spark: SparkSession, folder: str) -> DataFrame:
+def leads_of_local_day(spark: SparkSession, folder: str, at: datetime = REPORT_TIME) -> DataFrame:
     """The leads created or closed yesterday in their tenant's own zone."""
     tenants = Snapshot(spark, folder)["tenants"]
-    return days.leads_of_local_day(read_current(spark, folder), tenants, REPORT_TIME)
+    return days.leads_of_local_day(read_current(spark, folder), tenants, at)
 
 
 def label_lost_leads(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,10 +72,10 @@ def daily_report_text(spark: SparkSession, folder: str) -> DataFrame:
     return write_reports(leads, funnels, reasons, _DAYS, scratch_folder(spark, "reports"))
 
 
-def morning_reports(spark: SparkSession, folder: str) -> DataFrame:
+def morning_reports(spark: SparkSession, folder: str, at: datetime = REPORT_TIME) -> DataFrame:
     """The one report that each tenant is sent: yesterday's, by the clock of its own zone."""
     tables, leads = Snapshot(spark, folder), read_current(spark, folder)
-    yesterday = days.ReportDays(REPORT_TIME, zone=tables["tenants"])
+    yesterday = days.ReportDays(at, zone=tables["tenants"])
     return text.daily_reports(leads, tables["report_funnels"], tables["loss_reason_dim"], yesterday)
 
 

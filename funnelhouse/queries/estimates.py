@@ -1,7 +1,7 @@
-"""The models, trained on the snapshot's earlier leads and applied to its later ones."""
+"""The models, which learn from the leads created before `at` and are applied to the later ones."""
 
 import logging
-from datetime import UTC, date, datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,32 +17,38 @@ from funnelhouse.sources.snapshot import Snapshot
 log = logging.getLogger(__name__)
 
 TRAINING_CUTOFF = datetime(2023, 12, 18, tzinfo=UTC)
-FIRST_FORECAST_DAY = date(2024, 1, 9)
+FORECAST_START = datetime(2024, 1, 9, tzinfo=UTC)
 
 
-def predict_lead_win(spark: SparkSession, folder: str) -> DataFrame:
+def predict_lead_win(spark: SparkSession, folder: str, at: datetime = TRAINING_CUTOFF) -> DataFrame:
     """The chance of a win for each recent lead."""
-    return _reported(predict_wins(read_log(spark, folder), TRAINING_CUTOFF), "wins")
+    return _reported(predict_wins(read_log(spark, folder), at), "wins")
 
 
-def estimate_missing_budgets(spark: SparkSession, folder: str) -> DataFrame:
+def estimate_missing_budgets(
+    spark: SparkSession, folder: str, at: datetime = TRAINING_CUTOFF
+) -> DataFrame:
     """A likely budget for each lead without one, and for each recent lead as a test."""
-    return _reported(estimate_budgets(read_current(spark, folder), TRAINING_CUTOFF), "budgets")
+    return _reported(estimate_budgets(read_current(spark, folder), at), "budgets")
 
 
-def infer_missing_sources(spark: SparkSession, folder: str) -> DataFrame:
+def infer_missing_sources(
+    spark: SparkSession, folder: str, at: datetime = TRAINING_CUTOFF
+) -> DataFrame:
     """A likely source for each lead without one, and for each recent lead as a test."""
-    return _reported(infer_sources(read_current(spark, folder), TRAINING_CUTOFF), "sources")
+    return _reported(infer_sources(read_current(spark, folder), at), "sources")
 
 
-def forecast_daily_inbound(spark: SparkSession, folder: str) -> DataFrame:
-    """Forecast and actual enquiries of the snapshot's last full week."""
-    return forecast_inbound(read_current(spark, folder), FIRST_FORECAST_DAY)
+def forecast_daily_inbound(
+    spark: SparkSession, folder: str, at: datetime = FORECAST_START
+) -> DataFrame:
+    """Forecast and actual enquiries of the week that starts on the date of `at`."""
+    return forecast_inbound(read_current(spark, folder), at.date())
 
 
-def segment_buyers(spark: SparkSession, folder: str) -> DataFrame:
+def segment_buyers(spark: SparkSession, folder: str, at: datetime = REPORT_TIME) -> DataFrame:
     """Every buyer, in one of four segments."""
-    return buyers.segment_buyers(read_current(spark, folder), REPORT_TIME)
+    return buyers.segment_buyers(read_current(spark, folder), at)
 
 
 def status_win_probability(spark: SparkSession, folder: str) -> DataFrame:

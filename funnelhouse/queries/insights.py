@@ -1,5 +1,7 @@
 """Analyses of funnels, sales, demand and customers."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelhouse.analytics import contacts, demand, funnel, sales
@@ -32,9 +34,9 @@ def reopened_leads(spark: SparkSession, folder: str) -> DataFrame:
     return funnel.reopened_leads(read_log(spark, folder))
 
 
-def stale_open_leads(spark: SparkSession, folder: str) -> DataFrame:
+def stale_open_leads(spark: SparkSession, folder: str, at: datetime = REPORT_TIME) -> DataFrame:
     """Each manager's ten most valuable leads that have been idle for two weeks."""
-    return sales.stale_open_leads(read_current(spark, folder), REPORT_TIME)
+    return sales.stale_open_leads(read_current(spark, folder), at)
 
 
 def manager_leaderboard(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,9 +37,9 @@ def lead_history_intervals(spark: SparkSession, folder: str) -> DataFrame:
     return maintenance.publish(intervals, scratch_folder(spark, "lead-history"))
 
 
-def leads_as_known_at(spark: SparkSession, folder: str) -> DataFrame:
-    """The leads as the warehouse knew them at the turn of the year."""
-    return versions.leads_as_known_at(read_log(spark, folder), AUDIT_TIME)
+def leads_as_known_at(spark: SparkSession, folder: str, at: datetime = AUDIT_TIME) -> DataFrame:
+    """The leads as the warehouse knew them at an earlier moment."""
+    return versions.leads_as_known_at(read_log(spark, folder), at)
 
 
 def publish_lead_mart(spark: SparkSession, folder: str) -> DataFrame:

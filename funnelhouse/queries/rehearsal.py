@@ -13,7 +13,7 @@ from funnelhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# The clock is fixed so that results can be repeated. The jobs themselves take any time.
+# The default clock is fixed, so that results can be repeated.
 REPORT_TIME = datetime(2024, 1, 16, 6, tzinfo=UTC)
 LOAD_TIME = datetime(2024, 3, 1, tzinfo=UTC)
 
@@ -36,7 +36,7 @@ def read_context(tables: Snapshot) -> DataFrame:
 def working_copy(tables: Snapshot, *names: str) -> Warehouse:
     """A new warehouse in scratch space that starts with copies of the named tables."""
     warehouse = Warehouse(tables.spark, scratch_folder(tables.spark, "warehouse"))
-    warehouse.seed(tables, names)
+    warehouse.seed({name: tables[name] for name in names})
     return warehouse
 
 

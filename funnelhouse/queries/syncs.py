@@ -1,5 +1,7 @@
 """The registry, the cursors, and the loads from landed API responses."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,10 +39,10 @@ def sync_bounds(spark: SparkSession, folder: str) -> DataFrame:
     return bounds.select("client_id", "mode", "watermark_updated_at", "since")
 
 
-def changed_leads_feed(spark: SparkSession, folder: str) -> DataFrame:
+def changed_leads_feed(spark: SparkSession, folder: str, at: datetime = LOAD_TIME) -> DataFrame:
     """Each tenant's raw leads that changed since its cursor, numbered in update order."""
     tables = Snapshot(spark, folder)
-    return cursors.changed_leads(tables["raw_leads"], _bounds(tables), until=LOAD_TIME)
+    return cursors.changed_leads(tables["raw_leads"], _bounds(tables), until=at)
 
 
 def parse_since_bounds(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,11 +58,11 @@ def apply_sync_runs(spark: SparkSession, folder: str) -> DataFrame:
     return state.read()
 
 
-def preview_lead_sync(spark: SparkSession, folder: str) -> DataFrame:
+def preview_lead_sync(spark: SparkSession, folder: str, at: datetime = LOAD_TIME) -> DataFrame:
     """Each tenant's row counts, outcome and error in the next sync, without loading anything."""
     tables = Snapshot(spark, folder)
     state, pages = tables["sync_state"], tables["lead_pages"]
-    return prepare_batches(state, pages, read_context(tables), _INCREMENTAL).outcomes
+    return prepare_batches(state, pages, read_context(tables), SyncOptions(at)).outcomes
 
 
 def sync_leads_full(spark: SparkSession, folder: str) -> DataFrame:

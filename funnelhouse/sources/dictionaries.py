@@ -87,7 +87,7 @@ def flatten_loss_reasons(latest: DataFrame) -> DataFrame:
     )
 
 
-def judge_snapshots(entries: DataFrame) -> DataFrame:
+def snapshot_findings(entries: DataFrame) -> DataFrame:
     """Per tenant, its `row_cnt` and the `problem` for which its snapshot is refused, if any."""
     row_cnt = F.count_if("is_entry")
     problem = F.coalesce(F.min("problem"), F.when(row_cnt == 0, "empty_dictionary"))

@@ -3,31 +3,29 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
 
+from funnelhouse.distributed.folders import exists, file_stream
 from funnelhouse.schemas import TABLES, ddl
-
-_BATCH_BYTES_PER_CORE = 512 * 1024**2
-
-
-def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A reader that works off a backlog in bounded batches, so that a restart repeats little."""
-    limit = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.option("maxBytesPerTrigger", limit)
+from funnelhouse.sources.warehouse import STORED_TABLES, Warehouse
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A read-only folder that holds each table as `<name>.parquet`, a file or a folder."""
+    """A read-only folder that holds each table as `<name>.parquet`, a file or a folder.
+
+    Where the folder is also the root of a warehouse, its live tables take the place of their dumps.
+    """
 
     spark: SparkSession
     folder: str
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name in STORED_TABLES and exists(self.spark, f"{self.folder}/{name}"):
+            return Warehouse(self.spark, self.folder).table(name).read()
         return self.spark.read.schema(ddl(TABLES[name])).parquet(f"{self.folder}/{name}.parquet")
 
     def stream(self, name: str) -> DataFrame:
-        """The table as a stream of its files, present and future."""
+        """The files of `<name>.parquet`, present and future, as a stream."""
         reader = file_stream(self.spark).schema(ddl(TABLES[name]))
         # A file stream refuses the path of a single file, but not a pattern that matches it.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelhouse.distributed.folders import is_committed, list_folder
+from funnelhouse.distributed.folders import file_stream, is_committed, list_folder
 from funnelhouse.distributed.shuffles import look_up, newest
 from funnelhouse.schemas import FACT_LOG, LEAD_FACT, LEAD_KEY, Schema, ddl
 
@@ -45,6 +45,11 @@ class TenantTable:
             rows = rows.where(F.col("client_id") == tenant)
         return rows.drop(self._shard_column)
 
+    def stream(self) -> DataFrame:
+        """The rows as they are written. Those of a rewritten shard come again."""
+        reader = file_stream(self.spark).schema(ddl(self.schema))
+        return reader.parquet(self.path, recursiveFileLookup=True)
+
     def append(self, rows: DataFrame) -> None:
         """Add rows, deleting nothing."""
         self._write(self._by_shard(self._with_shard(rows)), "append")

@@ -1,36 +1,41 @@
 """The four tables that the load jobs maintain."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 
 from funnelhouse.distributed.folders import require_empty
 from funnelhouse.schemas import LOSS_REASON_DIM, STATUS_DIM, SYNC_KEY, SYNC_STATE
-from funnelhouse.sources.snapshot import Snapshot
 from funnelhouse.sources.tables import DEFAULT_SHARDS, FactLog, KeyedTable, TenantTable
 
 STORED_TABLES = ("lead_facts", "status_dim", "loss_reason_dim", "sync_state")
 
 
 class Warehouse:
-    """The tables under one root folder. A table that was never written reads as empty."""
+    """The tables under one root folder. A table that was never written reads as empty.
+
+    `shards` applies to a fact log that does not exist yet. The dimensions are far smaller and get
+    the default number.
+    """
 
     def __init__(self, spark: SparkSession, root: str, shards: int = DEFAULT_SHARDS):
-        self.spark = spark
         self.root = root
         self.lead_facts = FactLog(spark, f"{root}/lead_facts", shards)
-        self.status_dim = TenantTable(spark, f"{root}/status_dim", STATUS_DIM, shards)
-        self.loss_reason_dim = TenantTable(
-            spark, f"{root}/loss_reason_dim", LOSS_REASON_DIM, shards
-        )
+        self.status_dim = TenantTable(spark, f"{root}/status_dim", STATUS_DIM)
+        self.loss_reason_dim = TenantTable(spark, f"{root}/loss_reason_dim", LOSS_REASON_DIM)
         self.sync_state = KeyedTable(spark, f"{root}/sync_state", SYNC_STATE, SYNC_KEY)
 
-    def seed(self, snapshot: Snapshot, names: tuple[str, ...] = STORED_TABLES) -> None:
-        """Fill a new warehouse with copies of a snapshot's tables."""
-        require_empty(self.spark, self.root)
-        writers = {
-            "lead_facts": self.lead_facts.append,
-            "status_dim": self.status_dim.append,
-            "loss_reason_dim": self.loss_reason_dim.append,
-            "sync_state": self.sync_state.upsert,
-        }
-        for name in names:
-            writers[name](snapshot[name])
+    def table(self, name: str) -> TenantTable | KeyedTable:
+        """One of the `STORED_TABLES` by name."""
+        return getattr(self, name)
+
+    def seed(self, dumps: Mapping[str, DataFrame]) -> None:
+        """Create tables, given by name, from copies of existing rows."""
+        for name in dumps:
+            require_empty(self.table(name).spark, self.table(name).path)
+        for name, rows in dumps.items():
+            table = self.table(name)
+            if isinstance(table, KeyedTable):
+                table.upsert(rows)
+            else:
+                table.append(rows)

@@ -12,6 +12,7 @@ from funnelhouse.schemas import LEAD_FACT
 from funnelhouse.sources.snapshot import Snapshot
 from funnelhouse.sources.tables import FactLog
 from funnelhouse.sources.warehouse import Warehouse
+from funnelhouse.streaming.totals import DailySales
 from tests.support import lead_model
 from tests.support.tables import (
     assert_same_rows,
@@ -188,6 +189,21 @@ def test_exporting_one_tenants_recent_leads(site, tmp_path):
     assert (record["id"], record["_embedded"]) == (2, {"tags": [{"name": "vip"}]})
 
 
+def test_queries_and_streams_see_the_live_tables(spark, site, tmp_path):
+    site.land(1, 1, lead(1, 0, status_id=142, price=900, closed_at=int(NOON.timestamp())))
+    one_folder = f"--data {site.data} --warehouse {site.data}"
+    assert run(f"refresh leads {one_folder} --pages {site.pages} --tenant alpha") == 0
+
+    query = f"query leads_of_local_day --data {site.data} --at 2024-03-01 --out {tmp_path}/out"
+    assert run(query) == 0
+    assert column_by(spark.read.parquet(f"{tmp_path}/out"), "basis", "lead_id") == {
+        "created": 1,
+        "closed": 1,
+    }
+    assert run(f"stream daily-sales {one_folder}") == 0
+    assert column_by(DailySales(spark, site.data).read(), "day", "won_sum") == {NOON.date(): 900}
+
+
 def test_streaming_page_files_loads_a_late_tenants_old_leads(site):
     line = f"stream pages {site.places} --pages {site.pages}"
     site.land(1, 1, lead(1, 0))
@@ -214,6 +230,6 @@ def test_streaming_page_files_loads_a_late_tenants_old_leads(site):
 def test_other_commands_write_their_output(spark, awkward, tmp_path, command, status):
     warehouse, out = tmp_path / "warehouse", tmp_path / "out"
     places = f"--data {awkward} --warehouse {warehouse}"
-    Warehouse(spark, str(warehouse)).seed(Snapshot(spark, awkward), ("lead_facts",))
+    Warehouse(spark, str(warehouse)).seed({"lead_facts": Snapshot(spark, awkward)["lead_facts"]})
     assert run(command.format(places=places, data=awkward, warehouse=warehouse, out=out)) == status
     assert any(file.stat().st_size for file in out.rglob("part-*"))

@@ -168,7 +168,7 @@ def test_models_do_not_peek_at_later_answers(spark, sample, model, read, target,
 
 def test_forecast_beats_repeating_last_week(spark, sample, leads):
     counts = Counter((r["client_id"], local_day(r["created_at"])) for r in leads if r["created_at"])
-    week = [estimates.FIRST_FORECAST_DAY + timedelta(days=n) for n in range(7)]
+    week = [estimates.FORECAST_START.date() + timedelta(days=n) for n in range(7)]
     tenants = {client_id for client_id, day in counts if day < week[0]}
     found = estimates.forecast_daily_inbound(spark, sample).collect()
     assert sorted(row[:3] for row in found) == sorted(
