@@ -1,6 +1,6 @@
 """Gaps in the data that distort reports without making anything fail."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelhouse.distributed.shuffles import look_up
@@ -98,25 +98,23 @@ def attribution_audit(raw_leads: DataFrame, rules: LeadRules = DEFAULT_RULES) ->
 
 def custom_field_census(raw_leads: DataFrame) -> DataFrame:
     """Which custom fields each tenant uses and how well they are filled."""
-
-    def label(field: Column) -> Column:
-        return F.struct(field["code"].alias("field_code"), field["name"].alias("field_name"))
-
-    def with_all_values(wanted: Column) -> Column:
-        alike = F.filter("fields", lambda field: label(field) == wanted)
-        return wanted.withField("values", F.flatten(alike["values"]))
-
-    # Merging a record's repeated fields here spares the aggregate a distinct count of records.
-    merged = F.transform(F.array_distinct(F.transform("fields", label)), with_all_values)
+    # Sorting puts a record's repeats of a field together, filled ones first. Counting only the
+    # first of them spares the aggregate two distinct counts of records.
+    marked = """inline(transform(fields, (field, i) -> struct(
+        field.code AS field_code,
+        field.name AS field_name,
+        field.values AS values,
+        i = 0 OR field.code != fields[i - 1].code OR field.name != fields[i - 1].name AS is_first
+    )))"""
     field_key = ["client_id", "field_code", "field_name"]
     return (
-        raw_leads.select("client_id", cleaned_fields().alias("fields"))
-        .select("client_id", F.inline(merged))
-        .selectExpr(*field_key, "posexplode_outer(values) AS (place, value)")
+        raw_leads.select("client_id", F.sort_array(cleaned_fields(), asc=False).alias("fields"))
+        .selectExpr("client_id", marked)
+        .selectExpr(*field_key, "is_first", "posexplode_outer(values) AS (place, value)")
         .groupBy(*field_key)
         .agg(
-            F.expr("count_if(coalesce(place, 0) = 0) AS record_cnt"),
-            F.expr("count_if(place = 0) AS filled_cnt"),
+            F.expr("count_if(is_first AND coalesce(place, 0) = 0) AS record_cnt"),
+            F.expr("count_if(is_first AND place = 0) AS filled_cnt"),
             F.expr("count(DISTINCT value) AS distinct_value_cnt"),
             F.expr("coalesce(max(length(value)), 0) AS max_length"),
         )

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from funnelhouse.session import set_default
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks that the session gives a shuffle."""
@@ -50,4 +52,6 @@ def look_up(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "left
     execution splits the hot keys, but only if both sides come straight from a shuffle. Rebalancing
     makes sure of that when the table is itself an aggregate over the same keys.
     """
+    # Without this, Spark leaves a hot key whole if a later step can reuse the join's partitioning.
+    set_default(rows.sparkSession, "spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
     return rows.join(table.hint("rebalance"), keys, how)

@@ -43,6 +43,7 @@ _CODE = """int(coalesce(
     conv(regexp_extract(piece, '^&#[xX]0*([0-9a-fA-F]{1,7})'), 16, 10),
     regexp_extract(piece, '^&#0*([0-9]{1,8})')
 ))"""
+# The decoder swallows a leading byte order mark, so it is given one that is not the character.
 _CHARACTER = f"""coalesce(
     if(code > {0x10FFFF} OR (code >= {0xD800} AND code <= {0xDFFF}), '\\uFFFD', NULL),
     try_element_at({_RESERVED}, string(code)),

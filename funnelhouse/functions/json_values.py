@@ -10,6 +10,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.binding import let
+from funnelhouse.session import set_default
 
 # Declared as text, any JSON value would fit. Only strings fit this type, which then casts to text.
 STRINGS_ONLY = "binary"
@@ -22,7 +23,7 @@ _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 
 def allow_repeated_keys(spark: SparkSession) -> None:
     """Let the last of an object's repeated keys win, where Spark would reject the document."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    set_default(spark, "spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def parse_as(text: Column, data_type: str) -> Column:

@@ -30,7 +30,7 @@ def attribute_sources(leads: DataFrame, rules: LeadRules) -> DataFrame:
     1. an Instagram tag (source only);
     2. the web site's domain in the name, tags, UTM marks or source field;
     3. a name that speaks of a call;
-    4. a name that is only a deal number, which staff enter at the counter (source only);
+    4. a name that is only a deal number, as on leads entered by hand (source only);
     5. the source field, lower-cased, with telephony providers rewritten to a call.
 
     A name of kind 3 or 4 overrules the source field altogether, even as evidence for 2. For audits,

@@ -6,8 +6,6 @@ RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     # The default encoding has no statistics, so time ranges could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Split a hot join key even when a later step has to shuffle again because of it.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams keep an entry per lead for good, which is more than fits on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -26,6 +24,11 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     }
     spark = SparkSession.builder.appName("funnelhouse").config(map=startup).getOrCreate()
     for name, value in RECOMMENDED.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+        set_default(spark, name, value)
     return spark
+
+
+def set_default(spark: SparkSession, name: str, value: str) -> None:
+    """Set a session option unless somebody already has."""
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, value)

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelhouse.distributed.folders import exists, file_stream
+from funnelhouse.distributed.folders import file_stream
 from funnelhouse.schemas import TABLES, ddl
 from funnelhouse.sources.warehouse import STORED_TABLES, Warehouse
 
@@ -20,8 +20,9 @@ class Snapshot:
     folder: str
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name in STORED_TABLES and exists(self.spark, f"{self.folder}/{name}"):
-            return Warehouse(self.spark, self.folder).table(name).read()
+        live = Warehouse(self.spark, self.folder)
+        if name in STORED_TABLES and live.table(name).is_created():
+            return live.table(name).read()
         return self.spark.read.schema(ddl(TABLES[name])).parquet(f"{self.folder}/{name}.parquet")
 
     def stream(self, name: str) -> DataFrame:

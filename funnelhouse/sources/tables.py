@@ -36,6 +36,10 @@ class TenantTable:
         self.schema = schema
         self._shards_if_new = shards
 
+    def is_created(self) -> bool:
+        """Whether any row was ever written."""
+        return any(name.startswith("shard_of_") for name in list_folder(self.spark, self.path))
+
     def read(self, client_id: int | None = None) -> DataFrame:
         """All rows, or those of one tenant, for which only its shard is opened."""
         rows = self._stored()
@@ -177,6 +181,10 @@ class KeyedTable:
     keys: list[str]
     full_copy_every: int = 50
 
+    def is_created(self) -> bool:
+        """Whether anything was ever upserted."""
+        return bool(self._numbered("changes"))
+
     def upsert(self, rows: DataFrame, revision: int | None = None) -> int:
         """Insert or replace rows, at most one per key, and return their revision."""
         if revision is None:

@@ -30,7 +30,7 @@ class PageLoader(StreamJob):
     or with the time of their batch.
     """
 
-    name = "page_loader"
+    name = "refused_pages"
 
     def __init__(
         self,
@@ -42,7 +42,7 @@ class PageLoader(StreamJob):
     ):
         super().__init__(spark, folder)
         self.log = FactLog(spark, Warehouse(spark, folder).lead_facts.path, provenance=_ARRIVAL)
-        self._refused = f"{folder}/refused_pages"
+        self._refused = f"{folder}/{self.name}"
         self._registry = registry
         self._loaded_at = loaded_at
         self._rules = rules

@@ -69,7 +69,7 @@ class DistinctChanges(StreamJob):
 class SyncState(StreamJob):
     """Keeps the sync state from run outcomes. A run logged late never undoes a newer one."""
 
-    name = "sync_state"
+    name = "applied_runs"
 
     @property
     def table(self) -> KeyedTable:

@@ -72,8 +72,8 @@ def test_a_lookup_is_broadcast_or_has_its_hot_key_split(spark, configure, plan_o
     )
     rows = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", "uuid() AS text")
     table = spark.range(60_000).groupBy(F.expr("id DIV 2 AS key")).count()
-    joined = look_up(rows, table, ["key"])
-    assert len(joined.collect()) == 60_000
+    joined = look_up(rows, table, ["key"]).groupBy("key").agg(F.max("text"), F.sum("count"))
+    assert len(joined.collect()) == 40_001
     assert strategy in plan_of(joined)
 
 

@@ -105,3 +105,9 @@ def test_page_loader_appends_each_lead_once(spark, replay, awkward, tmp_path):
     assert finished.log.read().groupBy("page_id", "ordinal").count().where("count > 1").isEmpty()
     causes = column_by(finished.refused_pages(), "client_id", "cause")
     assert causes == {11: "foreign_stamp", 12: "broken"}
+
+
+def test_a_stream_without_its_checkpoint_refuses_its_old_table(spark, awkward, tmp_path):
+    (tmp_path / "daily_sales/changes/revision=0").mkdir(parents=True)
+    with pytest.raises(ValueError, match="not empty"):
+        DailySales(spark, str(tmp_path)).start(Snapshot(spark, awkward).stream("lead_facts"))
