@@ -52,6 +52,14 @@ def look_up(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "left
     execution splits the hot keys, but only if both sides come straight from a shuffle. Rebalancing
     makes sure of that when the table is itself an aggregate over the same keys.
     """
+    if _fits_broadcast(table):
+        return rows.join(table, keys, how)
     # Without this, Spark leaves a hot key whole if a later step can reuse the join's partitioning.
     set_default(rows.sparkSession, "spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
     return rows.join(table.hint("rebalance"), keys, how)
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    """The planner's own size check, which PySpark does not expose."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit

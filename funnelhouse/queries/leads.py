@@ -21,7 +21,7 @@ from funnelhouse.queries.rehearsal import (
 )
 from funnelhouse.schemas import LEAD_KEY
 from funnelhouse.sources.snapshot import Snapshot
-from funnelhouse.sources.tables import FactLog
+from funnelhouse.sources.tables import DEFAULT_SHARDS, FactLog
 
 AUDIT_TIME = datetime(2024, 1, 1, tzinfo=UTC)
 
@@ -72,7 +72,7 @@ def compact_lead_facts(spark: SparkSession, folder: str) -> DataFrame:
 def reload_tenant_leads(spark: SparkSession, folder: str) -> DataFrame:
     """What each tenant has stored after a full reload from the change feed."""
     tables = Snapshot(spark, folder)
-    table = working_copy(tables, "lead_facts").lead_facts
+    table = working_copy(tables, "lead_facts", shards=DEFAULT_SHARDS).lead_facts
     reloaded = maintenance.reload_leads(table, tables["raw_leads"], read_context(tables), LOAD_TIME)
     tenants = _log_summary(table).join(reloaded, "client_id", "left")
     return tenants.selectExpr(

@@ -33,9 +33,12 @@ def read_context(tables: Snapshot) -> DataFrame:
     return tenant_context(tables["tenants"], tables["integrations"])
 
 
-def working_copy(tables: Snapshot, *names: str) -> Warehouse:
-    """A new warehouse in scratch space that starts with copies of the named tables."""
-    warehouse = Warehouse(tables.spark, scratch_folder(tables.spark, "warehouse"))
+def working_copy(tables: Snapshot, *names: str, shards: int = 1) -> Warehouse:
+    """A new warehouse in scratch space that starts with copies of the named tables.
+
+    A fact log that is only appended to needs no shards, and is then copied without a shuffle.
+    """
+    warehouse = Warehouse(tables.spark, scratch_folder(tables.spark, "warehouse"), shards)
     warehouse.seed({name: tables[name] for name in names})
     return warehouse
 

@@ -20,6 +20,8 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
         "spark.ui.enabled": "false",
         # Recording a call site for every column operator triples the time to build a plan.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # One sync generates more classes than the default cache holds.
+        "spark.sql.codegen.cache.maxEntries": "1000",
         **(settings or {}),
     }
     spark = SparkSession.builder.appName("funnelhouse").config(map=startup).getOrCreate()

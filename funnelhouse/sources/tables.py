@@ -25,7 +25,8 @@ class TenantTable:
 
     A folder per tenant would add a tiny file for every tenant on every load. Tenants are therefore
     hashed into a fixed number of partitions, `shard_of_<n>=<k>`, and sorted within files. An
-    existing table keeps the number of shards that it was created with.
+    existing table keeps the number of shards that it was created with. A table of one shard takes
+    rows as they come, with no shuffle or sort.
     """
 
     def __init__(
@@ -99,12 +100,16 @@ class TenantTable:
         return self.spark.read.schema(ddl(schema)).parquet(self.path)
 
     def _shard_of(self, client_id: Column) -> Column:
+        if self._shards == 1:
+            return F.lit(0)
         return F.pmod(F.xxhash64(client_id.cast("bigint")), self._shards).cast("int")
 
     def _with_shard(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self._shard_column, self._shard_of(F.col("client_id")))
 
     def _by_shard(self, rows: DataFrame) -> DataFrame:
+        if self._shards == 1:
+            return rows
         # Rebalancing merges small shards into one task and splits the shard of a large tenant.
         balanced = rows.hint("rebalance", self._shard_column)
         return balanced.sortWithinPartitions(self._shard_column, "client_id")

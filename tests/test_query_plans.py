@@ -9,7 +9,7 @@ from funnelhouse.distributed.folders import materialize
 from funnelhouse.distributed.ordered import GROUP_ROWS_SETTING, OrderedGroups, position
 from funnelhouse.distributed.shuffles import look_up
 from funnelhouse.operators.facts import build_lead_facts
-from funnelhouse.queries import daily
+from funnelhouse.queries import daily, syncs
 from funnelhouse.queries.rehearsal import LOAD_TIME, REPORT_TIME, read_current
 from funnelhouse.reports.days import ReportDays
 from funnelhouse.sources.lead_pages import unpack_pages
@@ -85,3 +85,18 @@ def test_a_hot_group_is_cut_into_small_slices(spark, configure):
     numbered = groups.annotate(place=position()).rows()
     assert numbered.count() == 30_000
     assert numbered.where("key IS NULL AND place = id / 3 + 1").count() == 10_000
+
+
+def test_a_table_of_unknown_size_is_not_taken_for_small(spark, plan_of):
+    unmeasured = spark.createDataFrame([(1,)], "id bigint")
+    assert "REBALANCE" in plan_of(look_up(spark.range(10**12), unmeasured, ["id"]))
+    assert "REBALANCE" not in plan_of(look_up(spark.range(10**12), spark.range(5), ["id"]))
+
+
+def test_sliced_ranks_are_the_same_after_shuffle_output_is_lost(spark, awkward, configure):
+    configure({GROUP_ROWS_SETTING: "5"})
+    ranked = syncs.changed_leads_feed(spark, awkward)
+    before = sorted(ranked.collect())
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(ranked.collect()) == before
