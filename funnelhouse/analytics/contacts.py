@@ -15,7 +15,7 @@ from funnelhouse.distributed.ordered import OrderedGroups, position, previous, r
 from funnelhouse.distributed.shuffles import look_up
 from funnelhouse.functions.deals import as_total, budget, is_won
 from funnelhouse.functions.text import folded
-from funnelhouse.functions.times import SECOND, elapsed, in_micros, local_date
+from funnelhouse.functions.times import SECOND, in_micros, local_date, whole_elapsed
 from funnelhouse.schemas import LEAD_KEY
 from funnelhouse.settings import WON
 
@@ -45,7 +45,7 @@ def repeat_enquiries(leads: DataFrame) -> DataFrame:
         *LEAD_KEY,
         F.col("before.lead_id").alias("previous_lead_id"),
         "enquiry_no",
-        F.floor(elapsed("before.created_at", "created_at", SECOND)).alias("gap_seconds"),
+        whole_elapsed("before.created_at", "created_at", SECOND).alias("gap_seconds"),
         kind.alias("kind"),
     )
 

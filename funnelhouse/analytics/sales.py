@@ -17,7 +17,7 @@ from funnelhouse.functions.deals import (
     win_rate,
 )
 from funnelhouse.functions.text import folded
-from funnelhouse.functions.times import DAY, HOUR, elapsed, instant, local_date
+from funnelhouse.functions.times import DAY, HOUR, elapsed, instant, local_date, whole_elapsed
 from funnelhouse.schemas import LEAD_KEY, STATUS_KEY
 
 _CAMPAIGN_LEVELS = ["source", "utm_source", "utm_campaign"]
@@ -31,7 +31,7 @@ def stale_open_leads(
         F.desc_nulls_last("price"), "version", "lead_id"
     )
     return (
-        leads.withColumn("idle_days", F.floor(elapsed("version", instant(now), DAY)).cast("int"))
+        leads.withColumn("idle_days", whole_elapsed("version", instant(now), DAY).cast("int"))
         .where(~is_closed() & F.expr("is_deleted = 0") & (F.col("idle_days") >= min_idle_days))
         .withColumn("rank", F.row_number().over(by_value))
         .where(F.col("rank") <= per_manager)

@@ -61,6 +61,11 @@ def elapsed(start: Column | str, end: Column | str, unit: timedelta) -> Column:
     return (F.unix_micros(end) - F.unix_micros(start)) / in_micros(unit)
 
 
+def whole_elapsed(start: Column | str, end: Column | str, unit: timedelta) -> Column:
+    """As `elapsed`, in completed units and without floating-point error."""
+    return F.call_function("div", F.unix_micros(end) - F.unix_micros(start), F.lit(in_micros(unit)))
+
+
 def floor_to(moment: Column | str, step: timedelta) -> Column:
     """An instant rounded down to a multiple of the step, counted from the epoch."""
     seconds = F.unix_seconds(moment)

@@ -37,7 +37,9 @@ def segment_buyers(leads: DataFrame, now: datetime, segments: int = 4) -> DataFr
         return buyers.withColumn("segment", F.lit(0))
     point = ((F.expr(x) - mean) / sd if sd else F.lit(0.0) for x, (mean, sd) in zip(_AXES, scales))
     points = buyers.withColumn("features", array_to_vector(F.array(*point)))
-    fits = (KMeans(k=segments, seed=seed, tol=1e-2).fit(points) for seed in range(_STARTS))
+    # Spark's k-means fails if it is asked for more clusters than there are different points.
+    clusters = points.select("features").distinct().limit(segments).count()
+    fits = (KMeans(k=clusters, seed=seed, tol=1e-2).fit(points) for seed in range(_STARTS))
     model = min(fits, key=lambda fit: fit.summary.trainingCost)
     by_revenue = sorted(enumerate(model.clusterCenters()), key=lambda centre: centre[1][-1])
     place = F.array_position(F.lit([cluster for cluster, _ in by_revenue]), F.col("prediction"))
