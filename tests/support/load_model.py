@@ -44,7 +44,7 @@ def items(value, *keys):
 
 def integer(text, bits=64, suffix=""):
     match = re.fullmatch(rf"([+-]?[0-9]+)({suffix})?", text.strip())
-    return int(match[1]) if match and abs(int(match[1])) < 2 ** (bits - 1) else None
+    return int(match[1]) if match and -(2**bits) <= 2 * int(match[1]) < 2**bits else None
 
 
 def number(text, kind):

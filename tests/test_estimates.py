@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from funnelhouse.analytics.demand import frequent_search_terms
 from funnelhouse.models.budgets import estimate_budgets
+from funnelhouse.models.buyers import segment_buyers
 from funnelhouse.models.lead_sources import infer_sources
 from funnelhouse.models.lead_win import predict_wins
 from funnelhouse.models.loss_themes import harmonize_loss_reasons
@@ -33,6 +34,14 @@ from tests.support.tables import (
     write_snapshot,
 )
 
+MODELS = [
+    estimates.predict_lead_win,
+    estimates.estimate_missing_budgets,
+    estimates.infer_missing_sources,
+    estimates.forecast_daily_inbound,
+    estimates.segment_buyers,
+]
+
 
 @pytest.fixture(scope="module")
 def sample(data_root):
@@ -203,16 +212,20 @@ def test_segments_are_compact(spark, sample, leads):
     assert sum(len(part) * part.var(axis=0).sum() for part in segments) <= 0.45 * (points**2).sum()
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        estimates.predict_lead_win,
-        estimates.estimate_missing_budgets,
-        estimates.infer_missing_sources,
-        estimates.forecast_daily_inbound,
-        estimates.segment_buyers,
-    ],
-)
+@pytest.mark.parametrize("query", MODELS)
+def test_models_answer_for_every_awkward_lead(spark, awkward, query):
+    rows = query(spark, awkward).collect()
+    assert rows and all(0 <= row[-1] < math.inf for row in rows)
+
+
+def test_fewer_buyers_than_segments(spark):
+    sale = {"client_id": 1, "status_id": WON, "closed_at": at("2024-01-05")}
+    sales = [sale | {"phone": phone, "price": Decimal(phone)} for phone in ("1", "900")]
+    segments = segment_buyers(frame(spark, sales, FACT_LOG), REPORT_TIME)
+    assert column_by(segments, "phone", "segment") == {"1": 0, "900": 1}
+
+
+@pytest.mark.parametrize("query", MODELS)
 def test_models_answer_with_nothing_to_learn_from(spark, tmp_path, query):
     moment = at("2024-01-05")
     lead = {"load_seq": 1, "client_id": 1, "lead_id": 1, "status_id": WON, "price": Decimal(5)}
