@@ -1,4 +1,4 @@
-"""Connected components within each tenant.
+"""Connected components of a graph of any size.
 
 Uses the alternating large-star and small-star steps of Kiveris et al., "Connected Components in
 MapReduce and Beyond" (2014). The number of passes grows with the logarithm of a chain's length, the
@@ -12,34 +12,36 @@ from funnelhouse.distributed.folders import materialize
 from funnelhouse.distributed.shuffles import look_up
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """From edges `(client_id, high, low)` with high > low, give `(client_id, node, root)`.
+def connected_components(edges: DataFrame, *within: str) -> DataFrame:
+    """From edges `(high, low)` with high > low, give `(node, root)`.
 
-    The root is the least node of the component, and has no row of its own.
+    The root is the least node of the component, and has no row of its own. Each value of the
+    `within` columns, such as a tenant, is a graph of its own.
     """
-    edges = materialize(edges.select("client_id", "high", "low").distinct())
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    return edges.selectExpr("client_id", "high AS node", "low AS root")
+    edges = materialize(edges.select(*within, "high", "low").distinct())
+    while not _are_stars(edges, within):
+        edges = materialize(_small_star(_large_star(edges, within), within))
+    return edges.selectExpr(*within, "high AS node", "low AS root")
 
 
-def _least_neighbours(edges: DataFrame, join_as: str) -> DataFrame:
-    return edges.groupBy("client_id", F.col("high").alias(join_as)).agg(F.min("low").alias("least"))
+def _with_least_neighbour(edges: DataFrame, end: str, within: tuple[str, ...]) -> DataFrame:
+    least = edges.groupBy(*within, F.col("high").alias(end)).agg(F.min("low").alias("least"))
+    return look_up(edges, least, [*within, end])
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    joined = look_up(edges, _least_neighbours(edges, "low"), ["client_id", "low"])
-    return joined.selectExpr("client_id", "high", "coalesce(least, low) AS low")
+def _large_star(edges: DataFrame, within: tuple[str, ...]) -> DataFrame:
+    joined = _with_least_neighbour(edges, "low", within)
+    return joined.selectExpr(*within, "high", "coalesce(least, low) AS low")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    joined = look_up(edges, _least_neighbours(edges, "high"), ["client_id", "high"])
-    moved = joined.selectExpr("client_id", "if(low = least, high, low) AS high", "least AS low")
+def _small_star(edges: DataFrame, within: tuple[str, ...]) -> DataFrame:
+    joined = _with_least_neighbour(edges, "high", within)
+    moved = joined.selectExpr(*within, "if(low = least, high, low) AS high", "least AS low")
     return moved.distinct()
 
 
-def _are_stars(edges: DataFrame) -> bool:
+def _are_stars(edges: DataFrame, within: tuple[str, ...]) -> bool:
     """Whether every node that points to a lesser one has no other edge."""
-    ends = edges.selectExpr("client_id", "stack(2, high, true, low, false) AS (node, points)")
-    nodes = ends.groupBy("client_id", "node").agg(F.expr("any(points) AND count(*) > 1 AS tangled"))
+    ends = edges.selectExpr(*within, "stack(2, high, true, low, false) AS (node, points)")
+    nodes = ends.groupBy(*within, "node").agg(F.expr("any(points) AND count(*) > 1 AS tangled"))
     return nodes.where("tangled").isEmpty()

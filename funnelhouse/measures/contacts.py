@@ -115,7 +115,7 @@ def contact_clusters(leads: DataFrame) -> DataFrame:
         .agg(F.min("anchor").alias("node"), F.collect_set("anchor").alias("anchors"))
     )
     edges = linked.selectExpr("client_id", "explode(anchors) AS high", "node AS low")
-    roots = connected_components(edges.where("high > low"))
+    roots = connected_components(edges.where("high > low"), "client_id")
     members = look_up(linked, roots, ["client_id", "node"]).selectExpr(
         *LEAD_KEY, "coalesce(root, node) AS cluster_id"
     )

@@ -6,7 +6,7 @@ from statistics import fmean
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelhouse.analytics.demand import daily_inbound
+from funnelhouse.measures.demand import daily_inbound
 from funnelhouse.distributed.folders import materialize
 
 _WEEK = 7

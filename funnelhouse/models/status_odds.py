@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelhouse.analytics.funnel import MOVE_KEY, stage_entries
+from funnelhouse.measures.funnel import MOVE_KEY, stage_entries
 from funnelhouse.distributed.folders import materialize
 from funnelhouse.distributed.shuffles import look_up
 from funnelhouse.settings import LOST, WON

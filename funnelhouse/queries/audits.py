@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelhouse.analytics import operations, quality
+from funnelhouse.measures import operations, quality
 from funnelhouse.distributed.shuffles import spread
 from funnelhouse.operators.cursors import sync_bounds
 from funnelhouse.plans.dimension_refresh import status_snapshots

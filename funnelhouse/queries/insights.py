@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelhouse.analytics import contacts, demand, funnel, sales
+from funnelhouse.measures import contacts, demand, funnel, sales
 from funnelhouse.queries.rehearsal import REPORT_TIME, read_current, read_log
 from funnelhouse.sources.snapshot import Snapshot
 

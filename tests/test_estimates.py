@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from funnelhouse.analytics.demand import frequent_search_terms
+from funnelhouse.measures.demand import frequent_search_terms
 from funnelhouse.models.budgets import estimate_budgets
 from funnelhouse.models.buyers import segment_buyers
 from funnelhouse.models.lead_sources import infer_sources

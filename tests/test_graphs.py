@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from funnelhouse.analytics.contacts import contact_clusters
+from funnelhouse.measures.contacts import contact_clusters
 from funnelhouse.models import status_odds
 from funnelhouse.queries import estimates, insights
 from funnelhouse.schemas import FACT_LOG
