@@ -69,13 +69,12 @@ class KneserNey:
         found[found == 0] = self.backoffs.get(unseen >> 8, 1.0) * _backed_off(self.lower, unseen)
         return found
 
-    def perplexity(self, texts: pa.Array) -> np.ndarray:
-        """Perplexity per byte of each text, its end included."""
+    def surprise(self, texts: pa.Array) -> np.ndarray:
+        """The negative natural logarithm of each text's probability, its end included."""
         windows, sizes = byte_windows(texts)
         grams = pa.array(windows & np.uint64(256**self.order - 1)).dictionary_encode()
         surprises = -np.log(self.probability(grams.dictionary.to_numpy()))
-        totals = np.add.reduceat(surprises.take(grams.indices.to_numpy()), starts_of(sizes))
-        return np.exp(totals / sizes)
+        return np.add.reduceat(surprises.take(grams.indices.to_numpy()), starts_of(sizes))
 
 
 def train_kneser_ney(docs: DataFrame, order: int = 5, max_grams: int = 1_000_000) -> KneserNey:

@@ -1,13 +1,16 @@
 """Reject short and repetitive documents, and those whose perplexity is unusual for their language.
 
-Gibberish and mislabelled text surprise the model more than the language's prose does. Menus,
-padding and boilerplate surprise it less. So each language has an upper and a lower bound, set around
-the median of its own documents.
+Perplexity is taken per word, where marks on their own cost as much as they surprise but are no word.
+Gibberish, menus and markup then lie above a language's prose, and boilerplate below it. Each language
+gets an upper and a lower bound around the median of its own documents.
 """
 
+import string
 from collections import Counter
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +22,9 @@ from funnelhouse.llm.kneser_ney import CHUNK_BYTES, KneserNey, train_kneser_ney
 from funnelhouse.llm.texts import annotate, as_bytes
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-_FIELDS = pa.schema({**dict.fromkeys(COUNTS, pa.int64()), "perplexity": pa.float64()})
+_FIELDS = pa.schema({**dict.fromkeys(COUNTS, pa.int64()), "log_perplexity": pa.float64()})
 _SYMBOLS = b"#*$%&|<>"
+_MARKS = string.punctuation.encode()
 # White space, and the bytes that continue a UTF-8 character.
 _NOT_WORD_CHARS = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 
@@ -32,31 +36,28 @@ class QualityRules:
     min_words: int = 50
     max_repeat_percent: int = 50
     # The band around the language's median log-perplexity, in spreads. A spread is the distance to
-    # the upper quartile, which a mass of boilerplate at the low end hardly moves.
-    spreads_below: float = 4.0
-    spreads_above: float = 12.0
-    min_spread: float = 0.035
+    # the nearer quartile, which a mass of junk at one end hardly moves.
+    spreads_below: float = 8.0
+    spreads_above: float = 9.0
+    # The least spread, as a share of the median.
+    min_spread: float = 0.025
 
 
 def judge_quality(
     docs: DataFrame, rules: QualityRules = QualityRules(), model: KneserNey | None = None
 ) -> DataFrame:
-    """For every row: `doc_id`, the `COUNTS`, `base_failed`, `kept`, `perplexity` and its bounds.
+    """For every row: `doc_id`, the `COUNTS`, `base_failed`, `kept`, `log_perplexity` and its band.
 
     The counts are words, their code points, markup symbols, lines that repeat an earlier one, and
     words within a run of three that occurs twice. `base_failed` marks too few words or too many
-    repeats. Other rows are kept if their perplexity lies within the bounds of their `lang`, ends
-    included. Without a `model`, one is trained on `docs`.
+    repeats. Other rows are kept if they lie within the band of their `lang`, ends included. Without
+    a `model`, one is trained on `docs`.
 
-    Bounds come from all rows that pass the base rules, copies counting once; they are null for a
+    Bands come from all rows that pass the base rules, copies counting once; they are null for a
     language without such rows. A null `lang` is a language of its own. Texts are read whole; null
     and empty ones fail the base rules. Ids may be null or repeat, and other columns are ignored.
     """
-    model = model or train_kneser_ney(docs)
-
-    def measure(texts: pa.Array) -> list:
-        return [*zip(*map(_count, as_bytes(texts))), model.perplexity(texts)]
-
+    measure = partial(_measure, model=model or train_kneser_ney(docs))
     # Inside a struct, the null language joins like any other.
     rows = docs.select("doc_id", F.struct("lang").alias("language"), "text")
     too_short = F.col("n_words") < rules.min_words
@@ -67,25 +68,32 @@ def judge_quality(
         "doc_id",
         *COUNTS,
         "base_failed",
-        "NOT base_failed AND perplexity BETWEEN min_perplexity AND max_perplexity AS kept",
-        "perplexity",
-        "min_perplexity",
-        "max_perplexity",
+        "NOT base_failed AND log_perplexity BETWEEN band_low AND band_high AS kept",
+        "log_perplexity",
+        "band_low",
+        "band_high",
     )
 
 
 def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
-    distinct = measured.where("NOT base_failed").select("language", "perplexity").distinct()
-    level = F.round(F.log("perplexity"), 3)
-    quartiles = describe(distinct, ["language"], level, median=0.5, upper=0.75)
-    spread = F.greatest(F.expr("upper - median"), F.lit(rules.min_spread))
+    distinct = measured.where("NOT base_failed").select("language", "log_perplexity").distinct()
+    level = F.round("log_perplexity", 2)
+    quartiles = describe(distinct, ["language"], level, lower=0.25, median=0.5, upper=0.75)
+    median = F.col("median")
+    spread = F.greatest(F.expr("least(upper - median, median - lower)"), rules.min_spread * median)
     return quartiles.select(
         "language",
-        F.exp(F.col("median") - rules.spreads_below * spread).alias("min_perplexity"),
-        F.exp(F.col("median") + rules.spreads_above * spread).alias("max_perplexity"),
+        (median - rules.spreads_below * spread).alias("band_low"),
+        (median + rules.spreads_above * spread).alias("band_high"),
     )
 
 
+def _measure(texts: pa.Array, model: KneserNey) -> list:
+    encoded = as_bytes(texts)
+    words_and_end = np.array([len(text.translate(None, _MARKS).split()) + 1 for text in encoded])
+    return [*zip(*map(_count, encoded)), model.surprise(texts) / words_and_end]
+
+
 def _count(text: bytes) -> tuple[int, int, int, int, int]:
     words = text.split()
     lines = list(filter(bytes.strip, text.split(b"\n")))
