@@ -149,15 +149,26 @@ _AT = (
     _BRACKETED.format("@|at|arobase|arroba")
     + rf"| @ | (?-i:AT) | at (?={_LABEL}(?:\.{_LABEL})*+(?:{_DOT}))"
 )
-_REWRITES: tuple[tuple[re.Pattern, Callable[[re.Match], str]], ...] = (
-    (
-        re.compile(rf"\b({_DIGIT_NAME})\b(?:(?:, |[ -])(?={_DIGIT_NAME}\b))?", re.IGNORECASE),
-        lambda match: _DIGIT_OF.get(match[1].lower(), match[0]),
-    ),
-    (re.compile(r"\bplus ?(?=[0-9])", re.IGNORECASE), lambda _: "+"),
-    (re.compile(_AT, re.IGNORECASE), lambda _: "@"),
-    (re.compile(_DOT, re.IGNORECASE), lambda _: "."),
+# A lone "un" or "one" beside a number is just a word; it counts only when it lies within one.
+_SPELLED_DIGITS = (
+    rf"\b(?={_DIGIT_NAME}\b)(?:\w+(?:(?:, |[ -]){_DIGIT_NAME}\b)+"
+    r"|(?<=[.+-])\w+|\w++(?=[.-]\w)|(?<=[0-9] )\w++(?= [0-9]))"
 )
+
+
+def _as_digits(spelled: re.Match) -> str:
+    return "".join(_DIGIT_OF.get(name, name) for name in re.findall(r"\w+", spelled[0].lower()))
+
+
+_REWRITES = [
+    (re.compile(pattern, re.IGNORECASE), replace)
+    for pattern, replace in (
+        (_AT, lambda _: "@"),
+        (_DOT, lambda _: "."),
+        (rf"\bplus ?(?=[0-9]|{_DIGIT_NAME}\b)", lambda _: "+"),
+        (_SPELLED_DIGITS, _as_digits),
+    )
+]
 _INVISIBLE = regex.compile(r"[\p{Cf}\p{Mn}\p{Me}]+")
 # Every identifier holds one of these, however it is disguised. Other texts are passed over.
 _SUSPECT = rf"[0-9@\[({{<]|{_UNUSUAL}| AT |(?i: dot |(?:{_DIGIT_NAME}[ ,().-]+){{3}})"
