@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from funnelhouse.functions.binding import let, let_sql
 from funnelhouse.functions.text import SPACE, strip
 
 _INTEGER = r"[+-]?[0-9]++"
@@ -23,9 +24,9 @@ def strict_integer(text: Column | str, data_type: str = "bigint") -> Column:
 
 
 def whole_number(text: Column) -> Column:
-    """An integer that may be written with a fraction of zero. Anything else is null."""
-    with_fraction = whole_match(text, _INTEGER, r"\.0*+")
-    return F.coalesce(text.try_cast("bigint"), with_fraction.try_cast("bigint"))
+    """A numeral whose value is an integer, such as '12.0' or '1.7e9'. Anything else is null."""
+    spelled_out = _integer_part(whole_match(text, _NUMERAL), must_be_whole=True)
+    return F.coalesce(text.try_cast("bigint"), spelled_out.try_cast("bigint"))
 
 
 def truncated_integer(text: Column | str) -> Column:
@@ -40,9 +41,13 @@ def coerce_number(text: Column | str, data_type: str) -> Column:
     """
     numeral = whole_match(text, _NUMERAL)
     if data_type in ("int", "bigint"):
-        return numeral.try_cast("decimal(38,19)").try_cast(data_type)
-    value = numeral.try_cast(data_type)
-    return F.when(F.abs(value) < float("inf"), value) if data_type == "double" else value
+        return F.coalesce(numeral.try_cast(data_type), _integer_part(numeral).try_cast(data_type))
+    rough = numeral.try_cast("double")
+    if data_type == "double":
+        return F.when(F.abs(rough) < float("inf"), rough)
+    # Even `try_cast` raises an error on an extreme exponent, so the magnitude is settled first.
+    tame = F.when(F.abs(rough) < 1e-40, "0").when(F.abs(rough) < 1e40, numeral)
+    return tame.try_cast(data_type)
 
 
 def coerce_flag(text: Column | str) -> Column:
@@ -54,3 +59,17 @@ def format_money(amount: Column | str) -> Column:
     """Whole roubles, rounded half to even, like '1 234 568 ₽'. Null counts as 0."""
     grouped = F.format_number(F.bround(F.coalesce(amount, F.lit(0))), 0)
     return F.concat(F.translate(grouped, ",", " "), F.lit(" ₽"))
+
+
+def _integer_part(numeral: Column, must_be_whole: bool = False) -> Column:
+    """A numeral's sign and digits before the point, found without rounding; null beyond 19 digits."""
+    digits = "trim(LEADING '0' FROM regexp_replace(numeral, '[eE].*|[^0-9]', ''))"
+    exponent = "coalesce(try_cast(regexp_extract(numeral, '[eE](.*)') AS double), 0)"
+    point = f"length(digits) + {exponent} - length(regexp_extract(numeral, '[.]([0-9]*)'))"
+    cut = f"""CASE
+        WHEN digits = '' THEN '0'
+        WHEN {must_be_whole} AND length(trim(TRAILING '0' FROM digits)) > point THEN NULL
+        WHEN point <= 0 THEN '0'
+        WHEN point <= 19 THEN if(numeral LIKE '-%', '-', '') || rpad(digits, int(point), '0')
+    END"""
+    return let("numeral", numeral, let_sql("digits", digits, let_sql("point", point, cut)))

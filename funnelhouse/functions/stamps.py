@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from funnelhouse.functions.json_values import cast_json, json_kind, json_string
+from funnelhouse.functions.numbers import whole_number
 
 
 def is_foreign_stamp(
@@ -14,7 +15,7 @@ def is_foreign_stamp(
     The test is strict: only a missing or null stamp, the id as a number and the exact slug pass.
     """
     id_text = cast_json(stamped_id, "string")
-    stamped_number = F.when(json_kind(stamped_id) == "number", id_text).try_cast("decimal(38,19)")
+    stamped_number = F.when(json_kind(stamped_id) == "number", whole_number(id_text))
     foreign_id = F.isnotnull(id_text) & ~F.equal_null(stamped_number, client_id)
     has_slug = F.isnotnull(cast_json(stamped_slug, "string"))
     return foreign_id | (has_slug & ~F.equal_null(json_string(stamped_slug), client_slug))

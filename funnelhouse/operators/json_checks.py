@@ -11,7 +11,7 @@ from funnelhouse.distributed.shuffles import spread
 from funnelhouse.functions.stamps import is_foreign_stamp
 from funnelhouse.operators.tenants import resolve_slugs
 from funnelhouse.sources.json_files import with_records
-from funnelhouse.sources.landed_leads import LANDED_LEAD, field_values_as_text, raw_lead_columns
+from funnelhouse.sources.landed_leads import LANDED_LEAD, scalars_as_text, raw_lead_columns
 
 FINDINGS = ["file_id", "record_cnt", "foreign_cnt", "verdict"]
 _PLACED = [*FINDINGS, "client_id", "client_slug", "ordinal"]
@@ -36,7 +36,7 @@ def stamp_records(files: DataFrame, context: DataFrame) -> DataFrame:
 
 def staged_leads(files: DataFrame, context: DataFrame) -> DataFrame:
     """Each record as a raw lead of the target tenant."""
-    readable = files.withColumn("body", field_values_as_text(F.col("body")))
+    readable = files.withColumn("body", scalars_as_text(F.col("body")))
     records = _records(readable, context, LANDED_LEAD)
     return records.select(*_PLACED, *raw_lead_columns("record"))
 
