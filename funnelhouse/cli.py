@@ -29,7 +29,7 @@ from funnelhouse.sources.csv_files import read_csv_location
 from funnelhouse.sources.json_files import profile_json, read_json_files
 from funnelhouse.sources.lead_pages import read_page_files
 from funnelhouse.sources.snapshot import Snapshot
-from funnelhouse.sources.tables import DEFAULT_SHARDS, FactLog, TenantTable
+from funnelhouse.sources.tables import FactLog, TenantTable
 from funnelhouse.sources.warehouse import STORED_TABLES, Warehouse
 from funnelhouse.streaming.edit_sessions import EditSessions
 from funnelhouse.streaming.page_loader import PageLoader
@@ -54,7 +54,6 @@ _SHARED_OPTIONS = {
     "--at": {"type": datetime.fromisoformat, "help": "the time of the run, UTC; default: now"},
     "--pages": {"metavar": "FOLDER", "help": "landed JSON pages to read in place of the table"},
     "--site-marker": {"default": DEFAULT_RULES.site_marker, "help": "domain of the web site"},
-    "--shards": {"type": int, "default": DEFAULT_SHARDS, "help": "partitions of a new fact log"},
     "--findings": {"metavar": "FOLDER", "help": "append the job's whole report here, as JSON"},
 }
 
@@ -82,17 +81,17 @@ def _parser() -> ArgumentParser:
             added.add_argument(option, **_SHARED_OPTIONS[option])
         return added
 
-    loading = "--data --warehouse --tenant --at --site-marker --shards --findings"
-    command("init", _init, "--data --warehouse --shards")
+    loading = "--data --warehouse --tenant --at --site-marker --findings"
+    command("init", _init, "--data --warehouse")
     command("reload", _reload, loading)
-    command("compact", _compact, "--warehouse --out --shards")
+    command("compact", _compact, "--warehouse --out")
 
     job = command("refresh", _refresh, f"{loading} --pages")
     job.add_argument("mode", choices=STAGES_BY_MODE)
     job.add_argument("--full-refresh", action="store_true", help="ignore the cursors")
     job.add_argument("--overlap-minutes", type=int, default=DEFAULT_OVERLAP_MINUTES)
 
-    job = command("load-csv", _load_csv, "--data --at --shards --findings")
+    job = command("load-csv", _load_csv, "--data --at --findings")
     job.add_argument("kind", choices=_CSV_KINDS)
     job.add_argument("slug", help="the tenant to load for")
     job.add_argument("csv", help="a file, or a folder of files with one header")
@@ -132,7 +131,7 @@ def _parser() -> ArgumentParser:
 def _init(spark: SparkSession, args: Namespace) -> None:
     """Create a warehouse from dumps of its four tables."""
     dumps = {name: Snapshot(spark, args.data)[name] for name in STORED_TABLES}
-    Warehouse(spark, args.warehouse, args.shards).seed(dumps)
+    Warehouse(spark, args.warehouse).seed(dumps)
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> int:
@@ -140,7 +139,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> int:
     options = SyncOptions(
         _now(args), args.tenant, args.full_refresh, args.overlap_minutes, _rules(args)
     )
-    warehouse = Warehouse(spark, args.warehouse, args.shards)
+    warehouse = Warehouse(spark, args.warehouse)
     pages = read_page_files(spark, args.pages) if args.pages else None
     report = refresh(warehouse, Snapshot(spark, args.data), args.mode, options, pages)
     return _conclude(report, "outcome LIKE '%failed'", args)
@@ -148,7 +147,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> int:
 
 def _reload(spark: SparkSession, args: Namespace) -> int:
     """Replace tenants' stored leads with the raw leads of a full extract."""
-    table = Warehouse(spark, args.warehouse, args.shards).lead_facts
+    table = Warehouse(spark, args.warehouse).lead_facts
     tenants = select_tenant(_context(spark, args), args.tenant)
     extract = Snapshot(spark, args.data)["raw_leads"]
     report = maintenance.reload_leads(table, extract, tenants, _now(args), _rules(args))
@@ -158,7 +157,7 @@ def _reload(spark: SparkSession, args: Namespace) -> int:
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Write a copy of the fact log without its repeated versions."""
     log = Warehouse(spark, args.warehouse).lead_facts.read()
-    maintenance.compact_log(log, FactLog(spark, args.out, args.shards))
+    maintenance.compact_log(log, FactLog(spark, args.out))
 
 
 def _load_csv(spark: SparkSession, args: Namespace) -> int:
@@ -167,7 +166,7 @@ def _load_csv(spark: SparkSession, args: Namespace) -> int:
     about = {"kind": kind.name, "slug": args.slug, "staged_at": now}
     lines = read_csv_location(spark, args.csv, kind.columns, **about, incremental=args.incremental)
     if kind is LEADS_CSV:
-        log = FactLog(spark, args.table, args.shards)
+        log = FactLog(spark, args.table)
         report = csv_loads.load_leads_csv(log, lines, context, now, args.dry_run)
     else:
         table = TenantTable(spark, args.table, kind.columns)

@@ -3,6 +3,7 @@
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,17 +19,22 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def list_folder(spark: SparkSession, folder: str) -> list[str]:
+def list_folder(spark: SparkSession, folder: str) -> Iterator[str]:
     """The names directly inside a folder; none if it does not exist."""
     file_system, path = _locate(spark, folder)
-    if not file_system.exists(path):
-        return []
-    return [entry.getPath().getName() for entry in file_system.listStatus(path)]
+    entries = file_system.listStatus(path) if file_system.exists(path) else ()
+    return (entry.getPath().getName() for entry in entries)
+
+
+def create_marker(spark: SparkSession, location: str) -> None:
+    """Create an empty file, whose name says all there is to say, unless it exists."""
+    file_system, path = _locate(spark, location)
+    file_system.createNewFile(path)
 
 
 def require_empty(spark: SparkSession, folder: str) -> None:
     """Refuse to create something new on top of existing data."""
-    if list_folder(spark, folder):
+    if any(list_folder(spark, folder)):
         raise ValueError(f"{folder} is not empty")
 
 

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from funnelhouse.session import set_default
 
+_SMALL_INPUT_BYTES = 256 * 1024**2
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks that the session gives a shuffle."""
@@ -25,6 +27,17 @@ def spread(scan: DataFrame, row_id: str) -> DataFrame:
     return on_all_cores(scan, row_id) if is_small else scan
 
 
+def by_tenant(rows: DataFrame) -> DataFrame:
+    """Bring each tenant's rows together for writing, in one shuffle and with no trial pass.
+
+    Rebalancing merges small tenants and splits large ones. It would also merge a small input into
+    one task, which then had to create every tenant's file in turn, so such input goes to all cores.
+    """
+    if _input_bytes(rows) <= _SMALL_INPUT_BYTES:
+        return on_all_cores(rows, "client_id")
+    return rows.hint("rebalance", "client_id")
+
+
 def in_ranges(rows: DataFrame, *columns: str) -> DataFrame:
     """Cut the rows into equally large ranges of the columns.
 
@@ -63,3 +76,9 @@ def _fits_broadcast(table: DataFrame) -> bool:
     """The planner's own size check, which PySpark does not expose."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The planner's size of all that the rows are read from."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(sources.apply(place).stats().sizeInBytes() for place in range(sources.size()))

@@ -1,17 +1,24 @@
 """The warehouse's Parquet tables. Each table takes one writer at a time."""
 
-import re
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from funnelhouse.distributed.folders import file_stream, is_committed, list_folder
-from funnelhouse.distributed.shuffles import look_up, newest
+from funnelhouse.distributed.folders import (
+    create_marker,
+    exists,
+    file_stream,
+    is_committed,
+    list_folder,
+)
+from funnelhouse.distributed.shuffles import by_tenant, look_up, newest, shuffle_partitions
 from funnelhouse.schemas import FACT_LOG, LEAD_FACT, LEAD_KEY, Schema, ddl
 
-DEFAULT_SHARDS = 8
+KEY_BUCKETS_SETTING = "spark.funnelhouse.keyBuckets"
+DEFAULT_KEY_BUCKETS = 8
+_FACTS_PER_TASK = 1_000_000
 
 
 def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
@@ -21,105 +28,52 @@ def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
 
 
 class TenantTable:
-    """A table that is appended to, or replaced tenant by tenant.
+    """A table with a folder per tenant, so that a write touches only the tenants that it is for."""
 
-    A folder per tenant would add a tiny file for every tenant on every load. Tenants are therefore
-    hashed into a fixed number of partitions, `shard_of_<n>=<k>`, and sorted within files. An
-    existing table keeps the number of shards that it was created with. A table of one shard takes
-    rows as they come, with no shuffle or sort.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: Schema, shards: int = DEFAULT_SHARDS
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: Schema):
         self.spark = spark
         self.path = path
         self.schema = schema
-        self._shards_if_new = shards
 
     def is_created(self) -> bool:
         """Whether any row was ever written."""
-        return any(name.startswith("shard_of_") for name in list_folder(self.spark, self.path))
+        names = list_folder(self.spark, self.path)
+        first = next((name for name in names if not name.startswith(("_", "."))), None)
+        if first and not first.startswith("client_id="):
+            raise ValueError(f"{self.path} holds something other than a warehouse table")
+        return first is not None
 
     def read(self, client_id: int | None = None) -> DataFrame:
-        """All rows, or those of one tenant, for which only its shard is opened."""
-        rows = self._stored()
-        if client_id is not None:
-            tenant = F.lit(client_id)
-            rows = rows.where(F.col(self._shard_column) == self._shard_of(tenant))
-            rows = rows.where(F.col("client_id") == tenant)
-        return rows.drop(self._shard_column)
+        """All rows, or those of one tenant, for which only its folder is listed."""
+        folder = self.path if client_id is None else f"{self.path}/client_id={client_id}"
+        if not exists(self.spark, folder):
+            return empty_table(self.spark, self.schema)
+        reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.path)
+        return reader.parquet(folder).select(*self.schema)
 
     def stream(self) -> DataFrame:
-        """The rows as they are written. Those of a rewritten shard come again."""
+        """The rows as they are written."""
         reader = file_stream(self.spark).schema(ddl(self.schema))
-        return reader.parquet(self.path, recursiveFileLookup=True)
+        return reader.parquet(self.path).select(*self.schema)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, deleting nothing."""
-        self._write(self._by_shard(self._with_shard(rows)), "append")
+        self._write(by_tenant(rows), "append")
 
     def replace_tenants(self, rows: DataFrame) -> None:
-        """Give each tenant that occurs in `rows` exactly those rows; others keep what they have.
+        """Give each tenant that occurs in `rows` exactly those rows; others keep their files.
 
-        Only the shards of those tenants are rewritten. Spark swaps them in once every task has
-        succeeded, so a failed task or a lost executor leaves the table as it was.
+        Spark swaps the new folders in once every task has succeeded, so a failed task or a lost
+        executor leaves the table as it was.
         """
-        self._replace(rows.select("client_id"), self._by_shard(self._with_shard(rows)))
-
-    def _replace(self, tenants: DataFrame, arranged: DataFrame) -> None:
-        shards = self._with_shard(tenants).agg(F.collect_set(self._shard_column)).first()[0]
-        if not shards:
-            return
-        stored = self._stored().where(F.col(self._shard_column).isin(shards))
-        neighbours = look_up(stored, tenants.distinct(), ["client_id"], "left_anti")
-        kept = self._by_shard(neighbours)
-        self._write(arranged.select(*kept.columns).union(kept), "overwrite")
-
-    @cached_property
-    def _shards(self) -> int:
-        return self._stored_shards() or self._shards_if_new
-
-    @property
-    def _shard_column(self) -> str:
-        return f"shard_of_{self._shards}"
-
-    def _stored_shards(self) -> int | None:
-        names = [n for n in list_folder(self.spark, self.path) if not n.startswith(("_", "."))]
-        if not names:
-            return None
-        partition = re.fullmatch(r"shard_of_(\d+)=\d+", names[0])
-        if not partition:
-            raise ValueError(f"{self.path} holds something other than a warehouse table")
-        return int(partition[1])
-
-    def _stored(self) -> DataFrame:
-        schema = {**self.schema, self._shard_column: "int"}
-        if self._stored_shards() is None:
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(ddl(schema)).parquet(self.path)
-
-    def _shard_of(self, client_id: Column) -> Column:
-        if self._shards == 1:
-            return F.lit(0)
-        return F.pmod(F.xxhash64(client_id.cast("bigint")), self._shards).cast("int")
-
-    def _with_shard(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(self._shard_column, self._shard_of(F.col("client_id")))
-
-    def _by_shard(self, rows: DataFrame) -> DataFrame:
-        if self._shards == 1:
-            return rows
-        # Rebalancing merges small shards into one task and splits the shard of a large tenant.
-        balanced = rows.hint("rebalance", self._shard_column)
-        return balanced.sortWithinPartitions(self._shard_column, "client_id")
+        self._write(by_tenant(rows), "overwrite")
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         (
-            rows.select(*self.schema, self._shard_column)
-            .write.mode(mode)
+            rows.select(*self.schema)
+            .write.mode(mode if self.is_created() else "append")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self._shard_column)
+            .partitionBy("client_id")
             .parquet(self.path)
         )
 
@@ -127,47 +81,54 @@ class TenantTable:
 class FactLog(TenantTable):
     """The log of loaded lead versions, in which `load_seq` tells which row came later.
 
+    A load reserves its numbers beforehand, by an empty file in `_sequence` that is named for the
+    first number still free. So it opens no stored file, and a crash never hands a number out twice.
     A writer may keep `provenance` columns as well; other readers do not see them.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        shards: int = DEFAULT_SHARDS,
-        provenance: Schema | None = None,
-    ):
-        super().__init__(spark, path, FACT_LOG | (provenance or {}), shards)
+    def __init__(self, spark: SparkSession, path: str, provenance: Schema | None = None):
+        super().__init__(spark, path, FACT_LOG | (provenance or {}))
+
+    def append(self, rows: DataFrame) -> None:
+        """Copy rows of another log, which keep their numbers."""
+        written = Observation()
+        self._write(by_tenant(rows).observe(written, F.max("load_seq").alias("last")), "append")
+        self._reserve((written.get.get("last") or 0) + 1)
 
     def load(self, facts: DataFrame, arrival: list[str]) -> None:
-        """Append new facts. The `arrival` columns identify a row and say which came later."""
-        self._write(self._sequenced(facts, arrival), "append")
+        """Append stored facts. The `arrival` columns identify a row and say which came later."""
+        self._load(facts, arrival, "append")
 
     def reload(self, facts: DataFrame, arrival: list[str]) -> None:
         """As `load`, but the tenants that occur in the facts lose their stored rows."""
-        self._replace(facts.select("client_id"), self._sequenced(facts, arrival))
+        self._load(facts, arrival, "overwrite")
+
+    def next_load_seq(self) -> int:
+        """The least `load_seq` that the next load can use."""
+        reserved = max(map(int, list_folder(self.spark, f"{self.path}/_sequence")), default=None)
+        if reserved is not None:
+            return reserved
+        # Only a log that was copied without its reservations has to be read.
+        return (self.read().agg(F.max("load_seq")).first()[0] or 0) + 1 if self.is_created() else 1
 
-    def _sequenced(self, facts: DataFrame, arrival: list[str]) -> DataFrame:
+    def _load(self, facts: DataFrame, arrival: list[str], mode: str) -> None:
         """Number the facts above all stored rows, rising with arrival within each lead.
 
-        The sort is total, so a task that is run again hands out the same numbers. Spark merges
-        small ranges, so a small batch adds about one file per shard.
+        The sort is total, so a task that is run again hands out the same numbers.
         """
-        order = [self._shard_column, *LEAD_KEY, *arrival]
-        rows = self._with_shard(facts.select(*LEAD_FACT, *arrival))
-        rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        return rows.withColumn("load_seq", F.monotonically_increasing_id() + self.next_load_seq())
+        if not (count := facts.count()):
+            return
+        tasks = max(self.spark.sparkContext.defaultParallelism, count // _FACTS_PER_TASK)
+        first = self.next_load_seq()
+        self._reserve(first + tasks * count)
+        order = [*LEAD_KEY, *arrival]
+        rows = facts.select(*LEAD_FACT, *arrival).repartitionByRange(tasks, *order)
+        place_in_task = F.monotonically_increasing_id() % 2**33
+        number = first + F.spark_partition_id().cast("bigint") * count + place_in_task
+        self._write(rows.sortWithinPartitions(*order).withColumn("load_seq", number), mode)
 
-    def next_load_seq(self) -> int:
-        """The least `load_seq` that the next load can use."""
-        if self._stored_shards() is None:
-            return 1
-        # With these two settings Spark takes the maximum from file footers and reads no rows.
-        footers = self.spark.newSession()
-        footers.conf.set("spark.sql.sources.useV1SourceList", "")
-        footers.conf.set("spark.sql.parquet.aggregatePushdown", "true")
-        stored = footers.read.schema("load_seq bigint").parquet(self.path)
-        return (stored.agg(F.max("load_seq")).first()[0] or 0) + 1
+    def _reserve(self, first_free: int) -> None:
+        create_marker(self.spark, f"{self.path}/_sequence/{first_free}")
 
 
 @dataclass(frozen=True)
@@ -175,15 +136,17 @@ class KeyedTable:
     """A table with one row per key, changed by upserts.
 
     An upsert writes only the changed rows, as a numbered revision, and readers take each key's
-    newest row. So its cost does not depend on the table's size, nothing is overwritten, and writing
-    a revision again after a crash does no harm. Every `full_copy_every` revisions the whole table
-    is saved, and readers start from the latest full copy.
+    newest row among the finished revisions. So its cost does not depend on the table's size, nothing
+    is overwritten, and writing a revision again after a crash does no harm. Every `full_copy_every`
+    revisions the whole table is saved, and readers start from the latest full copy.
     """
 
     spark: SparkSession
     path: str
     schema: Schema
     keys: list[str]
+    # Key columns by whose hash the files are partitioned, so that a lookup opens only its buckets.
+    bucket_keys: Sequence[str] = ()
     full_copy_every: int = 50
 
     def is_created(self) -> bool:
@@ -194,46 +157,77 @@ class KeyedTable:
         """Insert or replace rows, at most one per key, and return their revision."""
         if revision is None:
             revision = max(self._numbered("changes"), default=-1) + 1
-        rows.select(*self.schema).write.mode("append").parquet(self._folder("changes", revision))
+        self._write(rows.select(*self.schema), self._folder("changes", revision))
         if (revision + 1) % self.full_copy_every == 0:
             whole = self.read_with_revision(before=revision + 1)
-            whole.write.mode("append").parquet(self._folder("full", revision))
+            self._write(whole, self._folder("full", revision))
         return revision
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table as it is, or as it was before a revision.
 
-        With `matching`, only the rows that agree with one of its rows in the key columns it has.
+        With `matching`, only the rows that agree with one of its rows in the key columns it has,
+        which must include the bucket keys.
         """
         return self.read_with_revision(before, matching).drop("revision")
 
     def read_revision(self, revision: int) -> DataFrame:
         """The rows that one upsert wrote, each once even if it was repeated."""
-        folder = self._folder("changes", revision)
-        return self.spark.read.schema(ddl(self.schema)).parquet(folder).distinct()
+        return self._scan("changes", [revision]).select(*self.schema).distinct()
 
     def read_with_revision(
         self, before: int | None = None, matching: DataFrame | None = None
     ) -> DataFrame:
         """As `read`, with the `revision` that wrote each row."""
-        schema = {**self.schema, "revision": "bigint"}
-        rows = empty_table(self.spark, schema)
         copies = reversed(self._numbered("full", before))
-        start = next((n for n in copies if is_committed(self.spark, self._folder("full", n))), -1)
+        start = next((n for n in copies if self._is_finished("full", n)), -1)
+        later = (n for n in self._numbered("changes", before) if n > start)
+        rows = self._scan("changes", [n for n in later if self._is_finished("changes", n)])
         if start >= 0:
-            rows = self.spark.read.schema(ddl(schema)).parquet(self._folder("full", start))
-        later = [self._folder("changes", n) for n in self._numbered("changes", before) if n > start]
-        if later:
-            reader = self.spark.read.schema(ddl(schema)).option("basePath", f"{self.path}/changes")
-            rows = rows.unionByName(reader.parquet(*later))
+            rows = rows.unionByName(self._scan("full", [start]))
         if matching is not None:
+            if self.bucket_keys:
+                wanted = matching.agg(F.collect_set(self._bucket())).first()[0]
+                cut_otherwise = ~F.col("bucket").endswith(f"of{self._bucket_count()}")
+                rows = rows.where(F.col("bucket").isin(wanted) | cut_otherwise)
             shared = [name for name in self.keys if name in matching.columns]
             rows = look_up(rows, matching.select(*shared), shared, "left_semi")
-        return newest(rows, self.keys, ["revision"]).select(*schema)
+        return newest(rows, self.keys, ["revision"]).select(*self.schema, "revision")
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        writer = rows.write
+        if self.bucket_keys:
+            # Shuffles use the same hash, so with a multiple of the buckets a task holds just one.
+            buckets = self._bucket_count()
+            tasks = buckets * max(1, shuffle_partitions(rows) // buckets)
+            dealt = rows.repartition(tasks, *self.bucket_keys).withColumn("bucket", self._bucket())
+            writer = dealt.write.partitionBy("bucket")
+        writer.mode("append").parquet(folder)
+
+    def _scan(self, kind: str, revisions: list[int]) -> DataFrame:
+        schema = {**self.schema, "revision": "bigint", "bucket": "string"}
+        if not revisions:
+            return empty_table(self.spark, schema)
+        folders = [self._folder(kind, revision) for revision in revisions]
+        # Changes take their revision from the folder's name; the rows of a copy keep their own.
+        base = folders[0] if kind == "full" else f"{self.path}/{kind}"
+        return self.spark.read.schema(ddl(schema)).option("basePath", base).parquet(*folders)
+
+    def _bucket_count(self) -> int:
+        return int(self.spark.conf.get(KEY_BUCKETS_SETTING, str(DEFAULT_KEY_BUCKETS)))
+
+    def _bucket(self) -> Column:
+        """Such as '3of8'. The count is part of the name, so that it can be changed at any time."""
+        keys = (F.col(name).cast(self.schema[name]) for name in self.bucket_keys)
+        buckets = self._bucket_count()
+        return F.concat_ws("of", F.pmod(F.hash(*keys), buckets), F.lit(buckets))
 
     def _folder(self, kind: str, revision: int) -> str:
         return f"{self.path}/{kind}/revision={revision}"
 
+    def _is_finished(self, kind: str, revision: int) -> bool:
+        return is_committed(self.spark, self._folder(kind, revision))
+
     def _numbered(self, kind: str, before: int | None = None) -> list[int]:
         names = list_folder(self.spark, f"{self.path}/{kind}")
         numbers = (int(name.partition("=")[2]) for name in names if name.startswith("revision="))

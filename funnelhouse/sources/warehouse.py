@@ -6,21 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelhouse.distributed.folders import require_empty
 from funnelhouse.schemas import LOSS_REASON_DIM, STATUS_DIM, SYNC_KEY, SYNC_STATE
-from funnelhouse.sources.tables import DEFAULT_SHARDS, FactLog, KeyedTable, TenantTable
+from funnelhouse.sources.tables import FactLog, KeyedTable, TenantTable
 
 STORED_TABLES = ("lead_facts", "status_dim", "loss_reason_dim", "sync_state")
 
 
 class Warehouse:
-    """The tables under one root folder. A table that was never written reads as empty.
+    """The tables under one root folder. A table that was never written reads as empty."""
 
-    `shards` applies to a fact log that does not exist yet. The dimensions are far smaller and get
-    the default number.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, shards: int = DEFAULT_SHARDS):
+    def __init__(self, spark: SparkSession, root: str):
         self.root = root
-        self.lead_facts = FactLog(spark, f"{root}/lead_facts", shards)
+        self.lead_facts = FactLog(spark, f"{root}/lead_facts")
         self.status_dim = TenantTable(spark, f"{root}/status_dim", STATUS_DIM)
         self.loss_reason_dim = TenantTable(spark, f"{root}/loss_reason_dim", LOSS_REASON_DIM)
         self.sync_state = KeyedTable(spark, f"{root}/sync_state", SYNC_STATE, SYNC_KEY)

@@ -54,7 +54,7 @@ class PageLoader(StreamJob):
 
     def refused_pages(self) -> DataFrame:
         """The pages that were set aside, each with its `cause`."""
-        if not list_folder(self.spark, self._refused):
+        if not any(list_folder(self.spark, self._refused)):
             return empty_table(self.spark, _REFUSED)
         return self.spark.read.schema(ddl(_REFUSED)).parquet(self._refused).select(*_REFUSED)
 
