@@ -215,11 +215,12 @@ def _report(spark: SparkSession, args: Namespace) -> None:
     inputs, warehouse = Snapshot(spark, args.data), Warehouse(spark, args.warehouse)
     client_id = _tenant_id(spark, args)
     zone = inputs["tenants"] if args.zone == "own" else args.zone
+    days = ReportDays(_now(args), args.all_days, zone)
     reports = write_reports(
-        current_leads(warehouse.lead_facts.read(client_id)),
+        days.current_leads(warehouse.lead_facts.read(client_id)),
         inputs["report_funnels"].where(_only(client_id)),
         warehouse.loss_reason_dim.read(client_id),
-        ReportDays(_now(args), args.all_days, zone),
+        days,
         args.out,
         args.text_files,
     )

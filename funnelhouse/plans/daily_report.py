@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 
 from funnelhouse.distributed.shuffles import on_all_cores
-from funnelhouse.operators.versions import current_leads
 from funnelhouse.plans.lead_sync import SyncOptions, sync_leads
 from funnelhouse.plans.maintenance import publish
 from funnelhouse.reports.days import ReportDays
@@ -49,5 +48,5 @@ def sync_then_report(
     Tenants that failed or were skipped are reported from the rows they already had.
     """
     sync_leads(warehouse, pages, context, options)
-    activity = daily_activity(current_leads(warehouse.lead_facts.read()), days)
+    activity = daily_activity(days.current_leads(warehouse.lead_facts.read()), days)
     return publish(with_tenant_totals(funnel_figures(activity, funnels, days)), folder)

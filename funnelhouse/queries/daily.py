@@ -18,7 +18,7 @@ _DAYS = days.ReportDays(REPORT_TIME, with_history=True)
 def leads_of_local_day(spark: SparkSession, folder: str, at: datetime = REPORT_TIME) -> DataFrame:
     """The leads created or closed yesterday in their tenant's own zone."""
     tenants = Snapshot(spark, folder)["tenants"]
-    return days.leads_of_local_day(read_current(spark, folder), tenants, at)
+    return days.leads_of_local_day(read_log(spark, folder), tenants, at)
 
 
 def label_lost_leads(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,8 +74,9 @@ def daily_report_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def morning_reports(spark: SparkSession, folder: str, at: datetime = REPORT_TIME) -> DataFrame:
     """The one report that each tenant is sent: yesterday's, by the clock of its own zone."""
-    tables, leads = Snapshot(spark, folder), read_current(spark, folder)
+    tables = Snapshot(spark, folder)
     yesterday = days.ReportDays(at, zone=tables["tenants"])
+    leads = yesterday.current_leads(tables["lead_facts"])
     return text.daily_reports(leads, tables["report_funnels"], tables["loss_reason_dim"], yesterday)
 
 

@@ -3,11 +3,14 @@
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelhouse.distributed.folders import materialize
+from funnelhouse.distributed.shuffles import look_up
 from funnelhouse.functions.times import HOUR, instant, local_date
 from funnelhouse.operators.tenants import with_tenant_zone
+from funnelhouse.operators.versions import current_leads
 from funnelhouse.schemas import LEAD_KEY
 from funnelhouse.settings import DEFAULT_ZONE
 
@@ -34,13 +37,22 @@ class ReportDays:
         today = local_date(instant(self.now), F.col("zone"))
         return zoned.withColumn("yesterday", F.date_sub(today, 1))
 
+    def current_leads(self, log: DataFrame) -> DataFrame:
+        """The current state of every lead that can count on a reported day.
+
+        For yesterday these are the leads of which some version was created or closed lately. All
+        their versions are then read, since a later one may have undone that.
+        """
+        if self.with_history:
+            return current_leads(log)
+        # Once stored, their true size is known, and if it is small the log need not be shuffled.
+        candidates = materialize(log.where(self._is_recent()).select(*LEAD_KEY).distinct())
+        return current_leads(look_up(log, candidates, LEAD_KEY, "left_semi"))
+
     def events(self, leads: DataFrame) -> DataFrame:
         """Each creation and closing on a reported day: the lead with `basis`, `event_at`, `day`."""
         if not self.with_history:
-            # A plain range reaches the scan of a stored table; a test of the local date would not.
-            span = instant(self.now - _LONGEST_LOOKBACK), instant(self.now)
-            created, closed = (F.col(name).between(*span) for name in ("created_at", "closed_at"))
-            leads = leads.where(created | closed)
+            leads = leads.where(self._is_recent())
         both = "stack(2, 'created', created_at, 'closed', closed_at) AS (basis, event_at)"
         events = (
             self.with_yesterday(leads)
@@ -50,8 +62,14 @@ class ReportDays:
         )
         return events if self.with_history else events.where("day = yesterday")
 
+    def _is_recent(self) -> Column:
+        """A plain range, which reaches the scan where a test of the local date would not."""
+        span = instant(self.now - _LONGEST_LOOKBACK), instant(self.now)
+        return F.col("created_at").between(*span) | F.col("closed_at").between(*span)
+
 
-def leads_of_local_day(leads: DataFrame, tenants: DataFrame, now: datetime) -> DataFrame:
+def leads_of_local_day(log: DataFrame, tenants: DataFrame, now: datetime) -> DataFrame:
     """A row for each lead created, and each lead closed, yesterday in its tenant's own zone."""
-    events = ReportDays(now, zone=tenants).events(leads)
+    yesterday = ReportDays(now, zone=tenants)
+    events = yesterday.events(yesterday.current_leads(log))
     return events.select(*LEAD_KEY, "basis", "day", "event_at", "pipeline_id", "status_id", "price")
