@@ -54,6 +54,7 @@ _SHARED_OPTIONS = {
     "--at": {"type": datetime.fromisoformat, "help": "the time of the run, UTC; default: now"},
     "--pages": {"metavar": "FOLDER", "help": "landed JSON pages to read in place of the table"},
     "--site-marker": {"default": DEFAULT_RULES.site_marker, "help": "domain of the web site"},
+    "--tenant-rules": {"action": "store_true", "help": "use the table of tenants' own rules"},
     "--findings": {"metavar": "FOLDER", "help": "append the job's whole report here, as JSON"},
 }
 
@@ -81,7 +82,8 @@ def _parser() -> ArgumentParser:
             added.add_argument(option, **_SHARED_OPTIONS[option])
         return added
 
-    loading = "--data --warehouse --tenant --at --site-marker --findings"
+    rules = "--site-marker --tenant-rules"
+    loading = f"--data --warehouse --tenant --at {rules} --findings"
     command("init", _init, "--data --warehouse")
     command("reload", _reload, loading)
     command("compact", _compact, "--warehouse --out")
@@ -99,11 +101,11 @@ def _parser() -> ArgumentParser:
     job.add_argument("--incremental", action="store_true", help="accept a lead file without rows")
     job.add_argument("--dry-run", action="store_true", help="check, but write nothing")
 
-    job = command("export", _export, "--data --out --tenant --at --pages --site-marker --findings")
+    job = command("export", _export, f"--data --out --tenant --at --pages {rules} --findings")
     job.add_argument("what", choices=["pages", "flat-leads", "statuses", "reasons"])
     job.add_argument("--since", help="pages: only leads updated since this epoch or ISO time")
 
-    job = command("convert-json", _convert_json, "--data --out --site-marker --findings")
+    job = command("convert-json", _convert_json, f"--data --out {rules} --findings")
     job.add_argument("to", choices=["stamped", "flat"])
     job.add_argument("slug", help="the tenant that the leads belong to")
     job.add_argument("json", help="a JSON document, or a folder of them")
@@ -117,7 +119,7 @@ def _parser() -> ArgumentParser:
     job = command("publish", _publish, "--data --warehouse --out")
     job.add_argument("table", choices=["current", "history", "mart"])
 
-    job = command("stream", _stream, "--data --warehouse --pages --site-marker")
+    job = command("stream", _stream, f"--data --warehouse --pages {rules}")
     job.add_argument("name", choices=["pages", "inbound", *_PLAIN_STREAMS])
     job.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
 
@@ -137,7 +139,7 @@ def _init(spark: SparkSession, args: Namespace) -> None:
 def _refresh(spark: SparkSession, args: Namespace) -> int:
     """Load landed API responses: the dimensions, the leads, or both."""
     options = SyncOptions(
-        _now(args), args.tenant, args.full_refresh, args.overlap_minutes, _rules(args)
+        _now(args), args.tenant, args.full_refresh, args.overlap_minutes, _rules(spark, args)
     )
     warehouse = Warehouse(spark, args.warehouse)
     pages = read_page_files(spark, args.pages) if args.pages else None
@@ -150,7 +152,7 @@ def _reload(spark: SparkSession, args: Namespace) -> int:
     table = Warehouse(spark, args.warehouse).lead_facts
     tenants = select_tenant(_context(spark, args), args.tenant)
     extract = Snapshot(spark, args.data)["raw_leads"]
-    report = maintenance.reload_leads(table, extract, tenants, _now(args), _rules(args))
+    report = maintenance.reload_leads(table, extract, tenants, _now(args), _rules(spark, args))
     return _conclude(report, "false", args)
 
 
@@ -180,7 +182,7 @@ def _export(spark: SparkSession, args: Namespace) -> int:
     chosen = _only(_tenant_id(spark, args))
     if args.what == "flat-leads":
         leads = inputs["raw_leads"].where(chosen)
-        exports.export_flat_leads(leads, inputs["tenants"], args.out, _rules(args))
+        exports.export_flat_leads(leads, inputs["tenants"], args.out, _rules(spark, args))
         return 0
     if args.what == "pages":
         pages = read_page_files(spark, args.pages) if args.pages else inputs["lead_pages"]
@@ -198,7 +200,7 @@ def _convert_json(spark: SparkSession, args: Namespace) -> int:
     if args.to == "stamped":
         report = exports.export_stamped_json(files, _context(spark, args), args.out)
     else:
-        report = exports.export_flattened_json(files, _context(spark, args), args.out, _rules(args))
+        report = exports.export_flattened_json(files, _context(spark, args), args.out, _rules(spark, args))
     named = files.select("file_id", "path").join(report, "file_id")
     return _conclude(named, "verdict != 'ok'", args)
 
@@ -244,11 +246,11 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Start or resume a stream that keeps a table of the warehouse up to date."""
-    inputs = Snapshot(spark, args.data)
+    inputs, rules = Snapshot(spark, args.data), _rules(spark, args)
     if args.name == "pages":
-        job, table = PageLoader(spark, args.warehouse, inputs, rules=_rules(args)), "lead_pages"
+        job, table = PageLoader(spark, args.warehouse, inputs, rules=rules), "lead_pages"
     elif args.name == "inbound":
-        job, table = InboundBySource(spark, args.warehouse, _rules(args)), "raw_leads"
+        job, table = InboundBySource(spark, args.warehouse, rules), "raw_leads"
     else:
         job_class, table = _PLAIN_STREAMS[args.name]
         job = job_class(spark, args.warehouse)
@@ -305,5 +307,6 @@ def _now(args: Namespace) -> datetime:
     return args.at or datetime.now(UTC)
 
 
-def _rules(args: Namespace) -> LeadRules:
-    return LeadRules(site_marker=args.site_marker)
+def _rules(spark: SparkSession, args: Namespace) -> LeadRules:
+    by_tenant = Snapshot(spark, args.data)["tenant_rules"] if args.tenant_rules else None
+    return LeadRules(site_marker=args.site_marker, by_tenant=by_tenant)

@@ -1,12 +1,9 @@
 """Phone numbers, contact channels and account addresses."""
 
-import re
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from funnelhouse.functions.text import SPACE_CLASS, collapse_spaces, empty_to_null, strip
+from funnelhouse.functions.text import SPACE_CLASS, collapse_spaces, empty_to_null, or_empty, strip
 
 # Anything shaped like a phone number, which includes ISO dates.
 _PHONE_RUN = rf"\+?\p{{Nd}}[\p{{Nd}}{SPACE_CLASS}\-()]{{8,}}\p{{Nd}}"
@@ -31,9 +28,10 @@ def phone_from_name(name: Column) -> Column:
     return normalize_phone(F.regexp_extract(name, _PHONE_RUN, 0))
 
 
-def short_name(name: Column, prefixes: Sequence[str]) -> Column:
+def short_name(name: Column, prefixes: Column) -> Column:
     """A lead's name without its phone numbers and the first of the prefixes that it starts with."""
-    bare = strip(F.regexp_replace(name, r"\A(?:{})".format("|".join(map(re.escape, prefixes))), ""))
+    prefix = F.get(F.filter(prefixes, lambda prefix: (prefix != "") & name.startswith(prefix)), 0)
+    bare = strip(F.substr(name, F.length(or_empty(prefix)) + 1))
     without_phones = collapse_spaces(F.regexp_replace(bare, _PHONE_RUN, ""))
     return F.when(name.rlike(_PHONE_RUN), without_phones).otherwise(bare)
 

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from funnelhouse.functions.text import SPACE, clean_text
 from funnelhouse.schemas import UTM_COLUMNS
-from funnelhouse.settings import LeadRules
 
 # The sources that the rules assign.
 OFFLINE = "оффлайн"
@@ -22,13 +21,13 @@ _INSTAGRAM_TAG = rf"(?:\A|;){SPACE}*+instagram{SPACE}*+(?:;|\z)"
 _EVIDENCE = ["source", "tags", "name_clean", "channel", *UTM_COLUMNS]
 
 
-def attribute_sources(leads: DataFrame, rules: LeadRules) -> DataFrame:
+def attribute_sources(leads: DataFrame) -> DataFrame:
     """Settle `source` and `channel` of leads whose name, fields and tags are already flattened.
 
     From the strongest evidence to the weakest:
 
     1. an Instagram tag (source only);
-    2. the web site's domain in the name, tags, UTM marks or source field;
+    2. the row's `site_marker` in the name, tags, UTM marks or source field;
     3. a name that speaks of a call;
     4. a name that is only a deal number, as on leads entered by hand (source only);
     5. the source field, lower-cased, with telephony providers rewritten to a call.
@@ -40,7 +39,10 @@ def attribute_sources(leads: DataFrame, rules: LeadRules) -> DataFrame:
     by_name = F.when(name.rlike(_CALL_NAME), CALL).when(name.rlike(_BARE_DEAL_NAME), OFFLINE)
     evidence = F.transform(F.array(*_EVIDENCE), lambda text: clean_text(text))
     stated_source, tags = F.get("_evidence", 0), F.get("_evidence", 1)
-    everything = F.concat_ws(" ", name, F.lower(F.array_join("_evidence", " ")))
+    mentions_site = F.expr(
+        "contains(name_lowered, site_marker)"
+        " OR exists(_evidence, text -> contains(lower(text), site_marker))"
+    )
     from_site = F.col("_from_site")
     rule = (
         F.when(F.lower(tags).rlike(_INSTAGRAM_TAG), "instagram_tag")
@@ -64,7 +66,7 @@ def attribute_sources(leads: DataFrame, rules: LeadRules) -> DataFrame:
         leads.withColumns({"_by_name": by_name, "source_field": F.col("source")})
         .withColumn("source", F.coalesce("_by_name", "source"))
         .withColumn("_evidence", evidence)
-        .withColumn("_from_site", everything.contains(rules.site_marker.lower()))
+        .withColumn("_from_site", mentions_site)
         .withColumn("source_rule", rule)
         .withColumns({"source": source, "channel": channel})
         .drop("_by_name", "_evidence", "_from_site")

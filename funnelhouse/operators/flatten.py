@@ -8,6 +8,7 @@ from funnelhouse.functions.text import clean_text
 from funnelhouse.functions.times import from_epoch, utc_text
 from funnelhouse.operators.attribution import attribute_sources
 from funnelhouse.operators.custom_fields import pivot_custom_fields
+from funnelhouse.operators.tenants import with_lead_rules
 from funnelhouse.schemas import FLAT_LEAD, TIME_COPIES
 from funnelhouse.settings import DEFAULT_RULES, LeadRules
 
@@ -31,15 +32,17 @@ def parse_names(leads: DataFrame, rules: LeadRules = DEFAULT_RULES) -> DataFrame
     """Clean `name` and add what it tells: `channel`, `phone_from_name` and `name_clean`.
 
     These come from a second cleaning, as does `name_lowered`, the form that rules search in.
+    The tenant's rules are added too.
     """
     name = F.col("_name")
     parts = {
         "name_lowered": F.lower(name),
         "phone_from_name": phone_from_name(name),
-        "name_clean": short_name(name, rules.name_prefixes),
+        "name_clean": short_name(name, F.col("name_prefixes")),
     }
     return (
-        leads.withColumn("name", clean_text("name"))
+        with_lead_rules(leads, rules)
+        .withColumn("name", clean_text("name"))
         .withColumn("_name", clean_text("name"))
         .withColumns(parts)
         .withColumn("channel", channel_from_name(F.col("name_lowered")))
@@ -62,7 +65,7 @@ def convert_epochs(leads: DataFrame) -> DataFrame:
 
 def enrich_leads(leads: DataFrame, rules: LeadRules = DEFAULT_RULES) -> DataFrame:
     """Add every column that is derived from a lead's name, custom fields and tags."""
-    return attribute_sources(normalize_tags(pivot_custom_fields(parse_names(leads, rules))), rules)
+    return attribute_sources(normalize_tags(pivot_custom_fields(parse_names(leads, rules))))
 
 
 def flatten_leads(leads: DataFrame, rules: LeadRules = DEFAULT_RULES) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from funnelhouse.distributed.shuffles import look_up
 from funnelhouse.functions.contacts import normalize_domain
-from funnelhouse.functions.text import empty_to_null, strip
+from funnelhouse.functions.text import empty_to_null, folded, strip
 from funnelhouse.functions.times import zone_or_default
-from funnelhouse.settings import DEFAULT_ZONE, FALLBACK_TENANTS
+from funnelhouse.settings import DEFAULT_ZONE, FALLBACK_TENANTS, LeadRules
 
 
 def tenant_context(tenants: DataFrame, integrations: DataFrame) -> DataFrame:
@@ -100,6 +100,21 @@ def stamp_tenant(rows: DataFrame, tenants: DataFrame) -> DataFrame:
     return look_up(rows, slugs, ["client_id"], "inner")
 
 
+def with_lead_rules(rows: DataFrame, rules: LeadRules) -> DataFrame:
+    """Add the lower-cased `site_marker` and the `name_prefixes` that hold for each row's tenant."""
+    defaults = {
+        "site_marker": F.lit(rules.site_marker.lower()),
+        "name_prefixes": F.lit(list(rules.name_prefixes)).cast("array<string>"),
+    }
+    if rules.by_tenant is None:
+        return rows.withColumns(defaults)
+    own = rules.by_tenant.select(
+        "client_id", folded("site_marker").alias("site_marker"), "name_prefixes"
+    )
+    settled = {name: F.coalesce(name, default) for name, default in defaults.items()}
+    return look_up(rows, own, ["client_id"]).withColumns(settled)
+
+
 def with_tenant_zone(rows: DataFrame, tenants: DataFrame) -> DataFrame:
     """Add `zone`: the tenant's own, or the default where it has no valid one or is unregistered."""
     zones = tenants.select(

@@ -176,6 +176,15 @@ STAGED_FILES = {
     "body": "string",
 }
 
+TENANT_RULES = {"client_id": "bigint", "site_marker": "string", "name_prefixes": "array<string>"}
+
+LOSS_REASON_LABELS = {
+    "label_id": "bigint",
+    "wording": "string",
+    "theme": "string",
+    "is_holdout": "boolean",
+}
+
 TABLES = {
     "tenants": TENANTS,
     "integrations": INTEGRATIONS,
@@ -189,4 +198,6 @@ TABLES = {
     "lead_pages": LEAD_PAGES,
     "dictionary_pages": DICTIONARY_PAGES,
     "staged_files": STAGED_FILES,
+    "tenant_rules": TENANT_RULES,
+    "loss_reason_labels": LOSS_REASON_LABELS,
 }

@@ -2,6 +2,8 @@
 
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+
 # The CRM's two closing statuses, the same in every funnel.
 WON = 142
 LOST = 143
@@ -22,6 +24,8 @@ class LeadRules:
     site_marker: str = "shop.example"
     # What the CRM puts in front of the names of leads that it creates itself.
     name_prefixes: tuple[str, ...] = ("Новый лид ", "Новый лид: ", "Сделка по звонку ")
+    # Tenants' own values of the two, by `client_id`. A blank marker or a null list keeps the above.
+    by_tenant: DataFrame | None = None
 
 
 DEFAULT_RULES = LeadRules()
