@@ -27,7 +27,7 @@ from funnelhouse.session import build_session
 from funnelhouse.settings import DEFAULT_OVERLAP_MINUTES, DEFAULT_RULES, DEFAULT_ZONE, LeadRules
 from funnelhouse.sources.csv_files import read_csv_location
 from funnelhouse.sources.json_files import profile_json, read_json_files
-from funnelhouse.sources.lead_pages import read_page_files
+from funnelhouse.sources.lead_pages import read_page_files, stream_page_files
 from funnelhouse.sources.snapshot import Snapshot
 from funnelhouse.sources.tables import FactLog, TenantTable
 from funnelhouse.sources.warehouse import STORED_TABLES, Warehouse
@@ -248,14 +248,15 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     """Start or resume a stream that keeps a table of the warehouse up to date."""
     inputs, rules = Snapshot(spark, args.data), _rules(spark, args)
     if args.name == "pages":
-        job, table = PageLoader(spark, args.warehouse, inputs, rules=rules), "lead_pages"
+        job = PageLoader(spark, args.warehouse, inputs, rules=rules, landing=args.pages)
+        table = "lead_pages"
     elif args.name == "inbound":
         job, table = InboundBySource(spark, args.warehouse, rules), "raw_leads"
     else:
         job_class, table = _PLAIN_STREAMS[args.name]
         job = job_class(spark, args.warehouse)
     if args.pages and table == "lead_pages":
-        stream = read_page_files(spark, args.pages, streaming=True)
+        stream = stream_page_files(spark, args.pages)
     elif table == "lead_facts":
         stream = Warehouse(spark, args.warehouse).lead_facts.stream()
     else:

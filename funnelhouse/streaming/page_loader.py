@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from funnelhouse.distributed.folders import is_committed, list_folder
+from funnelhouse.distributed.folders import create_marker, exists, is_committed
 from funnelhouse.distributed.shuffles import look_up, newest, spread
 from funnelhouse.operators.facts import drop_invalid_ids, type_raw_leads
 from funnelhouse.operators.tenants import loadable_tenants, tenant_context
 from funnelhouse.schemas import LEAD_FACT, LEAD_KEY, ddl
 from funnelhouse.settings import DEFAULT_RULES, LeadRules
-from funnelhouse.sources.lead_pages import has_foreign_stamp, unpack_pages
+from funnelhouse.sources.lead_pages import empty_page_files, has_foreign_stamp, unpack_pages
 from funnelhouse.sources.snapshot import Snapshot
 from funnelhouse.sources.tables import FactLog, empty_table
 from funnelhouse.sources.warehouse import Warehouse
@@ -27,7 +27,8 @@ class PageLoader(StreamJob):
 
     A page that is broken or holds another tenant's lead is set aside whole; its tenant's other
     pages still load. The registry is read anew for each batch. Facts are stamped with `loaded_at`,
-    or with the time of their batch.
+    or with the time of their batch. If the pages are files, name their folder as `landing`: a stream
+    does not deliver files of no bytes, so each batch looks for new ones there.
     """
 
     name = "refused_pages"
@@ -39,6 +40,7 @@ class PageLoader(StreamJob):
         registry: Snapshot,
         loaded_at: datetime | None = None,
         rules: LeadRules = DEFAULT_RULES,
+        landing: str | None = None,
     ):
         super().__init__(spark, folder)
         self.log = FactLog(spark, Warehouse(spark, folder).lead_facts.path, provenance=_ARRIVAL)
@@ -46,6 +48,7 @@ class PageLoader(StreamJob):
         self._registry = registry
         self._loaded_at = loaded_at
         self._rules = rules
+        self._landing = landing
 
     def read(self) -> DataFrame:
         """The current leads. Of equal versions the one in the later page wins, whenever it came."""
@@ -54,25 +57,34 @@ class PageLoader(StreamJob):
 
     def refused_pages(self) -> DataFrame:
         """The pages that were set aside, each with its `cause`."""
-        if not any(list_folder(self.spark, self._refused)):
+        if not exists(self.spark, self._refused):
             return empty_table(self.spark, _REFUSED)
-        return self.spark.read.schema(ddl(_REFUSED)).parquet(self._refused).select(*_REFUSED)
+        receipts = self.spark.read.schema(ddl(_REFUSED)).parquet(self._refused)
+        return receipts.select(*_REFUSED).distinct()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.select("client_id", "page_id", "body").writeStream.foreachBatch(self._load)
 
     def _load(self, pages: DataFrame, batch_id: int) -> None:
-        """The list of refused pages is written last, and so marks its batch as done.
+        """The batch's folder of refused pages is begun first and finished last.
 
-        A crash just before that appends the batch again, which the current leads do not show.
+        If it is found begun, an earlier attempt broke off, and the leads that it stored are left out.
         """
         receipt = f"{self._refused}/batch={batch_id}"
         if is_committed(self.spark, receipt):
             return
+        is_replay = exists(self.spark, receipt)
+        create_marker(self.spark, f"{receipt}/_BEGUN")
+        if self._landing:
+            empty = empty_page_files(self.spark, self._landing).select(*pages.columns)
+            pages = pages.unionByName(empty.join(self.refused_pages(), "page_id", "anti"))
         staged = self._staged(pages).persist()
         try:
             refused = staged.where("cause IS NOT NULL").select(*_REFUSED).distinct()
-            self.log.load(drop_invalid_ids(staged).join(refused, "page_id", "anti"), [*_ARRIVAL])
+            facts = drop_invalid_ids(staged).join(refused, "page_id", "anti")
+            if is_replay:
+                facts = facts.join(self.log.read(), ["client_id", *_ARRIVAL], "anti")
+            self.log.load(facts, [*_ARRIVAL])
             refused.write.mode("append").parquet(receipt)
         finally:
             staged.unpersist()
