@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from funnelhouse.distributed.shuffles import on_all_cores
 from funnelhouse.functions.deals import as_total, budget, is_closed, is_lost, is_won, summed
 from funnelhouse.functions.times import HOUR, floor_to, from_epoch, local_date
 from funnelhouse.operators.facts import has_valid_id
@@ -30,8 +29,8 @@ class LeadTotals(StreamJob):
         super().__init__(spark, folder)
         row = self.group | self.figures
         by_lead = row | {"lead_id": "bigint"}
-        self._contributions = self._table(f"{self.name}_by_lead", by_lead, LEAD_KEY)
-        self._totals = self._table(self.name, row, list(self.group))
+        self._contributions = self._table(f"{self.name}_by_lead", by_lead, LEAD_KEY, LEAD_KEY)
+        self._totals = self._table(self.name, row, list(self.group), list(self.group))
 
     def read(self) -> DataFrame:
         """The totals of the groups that still have a lead."""
@@ -109,7 +108,7 @@ class InboundBySource(LeadTotals):
 
     def _lead_states(self, stream: DataFrame) -> DataFrame:
         # Attributing first keeps a lead's state at a few bytes, not its whole record.
-        records = on_all_cores(stream.where(has_valid_id("id")), "record_id")
+        records = stream.where(has_valid_id("id"))
         first = F.min_by(F.struct("created_at", "source"), "record_id").alias("first")
         return (
             enrich_leads(records, self._rules)
