@@ -1,3 +1,10 @@
 """Load, clean, check and report on the sales leads of many CRM tenants with Spark."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Tasks carry the code that they run, so executors need only the third-party packages.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from funnelhouse.functions.times import parse_since
 from funnelhouse.operators.csv_checks import LEADS_CSV, REASONS_CSV, STATUSES_CSV
+from funnelhouse.operators.json_checks import exported_documents, staged_documents
 from funnelhouse.operators.tenants import select_tenant, tenant_context, tenant_id
 from funnelhouse.operators.versions import current_leads, history_intervals
 from funnelhouse.plans import csv_loads, exports, maintenance
 from funnelhouse.plans.daily_report import write_reports
+from funnelhouse.plans.file_chain import load_via_files
 from funnelhouse.plans.lead_sync import SyncOptions
 from funnelhouse.plans.refresh import STAGES_BY_MODE, refresh
 from funnelhouse.queries.catalog import all_queries
@@ -26,7 +28,13 @@ from funnelhouse.reports.days import ReportDays
 from funnelhouse.session import build_session
 from funnelhouse.settings import DEFAULT_OVERLAP_MINUTES, DEFAULT_RULES, DEFAULT_ZONE, LeadRules
 from funnelhouse.sources.csv_files import read_csv_location
-from funnelhouse.sources.json_files import profile_json, read_json_files
+from funnelhouse.sources.json_files import (
+    is_json_export,
+    json_files,
+    profile_json,
+    read_json_export,
+    read_json_files,
+)
 from funnelhouse.sources.lead_pages import read_page_files, stream_page_files
 from funnelhouse.sources.snapshot import Snapshot
 from funnelhouse.sources.tables import FactLog, TenantTable
@@ -96,7 +104,7 @@ def _parser() -> ArgumentParser:
     job = command("load-csv", _load_csv, "--data --at --findings")
     job.add_argument("kind", choices=_CSV_KINDS)
     job.add_argument("slug", help="the tenant to load for")
-    job.add_argument("csv", help="a file, or a folder of files with one header")
+    job.add_argument("csv", help="a file, or a folder of them")
     job.add_argument("--table", required=True, help="folder of the target table")
     job.add_argument("--incremental", action="store_true", help="accept a lead file without rows")
     job.add_argument("--dry-run", action="store_true", help="check, but write nothing")
@@ -108,8 +116,13 @@ def _parser() -> ArgumentParser:
     job = command("convert-json", _convert_json, f"--data --out {rules} --findings")
     job.add_argument("to", choices=["stamped", "flat"])
     job.add_argument("slug", help="the tenant that the leads belong to")
+    job.add_argument("json", help="a JSON document, a folder of them, or an export")
+
+    job = command("inspect-json", _inspect_json, "--findings")
     job.add_argument("json", help="a JSON document, or a folder of them")
-    command("inspect-json", _inspect_json, "").add_argument("json", help="a document or a folder")
+
+    chain = f"--data --warehouse --out --at --pages {rules} --findings"
+    command("load-via-files", _load_via_files, chain)
 
     job = command("report", _report, "--data --warehouse --out --tenant --at")
     job.add_argument("--all-days", action="store_true", help="also every day with activity")
@@ -165,8 +178,9 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 def _load_csv(spark: SparkSession, args: Namespace) -> int:
     """Check a CSV delivery and load it for one tenant."""
     kind, context, now = _CSV_KINDS[args.kind], _context(spark, args), _now(args)
-    about = {"kind": kind.name, "slug": args.slug, "staged_at": now}
-    lines = read_csv_location(spark, args.csv, kind.columns, **about, incremental=args.incremental)
+    about = {"kind": kind.name, "slug": args.slug, "staged_at": now, "incremental": args.incremental}
+    # Lead files add up, but a dimension is replaced by all of its parts or by none.
+    lines = read_csv_location(spark, args.csv, kind.columns, **about, as_one=kind is not LEADS_CSV)
     if kind is LEADS_CSV:
         log = FactLog(spark, args.table)
         report = csv_loads.load_leads_csv(log, lines, context, now, args.dry_run)
@@ -185,9 +199,9 @@ def _export(spark: SparkSession, args: Namespace) -> int:
         exports.export_flat_leads(leads, inputs["tenants"], args.out, _rules(spark, args))
         return 0
     if args.what == "pages":
-        pages = read_page_files(spark, args.pages) if args.pages else inputs["lead_pages"]
+        pages = _pages(spark, args).where(chosen)
         updated = None if args.since is None else (_read_since(spark, args.since), _now(args))
-        broken = exports.export_lead_pages(pages.where(chosen), args.out, updated)
+        broken = exports.export_lead_pages(pages, context, args.out, updated)
         return _conclude(broken, "true", args)
     export = exports.export_statuses if args.what == "statuses" else exports.export_loss_reasons
     report = export(inputs["dictionary_pages"], context.where(chosen), args.out)
@@ -195,21 +209,36 @@ def _export(spark: SparkSession, args: Namespace) -> int:
 
 
 def _convert_json(spark: SparkSession, args: Namespace) -> int:
-    """Turn a tenant's JSON documents into stamped JSON Lines or the flat CSV."""
-    files = read_json_files(spark, args.json).withColumn("client_slug", F.lit(args.slug))
+    """Turn a tenant's JSON documents, or its part of an export, into stamped JSON or flat CSV."""
+    context = _context(spark, args)
+    if is_json_export(spark, args.json):
+        own = _only(tenant_id(context, args.slug))
+        documents = exported_documents(read_json_export(spark, args.json).where(own))
+    else:
+        files = read_json_files(spark, args.json).withColumn("client_slug", F.lit(args.slug))
+        documents = staged_documents(files, context, named_by="path")
     if args.to == "stamped":
-        report = exports.export_stamped_json(files, _context(spark, args), args.out)
+        report = exports.export_stamped_json(documents, args.out)
     else:
-        report = exports.export_flattened_json(files, _context(spark, args), args.out, _rules(spark, args))
-    named = files.select("file_id", "path").join(report, "file_id")
-    return _conclude(named, "verdict != 'ok'", args)
+        report = exports.export_flattened_json(documents, args.out, _rules(spark, args))
+    return _conclude(report, "verdict != 'ok'", args)
 
 
 def _inspect_json(spark: SparkSession, args: Namespace) -> None:
     """Show the shape of JSON documents."""
-    files = read_json_files(spark, args.json)
-    profiles = files.select("file_id", "path").join(profile_json(files), "file_id").drop("file_id")
-    profiles.orderBy("path").show(_ROWS_SHOWN, truncate=False, vertical=True)
+    profiles = profile_json(read_json_files(spark, args.json), "path").drop("file_id")
+    if args.findings:
+        profiles.write.mode("append").json(args.findings)
+    else:
+        profiles.orderBy("path").show(_ROWS_SHOWN, truncate=False, vertical=True)
+
+
+def _load_via_files(spark: SparkSession, args: Namespace) -> int:
+    """Export, stamp, flatten and load the landed pages and staged JSON, keeping each step's files."""
+    inputs, table = Snapshot(spark, args.data), Warehouse(spark, args.warehouse).lead_facts
+    sources = _pages(spark, args), json_files(inputs["staged_files"]), _context(spark, args)
+    report = load_via_files(table, *sources, args.out, _now(args), _rules(spark, args))
+    return _conclude(report, "problem IS NOT NULL", args)
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:
@@ -289,6 +318,12 @@ def _context(spark: SparkSession, args: Namespace) -> DataFrame:
     return tenant_context(inputs["tenants"], inputs["integrations"])
 
 
+def _pages(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.pages:
+        return read_page_files(spark, args.pages)
+    return Snapshot(spark, args.data)["lead_pages"]
+
+
 def _tenant_id(spark: SparkSession, args: Namespace) -> int | None:
     return None if args.tenant is None else tenant_id(_context(spark, args), args.tenant)
 

@@ -18,13 +18,13 @@ def on_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
-def spread(scan: DataFrame, row_id: str) -> DataFrame:
+def spread(scan: DataFrame, *row_id: str) -> DataFrame:
     """Give every core a share of a scan before costly per-row work.
 
     Only input with no more splits than there are cores is shuffled, so large input never is.
     """
     is_small = scan.rdd.getNumPartitions() <= scan.sparkSession.sparkContext.defaultParallelism
-    return on_all_cores(scan, row_id) if is_small else scan
+    return on_all_cores(scan, *row_id) if is_small else scan
 
 
 def by_tenant(rows: DataFrame) -> DataFrame:
@@ -38,15 +38,6 @@ def by_tenant(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", "client_id")
 
 
-def in_ranges(rows: DataFrame, *columns: str) -> DataFrame:
-    """Cut the rows into equally large ranges of the columns.
-
-    With the tenant first and a row id second, a small tenant lands in one task, and so in one
-    file, while a large one is split over as many as it needs.
-    """
-    return rows.repartitionByRange(shuffle_partitions(rows), *columns)
-
-
 def newest(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """Per key, the row that is greatest in the order columns.
 

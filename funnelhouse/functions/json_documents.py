@@ -1,0 +1,152 @@
+"""Whole JSON documents of any size, cut into their records without rewriting any value.
+
+Spark's own parsers refuse very large values and respell numbers, so this one step runs in Python.
+Everything that is done with a single record afterwards is native.
+"""
+
+import json
+import re
+from collections.abc import Callable, Iterator
+from itertools import batched
+from typing import NamedTuple
+
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+
+from funnelhouse.functions.text import BOM
+
+# Keys under which exports keep their records, in order of preference.
+RECORD_KEYS = ["records", "items", "leads", "data", "result"]
+PROFILED_KEY_COUNT = 40
+
+_STAMP_KEYS = {"client_id", "client_slug"}
+_SPACE = " \t\n\r"
+_BETWEEN_VALUES = re.compile(f"[{_SPACE},:]*")
+# JSON's types by their first character; the rest are numbers.
+_KINDS = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
+_RECORDS = pa.list_(pa.struct({"members": pa.string(), "stamps": pa.string()}))
+_PROFILE = pa.struct(
+    {
+        "root_type": pa.string(),
+        "known_cnt": pa.int64(),
+        "record_cnt": pa.int64(),
+        "first_type": pa.string(),
+        "first_keys": pa.string(),
+    }
+)
+
+
+def document_records(body: Column) -> Column:
+    """The objects in the root array, or in all arrays directly under the root object, in order.
+
+    Each is `members`, its text between the braces less the tenant stamps, and `stamps`, an object of
+    those or null. The whole is null if the body is not one complete JSON value.
+    """
+    return _per_document(_records, _RECORDS, body)
+
+
+def document_profile(body: Column) -> Column:
+    """The type of the document's root, how many records it has, and the first one's type and keys.
+
+    `known_cnt` is the length of the root array or of the list under one of `RECORD_KEYS`.
+    `record_cnt` falls back to the document's first array.
+    """
+    return _per_document(_profile, _PROFILE, body)
+
+
+def _per_document(describe: Callable[[str], object], result: pa.DataType, body: Column) -> Column:
+    def describe_all(bodies: pa.Array) -> pa.Array:
+        return pa.array((describe((one.as_py() or "").removeprefix(BOM)) for one in bodies), result)
+
+    return F.arrow_udf(describe_all, from_arrow_type(result))(F.try_validate_utf8(body))
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
+
+
+# Checks a value and finds its end, but builds neither numbers nor objects.
+_SKIMMER = {"parse_int": len, "parse_float": len, "object_pairs_hook": len, "parse_constant": _refuse}
+
+
+class _Value(NamedTuple):
+    """A stretch of a document that is known to be valid."""
+
+    decoder: json.JSONDecoder
+    document: str
+    start: int
+    end: int
+
+    @classmethod
+    def root_of(cls, body: str) -> "_Value | None":
+        decoder, document = json.JSONDecoder(**_SKIMMER), body.strip(_SPACE)
+        try:
+            decoder.decode(document)
+        except (ValueError, RecursionError):
+            return None
+        return cls(decoder, document, 0, len(document))
+
+    def kind(self) -> str:
+        return _KINDS.get(self.document[self.start], "number")
+
+    def text(self) -> str:
+        return self.document[self.start : self.end]
+
+    def children(self) -> Iterator["_Value"]:
+        """An array's elements, or an object's keys and values in turn."""
+        end = self.start + 1
+        while (start := _BETWEEN_VALUES.match(self.document, end).end()) < self.end - 1:
+            _, end = self.decoder.raw_decode(self.document, start)
+            yield _Value(self.decoder, self.document, start, end)
+
+    def members(self) -> Iterator[tuple[str, "_Value", "_Value"]]:
+        """An object's names, each with its key as written and its value."""
+        return ((json.loads(key.text()), key, value) for key, value in batched(self.children(), 2))
+
+    def lists(self) -> dict[str | None, "_Value"]:
+        """The arrays directly under an object by name, or an array itself under None."""
+        is_object = self.kind() == "object"
+        values = {name: value for name, _, value in self.members()} if is_object else {None: self}
+        return {name: value for name, value in values.items() if value.kind() == "array"}
+
+
+def _records(body: str) -> list[tuple[str, str | None]] | None:
+    root = _Value.root_of(body)
+    if root is None:
+        return None
+    elements = (element for found in root.lists().values() for element in found.children())
+    return [_split_off_stamps(element) for element in elements if element.kind() == "object"]
+
+
+def _split_off_stamps(record: _Value) -> tuple[str, str | None]:
+    inner = record.text()[1:-1]
+    # A key is a stamp only if it is written like one, or hides a letter behind an escape.
+    if '"client_' not in inner and "\\u00" not in inner:
+        return inner.strip(_SPACE), None
+    kept, stamps, done = [], [], record.start + 1
+    for name, key, value in record.members():
+        if name in _STAMP_KEYS:
+            kept.append(record.document[done : key.start])
+            stamps.append(f'"{name}":{value.text()}')
+            done = _BETWEEN_VALUES.match(record.document, value.end).end()
+    members = "".join(kept) + record.document[done : record.end - 1]
+    return members.strip(_SPACE + ","), "{" + ",".join(stamps) + "}"
+
+
+def _profile(body: str) -> tuple:
+    root = _Value.root_of(body)
+    if root is None:
+        return "invalid", 0, 0, None, None
+    lists = root.lists()
+    known = [lists[name] for name in (None, *RECORD_KEYS) if name in lists]
+    elements = [*known, *lists.values()][0].children() if lists else iter(())
+    if (first := next(elements, None)) is None:
+        return root.kind(), 0, 0, None, None
+    count = 1 + sum(1 for _ in elements)
+    keys = None
+    if first.kind() == "object":
+        names = sorted({name for name, _, _ in first.members()})[:PROFILED_KEY_COUNT]
+        keys = ",".join(names).encode(errors="replace")
+    return root.kind(), count if known else 0, count, first.kind(), keys

@@ -88,7 +88,8 @@ def inspect_files(lines: DataFrame, context: DataFrame, *kinds: CsvKind) -> Data
     """Every check of every file of these kinds, and the `action` that follows from them.
 
     The tenant check is lenient: cells that name no tenant (blank, zero, junk) pass, and only other
-    tenants' ids and slugs are counted. Loads and dry runs both go by this result.
+    tenants' ids and slugs are counted. An export is checked by id alone, since a tenant may go by
+    a legacy slug as well. Loads and dry runs both go by this result.
     """
     # The load time only fills blanks, so any time will do for telling whether a row is valid.
     is_valid = _by_kind(lambda kind: kind.typed(F.col("staged_at"))["is_valid"], kinds)
@@ -97,11 +98,12 @@ def inspect_files(lines: DataFrame, context: DataFrame, *kinds: CsvKind) -> Data
     tallies = lines.groupBy(
         *FILE_COLUMNS,
         empty_to_null(named_id).alias("named_id"),
-        empty_to_null(strip("client_slug")).alias("named_slug"),
+        F.when(F.isnull("owner_id"), empty_to_null(strip("client_slug"))).alias("named_slug"),
     ).agg(*_shape(), F.count_if(F.expr("row_no > 0") & ~is_valid).alias("invalid_cnt"))
     target = ["target_slug", "client_id"]
     findings = (
         resolve_slugs(tallies.withColumn("client_slug", F.col("typed_slug")), context)
+        .withColumn("client_id", F.coalesce("owner_id", "client_id"))
         .groupBy(*FILE_COLUMNS, *target)
         .agg(
             F.expr("sum(row_cnt) AS row_cnt"),
@@ -123,7 +125,7 @@ def inspect_files(lines: DataFrame, context: DataFrame, *kinds: CsvKind) -> Data
     return (
         findings.withColumns({"verdict": _verdict(), "passed": passed})
         .withColumns({"target_table": _by_kind(lambda kind: kind.target_table), "action": action})
-        .drop("kind", "typed_slug", "is_incremental", "is_empty")
+        .drop("kind", "typed_slug", "owner_id", "is_incremental", "is_empty")
     )
 
 

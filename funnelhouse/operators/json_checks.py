@@ -1,75 +1,105 @@
-"""The tenant check of staged JSON files, and the records of those that pass it.
+"""The tenant check of JSON documents, and the stamped records of those that pass it.
 
-Rows of records also carry their file's `FINDINGS`, so that files are parsed only once. A file that
-gives no record gives one row with a null `ordinal`.
+Documents come as rows of `body`, their target's `client_id` and `client_slug`, their `origin`, the
+number of its records that went `before` them, and the `delivery` that they belong to. A delivery,
+which is one staged file or one tenant's whole export, passes or is refused as a whole.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelhouse.distributed.shuffles import spread
+from funnelhouse.distributed.shuffles import look_up, spread
+from funnelhouse.functions.json_documents import document_records
+from funnelhouse.functions.json_values import allow_repeated_keys, cast_json
 from funnelhouse.functions.stamps import is_foreign_stamp
 from funnelhouse.operators.tenants import resolve_slugs
-from funnelhouse.sources.json_files import with_records
-from funnelhouse.sources.landed_leads import LANDED_LEAD, scalars_as_text, raw_lead_columns
+from funnelhouse.sources.json_files import ENVELOPE
+from funnelhouse.sources.landed_leads import LANDED_LEAD, raw_lead_columns, scalars_as_text
 
-FINDINGS = ["file_id", "record_cnt", "foreign_cnt", "verdict"]
-_PLACED = [*FINDINGS, "client_id", "client_slug", "ordinal"]
-_WHOLE_RECORD = "map<string,variant>"
-_STAMPS_ONLY = "struct<client_id variant, client_slug variant>"
+_STAMPS = "struct<client_id variant, client_slug variant>"
 
 
-def check_json_tenants(files: DataFrame, context: DataFrame) -> DataFrame:
-    """Per file, how many records it has, how many of them name another tenant, and a verdict."""
-    return _checked(files, context, _STAMPS_ONLY).select(*FINDINGS)
+def staged_documents(files: DataFrame, context: DataFrame, named_by: str = "file_id") -> DataFrame:
+    """Staged files as documents for the tenants that their hand-typed slugs name."""
+    return resolve_slugs(spread(files, "file_id"), context).selectExpr(
+        f"string({named_by}) AS delivery",
+        "file_id AS origin",
+        "0 AS before",
+        "client_id",
+        "target_slug AS client_slug",
+        "body",
+    )
 
 
-def stamp_records(files: DataFrame, context: DataFrame) -> DataFrame:
-    """Each `record` with the target's id and slug set. Every other key stays, known or not."""
-    stamps = F.expr(
-        "map('client_id', CAST(client_id AS variant), 'client_slug', CAST(client_slug AS variant))"
+def exported_documents(export: DataFrame) -> DataFrame:
+    """The records of an export as documents, each for the tenant that it was exported for."""
+    return export.selectExpr(
+        "'export of tenant ' || client_id AS delivery",
+        "origin",
+        "ordinal - 1 AS before",
+        "client_id",
+        "client_slug",
+        "'[' || record || ']' AS body",
     )
-    others = F.expr("map_filter(record, (key, value) -> key NOT IN ('client_id', 'client_slug'))")
-    records = _records(files, context, _WHOLE_RECORD)
-    return records.withColumn("record", F.map_concat(others, stamps))
 
 
-def staged_leads(files: DataFrame, context: DataFrame) -> DataFrame:
-    """Each record as a raw lead of the target tenant."""
-    readable = files.withColumn("body", scalars_as_text(F.col("body")))
-    records = _records(readable, context, LANDED_LEAD)
-    return records.select(*_PLACED, *raw_lead_columns("record"))
+def check_json_tenants(files: DataFrame, context: DataFrame) -> DataFrame:
+    """Per file, how many records it has, how many of them name another tenant, and a verdict."""
+    findings = delivery_findings(stamp_records(staged_documents(files, context)))
+    return findings.selectExpr("bigint(delivery) AS file_id", "record_cnt", "foreign_cnt", "verdict")
+
+
+def stamp_records(documents: DataFrame) -> DataFrame:
+    """Each `record` as JSON text with the target's id and slug set, and all else as it was written.
+
+    A row's `problem`, if any, refuses its delivery. A document without records gives one row with a
+    null `record`, so that every delivery is accounted for.
+    """
+    allow_repeated_keys(documents.sparkSession)
+    has_target = F.isnotnull("client_id") & F.isnotnull("client_slug")
+    records = documents.withColumn("records", document_records(F.when(has_target, F.col("body"))))
+    rows = (
+        records.withColumn("is_invalid", F.isnull("records"))
+        .select("*", F.posexplode_outer("records").alias("place", "found"))
+        .withColumn("stamp", cast_json(F.try_parse_json("found.stamps"), _STAMPS))
+    )
+    stamps = ("stamp.client_id", "stamp.client_slug", "client_id", "client_slug")
+    problem = (
+        F.when(~has_target, "unknown_tenant")
+        .when(F.col("is_invalid"), "invalid_json")
+        .when(is_foreign_stamp(*map(F.col, stamps)), "mixed_tenant")
+    )
+    return rows.withColumn("ordinal", F.expr("before + place + 1")).select(
+        "delivery", problem.alias("problem"), *ENVELOPE, _stamped("found.members").alias("record")
+    )
 
 
-def file_findings(records: DataFrame) -> DataFrame:
-    """What `check_json_tenants` gives, taken from rows of records."""
-    return records.where("coalesce(ordinal, 1) = 1").select(*FINDINGS)
+def delivery_findings(records: DataFrame) -> DataFrame:
+    """Per `delivery`: `record_cnt` and `foreign_cnt`, null if it could not be read, and `verdict`."""
+    counted = records.groupBy("delivery").agg(
+        F.count("ordinal").alias("record_cnt"),
+        F.expr("count_if(problem = 'mixed_tenant') AS foreign_cnt"),
+        F.expr("coalesce(min(problem), 'ok') AS verdict"),
+    )
+    was_read = F.col("verdict").isin("ok", "mixed_tenant")
+    return counted.withColumns({n: F.when(was_read, F.col(n)) for n in ("record_cnt", "foreign_cnt")})
 
 
-def _records(files: DataFrame, context: DataFrame, record_type: str) -> DataFrame:
-    return (
-        _checked(files, context, record_type)
-        .selectExpr("*", "posexplode_outer(if(verdict = 'ok', records, NULL)) AS (place, record)")
-        .withColumns({"client_slug": F.col("target_slug"), "ordinal": F.expr("place + 1")})
-        .select(*_PLACED, "record")
-    )
+def accepted_records(records: DataFrame) -> DataFrame:
+    """The stored records of the deliveries that have no problem at all."""
+    refused = records.where("problem IS NOT NULL").select("delivery").distinct()
+    return look_up(records.where("record IS NOT NULL"), refused, ["delivery"], "left_anti")
 
 
-def _checked(files: DataFrame, context: DataFrame, record_type: str) -> DataFrame:
-    def is_foreign(record: Column) -> Column:
-        target = F.col("client_id"), F.col("target_slug")
-        return is_foreign_stamp(record["client_id"], record["client_slug"], *target)
-
-    counts = {
-        "record_cnt": F.array_size("records").cast("bigint"),
-        "foreign_cnt": F.array_size(F.filter("records", is_foreign)).cast("bigint"),
-    }
-    verdict = (
-        F.when(F.isnull("client_id"), "unknown_tenant")
-        .when(F.isnull("records"), "invalid_json")
-        .when(F.expr("foreign_cnt > 0"), "mixed_tenant")
-        .otherwise("ok")
-    )
-    targeted = resolve_slugs(spread(files, "file_id"), context)
-    readable = targeted.withColumn("body", F.expr("if(client_id IS NULL, NULL, body)"))
-    return with_records(readable, record_type).withColumns(counts).withColumn("verdict", verdict)
+def as_raw_leads(records: DataFrame) -> DataFrame:
+    """Each record as a typed raw lead of its tenant."""
+    allow_repeated_keys(records.sparkSession)
+    lead = cast_json(F.parse_json(scalars_as_text(F.col("record"))), LANDED_LEAD)
+    parsed = records.select("client_id", "client_slug", lead.alias("lead"))
+    return parsed.select("client_id", "client_slug", *raw_lead_columns("lead"))
+
+
+def _stamped(members: str) -> Column:
+    stamps = F.btrim(F.to_json(F.struct("client_id", "client_slug")), F.lit("}"))
+    comma = F.when(F.col(members) != "", ",").otherwise("")
+    return F.concat(stamps, comma, members, F.lit("}"))

@@ -29,8 +29,6 @@ def load_leads_csv(
         return findings
     findings = materialize(findings)
     targets = _accepted(findings, LEADS_CSV).select("file_id", "client_id")
-    if targets.isEmpty():
-        return findings
     arrival = ["file_id", "row_no"]
     facts = type_flat_leads(_rows_for(targets, lines), loaded_at, keep=arrival)
     table.load(materialize(facts), arrival)

@@ -2,17 +2,22 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse.distributed.folders import materialize
-from funnelhouse.distributed.shuffles import in_ranges, on_all_cores, spread
+from funnelhouse.distributed.shuffles import look_up, spread
 from funnelhouse.functions.times import instant
 from funnelhouse.operators.cursors import updated_between
 from funnelhouse.operators.flatten import flatten_leads
-from funnelhouse.operators.json_checks import file_findings, staged_leads, stamp_records
+from funnelhouse.operators.json_checks import (
+    accepted_records,
+    as_raw_leads,
+    delivery_findings,
+    stamp_records,
+)
 from funnelhouse.operators.tenants import loadable_tenants, stamp_tenant
-from funnelhouse.schemas import LOSS_REASON_DIM, NESTED_LEAD, STATUS_DIM, Schema, ddl
+from funnelhouse.schemas import LOSS_REASON_DIM, NESTED_LEAD, STATUS_DIM, Schema
 from funnelhouse.settings import DEFAULT_RULES, LeadRules
 from funnelhouse.sources.csv_files import write_tenant_csv
 from funnelhouse.sources.dictionaries import (
@@ -22,52 +27,62 @@ from funnelhouse.sources.dictionaries import (
     latest_responses,
     snapshot_findings,
 )
+from funnelhouse.sources.json_files import write_json_export
 from funnelhouse.sources.lead_pages import unpack_pages
 
-PAGE_LEAD_FILE = {"page_id": "bigint", "ordinal": "int", "client_id": "bigint", **NESTED_LEAD}
-STAMPED_FILE = {"client_id": "bigint", "file_id": "bigint", "ordinal": "int", "record": "variant"}
 STATUS_FILE = dict.fromkeys(STATUS_DIM, "string") | {"client_id": "bigint"}
 LOSS_REASON_FILE = dict.fromkeys(LOSS_REASON_DIM, "string") | {"client_id": "bigint"}
 
 
 def export_lead_pages(
-    pages: DataFrame, folder: str, updated: tuple[datetime, datetime] | None = None
+    pages: DataFrame,
+    context: DataFrame,
+    folder: str,
+    updated: tuple[datetime, datetime] | None = None,
+    unbroken_tenants_only: bool = False,
 ) -> DataFrame:
-    """Stage the pages' leads as nested JSON Lines, and return the broken pages.
+    """Stage the pages' leads as nested JSON, any stamps kept, and return the broken pages.
 
     With `updated`, only the leads that changed from its first time to its second.
     """
-    landed = materialize(unpack_pages(spread(pages, "page_id")).drop("stamp"))
-    leads = landed.where("is_lead").select(*PAGE_LEAD_FILE)
-    if updated:
-        leads = leads.where(updated_between(*map(instant, updated)))
-    _write_tenant_json(in_ranges(leads, "client_id", "page_id", "ordinal"), folder)
-    return landed.where("is_broken").select("client_id", "batch_id", "page_no", "page_id")
-
-
-def export_stamped_json(files: DataFrame, context: DataFrame, folder: str) -> DataFrame:
-    """Write the stamped records of the JSON files that pass, and return every file's verdict."""
-    records = materialize(stamp_records(files, context))
-    _write_tenant_json(_by_tenant(records).select(*STAMPED_FILE), folder)
-    return file_findings(records)
+    landed = unpack_pages(spread(pages, "page_id"))
+    is_wanted = F.col("is_lead") & (updated_between(*map(instant, updated)) if updated else True)
+    record = F.to_json(F.struct(*NESTED_LEAD, "stamp.*"), {"ignoreNullFields": "false"})
+    page = ["client_id", "batch_id", "page_no", "page_id"]
+    landed = materialize(
+        landed.select(*page, "is_broken", "ordinal", F.when(is_wanted, record).alias("record"))
+    )
+    leads, broken = landed.where("record IS NOT NULL"), landed.where("is_broken").select(*page)
+    if unbroken_tenants_only:
+        leads = look_up(leads, broken.select("client_id").distinct(), ["client_id"], "left_anti")
+    leads = look_up(leads, context.select("client_id", "client_slug"), ["client_id"])
+    write_json_export(leads.withColumnRenamed("page_id", "origin"), folder)
+    return broken
+
+
+def export_stamped_json(documents: DataFrame, folder: str) -> DataFrame:
+    """Write the stamped records of the deliveries that pass, and return every delivery's verdict."""
+    records = materialize(stamp_records(documents))
+    write_json_export(accepted_records(records), folder)
+    return delivery_findings(records)
 
 
 def export_flattened_json(
-    files: DataFrame, context: DataFrame, folder: str, rules: LeadRules = DEFAULT_RULES
+    documents: DataFrame, folder: str, rules: LeadRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Write the leads of the JSON files that pass as flat CSV, and return every file's verdict."""
-    records = materialize(staged_leads(files, context))
-    write_tenant_csv(flatten_leads(_by_tenant(records), rules), folder)
-    return file_findings(records)
+    """Write the leads of the deliveries that pass as flat CSV, and return every verdict."""
+    records = materialize(stamp_records(documents))
+    leads = as_raw_leads(accepted_records(spread(records, "origin", "ordinal")))
+    write_tenant_csv(flatten_leads(leads, rules), folder)
+    return delivery_findings(records)
 
 
 def export_flat_leads(
     leads: DataFrame, tenants: DataFrame, folder: str, rules: LeadRules = DEFAULT_RULES
 ) -> None:
     """Write the registered tenants' raw leads as the cleaned and attributed 32-column CSV."""
-    # Ranges are found by a trial pass, so they are cut before the costly flattening.
-    clustered = in_ranges(stamp_tenant(leads, tenants), "client_id", "record_id")
-    write_tenant_csv(flatten_leads(clustered, rules), folder)
+    stamped = stamp_tenant(spread(leads, "record_id"), tenants)
+    write_tenant_csv(flatten_leads(stamped, rules), folder)
 
 
 def export_statuses(responses: DataFrame, context: DataFrame, folder: str) -> DataFrame:
@@ -82,22 +97,7 @@ def export_loss_reasons(responses: DataFrame, context: DataFrame, folder: str) -
     return _export_dictionary(flatten_loss_reasons(latest), LOSS_REASON_FILE, folder)
 
 
-def read_tenant_json(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:
-    """Read one of the JSON exports."""
-    return spark.read.schema(ddl(schema)).json(folder, mode="FAILFAST").select(*schema)
-
-
-def _by_tenant(records: DataFrame) -> DataFrame:
-    return in_ranges(records.where("ordinal IS NOT NULL"), "client_id", "file_id", "ordinal")
-
-
-def _write_tenant_json(rows: DataFrame, folder: str) -> None:
-    by_tenant = rows.withColumn("tenant", F.col("client_id")).write.partitionBy("tenant")
-    by_tenant.json(folder, ignoreNullFields=False)
-
-
 def _export_dictionary(entries: DataFrame, schema: Schema, folder: str) -> DataFrame:
     entries = materialize(entries)
-    accepted = accepted_entries(entries).select(*schema)
-    write_tenant_csv(on_all_cores(accepted, "client_id"), folder)
+    write_tenant_csv(accepted_entries(entries).select(*schema), folder)
     return snapshot_findings(entries)

@@ -1,8 +1,10 @@
 """Exports to files, and checks and loads of staged files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from funnelhouse.distributed.folders import scratch_folder
+from funnelhouse.distributed.folders import materialize, scratch_folder
+from funnelhouse.functions.json_values import quote_numbers
 from funnelhouse.operators import csv_checks, json_checks
 from funnelhouse.operators.csv_checks import (
     CSV_KINDS,
@@ -14,21 +16,23 @@ from funnelhouse.operators.csv_checks import (
 )
 from funnelhouse.operators.tenants import resolve_slugs
 from funnelhouse.plans import csv_loads, exports
+from funnelhouse.plans.file_chain import load_via_files
 from funnelhouse.queries.rehearsal import LOAD_TIME, keep_findings, read_context, working_copy
-from funnelhouse.schemas import FLAT_LEAD, LEAD_FACT, LEAD_SCALARS
+from funnelhouse.schemas import FLAT_LEAD, LEAD_FACT, LEAD_SCALARS, NESTED_LEAD, ddl
 from funnelhouse.sources.csv_files import read_tenant_csv
-from funnelhouse.sources.json_files import json_files, profile_json
+from funnelhouse.sources.json_files import json_files, profile_json, read_json_export
 from funnelhouse.sources.snapshot import Snapshot
 from funnelhouse.sources.tables import TenantTable
 
 
 def export_lead_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The leads of all landed pages, as read back from the JSON that they were staged as."""
-    target = scratch_folder(spark, "page-leads")
-    broken = exports.export_lead_pages(Snapshot(spark, folder)["lead_pages"], target)
+    tables, target = Snapshot(spark, folder), scratch_folder(spark, "page-leads")
+    broken = exports.export_lead_pages(tables["lead_pages"], read_context(tables), target)
     keep_findings(broken, "page-export")
-    return exports.read_tenant_json(spark, target, exports.PAGE_LEAD_FILE).selectExpr(
-        "page_id",
+    lead = F.from_json("record", ddl(NESTED_LEAD), {"mode": "FAILFAST"})
+    return read_json_export(spark, target).select("*", F.inline(F.array(lead))).selectExpr(
+        "origin AS page_id",
         "ordinal",
         "client_id",
         *LEAD_SCALARS,
@@ -39,25 +43,24 @@ def export_lead_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def stamp_staged_json(spark: SparkSession, folder: str) -> DataFrame:
     """The records of the staged JSON files that mix no tenants, as read back after stamping."""
-    tables, target = Snapshot(spark, folder), scratch_folder(spark, "stamped")
-    files = json_files(tables["staged_files"])
-    keep_findings(exports.export_stamped_json(files, read_context(tables), target), "stamping")
-    return exports.read_tenant_json(spark, target, exports.STAMPED_FILE).selectExpr(
-        "file_id",
+    target = scratch_folder(spark, "stamped")
+    keep_findings(exports.export_stamped_json(_documents(spark, folder), target), "stamping")
+    members = F.parse_json(quote_numbers(F.col("record"), ["id", "name"])).cast("map<string,string>")
+    return read_json_export(spark, target).withColumn("members", members).selectExpr(
+        "origin AS file_id",
         "ordinal",
-        "variant_get(record, '$.client_id', 'bigint') AS client_id",
-        "variant_get(record, '$.client_slug', 'string') AS client_slug",
-        "variant_get(record, '$.id', 'string') AS id_text",
-        "variant_get(record, '$.name', 'string') AS name",
-        "size(CAST(record AS map<string, variant>)) AS key_cnt",
+        "bigint(members.client_id) AS client_id",
+        "members.client_slug AS client_slug",
+        "members.id AS id_text",
+        "members.name AS name",
+        "size(members) AS key_cnt",
     )
 
 
 def flatten_staged_json(spark: SparkSession, folder: str) -> DataFrame:
     """The leads of the staged JSON files that mix no tenants, as read back from the flat CSV."""
-    tables, target = Snapshot(spark, folder), scratch_folder(spark, "flattened")
-    files = json_files(tables["staged_files"])
-    keep_findings(exports.export_flattened_json(files, read_context(tables), target), "flattening")
+    target = scratch_folder(spark, "flattened")
+    keep_findings(exports.export_flattened_json(_documents(spark, folder), target), "flattening")
     return read_tenant_csv(spark, target, FLAT_LEAD)
 
 
@@ -130,12 +133,23 @@ def load_leads_csv(spark: SparkSession, folder: str) -> DataFrame:
     tables = Snapshot(spark, folder)
     table = working_copy(tables, "lead_facts").lead_facts
     first_new = table.next_load_seq()
-    lines = staged_lines(tables["staged_files"], LEADS_CSV)
+    lines = materialize(staged_lines(tables["staged_files"], LEADS_CSV))
     findings = csv_loads.load_leads_csv(table, lines, read_context(tables), LOAD_TIME)
     keep_findings(findings, LEADS_CSV.name)
     return table.read().where(f"load_seq >= {first_new}").select(*LEAD_FACT)
 
 
+def load_leads_via_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact rows that pages and staged JSON add when exported, stamped, flattened and loaded."""
+    tables = Snapshot(spark, folder)
+    table = working_copy(tables, "lead_facts").lead_facts
+    first_new = table.next_load_seq()
+    inputs = tables["lead_pages"], json_files(tables["staged_files"]), read_context(tables)
+    report = load_via_files(table, *inputs, scratch_folder(spark, "file-chain"), LOAD_TIME)
+    keep_findings(report, "file-chain")
+    return table.read().where(f"load_seq >= {first_new}").select(*LEAD_FACT)
+
+
 def load_statuses_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The status dimension after loading the staged status files."""
     tables = Snapshot(spark, folder)
@@ -149,8 +163,13 @@ def load_loss_reasons_csv(spark: SparkSession, folder: str) -> DataFrame:
     return _load_dimension(tables, table, REASONS_CSV)
 
 
+def _documents(spark: SparkSession, folder: str) -> DataFrame:
+    tables = Snapshot(spark, folder)
+    return json_checks.staged_documents(json_files(tables["staged_files"]), read_context(tables))
+
+
 def _load_dimension(tables: Snapshot, table: TenantTable, kind: CsvKind) -> DataFrame:
-    lines = staged_lines(tables["staged_files"], kind)
+    lines = materialize(staged_lines(tables["staged_files"], kind))
     findings = csv_loads.load_dimension_csv(table, lines, kind, read_context(tables), LOAD_TIME)
     keep_findings(findings, kind.name)
     return table.read()

@@ -2,7 +2,7 @@
 
 Files that are handed in for loading are read as *lines*, wherever they come from. A line has:
 
-- the `FILE_COLUMNS`, in which `typed_slug` is the target tenant as it was typed;
+- the `FILE_COLUMNS`, in which the target tenant is a `typed_slug` or, for an export, its `owner_id`;
 - `row_no`, which is 0 for the header; every file has that line, even an empty one;
 - `header`, the column names, on line 0 only;
 - the wanted columns as text, '' on line 0 and where a cell is empty or absent.
@@ -14,12 +14,18 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelhouse.distributed.shuffles import spread
+from funnelhouse.distributed.folders import materialize
+from funnelhouse.distributed.shuffles import by_tenant, look_up, spread
 from funnelhouse.functions.text import BOM, strip_bom
 from funnelhouse.functions.times import instant
 from funnelhouse.schemas import Schema, ddl
+from funnelhouse.sources.file_listing import listed_paths
 
-FILE_COLUMNS = ["file_id", "kind", "typed_slug", "staged_at", "is_incremental", "is_empty"]
+FILE_COLUMNS = [
+    *("file_id", "path", "kind", "typed_slug", "owner_id"),
+    *("staged_at", "is_incremental", "is_empty"),
+]
+_USUAL_WIDTH = 48
 
 _DIALECT = {"sep": ";", "header": True, "escape": '"'}
 _READING = {**_DIALECT, "multiLine": True, "enforceSchema": False}
@@ -43,32 +49,20 @@ def read_staged_csv(staged: DataFrame, columns: Collection[str]) -> DataFrame:
     """The lines of files that lie whole in a table's `body` column, each with its own header.
 
     Spark's CSV reader takes only paths, and `from_csv` only single records with a fixed column
-    order, so records and cells are found by pattern.
+    order, so records and cells are found by pattern. Store the lines before reading them twice.
     """
     records = F.regexp_extract_all(strip_bom(F.col("body")), F.lit(_RECORD), 0)
-    places = F.transform(
-        F.split(F.lit(";".join(columns)), ";"),
-        lambda name: F.array_position("header", name).cast("int") - 1,
-    )
-    named = (
-        f"coalesce(if(row_no > 0, get(cells, places[{place}]), NULL), '') AS {name}"
-        for place, name in enumerate(columns)
-    )
-    return (
+    lines = (
         spread(staged, "file_id")
         .withColumnRenamed("client_slug", "typed_slug")
+        .withColumns({"path": F.expr("string(NULL)"), "owner_id": F.expr("bigint(NULL)")})
         .withColumns({"is_empty": F.expr("coalesce(body, '') = ''"), "records": records})
         .withColumn("header", _cells(F.get("records", 0)))
-        .withColumn("places", places)
+        .withColumn("places", _places(columns))
         .select(*FILE_COLUMNS, "places", F.posexplode_outer("records").alias("row_no", "record"))
         .withColumn("cells", _cells(F.col("record")))
-        .selectExpr(
-            *FILE_COLUMNS,
-            "coalesce(row_no, 0) AS row_no",
-            "if(row_no > 0, NULL, coalesce(cells, array())) AS header",
-            *named,
-        )
     )
+    return _by_name(lines, columns)
 
 
 def read_csv_location(
@@ -77,32 +71,42 @@ def read_csv_location(
     columns: Collection[str],
     *,
     kind: str,
-    slug: str,
+    slug: str | None,
     staged_at: datetime,
     incremental: bool = False,
+    as_one: bool = False,
 ) -> DataFrame:
-    """The lines of one delivery: a file of any size, or a folder of parts with one header."""
-    cells = spark.read.options(**_READING).csv(location)
-    header = F.lit(cells.columns).cast("array<string>")
-    named = (name if name in cells.columns else f"'' AS {name}" for name in columns)
-    rows = cells.selectExpr("monotonically_increasing_id() + 1 AS row_no", *named)
-    about = [0, kind, slug, instant(staged_at), incremental, not cells.columns]
-    return (
-        spark.range(1, numPartitions=1)
-        .select(F.col("id").alias("row_no"), header.alias("header"))
-        .unionByName(rows, allowMissingColumns=True)
-        .fillna("")
-        .withColumns(dict(zip(FILE_COLUMNS, map(F.lit, about))))
-    )
+    """The lines of a file of any size, or of all under a folder, each read by its own header.
 
+    A file is tokenised once, and its lines are stored, so later steps spread over many tasks. Without
+    a `slug` the location must be an export, whose folders name the tenants. With `as_one` the files
+    are parts of one delivery, to be judged together.
+    """
+    lines, files = _tokenised(spark, location, _USUAL_WIDTH)
+    placed = files.select("path", "header_line", _places(columns).alias("places"))
+    rows = look_up(lines, placed, ["path"], "inner").where("line > header_line")
+    headers = files.selectExpr("path", "header_line", "0L AS line", "header AS cells")
+    path = F.lit(location) if as_one else F.col("path")
+    owner = F.regexp_extract("path", r"/tenant=(-?\d+)/[^/]*\z", 1).try_cast("bigint")
+    about = {
+        "file_id": F.xxhash64(path),
+        "path": path,
+        "kind": F.lit(kind),
+        "typed_slug": F.lit(slug).cast("string"),
+        "owner_id": F.when(F.lit(slug is None), owner),
+        "staged_at": instant(staged_at),
+        "is_incremental": F.lit(incremental),
+        "is_empty": F.lit(lines.isEmpty()) if as_one else F.isnull("header_line"),
+        "row_no": F.col("line"),
+    }
+    return _by_name(rows.unionByName(headers, allowMissingColumns=True).withColumns(about), columns)
 
-def write_tenant_csv(rows: DataFrame, folder: str) -> None:
-    """Write all columns into a new folder, under `tenant=<client_id>`.
 
-    A task writes one file for each tenant that it holds, so cluster the rows by tenant first.
-    """
+def write_tenant_csv(rows: DataFrame, folder: str) -> None:
+    """Write all columns into a new folder, under `tenant=<client_id>`."""
     first = rows.columns[0]
-    marked = rows.withColumn("tenant", F.col("client_id")).withColumnRenamed(first, BOM + first)
+    placed = by_tenant(rows).withColumn("tenant", F.col("client_id"))
+    marked = placed.withColumnRenamed(first, BOM + first)
     marked.write.partitionBy("tenant").options(**_WRITING).csv(folder)
 
 
@@ -112,6 +116,44 @@ def read_tenant_csv(spark: SparkSession, folder: str, schema: Schema) -> DataFra
     return rows.select(*schema).fillna("")
 
 
+def _tokenised(spark: SparkSession, location: str, width: int) -> tuple[DataFrame, DataFrame]:
+    """The stored `cells` of every line, and each file's `header` with the number of its line."""
+    reader = spark.read.schema(ddl({f"cell_{place}": "string" for place in range(width)}))
+    options = _READING | {"header": False, "recursiveFileLookup": True}
+    scan = reader.options(**options).csv(location)
+    lines = materialize(
+        scan.selectExpr(
+            "_metadata.file_path AS path", "monotonically_increasing_id() AS line", "array(*) AS cells"
+        )
+    )
+    first_lines = lines.groupBy("path").agg(F.min("line").alias("line"))
+    headers = look_up(lines, first_lines, ["path", "line"], "left_semi")
+    headers = headers.selectExpr("path", "line AS header_line", "cells AS header")
+    files = materialize(listed_paths(scan).join(headers, "path", "left"))
+    if files.where(F.size(F.array_compact(F.slice("header", width - 7, 8))) > 0).isEmpty():
+        return lines, files
+    # A header reaches the last columns that were read, so it may go on beyond them.
+    return _tokenised(spark, location, 4 * width)
+
+
+def _places(columns: Collection[str]) -> Column:
+    names = F.split(F.lit(";".join(columns)), ";")
+    return F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
+
+
+def _by_name(lines: DataFrame, columns: Collection[str]) -> DataFrame:
+    named = (
+        f"coalesce(if(row_no > 0, get(cells, places[{place}]), NULL), '') AS {name}"
+        for place, name in enumerate(columns)
+    )
+    return lines.selectExpr(
+        *FILE_COLUMNS,
+        "coalesce(row_no, 0) AS row_no",
+        "if(row_no > 0, NULL, coalesce(cells, array())) AS header",
+        *named,
+    )
+
+
 def _cells(record: Column) -> Column:
     def unquoted(cell: Column) -> Column:
         inner = F.replace(F.regexp_replace(cell, rf"\A{_QUOTED}", "$1"), F.lit('""'), F.lit('"'))

@@ -26,10 +26,13 @@ def empty_files(spark: SparkSession, location: str, pattern: str = "*") -> DataF
     """Rows like those of `read_whole_files` for the files that Spark lists but does not read."""
     reader = spark.read.format("binaryFile")
     files = reader.load(location, recursiveFileLookup=True, pathGlobFilter=pattern)
-    listed = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
-    # The listing spells a path without a host as 'file:///a', and the scan as 'file:/a'.
-    listed = listed.withColumn("path", F.regexp_replace("path", r"^(\w+):///", "$1:/"))
     filled = files.where("length > 0").selectExpr("_metadata.file_path AS path")
-    return listed.join(filled, "path", "left_anti").selectExpr(
-        "path", "CAST(NULL AS timestamp) AS modified_at", "'' AS body"
-    )
+    empty = listed_paths(files).join(filled, "path", "left_anti")
+    return empty.selectExpr("path", "CAST(NULL AS timestamp) AS modified_at", "'' AS body")
+
+
+def listed_paths(scan: DataFrame) -> DataFrame:
+    """The `path` of every file that Spark has listed for a scan, spelled as the scan spells it."""
+    listing = pa.table({"path": pa.array(scan.inputFiles(), pa.string())})
+    without_empty_host = F.regexp_replace("path", r"\A(\w+):///", "$1:/")
+    return scan.sparkSession.createDataFrame(listing).withColumn("path", without_empty_host)

@@ -1,15 +1,24 @@
-"""Staged JSON documents of leads, whose shape is not known in advance."""
+"""JSON files of leads: staged documents of unknown shape, and the library's own exports.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+An export is JSON Lines in a folder per tenant, so it can be split between tasks at any size. Each
+line is a complete document that holds one record, and can go wherever a staged document can:
+
+    {"origin": 7, "ordinal": 1, "client_id": 2, "client_slug": "shop", "records": [{...}]}
+
+`origin` is the id of the page or staged file that the record came from, and `ordinal` its place there.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelhouse.distributed.shuffles import spread
-from funnelhouse.functions.json_values import allow_repeated_keys, cast_json, json_kind, parse_as
-from funnelhouse.functions.text import strip_bom
+from funnelhouse.distributed.folders import is_committed
+from funnelhouse.distributed.shuffles import by_tenant, spread
+from funnelhouse.functions.json_documents import document_profile
+from funnelhouse.sources.file_listing import read_whole_files
 
-# Keys under which exports keep their records, in order of preference.
-RECORD_KEYS = ["records", "items", "leads", "data", "result"]
-PROFILED_KEY_COUNT = 40
+ENVELOPE = ["origin", "ordinal", "client_id", "client_slug"]
+_ENVELOPE_TYPE = "origin bigint, ordinal int, client_id bigint, client_slug string"
+_RECORD_START, _RECORD_END = ',"records":[', "]}"
 
 
 def json_files(staged: DataFrame) -> DataFrame:
@@ -19,65 +28,35 @@ def json_files(staged: DataFrame) -> DataFrame:
 
 def read_json_files(spark: SparkSession, location: str) -> DataFrame:
     """A document, or all under a folder, as rows of `file_id`, `path` and `body`."""
-    files = spark.read.text(location, wholetext=True, recursiveFileLookup=True)
-    return files.selectExpr(
-        "xxhash64(_metadata.file_path) AS file_id", "_metadata.file_path AS path", "value AS body"
-    )
-
-
-def with_records(files: DataFrame, record_type: str) -> DataFrame:
-    """Replace `body` with `records`, which is null if the body is not one complete JSON value.
-
-    The records are the objects in the root array, or in all arrays directly under the root object,
-    in document order. `record_type` is the struct or map type that they are read as.
-    """
-    root_list = cast_json(F.col("root"), f"array<{record_type}>")
-    records = F.coalesce(root_list, F.flatten(_lists_in_order()), F.array())
-    return (
-        _parsed(files, record_type)
-        .withColumn("records", F.when(F.isnotnull("root"), F.array_compact(records)))
-        .drop("body", "root", "lists")
-    )
-
-
-def profile_json(files: DataFrame) -> DataFrame:
-    """What each document looks like: its root, how many records it has, and the first one's keys.
-
-    `known_cnt` is the length of the root array or of the list under one of `RECORD_KEYS`.
-    `record_cnt` falls back to the document's first array.
-    """
-    known = F.coalesce(
-        cast_json(F.col("root"), "array<variant>"),
-        *(F.try_element_at("lists", F.lit(key)) for key in RECORD_KEYS),
-    )
-    first = F.get("records", 0)
-    first_keys = F.sort_array(F.map_keys(cast_json(first, "map<string,variant>")))
-    return (
-        _parsed(spread(files, "file_id"), "variant")
-        .withColumn("known", known)
-        .withColumn("records", F.coalesce("known", F.get(_lists_in_order(), 0)))
-        .select(
-            "file_id",
-            F.coalesce(json_kind(F.col("root")), F.lit("invalid")).alias("root_type"),
-            F.expr("coalesce(array_size(known), 0L) AS known_cnt"),
-            F.expr("coalesce(array_size(records), 0L) AS record_cnt"),
-            json_kind(first).alias("first_type"),
-            F.array_join(F.slice(first_keys, 1, PROFILED_KEY_COUNT), ",").alias("first_keys"),
-        )
-    )
-
-
-def _parsed(files: DataFrame, element_type: str) -> DataFrame:
-    """Add the document's `root` and, if that is an object, its `lists` by key."""
-    allow_repeated_keys(files.sparkSession)
-    return (
-        files.withColumn("body", strip_bom(F.col("body")))
-        .withColumn("root", parse_as(F.col("body"), "variant"))
-        .withColumn("lists", cast_json(F.col("root"), f"map<string,array<{element_type}>>"))
-    )
-
-
-def _lists_in_order() -> Column:
-    # A variant sorts an object's keys, so their order has to come from the text.
-    keys = F.array_distinct(F.json_object_keys("body"))
-    return F.array_compact(F.transform(keys, lambda key: F.try_element_at("lists", key)))
+    return read_whole_files(spark, location).selectExpr("xxhash64(path) AS file_id", "path", "body")
+
+
+def profile_json(files: DataFrame, *kept: str) -> DataFrame:
+    """What each document looks like: its root, how many records it has, and the first one's keys."""
+    profile = F.inline(F.array(document_profile(F.col("body"))))
+    return spread(files, "file_id").select("file_id", *kept, profile)
+
+
+def write_json_export(records: DataFrame, folder: str) -> None:
+    """Write rows of the `ENVELOPE` and a `record`, which is JSON text, into a new folder."""
+    envelope = F.btrim(F.to_json(F.struct(*ENVELOPE)), F.lit("}"))
+    # A line break in JSON is always mere spacing; inside strings it is escaped.
+    record = F.replace(F.replace("record", F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
+    line = F.concat(envelope, F.lit(_RECORD_START), record, F.lit(_RECORD_END))
+    lines = by_tenant(records.select("client_id", line))
+    lines.withColumnRenamed("client_id", "tenant").write.partitionBy("tenant").text(folder)
+
+
+def read_json_export(spark: SparkSession, folder: str) -> DataFrame:
+    """What `write_json_export` wrote, from its folder or from that of one tenant."""
+    lines = spark.read.text(folder).withColumn("cut", F.instr("value", _RECORD_START))
+    envelope = F.from_json(F.expr("left(value, cut - 1) || '}'"), _ENVELOPE_TYPE, {"mode": "FAILFAST"})
+    first = F.col("cut") + len(_RECORD_START)
+    record = F.substr("value", first, F.length("value") + 1 - len(_RECORD_END) - first)
+    return lines.select(F.inline(F.array(envelope)), record.alias("record"))
+
+
+def is_json_export(spark: SparkSession, location: str) -> bool:
+    """Whether a path is the folder of a finished export, or of one of its tenants."""
+    parent, _, name = location.rstrip("/").rpartition("/")
+    return is_committed(spark, parent if name.startswith("tenant=") else location)
