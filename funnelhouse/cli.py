@@ -19,6 +19,7 @@ from funnelhouse.operators.json_checks import exported_documents, staged_documen
 from funnelhouse.operators.tenants import select_tenant, tenant_context, tenant_id
 from funnelhouse.operators.versions import current_leads, history_intervals
 from funnelhouse.plans import csv_loads, exports, maintenance
+from funnelhouse.plans.complete_sync import sync_complete_extracts
 from funnelhouse.plans.daily_report import write_reports
 from funnelhouse.plans.file_chain import load_via_files
 from funnelhouse.plans.lead_sync import SyncOptions
@@ -63,6 +64,8 @@ _SHARED_OPTIONS = {
     "--pages": {"metavar": "FOLDER", "help": "landed JSON pages to read in place of the table"},
     "--site-marker": {"default": DEFAULT_RULES.site_marker, "help": "domain of the web site"},
     "--tenant-rules": {"action": "store_true", "help": "use the table of tenants' own rules"},
+    "--full-refresh": {"action": "store_true", "help": "ignore the cursors"},
+    "--overlap-minutes": {"type": int, "default": DEFAULT_OVERLAP_MINUTES},
     "--findings": {"metavar": "FOLDER", "help": "append the job's whole report here, as JSON"},
 }
 
@@ -96,10 +99,9 @@ def _parser() -> ArgumentParser:
     command("reload", _reload, loading)
     command("compact", _compact, "--warehouse --out")
 
-    job = command("refresh", _refresh, f"{loading} --pages")
-    job.add_argument("mode", choices=STAGES_BY_MODE)
-    job.add_argument("--full-refresh", action="store_true", help="ignore the cursors")
-    job.add_argument("--overlap-minutes", type=int, default=DEFAULT_OVERLAP_MINUTES)
+    syncing = f"{loading} --pages --full-refresh --overlap-minutes"
+    command("refresh", _refresh, syncing).add_argument("mode", choices=STAGES_BY_MODE)
+    command("sync-complete", _sync_complete, syncing)
 
     job = command("load-csv", _load_csv, "--data --at --findings")
     job.add_argument("kind", choices=_CSV_KINDS)
@@ -151,15 +153,20 @@ def _init(spark: SparkSession, args: Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: Namespace) -> int:
     """Load landed API responses: the dimensions, the leads, or both."""
-    options = SyncOptions(
-        _now(args), args.tenant, args.full_refresh, args.overlap_minutes, _rules(spark, args)
-    )
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse, inputs = Warehouse(spark, args.warehouse), Snapshot(spark, args.data)
     pages = read_page_files(spark, args.pages) if args.pages else None
-    report = refresh(warehouse, Snapshot(spark, args.data), args.mode, options, pages)
+    report = refresh(warehouse, inputs, args.mode, _sync_options(spark, args), pages)
     return _conclude(report, "outcome LIKE '%failed'", args)
 
 
+def _sync_complete(spark: SparkSession, args: Namespace) -> int:
+    """Sync the leads of the tenants whose extracts have all landed completely."""
+    warehouse, options = Warehouse(spark, args.warehouse), _sync_options(spark, args)
+    run = sync_complete_extracts(warehouse, _pages(spark, args), _context(spark, args), options)
+    _conclude(run.incomplete, "true", args)
+    return _conclude(run.outcomes, "error IS NOT NULL", args)
+
+
 def _reload(spark: SparkSession, args: Namespace) -> int:
     """Replace tenants' stored leads with the raw leads of a full extract."""
     table = Warehouse(spark, args.warehouse).lead_facts
@@ -343,6 +350,11 @@ def _now(args: Namespace) -> datetime:
     return args.at or datetime.now(UTC)
 
 
+def _sync_options(spark: SparkSession, args: Namespace) -> SyncOptions:
+    rules = _rules(spark, args)
+    return SyncOptions(_now(args), args.tenant, args.full_refresh, args.overlap_minutes, rules)
+
+
 def _rules(spark: SparkSession, args: Namespace) -> LeadRules:
     by_tenant = Snapshot(spark, args.data)["tenant_rules"] if args.tenant_rules else None
     return LeadRules(site_marker=args.site_marker, by_tenant=by_tenant)

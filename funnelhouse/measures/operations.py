@@ -1,4 +1,4 @@
-"""The health of the loads themselves: completeness, outages and freshness."""
+"""The health of the loads themselves: outages, skipped changes and freshness."""
 
 from datetime import datetime
 
@@ -6,47 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse.distributed.ordered import OrderedGroups, split_crowded
-from funnelhouse.distributed.shuffles import look_up, spread
+from funnelhouse.distributed.shuffles import look_up
 from funnelhouse.functions.times import MINUTE, SECOND, elapsed, from_epoch, instant
 from funnelhouse.operators.cursors import attributable_runs
 from funnelhouse.operators.facts import has_valid_id
 from funnelhouse.schemas import LEAD_KEY, SYNC_KEY
-from funnelhouse.sources.lead_pages import outline_pages
 
 _LAG_QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 # A quantile's rank is off by at most one part in this many.
 _LAG_ACCURACY = 2000
 
 
-def page_chain_audit(pages: DataFrame) -> DataFrame:
-    """Whether each extract landed whole: no page missing or broken, and no link left to follow.
-
-    Of a page that landed more than once, the last unbroken copy is used.
-    """
-    batch = ["client_id", "batch_id"]
-    numbered = (
-        outline_pages(spread(pages, "page_id"))
-        .withColumn("usable_id", F.expr("if(is_broken, NULL, page_id)"))
-        .groupBy(*batch, "page_no")
-        .agg(
-            F.count("*").alias("landed_cnt"),
-            F.count_if("is_broken").alias("broken_cnt"),
-            F.max_by("lead_cnt", "usable_id").alias("lead_cnt"),
-            F.max_by("has_next", "usable_id").alias("has_next"),
-        )
-        .withColumn("used_no", F.expr("if(landed_cnt > broken_cnt, page_no, NULL)"))
-    )
-    extracts = numbered.groupBy(*batch).agg(
-        F.expr("sum(landed_cnt) AS landed_cnt"),
-        F.expr("sum(broken_cnt) AS broken_cnt"),
-        F.expr("count(used_no) AS page_cnt"),
-        F.expr("coalesce(sum(lead_cnt), 0) AS lead_cnt"),
-        F.expr("greatest(max(page_no), 0) - count_if(used_no > 0) AS missing_cnt"),
-        F.expr("coalesce(max_by(has_next, used_no), false) AS open_end"),
-    )
-    return extracts.withColumn("is_complete", F.expr("missing_cnt = 0 AND NOT open_end"))
-
-
 def failure_streaks(runs: DataFrame) -> DataFrame:
     """Outages: each stretch of consecutive failed syncs, and when the next run ended it."""
     order = ["run_at", "run_id"]

@@ -4,8 +4,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelhouse.measures import operations, quality
 from funnelhouse.distributed.shuffles import spread
+from funnelhouse.measures import operations, quality
+from funnelhouse.operators import page_chains
 from funnelhouse.operators.cursors import sync_bounds
 from funnelhouse.plans.dimension_refresh import status_snapshots
 from funnelhouse.queries.rehearsal import LOAD_TIME, read_context, read_current, read_log
@@ -52,7 +53,7 @@ def changes_behind_cursor(spark: SparkSession, folder: str, at: datetime = LOAD_
 
 def page_chain_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each paged extract landed completely."""
-    return operations.page_chain_audit(Snapshot(spark, folder)["lead_pages"])
+    return page_chains.page_chain_audit(Snapshot(spark, folder)["lead_pages"])
 
 
 def sync_failure_streaks(spark: SparkSession, folder: str) -> DataFrame:

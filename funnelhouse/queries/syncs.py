@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from funnelhouse.distributed.shuffles import look_up
 from funnelhouse.operators import cursors
 from funnelhouse.operators.versions import current_leads
-from funnelhouse.plans import daily_report, dimension_refresh
+from funnelhouse.plans import complete_sync, daily_report, dimension_refresh
 from funnelhouse.plans.lead_sync import (
     SyncOptions,
     apply_runs,
@@ -81,21 +81,17 @@ def sync_leads_incremental(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = working_copy(tables, "lead_facts", "sync_state")
     outcomes = sync_leads(warehouse, tables["lead_pages"], read_context(tables), _INCREMENTAL)
     keep_findings(outcomes, "lead-sync")
-    state = cursors.lead_state(warehouse.sync_state.read())
-    return (
-        _with_row_count(outcomes, warehouse.lead_facts, "rows_stored")
-        .join(state, "client_id", "left")
-        .selectExpr(
-            "client_id",
-            "mode",
-            "outcome",
-            "rows_appended",
-            "rows_stored",
-            "watermark_updated_at",
-            "last_success_at",
-            "last_error IS NOT NULL AS has_error",
-        )
-    )
+    return _with_state(outcomes, warehouse)
+
+
+def sync_complete_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    """As `sync_leads_incremental`, but a tenant with a gap in one of its page chains is refused."""
+    tables = Snapshot(spark, folder)
+    warehouse = working_copy(tables, "lead_facts", "sync_state")
+    pages, context = tables["lead_pages"], read_context(tables)
+    run = complete_sync.sync_complete_extracts(warehouse, pages, context, _INCREMENTAL)
+    keep_findings(run.incomplete, "incomplete-extracts")
+    return _with_state(run.outcomes, warehouse, "extract_cnt", "incomplete_cnt")
 
 
 def sync_leads_restart(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,6 +158,24 @@ def _bounds(tables: Snapshot) -> DataFrame:
     return cursors.sync_bounds(read_context(tables), tables["sync_state"])
 
 
+def _with_state(outcomes: DataFrame, warehouse: Warehouse, *counts: str) -> DataFrame:
+    return (
+        _with_row_count(outcomes, warehouse.lead_facts, "rows_stored")
+        .join(cursors.lead_state(warehouse.sync_state.read()), "client_id", "left")
+        .selectExpr(
+            "client_id",
+            "mode",
+            "outcome",
+            *counts,
+            "rows_appended",
+            "rows_stored",
+            "watermark_updated_at",
+            "last_success_at",
+            "last_error IS NOT NULL AS has_error",
+        )
+    )
+
+
 def _with_row_count(tenants: DataFrame, table: TenantTable, name: str) -> DataFrame:
     counts = table.read().groupBy("client_id").agg(F.count("*").alias(name))
     return tenants.join(counts, "client_id", "left").fillna(0, [name])
