@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelhouse.distributed.folders import materialize
-from funnelhouse.distributed.shuffles import look_up, newest
+from funnelhouse.distributed.shuffles import look_up, newest, on_all_cores
 from funnelhouse.functions.deals import is_won, ratio
 from funnelhouse.functions.text import folded
 from funnelhouse.functions.times import local_date, local_hour
@@ -85,7 +85,9 @@ def tag_pair_lift(raw_leads: DataFrame) -> DataFrame:
     )
     tagged = tag_sets.selectExpr("*", "posexplode(tags) AS (place, tag)")
     pairs = (
-        tagged.selectExpr("*", "explode(slice(tags, place + 2, size(tags))) AS tag_b")
+        # The pairs of one very long list are formed by many tasks.
+        on_all_cores(tagged, "client_id", "tag")
+        .selectExpr("*", "explode(slice(tags, place + 2, size(tags))) AS tag_b")
         .groupBy("client_id", F.col("tag").alias("tag_a"), "tag_b")
         .agg(F.sum("count").alias("pair_cnt"))
     )

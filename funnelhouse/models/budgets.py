@@ -23,7 +23,7 @@ def estimate_budgets(leads: DataFrame, cutoff: datetime) -> Estimates:
     and search term. A funnel with few sales leans on its tenant, and a tenant on all tenants. All
     parameters are tables, so the model grows with the tenants without ever being in one place.
     """
-    words = F.expr(r"regexp_extract_all(lower(concat_ws(' ', name, utm_term)), r'\p{L}{4,}', 0)")
+    words = F.expr(r"regexp_extract_all(lower(concat_ws(' ', name, utm_term)), r'\p{L}+', 0)")
     known = materialize(
         leads.select(
             *LEAD_KEY,

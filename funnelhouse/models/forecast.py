@@ -3,32 +3,31 @@
 from datetime import date, timedelta
 from statistics import fmean
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelhouse.measures.demand import daily_inbound
 from funnelhouse.distributed.folders import materialize
+from funnelhouse.measures.demand import daily_inbound
 
 _WEEK = 7
-_HISTORY_DAYS = 12 * _WEEK
 
 
-def forecast_inbound(leads: DataFrame, first_day: date, days: int = _WEEK) -> DataFrame:
-    """Forecast from the days before `first_day`, next to the count that each day really had.
+def forecast_inbound(
+    leads: DataFrame, first_day: date, days: int = _WEEK, half_life_days: float = 42
+) -> DataFrame:
+    """Forecast from all days before `first_day`, next to the count that each day really had.
 
-    The forecast is the tenant's daily mean over twelve weeks, times a weekday factor. Most tenants
-    are too small to show a weekly rhythm of their own, so the factors come from all of them.
+    The forecast is the tenant's daily mean since its first lead, in which older days weigh less,
+    times a weekday factor. Most tenants are too small to show a weekly rhythm of their own, so the
+    factors come from all of them.
     """
+    decay = 0.5 ** (1 / half_life_days)
     age = F.datediff(F.lit(first_day), "day")
     counts = materialize(daily_inbound(leads).withColumn("age", age))
-    past = counts.where("age > 0")
-    is_recent = F.col("age") <= _HISTORY_DAYS
-    days_observed = F.greatest(F.least(F.max("age"), F.lit(_HISTORY_DAYS)), F.lit(_WEEK))
-    levels = past.groupBy("client_id").agg(
-        (F.sum(F.when(is_recent, F.col("cnt")).otherwise(0)) / days_observed).alias("level")
-    )
-    totals_by_age = dict(past.where(is_recent).groupBy("age").sum("cnt").take(_HISTORY_DAYS))
-    factor = F.get(F.lit(_weekday_factors(totals_by_age, first_day)), F.weekday("day"))
+    past = counts.where("age > 0").withColumn("weighted", F.col("cnt") * F.pow(decay, "age"))
+    observed = _total_weight(decay, F.greatest(F.max("age"), F.lit(_WEEK)))
+    levels = past.groupBy("client_id").agg((F.sum("weighted") / (decay * observed)).alias("level"))
+    factors = F.lit(_weekday_factors(past, decay))
     horizon = F.lit([first_day + timedelta(days=ahead) for ahead in range(days)])
     return (
         levels.withColumn("day", F.explode(horizon))
@@ -37,18 +36,26 @@ def forecast_inbound(leads: DataFrame, first_day: date, days: int = _WEEK) -> Da
             "client_id",
             "day",
             F.expr("coalesce(cnt, 0) AS actual_cnt"),
-            (F.col("level") * factor).alias("forecast_cnt"),
+            (F.col("level") * F.get(factors, F.pmod(age - 1, _WEEK))).alias("forecast_cnt"),
         )
     )
 
 
-def _weekday_factors(totals_by_age: dict[int, int], first_day: date) -> list[float]:
-    """Each weekday's mean relative to that of a whole week, Monday first."""
-    oldest = max(totals_by_age, default=0)
-    if oldest < _WEEK:
+def _total_weight(decay: float, count: Column | int) -> Column | float:
+    """The sum of so many weights, of which the first is 1."""
+    return (1 - decay**count) / (1 - decay)
+
+
+def _weekday_factors(past: DataFrame, decay: float) -> list[float]:
+    """The weighted mean of the weekdays of ages 1 to 7, each relative to that of a whole week."""
+    by_weekday = past.groupBy((F.col("age") - 1) % _WEEK + 1).agg(F.sum("weighted"), F.max("age"))
+    rows = by_weekday.take(_WEEK)
+    oldest = max((age for *_, age in rows), default=0)
+    totals = {first_age: total for first_age, total, _ in rows}
+    if oldest < _WEEK or not any(totals.values()):
         return [1.0] * _WEEK
-    seen = [[] for _ in range(_WEEK)]
-    for age in range(1, oldest + 1):
-        seen[(first_day - timedelta(days=age)).weekday()].append(totals_by_age.get(age, 0))
-    means = [fmean(totals) for totals in seen]
+    means = [
+        totals.get(age, 0) / decay**age / _total_weight(decay**_WEEK, (oldest - age) // _WEEK + 1)
+        for age in range(1, _WEEK + 1)
+    ]
     return [mean / fmean(means) for mean in means]

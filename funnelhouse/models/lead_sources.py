@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 
 from funnelhouse.distributed.folders import materialize
 from funnelhouse.distributed.shuffles import look_up
+from funnelhouse.functions.binding import let
 from funnelhouse.functions.text import empty_to_null, folded, or_empty
 from funnelhouse.models.holdout import Estimates, role
 from funnelhouse.schemas import LEAD_KEY
 
-# Combinations of a lead's traits that may give its source away.
+# Combinations of a lead's traits that may give its source away, as may any words of its name.
 _CLUES = [
     ("channel",),
-    ("opening",),
-    ("channel", "opening"),
     ("channel", "utm_source"),
     ("channel", "utm_source", "utm_medium"),
     ("channel", "utm_campaign"),
@@ -62,18 +61,20 @@ def infer_sources(leads: DataFrame, cutoff: datetime) -> Estimates:
 
 
 def _clues() -> Column:
-    first_words = F.substring_index(or_empty("name"), " ", 2)
     traits = {
         "client_id": F.col("client_id"),
-        "opening": F.regexp_replace(F.lower(first_words), r"\p{Nd}+", "0"),
         **{name: folded(name) for name in ("channel", "utm_source", "utm_medium", "utm_campaign")},
     }
-    return F.array(
-        *(
-            F.xxhash64(*(part for name in names for part in (F.lit(name), traits[name])))
-            for names in _CLUES
-        )
+    by_traits = (
+        F.xxhash64(*(part for name in names for part in (F.lit(name), traits[name])))
+        for names in _CLUES
     )
+    words = F.split(F.regexp_replace(F.lower(or_empty("name")), r"\p{Nd}+", "0"), " ")
+    by_words = """flatten(transform(words, (word, place) -> array(
+        xxhash64('word', word, lower(channel)),
+        xxhash64('pair', get(words, place - 1), word),
+        xxhash64('pair', get(words, place - 1), word, 'in', lower(channel)))))"""
+    return F.array_union(F.array(*by_traits), let("words", words, by_words))
 
 
 def _rules(examples: DataFrame) -> DataFrame:

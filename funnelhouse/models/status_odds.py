@@ -1,26 +1,27 @@
 """The chance of a win from each open status, treating observed moves as a Markov chain.
 
 A status's chance is the average of the chances of where its leads went next. A tenant normally has
-a few dozen statuses, and its equations are solved inside one task. Only a tenant with too many
-different moves for one task is solved by iterating the equations as joins.
+a few dozen statuses, and its equations are solved inside one task. Only a tenant too large for one
+task is solved by joins, each of which doubles the number of moves accounted for.
 """
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelhouse.measures.funnel import MOVE_KEY, stage_entries
 from funnelhouse.distributed.folders import materialize
 from funnelhouse.distributed.shuffles import look_up
+from funnelhouse.measures.funnel import MOVE_KEY, stage_entries
 from funnelhouse.settings import LOST, WON
 
 _MOVES_PER_TASK = 250_000
 # Up to this size a dense matrix is small, and gives the exact answer at once.
 _DENSE_STATES = 2000
 _STATE_KEY = ["client_id", "state"]
-_STEPS_PER_CHECK = 4
 _TOLERANCE = 1e-12
+_WON = "won"
 
 
 def status_win_probability(log: DataFrame) -> DataFrame:
@@ -32,8 +33,7 @@ def status_win_probability(log: DataFrame) -> DataFrame:
         .select(
             "client_id",
             _state("from").alias("state"),
-            _state("to").alias("target"),
-            (F.col("to_status_id") == WON).alias("wins"),
+            F.when(F.col("to_status_id") == WON, _WON).otherwise(_state("to")).alias("target"),
             "count",
         )
         .withColumn("share", F.col("count") / leaving)
@@ -61,7 +61,8 @@ def _state(end: str) -> Column:
 
 
 def _solve(moves: DataFrame) -> DataFrame:
-    large = moves.groupBy("client_id").count().where(F.col("count") > _MOVES_PER_TASK)
+    is_large = (F.count("*") > _MOVES_PER_TASK) | (F.count_distinct("state") > _DENSE_STATES)
+    large = moves.groupBy("client_id").agg(is_large.alias("is_large")).where("is_large")
     if large.isEmpty():
         return _solve_in_tasks(moves)
     small_moves, large_moves = (
@@ -71,60 +72,44 @@ def _solve(moves: DataFrame) -> DataFrame:
 
 
 def _solve_in_tasks(moves: DataFrame) -> DataFrame:
-    # Defined in place so that it is sent to the executors whole and needs no import there.
-    def solve(edges: pa.Table) -> pa.Table:
-        states = edges["state"].unique()
-        number = {state: place for place, state in enumerate(states.to_pylist())}
-        size = len(states)
-        origin = np.array([number[state] for state in edges["state"].to_pylist()])
-        # Every target without moves of its own, won and lost among them, shares the last number.
-        target = np.array([number.get(state, size) for state in edges["target"].to_pylist()])
-        share = edges["share"].to_numpy()
-
-        def one_move(at_target: np.ndarray) -> np.ndarray:
-            return np.bincount(origin, share * at_target, minlength=size + 1)
-
-        at_once = one_move(edges["wins"].to_numpy())
-        # States that cannot reach a win have chance 0, and would make the system singular.
-        hopeful = at_once > 0
-        while (gained := hopeful[target] & ~hopeful[origin]).any():
-            hopeful[origin[gained]] = True
-        share = share * hopeful[target]
-
-        if size <= _DENSE_STATES:
-            matrix = np.eye(size + 1)
-            np.subtract.at(matrix, (origin, target), share)
-            chance = np.linalg.solve(matrix, at_once)
-        else:
-            chance, undecided = np.zeros(size + 1), np.ones(size + 1)
-            while undecided.max() > _TOLERANCE:
-                chance = at_once + one_move(chance[target])
-                undecided = one_move(undecided[target])
-        chance = (chance.clip(0, 1) * hopeful)[:size]
-        return pa.table([edges["client_id"][:size], states, chance], [*_STATE_KEY, "chance"])
-
     schema = "client_id bigint, state string, chance double"
-    return moves.groupBy("client_id").applyInArrow(solve, schema)
+    return moves.groupBy("client_id").applyInArrow(_solve_tenant, schema)
+
+
+def _solve_tenant(edges: pa.Table) -> pa.Table:
+    states = edges["state"].unique()
+    size = len(states)
+    # Every target without moves of its own, won and lost among them, shares the last number.
+    origin, target = (
+        pc.index_in(edges[end], states).fill_null(size).to_numpy() for end in ("state", "target")
+    )
+    share = edges["share"].to_numpy()
+    at_once = np.bincount(origin, share * pc.equal(edges["target"], _WON).to_numpy(), size + 1)
+    # States that cannot reach a win have chance 0, and would make the system singular.
+    hopeful = at_once > 0
+    while (gained := hopeful[target] & ~hopeful[origin]).any():
+        hopeful[origin[gained]] = True
+    matrix = np.eye(size + 1)
+    np.subtract.at(matrix, (origin, target), share * hopeful[target])
+    chance = (np.linalg.solve(matrix, at_once).clip(0, 1) * hopeful)[:size]
+    return pa.table([edges["client_id"][:size], states, chance], [*_STATE_KEY, "chance"])
 
 
 def _solve_by_joins(moves: DataFrame) -> DataFrame:
-    """Raise a lower bound and lower an upper bound on every chance until the two meet."""
-    bounds = moves.select(*_STATE_KEY).distinct().selectExpr("*", "0D AS low", "1D AS high")
-    hopeful_before = None
+    """Square the matrix of moves until next to nothing is left in states that can still win."""
+    stays_won = moves.selectExpr("client_id", f"'{_WON}'", f"'{_WON}'", "1D").distinct()
+    paths = moves.select(*_STATE_KEY, "target", "share").union(stays_won)
     while True:
-        for _ in range(_STEPS_PER_CHECK):
-            bounds = _one_move_further(moves, bounds)
-        bounds = materialize(bounds)
-        hopeful, gap = bounds.selectExpr("count_if(low > 0)", "max(high - low)").first()
-        if gap <= _TOLERANCE:
-            return bounds.selectExpr(*_STATE_KEY, "low AS chance")
-        if hopeful == hopeful_before:
-            # No further state has found a way to a win, so the rest have none, even in a cycle.
-            bounds = bounds.where("low > 0")
-        hopeful_before = hopeful
-
-
-def _one_move_further(moves: DataFrame, bounds: DataFrame) -> DataFrame:
-    ahead = look_up(moves, bounds.withColumnRenamed("state", "target"), ["client_id", "target"])
-    averages = (F.expr(f"sum(share * if(wins, 1, nvl({b}, 0))) AS {b}") for b in ("low", "high"))
-    return ahead.groupBy(*_STATE_KEY).agg(*averages)
+        onward = paths.selectExpr("client_id", "state AS via", "target", "share AS onward_share")
+        paths = materialize(
+            paths.withColumnRenamed("target", "via")
+            .join(onward, ["client_id", "via"])
+            .groupBy(*_STATE_KEY, "target")
+            .agg(F.expr("sum(share * onward_share) AS share"))
+            .where("share > 0")
+        )
+        chances = paths.where((F.col("target") == _WON) & (F.col("state") != _WON))
+        hopeful = chances.selectExpr("client_id", "state AS target")
+        undecided = look_up(paths, hopeful, ["client_id", "target"], "left_semi")
+        if (undecided.agg(F.sum("share")).first()[0] or 0) <= _TOLERANCE:
+            return chances.selectExpr(*_STATE_KEY, "least(share, 1) AS chance")
