@@ -1,6 +1,10 @@
-"""Shared themes for the loss reasons that every tenant words in its own way."""
+"""Shared themes for the loss reasons that every tenant words in its own way.
 
-from collections.abc import Mapping
+The themes are learned from wordings that people have sorted. A wording is all its runs of three to
+five characters, across word ends too, so inflections and typos matter little and a negation stays
+with its word. Each run votes for the themes that it was seen with. The votes are a table, so the
+model takes any number of wordings and themes.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,47 +13,42 @@ from funnelhouse.distributed.folders import materialize
 from funnelhouse.distributed.shuffles import look_up
 from funnelhouse.functions.deals import as_total, budget, is_lost, ratio
 from funnelhouse.functions.text import clean_text, empty_to_null
+from funnelhouse.models.holdout import Estimates
 from funnelhouse.schemas import REASON_KEY
 
+# The themes of a reason without words, and of one that fits no learned theme well enough.
 UNSPECIFIED = "unspecified"
+UNASSIGNED = "unassigned"
 
-# Themes, and patterns of the Russian word beginnings that signal them. The first match wins.
-THEME_CUES = {
-    "duplicate": "дубл|двойник|повторн|карточк",
-    "spam_or_mistake": "спам|реклам|робот|ошиб|случайн|тестов|нецелев",
-    "no_contact": "трубк|отвеча|недозвон|дозвон|недоступ|пропал|связ|игнор",
-    "price": "дорого|дороже|цена|цене|цены|стоимост|бюджет|смет|денег|карман",
-    "competitor": "конкурент|сосед|другую|другого|других|другом месте|дешевле",
-    "does_it_alone": "своими|самостоятельн|справ|сам сдела|сделает сам",
-    "waiting_time": "долго|ждать|очеред|свободн|срок|нет мест|нет запис",
-    "location": "далеко|добират|город|располож|ехать|регион|район",
-    "not_offered": "не делаем|не оказыва|не занимаемся|перечн|нет услуг|наличи",
-    "postponed": "позже|отлож|перенес|подума|не сейчас|не готов",
-    "no_need": "передума|неактуальн|не актуальн|не нужн|не интерес|потребност",
-    UNSPECIFIED: "без объясн|без причин|не указ|неизвестн|прочее|другое",
-}
-# Russian words inflect at the end, so five letters stand for a word. Short words are passed over.
-_STEM = r"(?<!\S)\S{4,5}"
-# Stems that say nothing about why a deal was lost.
-_FILLER_STEMS = ["клиен", "заказ", "сделк", "очень", "слишк", "потом", "причи", "отказ", "этого"]
+# Imagined sightings of a run that say nothing, and imagined votes of a wording for no theme.
+_RUN_DOUBT = 2
+_WORDING_DOUBT = 3
 
 
 def harmonize_loss_reasons(
-    reasons: DataFrame, leads: DataFrame, cues: Mapping[str, str] = THEME_CUES
-) -> DataFrame:
+    reasons: DataFrame, leads: DataFrame, labels: DataFrame, min_confidence: float = 0.35
+) -> Estimates:
     """Give every loss reason a theme, and compare each tenant's themes with everybody's.
 
-    One row per reason that is listed or that a lost current lead uses; 0 stands for an unfilled
-    one. `basis` tells how its `theme` was found:
+    One row per reason that is listed or that a lost current lead uses; 0 stands for an unfilled one.
+    `confidence` is the winning theme's share of the votes. `tenant_share` is the theme's share of the
+    tenant's lost leads, `overall_share` its share of all tenants' lost leads, and `theme_tenant_cnt`
+    the number of tenants with a reason in it. Held-out labels are used only to measure the quality.
+    """
+    labelled = labels.withColumn("wording", _wording("wording")).where("theme != '' AND wording != ''")
+    votes = materialize(_learn(labelled.where("NOT is_holdout")))
+    tested = _with_theme(labelled.where("is_holdout").selectExpr("wording", "theme AS label"), votes, min_confidence)
+    quality = tested.selectExpr(
+        "count(*) AS test_cnt",
+        f"avg(int(theme != '{UNASSIGNED}')) AS assigned_share",
+        f"avg(int(theme = label)) FILTER (WHERE theme != '{UNASSIGNED}') AS accuracy",
+    )
+    themed = _with_theme(materialize(_used_reasons(reasons, leads)), votes, min_confidence)
+    columns = [*REASON_KEY, "loss_reason_name", "theme", "confidence", "lost_cnt", "lost_sum"]
+    return Estimates(_with_shares(materialize(themed.select(*columns))), quality)
 
-    - 'cue': it has a word that signals a known theme;
-    - 'learned': it has none, but shares a word with several wordings that all have one theme;
-    - 'keyword': the theme is new, and named by the word that it shares with most other wordings;
-    - 'blank': it has no name to go by.
 
-    `tenant_share` is the theme's share of the tenant's lost leads, `overall_share` its share of all
-    tenants' lost leads, and `theme_tenant_cnt` the number of tenants with a reason in it.
-    """
+def _used_reasons(reasons: DataFrame, leads: DataFrame) -> DataFrame:
     names = reasons.groupBy(*REASON_KEY).agg(
         F.min(empty_to_null("loss_reason_name")).alias("loss_reason_name")
     )
@@ -61,12 +60,10 @@ def harmonize_loss_reasons(
     used = names.join(losses, REASON_KEY, "full").withColumns(
         {"lost_cnt": F.expr("coalesce(lost_cnt, 0)"), "lost_sum": as_total(F.col("lost_sum"))}
     )
-    worded = materialize(used.withColumn("wording", _wording("loss_reason_name")))
-    themed = materialize(
-        look_up(worded, _themes_of(worded.select("wording").distinct(), cues), ["wording"]).select(
-            *REASON_KEY, "loss_reason_name", "theme", "basis", "lost_cnt", "lost_sum"
-        )
-    )
+    return used.withColumn("wording", _wording("loss_reason_name"))
+
+
+def _with_shares(themed: DataFrame) -> DataFrame:
     all_lost = F.lit(themed.agg(F.sum("lost_cnt")).first()[0])
     themes = themed.groupBy("theme").agg(
         ratio(F.sum("lost_cnt"), all_lost).alias("overall_share"),
@@ -83,38 +80,44 @@ def harmonize_loss_reasons(
 
 
 def _wording(name: str) -> Column:
-    """A name's words, in lower case and without punctuation."""
+    """A name's words, in lower case and without numbers or punctuation."""
     lowered = F.translate(F.lower(clean_text(name)), "ё", "е")
-    return F.trim(F.regexp_replace(lowered, r"[^\p{L}\p{N}]+", " "))
+    return F.trim(F.regexp_replace(lowered, r"\P{L}+", " "))
+
+
+def _with_runs(wordings: DataFrame) -> DataFrame:
+    padded = F.concat(F.lit(" "), "wording", F.lit(" "))
+    runs = (F.regexp_extract_all(padded, F.lit(f"(?=(.{{{size}}}))")) for size in (3, 4, 5))
+    return wordings.withColumn("run", F.explode(F.array_distinct(F.concat(*runs))))
 
 
-def _themes_of(wordings: DataFrame, cues: Mapping[str, str]) -> DataFrame:
-    """The `theme` and `basis` of each distinct wording."""
-    stems = F.array_except(F.regexp_extract_all("wording", F.lit(_STEM), 0), F.lit(_FILLER_STEMS))
-    cued = _cued_theme(F.col("wording"), cues)
-    mentions = wordings.select("wording", cued.alias("cued"), F.explode_outer(stems).alias("stem"))
-    evidence = mentions.groupBy("stem").agg(
-        F.expr("if(count(cued) > 1 AND min(cued) = max(cued), min(cued), NULL) AS learned"),
-        F.count("*").alias("wording_cnt"),
+def _learn(labelled: DataFrame) -> DataFrame:
+    """Each run's `votes`. They fall with the square of its share in a theme, all themes equally large."""
+    examples = labelled.select("wording", "theme").distinct()
+    sized = look_up(examples, examples.groupBy("theme").count(), ["theme"])
+    sightings = _with_runs(sized).groupBy("run", "theme").agg(
+        F.count("*").alias("seen"), F.sum(1 / F.col("count")).alias("rate")
     )
-    candidates = (
-        look_up(mentions, evidence, ["stem"])
-        .groupBy("wording", "cued")
+    seen, rate = (F.sum(name).over(Window.partitionBy("run")) for name in ("seen", "rate"))
+    weighted = sightings.withColumn("vote", (F.col("rate") / rate) ** 2 * seen / (seen + _RUN_DOUBT))
+    return weighted.groupBy("run").agg(F.collect_list(F.struct("theme", "vote")).alias("votes"))
+
+
+def _with_theme(rows: DataFrame, votes: DataFrame, min_confidence: float) -> DataFrame:
+    cast = look_up(_with_runs(rows.select("wording").distinct()), votes, ["run"], "inner")
+    winners = (
+        cast.select("wording", F.inline("votes"))
+        .groupBy("wording", "theme")
+        .agg(F.sum("vote").alias("vote"))
+        .groupBy("wording")
         .agg(
-            F.expr("max_by(learned, struct(learned IS NOT NULL, wording_cnt, stem)) AS learned"),
-            F.expr("max_by(stem, struct(wording_cnt, stem)) AS keyword"),
+            F.expr("max(struct(vote, theme)).theme AS theme"),
+            (F.max("vote") / (F.sum("vote") + _WORDING_DOUBT)).alias("confidence"),
         )
     )
-    theme = F.coalesce("cued", "learned", "keyword", empty_to_null("wording"), F.lit(UNSPECIFIED))
-    basis = (
-        F.when(F.isnotnull("cued"), "cue")
-        .when(F.isnotnull("learned"), "learned")
-        .when(F.col("wording") != "", "keyword")
-        .otherwise("blank")
+    theme = (
+        F.when(F.col("wording") == "", UNSPECIFIED)
+        .when(F.col("confidence") >= min_confidence, F.col("theme"))
+        .otherwise(UNASSIGNED)
     )
-    return candidates.select("wording", theme.alias("theme"), basis.alias("basis"))
-
-
-def _cued_theme(text: Column, cues: Mapping[str, str]) -> Column:
-    matches = (F.when(text.rlike(f"(?:^| )(?:{cue})"), theme) for theme, cue in cues.items())
-    return F.coalesce(*matches, F.lit(None))
+    return look_up(rows, winners, ["wording"]).withColumn("theme", theme).fillna(0, ["confidence"])

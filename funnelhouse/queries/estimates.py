@@ -58,8 +58,10 @@ def status_win_probability(spark: SparkSession, folder: str) -> DataFrame:
 
 def harmonize_loss_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """Every tenant's loss reasons under shared themes, with the losses they account for."""
-    reasons = Snapshot(spark, folder)["loss_reason_dim"]
-    return loss_themes.harmonize_loss_reasons(reasons, read_current(spark, folder))
+    tables = Snapshot(spark, folder)
+    reasons, labels = tables["loss_reason_dim"], tables["loss_reason_labels"]
+    themes = loss_themes.harmonize_loss_reasons(reasons, read_current(spark, folder), labels)
+    return _reported(themes, "themes")
 
 
 def _reported(estimates: Estimates, subject: str) -> DataFrame:
