@@ -46,6 +46,9 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    """The folder of the sample data. Tests that need it are skipped if it is not given."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -56,9 +59,11 @@ def awkward(tmp_path_factory):
 
 
 @pytest.fixture
-def snapshot(request, data_root, awkward):
+def snapshot(request, awkward):
     """The folder of each snapshot under test in turn."""
-    return awkward if request.param == "awkward" else str(data_root / request.param)
+    if request.param == "awkward":
+        return awkward
+    return str(request.getfixturevalue("data_root") / request.param)
 
 
 @pytest.fixture

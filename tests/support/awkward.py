@@ -31,6 +31,7 @@ FIELD_NAMES = [
 TENANT_IDS = range(1, 15)
 SLUGS = {client_id: f"studio_{client_id}" for client_id in TENANT_IDS} | {5: "studio_4"}
 PRICES = [None, "0", "-5", "0.5", "2.5", "3.5", "1200.49", "1234567.5", "9999999999999999.99"]
+EXTREME_NUMERALS = ["1e-999999999", "1e2147483647", "0.99999999999999999999", "0e50", "1.7e9"]
 CURSOR = at("2024-02-10 12:00")
 # Seconds around the start and the end of an incremental batch, and some that are no time at all.
 EPOCHS = [
@@ -61,6 +62,7 @@ def awkward_tables(seed=7):
         "dictionary_pages": _dictionary_pages(draw),
         "staged_files": _staged_files(draw),
         "sync_runs": _sync_runs(draw),
+        "tenant_rules": _tenant_rules(),
     }
 
 
@@ -120,6 +122,15 @@ def _registry(draw):
     }
 
 
+def _tenant_rules():
+    markers = [" WhatsApp\u2003", "a a", "s.op", " ", None, "%s", "(900)"]
+    prefixes = [[], None, [None, "", "Новый", "Новый лид "], ["."], ["8 (", "сделка", "a"]]
+    return [
+        {"client_id": n, "site_marker": markers[n % 7], "name_prefixes": prefixes[n % 5]}
+        for n in TENANT_IDS[:-2]
+    ]
+
+
 def _dimensions(draw):
     names = [None, "", "a", "B", "ｚ", "🔥", "Причины отказов не заполнены"]
     tenant = [{"client_id": n, "client_slug": SLUGS[n]} for n in (1, 2, 3, 5, 9, 11, 12)]
@@ -217,7 +228,7 @@ def _json(draw, document, damage_share):
 
 
 def _landed_lead(draw, stamps):
-    junk = ["12", " 12 ", "1e2", "n/a", "", 12.5, True, [], {"a": 1}, 10**30]
+    junk = ["12", " 12 ", "1e2", "n/a", "", 12.5, True, [], {"a": 1}, 10**42, 12.0, *EXTREME_NUMERALS]
     lead = _raw_lead(draw)
     for name in draw.sample(sorted(lead), 2):
         lead[name] = _mostly(draw, lead[name], junk, 0.5)
@@ -299,6 +310,7 @@ def _csv_cell(draw, name, is_lead, target):
         *["5.1.2024 8:07", "31.02.2024 08:00", "2024-02-30 10:00:00", "2024-01-05", "soon"],
     ]
     odd_numbers = ["", " ", "12.0", "-12.9", "1.005", "1.5e3", "1,5", "1e400", "9" * 25, "NaN", "0"]
+    odd_numbers += EXTREME_NUMERALS
     share = 0.4 if is_lead else 0.04
     if name == "client_id":
         return _mostly(draw, draw.choice([target, f" +0{target}", "", "0", "-1", "x"]), [77], 0.03)
@@ -307,7 +319,7 @@ def _csv_cell(draw, name, is_lead, target):
     if name.endswith(("_at", "_dt")):
         return _mostly(draw, draw.choice(times), odd_times, 2 * share)
     if name.startswith("is_"):
-        return draw.choice(["", "1", "TRUE", " yes", "t", "False"])
+        return draw.choice(["", "1", "TRUE", " true", " yes", "t", "False"])
     if name.endswith(("id", "_by")) or name in ("price", "score", "sort"):
         return _mostly(draw, draw.choice(["1", " 2 ", "+3"]), odd_numbers, share)
     return _text(draw) or ""

@@ -13,6 +13,9 @@ LOAD_TIME = at("2024-03-01")
 # What a phone number looks like in a name, and the words that name a channel.
 PHONE_RUN = re.compile(r"\+?\d[\d\s\-()]{8,}\d")
 CHANNELS = {"whatsapp": "WhatsApp", "telegram": "Telegram", "звон": "Call"}
+# The wording that holds unless a lead carries its tenant's own `name_prefixes` and `site_marker`.
+PREFIXES = ["Новый лид ", "Новый лид: ", "Сделка по звонку "]
+MARKER = "shop.example"
 
 
 def repaired(text):
@@ -44,7 +47,8 @@ def time_text(instant):
 def name_parts(lead):
     name = cleaned(cleaned(lead["name"]))
     runs = PHONE_RUN.findall(name)
-    rest = re.sub(r"\A(Новый лид:? |Сделка по звонку )", "", name).strip()
+    prefixes = PREFIXES if lead.get("name_prefixes") is None else lead["name_prefixes"]
+    rest = name.removeprefix(next(filter(name.startswith, filter(None, prefixes)), "")).strip()
     return {
         "channel": next((label for word, label in CHANNELS.items() if word in name.lower()), ""),
         "phone_from_name": phone(runs[0]) if runs else "",
@@ -91,10 +95,11 @@ def flat(lead):
         return cleaned(row[column]).lower()
 
     inputs = ["name", "source", *UTM_COLUMNS, "channel", "name_clean", "tags"]
+    marker = (lead.get("site_marker") or "").strip().lower() or MARKER
     overrides = {
         "deal_number": (["name"], r"\A\s*сделка\s*#\s*\d+\s*\Z", ["source"], "оффлайн"),
         "call_name": (["name"], "по звонку|звонок", ["source", "channel"], "звонок"),
-        "site_marker": (inputs, r"shop\.example", ["source", "channel"], "заявка с сайта"),
+        "site_marker": (inputs, re.escape(marker), ["source", "channel"], "заявка с сайта"),
         "instagram_tag": (["tags"], r"(\A|;)\s*instagram\s*(;|\Z)", ["source"], "instagram"),
     }
     row["source_rule"] = "source_field" if seen("source") else "none"

@@ -52,10 +52,12 @@ def number(text, kind):
         return None
     value = Decimal(text.strip())
     if kind == MONEY:
-        return value.quantize(Decimal("0.01"), ROUND_HALF_UP) if abs(value) < 10**16 else None
+        return value.quantize(Decimal("0.01"), ROUND_HALF_UP) if value.copy_abs() < 10**16 else None
     if kind == "double":
         return float(value) if math.isfinite(float(value)) else None
-    return int(value) if abs(value) < 2**63 else None
+    if value.copy_abs() >= 2**63 or (kind == "whole" and value != int(value)):
+        return None
+    return int(value)
 
 
 def flag(text):
@@ -82,14 +84,15 @@ def _typed(value, shape):
     text = json.dumps(value) if isinstance(value, bool) else str(value)
     if shape == "scalar":
         return text
-    return integer(text, suffix=r"\.0*") if shape == "bigint" else number(text, shape)
+    return number(text, "whole" if shape == "bigint" else shape)
 
 
 _LEAD_SHAPE = LEAD_SCALARS | {
+    "name": "scalar",
     "custom_fields_values": [
-        {"field_code": "string", "field_name": "string", "values": [{"value": "scalar"}]}
+        {"field_code": "string", "field_name": "scalar", "values": [{"value": "scalar"}]}
     ],
-    "_embedded": {"tags": [{"name": "string"}]},
+    "_embedded": {"tags": [{"name": "scalar"}]},
 }
 
 
@@ -122,10 +125,11 @@ def loadable_slugs(folder):
     return {tenant["client_id"]: tenant["client_slug"] for tenant in tenants if tenant["loadable"]}
 
 
-def synced(folder, full=False):
+def synced(folder, full=False, landed=None):
     """Per loadable tenant: the outcome of a sync, its new `facts` and its state afterwards."""
-    tables, slugs = read_snapshot(folder), loadable_slugs(folder)
-    pages = grouped(sorted(tables["lead_pages"], key=lambda page: page["page_id"]), "client_id")
+    slugs = loadable_slugs(folder)
+    landed = read_snapshot(folder)["lead_pages"] if landed is None else landed
+    pages = grouped(sorted(landed, key=lambda page: page["page_id"]), "client_id")
     results = {}
     for bound in stated(folder, "sync_bounds"):
         client_id, since = bound["client_id"], None if full else bound["since"]

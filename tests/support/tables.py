@@ -24,6 +24,7 @@ _ARROW_TYPES = {
     "double": pa.float64(),
     "boolean": pa.bool_(),
     "string": pa.string(),
+    "array<string>": pa.list_(pa.string()),
     "timestamp": pa.timestamp("us", "UTC"),
     MONEY: pa.decimal128(18, 2),
     NESTED_LEAD["custom_fields_values"]: pa.list_(_FIELD),

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from funnelhouse.cli import main
+from funnelhouse.operators.csv_checks import LEADS_CSV
 from funnelhouse.operators.cursors import lead_state
 from funnelhouse.plans.lead_sync import SyncOptions
 from funnelhouse.plans.refresh import refresh
@@ -12,6 +13,7 @@ from funnelhouse.schemas import LEAD_FACT
 from funnelhouse.sources.snapshot import Snapshot
 from funnelhouse.sources.tables import FactLog
 from funnelhouse.sources.warehouse import Warehouse
+from funnelhouse.streaming.page_loader import PageLoader
 from funnelhouse.streaming.totals import DailySales
 from tests.support import lead_model
 from tests.support.tables import (
@@ -40,13 +42,14 @@ def site(spark, tmp_path):
             integrations=[{"id": n, "client_id": n, "account_domain": "a.example"} for n in (1, 2)],
             report_funnels=[{"client_id": 1, "pipeline_id": 10, "title": "Мойка", "position": 1}],
             sync_state=[{"client_id": 1, "entity": "leads", "watermark_updated_at": NOON}],
+            tenant_rules=[{"client_id": 2, "site_marker": "beta.example"}],
         )
         warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
         pages = tmp_path / "pages"
         places = f"--data {data} --warehouse {warehouse.root}"
 
-        def land(self, client_id, page_id, *leads):
-            file = self.pages / f"{client_id}/1/1-{page_id}.json"
+        def land(self, client_id, page_id, *leads, page_no=1):
+            file = self.pages / f"{client_id}/1/{page_no}-{page_id}.json"
             file.parent.mkdir(parents=True, exist_ok=True)
             file.write_text(json.dumps({"_embedded": {"leads": leads}}, indent=2))
 
@@ -66,6 +69,11 @@ def run(line):
     return main(line.split())
 
 
+def lines_in(folder):
+    files = folder.rglob("part-*")
+    return [line for file in files for line in file.read_text(encoding="utf-8").splitlines()]
+
+
 def lead(lead_id, minutes_after_noon, **more):
     epoch = int(NOON.timestamp()) + 60 * minutes_after_noon
     return {"id": lead_id, "pipeline_id": 10, "created_at": epoch, "updated_at": epoch, **more}
@@ -99,6 +107,30 @@ def test_a_failed_tenant_keeps_its_cursor_and_spares_the_others(site, tmp_path):
     assert any("leads_failed" in file.read_text() for file in tmp_path.glob("findings/*.json"))
 
 
+def test_a_page_of_no_bytes_fails_its_tenant_and_is_set_aside_by_the_stream(spark, site):
+    site.land(1, 1, lead(1, 1))
+    (site.pages / "1/1/2-2.json").touch()
+    site.land(1, 3, lead(3, 3), page_no=3)
+    assert site.sync("--tenant alpha") == 1
+    assert site.state(1)["watermark_updated_at"] == NOON
+    assert site.state(1)["last_error"] == "broken pages: 1 of 3"
+
+    assert run(f"stream pages {site.places} --pages {site.pages}") == 0
+    loader = PageLoader(spark, site.warehouse.root, Snapshot(spark, site.data))
+    assert loader.refused_pages().collect() == [(2, 1, "broken")]
+
+
+def test_a_gap_in_the_page_chain_refuses_only_its_tenant(site, tmp_path):
+    site.land(1, 1, lead(1, 1), page_no=2)
+    for page_id in (2, 3):
+        site.land(2, page_id, lead(7, 0, name="from Beta.example"))
+    options = f"--pages {site.pages} --tenant-rules --findings {tmp_path}/findings"
+    assert run(f"sync-complete {site.places} {options}") == 1
+    assert site.warehouse.lead_facts.read()["lead_id", "source"].collect() == [(7, "заявка с сайта")]
+    assert site.state(1)["watermark_updated_at"] == NOON
+    assert any("pages missing or broken: 1" in line for line in lines_in(tmp_path / "findings"))
+
+
 def test_a_failed_write_is_recorded_and_moves_no_cursor(site, monkeypatch):
     def fail(*_):
         raise OSError("storage failure made up for the test")
@@ -161,23 +193,47 @@ def test_dimension_file(site, tmp_path):
     ]
 
 
-def test_stamping_keeps_everything_and_twice_equals_once(site, tmp_path, capsys):
-    record = {"id": 1, "gone": None, "deep": {"list": [1.5, None, {"ё": True}]}}
-    stamped = record | {"client_id": 1, "client_slug": "alpha"}
+def test_lead_files_of_one_folder_go_by_their_own_headers(site, tmp_path):
+    folder, table = tmp_path / "hand made", site.warehouse.lead_facts
+    folder.mkdir()
+    wide = [*(f"extra_{n}" for n in range(70)), *reversed(LEADS_CSV.required)]
+    for lead_id, header in enumerate([LEADS_CSV.required, wide, ["id"]], 1):
+        cells = [{"id": str(lead_id), "name": f"lead {lead_id}"}.get(name, "") for name in header]
+        (folder / f"{lead_id}.csv").write_text(f"{';'.join(header)}\n{';'.join(cells)}\n")
+    (folder / "empty.csv").touch()
+    places = f"--data {site.data} --table {table.path} --findings {tmp_path}/findings"
+    assert main(["load-csv", "leads", "alpha", str(folder), *places.split()]) == 1
+    assert column_by(table.read(), "lead_id", "name") == {1: "lead 1", 2: "lead 2"}
+    verdicts = sorted(json.loads(line)["verdict"] for line in lines_in(tmp_path / "findings"))
+    assert verdicts == ["empty_file", "missing_columns", "ok", "ok"]
+
+
+def test_stamping_keeps_every_value_and_its_output_feeds_the_next_step(spark, site, tmp_path):
+    members = f'"id": 12.0, "big": {10**42 + 1}, "far": 1e400, "deep": {{"client_id": [1.50, null]}}'
+    source = tmp_path / "leads.json"
+    source.write_text(f'{{"leads": [5, {{{members},\n"client_id": null}}]}}', encoding="utf-8-sig")
+
+    def convert(to, slug, origin, name):
+        status = run(f"convert-json {to} {slug} {origin} --data {site.data} --out {tmp_path}/{name}")
+        return status, lines_in(tmp_path / name)
+
+    status, [line] = convert("stamped", "alpha", source, "once")
+    assert status == 0 and f'[{{"client_id":1,"client_slug":"alpha",{members}}}]' in line
+    assert convert("stamped", "alpha", tmp_path / "once", "twice") == (0, [line])
+    status, [_, row] = convert("flat", "alpha", tmp_path / "twice/tenant=1", "flat")
+    assert status == 0 and row.startswith("1;alpha;12;")
+
+    source.write_text(line)
+    assert convert("stamped", "beta", source, "mixed") == (1, [])
 
-    def stamp(document, slug, name):
-        source = tmp_path / f"{name}.json"
-        source.write_text(json.dumps(document), encoding="utf-8-sig")
-        places = f"--data {site.data} --out {tmp_path}/{name}"
-        status = run(f"convert-json stamped {slug} {source} {places}")
-        files = tmp_path.glob(f"{name}/*/*.json")
-        return status, [json.loads(file.read_bytes())["record"] for file in files]
 
-    assert stamp({"leads": [5, record]}, "alpha", "once") == (0, [stamped])
-    assert stamp([stamped], "alpha", "twice") == (0, [stamped])
-    assert stamp([record, stamped], "beta", "mixed") == (1, [])
-    assert run(f"inspect-json {tmp_path}/twice.json") == 0
-    assert "client_id,client_slug,deep,gone,id" in capsys.readouterr().out
+def test_inspecting_json_can_write_every_profile(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for count in range(60):
+        (tmp_path / f"in/{count}.json").write_text(json.dumps([{}] * count) if count else "")
+    assert run(f"inspect-json {tmp_path}/in --findings {tmp_path}/out") == 0
+    counts = [json.loads(line)["record_cnt"] for line in lines_in(tmp_path / "out")]
+    assert sorted(counts) == list(range(60))
 
 
 def test_exporting_one_tenants_recent_leads(site, tmp_path):
@@ -185,7 +241,7 @@ def test_exporting_one_tenants_recent_leads(site, tmp_path):
     site.land(2, 2, lead(3, 0))
     export = f"export pages --data {site.data} --pages {site.pages} --out {tmp_path}/out"
     assert run(f"{export} --tenant alpha --since 2024-02-29T17:00+05:00") == 0
-    (record,) = (json.loads(file.read_bytes()) for file in tmp_path.glob("out/*/*.json"))
+    [[record]] = (json.loads(line)["records"] for line in lines_in(tmp_path / "out"))
     assert (record["id"], record["_embedded"]) == (2, {"tags": [{"name": "vip"}]})
 
 

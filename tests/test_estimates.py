@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from funnelhouse.measures.demand import frequent_search_terms
 from funnelhouse.models.budgets import estimate_budgets
 from funnelhouse.models.buyers import segment_buyers
+from funnelhouse.models.forecast import forecast_inbound
 from funnelhouse.models.lead_sources import infer_sources
 from funnelhouse.models.lead_win import predict_wins
 from funnelhouse.models.loss_themes import harmonize_loss_reasons
@@ -22,6 +23,7 @@ from funnelhouse.queries.estimates import TRAINING_CUTOFF
 from funnelhouse.queries.rehearsal import REPORT_TIME, read_current, read_log
 from funnelhouse.schemas import FACT_LOG, LEAD_KEY, LOSS_REASON_DIM
 from funnelhouse.settings import DEFAULT_ZONE, LOST, WON
+from funnelhouse.sources.snapshot import Snapshot
 from tests.support.load_model import stated
 from tests.support.tables import (
     assert_same_rows,
@@ -234,30 +236,40 @@ def test_models_answer_with_nothing_to_learn_from(spark, tmp_path, query):
     assert rows and all(math.isfinite(row[-1]) for row in rows)
 
 
-def test_differently_worded_reasons_share_a_theme(spark):
-    themes = {
-        "Слишком дорого": "price",
-        "не по карману!": "price",
-        "Не берёт трубку": "no_contact",
-        "НЕДОЗВОН": "no_contact",
-        "Плохая погода": "погод",
-        "Из-за погоды...": "погод",
-        "Прайс: дорого": "price",
-        "Цены в прайсе": "price",
-        "Не устроил прайс": "price",
-        "": "unspecified",
-    }
+def test_old_days_still_count_in_the_forecast(spark):
+    start = estimates.FORECAST_START
+    old = [{"client_id": 1, "created_at": start - timedelta(days=n)} for n in range(90, 390)]
+    forecast = forecast_inbound(frame(spark, old, FACT_LOG), start.date())
+    assert all(0.1 < row.forecast_cnt < 0.5 for row in forecast.collect())
+
+
+def test_any_word_of_a_name_can_give_its_source_away(spark):
+    known = [
+        {"client_id": 1, "lead_id": n, "created_at": at("2023-11-01")}
+        | {"name": f"the same long opening {source}", "source": source}
+        for n, source in enumerate(["ad"] * 30 + ["tv"] * 20)
+    ]
+    blank = known[-1] | {"lead_id": 99, "source": None}
+    guesses = infer_sources(frame(spark, [*known, blank], FACT_LOG), TRAINING_CUTOFF).rows
+    assert column_by(guesses, "lead_id", "predicted_source") == {99: "tv"}
+
+
+def test_themes_of_wordings_that_were_never_seen(spark, sample):
+    themes = {"Нельзя оплатить карточкой": "payment_terms", "xyzzy": "unassigned", "": "unspecified"}
     reasons = [
         {"client_id": n, "loss_reason_id": 1, "loss_reason_name": name}
         for n, name in enumerate(themes)
     ]
-    lost = [{"client_id": n, "loss_reason_id": 1, "status_id": LOST} for n in (0, 1, 1, 2)]
+    lost = [{"client_id": n, "loss_reason_id": 1, "status_id": LOST} for n in (0, 0, 0, 2)]
     result = harmonize_loss_reasons(
-        frame(spark, reasons * 2, LOSS_REASON_DIM), frame(spark, lost, FACT_LOG)
+        frame(spark, reasons * 2, LOSS_REASON_DIM),
+        frame(spark, lost, FACT_LOG),
+        Snapshot(spark, sample)["loss_reason_labels"],
     )
-    assert column_by(result, "client_id", "theme") == dict(enumerate(themes.values()))
-    assert column_by(result, "theme", "overall_share")["price"] == 0.75
-    assert column_by(result, "theme", "theme_tenant_cnt")["no_contact"] == 2
+    assert column_by(result.rows, "client_id", "theme") == dict(enumerate(themes.values()))
+    assert column_by(result.rows, "theme", "overall_share")["payment_terms"] == 0.75
+    held_out = result.quality.first()
+    assert held_out.test_cnt >= 400 and held_out.assigned_share >= 0.65 and held_out.accuracy >= 0.9
 
 
 def test_themes_account_for_every_lost_lead(spark, snapshot):

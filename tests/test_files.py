@@ -4,8 +4,11 @@ import json
 
 import pytest
 
+from funnelhouse.operators.json_checks import check_json_tenants
 from funnelhouse.queries import files
+from funnelhouse.queries.rehearsal import read_context
 from funnelhouse.schemas import FLAT_LEAD, TIME_COPIES
+from funnelhouse.sources.snapshot import Snapshot
 from tests.support import file_model, lead_model, load_model
 from tests.support.file_model import PLAIN_TIME
 from tests.support.tables import assert_same_rows, read_snapshot
@@ -49,7 +52,7 @@ def test_lead_load(spark, snapshot):
         cells
         | {name: load_model.number(cells[name], kind) for name, kind in numbers.items()}
         | {name: file_model.lead_time(cells[copy]) for name, copy in TIME_COPIES.items()}
-        | {"is_deleted": int(cells["is_deleted"].strip().lower() in ("1", "true"))}
+        | {"is_deleted": int(cells["is_deleted"].lower() in ("1", "true"))}
         | {"client_id": file["client_id"]}
         for file in file_model.csv_files(snapshot)
         if file["action"] == "append"
@@ -101,6 +104,28 @@ def test_staged_json_flattens_like_the_feed(spark, snapshot):
     assert_same_rows(files.flatten_staged_json(spark, snapshot), expected)
 
 
+def test_loading_via_files_equals_a_full_sync_and_the_staged_records(spark, snapshot):
+    synced = load_model.synced(snapshot, full=True).values()
+    staged = [
+        load_model.raw_lead(record)
+        | {"client_id": file["client_id"], "client_slug": file["target_slug"]}
+        for file in file_model.json_files(snapshot)
+        if file["verdict"] == "ok"
+        for record in file["records"]
+    ]
+    expected = [fact for tenant in synced for fact in tenant["facts"]]
+    expected += map(lead_model.fact, filter(lead_model.has_id, staged))
+    assert_same_rows(files.load_leads_via_files(spark, snapshot), expected)
+
+
+def test_size_never_decides_a_verdict(spark, awkward):
+    record = "'{\"id\":1,\"name\":\"' || repeat('x', 7500) || '\"},'"
+    body = f"'[' || repeat({record}, int(id)) || '{{}}]' AS body"
+    file = spark.range(20_000, 20_001).selectExpr("id AS file_id", "'studio_1' AS client_slug", body)
+    checked = check_json_tenants(file, read_context(Snapshot(spark, awkward)))
+    assert checked.collect() == [(20_000, 20_001, 0, "ok")]
+
+
 def test_json_tenant_check(spark, snapshot):
     assert_same_rows(files.check_json_tenants(spark, snapshot), file_model.json_files(snapshot))
 

@@ -48,9 +48,17 @@ CASES = {
         partial(numbers.coerce_number, data_type="bigint"),
         {"12.0": 12, "-12.9": -12, "1e3": 1000, "False": None, "9223372036854775807": 2**63 - 1},
     ),
+    "integer near a boundary": (
+        partial(numbers.coerce_number, data_type="bigint"),
+        {"0." + "9" * 20: 0, "0e50": 0, "-1e-999999999": 0, "1e19": None, "-.0125e3": -12},
+    ),
+    "whole number": (
+        numbers.whole_number,
+        {"1.7e9": 1_700_000_000, "1200E-2": 12, "12.": 12, "1.25e1": None, "1e-999999999": None},
+    ),
     "price": (
         partial(numbers.coerce_number, data_type=MONEY),
-        {"1.005": Decimal("1.01"), "1e16": None, "1,5": None},
+        {"1.005": Decimal("1.01"), "1e16": None, "1,5": None, "1e-999999999": 0, "0e50": 0},
     ),
     "money": (
         lambda amount: numbers.format_money(amount.cast(MONEY)),

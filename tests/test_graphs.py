@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -92,3 +93,13 @@ def test_win_chances_with_cycles_and_dead_ends(spark, monkeypatch, exceeded_limi
     # From x1 = x2 / 2 and x2 = (30 + x1) / 32.
     expected = {1: 30 / 63, 2: 60 / 63, 3: 0, 4: 0, 5: 0, 11: 0.5}
     assert column_by(chances, "status_id", "win_probability") == pytest.approx(expected, abs=1e-9)
+
+
+def test_a_cycle_with_a_rare_exit_takes_few_passes(spark, monkeypatch):
+    monkeypatch.setattr(status_odds, "_DENSE_STATES", 1)
+    monkeypatch.setattr(status_odds, "materialize", Mock(wraps=status_odds.materialize))
+    moves = [("a", "b", 1.0), ("b", "a", 1 - 1e-6), ("b", "won", 0.25e-6), ("b", "lost", 0.75e-6)]
+    schema = {"client_id": "bigint", "state": "string", "target": "string", "share": "double"}
+    chances = status_odds._solve(frame(spark, [dict(zip(schema, (1, *m))) for m in moves], schema))
+    assert column_by(chances, "state", "chance") == pytest.approx({"a": 0.25, "b": 0.25})
+    assert status_odds.materialize.call_count < 30

@@ -5,13 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from funnelhouse.distributed.folders import materialize
 from funnelhouse.distributed.ordered import GROUP_ROWS_SETTING, OrderedGroups, position
 from funnelhouse.distributed.shuffles import look_up
 from funnelhouse.operators.facts import build_lead_facts
 from funnelhouse.queries import daily, syncs
-from funnelhouse.queries.rehearsal import LOAD_TIME, REPORT_TIME, read_current
-from funnelhouse.reports.days import ReportDays
+from funnelhouse.queries.rehearsal import LOAD_TIME
+from funnelhouse.reports import days
 from funnelhouse.sources.lead_pages import unpack_pages
 from funnelhouse.sources.snapshot import Snapshot
 from funnelhouse.sources.tables import FactLog
@@ -49,15 +48,18 @@ def test_old_versions_are_dropped_before_the_shuffle(spark, awkward, plan_of):
     assert set(re.findall(r"(\w+):", read)) == needed
 
 
-def test_yesterday_reaches_the_scan_of_a_stored_table(spark, awkward, plan_of):
-    stored = materialize(read_current(spark, awkward))
-    assert "GreaterThanOrEqual(created_at" in plan_of(ReportDays(REPORT_TIME).events(stored))
+@pytest.mark.parametrize("query", [daily.leads_of_local_day, daily.morning_reports])
+def test_yesterday_reaches_the_scan_of_the_log(spark, awkward, plan_of, monkeypatch, query):
+    monkeypatch.setattr(days, "materialize", lambda candidates: candidates)
+    plan = plan_of(query(spark, awkward))
+    assert re.search(r"lead_facts.*PushedFilters: \[.*GreaterThanOrEqual\(created_at", plan)
+    assert re.search(r"WindowGroupLimit.*Partial\n.*Sort.*\n.*Join.*LeftSemi", plan)
 
 
-def test_reading_one_tenant_prunes_the_other_shards(spark, awkward, tmp_path, plan_of):
+def test_reading_one_tenant_lists_only_its_folder(spark, awkward, tmp_path):
     log = FactLog(spark, str(tmp_path))
     log.append(Snapshot(spark, awkward)["lead_facts"])
-    assert re.search(r"PartitionFilters: \[.*shard_of_8#\d+ = \d", plan_of(log.read(client_id=2)))
+    assert {file.split("/")[-2] for file in log.read(client_id=2).inputFiles()} == {"client_id=2"}
 
 
 @pytest.mark.parametrize(("limit", "strategy"), [("10MB", "BroadcastHash"), ("-1", "skew=true")])

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from funnelhouse.schemas import TABLES
 from funnelhouse.sources.snapshot import Snapshot
-from funnelhouse.sources.tables import KeyedTable
+from funnelhouse.sources.tables import FactLog, KeyedTable
 from funnelhouse.streaming.edit_sessions import EditSessions
 from funnelhouse.streaming.page_loader import PageLoader
 from funnelhouse.streaming.state import CHANGE_KEY, CurrentLeads, DistinctChanges, SyncState
@@ -95,11 +95,12 @@ def test_sync_state(spark, replay, awkward, tmp_path):
     assert_same_rows(result, load_model.stated(awkward, "apply_sync_runs"))
 
 
-def test_page_loader_appends_each_lead_once(spark, replay, awkward, tmp_path):
+@pytest.mark.parametrize("crash_after", [(FactLog, "load"), (PageLoader, "_load")])
+def test_page_loader_appends_each_lead_once(spark, replay, awkward, tmp_path, crash_after):
     def loader(session, folder):
         return PageLoader(session, folder, Snapshot(session, awkward), lead_model.LOAD_TIME)
 
-    result = replay(loader, "lead_pages", (PageLoader, "_load"))
+    result = replay(loader, "lead_pages", crash_after)
     assert_same_rows(result, load_model.streamed_leads(awkward))
     finished = loader(spark, str(tmp_path / "job"))
     assert finished.log.read().groupBy("page_id", "ordinal").count().where("count > 1").isEmpty()

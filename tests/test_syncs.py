@@ -36,16 +36,33 @@ def test_full_sync(spark, snapshot):
     assert_same_rows(syncs.sync_leads_full(spark, snapshot), expected)
 
 
-def test_incremental_sync(spark, snapshot):
-    stored = Counter(row["client_id"] for row in read_snapshot(snapshot)["lead_facts"])
-    expected = [
+def with_row_counts(folder, results):
+    stored = Counter(row["client_id"] for row in read_snapshot(folder)["lead_facts"])
+    return [
         result | {"rows_appended": (cnt := len(result["facts"])), "rows_stored": stored[key] + cnt}
-        for key, result in load_model.synced(snapshot).items()
+        for key, result in results.items()
     ]
+
+
+def test_incremental_sync(spark, snapshot):
+    expected = with_row_counts(snapshot, load_model.synced(snapshot))
     assert {row["outcome"] for row in expected} == {"loaded", "empty", "failed"}
     assert_same_rows(syncs.sync_leads_incremental(spark, snapshot), expected)
 
 
+def test_sync_of_complete_extracts(spark, snapshot):
+    extracts = audited_extracts(snapshot)
+    results = load_model.synced(snapshot, landed=[p for one in extracts for p in one["used"]])
+    for key, result in results.items():
+        complete = [one["is_complete"] for one in extracts if one["client_id"] == key]
+        result |= {"extract_cnt": len(complete), "incomplete_cnt": complete.count(False)}
+        if not all(complete):
+            result |= load_model.stored_state(snapshot, key)
+            result |= {"outcome": "incomplete", "facts": [], "has_error": True}
+    expected = with_row_counts(snapshot, results)
+    assert_same_rows(syncs.sync_complete_extracts(spark, snapshot), expected)
+
+
 def test_sync_preview(spark, snapshot):
     pages = Counter(page["client_id"] for page in read_snapshot(snapshot)["lead_pages"])
     expected = [
@@ -158,9 +175,9 @@ def test_page_export(spark, snapshot):
     assert_same_rows(files.export_lead_pages(spark, snapshot), expected)
 
 
-def test_page_chain_audit(spark, snapshot):
-    expected = []
-    for pages in grouped(read_snapshot(snapshot)["lead_pages"], "client_id", "batch_id").values():
+def audited_extracts(folder):
+    extracts = []
+    for pages in grouped(read_snapshot(folder)["lead_pages"], "client_id", "batch_id").values():
         unbroken = [page for page in pages if not load_model.is_broken(page)]
         used = lead_model.last_by(unbroken, ["page_no"], "page_id")
         last = load_model.parsed(used[max(used)]["body"]) if used else None
@@ -176,8 +193,12 @@ def test_page_chain_audit(spark, snapshot):
             "open_end": open_end,
             "is_complete": not (missing_cnt or open_end),
         }
-        expected.append(pages[0] | audit)
-    assert_same_rows(audits.page_chain_audit(spark, snapshot), expected)
+        extracts.append(pages[0] | audit | {"used": list(used.values())})
+    return extracts
+
+
+def test_page_chain_audit(spark, snapshot):
+    assert_same_rows(audits.page_chain_audit(spark, snapshot), audited_extracts(snapshot))
 
 
 def test_streamed_page_load(spark, snapshot):
