@@ -2,10 +2,3 @@
 
 Nothing else in the library depends on this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry the code that they run, so executors need only the third-party packages.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
