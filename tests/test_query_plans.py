@@ -1,6 +1,7 @@
 """The properties of physical plans on which behaviour at scale rests."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from funnelhouse.reports import days
 from funnelhouse.sources.lead_pages import unpack_pages
 from funnelhouse.sources.snapshot import Snapshot
 from funnelhouse.sources.tables import FactLog
+from tests.support.tables import at, write_snapshot
 
 
 @pytest.fixture
@@ -50,10 +52,22 @@ def test_old_versions_are_dropped_before_the_shuffle(spark, awkward, plan_of):
 
 @pytest.mark.parametrize("query", [daily.leads_of_local_day, daily.morning_reports])
 def test_yesterday_reaches_the_scan_of_the_log(spark, awkward, plan_of, monkeypatch, query):
-    monkeypatch.setattr(days, "materialize", lambda candidates: candidates)
-    plan = plan_of(query(spark, awkward))
-    assert re.search(r"lead_facts.*PushedFilters: \[.*GreaterThanOrEqual\(created_at", plan)
-    assert re.search(r"WindowGroupLimit.*Partial\n.*Sort.*\n.*Join.*LeftSemi", plan)
+    monkeypatch.setattr(days, "materialize", Mock(wraps=days.materialize))
+    monkeypatch.setattr(days, "current_leads", Mock(wraps=days.current_leads))
+    query(spark, awkward)
+    candidates = plan_of(*days.materialize.call_args.args)
+    assert re.search(r"lead_facts.*PushedFilters: \[.*GreaterThanOrEqual\(created_at", candidates)
+    versions = plan_of(*days.current_leads.call_args.args)
+    assert "LeftSemi" in versions and "Exchange hashpartitioning" not in versions
+
+
+def test_a_lead_closed_yesterday_and_reopened_today_does_not_count(spark, tmp_path):
+    sale = {"load_seq": 1, "client_id": 1, "status_id": 142, "created_at": at("2023-12-01")}
+    sale |= {"closed_at": at("2024-01-15 10:00"), "version": at("2024-01-15 10:00")}
+    reopened = sale | {"lead_id": 2, "status_id": 1, "closed_at": None, "version": at("2024-01-16")}
+    log = [sale | {"lead_id": 1}, sale | {"lead_id": 2}, reopened]
+    events = daily.leads_of_local_day(spark, write_snapshot(tmp_path, lead_facts=log))
+    assert events["lead_id", "basis"].collect() == [(1, "closed")]
 
 
 def test_reading_one_tenant_lists_only_its_folder(spark, awkward, tmp_path):
