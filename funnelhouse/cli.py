@@ -185,9 +185,10 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 def _load_csv(spark: SparkSession, args: Namespace) -> int:
     """Check a CSV delivery and load it for one tenant."""
     kind, context, now = _CSV_KINDS[args.kind], _context(spark, args), _now(args)
-    about = {"kind": kind.name, "slug": args.slug, "staged_at": now, "incremental": args.incremental}
+    about = {"kind": kind.name, "slug": args.slug, "staged_at": now}
     # Lead files add up, but a dimension is replaced by all of its parts or by none.
-    lines = read_csv_location(spark, args.csv, kind.columns, **about, as_one=kind is not LEADS_CSV)
+    about |= {"incremental": args.incremental, "as_one": kind is not LEADS_CSV}
+    lines = read_csv_location(spark, args.csv, kind.columns, **about)
     if kind is LEADS_CSV:
         log = FactLog(spark, args.table)
         report = csv_loads.load_leads_csv(log, lines, context, now, args.dry_run)
@@ -241,7 +242,7 @@ def _inspect_json(spark: SparkSession, args: Namespace) -> None:
 
 
 def _load_via_files(spark: SparkSession, args: Namespace) -> int:
-    """Export, stamp, flatten and load the landed pages and staged JSON, keeping each step's files."""
+    """Export, stamp, flatten and load landed pages and staged JSON, keeping each step's files."""
     inputs, table = Snapshot(spark, args.data), Warehouse(spark, args.warehouse).lead_facts
     sources = _pages(spark, args), json_files(inputs["staged_files"]), _context(spark, args)
     report = load_via_files(table, *sources, args.out, _now(args), _rules(spark, args))

@@ -41,8 +41,8 @@ _PROFILE = pa.struct(
 def document_records(body: Column) -> Column:
     """The objects in the root array, or in all arrays directly under the root object, in order.
 
-    Each is `members`, its text between the braces less the tenant stamps, and `stamps`, an object of
-    those or null. The whole is null if the body is not one complete JSON value.
+    Each is `members`, its text between the braces less the tenant stamps, and `stamps`, an object
+    of those or null. The whole is null if the body is not one complete JSON value.
     """
     return _per_document(_records, _RECORDS, body)
 
@@ -67,8 +67,11 @@ def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
-# Checks a value and finds its end, but builds neither numbers nor objects.
-_SKIMMER = {"parse_int": len, "parse_float": len, "object_pairs_hook": len, "parse_constant": _refuse}
+def _skimmer() -> json.JSONDecoder:
+    """Checks a value and finds its end, but builds neither numbers nor objects."""
+    return json.JSONDecoder(
+        parse_int=len, parse_float=len, object_pairs_hook=len, parse_constant=_refuse
+    )
 
 
 class _Value(NamedTuple):
@@ -81,7 +84,7 @@ class _Value(NamedTuple):
 
     @classmethod
     def root_of(cls, body: str) -> "_Value | None":
-        decoder, document = json.JSONDecoder(**_SKIMMER), body.strip(_SPACE)
+        decoder, document = _skimmer(), body.strip(_SPACE)
         try:
             decoder.decode(document)
         except (ValueError, RecursionError):

@@ -62,7 +62,7 @@ def format_money(amount: Column | str) -> Column:
 
 
 def _integer_part(numeral: Column, must_be_whole: bool = False) -> Column:
-    """A numeral's sign and digits before the point, found without rounding; null beyond 19 digits."""
+    """A numeral's sign and digits before the point, never rounded; null beyond 19 digits."""
     digits = "trim(LEADING '0' FROM regexp_replace(numeral, '[eE].*|[^0-9]', ''))"
     exponent = "coalesce(try_cast(regexp_extract(numeral, '[eE](.*)') AS double), 0)"
     point = f"length(digits) + {exponent} - length(regexp_extract(numeral, '[.]([0-9]*)'))"

@@ -30,14 +30,17 @@ def harmonize_loss_reasons(
 ) -> Estimates:
     """Give every loss reason a theme, and compare each tenant's themes with everybody's.
 
-    One row per reason that is listed or that a lost current lead uses; 0 stands for an unfilled one.
-    `confidence` is the winning theme's share of the votes. `tenant_share` is the theme's share of the
-    tenant's lost leads, `overall_share` its share of all tenants' lost leads, and `theme_tenant_cnt`
-    the number of tenants with a reason in it. Held-out labels are used only to measure the quality.
+    One row per reason that is listed or that a lost current lead uses; 0 stands for an unfilled
+    one. `confidence` is the winning theme's share of the votes. `tenant_share` is the theme's share
+    of the tenant's lost leads, `overall_share` its share of all tenants' lost leads, and
+    `theme_tenant_cnt` the number of tenants with a reason in it. Held-out labels are used only to
+    measure the quality.
     """
-    labelled = labels.withColumn("wording", _wording("wording")).where("theme != '' AND wording != ''")
+    labelled = labels.select(_wording("wording").alias("wording"), "theme", "is_holdout")
+    labelled = labelled.where("theme != '' AND wording != ''")
     votes = materialize(_learn(labelled.where("NOT is_holdout")))
-    tested = _with_theme(labelled.where("is_holdout").selectExpr("wording", "theme AS label"), votes, min_confidence)
+    held_out = labelled.where("is_holdout").withColumnRenamed("theme", "label")
+    tested = _with_theme(held_out, votes, min_confidence)
     quality = tested.selectExpr(
         "count(*) AS test_cnt",
         f"avg(int(theme != '{UNASSIGNED}')) AS assigned_share",
@@ -92,14 +95,15 @@ def _with_runs(wordings: DataFrame) -> DataFrame:
 
 
 def _learn(labelled: DataFrame) -> DataFrame:
-    """Each run's `votes`. They fall with the square of its share in a theme, all themes equally large."""
+    """Each run's `votes`: the squares of its shares in the themes, were those equally large."""
     examples = labelled.select("wording", "theme").distinct()
     sized = look_up(examples, examples.groupBy("theme").count(), ["theme"])
     sightings = _with_runs(sized).groupBy("run", "theme").agg(
         F.count("*").alias("seen"), F.sum(1 / F.col("count")).alias("rate")
     )
     seen, rate = (F.sum(name).over(Window.partitionBy("run")) for name in ("seen", "rate"))
-    weighted = sightings.withColumn("vote", (F.col("rate") / rate) ** 2 * seen / (seen + _RUN_DOUBT))
+    trust = seen / (seen + _RUN_DOUBT)
+    weighted = sightings.withColumn("vote", trust * (F.col("rate") / rate) ** 2)
     return weighted.groupBy("run").agg(F.collect_list(F.struct("theme", "vote")).alias("votes"))
 
 

@@ -46,7 +46,7 @@ def exported_documents(export: DataFrame) -> DataFrame:
 def check_json_tenants(files: DataFrame, context: DataFrame) -> DataFrame:
     """Per file, how many records it has, how many of them name another tenant, and a verdict."""
     findings = delivery_findings(stamp_records(staged_documents(files, context)))
-    return findings.selectExpr("bigint(delivery) AS file_id", "record_cnt", "foreign_cnt", "verdict")
+    return findings.selectExpr("bigint(delivery) AS file_id", "* EXCEPT (delivery)")
 
 
 def stamp_records(documents: DataFrame) -> DataFrame:
@@ -75,14 +75,15 @@ def stamp_records(documents: DataFrame) -> DataFrame:
 
 
 def delivery_findings(records: DataFrame) -> DataFrame:
-    """Per `delivery`: `record_cnt` and `foreign_cnt`, null if it could not be read, and `verdict`."""
+    """Per `delivery`: `record_cnt` and `foreign_cnt`, null if it was not read, and `verdict`."""
     counted = records.groupBy("delivery").agg(
         F.count("ordinal").alias("record_cnt"),
         F.expr("count_if(problem = 'mixed_tenant') AS foreign_cnt"),
         F.expr("coalesce(min(problem), 'ok') AS verdict"),
     )
     was_read = F.col("verdict").isin("ok", "mixed_tenant")
-    return counted.withColumns({n: F.when(was_read, F.col(n)) for n in ("record_cnt", "foreign_cnt")})
+    counts = {name: F.when(was_read, F.col(name)) for name in ("record_cnt", "foreign_cnt")}
+    return counted.withColumns(counts)
 
 
 def accepted_records(records: DataFrame) -> DataFrame:

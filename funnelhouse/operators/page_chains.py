@@ -15,7 +15,7 @@ def page_chain_audit(pages: DataFrame) -> DataFrame:
 
 
 def page_numbers(pages: DataFrame) -> DataFrame:
-    """A row for each page number of each extract. Its `page_id` is the last unbroken copy, if any."""
+    """Each page number of each extract, with the `page_id` of its last unbroken copy, if any."""
     return (
         outline_pages(spread(pages, "page_id"))
         .withColumn("usable_id", F.expr("if(is_broken, NULL, page_id)"))

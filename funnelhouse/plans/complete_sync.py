@@ -1,4 +1,4 @@
-"""A lead sync that refuses incomplete extracts, so that no cursor passes leads that never landed."""
+"""A lead sync that refuses incomplete extracts, so that no cursor passes a missing lead."""
 
 from dataclasses import replace
 from typing import NamedTuple
@@ -33,8 +33,8 @@ def sync_complete_extracts(
 ) -> CompleteSync:
     """Check every page chain, then sync the tenants whose extracts are all complete.
 
-    Of a page that landed twice only the last unbroken copy is loaded. Any other tenant loads nothing,
-    records an error and keeps its cursor.
+    Of a page that landed twice only the last unbroken copy is loaded. Any other tenant loads
+    nothing, records an error and keeps its cursor.
     """
     tenants = select_tenant(context, options.slug)
     own_pages = look_up(pages, loadable_tenants(tenants), ["client_id"], "left_semi")
@@ -45,7 +45,8 @@ def sync_complete_extracts(
     )
     state = warehouse.sync_state
     bounds = sync_bounds(tenants, state.read(), options.overlap_minutes, options.full_refresh)
-    audited = materialize(bounds.select("client_id", "mode").join(counts, "client_id", "left").fillna(0))
+    modes = bounds.select("client_id", "mode")
+    audited = materialize(modes.join(counts, "client_id", "left").fillna(0))
 
     refused = audited.where("incomplete_cnt > 0").selectExpr(
         "*",

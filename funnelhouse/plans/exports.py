@@ -61,7 +61,7 @@ def export_lead_pages(
 
 
 def export_stamped_json(documents: DataFrame, folder: str) -> DataFrame:
-    """Write the stamped records of the deliveries that pass, and return every delivery's verdict."""
+    """Write the stamped records of the deliveries that pass, and return every verdict."""
     records = materialize(stamp_records(documents))
     write_json_export(accepted_records(records), folder)
     return delivery_findings(records)

@@ -37,13 +37,16 @@ def load_via_files(
     spark = table.spark
     exported, stamped, flat = (f"{folder}/{step}" for step in ("exported", "stamped", "flat"))
 
+    def documents_in(export: str) -> DataFrame:
+        return exported_documents(read_json_export(spark, export))
+
     landed = look_up(pages, loadable_tenants(context), ["client_id"], "left_semi")
     broken = export_lead_pages(landed, context, exported, unbroken_tenants_only=True)
 
-    documents = exported_documents(read_json_export(spark, exported))
-    stamping = export_stamped_json(documents.unionByName(staged_documents(staged, context)), stamped)
+    unstamped = documents_in(exported).unionByName(staged_documents(staged, context))
+    stamping = export_stamped_json(unstamped, stamped)
 
-    flattening = export_flattened_json(exported_documents(read_json_export(spark, stamped)), flat, rules)
+    flattening = export_flattened_json(documents_in(stamped), flat, rules)
 
     about = {"kind": LEADS_CSV.name, "slug": None, "staged_at": loaded_at}
     lines = read_csv_location(spark, flat, LEADS_CSV.columns, **about)

@@ -31,7 +31,8 @@ def export_lead_pages(spark: SparkSession, folder: str) -> DataFrame:
     broken = exports.export_lead_pages(tables["lead_pages"], read_context(tables), target)
     keep_findings(broken, "page-export")
     lead = F.from_json("record", ddl(NESTED_LEAD), {"mode": "FAILFAST"})
-    return read_json_export(spark, target).select("*", F.inline(F.array(lead))).selectExpr(
+    leads = read_json_export(spark, target).select("*", F.inline(F.array(lead)))
+    return leads.selectExpr(
         "origin AS page_id",
         "ordinal",
         "client_id",
@@ -45,8 +46,10 @@ def stamp_staged_json(spark: SparkSession, folder: str) -> DataFrame:
     """The records of the staged JSON files that mix no tenants, as read back after stamping."""
     target = scratch_folder(spark, "stamped")
     keep_findings(exports.export_stamped_json(_documents(spark, folder), target), "stamping")
-    members = F.parse_json(quote_numbers(F.col("record"), ["id", "name"])).cast("map<string,string>")
-    return read_json_export(spark, target).withColumn("members", members).selectExpr(
+    as_written = quote_numbers(F.col("record"), ["id", "name"])
+    members = F.parse_json(as_written).cast("map<string,string>")
+    records = read_json_export(spark, target).withColumn("members", members)
+    return records.selectExpr(
         "origin AS file_id",
         "ordinal",
         "bigint(members.client_id) AS client_id",

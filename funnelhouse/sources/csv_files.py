@@ -2,7 +2,7 @@
 
 Files that are handed in for loading are read as *lines*, wherever they come from. A line has:
 
-- the `FILE_COLUMNS`, in which the target tenant is a `typed_slug` or, for an export, its `owner_id`;
+- the `FILE_COLUMNS`, in which the target tenant is a `typed_slug` or an export's `owner_id`;
 - `row_no`, which is 0 for the header; every file has that line, even an empty one;
 - `header`, the column names, on line 0 only;
 - the wanted columns as text, '' on line 0 and where a cell is empty or absent.
@@ -78,9 +78,9 @@ def read_csv_location(
 ) -> DataFrame:
     """The lines of a file of any size, or of all under a folder, each read by its own header.
 
-    A file is tokenised once, and its lines are stored, so later steps spread over many tasks. Without
-    a `slug` the location must be an export, whose folders name the tenants. With `as_one` the files
-    are parts of one delivery, to be judged together.
+    A file is tokenised once, and its lines are stored, so later steps spread over many tasks.
+    Without a `slug` the location must be an export, whose folders name the tenants. With `as_one`
+    the files are parts of one delivery, to be judged together.
     """
     lines, files = _tokenised(spark, location, _USUAL_WIDTH)
     placed = files.select("path", "header_line", _places(columns).alias("places"))
@@ -121,11 +121,8 @@ def _tokenised(spark: SparkSession, location: str, width: int) -> tuple[DataFram
     reader = spark.read.schema(ddl({f"cell_{place}": "string" for place in range(width)}))
     options = _READING | {"header": False, "recursiveFileLookup": True}
     scan = reader.options(**options).csv(location)
-    lines = materialize(
-        scan.selectExpr(
-            "_metadata.file_path AS path", "monotonically_increasing_id() AS line", "array(*) AS cells"
-        )
-    )
+    place = "_metadata.file_path AS path", "monotonically_increasing_id() AS line"
+    lines = materialize(scan.selectExpr(*place, "array(*) AS cells"))
     first_lines = lines.groupBy("path").agg(F.min("line").alias("line"))
     headers = look_up(lines, first_lines, ["path", "line"], "left_semi")
     headers = headers.selectExpr("path", "line AS header_line", "cells AS header")

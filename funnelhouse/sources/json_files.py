@@ -5,7 +5,8 @@ line is a complete document that holds one record, and can go wherever a staged
 
     {"origin": 7, "ordinal": 1, "client_id": 2, "client_slug": "shop", "records": [{...}]}
 
-`origin` is the id of the page or staged file that the record came from, and `ordinal` its place there.
+`origin` is the id of the page or staged file that the record came from, and `ordinal` its place
+there.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +33,7 @@ def read_json_files(spark: SparkSession, location: str) -> DataFrame:
 
 
 def profile_json(files: DataFrame, *kept: str) -> DataFrame:
-    """What each document looks like: its root, how many records it has, and the first one's keys."""
+    """The shape of each document: its root, how many records it has, and the first one's keys."""
     profile = F.inline(F.array(document_profile(F.col("body"))))
     return spread(files, "file_id").select("file_id", *kept, profile)
 
@@ -50,7 +51,8 @@ def write_json_export(records: DataFrame, folder: str) -> None:
 def read_json_export(spark: SparkSession, folder: str) -> DataFrame:
     """What `write_json_export` wrote, from its folder or from that of one tenant."""
     lines = spark.read.text(folder).withColumn("cut", F.instr("value", _RECORD_START))
-    envelope = F.from_json(F.expr("left(value, cut - 1) || '}'"), _ENVELOPE_TYPE, {"mode": "FAILFAST"})
+    head = F.expr("left(value, cut - 1) || '}'")
+    envelope = F.from_json(head, _ENVELOPE_TYPE, {"mode": "FAILFAST"})
     first = F.col("cut") + len(_RECORD_START)
     record = F.substr("value", first, F.length("value") + 1 - len(_RECORD_END) - first)
     return lines.select(F.inline(F.array(envelope)), record.alias("record"))

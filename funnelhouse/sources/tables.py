@@ -136,9 +136,10 @@ class KeyedTable:
     """A table with one row per key, changed by upserts.
 
     An upsert writes only the changed rows, as a numbered revision, and readers take each key's
-    newest row among the finished revisions. So its cost does not depend on the table's size, nothing
-    is overwritten, and writing a revision again after a crash does no harm. Every `full_copy_every`
-    revisions the whole table is saved, and readers start from the latest full copy.
+    newest row among the finished revisions. So its cost does not depend on the table's size,
+    nothing is overwritten, and writing a revision again after a crash does no harm. Every
+    `full_copy_every` revisions the whole table is saved, and readers start from the latest full
+    copy.
     """
 
     spark: SparkSession

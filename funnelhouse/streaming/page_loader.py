@@ -27,8 +27,8 @@ class PageLoader(StreamJob):
 
     A page that is broken or holds another tenant's lead is set aside whole; its tenant's other
     pages still load. The registry is read anew for each batch. Facts are stamped with `loaded_at`,
-    or with the time of their batch. If the pages are files, name their folder as `landing`: a stream
-    does not deliver files of no bytes, so each batch looks for new ones there.
+    or with the time of their batch. If the pages are files, name their folder as `landing`: a
+    stream does not deliver files of no bytes, so each batch looks for new ones there.
     """
 
     name = "refused_pages"
@@ -68,7 +68,8 @@ class PageLoader(StreamJob):
     def _load(self, pages: DataFrame, batch_id: int) -> None:
         """The batch's folder of refused pages is begun first and finished last.
 
-        If it is found begun, an earlier attempt broke off, and the leads that it stored are left out.
+        If it is found begun, an earlier attempt broke off, and the leads that it stored are left
+        out.
         """
         receipt = f"{self._refused}/batch={batch_id}"
         if is_committed(self.spark, receipt):

@@ -228,7 +228,8 @@ def _json(draw, document, damage_share):
 
 
 def _landed_lead(draw, stamps):
-    junk = ["12", " 12 ", "1e2", "n/a", "", 12.5, True, [], {"a": 1}, 10**42, 12.0, *EXTREME_NUMERALS]
+    junk = ["12", " 12 ", "1e2", "n/a", "", 12.5, True, [], {"a": 1}, 10**42, 12.0]
+    junk += EXTREME_NUMERALS
     lead = _raw_lead(draw)
     for name in draw.sample(sorted(lead), 2):
         lead[name] = _mostly(draw, lead[name], junk, 0.5)

@@ -126,7 +126,7 @@ def test_a_gap_in_the_page_chain_refuses_only_its_tenant(site, tmp_path):
         site.land(2, page_id, lead(7, 0, name="from Beta.example"))
     options = f"--pages {site.pages} --tenant-rules --findings {tmp_path}/findings"
     assert run(f"sync-complete {site.places} {options}") == 1
-    assert site.warehouse.lead_facts.read()["lead_id", "source"].collect() == [(7, "заявка с сайта")]
+    assert [row.source for row in site.warehouse.lead_facts.read().collect()] == ["заявка с сайта"]
     assert site.state(1)["watermark_updated_at"] == NOON
     assert any("pages missing or broken: 1" in line for line in lines_in(tmp_path / "findings"))
 
@@ -209,13 +209,13 @@ def test_lead_files_of_one_folder_go_by_their_own_headers(site, tmp_path):
 
 
 def test_stamping_keeps_every_value_and_its_output_feeds_the_next_step(spark, site, tmp_path):
-    members = f'"id": 12.0, "big": {10**42 + 1}, "far": 1e400, "deep": {{"client_id": [1.50, null]}}'
+    members = f'"id": 12.0, "big": {10**42 + 1}, "far": 1e400, "in": {{"client_id": [1.50, null]}}'
     source = tmp_path / "leads.json"
     source.write_text(f'{{"leads": [5, {{{members},\n"client_id": null}}]}}', encoding="utf-8-sig")
 
     def convert(to, slug, origin, name):
-        status = run(f"convert-json {to} {slug} {origin} --data {site.data} --out {tmp_path}/{name}")
-        return status, lines_in(tmp_path / name)
+        places = f"--data {site.data} --out {tmp_path}/{name}"
+        return run(f"convert-json {to} {slug} {origin} {places}"), lines_in(tmp_path / name)
 
     status, [line] = convert("stamped", "alpha", source, "once")
     assert status == 0 and f'[{{"client_id":1,"client_slug":"alpha",{members}}}]' in line

@@ -255,7 +255,7 @@ def test_any_word_of_a_name_can_give_its_source_away(spark):
 
 
 def test_themes_of_wordings_that_were_never_seen(spark, sample):
-    themes = {"Нельзя оплатить карточкой": "payment_terms", "xyzzy": "unassigned", "": "unspecified"}
+    themes = {"Нельзя оплатить карточкой": "payment_terms", "xyz": "unassigned", "": "unspecified"}
     reasons = [
         {"client_id": n, "loss_reason_id": 1, "loss_reason_name": name}
         for n, name in enumerate(themes)

@@ -121,7 +121,8 @@ def test_loading_via_files_equals_a_full_sync_and_the_staged_records(spark, snap
 def test_size_never_decides_a_verdict(spark, awkward):
     record = "'{\"id\":1,\"name\":\"' || repeat('x', 7500) || '\"},'"
     body = f"'[' || repeat({record}, int(id)) || '{{}}]' AS body"
-    file = spark.range(20_000, 20_001).selectExpr("id AS file_id", "'studio_1' AS client_slug", body)
+    about = "id AS file_id", "'studio_1' AS client_slug"
+    file = spark.range(20_000, 20_001).selectExpr(*about, body)
     checked = check_json_tenants(file, read_context(Snapshot(spark, awkward)))
     assert checked.collect() == [(20_000, 20_001, 0, "ok")]
 
