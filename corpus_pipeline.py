@@ -1,8 +1,8 @@
 """From raw documents to a training mix, in five stages.
 
-Each stage takes `(spark, docs, sf_dir)`: the documents that the stage before it kept, and the folder
-of the other tables. It returns the `DOCUMENT_COLUMNS` and drops any others. An empty table passes
-through as an empty table, and texts of any length are read whole.
+Each stage takes `(spark, docs, sf_dir)`: the documents that the stage before it kept, and the
+folder of the other tables. It returns the `DOCUMENT_COLUMNS` and drops any others. An empty table
+passes through as an empty table, and texts of any length are read whole.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +42,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by labels and count `n_chars` anew. Every row stays; null stays null."""
+    """Replace personal data by labels and count `n_chars` anew. All rows stay, nulls too."""
     redacted = redact_personal_data(docs.select(*DOCUMENT_COLUMNS))
     return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
 

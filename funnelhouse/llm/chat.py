@@ -51,6 +51,10 @@ class ChatFormat:
         if any(len(control) < 2 or "\\" in control for control in self.controls.values()):
             raise ValueError("a control string needs two characters or more, and no backslash")
 
+    def compile(self) -> Template:
+        """The template, with the controls and options folded in."""
+        return compile_template(self.template, {**self.options, **self.controls})
+
     def escape(self, text: str) -> str:
         r"""Double backslashes, and break up control strings in any case: `</s>` becomes `<\/s>`."""
         return self._escaped.sub(r"\g<0>\\", text)
@@ -125,9 +129,10 @@ def format_conversations(
     order, so no conversation is too long. The spans are code points of the part, end exclusive.
 
     Turns go by `turn`, null last, then by role and text; repeated rows are repeated turns. A null
-    role or text is empty, rows without `conv_id` form one conversation, and other columns are ignored.
+    role or text is empty, rows without `conv_id` form one conversation, and other columns are
+    ignored.
     """
-    template = compile_template(chat_format.template, {**chat_format.options, **chat_format.controls})
+    render = partial(_render, template=chat_format.compile(), chat_format=chat_format)
     rows = turns.select(
         F.col("conv_id").cast("bigint"),
         F.isnull("turn").alias("is_unplaced"),
@@ -137,10 +142,10 @@ def format_conversations(
     )
     ordered = OrderedGroups.of(rows, ["conv_id"], ["is_unplaced", "turn", "role", "content"])
     placed = ordered.annotate(place=position(), length=group_sum(F.lit(1))).rows()
-    parts = placed.groupBy("conv_id", F.expr(f"(place - 1) DIV {part_turns} AS part"), "length").agg(
+    part = F.expr(f"(place - 1) DIV {part_turns} AS part")
+    parts = placed.groupBy("conv_id", part, "length").agg(
         F.sort_array(F.collect_list(F.struct("place", "role", "content"))).alias("messages")
     )
-    render = partial(_render, template=template, chat_format=chat_format)
     return parts.mapInArrow(
         lambda batches: _to_batches(map(render, _to_rows(batches)), _PART), from_arrow_schema(_PART)
     )

@@ -1,9 +1,9 @@
 """Find documents that hold a passage of a benchmark, word for word or lightly edited.
 
-Items are cut into overlapping windows. By the q-gram lemma, a window of m characters that occurs with
-at most k edits leaves m + 1 - q(k + 1) of its q-grams intact, all within k + 1 neighbouring diagonals
-(Rasmussen, Stoye and Myers, 2006). Shared q-grams are counted in the band that starts at each
-diagonal, and only bands that reach the bound are aligned. The filter loses no match.
+Items are cut into overlapping windows. By the q-gram lemma, a window of m characters that occurs
+with at most k edits leaves m + 1 - q(k + 1) of its q-grams intact, all within k + 1 neighbouring
+diagonals (Rasmussen, Stoye and Myers, 2006). Shared q-grams are counted in the band that starts at
+each diagonal, and only bands that reach the bound are aligned. The filter loses no match.
 """
 
 from collections.abc import Iterator
@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 
 from funnelhouse.distributed.folders import materialize
 from funnelhouse.distributed.shuffles import look_up
+from funnelhouse.llm.rows import whole_row
 from funnelhouse.llm.texts import annotate, ranges, spaced_words, starts_of, whole_text
 
 _PUNCTUATION = bytes(code for code in range(128) if not chr(code).isalnum())
 _LEAK = pa.struct({"item_id": pa.int64(), "item_offset": pa.int64(), "edits": pa.int32()})
+_FIELDS = pa.schema({"leaks": pa.list_(_LEAK)})
 # A hit is one integer: its window above this many bits, and its diagonal, shifted up, below them.
 _DIAGONAL_BITS = 34
 _HITS_AT_ONCE = 2**21
@@ -54,11 +56,11 @@ class Matching:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Add `leaks` to every row: a sorted `(item_id, item_offset, edits)` for each window it holds.
 
-    `item_offset` is the window's place in the normalised item, and `edits` the fewest that any of its
-    occurrences needs. Texts are searched whole; null and empty ones hold nothing. Null and short
-    items are passed over, repeated items count once, and a null `item_id` is reported as null. A
-    column named `leaks` is replaced; others stay. Texts are not shuffled while the benchmark fits
-    into one block.
+    `item_offset` is the window's place in the normalised item, and `edits` the fewest that any of
+    its occurrences needs. Texts are searched whole; null and empty ones hold nothing. Null and
+    short items are passed over, repeated items count once, and a null `item_id` is reported as
+    null. A column named `leaks` is replaced; others stay. Texts are not shuffled while the
+    benchmark fits into one block.
     """
     found = _with_leaks(docs.drop("leaks"), benchmark, matching)
     return found.select("row.*", F.array_sort("leaks").alias("leaks"))
@@ -72,19 +74,19 @@ def drop_contaminated(
 
 
 def _with_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    rows = docs.select("text", F.struct("*").alias("row"))
+    """The first block is searched in place; what any others find is joined to it."""
+    rows = docs.select("text", F.sha2(whole_text(), 256).alias("digest"), whole_row())
     passes = (
-        annotate(rows, _Index(block, matching).search, pa.schema({"leaks": pa.list_(_LEAK)}), _CHUNK_BYTES)
-        .withColumn("digest", F.sha2(whole_text(), 256))
+        annotate(rows, _Index(block, matching).search, _FIELDS, _CHUNK_BYTES)
         for block in _window_blocks(benchmark, matching)
     )
     first = next(passes)
     others = [materialize(one.select("digest", F.explode("leaks").alias("leak"))) for one in passes]
     if not others:
         return first
-    more = reduce(DataFrame.union, others).groupBy("digest").agg(F.collect_set("leak").alias("more"))
-    together = F.array_union("leaks", F.coalesce("more", F.array()))
-    return look_up(first, more, ["digest"]).withColumn("leaks", together)
+    by_text = reduce(DataFrame.union, others).groupBy("digest")
+    joined = look_up(first, by_text.agg(F.collect_set("leak").alias("more")), ["digest"])
+    return joined.withColumn("leaks", F.array_union("leaks", F.coalesce("more", F.array())))
 
 
 def _normalised(texts: pa.Array) -> list[str]:
@@ -148,12 +150,10 @@ class _Index:
             matches = np.column_stack([rows, windows, edits])[edits <= self.budgets[windows]]
             for row, window, count in matches.tolist():
                 least[row][window] = min(count, least[row].get(window, count))
-        return [
-            [
-                [(*place, count) for window, count in found.items() for place in self.places[window]]
-                for found in least
-            ]
-        ]
+        return [list(map(self._as_leaks, least))]
+
+    def _as_leaks(self, edits: dict[int, int]) -> list[tuple]:
+        return [(*place, count) for window, count in edits.items() for place in self.places[window]]
 
     def _hash_grams(self, chars: np.ndarray) -> np.ndarray:
         hashes = np.zeros(max(0, len(chars) - self.q + 1), np.uint32)

@@ -83,7 +83,8 @@ def train_kneser_ney(docs: DataFrame, order: int = 5, max_grams: int = 1_000_000
         raise ValueError("the order must be between 1 and 7")
     counts = materialize(_adjusted_counts(docs, order))
     # At most 7 orders, 5 counts and 256 grades.
-    census = counts.groupBy("order", F.expr("least(adjusted, 5) AS adjusted"), "grade").count().collect()
+    kinds = counts.groupBy("order", F.expr("least(adjusted, 5) AS adjusted"), "grade")
+    census = kinds.count().collect()
     discounts = F.array(*(F.lit(_discounts(census, length)) for length in range(1, order + 1)))
     discount = discounts[F.col("order") - 1][F.expr("int(least(adjusted, 3)) - 1")]
     # A context has 256 continuations at most.
@@ -96,8 +97,7 @@ def train_kneser_ney(docs: DataFrame, order: int = 5, max_grams: int = 1_000_000
     )
     model = None
     for length in range(1, order + 1):
-        own = stored.filter(pc.field("order") == length).sort_by("gram")
-        model = _extend(model, length, own["gram"].to_numpy().view(np.uint64), own["share"].to_numpy())
+        model = _extend(model, length, stored.filter(pc.field("order") == length).sort_by("gram"))
     return model
 
 
@@ -152,7 +152,8 @@ def _backed_off(lower: KneserNey | None, grams: np.ndarray) -> np.ndarray | floa
     return lower.probability(grams) if lower else 1 / 256
 
 
-def _extend(lower: KneserNey | None, order: int, grams: np.ndarray, shares: np.ndarray) -> KneserNey:
+def _extend(lower: KneserNey | None, order: int, stored: pa.Table) -> KneserNey:
+    grams, shares = stored["gram"].to_numpy().view(np.uint64), stored["share"].to_numpy()
     contexts, context_of = np.unique(grams >> 8, return_inverse=True)
     backoffs = 1.0 - np.bincount(context_of, shares)
     probabilities = shares + backoffs[context_of] * _backed_off(lower, grams)

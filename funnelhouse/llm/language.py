@@ -1,8 +1,8 @@
 """Language identification by cross-parsing (Ziv and Merhav, 1993).
 
-A text is cut greedily into the longest phrases that occur in a language's sample, which the sample's
-suffix automaton finds in one step per byte. The number of phrases, scaled by the bits it takes to
-point at one, estimates the cross entropy; the language that needs the fewest wins.
+A text is cut greedily into the longest phrases that occur in a language's sample, which the
+sample's suffix automaton finds in one step per byte. The number of phrases, scaled by the bits it
+takes to point at one, estimates the cross entropy; the language that needs the fewest wins.
 """
 
 from dataclasses import dataclass
@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelhouse.llm.rows import whole_row
 from funnelhouse.llm.texts import annotate, end_to_end, in_rows, spaced_words, starts_of, whole_text
 
 UNDETERMINED = "und"
@@ -125,9 +126,9 @@ def identify_languages(docs: DataFrame, languages: dict[str, SuffixAutomaton]) -
     """Add `lang_pred` and `score` to every row, from its whole text alone.
 
     The score, from 0 to 1, is the winner's odds among the languages times the share of bytes that
-    continue one of its phrases, so it is low for ambiguous texts and for unknown scripts. A tie goes
-    to the first language by name. A text that is null or has no letter is `und` with score 0, as is
-    every text if no language was learned. Columns with either name are replaced; others stay.
+    continue one of its phrases, so it is low for ambiguous texts and for unknown scripts. A tie
+    goes to the first language by name. A text that is null or has no letter is `und` with score 0,
+    as is every text if no language was learned. Columns with either name are replaced; others stay.
     """
     return annotate(docs, partial(_identify, languages=dict(sorted(languages.items()))), _FIELDS)
 
@@ -136,7 +137,7 @@ def keep_identified(
     docs: DataFrame, languages: dict[str, SuffixAutomaton], min_score: float = MIN_SCORE
 ) -> DataFrame:
     """The rows whose language is recognised, with `lang` set to it."""
-    packed = identify_languages(docs.select("text", F.struct("*").alias("row")), languages)
+    packed = identify_languages(docs.select("text", whole_row()), languages)
     kept = packed.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
     relabelled = F.col("row").withField("lang", F.col("lang_pred"))
     return kept.select(relabelled.alias("row")).select("row.*")

@@ -15,6 +15,7 @@ class LicenseTemplate(NamedTuple):
 TERMS = ("reserved", "permissive", "copyleft", "restricted")
 
 _VERBS = ("licensed", "released", "distributed")
+_CC = "a Creative Commons Attribution"
 # SPDX identifier: the kind of license, and the names that notices call it by.
 _NAMES = {
     "MIT": ("permissive", "the MIT License"),
@@ -23,18 +24,18 @@ _NAMES = {
     "BSD-3-Clause": ("permissive", "the BSD 3-Clause License"),
     "ISC": ("permissive", "the ISC License"),
     "CC0-1.0": ("permissive", "CC0 1.0"),
-    "CC-BY-4.0": ("permissive", "CC BY 4.0", "a Creative Commons Attribution 4.0"),
-    "CC-BY-SA-4.0": ("copyleft", "CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0"),
+    "CC-BY-4.0": ("permissive", "CC BY 4.0", f"{_CC} 4.0"),
+    "CC-BY-SA-4.0": ("copyleft", "CC BY-SA 4.0", f"{_CC}-ShareAlike 4.0"),
     "MPL-2.0": ("copyleft", "the Mozilla Public License 2.0"),
     "LGPL-2.1": ("copyleft", "the GNU Lesser General Public License, version 2.1"),
     "LGPL-3.0": ("copyleft", "the GNU Lesser General Public License, version 3"),
     "GPL-2.0": ("copyleft", "the GNU General Public License, version 2"),
     "GPL-3.0": ("copyleft", "the GNU General Public License, version 3"),
     "AGPL-3.0": ("copyleft", "the GNU Affero General Public License, version 3"),
-    "CC-BY-NC-4.0": ("restricted", "CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0"),
-    "CC-BY-ND-4.0": ("restricted", "CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0"),
-    "CC-BY-NC-SA-4.0": ("restricted", "CC BY-NC-SA 4.0"),
-    "CC-BY-NC-ND-4.0": ("restricted", "CC BY-NC-ND 4.0"),
+    "CC-BY-NC-4.0": ("restricted", "CC BY-NC 4.0", f"{_CC}-NonCommercial 4.0"),
+    "CC-BY-ND-4.0": ("restricted", "CC BY-ND 4.0", f"{_CC}-NoDerivatives 4.0"),
+    "CC-BY-NC-SA-4.0": ("restricted", "CC BY-NC-SA 4.0", f"{_CC}-NonCommercial-ShareAlike 4.0"),
+    "CC-BY-NC-ND-4.0": ("restricted", "CC BY-NC-ND 4.0", f"{_CC}-NonCommercial-NoDerivatives 4.0"),
 }
 
 _GNU_HEADER = """

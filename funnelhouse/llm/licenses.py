@@ -1,9 +1,10 @@
 """Find license wordings anywhere in a document, with built-in Spark functions only.
 
-Texts and templates are sets of three-word shingles. Templates are grouped by size, and for each size
-the text is cut into windows that overlap by half, so that any occurrence lies wholly in one. MinHash
-bands of a window retrieve templates, and the exact share of the template's shingles in the window
-decides. The number of bands follows from the least Jaccard similarity that a true match can have.
+Texts and templates are sets of three-word shingles. Templates are grouped by size, and for each
+size the text is cut into windows that overlap by half, so that any occurrence lies wholly in one.
+MinHash bands of a window retrieve templates, and the exact share of the template's shingles in the
+window decides. The number of bands follows from the least Jaccard similarity that a true match can
+have.
 
 A window holds only shingles that occur in some template. That leaves containment as it is, can only
 raise the similarity, and leaves nearly all windows of ordinary prose empty, so no text is shuffled.
@@ -63,7 +64,8 @@ def scan_licenses(
     templates too, match nothing. Rows with the same id, or without one, are scanned separately and
     reported together. Other columns are ignored.
     """
-    if len(templates) > MAX_TEMPLATES or sum(len(one.text) for one in templates) > MAX_TEMPLATE_CHARS:
+    template_chars = sum(len(template.text) for template in templates)
+    if len(templates) > MAX_TEMPLATES or template_chars > MAX_TEMPLATE_CHARS:
         raise ValueError("too many templates for one scan")
     known = materialize(_template_table(docs.sparkSession, templates))
     scales = _scales(known, retrieval)
@@ -152,8 +154,8 @@ def _banded(sets: DataFrame, scales: Column, rows_per_band: int) -> DataFrame:
         F.expr(f"array_min(transform(shingles, shingle -> xxhash64(shingle, band, {row})))")
         for row in range(rows_per_band)
     )
-    bands = F.sequence(F.lit(1), scales[F.col("stride")]["bands"])
-    return sets.withColumn("band", F.explode(bands)).withColumn("key", F.xxhash64("stride", *minima))
+    band = F.explode(F.sequence(F.lit(1), scales[F.col("stride")]["bands"]))
+    return sets.withColumn("band", band).withColumn("key", F.xxhash64("stride", *minima))
 
 
 def _verified(
@@ -167,7 +169,8 @@ def _verified(
         retrieved.select(*_CONTENT, "template")
         .distinct()
         .join(F.broadcast(wanted), "template")
-        .selectExpr("*", "array_intersect(wanted, shingles) AS found", "size(wanted) AS template_size")
+        .withColumn("found", F.array_intersect("wanted", "shingles"))
+        .withColumn("template_size", F.size("wanted"))
         .where(F.size("found") / F.col("template_size") >= retrieval.min_containment)
         .groupBy(*_CONTENT)
         .agg(F.expr("collect_list(struct(license, terms, found, template_size)) AS templates"))

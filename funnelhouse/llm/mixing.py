@@ -2,9 +2,10 @@
 
 Every document of a source is due the same number of copies. It gets the whole copies, and one more
 with the remaining fraction as its chance. The cube method (Deville and Tillé, 2004) then settles
-these chances by a fair random walk that changes neither the source's expected words nor its expected
-documents. The walk runs in bounded blocks; each leaves at most two documents open, which are pooled
-and walked again (Chauvet, 2009). The last two of a source are rounded to land nearest its target.
+these chances by a fair random walk that changes neither the source's expected words nor its
+expected documents. The walk runs in bounded blocks; each leaves at most two documents open, which
+are pooled and walked again (Chauvet, 2009). The last two of a source are rounded to land nearest
+its target.
 """
 
 from collections.abc import Mapping, Sequence
@@ -95,22 +96,26 @@ def _sample(docs: DataFrame, mix: Mix) -> DataFrame:
 
 def _targets(units: DataFrame, mix: Mix) -> DataFrame:
     """Raise the words per unit of weight until the budget is spent or every source is exhausted."""
-    sizes = units.groupBy("stratum").agg(F.expr("sum(size) AS source_size"), F.expr("count(*) AS pool"))
-    sizes = materialize(sizes.selectExpr("*", "0 AS corpus", "stratum.source IS NULL AS is_unnamed"))
-    ranked = OrderedGroups.of(sizes, ["corpus"], ["is_unnamed", "stratum"]).annotate(place=position())
-    sources = materialize(ranked.rows().withColumn("weight", _weight(mix.weights)))
-
-    cap = F.col("source_size") * mix.max_repeats
+    sources = materialize(_weighted_sources(units, mix))
+    weight, cap = F.col("weight"), F.col("source_size") * mix.max_repeats
     level = 0.0
     while True:
-        is_capped = F.col("weight") * level > cap
+        is_capped = weight * level > cap
         unspent = F.sum("source_size") * mix.budget - F.sum(F.when(is_capped, cap).otherwise(0))
-        [higher] = sources.agg(F.try_divide(unspent, F.sum(F.when(~is_capped, F.col("weight"))))).first()
+        [higher] = sources.agg(F.try_divide(unspent, F.sum(F.when(~is_capped, weight)))).first()
         if higher is None or higher <= level:
-            return sources.withColumn("target", F.least(F.col("weight") * level, cap))
+            return sources.withColumn("target", F.least(weight * level, cap))
         level = higher
 
 
+def _weighted_sources(units: DataFrame, mix: Mix) -> DataFrame:
+    totals = F.sum("size").alias("source_size"), F.count("*").alias("pool")
+    sources = units.groupBy("stratum").agg(*totals)
+    sources = sources.selectExpr("*", "0 AS corpus", "stratum.source IS NULL AS is_unnamed")
+    in_order = OrderedGroups.of(materialize(sources), ["corpus"], ["is_unnamed", "stratum"])
+    return in_order.annotate(place=position()).rows().withColumn("weight", _weight(mix.weights))
+
+
 def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
     if isinstance(weights, Mapping):
         source = F.col("stratum.source")
@@ -134,9 +139,9 @@ def _settle(block: pa.Table) -> pa.Table:
 def flight(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Move all chances but two to 0 or 1, keeping each one's expectation and both totals.
 
-    Three open documents at a time move along the one direction that is orthogonal to their sizes and
-    to (1, 1, 1), until one of them is settled. With sizes in descending order, long documents are
-    settled first, against each other, and short ones are left for the landing.
+    Three open documents at a time move along the one direction that is orthogonal to their sizes
+    and to (1, 1, 1), until one of them is settled. With sizes in descending order, long documents
+    are settled first, against each other, and short ones are left for the landing.
     """
     chances = chances.copy()
     while len(open_ones := np.flatnonzero(chances % 1)) > 2:

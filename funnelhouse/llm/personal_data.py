@@ -1,8 +1,8 @@
 """Find and redact e-mail addresses, IP addresses, card numbers and phone numbers, even in disguise.
 
-The detectors read the text twice: as written, and after a chain of transducers has undone look-alike
-characters, spelled digits and "at"/"dot" disguises. Every character of the rewritten text remembers
-the source characters that it came from, so all spans refer to the text as written.
+The detectors read the text twice: as written, and after a chain of transducers has undone
+look-alike characters, spelled digits and "at"/"dot" disguises. Every character of the rewritten
+text remembers the source characters that it came from, so all spans refer to the text as written.
 """
 
 import re
@@ -17,6 +17,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelhouse.llm.rows import whole_row
 from funnelhouse.llm.texts import annotate
 
 
@@ -30,11 +31,11 @@ class Span(NamedTuple):
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
-    """Add `personal_data` to every row: its `Span`s, by kind in the order of `KINDS`, then by place.
+    """Add `personal_data` to every row: its `Span`s, in the order of `KINDS` and then by place.
 
     Plain spans are the leftmost matches that do not overlap within a kind and pass its check. A
-    disguised span is added unless a plain one of its kind covers it. Texts are read whole, in linear
-    time; null and empty ones have no spans. A column of that name is replaced; others stay.
+    disguised span is added unless a plain one of its kind covers it. Texts are read whole, in
+    linear time; null and empty ones have no spans. A column of that name is replaced; others stay.
     """
     span = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "disguised": pa.bool_()}
     fields = pa.schema({"personal_data": pa.list_(pa.struct(span))})
@@ -44,10 +45,11 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 def redact_personal_data(docs: DataFrame) -> DataFrame:
     """The same rows and columns, with each span of `text` replaced by a label such as `[EMAIL]`.
 
-    Overlapping spans go together under the label of the first. Other texts, null too, are unchanged.
+    Overlapping spans go together under the label of the first. Other texts, null too, are
+    unchanged.
     """
     fields = pa.schema({"redacted": pa.string()})
-    packed = docs.select("text", F.struct("*").alias("row"))
+    packed = docs.select("text", whole_row())
     found = annotate(packed, lambda texts: [_for_suspects(texts, _redacted, None)], fields)
     row = F.col("row").withField("text", F.coalesce("redacted", "text"))
     return found.select(row.alias("row")).select("row.*")

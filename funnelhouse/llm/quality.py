@@ -1,8 +1,8 @@
 """Reject short and repetitive documents, and those whose perplexity is unusual for their language.
 
-Perplexity is taken per word, where marks on their own cost as much as they surprise but are no word.
-Gibberish, menus and markup then lie above a language's prose, and boilerplate below it. Each language
-gets an upper and a lower bound around the median of its own documents.
+Perplexity is taken per word, where marks on their own cost as much as they surprise but are no
+word. Gibberish, menus and markup then lie above a language's prose, and boilerplate below it. Each
+language gets an upper and a lower bound around the median of its own documents.
 """
 
 import string

@@ -90,7 +90,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts and a digest of what the generic rules find in each document, and the spans of all rules.
+    """Counts and a digest of each document's generic secrets, and the spans of all rules.
 
     The ledger is a new one in scratch space.
     """

@@ -4,6 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def whole_row() -> Column:
+    """All columns inside one, `row`, where their names cannot clash with those of an operator."""
+    return F.struct("*").alias("row")
+
+
 def row_key() -> Column:
     """Tells documents apart even where `doc_id` is null or repeated; identical rows share it."""
     return F.concat_ws(":", "doc_id", F.xxhash64(F.struct("*").cast("string"))).alias("row_key")
@@ -15,7 +20,7 @@ def chosen_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     Identical rows are merged before the one shuffle that the texts go through.
     """
     added = [name for name in decisions.columns if name != "row_key"]
-    distinct = docs.select(row_key(), F.struct("*").alias("row")).dropDuplicates(["row_key"])
+    distinct = docs.select(row_key(), whole_row()).dropDuplicates(["row_key"])
     chosen = distinct.join(decisions, "row_key")
     if added:
         chosen = chosen.withColumn("row", F.col("row").dropFields(*added))

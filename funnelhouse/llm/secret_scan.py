@@ -25,7 +25,7 @@ from funnelhouse.llm.texts import whole_text
 
 @dataclass(frozen=True)
 class Rule:
-    """A kind of secret. The pattern must mean the same to RE2 and to Python's `re` in ASCII mode."""
+    """A kind of secret. The pattern must mean the same to RE2 and to `re` in ASCII mode."""
 
     kind: str
     pattern: str
@@ -72,7 +72,7 @@ _ENTRY = pa.schema(
 
 @dataclass(frozen=True)
 class BlobLedger:
-    """A folder with a Parquet table for each run that scanned something. It holds no secret text."""
+    """A folder with a Parquet table for each run that scanned something. It holds no texts."""
 
     spark: SparkSession
     folder: str
@@ -95,9 +95,10 @@ def scan_secrets(
 ) -> DataFrame:
     """Every row of `versions` with `blob` and `secrets` in place of `text`; updates the ledger.
 
-    `secrets` holds `(kind, start, end)` in code points, by start and then in the order of the rules.
-    Texts are read whole, and a null text is the empty blob. The other columns, such as a path and a
-    revision, are only carried along, so they may be null or repeat; `blob` and `secrets` are replaced.
+    `secrets` holds `(kind, start, end)` in code points, by start and then in the order of the
+    rules. Texts are read whole, and a null text is the empty blob. The other columns, such as a
+    path and a revision, are only carried along, so they may be null or repeat; `blob` and `secrets`
+    are replaced.
     """
     rules = list(dict.fromkeys(rules))
     wanted = F.lit([rule.version for rule in rules]).cast("array<string>")

@@ -3,8 +3,8 @@
 Fingerprints are bucketed under each mask of a covering family (Pagh, "Locality-sensitive Hashing
 without False Negatives", 2016): whichever few bits differ, some mask hides them all, so every close
 pair meets in a bucket. A crowded bucket is split by a covering family over the bits that its mask
-left free, which loses no pair either. Buckets give spanning links, never all their pairs, and copies
-count as one fingerprint, so the work grows with the number of distinct fingerprints.
+left free, which loses no pair either. Buckets give spanning links, never all their pairs, and
+copies count as one fingerprint, so the work grows with the number of distinct fingerprints.
 """
 
 from collections.abc import Iterator
@@ -69,7 +69,7 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
 
 
 def fingerprint_roots(fingerprints: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
-    """`(fingerprint, root)` for each fingerprint that is linked to a lesser one, the least of all."""
+    """Each `fingerprint` that reaches lesser ones, with the least of them as its `root`."""
     buckets = _buckets(materialize(fingerprints.select("fingerprint").distinct()), settings)
     link = partial(_spanning_links, max_distance=settings.max_distance)
     links = buckets.mapInArrow(link, "high bigint, low bigint")
@@ -79,8 +79,8 @@ def fingerprint_roots(fingerprints: DataFrame, settings: SimHash = SimHash()) ->
 def covering_masks(fixed: int, max_distance: int) -> list[int]:
     """Masks that add about half of the free bits to `fixed`, as signed 64-bit integers.
 
-    Each free bit is labelled with a vector of `max_distance + 1` bits. Any `max_distance` labels are
-    orthogonal to some non-zero vector, and that vector's mask leaves their bits out.
+    Each free bit is labelled with a vector of `max_distance + 1` bits. Any `max_distance` labels
+    are orthogonal to some non-zero vector, and that vector's mask leaves their bits out.
     """
     vectors = sorted(range(1, 2 ** (max_distance + 1)), key=int.bit_count)
     bits = [1 << place for place in range(_BITS - 1)] + [-1 << _BITS - 1]

@@ -1,9 +1,9 @@
 """Compile a chat template: fold what is constant in its tree, then turn the rest into closures.
 
-A template is an opening, one loop over `messages` and a closing. Within the loop it sees the message
-(`role`, `content`) and `loop` (`index`, `index0`, `first`, `last`, `length`), and what it sets there
-lasts for that message only. So no message depends on another, and a conversation of any length can
-be rendered in separate parts.
+A template is an opening, one loop over `messages` and a closing. Within the loop it sees the
+message (`role`, `content`) and `loop` (`index`, `index0`, `first`, `last`, `length`), and what it
+sets there lasts for that message only. So no message depends on another, and a conversation of any
+length can be rendered in separate parts.
 """
 
 from collections.abc import Callable, Iterable, Mapping
@@ -60,7 +60,7 @@ class Template:
     closing: Renderer
 
     def render(self, messages: Iterable[dict], first: int, length: int) -> Page:
-        """The part of a conversation of `length` messages that starts with message `first`, from 0."""
+        """Part of a conversation of `length` messages, from the one with index `first`."""
         scope, page = dict(self.constants), Page()
         self.opening(scope, page if first == 0 else Page())
         done = first

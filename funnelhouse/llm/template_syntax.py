@@ -7,8 +7,8 @@
     {% generation %} text that the model is trained to write {% endgeneration %}
 
 A `-` just inside a tag strips the white space on that side of it. Expressions have strings, whole
-numbers, `true`, `false`, `none`, lists, `a.key`, `a[key]`, `+ - % ~`, comparisons, `in`, `and`, `or`,
-`not`, `a if test else b`, and `a | filter` for the `FILTERS`.
+numbers, `true`, `false`, `none`, lists, `a.key`, `a[key]`, `+ - % ~`, comparisons, `in`, `and`,
+`or`, `not`, `a if test else b`, and `a | filter` for the `FILTERS`.
 
 The language is a sandbox: it has no calls, imports or attributes, only lookups in plain data, and
 the functions below are all that a tree can hold.

@@ -1,4 +1,4 @@
-"""Small corpora for the tests. Every text, name, number and credential in this folder is made up."""
+"""Small corpora for the tests. All texts, numbers and credentials in this folder are made up."""
 
 import random
 import re
@@ -34,16 +34,24 @@ def ascii_lower(text):
 def prose(seed, word_count=120, lang="north"):
     """Sentences in an invented language."""
     draw = random.Random(seed)
-    words = ("".join(draw.choices(SYLLABLES[lang], k=draw.randint(1, 4))) for _ in range(word_count))
-    return "".join(word + draw.choice([*"       ", ", ", ".\n"]) for word in words).strip()
+    words = (draw.choices(SYLLABLES[lang], k=draw.randint(1, 4)) for _ in range(word_count))
+    return "".join("".join(word) + draw.choice([*"       ", ", ", ".\n"]) for word in words).strip()
 
 
 def documents(spark, rows):
     """A table of documents from dicts, or from bare texts, which are numbered from 0."""
-    rows = [row if isinstance(row, dict) else {"doc_id": n, "text": row} for n, row in enumerate(rows)]
+    rows = [
+        row if isinstance(row, dict) else {"doc_id": n, "text": row} for n, row in enumerate(rows)
+    ]
     return spark.createDataFrame(pa.Table.from_pylist(rows, DOCUMENT))
 
 
+def from_tuples(spark, rows, **types):
+    """A table with columns of these Arrow types."""
+    named = [dict(zip(types, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, pa.schema(types)))
+
+
 def odd_rows():
     """Odd texts, a very long one, nulls in every column, a repeated id and a repeated row."""
     rows = [{"doc_id": 9000 + n, "text": text} for n, text in enumerate(ODD_TEXTS)]
@@ -61,7 +69,7 @@ def odd_rows():
 
 def with_clashes(docs, *names):
     """The documents with extra columns, of an unhashable type, under names that operators use."""
-    return docs.selectExpr("*", *(f"map(1, 'extra') AS `{name}`" for name in ("a.b", "row", *names)))
+    return docs.selectExpr("*", *(f"map(1, 2) AS `{name}`" for name in ("a.b", "row", *names)))
 
 
 def in_any_order(rows):

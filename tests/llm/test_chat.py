@@ -1,4 +1,4 @@
-"""Templates render as written, and formatted conversations can be read back. All turns are made up."""
+"""Templates render as written, and conversations can be read back. All turns are made up."""
 
 import hashlib
 
@@ -11,15 +11,15 @@ from funnelhouse.distributed.ordered import GROUP_ROWS_SETTING
 from funnelhouse.llm.chat import CHATML, INSTRUCT, format_conversations, read_back, unescape
 from funnelhouse.llm.template_compiler import compile_template, fold
 from funnelhouse.llm.template_syntax import Constant, Name, Output, TemplateError, parse
-from tests.llm.samples import ODD_TEXTS, with_clashes
+from tests.llm.samples import ODD_TEXTS, from_tuples, with_clashes
 
-TURN = pa.schema({"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()})
+TURN = {"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()}
 MESSAGES = [{"role": "user", "content": " hi "}, {"role": "assistant", "content": "yo"}]
 TRICKY = [*INSTRUCT.controls.values(), "\\", "<", "/s>", "[inst]", "[", " ", "\n", "é"]
 
 
 def turns(spark, rows):
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(TURN.names, r)) for r in rows], TURN))
+    return from_tuples(spark, rows, **TURN)
 
 
 def looped(body):
@@ -31,7 +31,7 @@ def looped(body):
     [
         ("{{ mark }}" + looped("{{ m['content'] | trim | upper }}") + ".", "#HIYO."),
         (looped("{{ loop.index ~ '/' ~ loop.length }}{{ ', ' if not loop.last }}"), "1/2, 2/2"),
-        (looped("{% if m.role in ['a', 'b'] %}1{% elif loop.first %}2{% else %}3{% endif %}"), "23"),
+        (looped("{% if m.role in ['a', 1] %}1{% elif loop.first %}2{% else %}3{% endif %}"), "23"),
         (looped("{{ 1 + 7 % 4 - -1 == 5 and m.role not  in ['user'] or 'no' }}"), "noTrue"),
         ("{% set a = 1 %}" + looped("{% if loop.first %}{% set a = 2 %}{% endif %}{{ a }}"), "21"),
         (looped(" {#- gone -#} a {{- '}}\\n\\'' -}} b"), "a}}\n'b" * 2),
@@ -39,11 +39,12 @@ def looped(body):
     ],
 )
 def test_rendering(source, expected):
-    assert "".join(compile_template(source, {"mark": "#"}).render(MESSAGES, 0, 2).pieces) == expected
+    page = compile_template(source, {"mark": "#"}).render(MESSAGES, 0, 2)
+    assert "".join(page.pieces) == expected
 
 
 def test_constants_and_dead_branches_are_folded_away():
-    tree = parse("a{{ bos | upper ~ (1 + 1) }}{% if debug %}{{ nowhere }}{% else %}b{% endif %}{{ x }}")
+    tree = parse("a{{ bos | upper ~ (1 + 1) }}{% if debug %}{{ y }}{% else %}b{% endif %}{{ x }}")
     known = {"bos": Constant("<s>"), "debug": Constant(False), "x": Name("x")}
     assert fold(tree, known) == (Output(Constant("a<S>2b")), Output(Name("x")))
 
@@ -51,8 +52,9 @@ def test_constants_and_dead_branches_are_folded_away():
 @pytest.mark.parametrize(
     "body",
     [
-        *["{{ open('file') }}", "{{ m | eval }}", "{{ __builtins__ }}", "{% import os %}", "{{ 1 % 0 }}"],
-        *["{{ '%9d' % 1 }}", "{% if m %}", "{{ 'open }}", "{{ }}", "{% endif %}", looped("")],
+        *["{{ open('file') }}", "{{ m | eval }}", "{{ __builtins__ }}", "{% import os %}"],
+        *["{{ 1 % 0 }}", "{{ '%9d' % 1 }}"],
+        *["{% if m %}", "{{ 'open }}", "{{ }}", "{% endif %}", looped("")],
     ],
 )
 def test_what_the_sandbox_lacks_is_refused_when_compiling(body):
@@ -79,9 +81,10 @@ def test_text_and_loss_spans(spark):
 def test_odd_conversations_read_back_exactly(spark, configure, part_turns, group_rows):
     configure({GROUP_ROWS_SETTING: group_rows})
     roles = ["user", "assistant", "system", None, "[/ROLE] \n\\", "assistant", "User"]
+    texts = [*ODD_TEXTS, *TRICKY, "".join(TRICKY)]
     in_order = {
-        1: [(n, roles[n % 7], text) for n, text in enumerate([*ODD_TEXTS, *TRICKY, "".join(TRICKY)])],
-        2: [(0, "assistant", "a"), (0, "assistant", "a"), (0, "user", "a"), (None, "assistant", "z")],
+        1: [(n, roles[n % 7], text) for n, text in enumerate(texts)],
+        2: [*[(0, "assistant", "a")] * 2, (0, "user", "a"), (None, "assistant", "z")],
         None: [(5, "user", "no id")],
     }
     rows = [(conv_id, *turn) for conv_id, own in in_order.items() for turn in reversed(own)]

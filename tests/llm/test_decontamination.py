@@ -9,12 +9,11 @@ import pytest
 
 from funnelhouse.llm import decontamination
 from funnelhouse.llm.decontamination import Matching, drop_contaminated, find_leaks
-from tests.llm.samples import documents, in_any_order, odd_rows, prose, with_clashes
+from tests.llm.samples import documents, from_tuples, in_any_order, odd_rows, prose, with_clashes
 
 
 def benchmark(spark, items):
-    schema = pa.schema({"item_id": pa.int64(), "text": pa.string()})
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, i)) for i in items], schema))
+    return from_tuples(spark, items, item_id=pa.int64(), text=pa.string())
 
 
 def normalised(text):
@@ -31,7 +30,8 @@ def least_edits(window, text):
 
 
 def edited(text, draw, rate):
-    return "".join(draw.choice(["", "é", char + "z"]) if draw.random() < rate else char for char in text)
+    chars = (draw.choice(["", "é", char + "z"]) if draw.random() < rate else char for char in text)
+    return "".join(chars)
 
 
 @pytest.mark.parametrize(("block_windows", "hits_at_once"), [(20_000, 2**21), (7, 50)])
@@ -67,7 +67,8 @@ def test_only_contaminated_rows_go(spark):
     leaky = [f"{prose(1, 30_000)} {item.upper()}", item[90:260].replace(" ", " \n ")]
     clean = [{"doc_id": 5, "text": item[:70]}, {"doc_id": 6, "text": item[70:140]}, *odd_rows()]
     docs = with_clashes(documents(spark, [*leaky, *clean]), "leaks", "digest").coalesce(1)
-    kept = drop_contaminated(docs, benchmark(spark, [(None, item), (None, item), (1, None), (2, "ka")]))
+    items = benchmark(spark, [(None, item), (None, item), (1, None), (2, "ka")])
+    kept = drop_contaminated(docs, items)
     assert kept.dtypes == docs.dtypes
     expected = [(row["doc_id"], row["text"]) for row in clean]
     assert in_any_order(row[:2] for row in kept.collect()) == in_any_order(expected)

@@ -13,13 +13,16 @@ from funnelhouse.llm.language import (
 )
 from tests.llm.samples import SYLLABLES, documents, odd_rows, prose, with_clashes
 
-LABELLED = [{"doc_id": n, "text": prose(n, 80, lang), "lang": lang} for n in range(40) for lang in SYLLABLES]
+
+def labelled(seeds, size):
+    return [{"text": prose(seed, size, lang), "lang": lang} for seed in seeds for lang in SYLLABLES]
 
 
 @pytest.fixture(scope="module")
 def languages(spark):
     unusable = [{"text": "12 + 3", "lang": "digits"}, {"text": None, "lang": "silence"}]
-    return learn_languages(documents(spark, [*LABELLED, *unusable, *odd_rows()]), sample_bytes=20_000)
+    docs = documents(spark, [*labelled(range(40), 80), *unusable, *odd_rows()])
+    return learn_languages(docs, sample_bytes=20_000)
 
 
 @settings(deadline=None)
@@ -39,7 +42,7 @@ def test_the_sample_is_bounded(languages):
 
 
 def test_held_out_accuracy(spark, languages):
-    rows = [{"text": prose(n, 5, lang).upper(), "lang": lang} for n in range(100, 200) for lang in SYLLABLES]
+    rows = [row | {"text": row["text"].upper()} for row in labelled(range(100, 200), 5)]
     found = identify_languages(documents(spark, rows), languages).collect()
     assert np.mean([row.lang_pred == row.lang and row.score > 0.5 for row in found]) >= 0.98
 

@@ -1,6 +1,7 @@
 """License wordings are found wherever they stand, and nothing else is."""
 
 import random
+import re
 
 import pytest
 
@@ -18,7 +19,8 @@ def test_every_template_is_found_alone_among_odd_rows(spark):
     texts = [f"{prose(n, n)} {one.text.upper()} {prose(-n, 9)}" for n, one in enumerate(TEMPLATES)]
     both = f"{prose(1, 20_000)}\n// All rights reserved. Released under\n// the MIT license."
     others = [{"doc_id": -1, "text": both}, {"doc_id": -2, "text": "the MIT License is not ours"}]
-    docs = with_clashes(documents(spark, [*texts, *others, *odd_rows()]), "license", "version", "words")
+    docs = documents(spark, [*texts, *others, *odd_rows()])
+    docs = with_clashes(docs, "license", "version", "words")
     found = {row.doc_id: row for row in scan_licenses(docs).collect()}
     assert {doc_id: (row.licenses, row.terms) for doc_id, row in found.items()} == {
         **{n: ([one.license], one.terms) for n, one in enumerate(TEMPLATES)},
@@ -39,9 +41,10 @@ def test_edited_passages_match_exactly_when_enough_of_them_is_left(spark):
         texts.append(" ".join([*filler[: doc_id % 70], "start", *edited, "end", *filler]))
         share = len(shingles_of(words) & shingles_of(edited)) / (len(words) - 2)
         expected[doc_id] = [(name, share)] * (share >= 0.8)
-    templates = [LicenseTemplate(name, "copyleft", " ".join(words)) for name, words in wordings.items()]
+    templates = [LicenseTemplate(name, "copyleft", " ".join(wordings[name])) for name in wordings]
     found = scan_licenses(documents(spark, texts), templates).collect()
-    assert {row.doc_id: [(m.license, m.containment) for m in row.matches] for row in found} == expected
+    matches = {row.doc_id: [(one.license, one.containment) for one in row.matches] for row in found}
+    assert matches == expected
     assert 50 < sum(map(len, expected.values())) < 150
 
 
@@ -54,8 +57,7 @@ def test_the_bands_are_the_fewest_that_reach_the_recall(size, window, similarity
 def test_no_python_runs_on_the_executors(spark, monkeypatch, capsys):
     monkeypatch.setattr(licenses, "materialize", lambda rows: rows)
     scan_licenses(documents(spark, ["a b c"])).explain()
-    plan = capsys.readouterr().out
-    assert not any(word in plan for word in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop"))
+    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", capsys.readouterr().out)
 
 
 def test_no_documents_or_no_templates(spark):

@@ -22,7 +22,8 @@ DISGUISES = {
     "plus one two zero two five five five zero one four three": "phone",
     "+49 drei null 555 ① 234": "phone",
 }
-HARMLESS = ["look at example.com", "one of the two", "version 1.2.3", "4111 1111 1111 1112", "[at] home"]
+HARMLESS = ["look at example.com", "one of two", "v. 1.2.3", "4111 1111 1111 1112", "[at] home"]
+PIECES = [*"a_@.+- (é🔥", "b@c.d", "1.2.", "255", "0256", "4" + "1" * 15, "+12025", " one", "[at]"]
 
 
 def luhn(digits):
@@ -45,9 +46,6 @@ def plain_spans(text):
     ]
 
 
-PIECES = [*"a_@.+- (é🔥", "b@c.d", "1.2.", "255", "0256", "4111111111111111", "+1202555", " one", "[at]"]
-
-
 @settings(max_examples=500, deadline=None)
 @given(st.lists(st.sampled_from(PIECES), max_size=14).map("".join))
 def test_plain_spans_are_those_of_the_bare_patterns(text):

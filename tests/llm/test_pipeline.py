@@ -13,8 +13,8 @@ ITEM = prose(700, 40)
 @pytest.fixture
 def folder(tmp_path):
     # The address is made up.
-    planted = [prose(3).upper(), f"{prose(31)} {ITEM}", "404 - 12", f"{prose(33)} ann [at] mail.example"]
-    texts = [*map(prose, range(30)), *planted]
+    private = f"{prose(33)} ann [at] mail.example"
+    texts = [*map(prose, range(30)), prose(3).upper(), f"{prose(31)} {ITEM}", "404 - 12", private]
     rows = [
         {"doc_id": n, "text": text, "lang": "north", "source": "ab"[n % 3 == 1]}
         for n, text in enumerate(texts)
@@ -27,7 +27,8 @@ def folder(tmp_path):
 def test_planted_cases_go_and_clean_documents_stay(spark, folder):
     mixed = corpus_pipeline.run(spark, folder).collect()
     # Source 'a' weighs so much that each of its documents is taken at least once.
-    assert {row.doc_id for row in mixed if row.source == "a"} == {33, *(n for n in range(30) if n % 3 != 1)}
+    clean = {33, *(n for n in range(30) if n % 3 != 1)}
+    assert {row.doc_id for row in mixed if row.source == "a"} == clean
     assert 31 not in {row.doc_id for row in mixed}
     assert all(row.text.endswith(" [EMAIL]") for row in mixed if row.doc_id == 33)
     assert all(row.n_chars == len(row.text) and row.copy in (1, 2) for row in mixed)

@@ -60,7 +60,8 @@ def test_the_model_equals_the_textbook_formula(spark):
 
 def test_a_pruned_model_is_bounded_and_still_adds_up_to_one(spark):
     model = train_kneser_ney(documents(spark, map(prose, range(20))), order=3, max_grams=100)
-    assert 50 < sum(len(m.probabilities.hashes) for m in (model, model.lower, model.lower.lower)) <= 100
+    orders = model, model.lower, model.lower.lower
+    assert 50 < sum(len(order.probabilities.hashes) for order in orders) <= 100
     for context in (b"ka", b"o ", b"??"):
         grams = np.arange(256, dtype=np.uint64) + 256 * int.from_bytes(context)
         assert model.probability(grams).sum() == pytest.approx(1)
@@ -71,15 +72,16 @@ def test_counts_and_verdicts(spark):
     junk = [
         " ".join("".join(draw.choices("qwxzjvkp", k=7)) for _ in range(80)),
         " | ".join(prose(500).split()).replace("a ", "a<#> "),
-        " ".join(prose(501, 800).replace(",", "").replace(".", "").split(" ")[n][:2] for n in range(90)),
+        " ".join(word[:2] for word in prose(501).split()),
         "ka ta\n \n" * 40,
         prose(502, 49),
     ]
     rows = [{"doc_id": n, "text": text, "lang": "north"} for n, text in enumerate(junk, 500)]
-    langs = ["north", "east"] * 40
-    rows += [{"doc_id": n, "text": prose(n, 150, lang), "lang": lang} for n, lang in enumerate(langs)]
+    langs = enumerate(["north", "east"] * 40)
+    rows += [{"doc_id": n, "text": prose(n, 150, lang), "lang": lang} for n, lang in langs]
     rows += [{"doc_id": 80, "text": prose(80, 50)}, *odd_rows()]
-    judged = judge_quality(with_clashes(documents(spark, rows), "n_words", "language", "kept")).collect()
+    docs = with_clashes(documents(spark, rows), "n_words", "language", "kept")
+    judged = judge_quality(docs).collect()
     expected = [(row["doc_id"], *counts_of(row["text"])) for row in rows]
     assert in_any_order(row[:7] for row in judged) == in_any_order(expected)
     assert {row.doc_id for row in judged if row.kept} == {*range(81), 9100, 9200, None}

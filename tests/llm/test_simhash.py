@@ -80,7 +80,8 @@ def test_splitting_crowded_buckets_loses_no_link(spark):
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
-    pairs = [(7, "a b"), (3, "A\tB"), (3, "A\tB"), (None, "a b"), (3, "c"), (None, "d"), (5, None), (6, "")]
+    pairs = [(7, "a b"), (3, "A\tB"), (3, "A\tB"), (None, "a b")]
+    pairs += [(3, "c"), (None, "d"), (5, None), (6, "")]
     docs = documents(spark, [{"doc_id": doc_id, "text": text} for doc_id, text in pairs])
     docs = with_clashes(docs, "row_key", "fingerprint")
     kept = drop_near_duplicates(docs)
