@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from funnelhouse.session import set_default
 
-_SMALL_INPUT_BYTES = 256 * 1024**2
+_SMALL_INPUT_BYTES = 64 * 1024**2
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -18,13 +18,15 @@ def on_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
-def spread(scan: DataFrame, *row_id: str) -> DataFrame:
-    """Give every core a share of a scan before costly per-row work.
+def spread(rows: DataFrame, *row_id: str) -> DataFrame:
+    """Give every core a share of a small input before costly per-row work.
 
-    Only input with no more splits than there are cores is shuffled, so large input never is.
+    Input that is large, or has a split for every core, is left as it is.
     """
-    is_small = scan.rdd.getNumPartitions() <= scan.sparkSession.sparkContext.defaultParallelism
-    return on_all_cores(scan, *row_id) if is_small else scan
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    one_split_each = cores * _settings(rows).filesMaxPartitionBytes()
+    is_small = _input_bytes(rows) <= min(one_split_each, _SMALL_INPUT_BYTES)
+    return on_all_cores(rows, *row_id) if is_small else rows
 
 
 def by_tenant(rows: DataFrame) -> DataFrame:
@@ -65,7 +67,7 @@ def look_up(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "left
 
 def _fits_broadcast(table: DataFrame) -> bool:
     """The planner's own size check, which PySpark does not expose."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = _settings(table).autoBroadcastJoinThreshold()
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
@@ -73,3 +75,7 @@ def _input_bytes(rows: DataFrame) -> int:
     """The planner's size of all that the rows are read from."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(sources.apply(place).stats().sizeInBytes() for place in range(sources.size()))
+
+
+def _settings(rows: DataFrame):
+    return rows.sparkSession._jsparkSession.sessionState().conf()
