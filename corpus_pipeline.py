@@ -20,7 +20,7 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled rows, and set `lang` to the one recognised.
+    """Learn the languages from the labelled rows, and fill in `lang` where it is null.
 
     Rows go if their text is null, has no letter or resembles no language; so all go if none has a
     label. Nulls in other columns, and repeated rows, stay.

@@ -136,10 +136,10 @@ def identify_languages(docs: DataFrame, languages: dict[str, SuffixAutomaton]) -
 def keep_identified(
     docs: DataFrame, languages: dict[str, SuffixAutomaton], min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """The rows whose language is recognised, with `lang` set to it."""
+    """The rows whose language is recognised, with `lang` set to it where that was null."""
     packed = identify_languages(docs.select("text", whole_row()), languages)
     kept = packed.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
-    relabelled = F.col("row").withField("lang", F.col("lang_pred"))
+    relabelled = F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred"))
     return kept.select(relabelled.alias("row")).select("row.*")
 
 

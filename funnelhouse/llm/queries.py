@@ -59,7 +59,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def license_findings(spark: SparkSession, folder: str) -> DataFrame:
     """The licenses that each document names or quotes."""
-    return scan_licenses(read_table(spark, folder, "documents"))
+    return scan_licenses(_documents(spark, folder))
 
 
 def language_predictions(spark: SparkSession, folder: str) -> DataFrame:

@@ -57,8 +57,8 @@ def test_odd_rows_and_the_whole_of_a_long_text(spark, languages):
     assert (by_id[1], by_id[None], by_id[9200]) == ("south", "north", "north")
 
 
-def test_unknown_scripts_are_rejected_and_labels_corrected(spark, languages):
-    rows = [{"doc_id": 5, "text": prose(500), "lang": "south"}, "これは作り話です", None]
+def test_unknown_scripts_are_rejected_and_labels_filled_in(spark, languages):
+    rows = [{"doc_id": 5, "text": prose(500)}, "これは作り話です", None]
     docs = with_clashes(documents(spark, rows), "score")
     kept = keep_identified(docs, languages)
     assert kept.dtypes == docs.dtypes and kept["doc_id", "lang"].collect() == [(5, "north")]
