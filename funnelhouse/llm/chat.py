@@ -130,7 +130,7 @@ def format_conversations(
 
     Turns go by `turn`, null last, then by role and text; repeated rows are repeated turns. A null
     role or text is empty, rows without `conv_id` form one conversation, and other columns are
-    ignored.
+    ignored. An empty table gives no rows.
     """
     render = partial(_render, template=chat_format.compile(), chat_format=chat_format)
     rows = turns.select(

@@ -60,7 +60,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     its occurrences needs. Texts are searched whole; null and empty ones hold nothing. Null and
     short items are passed over, repeated items count once, and a null `item_id` is reported as
     null. A column named `leaks` is replaced; others stay. Texts are not shuffled while the
-    benchmark fits into one block.
+    benchmark fits into one block. Rows may repeat or lack an id, and an empty table gives no rows.
     """
     found = _with_leaks(docs.drop("leaks"), benchmark, matching)
     return found.select("row.*", F.array_sort("leaks").alias("leaks"))

@@ -129,6 +129,7 @@ def identify_languages(docs: DataFrame, languages: dict[str, SuffixAutomaton]) -
     continue one of its phrases, so it is low for ambiguous texts and for unknown scripts. A tie
     goes to the first language by name. A text that is null or has no letter is `und` with score 0,
     as is every text if no language was learned. Columns with either name are replaced; others stay.
+    Ids may be null or repeat, and an empty table gives no rows.
     """
     return annotate(docs, partial(_identify, languages=dict(sorted(languages.items()))), _FIELDS)
 

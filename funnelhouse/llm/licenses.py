@@ -62,7 +62,7 @@ def scan_licenses(
 
     Case and punctuation do not matter. Texts are read whole; null ones and those under three words,
     templates too, match nothing. Rows with the same id, or without one, are scanned separately and
-    reported together. Other columns are ignored.
+    reported together. Other columns are ignored. An empty table gives no rows.
     """
     template_chars = sum(len(template.text) for template in templates)
     if len(templates) > MAX_TEMPLATES or template_chars > MAX_TEMPLATE_CHARS:

@@ -54,6 +54,7 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     most half of its longest document, and usually by a few words. Null and empty texts have size 0,
     a source without words gets no copies, and null is a source like any other. Rows with null or
     repeated ids are sampled like the rest. The result does not depend on row order or partitioning.
+    Other columns are ignored, and an empty table gives no rows.
     """
     return _sample(docs, mix).select("doc_id", "source", "size", "source_size", "target", "copies")
 

@@ -36,6 +36,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     Plain spans are the leftmost matches that do not overlap within a kind and pass its check. A
     disguised span is added unless a plain one of its kind covers it. Texts are read whole, in
     linear time; null and empty ones have no spans. A column of that name is replaced; others stay.
+    Each row is judged alone, whatever its id and however often it repeats. An empty table gives no
+    rows.
     """
     span = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "disguised": pa.bool_()}
     fields = pa.schema({"personal_data": pa.list_(pa.struct(span))})

@@ -55,7 +55,8 @@ def judge_quality(
 
     Bands come from all rows that pass the base rules, copies counting once; they are null for a
     language without such rows. A null `lang` is a language of its own. Texts are read whole; null
-    and empty ones fail the base rules. Ids may be null or repeat, and other columns are ignored.
+    and empty ones fail the base rules. Ids may be null or repeat, and other columns are ignored. An
+    empty table gives no rows.
     """
     measure = partial(_measure, model=model or train_kneser_ney(docs))
     # Inside a struct, the null language joins like any other.

@@ -98,7 +98,7 @@ def scan_secrets(
     `secrets` holds `(kind, start, end)` in code points, by start and then in the order of the
     rules. Texts are read whole, and a null text is the empty blob. The other columns, such as a
     path and a revision, are only carried along, so they may be null or repeat; `blob` and `secrets`
-    are replaced.
+    are replaced. An empty table gives no rows.
     """
     rules = list(dict.fromkeys(rules))
     wanted = F.lit([rule.version for rule in rules]).cast("array<string>")

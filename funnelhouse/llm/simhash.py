@@ -50,7 +50,7 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
     `component_id` is the least `doc_id` among the rows that a chain of close fingerprints reaches,
     and null only if none of them has an id. Null and empty texts have fingerprint 0 and link like
     any other. Texts of any length are read whole. Repeated rows and ids each keep their row, and
-    other columns are ignored.
+    other columns are ignored. A bit on which the shingles tie is 0. An empty table gives no rows.
     """
     grouped = _with_roots(docs.select("doc_id", "text"), settings)
     least = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
