@@ -53,6 +53,7 @@ def sync_complete_extracts(
         "'incomplete' AS outcome",
         "printf('incomplete extracts: %d of %d', incomplete_cnt, extract_cnt) AS error",
         "timestamp(NULL) AS batch_max",
+        "0L AS rows_appended",
     )
     commit_cursors(state, refused.withColumn("outcome", F.lit("failed")), options.run_at)
 
