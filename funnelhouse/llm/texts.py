@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from funnelhouse.session import set_default
+
 CHUNK_BYTES = 2**20
 SPACE = ord(" ")
 # No UTF-8 text holds this byte, so it can stand for what lies before and after a text.
@@ -38,6 +40,7 @@ def annotate(
         ]
         return pa.chunked_array(parts, pa.struct(fields)).combine_chunks()
 
+    _limit_batches(docs)
     computed = F.arrow_udf(compute_batch, from_arrow_schema(fields))(whole_text())
     # No filter is pushed through a generator, so the function runs once however its result is used.
     return docs.drop(*fields.names).select("*", F.inline(F.array(computed)))
@@ -55,6 +58,7 @@ def summarize(
         texts = (chunk for batch in batches for chunk in text_chunks(batch[0], chunk_bytes))
         return (pa.record_batch(list(columns), schema=fields) for columns in compute(texts))
 
+    _limit_batches(docs)
     return docs.select(whole_text()).mapInArrow(compute_task, from_arrow_schema(fields))
 
 
@@ -130,6 +134,11 @@ def in_rows(values: np.ndarray, sizes: np.ndarray, width: int) -> tuple[np.ndarr
     return rows.reshape(-1, width), row_counts
 
 
+def _limit_batches(docs: DataFrame) -> None:
+    """A batch is held several times over, in the JVM and in Python; by default it is 64 MiB."""
+    set_default(docs.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", "8000000")
+
+
 def _wrapped(texts: pa.Array, before: bytes, after: bytes) -> tuple[np.ndarray, np.ndarray]:
     before, after, between = (pa.scalar(part, pa.large_binary()) for part in (before, after, b""))
     return end_to_end(
