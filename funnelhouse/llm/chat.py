@@ -2,10 +2,10 @@
 
 import hashlib
 import re
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property, partial
-from itertools import batched, groupby
+from itertools import batched, chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -24,6 +24,7 @@ _PART = pa.schema(
         "part": pa.int64(),
         "text": pa.string(),
         "loss_spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
+        "n_parts": pa.int64(),
     }
 )
 _RECEIPT = pa.schema(
@@ -36,6 +37,7 @@ _RECEIPT = pa.schema(
         "formatted_chars": pa.int64(),
     }
 )
+_PART_OR_RECEIPT = _PART.append(pa.field("receipt", pa.struct(_RECEIPT)))
 
 
 @dataclass(frozen=True)
@@ -123,16 +125,17 @@ CHATML = ChatFormat(
 def format_conversations(
     turns: DataFrame, chat_format: ChatFormat = INSTRUCT, part_turns: int = 256
 ) -> DataFrame:
-    """From rows `(conv_id, turn, role, text)`, give `conv_id`, `part`, `text` and `loss_spans`.
+    """From rows `(conv_id, turn, role, text)`, give `(conv_id, part, text, loss_spans, n_parts)`.
 
-    A conversation has a row for every `part_turns` turns, numbered from 0; its text is theirs in
+    A conversation has a part for every `part_turns` turns, numbered from 0; its text is theirs in
     order, so no conversation is too long. The spans are code points of the part, end exclusive.
 
     Turns go by `turn`, null last, then by role and text; repeated rows are repeated turns. A null
     role or text is empty, rows without `conv_id` form one conversation, and other columns are
     ignored. An empty table gives no rows.
     """
-    render = partial(_render, template=chat_format.compile(), chat_format=chat_format)
+    template = chat_format.compile()
+    render = partial(_render, template=template, chat_format=chat_format, part_turns=part_turns)
     rows = turns.select(
         F.col("conv_id").cast("bigint"),
         F.isnull("turn").alias("is_unplaced"),
@@ -146,9 +149,7 @@ def format_conversations(
     parts = placed.groupBy("conv_id", part, "length").agg(
         F.sort_array(F.collect_list(F.struct("place", "role", "content"))).alias("messages")
     )
-    return parts.mapInArrow(
-        lambda batches: _to_batches(map(render, _to_rows(batches)), _PART), from_arrow_schema(_PART)
-    )
+    return _map_rows(parts, partial(map, render), _PART)
 
 
 def read_back(formatted: DataFrame) -> DataFrame:
@@ -156,25 +157,36 @@ def read_back(formatted: DataFrame) -> DataFrame:
 
     `turns_sha256` digests role, line feed, text and line feed of its `n_turns` turns. `loss_chars`
     and `loss_sha256` describe the unescaped text under the loss mask, and `formatted_chars` counts
-    the rendered code points. A digest is sequential, so a conversation's parts stream through one
-    task, in constant memory.
+    the rendered code points. A conversation of one part is digested where it lies, so its text is
+    not shuffled. A digest is sequential, so the parts of a longer one stream through one task, in
+    constant memory.
     """
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        conversations = groupby(_to_rows(batches), itemgetter("conv_id"))
-        return _to_batches((_receipt(*conversation) for conversation in conversations), _RECEIPT)
-
-    in_order = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return in_order.mapInArrow(digest, from_arrow_schema(_RECEIPT))
+    reduced = _map_rows(formatted, partial(map, _digest_if_whole), _PART_OR_RECEIPT)
+    in_order = reduced.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return _map_rows(in_order, _receipts, _RECEIPT)
 
 
-def _render(part: dict, template: Template, chat_format: ChatFormat) -> tuple:
+def _render(part: dict, template: Template, chat_format: ChatFormat, part_turns: int) -> tuple:
     messages = (
         {key: chat_format.escape(message[key]) for key in ("role", "content")}
         for message in part["messages"]
     )
     page = template.render(messages, part["messages"][0]["place"] - 1, part["length"])
-    return part["conv_id"], part["part"], "".join(page.pieces), page.generated
+    part_count = -(-part["length"] // part_turns)
+    return part["conv_id"], part["part"], "".join(page.pieces), page.generated, part_count
+
+
+def _digest_if_whole(part: dict) -> tuple:
+    if part["n_parts"] == 1:
+        part |= {"receipt": _receipt(part["conv_id"], [part]), "text": None, "loss_spans": None}
+    return tuple(map(part.get, _PART_OR_RECEIPT.names))
+
+
+def _receipts(rows: Iterator[dict]) -> Iterator[tuple]:
+    for conv_id, parts in groupby(rows, itemgetter("conv_id")):
+        first = next(parts)
+        ready = first["receipt"]
+        yield tuple(ready.values()) if ready else _receipt(conv_id, chain([first], parts))
 
 
 def _receipt(conv_id: int | None, parts: Iterable[dict]) -> tuple:
@@ -193,6 +205,15 @@ def _receipt(conv_id: int | None, parts: Iterable[dict]) -> tuple:
     return conv_id, turn_count, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
 
 
+def _map_rows(
+    rows: DataFrame, convert: Callable[[Iterator[dict]], Iterable[tuple]], fields: pa.Schema
+) -> DataFrame:
+    """Pass the rows of each task through `convert`, holding few at a time."""
+    return rows.mapInArrow(
+        lambda batches: _to_batches(convert(_to_rows(batches)), fields), from_arrow_schema(fields)
+    )
+
+
 def _to_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for start in range(0, len(batch), _ROWS_AT_ONCE):

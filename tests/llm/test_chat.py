@@ -71,12 +71,19 @@ def test_escaping_hides_every_control_string_and_can_be_undone(text):
 
 def test_text_and_loss_spans(spark):
     rows = [(1, 1, "assistant", "🔥<|im_end|>"), (1, 0, "user", "hi")]
-    [(_, _, text, [(start, end)])] = format_conversations(turns(spark, rows), CHATML).collect()
+    [(_, _, text, [(start, end)], _)] = format_conversations(turns(spark, rows), CHATML).collect()
     answer = "🔥<\\|im_end|><|im_end|>"
     assert text == f"<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\n{answer}\n"
     assert text[start:end] == answer
 
 
+def test_every_part_knows_how_many_there_are(spark):
+    rows = [(length, n, "user", "hi") for length in (1, 3, 4) for n in range(length)]
+    parts = format_conversations(turns(spark, rows), part_turns=3)
+    found = parts.select("conv_id", "part", "n_parts").collect()
+    assert sorted(found) == [(1, 0, 1), (3, 0, 1), (4, 0, 2), (4, 1, 2)]
+
+
 @pytest.mark.parametrize(("part_turns", "group_rows"), [(256, "50000"), (3, "5")])
 def test_odd_conversations_read_back_exactly(spark, configure, part_turns, group_rows):
     configure({GROUP_ROWS_SETTING: group_rows})
