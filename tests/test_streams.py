@@ -10,6 +10,7 @@ from funnelhouse.schemas import TABLES
 from funnelhouse.sources.snapshot import Snapshot
 from funnelhouse.sources.tables import FactLog, KeyedTable
 from funnelhouse.streaming.edit_sessions import EditSessions
+from funnelhouse.streaming.job import drop_repeats
 from funnelhouse.streaming.page_loader import PageLoader
 from funnelhouse.streaming.state import CHANGE_KEY, CurrentLeads, DistinctChanges, SyncState
 from funnelhouse.streaming.totals import DailySales, InboundBySource
@@ -112,3 +113,17 @@ def test_a_stream_without_its_checkpoint_refuses_its_old_table(spark, awkward, t
     (tmp_path / "daily_sales/changes/revision=0").mkdir(parents=True)
     with pytest.raises(ValueError, match="not empty"):
         DailySales(spark, str(tmp_path)).start(Snapshot(spark, awkward).stream("lead_facts"))
+
+
+def test_a_hot_key_is_thinned_out_before_the_only_state_store(spark, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    landing, passed = str(tmp_path / "landing"), str(tmp_path / "passed")
+    feed = spark.range(30_000, numPartitions=1).selectExpr("if(id < 5, id, NULL) AS key", "id")
+    feed.write.parquet(landing)
+    stream = drop_repeats(spark.readStream.schema(feed.schema).parquet(landing), ["key"])
+    writer = stream.writeStream.trigger(availableNow=True)
+    query = writer.start(passed, checkpointLocation=str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    [state] = query.lastProgress.stateOperators
+    assert state.numRowsTotal == 6 and state.customMetrics["numDroppedDuplicateRows"] < 10
+    assert sorted(row.id for row in spark.read.parquet(passed).collect()) == [*range(6)]
