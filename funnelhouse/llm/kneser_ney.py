@@ -1,9 +1,9 @@
 """A byte n-gram model with interpolated modified Kneser-Ney smoothing (Chen and Goodman, 1998).
 
 Spark counts the n-grams of every text and derives continuation counts, discounts and context totals
-from all of them. The most frequent are then stored in sorted hash arrays of bounded size; the share
-of the others goes to their context's back-off, so every distribution still adds up to 1. Bytes need
-no tokeniser and leave no unknown word, whatever the language.
+from all of them. The most frequent go to the tasks in sorted hash arrays of bounded size, and any
+others are joined, so probabilities are exact however large the model is. Bytes need no tokeniser
+and leave no unknown word, whatever the language.
 
 An n-gram is held as an integer, its last byte lowest.
 """
@@ -19,9 +19,11 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from funnelhouse.distributed.folders import materialize
+from funnelhouse.distributed.shuffles import look_up
 from funnelhouse.llm.texts import byte_windows, starts_of, summarize
 
 CHUNK_BYTES = 2**21
+SURPRISE_FIELDS = {"surprise": pa.float64(), "rare_grams": pa.list_(pa.int64())}
 # For counts of 1, 2 and more, where there are too few n-grams to estimate them.
 _DEFAULT_DISCOUNTS = [0.5, 1.0, 1.5]
 
@@ -53,32 +55,85 @@ class SortedHashes:
 
 
 @dataclass(frozen=True)
-class KneserNey:
-    """The model of one order, which backs off to that of the next lower order."""
+class GramArrays:
+    """The stored n-grams of one order, which back off to those of the next lower order."""
 
     order: int
     probabilities: SortedHashes
     backoffs: SortedHashes
-    lower: "KneserNey | None"
+    lower: "GramArrays | None"
+    # Whether the whole model is here, so that an n-gram which is not found was never seen.
+    is_complete: bool
 
     def probability(self, grams: np.ndarray) -> np.ndarray:
-        """The chance of each n-gram's last byte after those before it."""
+        """The chance of each n-gram's last byte after those before it; 0 if unknown here."""
         grams = grams & np.uint64(256**self.order - 1)
         found = self.probabilities.get(grams, 0.0)
-        unseen = grams[found == 0]
-        found[found == 0] = self.backoffs.get(unseen >> 8, 1.0) * _backed_off(self.lower, unseen)
+        if self.is_complete:
+            unseen = grams[found == 0]
+            backoffs = self.backoffs.get(unseen >> 8, 1.0)
+            found[found == 0] = backoffs * _backed_off(self.lower, unseen)
         return found
 
-    def surprise(self, texts: pa.Array) -> np.ndarray:
-        """The negative natural logarithm of each text's probability, its end included."""
+    def surprise(self, texts: pa.Array) -> tuple[np.ndarray, pa.ListArray]:
+        """The `SURPRISE_FIELDS`: each text's surprise by the n-grams known here, and the others.
+
+        Surprise is the negative natural logarithm of a text's probability, its end included.
+        """
         windows, sizes = byte_windows(texts)
-        grams = pa.array(windows & np.uint64(256**self.order - 1)).dictionary_encode()
-        surprises = -np.log(self.probability(grams.dictionary.to_numpy()))
-        return np.add.reduceat(surprises.take(grams.indices.to_numpy()), starts_of(sizes))
+        grams = windows & np.uint64(256**self.order - 1)
+        encoded, starts = pa.array(grams).dictionary_encode(), starts_of(sizes)
+        chances = self.probability(encoded.dictionary.to_numpy())
+        places = encoded.indices.to_numpy()
+        surprises = -np.log(np.where(chances > 0, chances, 1.0))
+        rare = np.flatnonzero((chances == 0).take(places))
+        bounds = np.append(rare.searchsorted(starts), len(rare))
+        rare_grams = pa.ListArray.from_arrays(bounds, grams[rare].view(np.int64))
+        return np.add.reduceat(surprises.take(places), starts), rare_grams
 
 
-def train_kneser_ney(docs: DataFrame, order: int = 5, max_grams: int = 1_000_000) -> KneserNey:
-    """The model of all whole texts, null as empty, in at most 32 bytes for each of `max_grams`."""
+@dataclass(frozen=True)
+class KneserNey:
+    """A model of any size: `arrays` for the tasks, and a table with a row for every context."""
+
+    arrays: GramArrays
+    # `order`, `context`, its `total` count, what discounts `freed` and what each next byte `kept`.
+    contexts: DataFrame
+
+    def finish(self, scored: DataFrame) -> DataFrame:
+        """Store rows that have the `SURPRISE_FIELDS`, with their rare n-grams in the `surprise`."""
+        if self.arrays.is_complete:
+            return materialize(scored.drop("rare_grams"))
+        # Stored at once, the row numbers stay the same however often they are read.
+        scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
+        mentions = scored.select("row", F.explode("rare_grams").alias("gram"))
+        known = self._with_probability(mentions.select("gram").distinct())
+        # Decimals add up to the same in any order, so copies of a text get equal scores.
+        rest = F.expr("double(sum(CAST(-ln(probability) AS decimal(18, 12)))) AS rest")
+        by_row = look_up(mentions, known, ["gram"], "inner").groupBy("row").agg(rest)
+        joined = scored.drop("rare_grams").join(by_row, "row", "left")
+        whole = joined.withColumn("surprise", F.expr("surprise + coalesce(rest, 0)"))
+        return materialize(whole.drop("row", "rest"))
+
+    def _with_probability(self, grams: DataFrame) -> DataFrame:
+        """Interpolate from the uniform distribution up to the longest context of each `gram`."""
+        own = "coalesce(try_element_at(kept, gram & 255), 0)"
+        refined = f"coalesce(({own} + freed * probability) / total, probability) AS probability"
+        grams = grams.withColumn("probability", F.lit(1 / 256))
+        for order in range(1, self.arrays.order + 1):
+            contexts = materialize(self.contexts.where(F.col("order") == order))
+            context = F.shiftright("gram", 8).bitwiseAND(256 ** (order - 1) - 1)
+            placed = look_up(grams.withColumn("context", context), contexts, ["context"])
+            grams = placed.selectExpr("gram", refined)
+        return grams
+
+
+def train_kneser_ney(docs: DataFrame, order: int = 5, array_grams: int = 1_000_000) -> KneserNey:
+    """The model of all whole texts, null as empty.
+
+    The arrays take at most 32 bytes for each of `array_grams`. That changes the cost of scoring,
+    never a probability.
+    """
     if not 1 <= order <= 7:
         raise ValueError("the order must be between 1 and 7")
     counts = materialize(_adjusted_counts(docs, order))
@@ -87,18 +142,26 @@ def train_kneser_ney(docs: DataFrame, order: int = 5, max_grams: int = 1_000_000
     census = kinds.count().collect()
     discounts = F.array(*(F.lit(_discounts(census, length)) for length in range(1, order + 1)))
     discount = discounts[F.col("order") - 1][F.expr("int(least(adjusted, 3)) - 1")]
+    counts = counts.withColumns({"discount": discount, "context": F.shiftright("gram", 8)})
     # A context has 256 continuations at most.
-    total = F.sum("adjusted").over(Window.partitionBy("order", F.shiftright("gram", 8)))
+    contexts = counts.groupBy("order", "context").agg(
+        F.sum("adjusted").alias("total"),
+        F.sum("discount").alias("freed"),
+        F.expr("map_from_entries(collect_list(struct(gram & 255, adjusted - discount))) AS kept"),
+    )
+    least_grade = _least_stored_grade(census, array_grams)
     stored = (
-        counts.withColumn("share", (F.col("adjusted") - discount) / total)
-        .where(F.col("grade") >= _least_stored_grade(census, max_grams))
-        .select("order", "gram", "share")
+        counts.where(F.col("grade") >= least_grade)
+        .join(contexts, ["order", "context"])
+        .withColumn("share", F.expr("(adjusted - discount) / total"))
+        .selectExpr("order", "gram", "share", "freed / total AS backoff")
         .toArrow()
     )
-    model = None
+    arrays = None
     for length in range(1, order + 1):
-        model = _extend(model, length, stored.filter(pc.field("order") == length).sort_by("gram"))
-    return model
+        own = stored.filter(pc.field("order") == length)
+        arrays = _extend(arrays, length, own, is_complete=least_grade == 0)
+    return KneserNey(arrays, contexts)
 
 
 def _adjusted_counts(docs: DataFrame, order: int) -> DataFrame:
@@ -139,24 +202,25 @@ def _discounts(census: list[Row], order: int) -> list[float]:
     return estimates if min(estimates) > 0 else _DEFAULT_DISCOUNTS
 
 
-def _least_stored_grade(census: list[Row], max_grams: int) -> int:
+def _least_stored_grade(census: list[Row], array_grams: int) -> int:
     stored = 0
     for row in sorted(census, key=lambda row: -row["grade"]):
         stored += row["count"]
-        if stored > max_grams:
+        if stored > array_grams:
             return row["grade"] + 1
     return 0
 
 
-def _backed_off(lower: KneserNey | None, grams: np.ndarray) -> np.ndarray | float:
+def _backed_off(lower: GramArrays | None, grams: np.ndarray) -> np.ndarray | float:
     return lower.probability(grams) if lower else 1 / 256
 
 
-def _extend(lower: KneserNey | None, order: int, stored: pa.Table) -> KneserNey:
-    grams, shares = stored["gram"].to_numpy().view(np.uint64), stored["share"].to_numpy()
-    contexts, context_of = np.unique(grams >> 8, return_inverse=True)
-    backoffs = 1.0 - np.bincount(context_of, shares)
-    probabilities = shares + backoffs[context_of] * _backed_off(lower, grams)
-    return KneserNey(
-        order, SortedHashes.of(grams, probabilities), SortedHashes.of(contexts, backoffs), lower
-    )
+def _extend(
+    lower: GramArrays | None, order: int, stored: pa.Table, is_complete: bool
+) -> GramArrays:
+    """A suffix occurs at least as often as its n-gram, so `lower` holds all that are needed."""
+    grams, backoffs = stored["gram"].to_numpy().view(np.uint64), stored["backoff"].to_numpy()
+    probabilities = stored["share"].to_numpy() + backoffs * _backed_off(lower, grams)
+    contexts, firsts = np.unique(grams >> 8, return_index=True)
+    by_context = SortedHashes.of(contexts, backoffs[firsts])
+    return GramArrays(order, SortedHashes.of(grams, probabilities), by_context, lower, is_complete)

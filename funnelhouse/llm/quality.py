@@ -15,14 +15,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelhouse.distributed.folders import materialize
 from funnelhouse.distributed.percentiles import describe
 from funnelhouse.distributed.shuffles import look_up
-from funnelhouse.llm.kneser_ney import CHUNK_BYTES, KneserNey, train_kneser_ney
+from funnelhouse.llm.kneser_ney import (
+    CHUNK_BYTES,
+    SURPRISE_FIELDS,
+    GramArrays,
+    KneserNey,
+    train_kneser_ney,
+)
 from funnelhouse.llm.texts import annotate, as_bytes
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-_FIELDS = pa.schema({**dict.fromkeys(COUNTS, pa.int64()), "log_perplexity": pa.float64()})
+_FIELDS = pa.schema(dict.fromkeys([*COUNTS, "words_and_end"], pa.int64()) | SURPRISE_FIELDS)
 _SYMBOLS = b"#*$%&|<>"
 _MARKS = string.punctuation.encode()
 # White space, and the bytes that continue a UTF-8 character.
@@ -58,13 +63,17 @@ def judge_quality(
     and empty ones fail the base rules. Ids may be null or repeat, and other columns are ignored. An
     empty table gives no rows.
     """
-    measure = partial(_measure, model=model or train_kneser_ney(docs))
+    model = model or train_kneser_ney(docs)
+    measure = partial(_measure, arrays=model.arrays)
     # Inside a struct, the null language joins like any other.
     rows = docs.select("doc_id", F.struct("lang").alias("language"), "text")
     too_short = F.col("n_words") < rules.min_words
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    measured = annotate(rows, measure, _FIELDS, CHUNK_BYTES).drop("text")
-    measured = materialize(measured.withColumn("base_failed", too_short | repetitive))
+    scored = model.finish(annotate(rows, measure, _FIELDS, CHUNK_BYTES).drop("text"))
+    per_word = F.col("surprise") / F.col("words_and_end")
+    measured = scored.withColumns(
+        {"base_failed": too_short | repetitive, "log_perplexity": per_word}
+    )
     return look_up(measured, _bands(measured, rules), ["language"]).selectExpr(
         "doc_id",
         *COUNTS,
@@ -89,10 +98,10 @@ def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
     )
 
 
-def _measure(texts: pa.Array, model: KneserNey) -> list:
+def _measure(texts: pa.Array, arrays: GramArrays) -> list:
     encoded = as_bytes(texts)
     words_and_end = np.array([len(text.translate(None, _MARKS).split()) + 1 for text in encoded])
-    return [*zip(*map(_count, encoded)), model.surprise(texts) / words_and_end]
+    return [*zip(*map(_count, encoded)), words_and_end, *arrays.surprise(texts)]
 
 
 def _count(text: bytes) -> tuple[int, int, int, int, int]:

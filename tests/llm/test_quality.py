@@ -7,8 +7,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from funnelhouse.llm.kneser_ney import train_kneser_ney
+from funnelhouse.llm.kneser_ney import SURPRISE_FIELDS, train_kneser_ney
 from funnelhouse.llm.quality import judge_quality
+from funnelhouse.llm.texts import annotate
 from tests.llm.samples import documents, in_any_order, odd_rows, prose, with_clashes, words_of
 
 
@@ -49,25 +50,31 @@ def counts_of(text):
     return *counts, len(words) < 50 or 2 * repeats > len(words)
 
 
-def test_the_model_equals_the_textbook_formula(spark):
+@pytest.mark.parametrize("array_grams", [1_000_000, 100])
+def test_the_model_equals_the_textbook_formula_whatever_fits_the_arrays(spark, array_grams):
     texts = [prose(n, 60, lang) for n in range(4) for lang in ("north", "south")] + [""]
     chance = textbook(Counter(gram for text in texts for gram in grams_of(text, 4)))
     probes = [texts[0], prose(77, 10, "south"), "unseen 🔥", ""]
     expected = [-sum(np.log(chance(gram)) for gram in grams_of(text, 4)) for text in probes]
-    model = train_kneser_ney(documents(spark, texts), order=4)
-    assert model.surprise(pa.array(probes)) == pytest.approx(expected)
-
-
-def test_a_pruned_model_is_bounded_and_still_adds_up_to_one(spark):
-    model = train_kneser_ney(documents(spark, map(prose, range(20))), order=3, max_grams=100)
-    orders = model, model.lower, model.lower.lower
-    assert 50 < sum(len(order.probabilities.hashes) for order in orders) <= 100
+    model = train_kneser_ney(documents(spark, texts), order=4, array_grams=array_grams)
+    scored = annotate(documents(spark, probes), model.arrays.surprise, pa.schema(SURPRISE_FIELDS))
+    found = [row.surprise for row in model.finish(scored).orderBy("doc_id").collect()]
+    assert found == pytest.approx(expected, rel=1e-9)
+    arrays, stored = model.arrays, 0
+    while arrays:
+        arrays, stored = arrays.lower, stored + len(arrays.probabilities.hashes)
+    assert 50 < stored <= array_grams
+
+
+def test_the_chances_after_a_context_add_up_to_one(spark):
+    model = train_kneser_ney(documents(spark, map(prose, range(20))), order=3)
     for context in (b"ka", b"o ", b"??"):
         grams = np.arange(256, dtype=np.uint64) + 256 * int.from_bytes(context)
-        assert model.probability(grams).sum() == pytest.approx(1)
+        assert model.arrays.probability(grams).sum() == pytest.approx(1)
 
 
-def test_counts_and_verdicts(spark):
+@pytest.mark.parametrize("array_grams", [1_000_000, 0])
+def test_counts_and_verdicts(spark, array_grams):
     draw = random.Random(1)
     junk = [
         " ".join("".join(draw.choices("qwxzjvkp", k=7)) for _ in range(80)),
@@ -81,7 +88,7 @@ def test_counts_and_verdicts(spark):
     rows += [{"doc_id": n, "text": prose(n, 150, lang), "lang": lang} for n, lang in langs]
     rows += [{"doc_id": 80, "text": prose(80, 50)}, *odd_rows()]
     docs = with_clashes(documents(spark, rows), "n_words", "language", "kept")
-    judged = judge_quality(docs).collect()
+    judged = judge_quality(docs, model=train_kneser_ney(docs, array_grams=array_grams)).collect()
     expected = [(row["doc_id"], *counts_of(row["text"])) for row in rows]
     assert in_any_order(row[:7] for row in judged) == in_any_order(expected)
     assert {row.doc_id for row in judged if row.kept} == {*range(81), 9100, 9200, None}
