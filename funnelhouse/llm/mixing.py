@@ -72,12 +72,12 @@ def _sample(docs: DataFrame, mix: Mix) -> DataFrame:
 
     # Inside a struct, the null source joins like any other.
     keyed = docs.select(row_key(), "doc_id", F.struct("source").alias("stratum"), "text")
-    units = materialize(annotate(keyed, count_words, pa.schema({"size": pa.int64()})).drop("text"))
+    sized = annotate(keyed, count_words, pa.schema({"size": pa.int64()})).drop("text")
+    units = materialize(sized.withColumn("serial", F.monotonically_increasing_id()))
     sources = _targets(units, mix)
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    open_units = look_up(units, sources, ["stratum"]).select(
-        *("row_key", "doc_id", "stratum.source", "size", "source_size", "target", "pool"),
-        F.xxhash64("doc_id", "size", F.lit(mix.seed)).alias("draw"),
+    open_units = look_up(_with_draws(units, mix.seed), sources, ["stratum"]).select(
+        *("row_key", "doc_id", "stratum.source", "size", "source_size", "target", "pool", "draw"),
         F.floor(rate).alias("copies"),
         (rate - F.floor(rate)).alias("chance"),
     )
@@ -95,6 +95,18 @@ def _sample(docs: DataFrame, mix: Mix) -> DataFrame:
             return reduce(DataFrame.union, settled).withColumn("copies", copies)
 
 
+def _with_draws(units: DataFrame, seed: int) -> DataFrame:
+    """Give every row a `draw` of its own, so that repeated or missing ids fill no single block.
+
+    The serial number only orders identical rows, among which it makes no difference.
+    """
+    alike = OrderedGroups.of(units, ["doc_id", "size"], ["stratum", "row_key", "serial"])
+    numbered = alike.annotate(repeat=position()).rows()
+    # The hash skips nulls, so only repeats are told apart by their number.
+    draw = F.xxhash64("doc_id", "size", F.expr("nullif(repeat, 1)"), F.lit(seed))
+    return numbered.withColumn("draw", draw)
+
+
 def _targets(units: DataFrame, mix: Mix) -> DataFrame:
     """Raise the words per unit of weight until the budget is spent or every source is exhausted."""
     sources = materialize(_weighted_sources(units, mix))
