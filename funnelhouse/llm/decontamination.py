@@ -1,9 +1,12 @@
 """Find documents that hold a passage of a benchmark, word for word or lightly edited.
 
-Items are cut into overlapping windows. By the q-gram lemma, a window of m characters that occurs
-with at most k edits leaves m + 1 - q(k + 1) of its q-grams intact, all within k + 1 neighbouring
-diagonals (Rasmussen, Stoye and Myers, 2006). Shared q-grams are counted in the band that starts at
-each diagonal, and only bands that reach the bound are aligned. The filter loses no match.
+A passage is any stretch of an item, from any offset, that has a least length. By the q-gram lemma,
+m characters that occur with at most k edits leave m + 1 - q(k + 1) of their q-grams intact, all
+within k + 1 neighbouring diagonals (Rasmussen, Stoye and Myers, 2006). Shared q-grams are counted
+in the band that starts at each diagonal. In bands that reach the bound, the same lemma for shorter
+grams picks the offsets that are worth aligning. Neither filter loses a match.
+
+Long items are indexed in tiles, which overlap so far that each offset has all its passages in one.
 """
 
 from collections.abc import Iterator
@@ -24,10 +27,11 @@ from funnelhouse.llm.texts import annotate, ranges, spaced_words, starts_of, who
 _PUNCTUATION = bytes(code for code in range(128) if not chr(code).isalnum())
 _LEAK = pa.struct({"item_id": pa.int64(), "item_offset": pa.int64(), "edits": pa.int32()})
 _FIELDS = pa.schema({"leaks": pa.list_(_LEAK)})
-# A hit is one integer: its window above this many bits, and its diagonal, shifted up, below them.
+# A hit is one integer: its tile above this many bits, and its diagonal, shifted up, below them.
 _DIAGONAL_BITS = 34
 _HITS_AT_ONCE = 2**21
-_BANDS_AT_ONCE = 2**13
+_BANDS_AT_ONCE = 2**10
+_SHORT_Q = 4
 _CHUNK_BYTES = 2**19
 
 
@@ -35,32 +39,44 @@ _CHUNK_BYTES = 2**19
 class Matching:
     """What counts as a leak. Case, ASCII punctuation and spacing never matter."""
 
-    # Windows overlap by half, so any passage of one and a half windows holds a whole one.
-    window_chars: int = 100
+    # The least length of a passage, about 13 words. A shorter item is one passage.
+    window_chars: int = 75
     error_rate: float = 0.1
     q: int = 8
     # Shorter items would be found in clean text by chance, and are not looked for.
     min_item_chars: int = 24
-    # Windows in one index. A larger benchmark takes more passes, with the same result.
-    block_windows: int = 20_000
+    # Offsets in one index. A larger benchmark takes more passes, with the same result.
+    block_windows: int = 1_000_000
 
     def __post_init__(self) -> None:
         if not 4 <= self.q <= self.min_item_chars <= self.window_chars or self.error_rate < 0:
             raise ValueError("need 4 <= q <= min_item_chars <= window_chars and error_rate >= 0")
 
     def edit_budget(self, length: int) -> int:
-        """Edits allowed in a window; never so many that no q-gram need survive."""
+        """Edits allowed in a passage; never so many that no q-gram need survive."""
         return min(int(length * self.error_rate), length // self.q - 1)
 
+    def passage_lengths(self) -> list[int]:
+        """The lengths that need trying: the least, and each one that allows a further edit.
+
+        If a passage of twice the least length or more matches, so does one of its halves.
+        """
+        longer = range(self.window_chars + 1, 2 * self.window_chars)
+        steps = (size for size in longer if self.edit_budget(size) > self.edit_budget(size - 1))
+        return [self.window_chars, *steps]
+
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """Add `leaks` to every row: a sorted `(item_id, item_offset, edits)` for each window it holds.
+    """Add `leaks` to every row: a sorted `(item_id, item_offset, edits)` for each passage it holds.
+
+    `item_offset` is where the passage starts in the normalised item, and `edits` the fewest of any
+    match from there under twice the least length; longer ones show as their parts. Texts are
+    searched whole. One that is shorter than a passage and than an edited item holds nothing, nor
+    does a null one. Null and short items are passed over.
 
-    `item_offset` is the window's place in the normalised item, and `edits` the fewest that any of
-    its occurrences needs. Texts are searched whole; null and empty ones hold nothing. Null and
-    short items are passed over, repeated items count once, and a null `item_id` is reported as
-    null. A column named `leaks` is replaced; others stay. Texts are not shuffled while the
-    benchmark fits into one block. Rows may repeat or lack an id, and an empty table gives no rows.
+    Repeated items count once, and a null `item_id` is reported as null. A column named `leaks` is
+    replaced; others stay. Texts are not shuffled while the benchmark fits into one block. Rows may
+    repeat or lack an id, and an empty table gives no rows.
     """
     found = _with_leaks(docs.drop("leaks"), benchmark, matching)
     return found.select("row.*", F.array_sort("leaks").alias("leaks"))
@@ -78,7 +94,7 @@ def _with_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> Da
     rows = docs.select("text", F.sha2(whole_text(), 256).alias("digest"), whole_row())
     passes = (
         annotate(rows, _Index(block, matching).search, _FIELDS, _CHUNK_BYTES)
-        for block in _window_blocks(benchmark, matching)
+        for block in _tile_blocks(benchmark, matching)
     )
     first = next(passes)
     others = [materialize(one.select("digest", F.explode("leaks").alias("leak"))) for one in passes]
@@ -93,22 +109,26 @@ def _normalised(texts: pa.Array) -> list[str]:
     return [text[:-1] for text in spaced_words(pc.utf8_lower(texts), _PUNCTUATION).to_pylist()]
 
 
-def _window_blocks(benchmark: DataFrame, matching: Matching) -> Iterator[dict[str, set[tuple]]]:
-    """One or more blocks, each mapping a window's text to its `(item_id, offset)` places."""
-    block, size = {}, 0
+def _tile_blocks(benchmark: DataFrame, matching: Matching) -> Iterator[dict[tuple, set[tuple]]]:
+    """One or more blocks, each mapping a tile to its `(item_id, offset)` places.
+
+    A tile is a piece of text, and the number of leading offsets whose passages it answers for.
+    """
+    block, size, stride = {}, 0, matching.passage_lengths()[-1]
     items = benchmark.select(F.col("item_id").cast("bigint"), whole_text())
     for item_id, written in items.toLocalIterator():
         [text] = _normalised(pa.array([written]))
         if len(text) < matching.min_item_chars:
             continue
-        last = max(0, len(text) - matching.window_chars)
-        for offset in [*range(0, last, matching.window_chars // 2), last]:
-            if size == matching.block_windows:
+        offsets = range(0, max(1, len(text) - stride), stride)
+        for offset in offsets:
+            if size >= matching.block_windows:
                 yield block
                 block, size = {}, 0
-            window = text[offset : offset + matching.window_chars]
-            block.setdefault(window, set()).add((item_id, offset))
-            size += 1
+            piece = text[offset : offset + 2 * stride]
+            owned = stride if offset < offsets[-1] else len(piece)
+            block.setdefault((piece, owned), set()).add((item_id, offset))
+            size += max(owned, stride // 2)
     yield block
 
 
@@ -117,43 +137,64 @@ def _code_points(text: str) -> np.ndarray:
 
 
 class _Index:
-    """The q-grams of a block of windows, by hash. Colliding q-grams only cause more alignments."""
+    """The q-grams of a block of tiles, by hash. Colliding q-grams only cause more alignments."""
 
-    def __init__(self, block: dict[str, set[tuple]], matching: Matching) -> None:
-        self.q, self.width = matching.q, matching.window_chars
-        self.slack = matching.edit_budget(self.width)
+    def __init__(self, block: dict[tuple, set[tuple]], matching: Matching) -> None:
+        tried = matching.passage_lengths()
+        self.q, self.width = matching.q, 2 * tried[-1]
+        self.slack = matching.edit_budget(tried[-1])
         self.places = list(block.values())
-        self.lengths = np.array([len(window) for window in block], np.int64)
-        self.budgets = np.array([matching.edit_budget(len(window)) for window in block], np.int64)
-        self.needed = self.lengths + 1 - self.q * (self.budgets + 1)
-        chars = _code_points("".join(window.ljust(self.width) for window in block))
-        self.windows = chars.reshape(-1, self.width)
+        self.lengths = np.array([len(piece) for piece, _ in block], np.int64)
+        self.owned = np.array([owned for _, owned in block], np.int64)
+        self.shortest, self.longer = np.minimum(self.lengths, tried[0]), tried[1:]
+        self.budget_of = np.array([matching.edit_budget(size) for size in range(tried[-1] + 1)])
+        sizes = np.minimum(self.lengths[:, None], tried)
+        self.budgets = self.budget_of[sizes].max(axis=1)
+        self.needed = self._intact(sizes, self.q).min(axis=1)
+        self.shortest_text = np.minimum(self.lengths - self.budgets, tried[0])
+        chars = _code_points("".join(piece.ljust(self.width) for piece, _ in block))
+        self.tiles = chars.reshape(-1, self.width)
 
         self.hash_bits = min(22, 4 + len(chars).bit_length())
-        window, offset = np.nonzero(np.arange(self.width) <= self.lengths[:, None] - self.q)
-        buckets = self._hash_grams(chars)[window * self.width + offset]
-        self.entries = ((window << _DIAGONAL_BITS) + self.width - offset)[np.argsort(buckets)]
+        tile, offset = np.nonzero(np.arange(self.width) <= self.lengths[:, None] - self.q)
+        buckets = self._hash_grams(chars)[tile * self.width + offset]
+        self.entries = ((tile << _DIAGONAL_BITS) + self.width - offset)[np.argsort(buckets)]
         self.bucket_sizes = np.bincount(buckets, minlength=2**self.hash_bits).astype(np.int32)
         self.bucket_starts = starts_of(self.bucket_sizes).astype(np.int32)
 
     def search(self, texts: pa.Array) -> list[list[list[tuple]]]:
         """The column of leaks for a chunk of texts."""
-        # No alignment can afford to cross this gap from one text into the next.
-        gap = "\0" * (self.slack + 1)
-        padded = [text + gap for text in _normalised(texts)]
-        ends = np.cumsum([len(text) for text in padded])
-        chars = _code_points(gap + "".join(padded))
+        # No band that holds a match in one text reaches beyond the middle of the gap to the next.
+        half_gap = "\0" * (2 * self.slack + 1)
+        padded = [half_gap + text + half_gap for text in _normalised(texts)]
+        sizes = np.array([len(text) for text in padded])
+        ends, text_chars = sizes.cumsum(), sizes - 2 * len(half_gap)
+        chars = _code_points("".join(padded))
         least = [{} for _ in padded]
-        for windows, diagonals in self._promising_bands(chars):
-            edits = self._align(chars, windows, diagonals)
-            rows = ends.searchsorted(diagonals + self.lengths[windows] // 2 - len(gap), "right")
-            matches = np.column_stack([rows, windows, edits])[edits <= self.budgets[windows]]
-            for row, window, count in matches.tolist():
-                least[row][window] = min(count, least[row].get(window, count))
+        for bands in self._promising_bands(chars):
+            tiles, starts, positions, is_exact = self._promising_starts(chars, *bands)
+            edits, unsure = np.zeros_like(tiles), ~is_exact
+            if unsure.any():
+                edits[unsure] = self._align(chars, tiles[unsure], starts[unsure], positions[unsure])
+            rows = ends.searchsorted(positions + self.shortest[tiles] // 2, "right")
+            is_long_enough = text_chars.take(rows, mode="clip") >= self.shortest_text[tiles]
+            is_match = (edits <= self.slack) & is_long_enough
+            matches = np.column_stack([rows, tiles, starts, edits])[is_match]
+            for row, tile, start, count in matches.tolist():
+                least[row][tile, start] = min(count, least[row].get((tile, start), count))
         return [list(map(self._as_leaks, least))]
 
-    def _as_leaks(self, edits: dict[int, int]) -> list[tuple]:
-        return [(*place, count) for window, count in edits.items() for place in self.places[window]]
+    def _as_leaks(self, edits: dict[tuple[int, int], int]) -> list[tuple]:
+        leaks = {
+            (item_id, offset + start, count)
+            for (tile, start), count in edits.items()
+            for item_id, offset in self.places[tile]
+        }
+        return list(leaks)
+
+    def _intact(self, sizes: np.ndarray | int, q: int) -> np.ndarray:
+        """How many q-grams survive at least in matching passages of these sizes."""
+        return sizes + 1 - q * (self.budget_of[sizes] + 1)
 
     def _hash_grams(self, chars: np.ndarray) -> np.ndarray:
         hashes = np.zeros(max(0, len(chars) - self.q + 1), np.uint32)
@@ -163,7 +204,7 @@ class _Index:
         return hashes >> 32 - self.hash_bits
 
     def _promising_bands(self, chars: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Batches of windows, each with the first diagonal of a band that has enough hits."""
+        """Batches of tiles, each with the first diagonal of a band that has enough hits."""
         buckets = self._hash_grams(chars)
         positions = np.flatnonzero(self.bucket_sizes.take(buckets) > 0)
         buckets = buckets[positions]
@@ -175,30 +216,82 @@ class _Index:
             entries = (firsts[part] - starts_of(sizes[part]))[owner] + np.arange(len(owner))
             bands = self._band_starts(np.sort(self.entries[entries] + positions[part][owner]))
             for start in range(0, len(bands), _BANDS_AT_ONCE):
-                windows, shifted = divmod(bands[start : start + _BANDS_AT_ONCE], 2**_DIAGONAL_BITS)
-                yield windows, shifted - self.width
+                tiles, shifted = divmod(bands[start : start + _BANDS_AT_ONCE], 2**_DIAGONAL_BITS)
+                yield tiles, shifted - self.width
 
     def _band_starts(self, hits: np.ndarray) -> np.ndarray:
-        """The sorted hits that have enough others within their window's edit budget after them."""
+        """The sorted hits that have enough others within their tile's edit budget after them."""
         later = hits[self.needed.min() - 1 :]
         first = np.flatnonzero(later - hits[: len(later)] <= self.slack)
-        windows = hits[first] >> _DIAGONAL_BITS
-        last = first + self.needed[windows] - 1
-        is_narrow = hits.take(last, mode="clip") - hits[first] <= self.budgets[windows]
+        tiles = hits[first] >> _DIAGONAL_BITS
+        last = first + self.needed[tiles] - 1
+        is_narrow = hits.take(last, mode="clip") - hits[first] <= self.budgets[tiles]
         return np.unique(hits[first[is_narrow & (last < len(hits))]])
 
-    def _align(self, chars: np.ndarray, windows: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
-        """The least edit distance of each window to the text within `slack` of its diagonal."""
-        band = 2 * self.slack + 1
-        reach = np.arange(-self.slack, self.width + self.slack)[:, None]
-        regions = chars.take(diagonals + reach, mode="clip")
+    def _promising_starts(
+        self, chars: np.ndarray, tiles: np.ndarray, diagonals: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """Where passages may start in these bands: the tile, the offset and the place in the text.
+
+        Also gives whether the shortest passage stands there unedited, which saves aligning it.
+        """
+        reach = np.arange(-self.slack, self.width + self.slack)
+        regions, wanted = chars.take(diagonals[:, None] + reach, mode="clip"), self.tiles[tiles]
+        seen, grams = _short_grams(regions), _short_grams(wanted)
+        is_shared = np.zeros(grams.shape, bool)
+        for shift in range(2 * self.slack + 1):
+            is_shared |= seen[:, shift : shift + grams.shape[1]] == grams
+        sizes = np.minimum(self.lengths[tiles, None], [self.shortest.max(), *self.longer])
+        needed = self._intact(sizes, _SHORT_Q)
+        kept = np.flatnonzero(is_shared.sum(axis=1) >= needed.min(axis=1))
+        tiles, sizes, needed, is_shared = tiles[kept], sizes[kept], needed[kept], is_shared[kept]
+
+        offsets = np.arange(grams.shape[1])
+        is_promising = np.zeros_like(is_shared)
+        for size, least in zip(sizes.T[..., None], needed.T[..., None]):
+            fits = offsets + size <= self.lengths[tiles, None]
+            is_promising |= fits & (_sums_ahead(is_shared, size) >= least)
+        bands, starts = np.nonzero(is_promising & (offsets < self.owned[tiles, None]))
+        differs = regions[kept, self.slack : self.slack + self.width] != wanted[kept]
+        is_exact = _sums_ahead(differs, sizes[:, :1])[bands, starts] == 0
+        return tiles[bands], starts, diagonals[kept][bands] + starts, is_exact
+
+    def _align(
+        self, chars: np.ndarray, tiles: np.ndarray, starts: np.ndarray, positions: np.ndarray
+    ) -> np.ndarray:
+        """The fewest edits of a matching passage from each start, or more than `slack` if none."""
+        band, longest = 2 * self.slack + 1, self.width // 2
+        reach = np.arange(-self.slack, longest + self.slack)
+        regions = np.array([chars.take(positions + step, mode="clip") for step in reach])
         insertions = np.arange(band, dtype=np.int32)[:, None]
-        costs = np.zeros((band, len(windows)), np.int32)
-        least_by_length = []
-        for row, wanted in enumerate(self.windows[windows].T):
+        costs = np.zeros((band, len(tiles)), np.int32)
+        firsts, room = tiles * self.width + starts, self.lengths[tiles] - starts
+        shortest, fewest = self.shortest[tiles], np.full(len(tiles), self.slack + 1)
+        for row, size in enumerate(range(1, longest + 1)):
             after_deletion = costs[1:] + 1
-            costs = costs + (regions[row : row + band] != wanted)
+            costs += regions[row : row + band] != self.tiles.take(firsts + row, mode="clip")
             np.minimum(costs[:-1], after_deletion, out=costs[:-1])
             costs = np.minimum.accumulate(costs - insertions) + insertions
-            least_by_length.append(costs.min(axis=0))
-        return np.array(least_by_length)[self.lengths[windows] - 1, np.arange(len(windows))]
+            is_due = size <= room if size in self.longer else size == shortest
+            if is_due.any():
+                edits = costs.min(axis=0)
+                is_match = is_due & (edits <= self.budget_of[size])
+                np.minimum(fewest, edits, out=fewest, where=is_match)
+        return fewest
+
+
+def _short_grams(rows: np.ndarray) -> np.ndarray:
+    """A hash of the `_SHORT_Q` characters from each place in each row."""
+    narrow = rows.astype(np.uint16)
+    hashes = np.zeros((len(rows), rows.shape[1] - _SHORT_Q + 1), np.uint16)
+    for shift in range(_SHORT_Q):
+        hashes += narrow[:, shift : shift + hashes.shape[1]]
+        hashes *= 0x9E37
+    return hashes
+
+
+def _sums_ahead(flags: np.ndarray, spans: np.ndarray) -> np.ndarray:
+    """How many flags are set from each place on, within the span of its row."""
+    totals = np.pad(flags, ((0, 0), (1, 0))).cumsum(axis=1, dtype=np.int32)
+    stops = np.minimum(np.arange(flags.shape[1]) + spans, flags.shape[1])
+    return np.take_along_axis(totals, stops, axis=1) - totals[:, :-1]

@@ -2,6 +2,7 @@
 
 import random
 import re
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +21,23 @@ def normalised(text):
     return " ".join(re.findall(r"[^\W_]+", text.lower()))
 
 
-def least_edits(window, text):
-    chars, steps = np.array(list(text)), np.arange(len(text) + 1)
-    costs = np.zeros_like(steps)
-    for wanted in window:
-        costs = np.minimum(costs + 1, np.r_[len(window), costs[:-1] + (chars != wanted)])
+@cache
+def passages_held(item, text):
+    """The fewest edits by offset, from aligning every stretch of the item with the whole text."""
+    wanted, chars = (np.array(list(map(ord, one))) for one in (item, text))
+    offsets, steps = np.arange(len(item)), np.arange(len(text) + 1, dtype=np.int16)[:, None]
+    costs, fewest = np.zeros((len(steps), len(item)), np.int16), {}
+    for size in range(1, 150):
+        room = np.minimum(len(item) - offsets, 149)
+        is_open = (size <= room) & (costs.min(axis=0) <= room // 10)
+        offsets, costs = offsets[is_open], costs[:, is_open] + 1
+        agrees = chars[:, None] == wanted[offsets + size - 1]
+        costs[1:] = np.minimum(costs[1:], costs[:-1] - agrees)
         costs = np.minimum.accumulate(costs - steps) + steps
-    return costs.min()
+        for offset, edits in zip(offsets.tolist(), costs.min(axis=0).tolist()):
+            if size >= min(len(item), 75) and edits <= size // 10:
+                fewest.setdefault(offset, edits)
+    return sorted(fewest.items())
 
 
 def edited(text, draw, rate):
@@ -44,16 +55,11 @@ def test_leaks_equal_a_full_alignment(spark, monkeypatch, block_windows, hits_at
         for n in range(80)
     ]
     matching = Matching(block_windows=block_windows)
-    windows = [
-        (item_id, offset, plain[offset : offset + 100])
-        for item_id, plain in ((item_id, normalised(text)) for item_id, text in items)
-        for offset in sorted({*range(0, len(plain) - 100, 50), max(len(plain) - 100, 0)})
-    ]
     expected = [
         [
-            (item_id, offset, edits)
-            for item_id, offset, window in windows
-            if (edits := least_edits(window, normalised(text))) <= matching.edit_budget(len(window))
+            (item_id, *passage)
+            for item_id, item in items
+            for passage in passages_held(normalised(item), normalised(text))
         ]
         for text in texts
     ]
@@ -62,6 +68,21 @@ def test_leaks_equal_a_full_alignment(spark, monkeypatch, block_windows, hits_at
     assert {row.doc_id: row.leaks for row in found.collect()} == dict(enumerate(expected))
 
 
+@pytest.mark.parametrize(("size", "edits"), [(75, 0), (75, 7), (100, 0), (100, 10), (140, 14)])
+def test_excerpts_are_found_at_every_offset(spark, size, edits):
+    item = normalised(prose(700, 100)).replace(" ", "y")
+    excerpts = [list(item[start : start + size]) for start in range(len(item) - size + 1)]
+    for start, chars in enumerate(excerpts):
+        # Made-up damage, in turn spread evenly and crowded into the middle.
+        places = range(8, size, 9) if start % 2 else range(size // 2 - edits, size, 2)
+        for place in places[:edits]:
+            chars[place] = ["é", "", chars[place] + "z"][start % 3]
+    texts = [f"{prose(n, 5)} {''.join(chars)} {prose(-n, 5)}" for n, chars in enumerate(excerpts)]
+    found = find_leaks(documents(spark, texts), benchmark(spark, [(1, item)])).collect()
+    own = [leak.edits for row in found for leak in row.leaks if leak.item_offset == row.doc_id]
+    assert len(own) == len(texts) and max(own) <= edits
+
+
 def test_only_contaminated_rows_go(spark):
     item = prose(700, 60)
     leaky = [f"{prose(1, 30_000)} {item.upper()}", item[90:260].replace(" ", " \n ")]
