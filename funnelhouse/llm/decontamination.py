@@ -9,6 +9,7 @@ grams picks the offsets that are worth aligning. Neither filter loses a match.
 Long items are indexed in tiles, which overlap so far that each offset has all its passages in one.
 """
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -16,6 +17,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +35,11 @@ _HITS_AT_ONCE = 2**21
 _BANDS_AT_ONCE = 2**10
 _SHORT_Q = 4
 _CHUNK_BYTES = 2**19
+_SHORT_ITEM_BITS = 22
+# Letters of scripts that put spaces between words. In the others a word may end anywhere.
+_LETTER = r"[\w--[\p{Han}\p{scx=Hiragana}\p{scx=Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]]"
+_ONE_WORD = regex.compile(f"{_LETTER}*|.", regex.V1)
+_INSIDE_WORD = regex.compile(f"(?<={_LETTER}){_LETTER}", regex.V1)
 
 
 @dataclass(frozen=True)
@@ -43,7 +50,7 @@ class Matching:
     window_chars: int = 75
     error_rate: float = 0.1
     q: int = 8
-    # Shorter items would be found in clean text by chance, and are not looked for.
+    # With edits, shorter items would be found by chance, so they must stand word for word.
     min_item_chars: int = 24
     # Offsets in one index. A larger benchmark takes more passes, with the same result.
     block_windows: int = 1_000_000
@@ -72,7 +79,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     `item_offset` is where the passage starts in the normalised item, and `edits` the fewest of any
     match from there under twice the least length; longer ones show as their parts. Texts are
     searched whole. One that is shorter than a passage and than an edited item holds nothing, nor
-    does a null one. Null and short items are passed over.
+    does a null one. Items under `min_item_chars` must match exactly, between word boundaries. One
+    that is empty, or a lone word under `q` characters, shows no leak; a warning counts these.
 
     Repeated items count once, and a null `item_id` is reported as null. A column named `leaks` is
     replaced; others stay. Texts are not shuffled while the benchmark fits into one block. Rows may
@@ -113,12 +121,15 @@ def _tile_blocks(benchmark: DataFrame, matching: Matching) -> Iterator[dict[tupl
     """One or more blocks, each mapping a tile to its `(item_id, offset)` places.
 
     A tile is a piece of text, and the number of leading offsets whose passages it answers for.
+    A short item has no such offsets, since it is only matched whole.
     """
     block, size, stride = {}, 0, matching.passage_lengths()[-1]
     items = benchmark.select(F.col("item_id").cast("bigint"), whole_text())
+    passed_over = 0
     for item_id, written in items.toLocalIterator():
         [text] = _normalised(pa.array([written]))
-        if len(text) < matching.min_item_chars:
+        if len(text) < matching.q and _ONE_WORD.fullmatch(text):
+            passed_over += 1
             continue
         offsets = range(0, max(1, len(text) - stride), stride)
         for offset in offsets:
@@ -127,8 +138,11 @@ def _tile_blocks(benchmark: DataFrame, matching: Matching) -> Iterator[dict[tupl
                 block, size = {}, 0
             piece = text[offset : offset + 2 * stride]
             owned = stride if offset < offsets[-1] else len(piece)
-            block.setdefault((piece, owned), set()).add((item_id, offset))
+            tile = piece, owned if len(text) >= matching.min_item_chars else 0
+            block.setdefault(tile, set()).add((item_id, offset))
             size += max(owned, stride // 2)
+    if passed_over:
+        warnings.warn(f"benchmark items not searched, being empty or one short word: {passed_over}")
     yield block
 
 
@@ -136,10 +150,38 @@ def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
 
+class _ShortItems:
+    """Items to be found exactly, in a time that does not depend on how many there are."""
+
+    def __init__(self, places: dict[str, set[tuple]]) -> None:
+        self.places, self.sizes = places, set(map(len, places))
+        self.is_hash = np.zeros(2**_SHORT_ITEM_BITS if places else 0, bool)
+        lengths = np.array([len(item) for item in places], np.int64)
+        for size, hashes in self._hashes(_code_points("".join(places))):
+            self.is_hash[hashes[starts_of(lengths)[lengths == size]]] = True
+
+    def occurrences(self, text: str, chars: np.ndarray) -> Iterator[tuple[int, str]]:
+        """Where in the text, which has these code points, an item stands as whole words."""
+        for size, hashes in self._hashes(chars):
+            for start in np.flatnonzero(self.is_hash.take(hashes)).tolist():
+                item, edges = text[start : start + size], (start, start + size)
+                if item in self.places and not any(_INSIDE_WORD.match(text, at) for at in edges):
+                    yield start, item
+
+    def _hashes(self, chars: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        hashes = np.zeros(len(chars) + 1, np.uint32)
+        for size in range(1, max(self.sizes, default=0) + 1):
+            hashes = (hashes[:-1] + chars[size - 1 :]) * 0x9E3779B1
+            if size in self.sizes:
+                yield size, hashes >> 32 - _SHORT_ITEM_BITS
+
+
 class _Index:
     """The q-grams of a block of tiles, by hash. Colliding q-grams only cause more alignments."""
 
     def __init__(self, block: dict[tuple, set[tuple]], matching: Matching) -> None:
+        self.short = _ShortItems({piece: block[piece, 0] for piece, owned in block if not owned})
+        block = {(piece, owned): places for (piece, owned), places in block.items() if owned}
         tried = matching.passage_lengths()
         self.q, self.width = matching.q, 2 * tried[-1]
         self.slack = matching.edit_budget(tried[-1])
@@ -169,7 +211,11 @@ class _Index:
         padded = [half_gap + text + half_gap for text in _normalised(texts)]
         sizes = np.array([len(text) for text in padded])
         ends, text_chars = sizes.cumsum(), sizes - 2 * len(half_gap)
-        chars = _code_points("".join(padded))
+        joined = "".join(padded)
+        chars = _code_points(joined)
+        short_items = [set() for _ in padded]
+        for start, item in self.short.occurrences(joined, chars):
+            short_items[ends.searchsorted(start, "right")].add(item)
         least = [{} for _ in padded]
         for bands in self._promising_bands(chars):
             tiles, starts, positions, is_exact = self._promising_starts(chars, *bands)
@@ -182,14 +228,15 @@ class _Index:
             matches = np.column_stack([rows, tiles, starts, edits])[is_match]
             for row, tile, start, count in matches.tolist():
                 least[row][tile, start] = min(count, least[row].get((tile, start), count))
-        return [list(map(self._as_leaks, least))]
+        return [list(map(self._as_leaks, least, short_items))]
 
-    def _as_leaks(self, edits: dict[tuple[int, int], int]) -> list[tuple]:
+    def _as_leaks(self, edits: dict[tuple[int, int], int], short_items: set[str]) -> list[tuple]:
         leaks = {
             (item_id, offset + start, count)
             for (tile, start), count in edits.items()
             for item_id, offset in self.places[tile]
         }
+        leaks.update((*place, 0) for item in short_items for place in self.short.places[item])
         return list(leaks)
 
     def _intact(self, sizes: np.ndarray | int, q: int) -> np.ndarray:

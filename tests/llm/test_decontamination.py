@@ -95,6 +95,17 @@ def test_only_contaminated_rows_go(spark):
     assert in_any_order(row[:2] for row in kept.collect()) == in_any_order(expected)
 
 
+@pytest.mark.parametrize("block_windows", [20_000, 100])
+def test_short_items_are_found_as_whole_words_and_the_rest_is_counted(spark, block_windows):
+    # The questions are made up for this test.
+    items = benchmark(spark, enumerate(["Who wrote Kamiro?", "谁写了这本书", "ka", None]))
+    texts = ["Quiz: WHO wrote\nKamiro.", "who wrote Kamirota", "请问谁写了这本书呢", "ka"]
+    with pytest.warns(UserWarning, match="not searched.*: 2"):
+        found = find_leaks(documents(spark, texts), items, Matching(block_windows=block_windows))
+    leaks = [row.leaks for row in sorted(found.collect())]
+    assert leaks == [[(0, 0, 0)], [], [(1, 0, 0)], []]
+
+
 def test_empty_tables(spark):
     assert find_leaks(documents(spark, []), benchmark(spark, [(1, prose(1))])).collect() == []
     found = find_leaks(documents(spark, [prose(1), None]), benchmark(spark, []))
