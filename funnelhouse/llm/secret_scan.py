@@ -58,7 +58,8 @@ GENERIC_RULES = (
 # Private-key headers, JSON web tokens, passwords in URLs and HTTP bearer tokens.
 FORMAT_RULES = (
     Rule("pem", "-----BEGIN (?:[A-Z]+ )?PRIVATE KEY(?: BLOCK)?-----"),
-    Rule("jwt", r"\beyJ[\w-]{8,512}\.eyJ[\w-]{8,}\.[\w-]{16,}"),
+    # A header without the other parts is consumed and dropped, which keeps the scan linear.
+    Rule("jwt", r"\beyJ[\w-]{8,}(\.eyJ[\w-]{8,}\.[\w-]{16,})?", group=1),
     Rule("url", r"://[^\s:/@]+:[^\s:/@]{4,}@"),
     Rule("bearer", r"\bBearer [\w.~+/-]{24,}=*"),
 )
