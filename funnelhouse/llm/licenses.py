@@ -14,7 +14,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnelhouse.distributed.folders import materialize
@@ -57,8 +57,8 @@ def scan_licenses(
     """For each `doc_id`: its sorted `licenses`, their prevailing `terms`, and the `matches`.
 
     A match is `(first_word, last_word, license, terms, containment, shared)`, with words numbered
-    from 0. Of similar licenses that match the same passage, the one that explains most of it is
-    given, or all in case of a tie. `terms` is null where nothing was found.
+    from 0, and every occurrence has one. Of similar licenses that match the same passage, the one
+    that explains most of it is given, or all in case of a tie. `terms` is null without a match.
 
     Case and punctuation do not matter. Texts are read whole; null ones and those under three words,
     templates too, match nothing. Rows with the same id, or without one, are scanned separately and
@@ -72,18 +72,7 @@ def scan_licenses(
     windows = materialize(_windows(docs, known, scales))
     contents = windows.select(*_CONTENT).distinct()
     verified = look_up(windows, _verified(contents, known, scales, retrieval), _CONTENT, "inner")
-    places = "transform(filter(hits, hit -> array_contains(found, hit.shingle)), hit -> hit.place)"
-    matches = verified.selectExpr("doc_id", "version", "hits", "inline(templates)").selectExpr(
-        "doc_id",
-        "version",
-        f"array_min({places}) AS first_word",
-        f"array_max({places}) + 2 AS last_word",
-        "license",
-        "terms",
-        "size(found) / template_size AS containment",
-        "size(found) AS shared",
-        "2 * size(found) - template_size AS merit",
-    )
+    matches = _occurrences(verified, retrieval)
     found = docs.select("doc_id").unionByName(_best_matches(matches), allowMissingColumns=True)
     precedence = F.array_position(F.lit(list(TERMS)), F.col("match.terms"))
     return found.groupBy("doc_id").agg(
@@ -119,6 +108,7 @@ def _template_table(spark: SparkSession, templates: Sequence[LicenseTemplate]) -
         .agg(
             F.collect_set("shingle").alias("shingles"),
             F.expr(f"int(power(2, ceil(log2({_STRETCH} * count(*))))) AS stride"),
+            F.expr(f"int(ceil({_STRETCH} * count(*))) AS reach"),
         )
     )
 
@@ -164,7 +154,8 @@ def _verified(
     """The `templates` that each distinct window content retrieves and really contains."""
     index = _banded(known, scales, retrieval.rows_per_band).select("key", "template")
     retrieved = _banded(contents, scales, retrieval.rows_per_band).join(F.broadcast(index), "key")
-    wanted = known.selectExpr("template", "license", "terms", "shingles AS wanted")
+    wanted = known.selectExpr("template", "license", "terms", "reach", "shingles AS wanted")
+    template = F.struct("license", "terms", "reach", "found", "template_size")
     return (
         retrieved.select(*_CONTENT, "template")
         .distinct()
@@ -173,21 +164,67 @@ def _verified(
         .withColumn("template_size", F.size("wanted"))
         .where(F.size("found") / F.col("template_size") >= retrieval.min_containment)
         .groupBy(*_CONTENT)
-        .agg(F.expr("collect_list(struct(license, terms, found, template_size)) AS templates"))
+        .agg(F.collect_list(template).alias("templates"))
+    )
+
+
+def _occurrences(verified: DataFrame, retrieval: Retrieval) -> DataFrame:
+    """Each stretch of a window that holds enough of a template, and the `places` of its shingles.
+
+    A stretch starts with a run of the template's shingles, and ends with the last new one within
+    the template's `reach`, so it does not swallow a neighbour. If those are too few, it goes on.
+    """
+
+    def is_enough(hits: str) -> Column:
+        share = F.size(F.array_distinct(f"{hits}.shingle")) / F.col("template_size")
+        return share >= retrieval.min_containment
+
+    own = "array_sort(filter(hits, hit -> array_contains(found, hit.shingle)))"
+    starts = "array_except(hits.place, transform(hits, hit -> hit.place + 1))"
+    last_new = "array_position(hits.shingle, element_at(array_distinct(hits.shingle), -1))"
+    return (
+        verified.selectExpr("doc_id", "version", "hits", "inline(templates)")
+        .withColumn("hits", F.expr(own))
+        .withColumn("first_word", F.explode(F.expr(starts)))
+        .withColumn("hits", F.expr("filter(hits, hit -> hit.place >= first_word)"))
+        .where(is_enough("hits"))
+        .withColumn("near", F.expr("filter(hits, hit -> hit.place < first_word + reach)"))
+        .withColumn("hits", F.when(is_enough("near"), F.col("near")).otherwise(F.col("hits")))
+        .withColumn("places", F.expr(f"slice(hits.place, 1, int({last_new}))"))
+        .withColumn("last_word", F.array_max("places") + 2)
+        .withColumn("shared", F.size(F.array_distinct("hits.shingle")))
+        .withColumn("containment", F.expr("shared / template_size"))
+        .selectExpr(
+            "doc_id",
+            "version",
+            "struct(first_word, last_word, license, terms, containment, shared) AS match",
+            "places",
+            "2 * shared - template_size AS merit",
+        )
     )
 
 
 def _best_matches(matches: DataFrame) -> DataFrame:
-    """Each license's best `match` in a text, unless a better one covers the middle of it.
+    """Every `match` that holds its ground in its passage, which is a chain of overlapping ones.
 
     A match's `merit` is the shingles of its template that were found, less those that were not.
+    Matches are taken by merit, the least broken and shortest first. One gives way if it shares a
+    place with a taken one of its license, or if taken ones of more merit explain half its places.
     """
-    match = "struct(first_word, last_word, license, terms, containment, shared)"
-    by_license = matches.groupBy("doc_id", "version", "license").agg(
-        F.expr(f"max(struct(merit, -first_word AS earliness, {match} AS match)) AS best")
+    in_order = Window.partitionBy("doc_id", "version").orderBy("match.first_word")
+    reached = F.max("match.last_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    span = "match.last_word - match.first_word"
+    rival = f"struct(-merit AS rank, {span} - size(places) AS gaps, {span} AS span, match, places)"
+    passages = (
+        matches.withColumn("is_apart", F.col("match.first_word") > reached)
+        .withColumn("passage", F.count_if("is_apart").over(in_order))
+        .groupBy("doc_id", "version", "passage")
+        .agg(F.expr(f"sort_array(collect_set({rival})) AS rivals"))
     )
-    by_text = by_license.groupBy("doc_id", "version").agg(F.collect_list("best").alias("rivals"))
-    unbeaten = """filter(rivals, own -> NOT exists(rivals, other ->
-        other.merit > own.merit AND (own.match.first_word + own.match.last_word) / 2
-            BETWEEN other.match.first_word AND other.match.last_word))"""
-    return by_text.select("doc_id", F.explode(F.expr(unbeaten)["match"]).alias("match"))
+    repeats = """exists(taken, other ->
+        other.match.license = own.match.license AND arrays_overlap(other.places, own.places))"""
+    explained = "flatten(filter(taken, other -> other.rank < own.rank).places)"
+    is_beaten = f"2 * size(array_intersect(own.places, {explained})) >= size(own.places)"
+    unbeaten = f"""aggregate(rivals, slice(rivals, 1, 0), (taken, own) ->
+        if({repeats} OR {is_beaten}, taken, concat(taken, array(own))))"""
+    return passages.select("doc_id", F.explode(F.expr(unbeaten)["match"]).alias("match"))

@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import product
 
 import pytest
 
@@ -30,6 +31,25 @@ def test_every_template_is_found_alone_among_odd_rows(spark):
     assert [match[:2] for match in found[-1].matches] == [(20_000, 20_002), (20_003, 20_007)]
 
 
+def test_each_passage_keeps_its_own_license_at_any_distance(spark):
+    wording = {one.license: one.text for one in TEMPLATES}
+    names = ("GPL-2.0", "GPL-3.0", "BSD-2-Clause", "BSD-3-Clause", "All-Rights-Reserved")
+    gpl2, gpl3, bsd2, bsd3, reserved = ((name, wording[name]) for name in names)
+    notice = ("GPL-3.0", "licensed under the GNU General Public License, version 3.")
+    pairs = [(gpl2, notice), (gpl2, gpl3), (bsd3, bsd2), (gpl2, gpl2), (reserved, reserved)]
+    texts, expected = [], []
+    for pair, step, (lead, gap) in product(pairs, (1, -1), [(90, 0), (29, 20), (0, 600)]):
+        words, matches = ["before"] * lead, []
+        for name, text in pair[::step]:
+            own = re.findall(r"\w+", text)
+            matches.append((len(words), len(words) + len(own) - 1, name))
+            words += own + ["between"] * gap
+        texts.append(" ".join(words))
+        expected.append(matches)
+    found = scan_licenses(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [[match[:3] for match in row.matches] for row in found] == expected
+
+
 def test_edited_passages_match_exactly_when_enough_of_them_is_left(spark):
     draw = random.Random(1)
     wordings = {f"L{size}": [f"w{size}x{n}" for n in range(size)] for size in (12, 28, 53, 140)}
