@@ -65,8 +65,33 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache it outlives executors, cuts the lineage, lets later steps read only the columns
     they need, and tells the planner its true size. It is removed when the application ends.
     """
+    return _store(rows, scratch_folder(rows.sparkSession, "stage"))
+
+
+class Relay:
+    """Scratch tables for an iteration in which each state is computed from the one before.
+
+    Storing a state removes the table that this relay made for the one before, so any number of
+    rounds takes the room of two.
+    """
+
+    def __init__(self) -> None:
+        self._folder: str | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """As `materialize`. What the call before returned cannot be read afterwards."""
+        spark = rows.sparkSession
+        folder = scratch_folder(spark, "relay")
+        stored = _store(rows, folder)
+        if self._folder is not None:
+            file_system, path = _locate(spark, self._folder)
+            file_system.delete(path, True)
+        self._folder = folder
+        return stored
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "stage")
     rows.write.parquet(folder)
     file_system, path = _locate(spark, folder)
     file_system.deleteOnExit(path)
