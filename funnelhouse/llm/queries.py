@@ -1,29 +1,38 @@
 """The corpus operators with their production settings, as queries over a folder of tables."""
 
 from collections.abc import Iterable
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelhouse.distributed.folders import scratch_folder
-from funnelhouse.distributed.shuffles import spread
+from funnelhouse.distributed.shuffles import look_up, spread
 from funnelhouse.llm.chat import INSTRUCT, format_conversations, read_back
 from funnelhouse.llm.decontamination import find_leaks
 from funnelhouse.llm.language import identify_languages, learn_languages
 from funnelhouse.llm.licenses import scan_licenses
 from funnelhouse.llm.mixing import Mix, plan_mix
+from funnelhouse.llm.packing import cut_pieces, place_pieces
+from funnelhouse.llm.periodic_runs import find_periodic_runs
 from funnelhouse.llm.personal_data import KINDS, find_personal_data
 from funnelhouse.llm.quality import judge_quality
 from funnelhouse.llm.scoring import score_documents
 from funnelhouse.llm.secret_scan import GENERIC_RULES, BlobLedger, scan_secrets
 from funnelhouse.llm.simhash import SimHash, near_duplicate_groups
+from funnelhouse.llm.tokens import Vocabulary
+from funnelhouse.llm.vector_codes import Quantizer, compress_vectors
 
 NEAR_DUPLICATES = SimHash(shingle_words=3, max_distance=3)
 TRAINING_MIX = Mix(weights=(3, 1, 2), budget=1.5, max_repeats=2)
+VECTOR_CODES = Quantizer(parts=4, entries=256, rounds=4, scale=1024)
+VOCABULARY = Vocabulary("word_bpe_49k.json", end_id=1, by_word=True)
+SEQUENCE_TOKENS = 4096
+MIN_RUN_WORDS = 12
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of `documents`, `benchmark` and `conversations`."""
+    """One of `documents`, `benchmark`, `conversations` and `embeddings`."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -101,6 +110,44 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *_span_report(kinds, generic, F.col("secrets")))
 
 
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's code in hex, its error and that of its label, and a digest of the books."""
+    vectors = read_table(spark, folder, "embeddings")
+    codes, codebooks = compress_vectors(vectors, VECTOR_CODES, keep=["label"])
+    digest = sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    # Inside a struct, the null label joins like any other.
+    codes = codes.withColumn("label", F.struct("label"))
+    by_label = codes.groupBy("label").agg(F.try_sum("error").alias("label_error"))
+    return look_up(codes, by_label, ["label"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(digest).alias("codebooks_sha256"),
+    )
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Each piece of each document, with a checksum of its ids and its place in a sequence."""
+    pieces = cut_pieces(_documents(spark, folder), VOCABULARY, SEQUENCE_TOKENS)
+    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of runs, its longest, and digests of all and of the collapsed text."""
+    longest = "get(runs, int(array_position(runs.length, array_max(runs.length))) - 1)"
+    lines = r"transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || '\n')"
+    found = find_periodic_runs(docs.select("doc_id", "text"), MIN_RUN_WORDS)
+    return found.withColumn("longest", F.expr(longest)).selectExpr(
+        "doc_id",
+        "bigint(size(runs)) AS n_runs",
+        "longest.*",
+        "1000 * longest.length DIV longest.period AS exponent_milli",
+        f"sha2(array_join({lines}, ''), 256) AS runs_sha256",
+        "sha2(collapsed, 256) AS collapsed_sha256",
+    )
+
+
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_table(spark, folder, "documents"), "doc_id")
 

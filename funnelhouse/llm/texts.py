@@ -40,7 +40,7 @@ def annotate(
         ]
         return pa.chunked_array(parts, pa.struct(fields)).combine_chunks()
 
-    _limit_batches(docs)
+    limit_batches(docs)
     computed = F.arrow_udf(compute_batch, from_arrow_schema(fields))(whole_text())
     # No filter is pushed through a generator, so the function runs once however its result is used.
     return docs.drop(*fields.names).select("*", F.inline(F.array(computed)))
@@ -58,10 +58,15 @@ def summarize(
         texts = (chunk for batch in batches for chunk in text_chunks(batch[0], chunk_bytes))
         return (pa.record_batch(list(columns), schema=fields) for columns in compute(texts))
 
-    _limit_batches(docs)
+    limit_batches(docs)
     return docs.select(whole_text()).mapInArrow(compute_task, from_arrow_schema(fields))
 
 
+def limit_batches(docs: DataFrame) -> None:
+    """A batch is held several times over, in the JVM and in Python; by default it is 64 MiB."""
+    set_default(docs.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", "8000000")
+
+
 def ranges(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive ranges whose sizes add up to `limit` at most; a larger item stands alone."""
     ends = np.cumsum(sizes, dtype=np.int64)
@@ -95,6 +100,16 @@ def starts_of(sizes: np.ndarray) -> np.ndarray:
     return np.cumsum(sizes) - sizes
 
 
+def numbered_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of all texts in one array, equal words under one number; and each text's count."""
+    split = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
+    words = split.flatten().dictionary_encode()
+    # White space at either end of a text leaves an empty word there.
+    is_word = (pc.binary_length(words.dictionary).to_numpy() > 0)[words.indices.to_numpy()]
+    bounds = np.r_[0, np.cumsum(is_word)][split.offsets.to_numpy()]
+    return words.filter(is_word), np.diff(bounds)
+
+
 def spaced_words(texts: pa.Array, separators: bytes) -> pa.Array:
     """Each text as its words, every one followed by a single space.
 
@@ -134,11 +149,6 @@ def in_rows(values: np.ndarray, sizes: np.ndarray, width: int) -> tuple[np.ndarr
     return rows.reshape(-1, width), row_counts
 
 
-def _limit_batches(docs: DataFrame) -> None:
-    """A batch is held several times over, in the JVM and in Python; by default it is 64 MiB."""
-    set_default(docs.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", "8000000")
-
-
 def _wrapped(texts: pa.Array, before: bytes, after: bytes) -> tuple[np.ndarray, np.ndarray]:
     before, after, between = (pa.scalar(part, pa.large_binary()) for part in (before, after, b""))
     return end_to_end(
