@@ -74,13 +74,18 @@ def _sum_until(value: Column, end: int) -> Measure:
     )
 
 
+def max_group_rows(rows: DataFrame) -> int:
+    """The size up to which a group is left to one task."""
+    return int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
+
+
 def split_crowded(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary groups, and those of crowded groups if there are any.
 
     Only the largest groups are singled out, as many as there are shuffle tasks. Any group after
     them holds less than one task's share of the rows.
     """
-    limit = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
+    limit = max_group_rows(rows)
     group = f"xxhash64({', '.join(keys)})"
     sizes = rows.groupBy(F.expr(group).alias("group")).count().where(F.col("count") > limit)
     largest = sizes.orderBy(F.desc("count")).take(shuffle_partitions(rows))

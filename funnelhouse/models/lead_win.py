@@ -2,13 +2,13 @@
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse.distributed.folders import materialize
+from funnelhouse.functions.binding import let
 from funnelhouse.functions.deals import is_closed, is_won
 from funnelhouse.functions.text import folded, or_empty
 from funnelhouse.functions.times import instant
@@ -67,8 +67,16 @@ def _score(leads: DataFrame, examples: DataFrame) -> DataFrame:
         weightCol="count", regParam=_PENALTY / (won + lost), standardization=False, tol=1e-4
     )
     labelled = examples.withColumn("label", F.col("actual_won").cast("double"))
-    scored = regression.fit(hasher.transform(labelled)).transform(hasher.transform(leads))
-    return scored.withColumn("win_probability", vector_to_array(F.col("probability"))[1])
+    model = regression.fit(hasher.transform(labelled))
+    return hasher.transform(leads).withColumn("win_probability", _probability(model, "features"))
+
+
+def _probability(model: LogisticRegressionModel, sparse_features: str) -> Column:
+    """Only the weights go to the tasks. The model holds its session, which cannot always travel."""
+    weights = ", ".join(f"{weight!r}D" for weight in model.coefficients.toArray().tolist())
+    terms = f"zip_with(x.indices, x.values, (place, value) -> array({weights})[place] * value)"
+    total = f"aggregate({terms}, {model.intercept!r}D, (total, term) -> total + term)"
+    return 1 / (1 + F.exp(-let("x", F.unwrap_udt(sparse_features), total)))
 
 
 def _quality(closed: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelhouse.distributed.folders import (
@@ -13,12 +13,12 @@ from funnelhouse.distributed.folders import (
     is_committed,
     list_folder,
 )
+from funnelhouse.distributed.numbering import number_rows
 from funnelhouse.distributed.shuffles import by_tenant, look_up, newest, shuffle_partitions
-from funnelhouse.schemas import FACT_LOG, LEAD_FACT, LEAD_KEY, Schema, ddl
+from funnelhouse.schemas import FACT_LOG, LEAD_FACT, Schema, ddl
 
 KEY_BUCKETS_SETTING = "spark.funnelhouse.keyBuckets"
 DEFAULT_KEY_BUCKETS = 8
-_FACTS_PER_TASK = 1_000_000
 
 
 def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
@@ -81,9 +81,9 @@ class TenantTable:
 class FactLog(TenantTable):
     """The log of loaded lead versions, in which `load_seq` tells which row came later.
 
-    A load reserves its numbers beforehand, by an empty file in `_sequence` that is named for the
-    first number still free. So it opens no stored file, and a crash never hands a number out twice.
-    A writer may keep `provenance` columns as well; other readers do not see them.
+    A load reserves as many numbers as it has rows, beforehand, by an empty file in `_sequence` that
+    is named for the first number still free. So it opens no stored file, and a crash never hands a
+    number out twice. A writer may keep `provenance` columns as well; other readers do not see them.
     """
 
     def __init__(self, spark: SparkSession, path: str, provenance: Schema | None = None):
@@ -91,12 +91,11 @@ class FactLog(TenantTable):
 
     def append(self, rows: DataFrame) -> None:
         """Copy rows of another log, which keep their numbers."""
-        written = Observation()
-        self._write(by_tenant(rows).observe(written, F.max("load_seq").alias("last")), "append")
-        self._reserve((written.get.get("last") or 0) + 1)
+        self._reserve(_first_free(rows))
+        super().append(rows)
 
     def load(self, facts: DataFrame, arrival: list[str]) -> None:
-        """Append stored facts. The `arrival` columns identify a row and say which came later."""
+        """Append stored facts. The `arrival` columns say which came later."""
         self._load(facts, arrival, "append")
 
     def reload(self, facts: DataFrame, arrival: list[str]) -> None:
@@ -109,28 +108,24 @@ class FactLog(TenantTable):
         if reserved is not None:
             return reserved
         # Only a log that was copied without its reservations has to be read.
-        return (self.read().agg(F.max("load_seq")).first()[0] or 0) + 1 if self.is_created() else 1
+        return _first_free(self.read()) if self.is_created() else 1
 
     def _load(self, facts: DataFrame, arrival: list[str], mode: str) -> None:
-        """Number the facts above all stored rows, rising with arrival within each lead.
-
-        The sort is total, so a task that is run again hands out the same numbers.
-        """
-        if not (count := facts.count()):
-            return
-        tasks = max(self.spark.sparkContext.defaultParallelism, count // _FACTS_PER_TASK)
-        first = self.next_load_seq()
-        self._reserve(first + tasks * count)
-        order = [*LEAD_KEY, *arrival]
-        rows = facts.select(*LEAD_FACT, *arrival).repartitionByRange(tasks, *order)
-        place_in_task = F.monotonically_increasing_id() % 2**33
-        number = first + F.spark_partition_id().cast("bigint") * count + place_in_task
-        self._write(rows.sortWithinPartitions(*order).withColumn("load_seq", number), mode)
+        """Number the facts above all stored rows, rising with arrival within each tenant."""
+        rows, count = number_rows(facts.select(*LEAD_FACT, *arrival), "client_id", arrival)
+        if count:
+            first = self.next_load_seq()
+            self._reserve(first + count)
+            self._write(rows.withColumn("load_seq", first + F.col("number")), mode)
 
     def _reserve(self, first_free: int) -> None:
         create_marker(self.spark, f"{self.path}/_sequence/{first_free}")
 
 
+def _first_free(log: DataFrame) -> int:
+    return (log.agg(F.max("load_seq")).first()[0] or 0) + 1
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, changed by upserts.

@@ -9,6 +9,7 @@ from zoneinfo import ZoneInfo
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from funnelhouse.measures.demand import frequent_search_terms
@@ -20,7 +21,7 @@ from funnelhouse.models.lead_win import predict_wins
 from funnelhouse.models.loss_themes import harmonize_loss_reasons
 from funnelhouse.queries import audits, estimates, insights
 from funnelhouse.queries.estimates import TRAINING_CUTOFF
-from funnelhouse.queries.rehearsal import REPORT_TIME, read_current, read_log
+from funnelhouse.queries.rehearsal import REPORT_TIME, read_current, read_log, working_copy
 from funnelhouse.schemas import FACT_LOG, LEAD_KEY, LOSS_REASON_DIM
 from funnelhouse.settings import DEFAULT_ZONE, LOST, WON
 from funnelhouse.sources.snapshot import Snapshot
@@ -123,6 +124,16 @@ def test_frequent_terms_behind_a_long_tail(spark):
     assert 2000 <= found.lead_cnt <= 2400
 
 
+def test_wins_are_predicted_after_a_load_and_an_observation(spark, sample):
+    session = spark.newSession()
+    observation = Observation()
+    session.range(3).observe(observation, F.count("*").alias("rows")).collect()
+    assert observation.get == {"rows": 3}
+    log = working_copy(Snapshot(session, sample), "lead_facts").lead_facts.read()
+    scores = predict_wins(log, TRAINING_CUTOFF).rows.select("win_probability").distinct().collect()
+    assert len(scores) > 10 and all(0 < score < 1 for (score,) in scores)
+
+
 def test_win_model(spark, sample, leads):
     model = predict_wins(read_log(spark, sample), TRAINING_CUTOFF)
     recent = [
