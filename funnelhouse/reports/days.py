@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from funnelhouse.distributed.folders import materialize
 from funnelhouse.distributed.shuffles import look_up
+from funnelhouse.distributed.skipping import at_or_above
 from funnelhouse.functions.times import HOUR, instant, local_date
 from funnelhouse.operators.tenants import with_tenant_zone
 from funnelhouse.operators.versions import current_leads
@@ -40,14 +41,18 @@ class ReportDays:
     def current_leads(self, log: DataFrame) -> DataFrame:
         """The current state of every lead that can count on a reported day.
 
-        For yesterday these are the leads of which some version was created or closed lately. All
-        their versions are then read, since a later one may have undone that.
+        For yesterday these are the leads of which some version was created or closed lately. A
+        later version may have undone that, so the log is read again, but only from those versions
+        on: no older one can be current.
         """
         if self.with_history:
             return current_leads(log)
         # Once stored, their true size is known, and if it is small the log need not be shuffled.
-        candidates = materialize(log.where(self._is_recent()).select(*LEAD_KEY).distinct())
-        return current_leads(look_up(log, candidates, LEAD_KEY, "left_semi"))
+        recent = log.where(self._is_recent()).groupBy(*LEAD_KEY)
+        candidates = materialize(recent.agg(F.max("version").alias("version")))
+        can_be_current = at_or_above(candidates, "lead_id", "version", self.now - _LONGEST_LOOKBACK)
+        keys = candidates.select(*LEAD_KEY)
+        return current_leads(look_up(log.where(can_be_current), keys, LEAD_KEY, "left_semi"))
 
     def events(self, leads: DataFrame) -> DataFrame:
         """Each creation and closing on a reported day: the lead with `basis`, `event_at`, `day`."""

@@ -6,6 +6,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from funnelhouse.distributed.numbering import number_rows
 from funnelhouse.distributed.ordered import GROUP_ROWS_SETTING, OrderedGroups, position
 from funnelhouse.distributed.shuffles import look_up
 from funnelhouse.operators.facts import build_lead_facts
@@ -59,6 +60,24 @@ def test_yesterday_reaches_the_scan_of_the_log(spark, awkward, plan_of, monkeypa
     assert re.search(r"lead_facts.*PushedFilters: \[.*GreaterThanOrEqual\(created_at", candidates)
     versions = plan_of(*days.current_leads.call_args.args)
     assert "LeftSemi" in versions and "Exchange hashpartitioning" not in versions
+    assert re.search(r"lead_facts.*PushedFilters: \[.*GreaterThanOrEqual\(version", versions)
+
+
+@pytest.mark.parametrize("misdated", [1, 40])
+def test_a_few_misdated_versions_do_not_loosen_the_bound(spark, tmp_path, plan_of, misdated):
+    new = {"load_seq": 1, "client_id": 1, "created_at": at("2024-01-15 10:00")}
+    log = [new | {"lead_id": -n, "version": at(f"{1970 + n}-06-01")} for n in range(misdated)]
+    log += [new | {"lead_id": n, "version": at("2024-01-15 10:00")} for n in (1, 2)]
+    stored = Snapshot(spark, write_snapshot(tmp_path, lead_facts=log))["lead_facts"]
+    leads = days.ReportDays(at("2024-01-16 06:00")).current_leads(stored)
+    assert leads.count() == len(log)
+    assert ("GreaterThanOrEqual(version,2024" in plan_of(leads)) == (misdated == 1)
+
+
+def test_numbering_takes_one_shuffle_and_no_sample(spark, plan_of):
+    rows, count = number_rows(spark.range(999).selectExpr("id % 9 AS key", "id"), "key", ["id"])
+    assert count == 999 and plan_of(rows).count("Exchange") == 1
+    assert "rangepartitioning" not in plan_of(rows)
 
 
 def test_a_lead_closed_yesterday_and_reopened_today_does_not_count(spark, tmp_path):
