@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from funnelhouse.functions.times import parse_since
 from funnelhouse.operators.csv_checks import LEADS_CSV, REASONS_CSV, STATUSES_CSV
-from funnelhouse.operators.json_checks import exported_documents, staged_documents
+from funnelhouse.operators.json_checks import exported_records, staged_records
 from funnelhouse.operators.tenants import select_tenant, tenant_context, tenant_id
 from funnelhouse.operators.versions import current_leads, history_intervals
 from funnelhouse.plans import csv_loads, exports, maintenance
@@ -26,6 +26,7 @@ from funnelhouse.plans.lead_sync import SyncOptions
 from funnelhouse.plans.refresh import STAGES_BY_MODE, refresh
 from funnelhouse.queries.catalog import all_queries
 from funnelhouse.reports.days import ReportDays
+from funnelhouse.schemas import QUARANTINE
 from funnelhouse.session import build_session
 from funnelhouse.settings import DEFAULT_OVERLAP_MINUTES, DEFAULT_RULES, DEFAULT_ZONE, LeadRules
 from funnelhouse.sources.csv_files import read_csv_location
@@ -34,11 +35,12 @@ from funnelhouse.sources.json_files import (
     json_files,
     profile_json,
     read_json_export,
-    read_json_files,
 )
-from funnelhouse.sources.lead_pages import read_page_files, stream_page_files
+from funnelhouse.sources.landing import Landing
+from funnelhouse.sources.lead_pages import read_page_files
 from funnelhouse.sources.snapshot import Snapshot
 from funnelhouse.sources.tables import FactLog, TenantTable
+from funnelhouse.sources.text_files import TextFiles
 from funnelhouse.sources.warehouse import STORED_TABLES, Warehouse
 from funnelhouse.streaming.edit_sessions import EditSessions
 from funnelhouse.streaming.page_loader import PageLoader
@@ -112,7 +114,7 @@ def _parser() -> ArgumentParser:
     job.add_argument("--dry-run", action="store_true", help="check, but write nothing")
 
     job = command("export", _export, f"--data --out --tenant --at --pages {rules} --findings")
-    job.add_argument("what", choices=["pages", "flat-leads", "statuses", "reasons"])
+    job.add_argument("what", choices=["pages", "quarantine", "flat-leads", "statuses", "reasons"])
     job.add_argument("--since", help="pages: only leads updated since this epoch or ISO time")
 
     job = command("convert-json", _convert_json, f"--data --out {rules} --findings")
@@ -138,6 +140,10 @@ def _parser() -> ArgumentParser:
     job.add_argument("name", choices=["pages", "inbound", *_PLAIN_STREAMS])
     job.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
 
+    job = command("announce", _announce, "")
+    job.add_argument("landing", help="the folder that the stream of pages follows")
+    job.add_argument("arrival", help="the name of a folder of new pages inside it")
+
     job = command("query", _query, "--data")
     job.add_argument("name", choices=sorted(all_queries()), metavar="NAME")
     job.add_argument("--at", type=datetime.fromisoformat, help="for a query that goes by a clock")
@@ -199,13 +205,16 @@ def _load_csv(spark: SparkSession, args: Namespace) -> int:
 
 
 def _export(spark: SparkSession, args: Namespace) -> int:
-    """Write landed data as per-tenant CSV or JSON files."""
+    """Write landed data as per-tenant CSV or JSON files, or the values that a load would lose."""
     inputs, context = Snapshot(spark, args.data), _context(spark, args)
     chosen = _only(_tenant_id(spark, args))
     if args.what == "flat-leads":
         leads = inputs["raw_leads"].where(chosen)
         exports.export_flat_leads(leads, inputs["tenants"], args.out, _rules(spark, args))
         return 0
+    if args.what == "quarantine":
+        pages, table = _pages(spark, args).where(chosen), TenantTable(spark, args.out, QUARANTINE)
+        return _conclude(exports.export_quarantine(pages, table), "true", args)
     if args.what == "pages":
         pages = _pages(spark, args).where(chosen)
         updated = None if args.since is None else (_read_since(spark, args.since), _now(args))
@@ -221,20 +230,21 @@ def _convert_json(spark: SparkSession, args: Namespace) -> int:
     context = _context(spark, args)
     if is_json_export(spark, args.json):
         own = _only(tenant_id(context, args.slug))
-        documents = exported_documents(read_json_export(spark, args.json).where(own))
+        delivered = exported_records(read_json_export(spark, args.json).where(own))
     else:
-        files = read_json_files(spark, args.json).withColumn("client_slug", F.lit(args.slug))
-        documents = staged_documents(files, context, named_by="path")
+        files = TextFiles.on_disk(spark, args.json)
+        files = files.describe(lambda rows: rows.withColumn("client_slug", F.lit(args.slug)))
+        delivered = staged_records(files, context, named_by="path")
     if args.to == "stamped":
-        report = exports.export_stamped_json(documents, args.out)
+        report = exports.export_stamped_json(delivered, args.out)
     else:
-        report = exports.export_flattened_json(documents, args.out, _rules(spark, args))
+        report = exports.export_flattened_json(delivered, args.out, _rules(spark, args))
     return _conclude(report, "verdict != 'ok'", args)
 
 
 def _inspect_json(spark: SparkSession, args: Namespace) -> None:
     """Show the shape of JSON documents."""
-    profiles = profile_json(read_json_files(spark, args.json), "path").drop("file_id")
+    profiles = profile_json(TextFiles.on_disk(spark, args.json), "path").drop("file_id")
     if args.findings:
         profiles.write.mode("append").json(args.findings)
     else:
@@ -284,16 +294,17 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Start or resume a stream that keeps a table of the warehouse up to date."""
     inputs, rules = Snapshot(spark, args.data), _rules(spark, args)
+    landing = Landing(spark, args.pages) if args.pages else None
     if args.name == "pages":
-        job = PageLoader(spark, args.warehouse, inputs, rules=rules, landing=args.pages)
+        job = PageLoader(spark, args.warehouse, inputs, rules=rules, landing=landing)
         table = "lead_pages"
     elif args.name == "inbound":
         job, table = InboundBySource(spark, args.warehouse, rules), "raw_leads"
     else:
         job_class, table = _PLAIN_STREAMS[args.name]
         job = job_class(spark, args.warehouse)
-    if args.pages and table == "lead_pages":
-        stream = stream_page_files(spark, args.pages)
+    if landing and table == "lead_pages":
+        stream = landing.notices()
     elif table == "lead_facts":
         stream = Warehouse(spark, args.warehouse).lead_facts.stream()
     else:
@@ -301,6 +312,11 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     job.start(stream, args.every).awaitTermination()
 
 
+def _announce(spark: SparkSession, args: Namespace) -> None:
+    """Tell the stream of pages that a folder of new ones is completely written."""
+    Landing(spark, args.landing).announce(args.arrival)
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a snapshot."""
     query = all_queries()[args.name]

@@ -4,6 +4,7 @@ import os
 import tempfile
 import uuid
 from collections.abc import Iterator
+from contextlib import closing
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,16 @@ def create_marker(spark: SparkSession, location: str) -> None:
     file_system.createNewFile(path)
 
 
+def publish_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small file that appears all at once, as the readers of a file stream need it to."""
+    folder, _, name = location.rpartition("/")
+    file_system, hidden = _locate(spark, f"{folder}/_{name}.unfinished")
+    with closing(file_system.create(hidden, False)) as file:
+        file.write(text.encode())
+    if not file_system.rename(hidden, _locate(spark, location)[1]):
+        raise OSError(f"could not create {location}")
+
+
 def require_empty(spark: SparkSession, folder: str) -> None:
     """Refuse to create something new on top of existing data."""
     if any(list_folder(spark, folder)):

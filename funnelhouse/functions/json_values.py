@@ -1,44 +1,124 @@
-"""Strict JSON parsing whose type mismatches stay local.
+"""Strict JSON parsing whose type mismatches stay local, and which takes valid JSON of any size.
 
 `from_json` accepts trailing garbage and can lose a whole array over one element of the wrong shape.
-Going through Spark's variant type avoids both.
+Going through Spark's variant type avoids both. Its parser has limits, though, so a text that it
+refuses gets a second opinion: the declared fields are picked out of it, and the rest is only
+checked. Thus no text is called broken for being long or deep.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import Column, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    MapType,
+    StringType,
+    StructType,
+    VariantType,
+    VariantVal,
+)
 
 from funnelhouse.functions.binding import let
+from funnelhouse.functions.json_text import JSON_SPACE, KINDS, Value
 from funnelhouse.session import set_default
 
 # Declared as text, any JSON value would fit. Only strings fit this type, which then casts to text.
 STRINGS_ONLY = "binary"
+# An object's top-level members, of a repeated key the last. `kind` is the value's JSON type, and
+# `text` a string's content, null for null, or else the value exactly as it was written.
+MEMBERS = "map<string, struct<kind string, text string>>"
 
 _END_MARK = "funnelhouse: end of document"
 # JSON's types by the first letters of the type that Spark gives a variant; the rest are numbers.
 _KINDS = "map('OBJ', 'object', 'ARR', 'array', 'STR', 'string', 'BOO', 'boolean', 'VOI', 'null')"
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
+# A variant holds this many digits exactly, unless they are written with an exponent.
+_EXACT_DIGITS = 38
+# How a variant that is a string begins, before four bytes of length; and Spark's largest variant.
+_STRING_HEADER, _VARIANT_BYTES = b"\x40", 128 * 1024**2
 
 
-def allow_repeated_keys(spark: SparkSession) -> None:
-    """Let the last of an object's repeated keys win, where Spark would reject the document."""
-    set_default(spark, "spark.sql.variant.allowDuplicateKeys", "true")
+def with_parsed(rows: DataFrame, name: str, text: Column, data_type: str) -> DataFrame:
+    """Add one complete JSON value as the declared type, or null. Parts that do not fit are null.
 
-
-def parse_as(text: Column, data_type: str) -> Column:
-    """One complete JSON value as the declared type, or null. Parts that do not fit are null."""
+    The new column may replace the one with the text. Only refused texts leave the JVM.
+    """
+    # The last of an object's repeated keys wins, where Spark would reject the document.
+    set_default(rows.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true")
     # The parser stops after the first value. A mark behind the text is reached only if the text
     # is exactly one value.
-    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    marked = F.try_parse_json(F.concat(F.lit("["), "_text", F.lit(f',"{_END_MARK}"]')))
     whole = f"if(try_variant_get(pair, '$[1]', 'string') = '{_END_MARK}', pair, NULL)"
-    return let("pair", marked, f"try_variant_get({whole}, '$[0]', '{data_type}')")
-
-
-def quote_numbers(text: Column, keys: Sequence[str], booleans_too: bool = False) -> Column:
-    """Turn the numbers under these keys into strings, so that parsing keeps '12.50' as written."""
+    parsed = let("pair", marked, f"try_variant_get({whole}, '$[0]', '{data_type}')")
+    return (
+        rows.withColumn("_text", text)
+        .withColumn(name, parsed)
+        .withColumn("_text", F.when(F.isnull(name), F.col("_text")))
+        .withColumn(name, F.coalesce(name, picked(F.col("_text"), data_type)))
+        .drop("_text")
+    )
+
+
+def picked(text: Column, data_type: str) -> Column:
+    """What `with_parsed` adds, found without Spark's parser. The type may also hold `MEMBERS`."""
+    declared = DataType.fromDDL(data_type)
+    return per_text(lambda one: _pick(Value.root_of(one), declared), data_type)(
+        F.make_valid_utf8(text)
+    )
+
+
+def split_off(record: Column, keys: Collection[str]) -> Column:
+    """A valid object's `MEMBERS` under these plain keys as `taken`, and the text of the `rest`."""
+
+    def split(text: str | None) -> tuple[dict, str] | None:
+        if text is None:
+            return None
+        taken, rest, done = {}, [], 1
+        for key, value in Value.root_of(text).members():
+            if (name := key.content()) in keys:
+                taken[name] = value.kind(), value.content()
+                rest.append(text[done : key.start])
+                done = value.next_start()
+        return taken, "".join([*rest, text[done:-1]])
+
+    # A key is one of these only if it is written so, or hides a letter behind an escape.
+    may_hold_one = record.rlike(rf'"(?:{"|".join(keys)})"|\\u00')
+    inner = F.substr(record, F.lit(2), F.length(record) - 2)
+    untouched = F.struct(F.lit(None).cast(MEMBERS).alias("taken"), inner.alias("rest"))
+    found = per_text(split, f"struct<taken {MEMBERS}, rest string>")(F.when(may_hold_one, record))
+    return F.coalesce(found, untouched)
+
+
+def per_text(describe: Callable[..., object], data_type: str) -> Callable[..., Column]:
+    """A function of columns that applies `describe` to each row's values, a batch at a time."""
+    declared = DataType.fromDDL(data_type)
+    result = to_arrow_type(declared)
+
+    def describe_all(*columns: pa.Array) -> pa.Array:
+        return pa.array((describe(*(one.as_py() for one in row)) for row in zip(*columns)), result)
+
+    return F.arrow_udf(describe_all, declared)
+
+
+def quote_numbers(
+    text: Column, keys: Sequence[str], booleans_too: bool = False, if_rounded: Sequence[str] = ()
+) -> Column:
+    """Turn the numbers under these keys into strings, so that parsing keeps '12.50' as written.
+
+    Under the keys `if_rounded`, only those numbers are quoted that parsing could round.
+    """
     value = f"{_NUMBER}|true|false" if booleans_too else _NUMBER
-    return F.regexp_replace(text, rf'"({"|".join(keys)})"\s*+:\s*+({value})', '"$1":"$2"')
+    inexact = rf'(?="\s*+:\s*+-?(?:[0-9.]++[eE]|[0-9.]{{{_EXACT_DIGITS}}}))'
+    names = [*keys, f"(?:{'|'.join(if_rounded)}){inexact}"] if if_rounded else keys
+    initials = "".join(sorted({key[0] for key in (*keys, *if_rounded)}))
+    pattern = rf'"(?=[{initials}])({"|".join(names)})"[{JSON_SPACE}]*+:[{JSON_SPACE}]*+({value})'
+    return F.regexp_replace(text, pattern, '"$1":"$2"')
 
 
 def cast_json(value: Column, data_type: str) -> Column:
@@ -46,17 +126,51 @@ def cast_json(value: Column, data_type: str) -> Column:
     return F.try_variant_get(value, "$", data_type)
 
 
-def json_kind(value: Column) -> Column:
-    """'object', 'array', 'string', 'number', 'boolean' or 'null'; null for an absent value."""
+def as_member(value: Column) -> Column:
+    """A variant as the `kind` and `text` of one of `MEMBERS`."""
     kind = F.try_element_at(F.expr(_KINDS), F.substring(F.schema_of_variant(value), 1, 3))
-    return F.when(F.isnotnull(value), F.coalesce(kind, F.lit("number")))
+    kind = F.when(F.isnotnull(value), F.coalesce(kind, F.lit("number")))
+    return F.struct(kind.alias("kind"), cast_json(value, "string").alias("text"))
 
 
-def json_string(value: Column) -> Column:
-    """The value if it is a JSON string, else null."""
-    return cast_json(value, STRINGS_ONLY).cast("string")
+def written_kind(written: Column) -> Column:
+    """The JSON type of the value with this text; null for null."""
+    kinds = F.map_from_arrays(F.lit(list(KINDS)), F.lit(list(KINDS.values())))
+    kind = F.coalesce(F.try_element_at(kinds, F.substring(written, 1, 1)), F.lit("number"))
+    return F.when(F.isnotnull(written), kind)
 
 
 def json_boolean(value: Column) -> Column:
     """The value if it is a JSON boolean, else null."""
     return F.when(F.schema_of_variant(value) == "BOOLEAN", cast_json(value, "boolean"))
+
+
+def _pick(value: Value | None, declared: DataType) -> object:
+    match "null" if value is None else value.kind(), declared:
+        case "null", _:
+            return None
+        case "object", StructType():
+            members = {key.content(): member for key, member in value.members()}
+            return tuple(_pick(members.get(field.name), field.dataType) for field in declared)
+        case "object", MapType():
+            return {key.content(): (one.kind(), one.content()) for key, one in value.members()}
+        case "array", ArrayType():
+            return [_pick(element, declared.elementType) for element in value.children()]
+        case (_, StringType()) | ("string", BinaryType()):
+            return value.content()
+        case _, VariantType():
+            return _as_variant(value)
+    return None
+
+
+def _as_variant(value: Value) -> dict | None:
+    """A long number is rounded, and an object or an array becomes its text."""
+    if value.kind() in ("number", "boolean"):
+        is_long = len(written := value.written()) > _EXACT_DIGITS
+        encoded = VariantVal.parseJson(json.dumps(float(written)) if is_long else written).value
+    else:
+        # PySpark's own encoder stops far short of what Spark can hold.
+        text = value.content().encode()
+        encoded = _STRING_HEADER + len(text).to_bytes(4, "little") + text
+    no_keys = VariantVal.parseJson("null").metadata
+    return {"value": encoded, "metadata": no_keys} if len(encoded) <= _VARIANT_BYTES else None

@@ -3,19 +3,19 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from funnelhouse.functions.json_values import cast_json, json_kind, json_string
 from funnelhouse.functions.numbers import whole_number
 
+STAMP_KEYS = ("client_id", "client_slug")
+
 
 def is_foreign_stamp(
     stamped_id: Column, stamped_slug: Column, client_id: Column, client_slug: Column
 ) -> Column:
-    """Whether a JSON record already names another tenant; the stamps are variants.
+    """Whether a JSON record already names another tenant; each stamp is a `kind` and a `text`.
 
     The test is strict: only a missing or null stamp, the id as a number and the exact slug pass.
     """
-    id_text = cast_json(stamped_id, "string")
-    stamped_number = F.when(json_kind(stamped_id) == "number", whole_number(id_text))
-    foreign_id = F.isnotnull(id_text) & ~F.equal_null(stamped_number, client_id)
-    has_slug = F.isnotnull(cast_json(stamped_slug, "string"))
-    return foreign_id | (has_slug & ~F.equal_null(json_string(stamped_slug), client_slug))
+    named_id = F.when(stamped_id["kind"] == "number", whole_number(stamped_id["text"]))
+    named_slug = F.when(stamped_slug["kind"] == "string", stamped_slug["text"])
+    foreign_id = F.isnotnull(stamped_id["text"]) & ~F.equal_null(named_id, client_id)
+    return foreign_id | (F.isnotnull(stamped_slug["text"]) & ~F.equal_null(named_slug, client_slug))

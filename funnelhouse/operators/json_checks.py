@@ -1,77 +1,75 @@
 """The tenant check of JSON documents, and the stamped records of those that pass it.
 
-Documents come as rows of `body`, their target's `client_id` and `client_slug`, their `origin`, the
-number of its records that went `before` them, and the `delivery` that they belong to. A delivery,
-which is one staged file or one tenant's whole export, passes or is refused as a whole.
+Delivered records are rows of the `record` as JSON text, its target's `client_id` and `client_slug`,
+its `origin` and `ordinal`, and the `delivery` that it belongs to. A delivery, which is one staged
+file or one tenant's whole export, passes or is refused as a whole. Rows with a null `record`
+account for deliveries without any; `is_invalid` marks those that are no JSON.
+
+No step parses a whole record: stamps are read from, and cut out of, its top-level members.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelhouse.distributed.shuffles import look_up, spread
-from funnelhouse.functions.json_documents import document_records
-from funnelhouse.functions.json_values import allow_repeated_keys, cast_json
-from funnelhouse.functions.stamps import is_foreign_stamp
+from funnelhouse.distributed.shuffles import look_up
+from funnelhouse.functions.json_text import JSON_SPACE
+from funnelhouse.functions.json_values import split_off, with_parsed
+from funnelhouse.functions.stamps import STAMP_KEYS, is_foreign_stamp
 from funnelhouse.operators.tenants import resolve_slugs
+from funnelhouse.sources.json_documents import list_elements
 from funnelhouse.sources.json_files import ENVELOPE
 from funnelhouse.sources.landed_leads import LANDED_LEAD, raw_lead_columns, scalars_as_text
+from funnelhouse.sources.text_files import TextFiles
 
-_STAMPS = "struct<client_id variant, client_slug variant>"
+_CONTENT = "root_type = 'invalid' AS is_invalid", "if(ordinal > 0, element, NULL) AS record"
 
 
-def staged_documents(files: DataFrame, context: DataFrame, named_by: str = "file_id") -> DataFrame:
-    """Staged files as documents for the tenants that their hand-typed slugs name."""
-    return resolve_slugs(spread(files, "file_id"), context).selectExpr(
+def staged_records(files: TextFiles, context: DataFrame, named_by: str = "file_id") -> DataFrame:
+    """The records of staged files, for the tenants that their hand-typed slugs name."""
+    return list_elements(files.describe(lambda rows: resolve_slugs(rows, context))).selectExpr(
         f"string({named_by}) AS delivery",
         "file_id AS origin",
-        "0 AS before",
+        "ordinal",
         "client_id",
         "target_slug AS client_slug",
-        "body",
+        *_CONTENT,
     )
 
 
-def exported_documents(export: DataFrame) -> DataFrame:
-    """The records of an export as documents, each for the tenant that it was exported for."""
-    return export.selectExpr(
+def exported_records(export: DataFrame) -> DataFrame:
+    """The records of an export, checked anew, each for the tenant that it was exported for."""
+    lines = export.selectExpr(
+        "origin", "ordinal - 1 AS before", *STAMP_KEYS, "'[' || record || ']' AS body"
+    )
+    return list_elements(TextFiles(lines)).selectExpr(
         "'export of tenant ' || client_id AS delivery",
         "origin",
-        "ordinal - 1 AS before",
-        "client_id",
-        "client_slug",
-        "'[' || record || ']' AS body",
+        "before + ordinal AS ordinal",
+        *STAMP_KEYS,
+        *_CONTENT,
     )
 
 
-def check_json_tenants(files: DataFrame, context: DataFrame) -> DataFrame:
+def check_json_tenants(files: TextFiles, context: DataFrame) -> DataFrame:
     """Per file, how many records it has, how many of them name another tenant, and a verdict."""
-    findings = delivery_findings(stamp_records(staged_documents(files, context)))
+    findings = delivery_findings(stamp_records(staged_records(files, context)))
     return findings.selectExpr("bigint(delivery) AS file_id", "* EXCEPT (delivery)")
 
 
-def stamp_records(documents: DataFrame) -> DataFrame:
-    """Each `record` as JSON text with the target's id and slug set, and all else as it was written.
+def stamp_records(delivered: DataFrame) -> DataFrame:
+    """Each `record` with the target's id and slug set, and all else as it was written.
 
-    A row's `problem`, if any, refuses its delivery. A document without records gives one row with a
-    null `record`, so that every delivery is accounted for.
+    A row's `problem`, if any, refuses its delivery.
     """
-    allow_repeated_keys(documents.sparkSession)
-    has_target = F.isnotnull("client_id") & F.isnotnull("client_slug")
-    records = documents.withColumn("records", document_records(F.when(has_target, F.col("body"))))
-    rows = (
-        records.withColumn("is_invalid", F.isnull("records"))
-        .select("*", F.posexplode_outer("records").alias("place", "found"))
-        .withColumn("stamp", cast_json(F.try_parse_json("found.stamps"), _STAMPS))
-    )
-    stamps = ("stamp.client_id", "stamp.client_slug", "client_id", "client_slug")
+    rows = delivered.select("*", F.inline(F.array(split_off(F.col("record"), STAMP_KEYS))))
+    found = (F.col("taken")[key] for key in STAMP_KEYS)
     problem = (
-        F.when(~has_target, "unknown_tenant")
+        F.when(F.isnull("client_id") | F.isnull("client_slug"), "unknown_tenant")
         .when(F.col("is_invalid"), "invalid_json")
-        .when(is_foreign_stamp(*map(F.col, stamps)), "mixed_tenant")
-    )
-    return rows.withColumn("ordinal", F.expr("before + place + 1")).select(
-        "delivery", problem.alias("problem"), *ENVELOPE, _stamped("found.members").alias("record")
+        .when(is_foreign_stamp(*found, *map(F.col, STAMP_KEYS)), "mixed_tenant")
     )
+    record = _stamped(F.btrim("rest", F.lit(f"{JSON_SPACE},")))
+    return rows.select("delivery", problem.alias("problem"), *ENVELOPE, record.alias("record"))
 
 
 def delivery_findings(records: DataFrame) -> DataFrame:
@@ -93,14 +91,11 @@ def accepted_records(records: DataFrame) -> DataFrame:
 
 
 def as_raw_leads(records: DataFrame) -> DataFrame:
-    """Each record as a typed raw lead of its tenant."""
-    allow_repeated_keys(records.sparkSession)
-    lead = cast_json(F.parse_json(scalars_as_text(F.col("record"))), LANDED_LEAD)
-    parsed = records.select("client_id", "client_slug", lead.alias("lead"))
-    return parsed.select("client_id", "client_slug", *raw_lead_columns("lead"))
+    """Each record as a typed raw lead, after the columns of its `ENVELOPE`."""
+    parsed = with_parsed(records, "record", scalars_as_text(F.col("record")), LANDED_LEAD)
+    return parsed.select(*ENVELOPE, *raw_lead_columns("record"))
 
 
-def _stamped(members: str) -> Column:
-    stamps = F.btrim(F.to_json(F.struct("client_id", "client_slug")), F.lit("}"))
-    comma = F.when(F.col(members) != "", ",").otherwise("")
-    return F.concat(stamps, comma, members, F.lit("}"))
+def _stamped(members: Column) -> Column:
+    stamps = F.btrim(F.to_json(F.struct(*STAMP_KEYS)), F.lit("}"))
+    return F.concat(stamps, F.when(members != "", ",").otherwise(""), members, F.lit("}"))

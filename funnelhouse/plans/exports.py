@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelhouse.distributed.folders import materialize
+from funnelhouse.distributed.folders import materialize, require_empty
 from funnelhouse.distributed.shuffles import look_up, spread
 from funnelhouse.functions.times import instant
 from funnelhouse.operators.cursors import updated_between
@@ -16,6 +16,7 @@ from funnelhouse.operators.json_checks import (
     delivery_findings,
     stamp_records,
 )
+from funnelhouse.operators.quarantine import suspect_values
 from funnelhouse.operators.tenants import loadable_tenants, stamp_tenant
 from funnelhouse.schemas import LOSS_REASON_DIM, NESTED_LEAD, STATUS_DIM, Schema
 from funnelhouse.settings import DEFAULT_RULES, LeadRules
@@ -28,10 +29,12 @@ from funnelhouse.sources.dictionaries import (
     snapshot_findings,
 )
 from funnelhouse.sources.json_files import write_json_export
-from funnelhouse.sources.lead_pages import unpack_pages
+from funnelhouse.sources.lead_pages import lead_members, unpack_pages
+from funnelhouse.sources.tables import TenantTable
 
 STATUS_FILE = dict.fromkeys(STATUS_DIM, "string") | {"client_id": "bigint"}
 LOSS_REASON_FILE = dict.fromkeys(LOSS_REASON_DIM, "string") | {"client_id": "bigint"}
+_PAGE = ["client_id", "batch_id", "page_no", "page_id"]
 
 
 def export_lead_pages(
@@ -48,11 +51,10 @@ def export_lead_pages(
     landed = unpack_pages(spread(pages, "page_id"))
     is_wanted = F.col("is_lead") & (updated_between(*map(instant, updated)) if updated else True)
     record = F.to_json(F.struct(*NESTED_LEAD, "stamp.*"), {"ignoreNullFields": "false"})
-    page = ["client_id", "batch_id", "page_no", "page_id"]
     landed = materialize(
-        landed.select(*page, "is_broken", "ordinal", F.when(is_wanted, record).alias("record"))
+        landed.select(*_PAGE, "is_broken", "ordinal", F.when(is_wanted, record).alias("record"))
     )
-    leads, broken = landed.where("record IS NOT NULL"), landed.where("is_broken").select(*page)
+    leads, broken = landed.where("record IS NOT NULL"), landed.where("is_broken").select(*_PAGE)
     if unbroken_tenants_only:
         leads = look_up(leads, broken.select("client_id").distinct(), ["client_id"], "left_anti")
     leads = look_up(leads, context.select("client_id", "client_slug"), ["client_id"])
@@ -60,18 +62,26 @@ def export_lead_pages(
     return broken
 
 
-def export_stamped_json(documents: DataFrame, folder: str) -> DataFrame:
+def export_quarantine(pages: DataFrame, table: TenantTable) -> DataFrame:
+    """Fill a new table with the pages' `suspect_values`, and return the broken pages."""
+    require_empty(table.spark, table.path)
+    leads = materialize(lead_members(spread(pages.select(*_PAGE, "body"), "page_id")))
+    table.append(suspect_values(leads))
+    return leads.where("is_broken").select(*_PAGE)
+
+
+def export_stamped_json(delivered: DataFrame, folder: str) -> DataFrame:
     """Write the stamped records of the deliveries that pass, and return every verdict."""
-    records = materialize(stamp_records(documents))
+    records = materialize(stamp_records(delivered))
     write_json_export(accepted_records(records), folder)
     return delivery_findings(records)
 
 
 def export_flattened_json(
-    documents: DataFrame, folder: str, rules: LeadRules = DEFAULT_RULES
+    delivered: DataFrame, folder: str, rules: LeadRules = DEFAULT_RULES
 ) -> DataFrame:
     """Write the leads of the deliveries that pass as flat CSV, and return every verdict."""
-    records = materialize(stamp_records(documents))
+    records = materialize(stamp_records(delivered))
     leads = as_raw_leads(accepted_records(spread(records, "origin", "ordinal")))
     write_tenant_csv(flatten_leads(leads, rules), folder)
     return delivery_findings(records)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from funnelhouse.distributed.shuffles import look_up
 from funnelhouse.operators.csv_checks import LEADS_CSV
-from funnelhouse.operators.json_checks import exported_documents, staged_documents
+from funnelhouse.operators.json_checks import exported_records, staged_records
 from funnelhouse.operators.tenants import loadable_tenants
 from funnelhouse.plans.csv_loads import load_leads_csv
 from funnelhouse.plans.exports import export_flattened_json, export_lead_pages, export_stamped_json
@@ -18,12 +18,13 @@ from funnelhouse.settings import DEFAULT_RULES, LeadRules
 from funnelhouse.sources.csv_files import read_csv_location
 from funnelhouse.sources.json_files import read_json_export
 from funnelhouse.sources.tables import FactLog
+from funnelhouse.sources.text_files import TextFiles
 
 
 def load_via_files(
     table: FactLog,
     pages: DataFrame,
-    staged: DataFrame,
+    staged: TextFiles,
     context: DataFrame,
     folder: str,
     loaded_at: datetime,
@@ -37,16 +38,16 @@ def load_via_files(
     spark = table.spark
     exported, stamped, flat = (f"{folder}/{step}" for step in ("exported", "stamped", "flat"))
 
-    def documents_in(export: str) -> DataFrame:
-        return exported_documents(read_json_export(spark, export))
+    def records_in(export: str) -> DataFrame:
+        return exported_records(read_json_export(spark, export))
 
     landed = look_up(pages, loadable_tenants(context), ["client_id"], "left_semi")
     broken = export_lead_pages(landed, context, exported, unbroken_tenants_only=True)
 
-    unstamped = documents_in(exported).unionByName(staged_documents(staged, context))
+    unstamped = records_in(exported).unionByName(staged_records(staged, context))
     stamping = export_stamped_json(unstamped, stamped)
 
-    flattening = export_flattened_json(documents_in(stamped), flat, rules)
+    flattening = export_flattened_json(records_in(stamped), flat, rules)
 
     about = {"kind": LEADS_CSV.name, "slug": None, "staged_at": loaded_at}
     lines = read_csv_location(spark, flat, LEADS_CSV.columns, **about)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelhouse.distributed.folders import materialize, scratch_folder
-from funnelhouse.functions.json_values import quote_numbers
+from funnelhouse.functions.json_values import MEMBERS, picked
 from funnelhouse.operators import csv_checks, json_checks
 from funnelhouse.operators.csv_checks import (
     CSV_KINDS,
@@ -18,7 +18,7 @@ from funnelhouse.operators.tenants import resolve_slugs
 from funnelhouse.plans import csv_loads, exports
 from funnelhouse.plans.file_chain import load_via_files
 from funnelhouse.queries.rehearsal import LOAD_TIME, keep_findings, read_context, working_copy
-from funnelhouse.schemas import FLAT_LEAD, LEAD_FACT, LEAD_SCALARS, NESTED_LEAD, ddl
+from funnelhouse.schemas import FLAT_LEAD, LEAD_FACT, LEAD_SCALARS, QUARANTINE
 from funnelhouse.sources.csv_files import read_tenant_csv
 from funnelhouse.sources.json_files import json_files, profile_json, read_json_export
 from funnelhouse.sources.snapshot import Snapshot
@@ -30,11 +30,9 @@ def export_lead_pages(spark: SparkSession, folder: str) -> DataFrame:
     tables, target = Snapshot(spark, folder), scratch_folder(spark, "page-leads")
     broken = exports.export_lead_pages(tables["lead_pages"], read_context(tables), target)
     keep_findings(broken, "page-export")
-    lead = F.from_json("record", ddl(NESTED_LEAD), {"mode": "FAILFAST"})
-    leads = read_json_export(spark, target).select("*", F.inline(F.array(lead)))
-    return leads.selectExpr(
+    return json_checks.as_raw_leads(read_json_export(spark, target)).selectExpr(
         "origin AS page_id",
-        "ordinal",
+        "int(ordinal) AS ordinal",
         "client_id",
         *LEAD_SCALARS,
         "coalesce(array_size(custom_fields_values), 0) AS field_cnt",
@@ -42,20 +40,27 @@ def export_lead_pages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def quarantine_lead_values(spark: SparkSession, folder: str) -> DataFrame:
+    """The values of landed leads that a load would lose, as read back from their own table."""
+    table = TenantTable(spark, scratch_folder(spark, "quarantine"), QUARANTINE)
+    broken = exports.export_quarantine(Snapshot(spark, folder)["lead_pages"], table)
+    keep_findings(broken, "quarantine")
+    return table.read()
+
+
 def stamp_staged_json(spark: SparkSession, folder: str) -> DataFrame:
     """The records of the staged JSON files that mix no tenants, as read back after stamping."""
     target = scratch_folder(spark, "stamped")
-    keep_findings(exports.export_stamped_json(_documents(spark, folder), target), "stamping")
-    as_written = quote_numbers(F.col("record"), ["id", "name"])
-    members = F.parse_json(as_written).cast("map<string,string>")
+    keep_findings(exports.export_stamped_json(_delivered(spark, folder), target), "stamping")
+    members = picked(F.col("record"), MEMBERS)
     records = read_json_export(spark, target).withColumn("members", members)
     return records.selectExpr(
         "origin AS file_id",
-        "ordinal",
-        "bigint(members.client_id) AS client_id",
-        "members.client_slug AS client_slug",
-        "members.id AS id_text",
-        "members.name AS name",
+        "int(ordinal) AS ordinal",
+        "bigint(members.client_id.text) AS client_id",
+        "members.client_slug.text AS client_slug",
+        "members.id.text AS id_text",
+        "members.name.text AS name",
         "size(members) AS key_cnt",
     )
 
@@ -63,7 +68,7 @@ def stamp_staged_json(spark: SparkSession, folder: str) -> DataFrame:
 def flatten_staged_json(spark: SparkSession, folder: str) -> DataFrame:
     """The leads of the staged JSON files that mix no tenants, as read back from the flat CSV."""
     target = scratch_folder(spark, "flattened")
-    keep_findings(exports.export_flattened_json(_documents(spark, folder), target), "flattening")
+    keep_findings(exports.export_flattened_json(_delivered(spark, folder), target), "flattening")
     return read_tenant_csv(spark, target, FLAT_LEAD)
 
 
@@ -166,9 +171,9 @@ def load_loss_reasons_csv(spark: SparkSession, folder: str) -> DataFrame:
     return _load_dimension(tables, table, REASONS_CSV)
 
 
-def _documents(spark: SparkSession, folder: str) -> DataFrame:
+def _delivered(spark: SparkSession, folder: str) -> DataFrame:
     tables = Snapshot(spark, folder)
-    return json_checks.staged_documents(json_files(tables["staged_files"]), read_context(tables))
+    return json_checks.staged_records(json_files(tables["staged_files"]), read_context(tables))
 
 
 def _load_dimension(tables: Snapshot, table: TenantTable, kind: CsvKind) -> DataFrame:

@@ -1,11 +1,12 @@
 """The registry, the cursors, and the loads from landed API responses."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelhouse.distributed.shuffles import look_up
+from funnelhouse.functions.times import instant
 from funnelhouse.operators import cursors
 from funnelhouse.operators.versions import current_leads
 from funnelhouse.plans import complete_sync, daily_report, dimension_refresh
@@ -19,12 +20,13 @@ from funnelhouse.plans.lead_sync import (
 from funnelhouse.plans.refresh import refresh
 from funnelhouse.queries.rehearsal import LOAD_TIME, keep_findings, read_context, working_copy
 from funnelhouse.reports.days import ReportDays
-from funnelhouse.schemas import LEAD_FACT, LEAD_KEY
+from funnelhouse.schemas import LEAD_FACT, LEAD_KEY, PAGE_SUMMARY
 from funnelhouse.sources.snapshot import Snapshot
 from funnelhouse.sources.tables import TenantTable
 from funnelhouse.sources.warehouse import STORED_TABLES, Warehouse
 
 _INCREMENTAL = SyncOptions(LOAD_TIME)
+_MID_MONTH = datetime(2024, 2, 16, tzinfo=UTC)
 _FULL = SyncOptions(LOAD_TIME, full_refresh=True)
 
 
@@ -84,6 +86,25 @@ def sync_leads_incremental(spark: SparkSession, folder: str) -> DataFrame:
     return _with_state(outcomes, warehouse)
 
 
+def keep_page_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The page ledger after a sync of the pages landed by mid-February, and a later one of all."""
+    tables = Snapshot(spark, folder)
+    pages, context = tables["lead_pages"], read_context(tables)
+    root = working_copy(tables, "lead_facts", "sync_state").root
+    early_pages = pages.where(F.col("fetched_at") < instant(_MID_MONTH))
+    for landed, options in (early_pages, SyncOptions(_MID_MONTH)), (pages, _INCREMENTAL):
+        keep_findings(sync_leads(Warehouse(spark, root), landed, context, options), "lead-sync")
+    ledger = Warehouse(spark, root).page_ledger.read()
+    return ledger.select(
+        "page_id",
+        "client_id",
+        F.when(F.col("first_run_at") == instant(_MID_MONTH), 1).otherwise(2).alias("first_run"),
+        *PAGE_SUMMARY,
+        (F.col("in_bounds") & (F.col("last_run_at") == instant(LOAD_TIME))).alias("in_bounds"),
+        "rows_appended",
+    )
+
+
 def sync_complete_extracts(spark: SparkSession, folder: str) -> DataFrame:
     """As `sync_leads_incremental`, but a tenant with a gap in one of its page chains is refused."""
     tables = Snapshot(spark, folder)

@@ -9,6 +9,7 @@ LEAD_KEY = ["client_id", "lead_id"]
 FUNNEL_KEY = ["client_id", "pipeline_id"]
 STATUS_KEY = ["client_id", "pipeline_id", "status_id"]
 REASON_KEY = ["client_id", "loss_reason_id"]
+PAGE_KEY = ["client_id", "page_id"]
 SYNC_KEY = ["client_id", "entity"]
 
 STATUS_FLAGS = ["is_final", "is_won", "is_lost"]
@@ -159,6 +160,35 @@ LEAD_PAGES = {
     "body": "string",
 }
 
+# What a page holds. The least and greatest update times are epochs as sent, however implausible.
+PAGE_SUMMARY = {
+    "is_broken": "boolean",
+    "lead_cnt": "bigint",
+    "min_updated_at": "bigint",
+    "max_updated_at": "bigint",
+}
+
+# The runs that first and last read a page, whether it was in the last one's bounds, and the fact
+# rows that it gave in all runs.
+PAGE_LEDGER = {
+    **pick(LEAD_PAGES, *PAGE_KEY, "fetched_at"),
+    **PAGE_SUMMARY,
+    "first_run_at": "timestamp",
+    "last_run_at": "timestamp",
+    "in_bounds": "boolean",
+    "rows_appended": "bigint",
+}
+
+QUARANTINE = {
+    "page_id": "bigint",
+    "ordinal": "int",
+    "field": "string",
+    "client_id": "bigint",
+    "lead_id": "bigint",
+    "cause": "string",
+    "raw_value": "string",
+}
+
 DICTIONARY_PAGES = {
     "response_id": "bigint",
     "client_id": "bigint",

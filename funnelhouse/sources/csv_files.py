@@ -6,6 +6,10 @@ Files that are handed in for loading are read as *lines*, wherever they come fro
 - `row_no`, which is 0 for the header; every file has that line, even an empty one;
 - `header`, the column names, on line 0 only;
 - the wanted columns as text, '' on line 0 and where a cell is empty or absent.
+
+Spark's CSV reader gives a file with quoted line breaks to one task, and needs its width beforehand.
+So records and cells are found by pattern, and a large file is first cut where a prefix scan shows
+that no quote is open.
 """
 
 from collections.abc import Collection
@@ -15,17 +19,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelhouse.distributed.folders import materialize
-from funnelhouse.distributed.shuffles import by_tenant, look_up, spread
-from funnelhouse.functions.text import BOM, strip_bom
+from funnelhouse.distributed.ordered import OrderedGroups, previous, running_sum
+from funnelhouse.distributed.shuffles import by_tenant, look_up
+from funnelhouse.functions.text import BOM
 from funnelhouse.functions.times import instant
 from funnelhouse.schemas import Schema, ddl
-from funnelhouse.sources.file_listing import listed_paths
+from funnelhouse.sources.text_files import TextFiles, cut_into_parts, in_file_order
 
 FILE_COLUMNS = [
     *("file_id", "path", "kind", "typed_slug", "owner_id"),
     *("staged_at", "is_incremental", "is_empty"),
 ]
-_USUAL_WIDTH = 48
 
 _DIALECT = {"sep": ";", "header": True, "escape": '"'}
 _READING = {**_DIALECT, "multiLine": True, "enforceSchema": False}
@@ -43,26 +47,20 @@ _WRITING = {
 _QUOTED = r'"((?:[^"]++|"")*+)"?'
 _CELL = rf"(?:{_QUOTED})?+[^;\r\n]*+"
 _RECORD = rf"(?=[^\r\n]){_CELL}(?:;{_CELL})*+"
+_CLOSED_CELL = r'(?:"(?:[^"]++|"")*+"|(?!"))[^;\r\n]*+'
 
 
 def read_staged_csv(staged: DataFrame, columns: Collection[str]) -> DataFrame:
-    """The lines of files that lie whole in a table's `body` column, each with its own header.
+    """The lines of files that lie in a table's `body` column, each read by its own header.
 
-    Spark's CSV reader takes only paths, and `from_csv` only single records with a fixed column
-    order, so records and cells are found by pattern. Store the lines before reading them twice.
+    Store the lines before reading them twice.
     """
-    records = F.regexp_extract_all(strip_bom(F.col("body")), F.lit(_RECORD), 0)
-    lines = (
-        spread(staged, "file_id")
-        .withColumnRenamed("client_slug", "typed_slug")
-        .withColumns({"path": F.expr("string(NULL)"), "owner_id": F.expr("bigint(NULL)")})
-        .withColumns({"is_empty": F.expr("coalesce(body, '') = ''"), "records": records})
-        .withColumn("header", _cells(F.get("records", 0)))
-        .withColumn("places", _places(columns))
-        .select(*FILE_COLUMNS, "places", F.posexplode_outer("records").alias("row_no", "record"))
-        .withColumn("cells", _cells(F.col("record")))
-    )
-    return _by_name(lines, columns)
+    about = {
+        "typed_slug": F.col("client_slug"),
+        "path": F.expr("string(NULL)"),
+        "owner_id": F.expr("bigint(NULL)"),
+    }
+    return _lines(TextFiles.in_table(staged.withColumns(about)), columns)
 
 
 def read_csv_location(
@@ -78,28 +76,24 @@ def read_csv_location(
 ) -> DataFrame:
     """The lines of a file of any size, or of all under a folder, each read by its own header.
 
-    A file is tokenised once, and its lines are stored, so later steps spread over many tasks.
-    Without a `slug` the location must be an export, whose folders name the tenants. With `as_one`
-    the files are parts of one delivery, to be judged together.
+    The lines are stored, so later steps read only the columns they need. Without a `slug` the
+    location must be an export, whose folders name the tenants. With `as_one` the files are parts of
+    one delivery, to be judged together.
     """
-    lines, files = _tokenised(spark, location, _USUAL_WIDTH)
-    placed = files.select("path", "header_line", _places(columns).alias("places"))
-    rows = look_up(lines, placed, ["path"], "inner").where("line > header_line")
-    headers = files.selectExpr("path", "header_line", "0L AS line", "header AS cells")
-    path = F.lit(location) if as_one else F.col("path")
     owner = F.regexp_extract("path", r"/tenant=(-?\d+)/[^/]*\z", 1).try_cast("bigint")
     about = {
-        "file_id": F.xxhash64(path),
-        "path": path,
         "kind": F.lit(kind),
         "typed_slug": F.lit(slug).cast("string"),
         "owner_id": F.when(F.lit(slug is None), owner),
         "staged_at": instant(staged_at),
         "is_incremental": F.lit(incremental),
-        "is_empty": F.lit(lines.isEmpty()) if as_one else F.isnull("header_line"),
-        "row_no": F.col("line"),
     }
-    return _by_name(rows.unionByName(headers, allowMissingColumns=True).withColumns(about), columns)
+    files = TextFiles.on_disk(spark, location).describe(lambda rows: rows.withColumns(about))
+    lines = materialize(_lines(files, columns))
+    if not as_one:
+        return lines
+    path, is_empty = F.lit(location), F.lit(lines.where("NOT is_empty").isEmpty())
+    return lines.withColumns({"file_id": F.xxhash64(path), "path": path, "is_empty": is_empty})
 
 
 def write_tenant_csv(rows: DataFrame, folder: str) -> None:
@@ -116,21 +110,65 @@ def read_tenant_csv(spark: SparkSession, folder: str, schema: Schema) -> DataFra
     return rows.select(*schema).fillna("")
 
 
-def _tokenised(spark: SparkSession, location: str, width: int) -> tuple[DataFrame, DataFrame]:
-    """The stored `cells` of every line, and each file's `header` with the number of its line."""
-    reader = spark.read.schema(ddl({f"cell_{place}": "string" for place in range(width)}))
-    options = _READING | {"header": False, "recursiveFileLookup": True}
-    scan = reader.options(**options).csv(location)
-    place = "_metadata.file_path AS path", "monotonically_increasing_id() AS line"
-    lines = materialize(scan.selectExpr(*place, "array(*) AS cells"))
-    first_lines = lines.groupBy("path").agg(F.min("line").alias("line"))
-    headers = look_up(lines, first_lines, ["path", "line"], "left_semi")
-    headers = headers.selectExpr("path", "line AS header_line", "cells AS header")
-    files = materialize(listed_paths(scan).join(headers, "path", "left"))
-    if files.where(F.size(F.array_compact(F.slice("header", width - 7, 8))) > 0).isEmpty():
-        return lines, files
-    # A header reaches the last columns that were read, so it may go on beyond them.
-    return _tokenised(spark, location, 4 * width)
+def _lines(files: TextFiles, columns: Collection[str]) -> DataFrame:
+    records = (
+        files.small.withColumn("records", _records("body"))
+        .withColumn("header", _cells(F.get("records", 0)))
+        .withColumn("places", _places(columns))
+        .select(*FILE_COLUMNS, "places", F.posexplode_outer("records").alias("row_no", "record"))
+    )
+    if files.large is not None:
+        of_large = _records_of_parts(_parts(files.read_blocks("\n")), files.large, columns)
+        records = records.union(of_large.select(*records.columns))
+    return _by_name(records.withColumn("cells", _cells(F.col("record"))), columns)
+
+
+def _parts(blocks: DataFrame) -> DataFrame:
+    """Cut large files between records.
+
+    A quote opens a cell only at its start, so counting quotes is not enough. A block either ends in
+    one state however it was entered, or keeps the state, or flips it. The state before a block is
+    thus the last one that was forced, flipped as often as it has been since.
+    """
+    text = F.col("text")
+    in_quotes = F.concat(F.lit('"'), text)
+    all_closed = rf"\A(?:{_CLOSED_CELL}[;\r\n])*+{_CLOSED_CELL}\z"
+    first_record = F.regexp_substr(in_quotes, F.lit(rf"\A(?:{_CLOSED_CELL};)*+{_CLOSED_CELL}"))
+    notes = {
+        "opens": ~text.rlike(all_closed),
+        "stays_open": ~in_quotes.rlike(all_closed),
+        "rest_of_record": F.octet_length(first_record) - 1,
+    }
+    blocks = materialize(blocks.withColumn("text", F.make_valid_utf8(text)).withColumns(notes))
+    flips = F.expr("int(opens AND NOT stays_open)")
+    scanned = (
+        in_file_order(blocks)
+        .annotate(flip_cnt=running_sum(flips))
+        .annotate(forced=previous(F.expr("if(opens = stays_open, int(opens) + flip_cnt, NULL)")))
+    )
+    begins_in_quotes = (F.zeroifnull("forced") + F.col("flip_cnt") - flips) % 2 == 1
+    cut = F.when(begins_in_quotes, F.col("rest_of_record")).otherwise(0)
+    return cut_into_parts(blocks, scanned, cut)
+
+
+def _records_of_parts(parts: DataFrame, files: DataFrame, columns: Collection[str]) -> DataFrame:
+    """Number the records through each file, and give them the `places` of its header."""
+    part_key = ["file_id", "part"]
+    found = F.posexplode(_records("text")).alias("place", "record")
+    records = materialize(parts.select(*part_key, found))
+    sizes = OrderedGroups.of(materialize(records.groupBy(*part_key).count()), ["file_id"], ["part"])
+    ends = sizes.annotate(end=running_sum(F.col("count"))).rows()
+    starts = materialize(ends.selectExpr(*part_key, "end - count AS start"))
+    headers = records.where("place = 0").join(starts.where("start = 0"), part_key, "left_semi")
+    headers = headers.select("file_id", _cells(F.col("record")).alias("header"))
+    files = files.join(headers, "file_id", "left")
+    files = materialize(files.withColumn("places", _places(columns)))
+    numbered = look_up(records, starts, part_key).withColumn("row_no", F.expr("start + place"))
+    return look_up(numbered, files, ["file_id"]).unionByName(files.where("header IS NULL"), True)
+
+
+def _records(text: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
 def _places(columns: Collection[str]) -> Column:

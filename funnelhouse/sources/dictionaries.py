@@ -8,13 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse.distributed.shuffles import newest, on_all_cores
-from funnelhouse.functions.json_values import (
-    allow_repeated_keys,
-    cast_json,
-    json_boolean,
-    parse_as,
-    quote_numbers,
-)
+from funnelhouse.functions.json_values import cast_json, json_boolean, quote_numbers, with_parsed
 from funnelhouse.functions.numbers import truncated_integer
 from funnelhouse.functions.text import or_empty
 from funnelhouse.functions.times import from_epoch, utc_text
@@ -101,13 +95,11 @@ def accepted_entries(entries: DataFrame) -> DataFrame:
 
 
 def _parsed(latest: DataFrame, document_type: str) -> DataFrame:
-    allow_repeated_keys(latest.sparkSession)
     body = quote_numbers(F.col("body"), ["id", "name", "sort", *STATUS_FLAGS])
     problem = F.when(F.isnull("response_id"), "no_response").when(
         F.isnull("document"), "invalid_json"
     )
-    parsed = latest.withColumn("document", parse_as(body, document_type))
-    return parsed.withColumn("problem", problem)
+    return with_parsed(latest, "document", body, document_type).withColumn("problem", problem)
 
 
 def _cell(name: str) -> Column:

@@ -4,35 +4,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_PATH = "_metadata.file_path AS path"
 
-def read_whole_files(spark: SparkSession, location: str, pattern: str = "*") -> DataFrame:
-    """The `path`, `modified_at` and `body` of a file, or of all files under a folder."""
-    files = spark.read.text(
-        location, wholetext=True, recursiveFileLookup=True, pathGlobFilter=pattern
-    )
-    return as_whole_files(files).unionByName(empty_files(spark, location, pattern))
 
+def read_whole_files(spark: SparkSession, folders: list[str], pattern: str) -> DataFrame:
+    """The `path`, `modified_at` and `body` of all files under some folders, from one listing.
 
-def as_whole_files(texts: DataFrame) -> DataFrame:
-    """The columns of `read_whole_files` from a scan or a stream of whole texts."""
-    return texts.selectExpr(
-        "_metadata.file_path AS path",
-        "_metadata.file_modification_time AS modified_at",
-        "value AS body",
+    A file is opened only if its body is asked for and no filter on its path rules it out.
+    """
+    files = spark.read.load(folders, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+    filled = files.where("length > 0").selectExpr(
+        _PATH, "modificationTime AS modified_at", "string(content) AS body"
     )
+    return filled.union(empty_paths(files).selectExpr("path", "timestamp(NULL)", "''"))
 
 
-def empty_files(spark: SparkSession, location: str, pattern: str = "*") -> DataFrame:
-    """Rows like those of `read_whole_files` for the files that Spark lists but does not read."""
-    reader = spark.read.format("binaryFile")
-    files = reader.load(location, recursiveFileLookup=True, pathGlobFilter=pattern)
-    filled = files.where("length > 0").selectExpr("_metadata.file_path AS path")
-    empty = listed_paths(files).join(filled, "path", "left_anti")
-    return empty.selectExpr("path", "CAST(NULL AS timestamp) AS modified_at", "'' AS body")
-
-
-def listed_paths(scan: DataFrame) -> DataFrame:
-    """The `path` of every file that Spark has listed for a scan, spelled as the scan spells it."""
-    listing = pa.table({"path": pa.array(scan.inputFiles(), pa.string())})
+def empty_paths(files: DataFrame) -> DataFrame:
+    """The `path` of each file that a scan of binary files has listed, but gives no row for."""
+    listing = pa.table({"path": pa.array(files.inputFiles(), pa.string())})
     without_empty_host = F.regexp_replace("path", r"\A(\w+):///", "$1:/")
-    return scan.sparkSession.createDataFrame(listing).withColumn("path", without_empty_host)
+    listed = files.sparkSession.createDataFrame(listing).withColumn("path", without_empty_host)
+    return listed.join(files.where("length > 0").selectExpr(_PATH), "path", "left_anti")

@@ -13,29 +13,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelhouse.distributed.folders import is_committed
-from funnelhouse.distributed.shuffles import by_tenant, spread
-from funnelhouse.functions.json_documents import document_profile
-from funnelhouse.sources.file_listing import read_whole_files
+from funnelhouse.distributed.shuffles import by_tenant
+from funnelhouse.functions.json_values import MEMBERS, picked, written_kind
+from funnelhouse.sources.json_documents import list_elements
+from funnelhouse.sources.text_files import TextFiles
+
+# Keys under which exports keep their records, in order of preference.
+RECORD_KEYS = ["records", "items", "leads", "data", "result"]
+PROFILED_KEY_COUNT = 40
 
 ENVELOPE = ["origin", "ordinal", "client_id", "client_slug"]
-_ENVELOPE_TYPE = "origin bigint, ordinal int, client_id bigint, client_slug string"
+_ENVELOPE_TYPE = "origin bigint, ordinal bigint, client_id bigint, client_slug string"
 _RECORD_START, _RECORD_END = ',"records":[', "]}"
 
 
-def json_files(staged: DataFrame) -> DataFrame:
+def json_files(staged: DataFrame) -> TextFiles:
     """The staged files that hold raw leads as JSON."""
-    return staged.where("kind = 'leads_json'")
-
-
-def read_json_files(spark: SparkSession, location: str) -> DataFrame:
-    """A document, or all under a folder, as rows of `file_id`, `path` and `body`."""
-    return read_whole_files(spark, location).selectExpr("xxhash64(path) AS file_id", "path", "body")
-
-
-def profile_json(files: DataFrame, *kept: str) -> DataFrame:
-    """The shape of each document: its root, how many records it has, and the first one's keys."""
-    profile = F.inline(F.array(document_profile(F.col("body"))))
-    return spread(files, "file_id").select("file_id", *kept, profile)
+    return TextFiles.in_table(staged.where("kind = 'leads_json'"))
+
+
+def profile_json(files: TextFiles, *kept: str) -> DataFrame:
+    """The shape of each document: its root, how many records it has, and the first one's keys.
+
+    `known_cnt` is the length of the root array or of the list under one of `RECORD_KEYS`.
+    `record_cnt` falls back to the document's first list.
+    """
+    about = ["file_id", *kept, "root_type"]
+    measures = F.count("element").alias("size"), F.min_by("element", "element_no").alias("first")
+    lists = list_elements(files).groupBy(*about, "list_no", "list_key").agg(*measures)
+    preference = F.when(F.isnull("list_key"), 0).otherwise(
+        F.nullifzero(F.array_position(F.lit(RECORD_KEYS), F.col("list_key")))
+    )
+    rank = F.isnull(preference).alias("is_unknown"), preference, "list_no"
+    chosen = lists.groupBy(*about).agg(F.min(F.struct(*rank, "size", "first")).alias("list"))
+    keys = F.sort_array(F.map_keys(picked(F.col("list.first"), MEMBERS)))
+    return chosen.select(
+        *about,
+        F.expr("if(list.is_unknown, 0, list.size) AS known_cnt"),
+        F.col("list.size").alias("record_cnt"),
+        written_kind(F.col("list.first")).alias("first_type"),
+        F.array_join(F.slice(keys, 1, PROFILED_KEY_COUNT), ",").alias("first_keys"),
+    )
 
 
 def write_json_export(records: DataFrame, folder: str) -> None:

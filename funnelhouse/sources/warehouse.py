@@ -1,11 +1,18 @@
-"""The four tables that the load jobs maintain."""
+"""The four tables that the load jobs maintain, and the ledger of the pages they have read."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelhouse.distributed.folders import require_empty
-from funnelhouse.schemas import LOSS_REASON_DIM, STATUS_DIM, SYNC_KEY, SYNC_STATE
+from funnelhouse.schemas import (
+    LOSS_REASON_DIM,
+    PAGE_KEY,
+    PAGE_LEDGER,
+    STATUS_DIM,
+    SYNC_KEY,
+    SYNC_STATE,
+)
 from funnelhouse.sources.tables import FactLog, KeyedTable, TenantTable
 
 STORED_TABLES = ("lead_facts", "status_dim", "loss_reason_dim", "sync_state")
@@ -20,6 +27,7 @@ class Warehouse:
         self.status_dim = TenantTable(spark, f"{root}/status_dim", STATUS_DIM)
         self.loss_reason_dim = TenantTable(spark, f"{root}/loss_reason_dim", LOSS_REASON_DIM)
         self.sync_state = KeyedTable(spark, f"{root}/sync_state", SYNC_STATE, SYNC_KEY)
+        self.page_ledger = KeyedTable(spark, f"{root}/page_ledger", PAGE_LEDGER, PAGE_KEY)
 
     def table(self, name: str) -> TenantTable | KeyedTable:
         """One of the `STORED_TABLES` by name."""

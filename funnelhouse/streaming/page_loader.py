@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from funnelhouse.distributed.folders import create_marker, exists, is_committed
+from funnelhouse.distributed.folders import create_marker, exists, is_committed, list_folder
 from funnelhouse.distributed.shuffles import look_up, newest, spread
 from funnelhouse.operators.facts import drop_invalid_ids, type_raw_leads
 from funnelhouse.operators.tenants import loadable_tenants, tenant_context
 from funnelhouse.schemas import LEAD_FACT, LEAD_KEY, ddl
 from funnelhouse.settings import DEFAULT_RULES, LeadRules
-from funnelhouse.sources.lead_pages import empty_page_files, has_foreign_stamp, unpack_pages
+from funnelhouse.sources.landing import Landing
+from funnelhouse.sources.lead_pages import has_foreign_stamp, unpack_pages
 from funnelhouse.sources.snapshot import Snapshot
 from funnelhouse.sources.tables import FactLog, empty_table
 from funnelhouse.sources.warehouse import Warehouse
@@ -20,6 +21,7 @@ from funnelhouse.streaming.job import StreamJob
 
 _ARRIVAL = {"page_id": "bigint", "ordinal": "int"}
 _REFUSED = {"page_id": "bigint", "client_id": "bigint", "cause": "string"}
+_BEGUN_AT = "_BEGUN_AT_"
 
 
 class PageLoader(StreamJob):
@@ -27,8 +29,8 @@ class PageLoader(StreamJob):
 
     A page that is broken or holds another tenant's lead is set aside whole; its tenant's other
     pages still load. The registry is read anew for each batch. Facts are stamped with `loaded_at`,
-    or with the time of their batch. If the pages are files, name their folder as `landing`: a
-    stream does not deliver files of no bytes, so each batch looks for new ones there.
+    or with the time of their batch. The stream is one of pages or, with a `landing` folder, of its
+    notices.
     """
 
     name = "refused_pages"
@@ -40,7 +42,7 @@ class PageLoader(StreamJob):
         registry: Snapshot,
         loaded_at: datetime | None = None,
         rules: LeadRules = DEFAULT_RULES,
-        landing: str | None = None,
+        landing: Landing | None = None,
     ):
         super().__init__(spark, folder)
         self.log = FactLog(spark, Warehouse(spark, folder).lead_facts.path, provenance=_ARRIVAL)
@@ -63,28 +65,28 @@ class PageLoader(StreamJob):
         return receipts.select(*_REFUSED).distinct()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.select("client_id", "page_id", "body").writeStream.foreachBatch(self._load)
+        return stream.writeStream.foreachBatch(self._load)
 
-    def _load(self, pages: DataFrame, batch_id: int) -> None:
+    def _load(self, batch: DataFrame, batch_id: int) -> None:
         """The batch's folder of refused pages is begun first and finished last.
 
-        If it is found begun, an earlier attempt broke off, and the leads that it stored are left
-        out.
+        Each attempt notes there at which load number it began. If one broke off, the leads that it
+        stored are left out; only the log from that number on is read to find them.
         """
         receipt = f"{self._refused}/batch={batch_id}"
         if is_committed(self.spark, receipt):
             return
-        is_replay = exists(self.spark, receipt)
-        create_marker(self.spark, f"{receipt}/_BEGUN")
-        if self._landing:
-            empty = empty_page_files(self.spark, self._landing).select(*pages.columns)
-            pages = pages.unionByName(empty.join(self.refused_pages(), "page_id", "anti"))
-        staged = self._staged(pages).persist()
+        marks = (name for name in list_folder(self.spark, receipt) if name.startswith(_BEGUN_AT))
+        earlier_start = min((int(mark.removeprefix(_BEGUN_AT)) for mark in marks), default=None)
+        create_marker(self.spark, f"{receipt}/{_BEGUN_AT}{self.log.next_load_seq()}")
+        pages = self._landing.pages(batch) if self._landing else batch
+        staged = self._staged(pages.select("client_id", "page_id", "body")).persist()
         try:
             refused = staged.where("cause IS NOT NULL").select(*_REFUSED).distinct()
-            facts = drop_invalid_ids(staged).join(refused, "page_id", "anti")
-            if is_replay:
-                facts = facts.join(self.log.read(), ["client_id", *_ARRIVAL], "anti")
+            facts = drop_invalid_ids(staged).join(refused, ["client_id", "page_id"], "anti")
+            if earlier_start is not None:
+                stored = self.log.read().where(F.col("load_seq") >= earlier_start)
+                facts = facts.join(stored, ["client_id", *_ARRIVAL], "anti")
             self.log.load(facts, [*_ARRIVAL])
             refused.write.mode("append").parquet(receipt)
         finally:

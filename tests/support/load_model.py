@@ -125,7 +125,7 @@ def loadable_slugs(folder):
     return {tenant["client_id"]: tenant["client_slug"] for tenant in tenants if tenant["loadable"]}
 
 
-def synced(folder, full=False, landed=None):
+def synced(folder, full=False, landed=None, run_at=LOAD_TIME):
     """Per loadable tenant: the outcome of a sync, its new `facts` and its state afterwards."""
     slugs = loadable_slugs(folder)
     landed = read_snapshot(folder)["lead_pages"] if landed is None else landed
@@ -138,7 +138,7 @@ def synced(folder, full=False, landed=None):
             lead | {"client_slug": slugs[client_id]}
             for page in own_pages
             for lead in page_leads(page)
-            if not since or ((time := moment(lead["updated_at"])) and since <= time <= LOAD_TIME)
+            if not since or ((time := moment(lead["updated_at"])) and since <= time <= run_at)
         ]
         failed = (
             any(map(is_broken, own_pages))
@@ -150,7 +150,7 @@ def synced(folder, full=False, landed=None):
         if failed:
             state |= {"has_error": True}
         elif newest or not batch:
-            state |= {"has_error": False, "last_success_at": LOAD_TIME}
+            state |= {"has_error": False, "last_success_at": run_at}
             state["watermark_updated_at"] = newest or state["watermark_updated_at"]
         results[client_id] = state | {
             "mode": "incremental" if since else "full",

@@ -48,8 +48,8 @@ def site(spark, tmp_path):
         pages = tmp_path / "pages"
         places = f"--data {data} --warehouse {warehouse.root}"
 
-        def land(self, client_id, page_id, *leads, page_no=1):
-            file = self.pages / f"{client_id}/1/{page_no}-{page_id}.json"
+        def land(self, client_id, page_id, *leads, page_no=1, arrival="first"):
+            file = self.pages / f"{arrival}/{client_id}/1/{page_no}-{page_id}.json"
             file.parent.mkdir(parents=True, exist_ok=True)
             file.write_text(json.dumps({"_embedded": {"leads": leads}}, indent=2))
 
@@ -109,12 +109,13 @@ def test_a_failed_tenant_keeps_its_cursor_and_spares_the_others(site, tmp_path):
 
 def test_a_page_of_no_bytes_fails_its_tenant_and_is_set_aside_by_the_stream(spark, site):
     site.land(1, 1, lead(1, 1))
-    (site.pages / "1/1/2-2.json").touch()
+    (site.pages / "first/1/1/2-2.json").touch()
     site.land(1, 3, lead(3, 3), page_no=3)
     assert site.sync("--tenant alpha") == 1
     assert site.state(1)["watermark_updated_at"] == NOON
     assert site.state(1)["last_error"] == "broken pages: 1 of 3"
 
+    assert run(f"announce {site.pages} first") == 0
     assert run(f"stream pages {site.places} --pages {site.pages}") == 0
     loader = PageLoader(spark, site.warehouse.root, Snapshot(spark, site.data))
     assert loader.refused_pages().collect() == [(2, 1, "broken")]
@@ -263,9 +264,9 @@ def test_queries_and_streams_see_the_live_tables(spark, site, tmp_path):
 def test_streaming_page_files_loads_a_late_tenants_old_leads(site):
     line = f"stream pages {site.places} --pages {site.pages}"
     site.land(1, 1, lead(1, 0))
-    assert run(line) == 0
-    site.land(2, 2, lead(5, -60 * 24 * 40))
-    assert run(line) == 0
+    assert run(f"announce {site.pages} first") == run(line) == 0
+    site.land(2, 2, lead(5, -60 * 24 * 40), arrival="late")
+    assert run(f"announce {site.pages} late") == run(line) == 0
     loaded = site.warehouse.lead_facts.read()
     assert sorted(map(tuple, loaded["client_id", "lead_id"].collect())) == [(1, 1), (2, 5)]
 
@@ -280,6 +281,7 @@ def test_streaming_page_files_loads_a_late_tenants_old_leads(site):
         ("query sync_bounds --data {data} --out {out}", 0),
         ("stream sync-state --data {data} --warehouse {out}", 0),
         ("export pages --data {data} --out {out}", 1),
+        ("export quarantine --data {data} --out {out}", 1),
         ("export reasons --data {data} --out {out}", 1),
     ],
 )

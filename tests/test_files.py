@@ -7,8 +7,9 @@ import pytest
 from funnelhouse.operators.json_checks import check_json_tenants
 from funnelhouse.queries import files
 from funnelhouse.queries.rehearsal import read_context
-from funnelhouse.schemas import FLAT_LEAD, TIME_COPIES
+from funnelhouse.schemas import FLAT_LEAD, NESTED_LEAD, TIME_COPIES
 from funnelhouse.sources.snapshot import Snapshot
+from funnelhouse.sources.text_files import TextFiles
 from tests.support import file_model, lead_model, load_model
 from tests.support.file_model import PLAIN_TIME
 from tests.support.tables import assert_same_rows, read_snapshot
@@ -123,10 +124,36 @@ def test_size_never_decides_a_verdict(spark, awkward):
     body = f"'[' || repeat({record}, int(id)) || '{{}}]' AS body"
     about = "id AS file_id", "'studio_1' AS client_slug"
     file = spark.range(20_000, 20_001).selectExpr(*about, body)
-    checked = check_json_tenants(file, read_context(Snapshot(spark, awkward)))
+    checked = check_json_tenants(TextFiles.in_table(file), read_context(Snapshot(spark, awkward)))
     assert checked.collect() == [(20_000, 20_001, 0, "ok")]
 
 
+def quarantine_cause(lead, field, value):
+    if field in NESTED_LEAD and value is not None and lead[field] is None:
+        return "unfit"
+    if field == "id" and not lead_model.has_id(lead):
+        return "no_id"
+    if field in TIME_COPIES and value is not None and not lead_model.moment(lead[field]):
+        return "bad_time"
+    is_known = field in (*NESTED_LEAD, "client_id", "client_slug")
+    return None if is_known or value is None else "unknown_key"
+
+
+def test_quarantine_holds_every_value_that_typing_loses(spark, snapshot):
+    expected = {}
+    for page in read_snapshot(snapshot)["lead_pages"]:
+        for lead in load_model.page_leads(page):
+            owner = lead["client_id"], lead["id"] if lead_model.has_id(lead) else None
+            for field, value in ({"id": None} | lead["landed"]).items():
+                if cause := quarantine_cause(lead, field, value):
+                    expected[page["page_id"], lead["ordinal"], field, *owner, cause] = value
+    kept = files.quarantine_lead_values(spark, snapshot).collect()
+    assert len(kept) == len(expected) and {row[:-1] for row in kept} == set(expected)
+    for *key, raw in kept:
+        value = expected[tuple(key)]
+        assert value == (raw if isinstance(value, str | None) else json.loads(raw))
+
+
 def test_json_tenant_check(spark, snapshot):
     assert_same_rows(files.check_json_tenants(spark, snapshot), file_model.json_files(snapshot))
 
