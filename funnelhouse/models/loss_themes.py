@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from funnelhouse.distributed.folders import materialize
 from funnelhouse.distributed.shuffles import look_up
 from funnelhouse.functions.deals import as_total, budget, is_lost, ratio
-from funnelhouse.functions.text import clean_text, empty_to_null
+from funnelhouse.functions.text import empty_to_null, or_empty, strip
 from funnelhouse.models.holdout import Estimates
 from funnelhouse.schemas import REASON_KEY
 
@@ -26,9 +26,33 @@ _WORDING_DOUBT = 3
 
 
 def harmonize_loss_reasons(
+    reasons: DataFrame, leads: DataFrame, labels: DataFrame, min_confidence: float = 0.1
+) -> Estimates:
+    """The best `theme` for each listed reason, with its losses, and for each held-out label.
+
+    `role` tells the two apart: 'reason' or 'test'. One model, which never sees the held-out labels,
+    answers for both, and by the `wording` alone. Only a wording that says next to nothing stays
+    unassigned. The quality counts that as a wrong answer.
+    """
+    usable = labels.where((strip("wording") != "") & (strip("theme") != ""))
+    votes = materialize(_learn(usable.where("NOT is_holdout")))
+    listed = _with_losses(reasons.withColumnRenamed("loss_reason_name", "wording"), leads, "left")
+    tests = usable.where("is_holdout").selectExpr("label_id", "wording", "theme AS actual_theme")
+    rows = listed.withColumn("role", F.lit("reason")).unionByName(
+        tests.withColumn("role", F.lit("test")), allowMissingColumns=True
+    )
+    themed = materialize(_with_theme(materialize(rows), votes, min_confidence))
+    quality = themed.where("role = 'test'").selectExpr(
+        "count(*) AS test_cnt", "avg(int(theme = actual_theme)) AS accuracy"
+    )
+    names = ["label_id", "wording", "theme", "actual_theme", "lost_cnt", "lost_sum"]
+    return Estimates(themed.select("role", *REASON_KEY, *names), quality)
+
+
+def compare_loss_themes(
     reasons: DataFrame, leads: DataFrame, labels: DataFrame, min_confidence: float = 0.35
 ) -> Estimates:
-    """Give every loss reason a theme, and compare each tenant's themes with everybody's.
+    """Compare each tenant's themes with everybody's, leaving doubtful reasons unassigned.
 
     One row per reason that is listed or that a lost current lead uses; 0 stands for an unfilled
     one. `confidence` is the winning theme's share of the votes. `tenant_share` is the theme's share
@@ -36,34 +60,35 @@ def harmonize_loss_reasons(
     `theme_tenant_cnt` the number of tenants with a reason in it. Held-out labels are used only to
     measure the quality.
     """
-    labelled = labels.select(_wording("wording").alias("wording"), "theme", "is_holdout")
-    labelled = labelled.where("theme != '' AND wording != ''")
-    votes = materialize(_learn(labelled.where("NOT is_holdout")))
-    held_out = labelled.where("is_holdout").withColumnRenamed("theme", "label")
-    tested = _with_theme(held_out, votes, min_confidence)
-    quality = tested.selectExpr(
+    usable = labels.where((_words("wording") != "") & (F.col("theme") != ""))
+    votes = materialize(_learn(usable.where("NOT is_holdout")))
+    held_out = usable.where("is_holdout").withColumnRenamed("theme", "label")
+    quality = _with_theme(held_out, votes, min_confidence).selectExpr(
         "count(*) AS test_cnt",
         f"avg(int(theme != '{UNASSIGNED}')) AS assigned_share",
         f"avg(int(theme = label)) FILTER (WHERE theme != '{UNASSIGNED}') AS accuracy",
     )
-    themed = _with_theme(materialize(_used_reasons(reasons, leads)), votes, min_confidence)
-    columns = [*REASON_KEY, "loss_reason_name", "theme", "confidence", "lost_cnt", "lost_sum"]
-    return Estimates(_with_shares(materialize(themed.select(*columns))), quality)
+    worded = reasons.withColumn("wording", empty_to_null("loss_reason_name"))
+    used = materialize(_with_losses(worded, leads.fillna(0, ["loss_reason_id"]), "full"))
+    themed = _with_theme(used, votes, min_confidence).selectExpr(
+        *REASON_KEY,
+        "wording AS loss_reason_name",
+        f"if(words = '', '{UNSPECIFIED}', theme) AS theme",
+        *("confidence", "lost_cnt", "lost_sum"),
+    )
+    return Estimates(_with_shares(materialize(themed)), quality)
 
 
-def _used_reasons(reasons: DataFrame, leads: DataFrame) -> DataFrame:
-    names = reasons.groupBy(*REASON_KEY).agg(
-        F.min(empty_to_null("loss_reason_name")).alias("loss_reason_name")
-    )
+def _with_losses(reasons: DataFrame, leads: DataFrame, how: str) -> DataFrame:
+    names = reasons.groupBy(*REASON_KEY).agg(F.min("wording").alias("wording"))
     losses = (
         leads.where(is_lost())
-        .groupBy("client_id", F.expr("coalesce(loss_reason_id, 0) AS loss_reason_id"))
+        .groupBy(*REASON_KEY)
         .agg(F.count("*").alias("lost_cnt"), F.sum(budget()).alias("lost_sum"))
     )
-    used = names.join(losses, REASON_KEY, "full").withColumns(
+    return names.join(losses, REASON_KEY, how).withColumns(
         {"lost_cnt": F.expr("coalesce(lost_cnt, 0)"), "lost_sum": as_total(F.col("lost_sum"))}
     )
-    return used.withColumn("wording", _wording("loss_reason_name"))
 
 
 def _with_shares(themed: DataFrame) -> DataFrame:
@@ -82,21 +107,21 @@ def _with_shares(themed: DataFrame) -> DataFrame:
     )
 
 
-def _wording(name: str) -> Column:
-    """A name's words, in lower case and without numbers or punctuation."""
-    lowered = F.translate(F.lower(clean_text(name)), "ё", "е")
+def _words(name: str) -> Column:
+    """A wording's words, in lower case and without numbers or punctuation; '' for null."""
+    lowered = F.translate(F.lower(or_empty(name)), "ё", "е")
     return F.trim(F.regexp_replace(lowered, r"\P{L}+", " "))
 
 
 def _with_runs(wordings: DataFrame) -> DataFrame:
-    padded = F.concat(F.lit(" "), "wording", F.lit(" "))
+    padded = F.concat(F.lit(" "), "words", F.lit(" "))
     runs = (F.regexp_extract_all(padded, F.lit(f"(?=(.{{{size}}}))")) for size in (3, 4, 5))
     return wordings.withColumn("run", F.explode(F.array_distinct(F.concat(*runs))))
 
 
 def _learn(labelled: DataFrame) -> DataFrame:
     """Each run's `votes`: the squares of its shares in the themes, were those equally large."""
-    examples = labelled.select("wording", "theme").distinct()
+    examples = labelled.select(_words("wording").alias("words"), "theme").distinct()
     sized = look_up(examples, examples.groupBy("theme").count(), ["theme"])
     sightings = _with_runs(sized).groupBy("run", "theme").agg(
         F.count("*").alias("seen"), F.sum(1 / F.col("count")).alias("rate")
@@ -108,20 +133,17 @@ def _learn(labelled: DataFrame) -> DataFrame:
 
 
 def _with_theme(rows: DataFrame, votes: DataFrame, min_confidence: float) -> DataFrame:
-    cast = look_up(_with_runs(rows.select("wording").distinct()), votes, ["run"], "inner")
+    rows = rows.withColumn("words", _words("wording"))
+    cast = look_up(_with_runs(rows.select("words").distinct()), votes, ["run"], "inner")
     winners = (
-        cast.select("wording", F.inline("votes"))
-        .groupBy("wording", "theme")
+        cast.select("words", F.inline("votes"))
+        .groupBy("words", "theme")
         .agg(F.sum("vote").alias("vote"))
-        .groupBy("wording")
+        .groupBy("words")
         .agg(
             F.expr("max(struct(vote, theme)).theme AS theme"),
             (F.max("vote") / (F.sum("vote") + _WORDING_DOUBT)).alias("confidence"),
         )
     )
-    theme = (
-        F.when(F.col("wording") == "", UNSPECIFIED)
-        .when(F.col("confidence") >= min_confidence, F.col("theme"))
-        .otherwise(UNASSIGNED)
-    )
-    return look_up(rows, winners, ["wording"]).withColumn("theme", theme).fillna(0, ["confidence"])
+    theme = F.when(F.col("confidence") >= min_confidence, F.col("theme")).otherwise(UNASSIGNED)
+    return look_up(rows, winners, ["words"]).withColumn("theme", theme).fillna(0, ["confidence"])

@@ -57,11 +57,18 @@ def status_win_probability(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def harmonize_loss_reasons(spark: SparkSession, folder: str) -> DataFrame:
-    """Every tenant's loss reasons under shared themes, with the losses they account for."""
+    """Every tenant's loss reasons under shared themes, and the held-out wordings as a test."""
+    return _reported(loss_themes.harmonize_loss_reasons(*_theme_inputs(spark, folder)), "themes")
+
+
+def compare_loss_themes(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each tenant's losses a theme accounts for, beside its share of everybody's."""
+    return _reported(loss_themes.compare_loss_themes(*_theme_inputs(spark, folder)), "themes")
+
+
+def _theme_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     tables = Snapshot(spark, folder)
-    reasons, labels = tables["loss_reason_dim"], tables["loss_reason_labels"]
-    themes = loss_themes.harmonize_loss_reasons(reasons, read_current(spark, folder), labels)
-    return _reported(themes, "themes")
+    return tables["loss_reason_dim"], read_current(spark, folder), tables["loss_reason_labels"]
 
 
 def _reported(estimates: Estimates, subject: str) -> DataFrame:

@@ -17,8 +17,14 @@ from funnelhouse.operators.csv_checks import (
 from funnelhouse.operators.tenants import resolve_slugs
 from funnelhouse.plans import csv_loads, exports
 from funnelhouse.plans.file_chain import load_via_files
-from funnelhouse.queries.rehearsal import LOAD_TIME, keep_findings, read_context, working_copy
-from funnelhouse.schemas import FLAT_LEAD, LEAD_FACT, LEAD_SCALARS, QUARANTINE
+from funnelhouse.queries.rehearsal import (
+    LOAD_TIME,
+    appended_facts,
+    keep_findings,
+    read_context,
+    working_copy,
+)
+from funnelhouse.schemas import FLAT_LEAD, LEAD_SCALARS, QUARANTINE
 from funnelhouse.sources.csv_files import read_tenant_csv
 from funnelhouse.sources.json_files import json_files, profile_json, read_json_export
 from funnelhouse.sources.snapshot import Snapshot
@@ -140,22 +146,20 @@ def load_leads_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The fact rows that loading the staged lead files appends."""
     tables = Snapshot(spark, folder)
     table = working_copy(tables, "lead_facts").lead_facts
-    first_new = table.next_load_seq()
     lines = materialize(staged_lines(tables["staged_files"], LEADS_CSV))
     findings = csv_loads.load_leads_csv(table, lines, read_context(tables), LOAD_TIME)
     keep_findings(findings, LEADS_CSV.name)
-    return table.read().where(f"load_seq >= {first_new}").select(*LEAD_FACT)
+    return appended_facts(table, tables)
 
 
 def load_leads_via_files(spark: SparkSession, folder: str) -> DataFrame:
     """The fact rows that pages and staged JSON add when exported, stamped, flattened and loaded."""
     tables = Snapshot(spark, folder)
     table = working_copy(tables, "lead_facts").lead_facts
-    first_new = table.next_load_seq()
     inputs = tables["lead_pages"], json_files(tables["staged_files"]), read_context(tables)
     report = load_via_files(table, *inputs, scratch_folder(spark, "file-chain"), LOAD_TIME)
     keep_findings(report, "file-chain")
-    return table.read().where(f"load_seq >= {first_new}").select(*LEAD_FACT)
+    return appended_facts(table, tables)
 
 
 def load_statuses_csv(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,14 +1,18 @@
 """What the ready-made queries share: their clock, their inputs and their scratch copies."""
 
 import logging
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, datetime
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelhouse.distributed.folders import scratch_folder
 from funnelhouse.operators.tenants import tenant_context
 from funnelhouse.operators.versions import current_leads
+from funnelhouse.schemas import LEAD_FACT
 from funnelhouse.sources.snapshot import Snapshot
+from funnelhouse.sources.tables import FactLog, KeyedTable, TenantTable, first_free_number
 from funnelhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -34,12 +38,37 @@ def read_context(tables: Snapshot) -> DataFrame:
 
 
 def working_copy(tables: Snapshot, *names: str) -> Warehouse:
-    """A new warehouse in scratch space that starts with copies of the named tables."""
-    warehouse = Warehouse(tables.spark, scratch_folder(tables.spark, "warehouse"))
-    warehouse.seed({name: tables[name] for name in names})
+    """A new warehouse in scratch space that starts with copies of the named tables.
+
+    They are copied while the job reads and checks its input; the first use of a table waits for it.
+    """
+    root = scratch_folder(tables.spark, "warehouse")
+    warehouse, threads = Warehouse(tables.spark, root), ThreadPoolExecutor()
+    for name in names:
+        seed = inheritable_thread_target(tables.spark)(Warehouse(tables.spark, root).seed)
+        copying = threads.submit(seed, {name: tables[name]})
+        setattr(warehouse, name, _OnceCopied(warehouse.table(name), copying))
+    threads.shutdown(wait=False)
     return warehouse
 
 
+class _OnceCopied:
+    """Stands in for a table that is still being filled."""
+
+    def __init__(self, table: TenantTable | KeyedTable, copying: Future):
+        self._table, self._copying = table, copying
+
+    def __getattr__(self, name: str) -> object:
+        self._copying.result()
+        return getattr(self._table, name)
+
+
+def appended_facts(copy: FactLog, tables: Snapshot) -> DataFrame:
+    """The rows that loads have added to a copy of the snapshot's log, as read back from it."""
+    first_new = first_free_number(tables["lead_facts"])
+    return copy.read().where(f"load_seq >= {first_new}").select(*LEAD_FACT)
+
+
 def keep_findings(findings: DataFrame, job: str) -> None:
     """Save a job's own report of counts and refusals, which the query does not return."""
     folder = scratch_folder(findings.sparkSession, f"{job}-findings")

@@ -18,9 +18,15 @@ from funnelhouse.plans.lead_sync import (
     sync_leads,
 )
 from funnelhouse.plans.refresh import refresh
-from funnelhouse.queries.rehearsal import LOAD_TIME, keep_findings, read_context, working_copy
+from funnelhouse.queries.rehearsal import (
+    LOAD_TIME,
+    appended_facts,
+    keep_findings,
+    read_context,
+    working_copy,
+)
 from funnelhouse.reports.days import ReportDays
-from funnelhouse.schemas import LEAD_FACT, LEAD_KEY, PAGE_SUMMARY
+from funnelhouse.schemas import LEAD_KEY, PAGE_SUMMARY
 from funnelhouse.sources.snapshot import Snapshot
 from funnelhouse.sources.tables import TenantTable
 from funnelhouse.sources.warehouse import STORED_TABLES, Warehouse
@@ -71,10 +77,9 @@ def sync_leads_full(spark: SparkSession, folder: str) -> DataFrame:
     """The fact rows that a forced full sync of all tenants appends."""
     tables = Snapshot(spark, folder)
     warehouse = working_copy(tables, "lead_facts", "sync_state")
-    first_new = warehouse.lead_facts.next_load_seq()
     outcomes = sync_leads(warehouse, tables["lead_pages"], read_context(tables), _FULL)
     keep_findings(outcomes, "lead-sync")
-    return warehouse.lead_facts.read().where(F.col("load_seq") >= first_new).select(*LEAD_FACT)
+    return appended_facts(warehouse.lead_facts, tables)
 
 
 def sync_leads_incremental(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,12 +95,12 @@ def keep_page_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """The page ledger after a sync of the pages landed by mid-February, and a later one of all."""
     tables = Snapshot(spark, folder)
     pages, context = tables["lead_pages"], read_context(tables)
-    root = working_copy(tables, "lead_facts", "sync_state").root
+    warehouse = working_copy(tables, "lead_facts", "sync_state")
     early_pages = pages.where(F.col("fetched_at") < instant(_MID_MONTH))
     for landed, options in (early_pages, SyncOptions(_MID_MONTH)), (pages, _INCREMENTAL):
-        keep_findings(sync_leads(Warehouse(spark, root), landed, context, options), "lead-sync")
-    ledger = Warehouse(spark, root).page_ledger.read()
-    return ledger.select(
+        keep_findings(sync_leads(warehouse, landed, context, options), "lead-sync")
+        warehouse = Warehouse(spark, warehouse.root)
+    return warehouse.page_ledger.read().select(
         "page_id",
         "client_id",
         F.when(F.col("first_run_at") == instant(_MID_MONTH), 1).otherwise(2).alias("first_run"),

@@ -91,7 +91,7 @@ class FactLog(TenantTable):
 
     def append(self, rows: DataFrame) -> None:
         """Copy rows of another log, which keep their numbers."""
-        self._reserve(_first_free(rows))
+        self._reserve(first_free_number(rows))
         super().append(rows)
 
     def load(self, facts: DataFrame, arrival: list[str]) -> None:
@@ -108,7 +108,7 @@ class FactLog(TenantTable):
         if reserved is not None:
             return reserved
         # Only a log that was copied without its reservations has to be read.
-        return _first_free(self.read()) if self.is_created() else 1
+        return first_free_number(self.read()) if self.is_created() else 1
 
     def _load(self, facts: DataFrame, arrival: list[str], mode: str) -> None:
         """Number the facts above all stored rows, rising with arrival within each tenant."""
@@ -122,7 +122,8 @@ class FactLog(TenantTable):
         create_marker(self.spark, f"{self.path}/_sequence/{first_free}")
 
 
-def _first_free(log: DataFrame) -> int:
+def first_free_number(log: DataFrame) -> int:
+    """The least `load_seq` above those of a log's rows."""
     return (log.agg(F.max("load_seq")).first()[0] or 0) + 1
 
 

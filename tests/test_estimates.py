@@ -18,7 +18,7 @@ from funnelhouse.models.buyers import segment_buyers
 from funnelhouse.models.forecast import forecast_inbound
 from funnelhouse.models.lead_sources import infer_sources
 from funnelhouse.models.lead_win import predict_wins
-from funnelhouse.models.loss_themes import harmonize_loss_reasons
+from funnelhouse.models.loss_themes import compare_loss_themes
 from funnelhouse.queries import audits, estimates, insights
 from funnelhouse.queries.estimates import TRAINING_CUTOFF
 from funnelhouse.queries.rehearsal import REPORT_TIME, read_current, read_log, working_copy
@@ -272,7 +272,7 @@ def test_themes_of_wordings_that_were_never_seen(spark, sample):
         for n, name in enumerate(themes)
     ]
     lost = [{"client_id": n, "loss_reason_id": 1, "status_id": LOST} for n in (0, 0, 0, 2)]
-    result = harmonize_loss_reasons(
+    result = compare_loss_themes(
         frame(spark, reasons * 2, LOSS_REASON_DIM),
         frame(spark, lost, FACT_LOG),
         Snapshot(spark, sample)["loss_reason_labels"],
@@ -285,5 +285,39 @@ def test_themes_of_wordings_that_were_never_seen(spark, sample):
 
 def test_themes_account_for_every_lost_lead(spark, snapshot):
     lost = [lead for lead in stated(snapshot, "current_leads") if lead["status_id"] == LOST]
-    totals = estimates.harmonize_loss_reasons(spark, snapshot).groupBy().sum("lost_cnt", "lost_sum")
+    totals = estimates.compare_loss_themes(spark, snapshot).groupBy().sum("lost_cnt", "lost_sum")
     assert totals.first() == (len(lost), sum(max(lead["price"] or 0, 0) for lead in lost))
+
+
+def test_harmonized_reasons_and_held_out_labels(spark, snapshot):
+    tables = read_snapshot(snapshot)
+    usable = [
+        label
+        for label in tables["loss_reason_labels"]
+        if (label["wording"] or "").strip() and (label["theme"] or "").strip()
+    ]
+    lost = grouped(stated(snapshot, "current_leads"), "client_id", "loss_reason_id", "status_id")
+    expected = [
+        label | {"role": "test", "actual_theme": label["theme"]}
+        for label in usable
+        if label["is_holdout"]
+    ]
+    for key, rows in grouped(tables["loss_reason_dim"], "client_id", "loss_reason_id").items():
+        prices = [max(lead["price"] or 0, 0) for lead in lost.get((*key, LOST), [])]
+        wording = min({row["loss_reason_name"] for row in rows} - {None}, default=None)
+        losses = {"lost_cnt": len(prices), "lost_sum": sum(prices)}
+        expected.append(rows[0] | losses | {"role": "reason", "wording": wording})
+    result = estimates.harmonize_loss_reasons(spark, snapshot)
+    blank = dict.fromkeys(result.columns)
+    assert_same_rows(result.drop("theme"), [blank | row for row in expected])
+
+    rows, answers = rows_of(result), {"": "unassigned"}
+    learned = {label["theme"] for label in usable if not label["is_holdout"]}
+    for row in rows:
+        plain = " ".join((row["wording"] or "").lower().split())
+        assert answers.setdefault(plain, row["theme"]) == row["theme"] in {*learned, "unassigned"}
+    tests = [row for row in rows if row["role"] == "test"]
+    if len(tests) >= 300:
+        worded = [row for row in rows if row["role"] == "reason" and (row["wording"] or "").strip()]
+        assert fmean(row["theme"] == row["actual_theme"] for row in tests) >= 0.75
+        assert fmean(row["theme"] == "unassigned" for row in worded) <= 0.2
