@@ -6,6 +6,10 @@ these chances by a fair random walk that changes neither the source's expected w
 expected documents. The walk runs in bounded blocks; each leaves at most two documents open, which
 are pooled and walked again (Chauvet, 2009). The last two of a source are rounded to land nearest
 its target.
+
+The walk cannot balance a document that is far longer than the rest of its block: it stays open, and
+rounding it would miss by thousands of words. Such a document is settled first instead. The others'
+due copies are shifted to make up for it, and they walk again.
 """
 
 from collections.abc import Mapping, Sequence
@@ -25,6 +29,10 @@ from funnelhouse.llm.rows import chosen_rows, row_key
 from funnelhouse.llm.texts import annotate, as_bytes
 
 _TOLERANCE = 1e-12
+# A block walks again if its landing would miss by more than a word and this share of the target.
+_ALLOWED_MISS = 0.002
+# Once the unsettled documents can be taken in no more ways than this, all are tried.
+_LANDING_CHOICES = 10_000
 
 
 @dataclass(frozen=True)
@@ -50,11 +58,12 @@ class Mix:
 def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     """For every row: `doc_id`, `source`, `size`, `source_size`, `target` and `copies`.
 
-    Sizes and targets are in words. Documents are taken whole, so a source misses its target by at
-    most half of its longest document, and usually by a few words. Null and empty texts have size 0,
-    a source without words gets no copies, and null is a source like any other. Rows with null or
-    repeated ids are sampled like the rest. The result does not depend on row order or partitioning.
-    Other columns are ignored, and an empty table gives no rows.
+    Sizes and targets are in words. Documents are taken whole, and a source comes within about 0.2%
+    of its target unless it has too few short documents for that. Equally long documents are told
+    apart by a seeded hash. Null and empty texts have size 0, a source without words gets no copies,
+    and null is a source like any other. Rows with null or repeated ids are sampled like the rest.
+    The result does not depend on row order or partitioning. Other columns are ignored, and an empty
+    table gives no rows.
     """
     return _sample(docs, mix).select("doc_id", "source", "size", "source_size", "target", "copies")
 
@@ -70,6 +79,9 @@ def _sample(docs: DataFrame, mix: Mix) -> DataFrame:
     def count_words(texts: pa.Array) -> list[list[int]]:
         return [[len(text.split()) for text in as_bytes(texts)]]
 
+    def settle(block: pa.Table) -> pa.Table:
+        return _settle(block, mix.max_repeats)
+
     # Inside a struct, the null source joins like any other.
     keyed = docs.select(row_key(), "doc_id", F.struct("source").alias("stratum"), "text")
     sized = annotate(keyed, count_words, pa.schema({"size": pa.int64()})).drop("text")
@@ -87,7 +99,7 @@ def _sample(docs: DataFrame, mix: Mix) -> DataFrame:
         blocks = F.ceil(F.col("pool") / mix.block_rows)
         block = F.pmod(F.xxhash64("draw", F.lit(len(settled))), blocks)
         pooled = open_units.withColumns({"block": block, "pool": 2 * blocks})
-        walked = materialize(pooled.groupBy("source", "block").applyInArrow(_settle, pooled.schema))
+        walked = materialize(pooled.groupBy("source", "block").applyInArrow(settle, pooled.schema))
         settled.append(walked.where("chance IN (0, 1)"))
         open_units = walked.where("chance NOT IN (0, 1)")
         if open_units.isEmpty():
@@ -138,15 +150,85 @@ def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
     return F.lit([float(weight) for weight in weights])[turn.cast("int")]
 
 
-def _settle(block: pa.Table) -> pa.Table:
+def _settle(block: pa.Table, max_repeats: int) -> pa.Table:
     block = block.sort_by([("size", "descending"), ("draw", "ascending"), ("row_key", "ascending")])
     sizes = block["size"].to_numpy().astype(np.float64)
     random = np.random.default_rng(int(block["draw"].to_numpy().view(np.uint64).sum()))
-    chances = flight(block["chance"].to_numpy(), sizes, random)
-    is_only_block = block["pool"][0].as_py() == 2
-    if is_only_block:
+    due = block["copies"].to_numpy() + block["chance"].to_numpy()
+    # What this block leaves open can still be balanced against what the other blocks leave open.
+    open_elsewhere = block["pool"][0].as_py() - 2
+    leeway = open_elsewhere * np.median(sizes) / 4
+    allowed_miss = max(1, leeway, _ALLOWED_MISS * block["target"][0].as_py())
+    copies, chances = np.divmod(balance(due, sizes, max_repeats, allowed_miss, random), 1)
+    if not open_elsewhere:
         chances = landing(chances, sizes)
-    return block.set_column(block.schema.get_field_index("chance"), "chance", pa.array(chances))
+    for name, values in {"copies": copies.astype(np.int64), "chance": chances}.items():
+        block = block.set_column(block.schema.get_field_index(name), name, pa.array(values))
+    return block
+
+
+def balance(
+    due: np.ndarray, sizes: np.ndarray, most: int, allowed_miss: float, random: np.random.Generator
+) -> np.ndarray:
+    """Make all but two of the due copies whole, so that a landing comes near the due words.
+
+    Sizes are in descending order. Copies are just rounded up or down, unless that misses by too
+    much and a free choice from none to the `most` that are allowed does twice as well.
+    """
+    copies, chances = np.divmod(due, 1)
+    miss, chances = _best_walk(chances, sizes, 1, allowed_miss, random)
+    if miss > allowed_miss and most > 1:
+        wider_miss, wider = _best_walk(due, sizes, most, allowed_miss, random)
+        if wider_miss < miss / 2:
+            return wider
+    return copies + chances
+
+
+def _best_walk(
+    due: np.ndarray, sizes: np.ndarray, most: int, allowed_miss: float, random: np.random.Generator
+) -> tuple[float, np.ndarray]:
+    """After each flight that would land too far off, settle one more of the longest beforehand."""
+    due, words, attempts = due.copy(), due @ sizes, []
+    for longest in range(len(due)):
+        copies, chances = np.divmod(due, 1)
+        chances = flight(chances, sizes, random)
+        attempts.append((abs((copies + landing(chances, sizes)) @ sizes - words), copies + chances))
+        if attempts[-1][0] <= allowed_miss or not any(due % 1) or sizes[longest] == sizes[-1]:
+            break
+        if (most + 1) ** min(len(due) - longest, 64) <= _LANDING_CHOICES:
+            ways = np.array(list(product(range(most + 1), repeat=len(due) - longest)))
+            ways = np.c_[np.tile(due[:longest], (len(ways), 1)), ways]
+            misses = np.maximum(np.abs(ways @ sizes - words).round(6), allowed_miss)
+            changes = ways - due
+            upset = (changes**2).sum(axis=1) + changes.sum(axis=1) ** 2
+            nearest = np.lexsort((upset, misses))[0]
+            attempts.append((misses[nearest], ways[nearest]))
+            break
+        rest = slice(longest + 1, None)
+        wanted, room = words - due[:longest] @ sizes[:longest], most * sizes[rest].sum()
+        roundings = [np.floor(due[longest]), np.ceil(due[longest])]
+        if random.random() < due[longest] % 1:
+            roundings.reverse()
+        # The fair draw holds unless the rest could make up only for the other rounding.
+        left = [wanted - rounded * sizes[longest] for rounded in roundings]
+        choice = np.argmin([max(0, -owed, owed - room) for owed in left])
+        due[longest] = roundings[choice]
+        due[rest] = _shifted(due[rest], sizes[rest], left[choice], most)
+    return min(attempts, key=lambda attempt: attempt[0])
+
+
+def _shifted(due: np.ndarray, sizes: np.ndarray, words: float, most: int) -> np.ndarray:
+    """The due copies, moved until they give these words or can go no further.
+
+    If possible they move between long and short documents, so that their total stays the same.
+    """
+    lacking = words - due @ sizes
+    on_the_longest = np.clip(due.sum() - most * np.arange(len(due)), 0, most)
+    same_total, any_total = (on_the_longest, most) if lacking > 0 else (on_the_longest[::-1], 0)
+    for limit in (same_total, any_total):
+        if abs(lacking) < abs(reach := (limit - due) @ sizes):
+            return due + (limit - due) * lacking / reach
+    return np.full_like(due, any_total)
 
 
 def flight(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
@@ -154,7 +236,7 @@ def flight(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator)
 
     Three open documents at a time move along the one direction that is orthogonal to their sizes
     and to (1, 1, 1), until one of them is settled. With sizes in descending order, long documents
-    are settled first, against each other, and short ones are left for the landing.
+    move against each other, so that mostly short ones are left for the landing.
     """
     chances = chances.copy()
     while len(open_ones := np.flatnonzero(chances % 1)) > 2:
