@@ -20,8 +20,9 @@ from funnelhouse.llm.texts import annotate, end_to_end, in_rows, spaced_words, s
 UNDETERMINED = "und"
 MIN_SCORE = 0.25
 _EXCERPT_CHARS = 256
-# Phrases restart at these intervals, so that all pieces of all texts are parsed side by side.
+# Texts are cut into such pieces only so that all of them can be parsed side by side.
 PIECE_BYTES = 256
+_SIDE_BY_SIDE_REPAIRS = 2
 _PHRASE_LENGTH_BITS = 4
 _NOT_LETTERS = bytes(code for code in range(128) if not chr(code).isalpha())
 _FIELDS = pa.schema({"lang_pred": pa.string(), "score": pa.float64()})
@@ -62,15 +63,34 @@ class SuffixAutomaton:
         listed = [(state, *move) for state, own in enumerate(moves) for move in own.items()]
         return cls(len(sample), np.array(listed, np.int32).reshape(-1, 3).T)
 
-    def count_phrases(self, pieces: np.ndarray) -> np.ndarray:
-        """Phrases in each column of bytes. A byte that the sample lacks is a phrase of its own."""
+    def count_phrases(self, pieces: np.ndarray, continues: np.ndarray) -> np.ndarray:
+        """The phrases that begin in each column of bytes, which `continues` the one before or not.
+
+        A byte that the sample lacks is a phrase of its own. Columns are parsed from the start state
+        first, and then from the state in which the one before them ended. Two parses nearly always
+        fall into step within a column; where they do not, the rest is walked byte by byte.
+        """
+        entered = np.zeros(pieces.shape[1], np.int32)
+        phrases, left = self._parse(pieces, entered)
+        for _ in range(_SIDE_BY_SIDE_REPAIRS):
+            stale = np.flatnonzero(continues & (entered != np.roll(left, 1)))
+            entered[stale] = left[stale - 1]
+            phrases[stale], left[stale] = self._parse(pieces.take(stale, axis=1), entered[stale])
+        for piece in np.flatnonzero(continues & (entered != np.roll(left, 1))):
+            while piece < len(left) and continues[piece] and entered[piece] != left[piece - 1]:
+                entered[piece] = left[piece - 1]
+                phrases[piece], left[piece] = self._parse(pieces[:, piece], entered[piece])
+                piece += 1
+        return phrases
+
+    def _parse(self, steps: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The phrases begun and the last state, for one column or for many."""
         symbols, width, table = self._parser
-        state = np.zeros(pieces.shape[1], np.int32)
-        phrases = np.zeros_like(state)
-        for step in pieces:
-            state = table.take(state + symbols.take(step))
+        phrases = state * 0
+        for step in symbols.take(steps):
+            state = table.take(state + step)
             phrases += state < width * width
-        return phrases
+        return phrases, state
 
     @cached_property
     def _parser(self) -> tuple[np.ndarray, int, np.ndarray]:
@@ -154,7 +174,9 @@ def _identify(texts: pa.Array, languages: dict[str, SuffixAutomaton]) -> list[np
     data, sizes = _letters(texts)
     pieces, piece_counts = in_rows(data, sizes, PIECE_BYTES)
     steps = np.ascontiguousarray(pieces.T)
-    by_piece = np.array([automaton.count_phrases(steps) for automaton in languages.values()])
+    continues = np.ones(len(pieces), bool)
+    continues[starts_of(piece_counts)] = False
+    by_piece = np.array([one.count_phrases(steps, continues) for one in languages.values()])
     padding = piece_counts * PIECE_BYTES - sizes
     phrases = np.add.reduceat(by_piece, starts_of(piece_counts), axis=1) - padding
 

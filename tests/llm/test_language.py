@@ -1,5 +1,8 @@
 """Cross-parsing equals a search for the longest match, and recognises unseen texts."""
 
+import math
+import re
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -25,15 +28,43 @@ def languages(spark):
     return learn_languages(docs, sample_bytes=20_000)
 
 
+def longest_match_phrases(text, sample):
+    phrases = start = 0
+    while start < len(text):
+        end = start + 1
+        while end < len(text) and text[start : end + 1] in sample:
+            end += 1
+        phrases, start = phrases + 1, end
+    return phrases
+
+
 @settings(deadline=None)
-@given(st.text("ab c", max_size=40), st.text("ab cd", min_size=1, max_size=30))
-def test_phrases_are_the_longest_matches(sample, text):
-    phrases, rest = 0, text
-    while rest:
-        longest = max(size for size in range(len(rest) + 1) if rest[:size] in sample)
-        phrases, rest = phrases + 1, rest[max(longest, 1) :]
-    column = np.frombuffer(text.encode(), np.uint8)[:, None]
-    assert SuffixAutomaton.of(sample.encode()).count_phrases(column) == [phrases]
+@given(st.text("ab c", max_size=40), st.text("ab cd", min_size=1, max_size=30), st.integers(1, 9))
+def test_phrases_are_the_longest_matches_across_pieces(sample, text, piece_bytes):
+    text *= piece_bytes
+    columns = np.frombuffer(text.encode(), np.uint8).reshape(-1, piece_bytes).T
+    continues = np.arange(columns.shape[1]) > 0
+    counted = SuffixAutomaton.of(sample.encode()).count_phrases(columns, continues)
+    assert counted.sum() == longest_match_phrases(text, sample)
+
+
+def test_predictions_equal_a_plain_parse_and_ties_go_to_the_first_name(spark):
+    def letters(text):
+        return "".join(f"{word} " for word in re.findall(r"\w+", text)).encode()
+
+    samples = {lang: letters(prose(1, 900, lang))[:3000] for lang in SYLLABLES}
+    samples["twin"] = samples["south"]
+    texts = [f"{prose(n, 150 * n)} {prose(n, 700, 'south')}" for n in range(2, 16, 3)]
+    automata = {lang: SuffixAutomaton.of(sample) for lang, sample in samples.items()}
+    found = identify_languages(documents(spark, texts), automata).collect()
+    assert {row.lang_pred for row in found} == {"north", "south"}
+    for row in found:
+        text = letters(row.text)
+        counts = sorted((longest_match_phrases(text, own), lang) for lang, own in samples.items())
+        fewest, winner = counts[0]
+        odds = 1 / sum(math.exp(fewest - count) for count, _ in counts)
+        assert row.lang_pred == winner
+        assert row.score == pytest.approx(odds * (1 - fewest / len(text)))
 
 
 def test_the_sample_is_bounded(languages):
