@@ -9,7 +9,6 @@ grams picks the offsets that are worth aligning. Neither filter loses a match.
 Long items are indexed in tiles, which overlap so far that each offset has all its passages in one.
 """
 
-import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -29,10 +28,13 @@ from funnelhouse.llm.texts import annotate, ranges, spaced_words, starts_of, who
 _PUNCTUATION = bytes(code for code in range(128) if not chr(code).isalnum())
 _LEAK = pa.struct({"item_id": pa.int64(), "item_offset": pa.int64(), "edits": pa.int32()})
 _FIELDS = pa.schema({"leaks": pa.list_(_LEAK)})
+# The search marks a mere mention by a null offset.
+_PASSAGES = "filter(leaks, hit -> hit.item_offset IS NOT NULL)"
 # A hit is one integer: its tile above this many bits, and its diagonal, shifted up, below them.
 _DIAGONAL_BITS = 34
 _HITS_AT_ONCE = 2**21
 _BANDS_AT_ONCE = 2**10
+_BANDS_REMEMBERED = 2**15
 _SHORT_Q = 4
 _CHUNK_BYTES = 2**19
 _SHORT_ITEM_BITS = 22
@@ -78,23 +80,27 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
 
     `item_offset` is where the passage starts in the normalised item, and `edits` the fewest of any
     match from there under twice the least length; longer ones show as their parts. Texts are
-    searched whole. One that is shorter than a passage and than an edited item holds nothing, nor
-    does a null one. Items under `min_item_chars` must match exactly, between word boundaries. One
-    that is empty, or a lone word under `q` characters, shows no leak; a warning counts these.
+    searched whole, whatever their length; a null text and an empty item match nothing. Items under
+    `min_item_chars` must match exactly, between word boundaries. One that is a lone word under `q`
+    characters proves no leak, so its hits are listed apart, by `item_id`, in `mentions`.
 
-    Repeated items count once, and a null `item_id` is reported as null. A column named `leaks` is
-    replaced; others stay. Texts are not shuffled while the benchmark fits into one block. Rows may
-    repeat or lack an id, and an empty table gives no rows.
+    Repeated items count once, and a null `item_id` is reported as null. Columns with the new names
+    are replaced; others stay. Texts are not shuffled while the benchmark fits into one block. Rows
+    may repeat or lack an id, and an empty table gives no rows.
     """
-    found = _with_leaks(docs.drop("leaks"), benchmark, matching)
-    return found.select("row.*", F.array_sort("leaks").alias("leaks"))
+    found = _with_leaks(docs.drop("leaks", "mentions"), benchmark, matching)
+    return found.selectExpr(
+        "row.*",
+        f"array_sort({_PASSAGES}) AS leaks",
+        "array_sort(filter(leaks, hit -> hit.item_offset IS NULL).item_id) AS mentions",
+    )
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """The rows in which `find_leaks` finds nothing, with all their columns."""
-    return _with_leaks(docs, benchmark, matching).where(F.size("leaks") == 0).select("row.*")
+    return _with_leaks(docs, benchmark, matching).where(f"size({_PASSAGES}) = 0").select("row.*")
 
 
 def _with_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
@@ -125,12 +131,11 @@ def _tile_blocks(benchmark: DataFrame, matching: Matching) -> Iterator[dict[tupl
     """
     block, size, stride = {}, 0, matching.passage_lengths()[-1]
     items = benchmark.select(F.col("item_id").cast("bigint"), whole_text())
-    passed_over = 0
     for item_id, written in items.toLocalIterator():
         [text] = _normalised(pa.array([written]))
-        if len(text) < matching.q and _ONE_WORD.fullmatch(text):
-            passed_over += 1
+        if not text:
             continue
+        is_mere_word = len(text) < matching.q and _ONE_WORD.fullmatch(text)
         offsets = range(0, max(1, len(text) - stride), stride)
         for offset in offsets:
             if size >= matching.block_windows:
@@ -139,10 +144,8 @@ def _tile_blocks(benchmark: DataFrame, matching: Matching) -> Iterator[dict[tupl
             piece = text[offset : offset + 2 * stride]
             owned = stride if offset < offsets[-1] else len(piece)
             tile = piece, owned if len(text) >= matching.min_item_chars else 0
-            block.setdefault(tile, set()).add((item_id, offset))
+            block.setdefault(tile, set()).add((item_id, None if is_mere_word else offset))
             size += max(owned, stride // 2)
-    if passed_over:
-        warnings.warn(f"benchmark items not searched, being empty or one short word: {passed_over}")
     yield block
 
 
@@ -193,7 +196,6 @@ class _Index:
         sizes = np.minimum(self.lengths[:, None], tried)
         self.budgets = self.budget_of[sizes].max(axis=1)
         self.needed = self._intact(sizes, self.q).min(axis=1)
-        self.shortest_text = np.minimum(self.lengths - self.budgets, tried[0])
         chars = _code_points("".join(piece.ljust(self.width) for piece, _ in block))
         self.tiles = chars.reshape(-1, self.width)
 
@@ -209,23 +211,22 @@ class _Index:
         # No band that holds a match in one text reaches beyond the middle of the gap to the next.
         half_gap = "\0" * (2 * self.slack + 1)
         padded = [half_gap + text + half_gap for text in _normalised(texts)]
-        sizes = np.array([len(text) for text in padded])
-        ends, text_chars = sizes.cumsum(), sizes - 2 * len(half_gap)
+        ends = np.cumsum([len(text) for text in padded])
         joined = "".join(padded)
         chars = _code_points(joined)
         short_items = [set() for _ in padded]
         for start, item in self.short.occurrences(joined, chars):
             short_items[ends.searchsorted(start, "right")].add(item)
         least = [{} for _ in padded]
-        for bands in self._promising_bands(chars):
+        for bands in self._unlike_bands(self._promising_bands(chars), joined, ends):
             tiles, starts, positions, is_exact = self._promising_starts(chars, *bands)
-            edits, unsure = np.zeros_like(tiles), ~is_exact
+            rows = ends.searchsorted(positions + self.shortest[tiles] // 2, "right")
+            # A passage that a text holds unedited needs no aligning anywhere else in that text.
+            passages = (rows * len(self.tiles) + tiles) * self.width + starts
+            edits, unsure = np.zeros_like(tiles), ~np.isin(passages, passages[is_exact])
             if unsure.any():
                 edits[unsure] = self._align(chars, tiles[unsure], starts[unsure], positions[unsure])
-            rows = ends.searchsorted(positions + self.shortest[tiles] // 2, "right")
-            is_long_enough = text_chars.take(rows, mode="clip") >= self.shortest_text[tiles]
-            is_match = (edits <= self.slack) & is_long_enough
-            matches = np.column_stack([rows, tiles, starts, edits])[is_match]
+            matches = np.column_stack([rows, tiles, starts, edits])[edits <= self.slack]
             for row, tile, start, count in matches.tolist():
                 least[row][tile, start] = min(count, least[row].get((tile, start), count))
         return [list(map(self._as_leaks, least, short_items))]
@@ -266,6 +267,26 @@ class _Index:
                 tiles, shifted = divmod(bands[start : start + _BANDS_AT_ONCE], 2**_DIAGONAL_BITS)
                 yield tiles, shifted - self.width
 
+    def _unlike_bands(
+        self, batches: Iterator[tuple[np.ndarray, np.ndarray]], joined: str, ends: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Leave out the bands that show a tile the same characters of the same text once more.
+
+        In a text that repeats itself, every diagonal has enough hits to start a band.
+        """
+        seen = set()
+        for tiles, diagonals in batches:
+            if len(seen) > _BANDS_REMEMBERED:
+                seen.clear()
+            rows, fresh = ends.searchsorted(diagonals, "right").tolist(), []
+            for band, (tile, start) in enumerate(zip(tiles.tolist(), diagonals.tolist())):
+                region = joined[max(start - self.slack, 0) : start + self.width + self.slack]
+                if (view := (rows[band], tile, min(start, self.slack), region)) not in seen:
+                    seen.add(view)
+                    fresh.append(band)
+            if fresh:
+                yield tiles[fresh], diagonals[fresh]
+
     def _band_starts(self, hits: np.ndarray) -> np.ndarray:
         """The sorted hits that have enough others within their tile's edit budget after them."""
         later = hits[self.needed.min() - 1 :]

@@ -3,6 +3,7 @@
 import random
 import re
 from functools import cache
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -86,7 +87,8 @@ def test_excerpts_are_found_at_every_offset(spark, size, edits):
 def test_only_contaminated_rows_go(spark):
     item = prose(700, 60)
     leaky = [f"{prose(1, 30_000)} {item.upper()}", item[90:260].replace(" ", " \n ")]
-    clean = [{"doc_id": 5, "text": item[:70]}, {"doc_id": 6, "text": item[70:140]}, *odd_rows()]
+    leaky.append(normalised(item)[:72])
+    clean = [{"doc_id": 5, "text": item[:60]}, {"doc_id": 6, "text": item[60:120]}, *odd_rows()]
     docs = with_clashes(documents(spark, [*leaky, *clean]), "leaks", "digest").coalesce(1)
     items = benchmark(spark, [(None, item), (None, item), (1, None), (2, "ka")])
     kept = drop_contaminated(docs, items)
@@ -96,14 +98,26 @@ def test_only_contaminated_rows_go(spark):
 
 
 @pytest.mark.parametrize("block_windows", [20_000, 100])
-def test_short_items_are_found_as_whole_words_and_the_rest_is_counted(spark, block_windows):
+def test_short_items_are_found_as_whole_words_and_mere_words_listed_apart(spark, block_windows):
     # The questions are made up for this test.
     items = benchmark(spark, enumerate(["Who wrote Kamiro?", "谁写了这本书", "ka", None]))
     texts = ["Quiz: WHO wrote\nKamiro.", "who wrote Kamirota", "请问谁写了这本书呢", "ka"]
-    with pytest.warns(UserWarning, match="not searched.*: 2"):
-        found = find_leaks(documents(spark, texts), items, Matching(block_windows=block_windows))
+    found = find_leaks(documents(spark, texts), items, Matching(block_windows=block_windows))
     leaks = [row.leaks for row in sorted(found.collect())]
     assert leaks == [[(0, 0, 0)], [], [(1, 0, 0)], []]
+    assert [row.mentions for row in sorted(found.collect())] == [[], [], [], [2]]
+
+
+def test_a_longer_loop_takes_no_more_bands(spark):
+    item = f"{prose(700, 12)} {'0, ' * 60}"
+    [block] = decontamination._tile_blocks(benchmark(spark, [(1, item)]), Matching())
+    index, examined = decontamination._Index(block, Matching()), []
+    for zeros in (1000, 32_000):
+        with patch.object(index, "_promising_starts", wraps=index._promising_starts) as spy:
+            [[leaks]] = index.search(pa.array(["0, " * zeros]))
+        assert sorted(leak[1:] for leak in leaks) == passages_held(normalised(item), "0 " * 99)
+        examined.append(sum(len(call.args[1]) for call in spy.call_args_list))
+    assert examined[0] == examined[1] < 1000
 
 
 def test_empty_tables(spark):
