@@ -102,7 +102,7 @@ class _Matcher:
 def _seeds(
     words: np.ndarray, text_end: np.ndarray, min_length: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Blocks of pairs of places in one text with equal k-grams, in the order of the first places."""
+    """Blocks of pairs of places in one text with equal k-grams, sorted by the first place."""
     occurrences, spans, listed = [], [], 0
     for index, stride, lags in _bands(words, text_end, min_length):
         places = (index & _PLACE_BITS).astype(np.int32)

@@ -7,7 +7,7 @@ text remembers the source characters that it came from, so all spans refer to th
 
 import re
 import unicodedata
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse.llm.rows import whole_row
+from funnelhouse.llm.secret_scan import Rule
 from funnelhouse.llm.texts import annotate
 
 
@@ -44,15 +45,22 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     return annotate(docs, lambda texts: [_for_suspects(texts, find_spans, [])], fields)
 
 
-def redact_personal_data(docs: DataFrame) -> DataFrame:
+def redact_personal_data(docs: DataFrame, secret_rules: Sequence[Rule] = ()) -> DataFrame:
     """The same rows and columns, with each span of `text` replaced by a label such as `[EMAIL]`.
 
-    Overlapping spans go together under the label of the first. Other texts, null too, are
-    unchanged.
+    What any of the `secret_rules` match becomes `[SECRET]` in the same pass. Overlapping spans go
+    together under the label of the first. Other texts, null too, are unchanged.
     """
-    fields = pa.schema({"redacted": pa.string()})
-    packed = docs.select("text", whole_row())
-    found = annotate(packed, lambda texts: [_for_suspects(texts, _redacted, None)], fields)
+
+    def redact(texts: pa.Array) -> list[list[str | None]]:
+        spans = _for_suspects(texts, find_spans, [])
+        for rule in secret_rules:
+            for row in _matching(texts, rule.pattern):
+                secrets = (Span("secret", *one, False) for one in rule.spans(texts[row].as_py()))
+                spans[row] = [*spans[row], *secrets]
+        return [[_redacted(text.as_py(), own) if own else None for text, own in zip(texts, spans)]]
+
+    found = annotate(docs.select("text", whole_row()), redact, pa.schema({"redacted": pa.string()}))
     row = F.col("row").withField("text", F.coalesce("redacted", "text"))
     return found.select(row.alias("row")).select("row.*")
 
@@ -75,18 +83,22 @@ def find_spans(text: str) -> list[Span]:
 
 def _for_suspects(texts: pa.Array, inspect: Callable[[str], object], otherwise: object) -> list:
     results = [otherwise] * len(texts)
-    for place in pc.indices_nonzero(pc.match_substring_regex(texts, _SUSPECT)).to_pylist():
+    for place in _matching(texts, _SUSPECT):
         results[place] = inspect(texts[place].as_py())
     return results
 
 
-def _redacted(text: str) -> str | None:
+def _matching(texts: pa.Array, pattern: str) -> list[int]:
+    return pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist()
+
+
+def _redacted(text: str, spans: list[Span]) -> str:
     pieces, done = [], 0
-    for span in sorted(find_spans(text), key=lambda span: (span.start, -span.end)):
+    for span in sorted(spans, key=lambda span: (span.start, -span.end)):
         if span.start >= done:
             pieces += [text[done : span.start], f"[{span.kind.upper()}]"]
         done = max(done, span.end)
-    return "".join([*pieces, text[done:]]) if pieces else None
+    return "".join([*pieces, text[done:]])
 
 
 # Detectors
@@ -145,13 +157,17 @@ _LOOK_ALIKES = {
 
 _UNUSUAL = r"[^\x00-\x7f\xc0-\xff]"
 _DIGIT_NAME = f"(?:{'|'.join(_DIGIT_OF)})"
-_BRACKETED = r" ?[\[({{<] ?(?:{}) ?[\])}}>] ?"
-_DOT = _BRACKETED.format(r"\.|dot|punkt|point|punto") + "| dot "
+# A gap is entered only at its start, so that a long one is not tried again from each of its places.
+_BRACKETED = r"(?:(?<![ \t])[ \t]++)?[\[({{<][ \t]*+(?:{})[ \t]*+[\])}}>][ \t]*+"
+_SPACED = r"[ \t](?<![ \t]{{2}})[ \t]*+(?:{})[ \t]++"
+_SET_OFF = r"[ \t_](?<![ \t_]{{2}})[ \t_]*+{}[ \t_]++"
+_DOT = _BRACKETED.format(r"\.|dot|punkt|point|punto") + "|" + _SET_OFF.format("dot")
 _LABEL = "[a-z0-9-]++"
 # The bare word "at" is too common to count unless it is shouted or a disguised dot follows.
 _AT = (
     _BRACKETED.format("@|at|arobase|arroba")
-    + rf"| @ | (?-i:AT) | at (?={_LABEL}(?:\.{_LABEL})*+(?:{_DOT}))"
+    + f"|{_SPACED.format('@|(?-i:AT)')}"
+    + rf"|{_SET_OFF.format('at')}(?={_LABEL}(?:\.{_LABEL})*+(?:{_DOT}))"
 )
 # A lone "un" or "one" beside a number is just a word; it counts only when it lies within one.
 _SPELLED_DIGITS = (
@@ -175,7 +191,7 @@ _REWRITES = [
 ]
 _INVISIBLE = regex.compile(r"[\p{Cf}\p{Mn}\p{Me}]+")
 # Every identifier holds one of these, however it is disguised. Other texts are passed over.
-_SUSPECT = rf"[0-9@\[({{<]|{_UNUSUAL}| AT |(?i: dot |(?:{_DIGIT_NAME}[ ,().-]+){{3}})"
+_SUSPECT = rf"[0-9@\[({{<]|{_UNUSUAL}|\sAT\s|(?i:[\s_]dot[\s_]|(?:{_DIGIT_NAME}[ ,().-]+){{3}})"
 
 
 class _Tape(NamedTuple):

@@ -1,17 +1,21 @@
 """Personal data is found as written and in disguise. All addresses and numbers are made up."""
 
 import re
+import time
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from funnelhouse.llm.personal_data import find_personal_data, find_spans, redact_personal_data
+from funnelhouse.llm.secret_scan import RULES
 from tests.llm.samples import documents, in_any_order, odd_rows, prose, with_clashes
 
 DISGUISES = {
     "ann [at] mail (dot) example": "email",
     "ann dot lee at mail dot example": "email",
+    "ann  [at]  mail \t[ dot ]  example": "email",
+    "ann_at_mail_dot_example": "email",
     "ann AT mail.example": "email",
     "ａｎｎ＠ｍａｉｌ．ｅｘａｍｐｌｅ": "email",
     "\N{CYRILLIC SMALL LETTER A}nn@m\N{ZERO WIDTH SPACE}ail.example": "email",
@@ -23,6 +27,7 @@ DISGUISES = {
     "+49 drei null 555 ① 234": "phone",
 }
 HARMLESS = ["look at example.com", "one of two", "v. 1.2.3", "4111 1111 1111 1112", "[at] home"]
+HARMLESS += ["row.CREATED_AT_UTC.year", "look_at_me.py"]
 PIECES = [*"a_@.+- (é🔥", "b@c.d", "1.2.", "255", "0256", "4" + "1" * 15, "+12025", " one", "[at]"]
 
 
@@ -63,9 +68,35 @@ def test_a_number_word_beside_a_number_is_not_part_of_it():
     assert find_spans("un +1 202 555 0143 un ami") == [("phone", 3, 18, False)]
 
 
-@pytest.mark.parametrize("piece", ["a", "1", "1.", "a@", " at a", "one ", "+1 "])
+@pytest.mark.parametrize("piece", ["a", "1", "1.", "a@", " at a", "one ", "+1 ", " ", "_"])
 def test_long_runs_take_linear_time(piece):
+    started = time.process_time()
     find_spans("@" + piece * 100_000)
+    # A quadratic search would take many minutes.
+    assert time.process_time() - started < 20
+
+
+def spellings(char):
+    """Ways to write a character of an identifier."""
+    wide = chr(ord(char) + 0xFEE0)
+    words = {"@": [" [at] ", "(at)", "  <AT>  "], ".": [" dot ", "[.]", "  (dot)  ", "_dot_"]}
+    return st.sampled_from([char, wide, *words.get(char, [])])
+
+
+@settings(deadline=None)
+@given(st.sampled_from([("ann.lee@mail.example", "email"), ("192.0.2.17", "ip")]), st.data())
+def test_any_mix_of_disguises_maps_back_to_its_source(identifier, data):
+    plain, kind = identifier
+    written = "".join(data.draw(spellings(char)) for char in plain)
+    spans = [span[:3] for span in find_spans(f"🔥 ask; {written}; bye")]
+    assert (kind, 7, 7 + len(written)) in spans
+    assert all(7 <= start and end <= 7 + len(written) for _, start, end in spans)
+
+
+def test_secrets_can_be_redacted_in_the_same_pass(spark):
+    docs = documents(spark, ["ann@mail.example has token = abcdef123, ok", "no secret", None])
+    texts = [row.text for row in sorted(redact_personal_data(docs, RULES).collect())]
+    assert texts == ["[EMAIL] has [SECRET], ok", "no secret", None]
 
 
 def test_redaction_changes_only_the_spans(spark):
