@@ -14,6 +14,7 @@ from funnelhouse.llm.language import keep_identified, learn_languages
 from funnelhouse.llm.mixing import mix_sources
 from funnelhouse.llm.personal_data import redact_personal_data
 from funnelhouse.llm.queries import NEAR_DUPLICATES, TRAINING_MIX, read_table
+from funnelhouse.llm.secret_scan import RULES
 from funnelhouse.llm.simhash import drop_near_duplicates
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -23,7 +24,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Learn the languages from the labelled rows, and fill in `lang` where it is null.
 
     Rows go if their text is null, has no letter or resembles no language; so all go if none has a
-    label. Nulls in other columns, and repeated rows, stay.
+    label. A tie goes to the first language by name. Nulls in other columns, and repeats, stay.
     """
     return keep_identified(docs.select(*DOCUMENT_COLUMNS), learn_languages(docs))
 
@@ -42,15 +43,19 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by labels and count `n_chars` anew. All rows stay, nulls too."""
-    redacted = redact_personal_data(docs.select(*DOCUMENT_COLUMNS))
+    """Replace personal data and credentials by labels, and count `n_chars` anew.
+
+    Spans that overlap get the label of the first. All rows stay, null or repeated.
+    """
+    redacted = redact_personal_data(docs.select(*DOCUMENT_COLUMNS), secret_rules=RULES)
     return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row up to twice, numbered in `copy`, so that the sources meet their weights.
 
-    Null is a source like any other, and a null text has no words.
+    Null is a source like any other, and a null text has no words. Equally long texts are told
+    apart by a seeded hash. Each of repeated rows is drawn, and their copies are numbered together.
     """
     return mix_sources(docs.select(*DOCUMENT_COLUMNS), TRAINING_MIX)
 
