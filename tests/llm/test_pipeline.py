@@ -12,8 +12,8 @@ ITEM = prose(700, 40)
 
 @pytest.fixture
 def folder(tmp_path):
-    # The address is made up.
-    private = f"{prose(33)} ann [at] mail.example"
+    # The password and the address are made up.
+    private = f"{prose(33)} password: hunter22 ann [at] mail.example"
     texts = [*map(prose, range(30)), prose(3).upper(), f"{prose(31)} {ITEM}", "404 - 12", private]
     rows = [
         {"doc_id": n, "text": text, "lang": "north", "source": "ab"[n % 3 == 1]}
@@ -30,7 +30,7 @@ def test_planted_cases_go_and_clean_documents_stay(spark, folder):
     clean = {33, *(n for n in range(30) if n % 3 != 1)}
     assert {row.doc_id for row in mixed if row.source == "a"} == clean
     assert 31 not in {row.doc_id for row in mixed}
-    assert all(row.text.endswith(" [EMAIL]") for row in mixed if row.doc_id == 33)
+    assert all(row.text.endswith(" [SECRET] [EMAIL]") for row in mixed if row.doc_id == 33)
     assert all(row.n_chars == len(row.text) and row.copy in (1, 2) for row in mixed)
     assert len(mixed) == pytest.approx(1.5 * 31, abs=1)
 
@@ -45,5 +45,6 @@ def test_a_stage_takes_odd_rows_and_none_at_all(spark, folder, name, rows_lost):
     assert kept.drop("copy").dtypes == docs.dtypes
     rows = kept.collect()
     assert rows_lost is None or len(rows) == len(odd_rows()) - rows_lost
+    assert len(rows) <= 2 * len(odd_rows())
     assert {None, 9100, 9200} <= {row.doc_id for row in rows}
     assert stage(spark, documents(spark, []), folder).collect() == []
