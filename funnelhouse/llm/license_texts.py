@@ -1,5 +1,7 @@
-"""Wordings that put a text under a license: usual notices and passages of the public licenses."""
+"""Wordings that put a text under a license: notices, tags, and passages of the public licenses."""
 
+import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 
@@ -9,37 +11,94 @@ class LicenseTemplate(NamedTuple):
     license: str
     terms: str
     text: str
+    # Three or more words of the text that must be there unedited, such as those with the version.
+    required: str = ""
 
 
 # In rising precedence. A bare reservation of rights gives way to any license that grants some.
 TERMS = ("reserved", "permissive", "copyleft", "restricted")
 
-_VERBS = ("licensed", "released", "distributed")
-_CC = "a Creative Commons Attribution"
+# What comes before a license's name in a notice.
+_LEAD_INS = (
+    *("under", "under a", "under the", "licensed under the", "released under the"),
+    *("terms of the", "governed by the"),
+)
+# The Creative Commons licenses: their kind, and their conditions in words.
+_CC_CONDITIONS = {
+    "BY": ("permissive", "Attribution"),
+    "BY-SA": ("copyleft", "Attribution-ShareAlike"),
+    "BY-NC": ("restricted", "Attribution-NonCommercial"),
+    "BY-ND": ("restricted", "Attribution-NoDerivatives"),
+    "BY-NC-SA": ("restricted", "Attribution-NonCommercial-ShareAlike"),
+    "BY-NC-ND": ("restricted", "Attribution-NonCommercial-NoDerivatives"),
+}
+# The GNU licenses: their name, version and date.
+_GNU = {
+    "GPL-1.0": ("General Public", "1", "February 1989"),
+    "GPL-2.0": ("General Public", "2", "June 1991"),
+    "GPL-3.0": ("General Public", "3", "29 June 2007"),
+    "LGPL-2.0": ("Library General Public", "2", "June 1991"),
+    "LGPL-2.1": ("Lesser General Public", "2.1", "February 1999"),
+    "LGPL-3.0": ("Lesser General Public", "3", "29 June 2007"),
+    "AGPL-3.0": ("Affero General Public", "3", "19 November 2007"),
+    "GFDL-1.2": ("Free Documentation", "1.2", "November 2002"),
+    "GFDL-1.3": ("Free Documentation", "1.3", "3 November 2008"),
+}
+
+
+def _gnu_names(license: str, name: str, version: str) -> list[str]:
+    full, short = f"GNU {name} License", license.partition("-")[0]
+    stems = f"{full}, version ", f"{full} v", f"GNU {short} version ", f"GNU {short} v", f"{short}v"
+    return [license, *(stem + version for stem in stems)]
+
+
+def _cc_names(conditions: str, words: str, version: str) -> list[str]:
+    words = words if version == "4.0" else words.replace("Derivatives", "Derivs")
+    return [f"CC {conditions} {version}", f"Creative Commons {words} {version}"]
+
+
 # SPDX identifier: the kind of license, and the names that notices call it by.
 _NAMES = {
-    "MIT": ("permissive", "the MIT License"),
-    "Apache-2.0": ("permissive", "the Apache License, Version 2.0", "the Apache License 2.0"),
-    "BSD-2-Clause": ("permissive", "the BSD 2-Clause License"),
-    "BSD-3-Clause": ("permissive", "the BSD 3-Clause License"),
-    "ISC": ("permissive", "the ISC License"),
-    "CC0-1.0": ("permissive", "CC0 1.0"),
-    "CC-BY-4.0": ("permissive", "CC BY 4.0", f"{_CC} 4.0"),
-    "CC-BY-SA-4.0": ("copyleft", "CC BY-SA 4.0", f"{_CC}-ShareAlike 4.0"),
-    "MPL-2.0": ("copyleft", "the Mozilla Public License 2.0"),
-    "LGPL-2.1": ("copyleft", "the GNU Lesser General Public License, version 2.1"),
-    "LGPL-3.0": ("copyleft", "the GNU Lesser General Public License, version 3"),
-    "GPL-2.0": ("copyleft", "the GNU General Public License, version 2"),
-    "GPL-3.0": ("copyleft", "the GNU General Public License, version 3"),
-    "AGPL-3.0": ("copyleft", "the GNU Affero General Public License, version 3"),
-    "CC-BY-NC-4.0": ("restricted", "CC BY-NC 4.0", f"{_CC}-NonCommercial 4.0"),
-    "CC-BY-ND-4.0": ("restricted", "CC BY-ND 4.0", f"{_CC}-NoDerivatives 4.0"),
-    "CC-BY-NC-SA-4.0": ("restricted", "CC BY-NC-SA 4.0", f"{_CC}-NonCommercial-ShareAlike 4.0"),
-    "CC-BY-NC-ND-4.0": ("restricted", "CC BY-NC-ND 4.0", f"{_CC}-NonCommercial-NoDerivatives 4.0"),
+    "MIT": ("permissive", "MIT License"),
+    "Apache-2.0": ("permissive", "Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0"),
+    "BSD-2-Clause": ("permissive", "BSD 2-Clause", "2-Clause BSD", "Simplified BSD License"),
+    "BSD-3-Clause": ("permissive", "BSD 3-Clause", "3-Clause BSD", "New BSD License"),
+    "ISC": ("permissive", "ISC License"),
+    "Zlib": ("permissive", "zlib License"),
+    "BSL-1.0": ("permissive", "Boost Software License, Version 1.0"),
+    "Unlicense": ("permissive", "Unlicense"),
+    "Artistic-1.0": ("permissive", "Artistic License 1.0"),
+    "Artistic-2.0": ("permissive", "Artistic License 2.0"),
+    "CC0-1.0": ("permissive", "CC0 1.0", "Creative Commons CC0", "Creative Commons Zero"),
+    "MPL-1.1": ("copyleft", "Mozilla Public License Version 1.1", "MPL 1.1"),
+    "MPL-2.0": ("copyleft", "Mozilla Public License 2.0", "Mozilla Public License Version 2.0"),
+    "EPL-1.0": ("copyleft", "Eclipse Public License v1.0", "Eclipse Public License 1.0"),
+    "EPL-2.0": ("copyleft", "Eclipse Public License v. 2.0", "Eclipse Public License 2.0"),
+    **{license: ("copyleft", *_gnu_names(license, *about[:2])) for license, about in _GNU.items()},
+    **{
+        f"CC-{conditions}-{version}": (terms, *_cc_names(conditions, words, version))
+        for conditions, (terms, words) in _CC_CONDITIONS.items()
+        for version in ("2.0", "3.0", "4.0")
+    },
+}
+
+# How the full texts begin.
+_TITLES = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004",
+    "BSL-1.0": "Boost Software License - Version 1.0 - August 17th, 2003",
+    "Artistic-2.0": "The Artistic License 2.0 Copyright",
+    "CC0-1.0": "Creative Commons Legal Code CC0 1.0 Universal",
+    "MPL-1.1": "Mozilla Public License Version 1.1 1. Definitions",
+    "MPL-2.0": "Mozilla Public License Version 2.0 1. Definitions",
+    **{license: "GNU {} License Version {}, {}".format(*about) for license, about in _GNU.items()},
+    **{
+        f"CC-{conditions}-4.0": f"Creative Commons {words} 4.0 International Public License"
+        for conditions, (_, words) in _CC_CONDITIONS.items()
+    },
 }
 
 _GNU_HEADER = """
-    is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public
+    is free software: you can redistribute it and/or modify it under the terms of the GNU {}
     License as published by the Free Software Foundation, either version {} of the License, or (at
     your option) any later version."""
 _BSD_CONDITIONS = """
@@ -71,20 +130,30 @@ _PASSAGES = {
     "MPL-2.0": """
         This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a
         copy of the MPL was not distributed with this file""",
-    "LGPL-2.1": _GNU_HEADER.format("Lesser General", "2.1"),
-    "LGPL-3.0": _GNU_HEADER.format("Lesser General", "3"),
-    "GPL-2.0": _GNU_HEADER.format("General", "2"),
-    "GPL-3.0": _GNU_HEADER.format("General", "3"),
-    "AGPL-3.0": _GNU_HEADER.format("Affero General", "3"),
+    "Zlib": """
+        Permission is granted to anyone to use this software for any purpose, including commercial
+        applications, and to alter it and redistribute it freely""",
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
+    "Artistic-1.0": """
+        The intent of this document is to state the conditions under which a Package may be copied,
+        such that the Copyright Holder maintains some semblance of artistic control""",
 }
 
-TEMPLATES = (
-    LicenseTemplate("All-Rights-Reserved", "reserved", "All rights reserved"),
-    *(
-        LicenseTemplate(license, terms, f"{verb} under {name}")
-        for license, (terms, *names) in _NAMES.items()
-        for name in names
-        for verb in _VERBS
-    ),
-    *(LicenseTemplate(license, _NAMES[license][0], text) for license, text in _PASSAGES.items()),
-)
+
+def _templates() -> Iterator[LicenseTemplate]:
+    yield LicenseTemplate("All-Rights-Reserved", "reserved", "All rights reserved")
+    for license, (terms, *names) in _NAMES.items():
+        notices = (f"{lead_in} {name}" for name in names for lead_in in _LEAD_INS)
+        for text in (*notices, f"SPDX-License-Identifier: {license}", _TITLES.get(license, "")):
+            # One changed word would make these name another license.
+            if len(re.findall(r"\w+", text)) >= 3:
+                yield LicenseTemplate(license, terms, text, required=text)
+        if license in _PASSAGES:
+            yield LicenseTemplate(license, terms, _PASSAGES[license])
+        if "GPL" in license:
+            name, version, _ = _GNU[license]
+            header = _GNU_HEADER.format(name, version)
+            yield LicenseTemplate(license, terms, header, required=f"either version {version}")
+
+
+TEMPLATES = tuple(_templates())

@@ -3,13 +3,14 @@
 Texts and templates are sets of three-word shingles. Templates are grouped by size, and for each
 size the text is cut into windows that overlap by half, so that any occurrence lies wholly in one.
 MinHash bands of a window retrieve templates, and the exact share of the template's shingles in the
-window decides. The number of bands follows from the least Jaccard similarity that a true match can
-have.
+window decides, provided that those it requires are among them. The number of bands follows from the
+least Jaccard similarity that a true match can have.
 
 A window holds only shingles that occur in some template. That leaves containment as it is, can only
 raise the similarity, and leaves nearly all windows of ordinary prose empty, so no text is shuffled.
 """
 
+import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -93,15 +94,14 @@ def _shingled(rows: DataFrame, *kept: Column | str) -> DataFrame:
 
 
 def _template_table(spark: SparkSession, templates: Sequence[LicenseTemplate]) -> DataFrame:
-    fields = F.lit([value for template in templates for value in template]).cast("array<string>")
-    listed = spark.range(len(templates), numPartitions=1).select(
-        F.col("id").alias("template"),
-        *(
-            fields[F.expr(f"int(3 * id + {place})")].alias(name)
-            for place, name in enumerate(LicenseTemplate._fields)
-        ),
-    )
+    # One literal, where a literal for each field would be a call to the JVM each.
+    written = F.lit(json.dumps([template._asdict() for template in templates]))
+    fields = ", ".join(f"{name} string" for name in LicenseTemplate._fields)
+    numbered = F.posexplode(F.from_json(written, f"array<struct<{fields}>>"))
+    listed = spark.range(1, numPartitions=1).select(numbered).selectExpr("pos AS template", "col.*")
     keys = ("template", "license", "terms")
+    required = _shingled(listed.selectExpr("template", "required AS text"), "template")
+    required = required.groupBy("template").agg(F.collect_set("shingle").alias("required"))
     return (
         _shingled(listed, *keys)
         .groupBy(*keys)
@@ -110,6 +110,7 @@ def _template_table(spark: SparkSession, templates: Sequence[LicenseTemplate]) -
             F.expr(f"int(power(2, ceil(log2({_STRETCH} * count(*))))) AS stride"),
             F.expr(f"int(ceil({_STRETCH} * count(*))) AS reach"),
         )
+        .join(required, "template", "left")
     )
 
 
@@ -154,7 +155,7 @@ def _verified(
     """The `templates` that each distinct window content retrieves and really contains."""
     index = _banded(known, scales, retrieval.rows_per_band).select("key", "template")
     retrieved = _banded(contents, scales, retrieval.rows_per_band).join(F.broadcast(index), "key")
-    wanted = known.selectExpr("template", "license", "terms", "reach", "shingles AS wanted")
+    wanted = known.drop("stride").withColumnRenamed("shingles", "wanted")
     template = F.struct("license", "terms", "reach", "found", "template_size")
     return (
         retrieved.select(*_CONTENT, "template")
@@ -163,6 +164,7 @@ def _verified(
         .withColumn("found", F.array_intersect("wanted", "shingles"))
         .withColumn("template_size", F.size("wanted"))
         .where(F.size("found") / F.col("template_size") >= retrieval.min_containment)
+        .where("required IS NULL OR size(array_except(required, found)) = 0")
         .groupBy(*_CONTENT)
         .agg(F.collect_list(template).alias("templates"))
     )

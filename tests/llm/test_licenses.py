@@ -3,6 +3,7 @@
 import random
 import re
 from itertools import product
+from pathlib import Path
 
 import pytest
 
@@ -17,7 +18,9 @@ def shingles_of(words):
 
 
 def test_every_template_is_found_alone_among_odd_rows(spark):
-    texts = [f"{prose(n, n)} {one.text.upper()} {prose(-n, 9)}" for n, one in enumerate(TEMPLATES)]
+    texts = [
+        f"{prose(n, n % 131)} {one.text.upper()} {prose(-n, 9)}" for n, one in enumerate(TEMPLATES)
+    ]
     both = f"{prose(1, 20_000)}\n// All rights reserved. Released under\n// the MIT license."
     others = [{"doc_id": -1, "text": both}, {"doc_id": -2, "text": "the MIT License is not ours"}]
     docs = documents(spark, [*texts, *others, *odd_rows()])
@@ -50,6 +53,55 @@ def test_each_passage_keeps_its_own_license_at_any_distance(spark):
     assert [[match[:3] for match in row.matches] for row in found] == expected
 
 
+def test_notices_in_the_wild_and_versions_that_are_not_known(spark):
+    notices = {
+        "licensed under the Creative Commons Attribution-NonCommercial 4.0 Intl.": ["CC-BY-NC-4.0"],
+        "Licensed under the terms of the MIT license": ["MIT"],
+        "// SPDX-License-Identifier: GPL-3.0-only": ["GPL-3.0"],
+        "Text is available under CC BY-SA 3.0 unless otherwise noted": ["CC-BY-SA-3.0"],
+        "published under the LGPLv2.1": ["LGPL-2.1"],
+        "licensed under the GNU General Public License, version 4": [],
+        "licensed under the Apache License, Version 2.5": [],
+    }
+    found = scan_licenses(documents(spark, notices)).orderBy("doc_id").collect()
+    assert [row.licenses for row in found] == list(notices.values())
+
+
+def test_the_full_texts_that_the_system_keeps(spark):
+    files = [file for file in Path("/usr/share/common-licenses").glob("*") if not file.is_symlink()]
+    if not files:
+        pytest.skip("this system keeps no license texts")
+    found = scan_licenses(documents(spark, [file.read_text() for file in files])).collect()
+    for row in found:
+        [named] = set(row.licenses) - {"All-Rights-Reserved"}
+        assert named in (files[row.doc_id].name + end for end in ("", ".0", "-1.0", "-3-Clause"))
+
+
+def test_bands_find_what_comparing_all_windows_with_all_templates_finds(spark):
+    draw = random.Random(2)
+    wordings = {f"L{n}": [f"w{n}x{k}" for k in range(3 + 4 * n)] for n in range(12)}
+    wordings["twin"] = wordings["L3"]
+    texts = [
+        [
+            "other" if draw.random() < 0.06 else word
+            for words in draw.sample(list(wordings.values()), 4)
+            for word in [*words, *["gap"] * draw.randint(150, 300)]
+        ]
+        for _ in range(60)
+    ]
+
+    def is_held(wording, text):
+        wanted, size = shingles_of(wording), len(wording)
+        shared = (wanted & shingles_of(text[start : start + size]) for start in range(len(text)))
+        return max(map(len, shared)) / len(wanted) >= 0.8
+
+    expected = [sorted(n for n, own in wordings.items() if is_held(own, text)) for text in texts]
+    templates = [LicenseTemplate(name, "copyleft", " ".join(wordings[name])) for name in wordings]
+    found = scan_licenses(documents(spark, map(" ".join, texts)), templates).orderBy("doc_id")
+    assert [row.licenses for row in found.collect()] == expected
+    assert any("twin" in names for names in expected)
+
+
 def test_edited_passages_match_exactly_when_enough_of_them_is_left(spark):
     draw = random.Random(1)
     wordings = {f"L{size}": [f"w{size}x{n}" for n in range(size)] for size in (12, 28, 53, 140)}
