@@ -82,7 +82,8 @@ class TextFiles:
         small = spread(small, "file_id").withColumns(content)
         if large.isEmpty():
             return cls(small)
-        return cls(small, large.withColumn("is_empty", F.lit(False)), read_blocks)
+        # Once stored, these can be joined to anything without a body being measured again.
+        return cls(small, materialize(large.withColumn("is_empty", F.lit(False))), read_blocks)
 
     def describe(self, change: Callable[[DataFrame], DataFrame]) -> TextFiles:
         """Change what is known about the files. `file_id`, and `body` where there is one, stay."""
