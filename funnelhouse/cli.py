@@ -31,6 +31,7 @@ from funnelhouse.session import build_session
 from funnelhouse.settings import DEFAULT_OVERLAP_MINUTES, DEFAULT_RULES, DEFAULT_ZONE, LeadRules
 from funnelhouse.sources.csv_files import read_csv_location
 from funnelhouse.sources.json_files import (
+    field_census,
     is_json_export,
     json_files,
     profile_json,
@@ -124,6 +125,7 @@ def _parser() -> ArgumentParser:
 
     job = command("inspect-json", _inspect_json, "--findings")
     job.add_argument("json", help="a JSON document, or a folder of them")
+    job.add_argument("--fields", action="store_true", help="count the keys of all records instead")
 
     chain = f"--data --warehouse --out --at --pages {rules} --findings"
     command("load-via-files", _load_via_files, chain)
@@ -244,11 +246,12 @@ def _convert_json(spark: SparkSession, args: Namespace) -> int:
 
 def _inspect_json(spark: SparkSession, args: Namespace) -> None:
     """Show the shape of JSON documents."""
-    profiles = profile_json(TextFiles.on_disk(spark, args.json), "path").drop("file_id")
+    files = TextFiles.on_disk(spark, args.json)
+    shapes = field_census(files) if args.fields else profile_json(files, "path").drop("file_id")
     if args.findings:
-        profiles.write.mode("append").json(args.findings)
+        shapes.write.mode("append").json(args.findings)
     else:
-        profiles.orderBy("path").show(_ROWS_SHOWN, truncate=False, vertical=True)
+        shapes.orderBy(1).show(_ROWS_SHOWN, truncate=False, vertical=not args.fields)
 
 
 def _load_via_files(spark: SparkSession, args: Namespace) -> int:

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelhouse.distributed.shuffles import spread
-from funnelhouse.sources.lead_pages import outline_pages
+from funnelhouse.operators.page_ledger import outlines
 
 EXTRACT_KEY = ["client_id", "batch_id"]
 
@@ -14,10 +13,10 @@ def page_chain_audit(pages: DataFrame) -> DataFrame:
     return audit_extracts(page_numbers(pages))
 
 
-def page_numbers(pages: DataFrame) -> DataFrame:
+def page_numbers(pages: DataFrame, ledger: DataFrame | None = None) -> DataFrame:
     """Each page number of each extract, with the `page_id` of its last unbroken copy, if any."""
     return (
-        outline_pages(spread(pages, "page_id"))
+        outlines(pages, ledger)
         .withColumn("usable_id", F.expr("if(is_broken, NULL, page_id)"))
         .groupBy(*EXTRACT_KEY, "page_no")
         .agg(

@@ -38,7 +38,7 @@ def sync_complete_extracts(
     """
     tenants = select_tenant(context, options.slug)
     own_pages = look_up(pages, loadable_tenants(tenants), ["client_id"], "left_semi")
-    numbers = materialize(page_numbers(own_pages))
+    numbers = materialize(page_numbers(own_pages, warehouse.known_pages()))
     extracts = audit_extracts(numbers).withColumn("cause", F.expr(_CAUSE))
     counts = extracts.groupBy("client_id").agg(
         F.count("*").alias("extract_cnt"), F.count_if(~F.col("is_complete")).alias("incomplete_cnt")

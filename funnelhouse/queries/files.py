@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from funnelhouse.distributed.folders import materialize, scratch_folder
 from funnelhouse.functions.json_values import MEMBERS, picked
+from funnelhouse.functions.text import empty_to_null, strip
 from funnelhouse.operators import csv_checks, json_checks
 from funnelhouse.operators.csv_checks import (
     CSV_KINDS,
@@ -26,7 +27,7 @@ from funnelhouse.queries.rehearsal import (
 )
 from funnelhouse.schemas import FLAT_LEAD, LEAD_SCALARS, QUARANTINE
 from funnelhouse.sources.csv_files import read_tenant_csv
-from funnelhouse.sources.json_files import json_files, profile_json, read_json_export
+from funnelhouse.sources.json_files import field_census, json_files, profile_json, read_json_export
 from funnelhouse.sources.snapshot import Snapshot
 from funnelhouse.sources.tables import TenantTable
 
@@ -113,6 +114,13 @@ def profile_json_files(spark: SparkSession, folder: str) -> DataFrame:
     return profile_json(json_files(Snapshot(spark, folder)["staged_files"]))
 
 
+def staged_field_census(spark: SparkSession, folder: str) -> DataFrame:
+    """The keys of the records in each tenant's staged JSON, and the types that they come in."""
+    staged = Snapshot(spark, folder)["staged_files"]
+    named = staged.withColumn("target_slug", empty_to_null(strip("client_slug")))
+    return field_census(json_files(named), "target_slug")
+
+
 def check_json_tenants(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each staged JSON file holds records stamped for another tenant."""
     tables = Snapshot(spark, folder)

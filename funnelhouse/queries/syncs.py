@@ -26,7 +26,7 @@ from funnelhouse.queries.rehearsal import (
     working_copy,
 )
 from funnelhouse.reports.days import ReportDays
-from funnelhouse.schemas import LEAD_KEY, PAGE_SUMMARY
+from funnelhouse.schemas import LEAD_KEY
 from funnelhouse.sources.snapshot import Snapshot
 from funnelhouse.sources.tables import TenantTable
 from funnelhouse.sources.warehouse import STORED_TABLES, Warehouse
@@ -104,7 +104,7 @@ def keep_page_ledger(spark: SparkSession, folder: str) -> DataFrame:
         "page_id",
         "client_id",
         F.when(F.col("first_run_at") == instant(_MID_MONTH), 1).otherwise(2).alias("first_run"),
-        *PAGE_SUMMARY,
+        *("is_broken", "lead_cnt", "min_updated_at", "max_updated_at"),
         (F.col("in_bounds") & (F.col("last_run_at") == instant(LOAD_TIME))).alias("in_bounds"),
         "rows_appended",
     )

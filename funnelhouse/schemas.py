@@ -163,6 +163,7 @@ LEAD_PAGES = {
 # What a page holds. The least and greatest update times are epochs as sent, however implausible.
 PAGE_SUMMARY = {
     "is_broken": "boolean",
+    "has_next": "boolean",
     "lead_cnt": "bigint",
     "min_updated_at": "bigint",
     "max_updated_at": "bigint",

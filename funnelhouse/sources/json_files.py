@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from funnelhouse.distributed.folders import is_committed
 from funnelhouse.distributed.shuffles import by_tenant
 from funnelhouse.functions.json_values import MEMBERS, picked, written_kind
+from funnelhouse.functions.stamps import STAMP_KEYS
+from funnelhouse.schemas import NESTED_LEAD
 from funnelhouse.sources.json_documents import list_elements
 from funnelhouse.sources.text_files import TextFiles
 
@@ -56,6 +58,22 @@ def profile_json(files: TextFiles, *kept: str) -> DataFrame:
     )
 
 
+def field_census(files: TextFiles, *groups: str) -> DataFrame:
+    """How many records and files hold each top-level `field` with each JSON `kind` of value.
+
+    It reads every record, so it shows what the first one cannot: a key that the CRM has added or
+    renamed, or a declared field that now comes as another type. Invalid files count for nothing.
+    """
+    members = F.explode(picked(F.col("element"), MEMBERS)).alias("field", "value")
+    return (
+        list_elements(files)
+        .select(*groups, "file_id", members)
+        .withColumn("is_declared", F.col("field").isin(*NESTED_LEAD, *STAMP_KEYS))
+        .groupBy(*groups, "field", "value.kind", "is_declared")
+        .agg(F.count("*").alias("record_cnt"), F.count_distinct("file_id").alias("file_cnt"))
+    )
+
+
 def write_json_export(records: DataFrame, folder: str) -> None:
     """Write rows of the `ENVELOPE` and a `record`, which is JSON text, into a new folder."""
     envelope = F.btrim(F.to_json(F.struct(*ENVELOPE)), F.lit("}"))

@@ -33,6 +33,10 @@ class Warehouse:
         """One of the `STORED_TABLES` by name."""
         return getattr(self, name)
 
+    def known_pages(self) -> DataFrame | None:
+        """The entries of the page ledger; None before the first sync."""
+        return self.page_ledger.read() if self.page_ledger.is_created() else None
+
     def seed(self, dumps: Mapping[str, DataFrame]) -> None:
         """Create tables, given by name, from copies of existing rows."""
         for name in dumps:

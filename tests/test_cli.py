@@ -237,6 +237,13 @@ def test_inspecting_json_can_write_every_profile(spark, tmp_path):
     assert sorted(counts) == list(range(60))
 
 
+def test_inspecting_fields_shows_a_type_that_drifts(spark, tmp_path, capsys):
+    (tmp_path / "leads.json").write_text('[{"price": 1}, {"price": 2}, {"price": "3"}]')
+    assert run(f"inspect-json {tmp_path} --fields") == 0
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert "|price|number|true|2|1|" in shown and "|price|string|true|1|1|" in shown
+
+
 def test_exporting_one_tenants_recent_leads(site, tmp_path):
     site.land(1, 1, lead(1, -1), lead(2, 0, _embedded={"tags": [{"name": "vip"}]}))
     site.land(2, 2, lead(3, 0))

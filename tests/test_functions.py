@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from funnelhouse.functions import contacts, numbers, text, times
 from funnelhouse.functions.binding import let
 from funnelhouse.functions.entities import decode_entities_sql
-from funnelhouse.functions.json_values import allow_repeated_keys, parse_as
+from funnelhouse.functions.json_values import with_parsed
 from funnelhouse.operators.flatten import enrich_leads
 from funnelhouse.schemas import MONEY, RAW_LEADS
 from funnelhouse.settings import DEFAULT_RULES, LeadRules
@@ -143,11 +143,12 @@ def test_every_accepted_zone_can_be_converted_with(spark):
 
 
 def test_only_one_complete_json_value_parses(spark):
-    allow_repeated_keys(spark)
     rejected = ["", "{", '{"a": 1} x', '{"a": 1}]', '{"a": 1}, {"a": 1}', "{'a': 1}", "[]", None]
     expected = {' {"a": 1}\n': {"a": 1}, '{"a": 1, "a": 2}': {"a": 2}, '{"a": []}': {"a": None}}
     expected |= dict.fromkeys(rejected)
-    assert applied(spark, lambda body: parse_as(body, "struct<a int>"), expected) == expected
+    bodies = frame(spark, [{"text": text} for text in expected], {"text": "string"})
+    parsed = rows_of(with_parsed(bodies, "result", F.col("text"), "struct<a int>"))
+    assert {row["text"]: row["result"] for row in parsed} == expected
 
 
 def enriched(spark, leads, columns, rules=DEFAULT_RULES):
