@@ -6,7 +6,8 @@ SELECT page_id, client_id, numbers[1] > 0 AS has_id, numbers[2] AS updated_at,
 FROM (
     SELECT *, [if(number = floor(number), try_cast(number AS BIGINT), NULL) FOR number IN [
                -- A fraction is ruled out as text, since a double would round a long one away.
-               try_cast(trim(lead ->> name, spaces).regexp_replace('.*\.\d*[1-9]0*$', '') AS DOUBLE)
+               try_cast(trim(lead ->> name, spaces)
+                   .regexp_replace('.*(\.\d*[1-9]0*|[eE]-\d{3,})$', '') AS DOUBLE)
                FOR name IN ['id', 'updated_at', 'client_id']]] AS numbers
     FROM (SELECT page_id, client_id, unnest(root -> '$._embedded.leads[*]') AS lead FROM page_roots),
          (FROM white_space) w(spaces)
