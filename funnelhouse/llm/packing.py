@@ -68,12 +68,13 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataFr
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
+    # A worker keeps a broadcast value from task to task, and so the words that it has met.
+    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(vocabulary))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(vocabulary)
         for batch in batches:
             for chunk in ranges(batch["size"].to_numpy(), _CHUNK_BYTES):
-                ids, sizes = encoder.encode(batch["text"][chunk])
+                ids, sizes = encoder.value.encode(batch["text"][chunk])
                 yield _pieces(batch["doc_id"][chunk], ids, sizes, capacity)
 
     limit_batches(docs)

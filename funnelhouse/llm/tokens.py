@@ -2,7 +2,6 @@
 
 import os
 from dataclasses import dataclass
-from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -12,25 +11,27 @@ from tokenizers import Tokenizer
 from funnelhouse.llm.texts import numbered_words, text_chunks
 
 # The tokenizer takes some hundred bytes of memory for each byte that it is given at once.
-_BYTES_PER_CALL = 2**16
+_BYTES_PER_CALL = 2**13
+# A vocabulary goes to every task.
+_MAX_FILE_BYTES = 2**26
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer, and the id that ends a document."""
 
-    # A file that every executor has. A bare name is looked for in the folder `$TOKENIZER_DIR`.
+    # A file on the driver. A bare name is looked for in the folder `$TOKENIZER_DIR`.
     path: str
     end_id: int
     # Set this if the tokenizer drops white space, so that a text's ids are those of its words one
-    # after another. A task then tokenises each word only once.
+    # after another. A worker then tokenises each word only once.
     by_word: bool = False
-    # The bytes of words that a task remembers; further ones are tokenised each time they come.
-    remembered_bytes: int = 2**23
+    # The bytes of words that a worker remembers; further ones are tokenised each time they come.
+    remembered_bytes: int = 2**24
 
 
 class Encoder:
-    """Tokenises the texts of one task."""
+    """Tokenises texts. What it remembers of earlier ones changes no result, only the time."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
@@ -45,6 +46,8 @@ class Encoder:
 
     def _whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts, and where those of each end."""
+        # Spark gives a task one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         ids, sizes = [np.empty(0, np.uint32)], []
         for chunk in text_chunks(texts, _BYTES_PER_CALL):
             encoded = self._tokenizer.encode_batch_fast(chunk.to_pylist(), add_special_tokens=False)
@@ -67,12 +70,12 @@ class Encoder:
         return spelled.flatten().to_numpy(), spelled.offsets.to_numpy()[np.cumsum(word_counts)]
 
 
-@cache
 def _load(path: str) -> Tokenizer:
-    # Spark gives a task one core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    folder = "" if os.path.dirname(path) else os.environ.get("TOKENIZER_DIR", "")
-    tokenizer = Tokenizer.from_file(os.path.join(folder, path))
+    if not os.path.dirname(path):
+        path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), path)
+    if os.path.getsize(path) > _MAX_FILE_BYTES:
+        raise ValueError(f"{path} is too large for a vocabulary")
+    tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     return tokenizer
