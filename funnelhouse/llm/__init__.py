@@ -1,4 +1,4 @@
-"""Operators that turn raw documents and conversations into training data for language models.
+"""Operators that turn documents, conversations and embeddings into data for language models.
 
 Nothing else in the library depends on this package.
 """
