@@ -190,9 +190,11 @@ def _best_walk(
     """After each flight that would land too far off, settle one more of the longest beforehand."""
     due, words, attempts = due.copy(), due @ sizes, []
     for longest in range(len(due)):
-        copies, chances = np.divmod(due, 1)
-        chances = flight(chances, sizes, random)
-        attempts.append((abs((copies + landing(chances, sizes)) @ sizes - words), copies + chances))
+        # Flights grow rarer, so that words which no choice can meet cost only a few.
+        if longest < 16 or longest.bit_count() == 1:
+            copies, chances = due // 1, flight(due % 1, sizes, random)
+            miss = abs((copies + landing(chances, sizes)) @ sizes - words)
+            attempts.append((miss, copies + chances))
         if attempts[-1][0] <= allowed_miss or not any(due % 1) or sizes[longest] == sizes[-1]:
             break
         if (most + 1) ** min(len(due) - longest, 64) <= _LANDING_CHOICES:
