@@ -48,7 +48,7 @@ def random_documents():
     return [
         *valid,
         *damaged,
-        *("", " ", "5", '"},{"', f"﻿ [{records},{records}]", "[" + "7, " * 40 + "7]"),
+        *("", " ", "5", '"},{"', f"\ufeff [{records},{records}]", "[" + "7, " * 40 + "7]"),
         *(f"[{records}]{{", f"[,{records}]", f"[{records},", f"[{records}],[1,{records}]"),
         f'{{"a": {{"b": {records},{records}}}}}',
     ]
@@ -79,7 +79,7 @@ def test_documents_in_blocks_give_the_same_elements(spark, configure, tmp_path,
         files = TextFiles.on_disk(spark, on_disk(tmp_path, bodies)).describe(numbered_by_name)
     found = list_elements(files).orderBy("element_no").collect()
     for n, body in enumerate(bodies):
-        root, own = parsed(body.removeprefix("﻿")), [row for row in found if row.n == n]
+        root, own = parsed(body.removeprefix("\ufeff")), [row for row in found if row.n == n]
         assert {row.root_type == "invalid" for row in own} == {root is INVALID}, body
         members = root.items() if isinstance(root, dict) else [(None, root)]
         expected = [(key, one) for key, held in members if isinstance(held, list) for one in held]
@@ -139,13 +139,13 @@ def random_csv_files():
         for _ in range(draw.randint(0, 12)):
             yield ";".join(draw.choices(cells, k=draw.randint(0, 4))) + draw.choice(["\n", "\r\n"])
 
-    headers = ["a;b\n", "﻿b;x;a\r\n", '\n\n"x\ny";"a"\n', ""]
+    headers = ["a;b\n", "\ufeffb;x;a\r\n", '\n\n"x\ny";"a"\n', ""]
     endings = ["", "1;2", '1;"never\nclosed\n']
     return [draw.choice(headers) + "".join(lines()) + draw.choice(endings) for _ in range(120)]
 
 
 def plain_lines(n, body):
-    text = io.StringIO(body.removeprefix("﻿"), newline="")
+    text = io.StringIO(body.removeprefix("\ufeff"), newline="")
     header, *rows = list(filter(None, csv.reader(text, delimiter=";"))) or [[]]
     blank = {"n": n, "a": "", "b": "", "header": None}
     numbered = (blank | dict(zip(header, row)) | {"row_no": k} for k, row in enumerate(rows, 1))
