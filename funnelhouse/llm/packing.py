@@ -20,7 +20,7 @@ from funnelhouse.distributed.folders import materialize
 from funnelhouse.distributed.ordered import OrderedGroups, position
 from funnelhouse.llm.rows import whole_row
 from funnelhouse.llm.texts import limit_batches, ranges, starts_of, whole_text
-from funnelhouse.llm.tokens import Encoder, Vocabulary
+from funnelhouse.llm.tokens import Encoder, Vocabulary, new_memory
 
 # How the bytes in a column `ids` are read: `numpy.frombuffer(ids, TOKEN_ID)`.
 TOKEN_ID = np.dtype("<u4")
@@ -69,12 +69,13 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataFr
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
     # A worker keeps a broadcast value from task to task, and so the words that it has met.
-    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(vocabulary))
+    memory = docs.sparkSession.sparkContext.broadcast(new_memory(vocabulary))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = Encoder(vocabulary, memory.value)
         for batch in batches:
             for chunk in ranges(batch["size"].to_numpy(), _CHUNK_BYTES):
-                ids, sizes = encoder.value.encode(batch["text"][chunk])
+                ids, sizes = encoder.encode(batch["text"][chunk])
                 yield _pieces(batch["doc_id"][chunk], ids, sizes, capacity)
 
     limit_batches(docs)

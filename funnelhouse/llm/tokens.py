@@ -3,6 +3,7 @@
 import os
 from dataclasses import dataclass
 from itertools import chain
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -30,14 +31,20 @@ class Vocabulary:
     remembered_bytes: int = 2**24
 
 
+def new_memory(vocabulary: Vocabulary) -> SimpleNamespace:
+    """The loaded `tokenizer`, and the `words` met so far with their `ids`.
+
+    It is made of no class of this package, so that it can be broadcast to executors that lack it.
+    """
+    words, ids = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.uint32()))
+    return SimpleNamespace(tokenizer=_load(vocabulary.path), words=words, ids=ids)
+
+
 class Encoder:
-    """Tokenises texts. What it remembers of earlier ones changes no result, only the time."""
+    """Tokenises texts. What its memory keeps of earlier ones changes no result, only the time."""
 
-    def __init__(self, vocabulary: Vocabulary):
-        self._vocabulary = vocabulary
-        self._tokenizer = _load(vocabulary.path)
-        self._words = pa.array([], pa.large_string())
-        self._word_ids = pa.array([], pa.large_list(pa.uint32()))
+    def __init__(self, vocabulary: Vocabulary, memory: SimpleNamespace):
+        self._vocabulary, self._memory = vocabulary, memory
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, with the end id after each; and each one's count."""
@@ -48,9 +55,9 @@ class Encoder:
         """The ids of the texts, and where those of each end."""
         # Spark gives a task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        ids, sizes = [np.empty(0, np.uint32)], []
+        tokenizer, ids, sizes = self._memory.tokenizer, [np.empty(0, np.uint32)], []
         for chunk in text_chunks(texts, _BYTES_PER_CALL):
-            encoded = self._tokenizer.encode_batch_fast(chunk.to_pylist(), add_special_tokens=False)
+            encoded = tokenizer.encode_batch_fast(chunk.to_pylist(), add_special_tokens=False)
             lists = [one.ids for one in encoded]
             ids.append(np.fromiter(chain.from_iterable(lists), np.uint32))
             sizes += map(len, lists)
@@ -59,13 +66,13 @@ class Encoder:
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words, word_counts = numbered_words(texts)
         # Numbers are given in order of appearance, so the remembered words keep theirs.
-        known = len(self._words)
-        merged = pa.concat_arrays([self._words, words.dictionary]).dictionary_encode()
+        known = len(self._memory.words)
+        merged = pa.concat_arrays([self._memory.words, words.dictionary]).dictionary_encode()
         ids, ends = self._whole(merged.dictionary[known:])
         new_ids = pa.LargeListArray.from_arrays(np.r_[0, ends], ids)
-        table = pa.concat_arrays([self._word_ids, new_ids])
+        table = pa.concat_arrays([self._memory.ids, new_ids])
         if merged.dictionary.nbytes <= self._vocabulary.remembered_bytes:
-            self._words, self._word_ids = merged.dictionary, table
+            self._memory.words, self._memory.ids = merged.dictionary, table
         spelled = table.take(merged.indices[known:].take(words.indices))
         return spelled.flatten().to_numpy(), spelled.offsets.to_numpy()[np.cumsum(word_counts)]
 

@@ -1,6 +1,7 @@
 """The histogram plan equals best fit piece by piece, and the sequences give every text back."""
 
 import os
+import pickle
 import zlib
 from collections import Counter, defaultdict
 
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer
 from funnelhouse.distributed.ordered import GROUP_ROWS_SETTING
 from funnelhouse.llm import queries
 from funnelhouse.llm.packing import TOKEN_ID, cut_pieces, pack_documents, place_pieces, plan_slots
-from funnelhouse.llm.tokens import Encoder, Vocabulary
+from funnelhouse.llm.tokens import Encoder, Vocabulary, new_memory
 from tests.llm.samples import ODD_TEXTS, documents, in_any_order, odd_rows, prose, with_clashes
 
 WORDS = queries.VOCABULARY
@@ -84,7 +85,8 @@ def test_a_piece_that_cannot_fit_is_refused():
 
 @pytest.mark.parametrize("remembered_bytes", [0, 200, 2**20])
 def test_word_by_word_gives_the_ids_of_the_whole_text(plain_ids, remembered_bytes):
-    encoder = Encoder(Vocabulary(WORDS.path, 1, by_word=True, remembered_bytes=remembered_bytes))
+    vocabulary = Vocabulary(WORDS.path, 1, by_word=True, remembered_bytes=remembered_bytes)
+    encoder = Encoder(vocabulary, new_memory(vocabulary))
     bits = [*" \n\v\xa0\x1c\u0301eİ7!", "ΑΣ", "'s", "<|endoftext|>"]
 
     @given(st.lists(st.text() | st.lists(st.sampled_from(bits)).map("".join), min_size=1))
@@ -135,6 +137,10 @@ def test_a_hot_length_is_ranked_in_slices_with_the_same_result(spark, configure)
     assert checked_fills(row[:3] for row in plain) == best_fit([row.length for row in plain], 50)
 
 
+def test_executors_need_no_copy_of_the_package_for_what_is_broadcast(plain_ids):
+    assert b"funnelhouse" not in pickle.dumps(new_memory(WORDS))
+
+
 def test_no_documents(spark, plain_ids):
     assert pack_documents(documents(spark, []), WORDS, 4096).collect() == []
 
