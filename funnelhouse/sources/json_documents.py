@@ -33,7 +33,7 @@ _OUTLINE = """struct<root_type string, last_key string, members array<struct<
     list_key string, elements array<struct<element string, record_no bigint>>,
     element_cnt bigint, record_cnt bigint, elements_before bigint, records_before bigint>>>"""
 # What a block does if it begins outside a string, and if it begins inside one.
-_SURVEY = "struct<quote_cnt int, readings array<struct<rise int, cut int, rise_to_cut int>>>"
+_EFFECTS = "struct<quote_cnt int, readings array<struct<rise int, cut int, rise_to_cut int>>>"
 _SEGMENT_KEY = ["file_id", "part", "list_no"]
 
 _ESCAPE = re.compile(rb"\\.", re.DOTALL)
@@ -61,9 +61,9 @@ def list_elements(files: TextFiles) -> DataFrame:
 
 def _parts(blocks: DataFrame) -> DataFrame:
     """The parts of large documents, each completed by the brackets that are open at its cuts."""
-    survey = F.inline(F.array(per_text(_survey, _SURVEY)(F.col("text").cast("binary"))))
+    effects = F.inline(F.array(per_text(_effects, _EFFECTS)(F.col("text").cast("binary"))))
     first_mark = F.regexp_substr("text", F.lit(f"[^{JSON_SPACE}]")).alias("first_mark")
-    blocks = materialize(blocks.select("*", first_mark, survey))
+    blocks = materialize(blocks.select("*", first_mark, effects))
     roots = blocks.where("first_mark IS NOT NULL").groupBy("file_id")
     roots = roots.agg(F.expr("min_by(first_mark, struct(split, block)) = '{' AS is_wrapped"))
 
@@ -164,7 +164,7 @@ def _outline_of(text: str | None, is_first: bool, is_last: bool) -> tuple:
     return root.kind(), last_key, members
 
 
-def _survey(block: bytes) -> tuple:
+def _effects(block: bytes) -> tuple:
     """A block's quotes, and for either start its change of depth and its shallowest safe comma."""
     data = np.frombuffer(_ESCAPE.sub(b"__", block), np.uint8)
     is_quote = data == ord('"')
