@@ -7,11 +7,12 @@ in the band that starts at each diagonal. In bands that reach the bound, the sam
 grams picks the offsets that are worth aligning. Neither filter loses a match.
 
 Long items are indexed in tiles, which overlap so far that each offset has all its passages in one.
+Spark cuts the tiles and deals them into blocks, and each searching task indexes the block it gets.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,15 +20,27 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from funnelhouse.distributed.folders import materialize
 from funnelhouse.distributed.shuffles import look_up
 from funnelhouse.llm.rows import whole_row
-from funnelhouse.llm.texts import annotate, ranges, spaced_words, starts_of, whole_text
+from funnelhouse.llm.texts import (
+    annotate,
+    limit_batches,
+    ranges,
+    spaced_words,
+    starts_of,
+    whole_text,
+)
 
 _PUNCTUATION = bytes(code for code in range(128) if not chr(code).isalnum())
 _LEAK = pa.struct({"item_id": pa.int64(), "item_offset": pa.int64(), "edits": pa.int32()})
 _FIELDS = pa.schema({"leaks": pa.list_(_LEAK)})
+# A piece of an item from `offset` on, which answers for the passages from its first `owned` places.
+_TILE = pa.schema(
+    {"piece": pa.string(), "owned": pa.int64(), "item_id": pa.int64(), "offset": pa.int64()}
+)
 # The search marks a mere mention by a null offset.
 _PASSAGES = "filter(leaks, hit -> hit.item_offset IS NOT NULL)"
 # A hit is one integer: its tile above this many bits, and its diagonal, shifted up, below them.
@@ -54,7 +67,7 @@ class Matching:
     q: int = 8
     # With edits, shorter items would be found by chance, so they must stand word for word.
     min_item_chars: int = 24
-    # Offsets in one index. A larger benchmark takes more passes, with the same result.
+    # Offsets in one index, roughly. A larger benchmark takes more passes, with the same result.
     block_windows: int = 1_000_000
 
     def __post_init__(self) -> None:
@@ -107,7 +120,7 @@ def _with_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> Da
     """The first block is searched in place; what any others find is joined to it."""
     rows = docs.select("text", F.sha2(whole_text(), 256).alias("digest"), whole_row())
     passes = (
-        annotate(rows, _Index(block, matching).search, _FIELDS, _CHUNK_BYTES)
+        annotate(rows, block.search, _FIELDS, _CHUNK_BYTES)
         for block in _tile_blocks(benchmark, matching)
     )
     first = next(passes)
@@ -123,30 +136,55 @@ def _normalised(texts: pa.Array) -> list[str]:
     return [text[:-1] for text in spaced_words(pc.utf8_lower(texts), _PUNCTUATION).to_pylist()]
 
 
-def _tile_blocks(benchmark: DataFrame, matching: Matching) -> Iterator[dict[tuple, set[tuple]]]:
-    """One or more blocks, each mapping a tile to its `(item_id, offset)` places.
+@dataclass
+class _Block:
+    """Some tiles. Their index, which is many times their size, is built where it is first used."""
 
-    A tile is a piece of text, and the number of leading offsets whose passages it answers for.
-    A short item has no such offsets, since it is only matched whole.
-    """
-    block, size, stride = {}, 0, matching.passage_lengths()[-1]
-    items = benchmark.select(F.col("item_id").cast("bigint"), whole_text())
-    for item_id, written in items.toLocalIterator():
-        [text] = _normalised(pa.array([written]))
-        if not text:
-            continue
-        is_mere_word = len(text) < matching.q and _ONE_WORD.fullmatch(text)
-        offsets = range(0, max(1, len(text) - stride), stride)
-        for offset in offsets:
-            if size >= matching.block_windows:
-                yield block
-                block, size = {}, 0
-            piece = text[offset : offset + 2 * stride]
-            owned = stride if offset < offsets[-1] else len(piece)
-            tile = piece, owned if len(text) >= matching.min_item_chars else 0
-            block.setdefault(tile, set()).add((item_id, None if is_mere_word else offset))
-            size += max(owned, stride // 2)
-    yield block
+    tiles: pa.Table
+    matching: Matching
+
+    @cached_property
+    def index(self) -> "_Index":
+        places = {}
+        for piece, owned, item_id, offset in zip(*self.tiles.to_pydict().values()):
+            places.setdefault((piece, owned), set()).add((item_id, offset))
+        return _Index(places, self.matching)
+
+    def search(self, texts: pa.Array) -> list[list[list[tuple]]]:
+        return self.index.search(texts)
+
+
+def _tile_blocks(benchmark: DataFrame, matching: Matching) -> Iterator[_Block]:
+    """One or more blocks. The place of a tile is hashed too, so a repeated item crowds none."""
+    limit_batches(benchmark)
+    items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text"))
+    cut = items.mapInArrow(partial(_tiles, matching=matching), from_arrow_schema(_TILE))
+    tiles = materialize(cut.distinct())
+    tiles_per_block = max(1, matching.block_windows // matching.passage_lengths()[-1])
+    block_count = max(1, -(-tiles.count() // tiles_per_block))
+    block = F.pmod(F.xxhash64(*_TILE.names), F.lit(block_count))
+    for number in range(block_count):
+        own = tiles.where(block == number).toArrow()
+        if len(own) or number == 0:
+            yield _Block(own, matching)
+
+
+def _tiles(batches: Iterator[pa.RecordBatch], matching: Matching) -> Iterator[pa.RecordBatch]:
+    """A short item owns no places, since it is only matched whole."""
+    stride = matching.passage_lengths()[-1]
+    for batch in batches:
+        tiles = []
+        for item_id, text in zip(batch["item_id"].to_pylist(), _normalised(batch["text"])):
+            if not text:
+                continue
+            is_mere_word = len(text) < matching.q and _ONE_WORD.fullmatch(text)
+            offsets = range(0, max(1, len(text) - stride), stride)
+            for offset in offsets:
+                piece = text[offset : offset + 2 * stride]
+                owned = stride if offset < offsets[-1] else len(piece)
+                tile = piece, owned if len(text) >= matching.min_item_chars else 0
+                tiles.append((*tile, item_id, None if is_mere_word else offset))
+        yield pa.RecordBatch.from_struct_array(pa.array(tiles, pa.struct(_TILE)))
 
 
 def _code_points(text: str) -> np.ndarray:

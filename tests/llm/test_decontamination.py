@@ -111,7 +111,7 @@ def test_short_items_are_found_as_whole_words_and_mere_words_listed_apart(spark,
 def test_a_longer_loop_takes_no_more_bands(spark):
     item = f"{prose(700, 12)} {'0, ' * 60}"
     [block] = decontamination._tile_blocks(benchmark(spark, [(1, item)]), Matching())
-    index, examined = decontamination._Index(block, Matching()), []
+    index, examined = block.index, []
     for zeros in (1000, 32_000):
         with patch.object(index, "_promising_starts", wraps=index._promising_starts) as spy:
             [[leaks]] = index.search(pa.array(["0, " * zeros]))
@@ -120,6 +120,14 @@ def test_a_longer_loop_takes_no_more_bands(spark):
     assert examined[0] == examined[1] < 1000
 
 
+def test_copies_of_one_item_are_spread_over_blocks_that_travel_without_an_index(spark):
+    items = benchmark(spark, [(n, prose(700, 15)) for n in range(3000)])
+    matching = Matching(block_windows=1000 * Matching().passage_lengths()[-1])
+    blocks = list(decontamination._tile_blocks(items, matching))
+    assert sum(len(block.tiles) for block in blocks) == 3000
+    assert all(len(block.tiles) < 1100 and "index" not in vars(block) for block in blocks)
+
+
 def test_empty_tables(spark):
     assert find_leaks(documents(spark, []), benchmark(spark, [(1, prose(1))])).collect() == []
     found = find_leaks(documents(spark, [prose(1), None]), benchmark(spark, []))
