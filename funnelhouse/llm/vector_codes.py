@@ -21,7 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -171,6 +171,40 @@ def compress_vectors(
     return Compressed(_unwrapped(coded), history[-1])
 
 
+def encode_vectors(
+    vectors: DataFrame,
+    codebooks: np.ndarray,
+    quantizer: Quantizer = Quantizer(),
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """The `codes` of further vectors under codebooks learned before, in one pass with no shuffle.
+
+    Rows fare as in `compress_vectors`, but the codebooks decide which length fits. Without any
+    entry they can code nothing, which is an error.
+    """
+    parts, entries, width = codebooks.shape
+    if parts != quantizer.parts or not 1 <= entries <= quantizer.entries:
+        raise ValueError("the codebooks are empty, or were not learned with this quantizer")
+    points = _as_points(vectors, quantizer, keep, parts * width)
+    return _unwrapped(_assign(points, [codebooks], quantizer.groups, is_last=True))
+
+
+def codebook_table(spark: SparkSession, codebooks: np.ndarray) -> DataFrame:
+    """A row of `part`, `entry` and integer `components` for each entry, to store with the codes."""
+    part, entry = np.indices(codebooks.shape[:2], np.int32).reshape(2, -1)
+    columns = {"part": part, "entry": entry, "components": _as_lists(codebooks[part, entry])}
+    return spark.createDataFrame(pa.table(columns))
+
+
+def read_codebooks(table: DataFrame, quantizer: Quantizer = Quantizer()) -> np.ndarray:
+    """The codebooks of a `codebook_table`. One with missing or repeated rows is an error."""
+    rows = table.orderBy("part", "entry").take(quantizer.parts * quantizer.entries + 1)
+    shape = quantizer.parts, min(len(rows) // quantizer.parts, quantizer.entries)
+    if not rows or [(row.part, row.entry) for row in rows] != list(np.ndindex(shape)):
+        raise ValueError(f"not a whole table of {quantizer.parts} codebooks")
+    return np.array([row.components for row in rows], np.int64).reshape(*shape, -1)
+
+
 def restored_vector(code: Column | str, codebooks: np.ndarray, quantizer: Quantizer) -> Column:
     """The vector that a code stands for, in the units of the input; null for a null code."""
 
@@ -185,23 +219,29 @@ def restored_vector(code: Column | str, codebooks: np.ndarray, quantizer: Quanti
     return F.arrow_udf(restore, "array<double>")(code)
 
 
-def _as_points(vectors: DataFrame, quantizer: Quantizer, keep: Sequence[str]) -> DataFrame:
+def _as_points(
+    vectors: DataFrame, quantizer: Quantizer, keep: Sequence[str], length: int | None = None
+) -> DataFrame:
     """The carried columns as `row`, and the vector in integers as `point`; null if it is unfit."""
     rows = vectors.select(F.struct("vec_id", *keep).alias("row"), "embedding")
     # NaN sorts above infinity.
     magnitude = F.expr("double(greatest(array_max(embedding), -array_min(embedding), 0))")
     is_whole = F.expr("array_size(array_compact(embedding)) = array_size(embedding)")
     usable = rows.where(is_whole & (magnitude < float("inf")))
-    lengths = usable.groupBy(F.array_size("embedding").alias("length")).count()
-    even = lengths.where(f"length > 0 AND length % {quantizer.parts} = 0")
-    commonest = even.orderBy(F.desc("count"), "length").first()
-    length = commonest.length if commonest else quantizer.parts
+    length = length or _commonest_length(usable, quantizer.parts)
     limit = isqrt(_FARTHEST // (4 * length)) - 1
     fits = (F.array_size("embedding") == length) & (magnitude * quantizer.scale <= limit)
     point = F.transform("embedding", lambda x: F.floor(x.cast("double") * quantizer.scale))
     return usable.select("row", F.when(fits, point.cast("array<int>")).alias("point"))
 
 
+def _commonest_length(vectors: DataFrame, parts: int) -> int:
+    lengths = vectors.groupBy(F.array_size("embedding").alias("length")).count()
+    even = lengths.where(f"length > 0 AND length % {parts} = 0")
+    commonest = even.orderBy(F.desc("count"), "length").first()
+    return commonest.length if commonest else parts
+
+
 def _assign(state: DataFrame, history: list[np.ndarray], groups: int, is_last: bool) -> DataFrame:
     """One pass over all points. The last gives codes; others give bounds, and each task's tallies.
 

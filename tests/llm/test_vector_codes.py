@@ -14,7 +14,10 @@ from funnelhouse.llm.vector_codes import (
     Bounds,
     CodebookHistory,
     Quantizer,
+    codebook_table,
     compress_vectors,
+    encode_vectors,
+    read_codebooks,
     restored_vector,
 )
 from tests.llm.samples import from_tuples, in_any_order, with_clashes
@@ -94,6 +97,22 @@ def test_few_vectors_are_restored_to_within_half_a_step(spark):
     assert all(restored[n] == pytest.approx(own, abs=0.5 / 1024) for n, own, _ in rows[::2])
 
 
+def test_stored_codebooks_code_later_vectors(spark, tmp_path):
+    generator, quantizer = np.random.default_rng(3), Quantizer(parts=2, entries=7, scale=1)
+    codebooks, points = generator.integers(-3, 3, (2, 7, 2)), generator.integers(-3, 3, (40, 4))
+    codebook_table(spark, codebooks).write.parquet(str(tmp_path / "books"))
+    stored = spark.read.parquet(str(tmp_path / "books"))
+    # Most of the rows have a length that the codebooks are not for.
+    rows = [(n, point, 0) for n, point in enumerate(points.tolist())] + [(-1, [1, 2], 0)] * 50
+    vectors = from_tuples(spark, [*rows, (-2, None, 0)], **TYPES)
+    codes = encode_vectors(vectors, read_codebooks(stored, quantizer), quantizer).collect()
+    distances = np.stack([*map(all_distances, np.hsplit(points, 2), codebooks)], axis=1)
+    nearest, errors = distances.argmin(axis=2).tolist(), distances.min(axis=2).sum(axis=1).tolist()
+    assert sorted(codes) == [(-1, None, None)] * 50 + [*zip(range(40), map(bytes, nearest), errors)]
+    with pytest.raises(ValueError, match="not a whole table"):
+        read_codebooks(stored.where("entry != 3"), quantizer)
+
+
 def test_no_vectors(spark):
     codes, codebooks = compress_vectors(from_tuples(spark, [], **TYPES))
     assert codes.columns == ["vec_id", "code", "error"] and codes.isEmpty() and not codebooks.size
