@@ -17,11 +17,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from funnelhouse.llm.texts import annotate, numbered_words, ranges, starts_of
+from funnelhouse.llm.rows import whole_row
+from funnelhouse.llm.texts import SPACE, annotate, end_to_end, numbered_words, ranges, starts_of
 
 _RUN = pa.struct({"start": pa.int64(), "length": pa.int64(), "period": pa.int64()})
 _FIELDS = pa.schema({"runs": pa.list_(_RUN), "collapsed": pa.string()})
+_TRIMMED = pa.schema({"trimmed": pa.string(), "dropped_words": pa.int64()})
 # An entry of the index is a k-gram's hash in its high half, and its place in the low one.
 _PLACE_BITS = np.uint64(2**32 - 1)
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -55,6 +58,29 @@ def find_periodic_runs(docs: DataFrame, min_length: int = 12) -> DataFrame:
     return annotate(docs, compute, _FIELDS)
 
 
+def trim_periodic_runs(docs: DataFrame, min_length: int = 12) -> DataFrame:
+    """Cut the repeats of every run out of `text` itself, and count them in `dropped_words`.
+
+    The words that stay are those of `find_periodic_runs`, but lines and indentation survive: a word
+    goes with the white space before it, and nothing else changes. A text without runs, or a null
+    one, is left exactly as it is. Other odd rows fare as there.
+    """
+    if min_length < 2:
+        raise ValueError("a run has at least two words")
+
+    def compute(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        words, sizes = numbered_words(texts)
+        start, end, period = locate_runs(words.indices.to_numpy(), sizes, min_length).T
+        is_dropped = _is_inside(len(words), start + period, end)
+        dropped = np.diff(np.r_[0, np.cumsum(is_dropped)][np.r_[0, np.cumsum(sizes)]])
+        cut = _cut_after_words(texts, start + period - 1, end - 1)
+        return pc.if_else(dropped > 0, cut, None), dropped
+
+    trimmed = annotate(docs.select("text", whole_row()), compute, _TRIMMED)
+    row = F.col("row").withField("text", F.coalesce("trimmed", "text")).dropFields("dropped_words")
+    return trimmed.withColumn("row", row).select("row.*", "dropped_words")
+
+
 def locate_runs(words: np.ndarray, sizes: np.ndarray, min_length: int) -> np.ndarray:
     """Rows of start, end and period, for texts of these sizes whose word numbers lie end to end."""
     text_start = np.repeat(starts_of(sizes), sizes)
@@ -163,7 +189,25 @@ def _without(
     words: pa.DictionaryArray, bounds: np.ndarray, starts: np.ndarray, ends: np.ndarray
 ) -> pa.Array:
     """The texts between `bounds`, less the words from any of `starts` to its end."""
-    opened, closed = (np.bincount(edge, minlength=len(words) + 1) for edge in (starts, ends))
-    kept = np.flatnonzero(np.cumsum(opened - closed)[:-1] == 0)
+    kept = np.flatnonzero(~_is_inside(len(words), starts, ends))
     texts = pa.ListArray.from_arrays(kept.searchsorted(bounds), words.take(kept).cast(pa.string()))
     return pc.binary_join(texts, " ")
+
+
+def _cut_after_words(texts: pa.Array, last_kept: np.ndarray, last_dropped: np.ndarray) -> pa.Array:
+    """The texts, less the bytes between the ends of these words, which are numbered throughout."""
+    data, sizes = end_to_end(texts)
+    bounds = np.r_[0, np.cumsum(sizes)]
+    is_space = (data == SPACE) | ((data >= ord("\t")) & (data <= ord("\r")))
+    is_break = np.r_[is_space, True]
+    is_break[bounds] = True
+    word_ends = np.flatnonzero(~is_space & is_break[1:]) + 1
+    kept = np.flatnonzero(~_is_inside(len(data), word_ends[last_kept], word_ends[last_dropped]))
+    buffers = map(pa.py_buffer, (kept.searchsorted(bounds), data[kept]))
+    return pa.LargeStringArray.from_buffers(len(texts), *buffers).cast(pa.string())
+
+
+def _is_inside(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which of so many places lie in any of these stretches, which may overlap."""
+    opened, closed = (np.bincount(edge, minlength=size + 1) for edge in (starts, ends))
+    return np.cumsum(opened - closed)[:-1] > 0

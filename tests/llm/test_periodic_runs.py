@@ -1,5 +1,6 @@
 """Seeds and extensions find exactly the runs that trying every lag finds."""
 
+import re
 from unittest.mock import patch
 
 import numpy as np
@@ -8,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from funnelhouse.llm import periodic_runs
-from funnelhouse.llm.periodic_runs import find_periodic_runs, locate_runs
+from funnelhouse.llm.periodic_runs import find_periodic_runs, locate_runs, trim_periodic_runs
 from funnelhouse.llm.queries import periodic_run_report
 from tests.llm.run_model import plain_collapsed, plain_runs
 from tests.llm.samples import documents, in_any_order, odd_rows, prose, with_clashes, words_of
@@ -87,6 +88,24 @@ def test_odd_rows(spark):
     assert in_any_order(actual) == in_any_order(expected)
 
 
+def test_trimming_drops_the_same_words_but_keeps_the_layout(spark):
+    def trimmed(text):
+        runs = plain_runs(words_of(text))
+        gone = {n for start, length, period in runs for n in range(start + period, start + length)}
+        spaced = re.findall(r"(?a)\s*\S+|\s+", text or "")
+        return text and "".join(word for n, word in enumerate(spaced) if n not in gone), len(gone)
+
+    nested = ("é " * 13 + "🔥\v") * 3
+    looped = ["Top\n" + "\tgo on\n" * 9 + "\nEnd ", "a " * 11 + "a", "a", nested, nested.strip()]
+    assert trimmed(looped[0]) == ("Top\n\tgo on\n\nEnd ", 16)
+    rows = [*odd_rows(), *({"doc_id": n, "text": text} for n, text in enumerate(looped))]
+    docs = with_clashes(documents(spark, rows), "trimmed", "dropped_words").coalesce(1)
+    found = trim_periodic_runs(docs)
+    assert found.columns == docs.columns
+    actual = found.select("doc_id", "text", "dropped_words").collect()
+    assert in_any_order(actual) == in_any_order((r["doc_id"], *trimmed(r["text"])) for r in rows)
+
+
 def test_of_equally_long_runs_the_first_is_reported(spark):
     docs = documents(spark, ["x " + "a b c " * 4 + "a " + "y " * 13, None])
     report = sorted(row[:6] for row in periodic_run_report(docs).collect())
@@ -95,3 +114,4 @@ def test_of_equally_long_runs_the_first_is_reported(spark):
 
 def test_no_documents(spark):
     assert find_periodic_runs(documents(spark, [])).collect() == []
+    assert trim_periodic_runs(documents(spark, [])).collect() == []
