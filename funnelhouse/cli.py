@@ -23,6 +23,7 @@ from funnelhouse.plans.complete_sync import sync_complete_extracts
 from funnelhouse.plans.daily_report import write_reports
 from funnelhouse.plans.file_chain import load_via_files
 from funnelhouse.plans.lead_sync import SyncOptions
+from funnelhouse.plans.offboarding import Offboarding
 from funnelhouse.plans.refresh import STAGES_BY_MODE, refresh
 from funnelhouse.queries.catalog import all_queries
 from funnelhouse.reports.days import ReportDays
@@ -102,6 +103,9 @@ def _parser() -> ArgumentParser:
     command("reload", _reload, loading)
     command("compact", _compact, "--warehouse --out")
 
+    job = command("offboard", _offboard, "--data --warehouse --out --tenant --findings")
+    job.add_argument("--archive", required=True, help="folder for the departing tenants' rows")
+
     syncing = f"{loading} --pages --full-refresh --overlap-minutes"
     command("refresh", _refresh, syncing).add_argument("mode", choices=STAGES_BY_MODE)
     command("sync-complete", _sync_complete, syncing)
@@ -190,6 +194,14 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     maintenance.compact_log(log, FactLog(spark, args.out))
 
 
+def _offboard(spark: SparkSession, args: Namespace) -> int:
+    """Archive one tenant, or all disabled ones, and write a snapshot without their rows."""
+    warehouse = Warehouse(spark, args.warehouse)
+    stored = {name: warehouse.table(name).read() for name in STORED_TABLES}
+    job = Offboarding(Snapshot(spark, args.data).present() | stored, args.archive, args.tenant)
+    return _conclude(job.run(args.out), "false", args)
+
+
 def _load_csv(spark: SparkSession, args: Namespace) -> int:
     """Check a CSV delivery and load it for one tenant."""
     kind, context, now = _CSV_KINDS[args.kind], _context(spark, args), _now(args)

@@ -12,6 +12,7 @@ from funnelhouse.operators import versions
 from funnelhouse.operators.facts import build_lead_facts
 from funnelhouse.operators.tenants import stamp_tenant
 from funnelhouse.plans import maintenance
+from funnelhouse.plans.offboarding import TENANT_DATA, Offboarding
 from funnelhouse.queries.rehearsal import (
     LOAD_TIME,
     read_context,
@@ -97,6 +98,14 @@ def merge_current_leads(spark: SparkSession, folder: str) -> DataFrame:
     return merged.select(*LEAD_KEY, "action", *state, "name", "source", "phone")
 
 
+def offboard_tenants(spark: SparkSession, folder: str) -> DataFrame:
+    """Each tenant's rows in each table, and where they are once the disabled tenants have left."""
+    inputs = Snapshot(spark, folder)
+    tables = {name: inputs[name] for name in ("tenants", "integrations", *TENANT_DATA)}
+    job = Offboarding(tables, scratch_folder(spark, "archive"))
+    return job.run(scratch_folder(spark, "successor"))
+
+
 def _log_summary(table: FactLog) -> DataFrame:
     by_tenant = table.read().groupBy("client_id")
     return by_tenant.agg(

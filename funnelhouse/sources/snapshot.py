@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelhouse.distributed.folders import file_stream
+from funnelhouse.distributed.folders import exists, file_stream
 from funnelhouse.schemas import TABLES, ddl
 from funnelhouse.sources.warehouse import STORED_TABLES, Warehouse
 
@@ -25,6 +25,11 @@ class Snapshot:
             return live.table(name).read()
         return self.spark.read.schema(ddl(TABLES[name])).parquet(f"{self.folder}/{name}.parquet")
 
+    def present(self) -> dict[str, DataFrame]:
+        """Every table that has a `<name>.parquet` in the folder."""
+        found = (name for name in TABLES if exists(self.spark, f"{self.folder}/{name}.parquet"))
+        return {name: self[name] for name in found}
+
     def stream(self, name: str) -> DataFrame:
         """The files of `<name>.parquet`, present and future, as a stream."""
         reader = file_stream(self.spark).schema(ddl(TABLES[name]))
