@@ -73,6 +73,15 @@ def test_a_long_loop_is_extended_once():
     assert spy.call_count == 2
 
 
+def test_a_long_fibonacci_word_has_its_known_number_of_runs():
+    """The n-th Fibonacci word has 2 F(n - 2) - 3 runs (Kolpakov and Kucherov, 1999)."""
+    words = [[0], [0, 1]]
+    while len(words[-1]) < 10_000:
+        words.append(words[-1] + words[-2])
+    runs = locate_runs(np.array(words[-1], np.int32), np.array([len(words[-1])]), 2)
+    assert len(runs) == 2 * len(words[-3]) - 3
+
+
 def test_odd_rows(spark):
     line = prose(1, 20)
     looped = [f" {line}\n{line}\r\n{line}\t", "ha " * 11, "ha\v" * 12, "ha Ha " * 6, "é\xa0" * 40]

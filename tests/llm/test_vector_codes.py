@@ -72,6 +72,30 @@ def test_entries_that_swing_back_and_forth_cause_no_scans():
     assert bounds.entry.tolist() == [1, 0] and (bounds.lower_round == 21).all()
 
 
+def test_net_displacement_saves_more_scans_than_summed_steps():
+    generator = np.random.default_rng(5)
+    centres = generator.integers(-2000, 2000, (40, 4))
+    points = centres[generator.integers(0, 40, 3000)] + generator.integers(-400, 400, (3000, 4))
+
+    def scanned_share(by_steps):
+        history, bounds, shares = [points[:32]], Bounds.unknown(len(points), 8), []
+        for _ in range(15):
+            codebook = CodebookHistory(np.stack(history), 8)
+            if by_steps:
+                steps = np.linalg.norm(np.diff([*history, history[-1]], axis=0), axis=2)
+                codebook.displacement = steps[::-1].cumsum(axis=0)[::-1]
+                codebook.group_displacement = codebook.displacement.reshape(-1, 8, 4).max(axis=2)
+            shares.append(codebook.reassign(points, bounds).mean())
+            history.append(history[-1].copy())
+            for entry in set(bounds.entry):
+                history[-1][entry] = np.floor(points[bounds.entry == entry].mean(axis=0))
+        return np.mean(shares), bounds.entry.tolist()
+
+    (net, entries), (summed, same_entries) = scanned_share(False), scanned_share(True)
+    assert entries == same_entries
+    assert net < summed < 0.5
+
+
 def test_odd_rows_and_ties(spark):
     grid = (np.random.default_rng(2).integers(-3, 3, (150, 4)) / 3).tolist()
     usable = [(n // 2, vector, n % 3 or None) for n, vector in enumerate(grid)]
