@@ -20,6 +20,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A path with its scheme and from the root, which means the same wherever it is used."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def list_folder(spark: SparkSession, folder: str) -> Iterator[str]:
     """The names directly inside a folder; none if it does not exist."""
     file_system, path = _locate(spark, folder)

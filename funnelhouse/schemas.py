@@ -180,6 +180,13 @@ PAGE_LEDGER = {
     "rows_appended": "bigint",
 }
 
+# The page files that were found in the `folder` of each arrival.
+PAGE_CATALOG = {
+    "folder": "string",
+    "path": "string",
+    **pick(LEAD_PAGES, *PAGE_KEY, "batch_id", "page_no", "fetched_at"),
+}
+
 QUARANTINE = {
     "page_id": "bigint",
     "ordinal": "int",

@@ -14,7 +14,7 @@ import re
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelhouse.distributed.folders import exists, publish_text
@@ -47,9 +47,15 @@ class Landing:
         """A stream of the name of each `arrival`. A notice that holds anything else is an error."""
         reader = self.spark.readStream.option("maxFilesPerTrigger", self.arrivals_per_batch)
         texts = reader.text(self._at("notices/*.txt"), wholetext=True)
-        refusal = F.raise_error(F.concat(F.lit("names no arrival: "), "_metadata.file_path"))
-        name = F.when(strip("value").rlike(rf"\A{_ARRIVAL}\z"), strip("value")).otherwise(refusal)
-        return texts.select(name.alias("arrival"))
+        return texts.select(_named_arrival())
+
+    def announced(self) -> DataFrame:
+        """Each `arrival` that has a notice now, and the time of its first as `announced_at`."""
+        if not exists(self.spark, self._at("notices")):
+            raise ValueError(f"nothing was ever announced under {self.root}")
+        texts = self.spark.read.text(self._at("notices"), wholetext=True, pathGlobFilter="*.txt")
+        notices = texts.select(_named_arrival(), "_metadata.file_modification_time")
+        return notices.groupBy("arrival").agg(F.min("file_modification_time").alias("announced_at"))
 
     def pages(self, notices: DataFrame) -> DataFrame:
         """The pages of one batch of notices. Only their arrivals are listed."""
@@ -60,3 +66,9 @@ class Landing:
 
     def _at(self, name: str) -> str:
         return f"{self.root}/{name}"
+
+
+def _named_arrival() -> Column:
+    refusal = F.raise_error(F.concat(F.lit("names no arrival: "), "_metadata.file_path"))
+    name = F.when(strip("value").rlike(rf"\A{_ARRIVAL}\z"), strip("value")).otherwise(refusal)
+    return name.alias("arrival")

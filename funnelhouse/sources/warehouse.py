@@ -1,4 +1,4 @@
-"""The four tables that the load jobs maintain, and the ledger of the pages they have read."""
+"""The four tables that the load jobs maintain, and their records of the pages they have met."""
 
 from collections.abc import Mapping
 
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from funnelhouse.distributed.folders import require_empty
 from funnelhouse.schemas import (
     LOSS_REASON_DIM,
+    PAGE_CATALOG,
     PAGE_KEY,
     PAGE_LEDGER,
     STATUS_DIM,
@@ -16,6 +17,7 @@ from funnelhouse.schemas import (
 from funnelhouse.sources.tables import FactLog, KeyedTable, TenantTable
 
 STORED_TABLES = ("lead_facts", "status_dim", "loss_reason_dim", "sync_state")
+_FILE_KEY = ["folder", "path"]
 
 
 class Warehouse:
@@ -28,6 +30,7 @@ class Warehouse:
         self.loss_reason_dim = TenantTable(spark, f"{root}/loss_reason_dim", LOSS_REASON_DIM)
         self.sync_state = KeyedTable(spark, f"{root}/sync_state", SYNC_STATE, SYNC_KEY)
         self.page_ledger = KeyedTable(spark, f"{root}/page_ledger", PAGE_LEDGER, PAGE_KEY)
+        self.page_catalog = KeyedTable(spark, f"{root}/page_catalog", PAGE_CATALOG, _FILE_KEY)
 
     def table(self, name: str) -> TenantTable | KeyedTable:
         """One of the `STORED_TABLES` by name."""
