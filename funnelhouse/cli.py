@@ -19,6 +19,7 @@ from funnelhouse.operators.json_checks import exported_records, staged_records
 from funnelhouse.operators.tenants import select_tenant, tenant_context, tenant_id
 from funnelhouse.operators.versions import current_leads, history_intervals
 from funnelhouse.plans import csv_loads, exports, maintenance
+from funnelhouse.plans.backfill import backfill_leads
 from funnelhouse.plans.complete_sync import sync_complete_extracts
 from funnelhouse.plans.daily_report import write_reports
 from funnelhouse.plans.file_chain import load_via_files
@@ -40,6 +41,7 @@ from funnelhouse.sources.json_files import (
 )
 from funnelhouse.sources.landing import Landing
 from funnelhouse.sources.lead_pages import read_page_files
+from funnelhouse.sources.page_catalog import catalogued_pages
 from funnelhouse.sources.snapshot import Snapshot
 from funnelhouse.sources.tables import FactLog, TenantTable
 from funnelhouse.sources.text_files import TextFiles
@@ -66,6 +68,7 @@ _SHARED_OPTIONS = {
     "--tenant": {"metavar": "SLUG", "help": "work on this tenant only"},
     "--at": {"type": datetime.fromisoformat, "help": "the time of the run, UTC; default: now"},
     "--pages": {"metavar": "FOLDER", "help": "landed JSON pages to read in place of the table"},
+    "--landing": {"metavar": "FOLDER", "help": "as --pages, but only the announced arrivals"},
     "--site-marker": {"default": DEFAULT_RULES.site_marker, "help": "domain of the web site"},
     "--tenant-rules": {"action": "store_true", "help": "use the table of tenants' own rules"},
     "--full-refresh": {"action": "store_true", "help": "ignore the cursors"},
@@ -106,10 +109,15 @@ def _parser() -> ArgumentParser:
     job = command("offboard", _offboard, "--data --warehouse --out --tenant --findings")
     job.add_argument("--archive", required=True, help="folder for the departing tenants' rows")
 
-    syncing = f"{loading} --pages --full-refresh --overlap-minutes"
+    syncing = f"{loading} --pages --landing --full-refresh --overlap-minutes"
     command("refresh", _refresh, syncing).add_argument("mode", choices=STAGES_BY_MODE)
     command("sync-complete", _sync_complete, syncing)
 
+    job = command("backfill", _backfill, f"{loading} --pages --landing --overlap-minutes")
+    job.add_argument("--since", help="only leads updated since this epoch or ISO time")
+    job.add_argument("--dry-run", action="store_true", help="list the versions, but load none")
+    job.set_defaults(full_refresh=False)
+
     job = command("load-csv", _load_csv, "--data --at --findings")
     job.add_argument("kind", choices=_CSV_KINDS)
     job.add_argument("slug", help="the tenant to load for")
@@ -166,7 +174,7 @@ def _init(spark: SparkSession, args: Namespace) -> None:
 def _refresh(spark: SparkSession, args: Namespace) -> int:
     """Load landed API responses: the dimensions, the leads, or both."""
     warehouse, inputs = Warehouse(spark, args.warehouse), Snapshot(spark, args.data)
-    pages = read_page_files(spark, args.pages) if args.pages else None
+    pages = _pages_to_sync(spark, args) if "leads" in STAGES_BY_MODE[args.mode] else None
     report = refresh(warehouse, inputs, args.mode, _sync_options(spark, args), pages)
     return _conclude(report, "outcome LIKE '%failed'", args)
 
@@ -174,11 +182,21 @@ def _refresh(spark: SparkSession, args: Namespace) -> int:
 def _sync_complete(spark: SparkSession, args: Namespace) -> int:
     """Sync the leads of the tenants whose extracts have all landed completely."""
     warehouse, options = Warehouse(spark, args.warehouse), _sync_options(spark, args)
-    run = sync_complete_extracts(warehouse, _pages(spark, args), _context(spark, args), options)
+    pages = _pages_to_sync(spark, args)
+    run = sync_complete_extracts(warehouse, pages, _context(spark, args), options)
     _conclude(run.incomplete, "true", args)
     return _conclude(run.outcomes, "error IS NOT NULL", args)
 
 
+def _backfill(spark: SparkSession, args: Namespace) -> int:
+    """Load the landed lead versions that the cursors have passed and the fact log lacks."""
+    warehouse, options = Warehouse(spark, args.warehouse), _sync_options(spark, args)
+    since = None if args.since is None else _read_since(spark, args.since)
+    sources = _pages_to_sync(spark, args), _context(spark, args)
+    missed = backfill_leads(warehouse, *sources, options, since, args.dry_run)
+    return _conclude(missed, "false", args)
+
+
 def _reload(spark: SparkSession, args: Namespace) -> int:
     """Replace tenants' stored leads with the raw leads of a full extract."""
     table = Warehouse(spark, args.warehouse).lead_facts
@@ -363,6 +381,15 @@ def _pages(spark: SparkSession, args: Namespace) -> DataFrame:
     return Snapshot(spark, args.data)["lead_pages"]
 
 
+def _pages_to_sync(spark: SparkSession, args: Namespace) -> DataFrame:
+    if not args.landing:
+        return _pages(spark, args)
+    if args.pages:
+        raise ValueError("give --pages or --landing, not both")
+    catalog = Warehouse(spark, args.warehouse).page_catalog
+    return catalogued_pages(Landing(spark, args.landing), catalog)
+
+
 def _tenant_id(spark: SparkSession, args: Namespace) -> int | None:
     return None if args.tenant is None else tenant_id(_context(spark, args), args.tenant)
 

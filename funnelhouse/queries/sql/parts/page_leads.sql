@@ -1,5 +1,5 @@
 -- What a sync looks at in each landed lead: its id, its update time and its stamps.
-SELECT page_id, client_id, numbers[1] > 0 AS has_id, numbers[2] AS updated_at,
+SELECT page_id, client_id, numbers[1] AS lead_id, numbers[1] > 0 AS has_id, numbers[2] AS updated_at,
        (lead ->> 'client_id') IS NOT NULL
            AND (json_type(lead, 'client_id') = 'VARCHAR' OR numbers[3] IS DISTINCT FROM client_id)
        OR coalesce((lead ->> 'client_slug') != client_slug, false) AS is_foreign

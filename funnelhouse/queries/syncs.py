@@ -9,7 +9,7 @@ from funnelhouse.distributed.shuffles import look_up
 from funnelhouse.functions.times import instant
 from funnelhouse.operators import cursors
 from funnelhouse.operators.versions import current_leads
-from funnelhouse.plans import complete_sync, daily_report, dimension_refresh
+from funnelhouse.plans import backfill, complete_sync, daily_report, dimension_refresh
 from funnelhouse.plans.lead_sync import (
     SyncOptions,
     apply_runs,
@@ -110,6 +110,16 @@ def keep_page_ledger(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def backfill_missed_leads(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed lead versions that no sync would load any more, as a backfill appends them."""
+    tables = Snapshot(spark, folder)
+    warehouse = working_copy(tables, "lead_facts", "sync_state")
+    pages, context = tables["lead_pages"], read_context(tables)
+    missed = backfill.backfill_leads(warehouse, pages, context, _INCREMENTAL)
+    appended = appended_facts(warehouse.lead_facts, tables).select(*backfill.VERSION_KEY)
+    return appended.join(missed, backfill.VERSION_KEY, "left")
+
+
 def sync_complete_extracts(spark: SparkSession, folder: str) -> DataFrame:
     """As `sync_leads_incremental`, but a tenant with a gap in one of its page chains is refused."""
     tables = Snapshot(spark, folder)
