@@ -174,8 +174,9 @@ def _init(spark: SparkSession, args: Namespace) -> None:
 def _refresh(spark: SparkSession, args: Namespace) -> int:
     """Load landed API responses: the dimensions, the leads, or both."""
     warehouse, inputs = Warehouse(spark, args.warehouse), Snapshot(spark, args.data)
-    pages = _pages_to_sync(spark, args) if "leads" in STAGES_BY_MODE[args.mode] else None
-    report = refresh(warehouse, inputs, args.mode, _sync_options(spark, args), pages)
+    options = _sync_options(spark, args)
+    pages = _pages_to_sync(spark, args) if args.pages or args.landing else None
+    report = refresh(warehouse, inputs, args.mode, options, pages)
     return _conclude(report, "outcome LIKE '%failed'", args)
 
 
