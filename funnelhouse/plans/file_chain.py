@@ -1,6 +1,7 @@
 """The single steps one after another, each reading the files that the one before it wrote.
 
 Every step is also a job of its own, so a chain that stopped can be taken up at any of its folders.
+Many tenants share the files of each step, but each is still judged alone.
 """
 
 from datetime import datetime
@@ -42,12 +43,14 @@ def load_via_files(
         return exported_records(read_json_export(spark, export))
 
     landed = look_up(pages, loadable_tenants(context), ["client_id"], "left_semi")
-    broken = export_lead_pages(landed, context, exported, unbroken_tenants_only=True)
+    broken = export_lead_pages(
+        landed, context, exported, unbroken_tenants_only=True, may_share=True
+    )
 
     unstamped = records_in(exported).unionByName(staged_records(staged, context))
     stamping = export_stamped_json(unstamped, stamped)
 
-    flattening = export_flattened_json(records_in(stamped), flat, rules)
+    flattening = export_flattened_json(records_in(stamped), flat, rules, may_share=True)
 
     about = {"kind": LEADS_CSV.name, "slug": None, "staged_at": loaded_at}
     lines = read_csv_location(spark, flat, LEADS_CSV.columns, **about)

@@ -49,7 +49,7 @@ class Offboarding:
         return self.write_successor(successor)
 
     def archived(self, name: str) -> TenantTable:
-        """One table of the archive, with a folder for each tenant."""
+        """One table of the archive, which can be read tenant by tenant."""
         schema = TABLES[name] | {"client_id": "bigint"}
         return TenantTable(self._spark, f"{self._archive}/{name}", schema)
 

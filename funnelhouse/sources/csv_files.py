@@ -15,12 +15,13 @@ that no quote is open.
 from collections.abc import Collection
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from funnelhouse.distributed.folders import materialize
+from funnelhouse.distributed.folders import list_folder, materialize
 from funnelhouse.distributed.ordered import OrderedGroups, previous, running_sum
 from funnelhouse.distributed.shuffles import by_tenant, look_up
+from funnelhouse.distributed.tenant_buckets import BUCKET, bucket_of, in_buckets
 from funnelhouse.functions.text import BOM
 from funnelhouse.functions.times import instant
 from funnelhouse.schemas import Schema, ddl
@@ -43,6 +44,9 @@ _WRITING = {
     "maxRecordsPerFile": 500_000,
 }
 
+# Files of so many leads are as a rule small enough to be read whole, which is the faster way.
+_SHARED_FILE_ROWS = 10_000
+
 # A quote that is never closed runs to the end of the file.
 _QUOTED = r'"((?:[^"]++|"")*+)"?'
 _CELL = rf"(?:{_QUOTED})?+[^;\r\n]*+"
@@ -77,8 +81,8 @@ def read_csv_location(
     """The lines of a file of any size, or of all under a folder, each read by its own header.
 
     The lines are stored, so later steps read only the columns they need. Without a `slug` the
-    location must be an export, whose folders name the tenants. With `as_one` the files are parts of
-    one delivery, to be judged together.
+    location must be an export, whose folders name the tenants or their buckets. With `as_one` the
+    files are parts of one delivery, to be judged together.
     """
     owner = F.regexp_extract("path", r"/tenant=(-?\d+)/[^/]*\z", 1).try_cast("bigint")
     about = {
@@ -91,17 +95,22 @@ def read_csv_location(
     files = TextFiles.on_disk(spark, location).describe(lambda rows: rows.withColumns(about))
     lines = materialize(_lines(files, columns))
     if not as_one:
-        return lines
+        is_shared = slug is None and _has_buckets(spark, location)
+        return _by_owner(lines) if is_shared else lines
     path, is_empty = F.lit(location), F.lit(lines.where("NOT is_empty").isEmpty())
     return lines.withColumns({"file_id": F.xxhash64(path), "path": path, "is_empty": is_empty})
 
 
 def write_tenant_csv(rows: DataFrame, folder: str) -> None:
     """Write all columns into a new folder, under `tenant=<client_id>`."""
-    first = rows.columns[0]
     placed = by_tenant(rows).withColumn("tenant", F.col("client_id"))
-    marked = placed.withColumnRenamed(first, BOM + first)
-    marked.write.partitionBy("tenant").options(**_WRITING).csv(folder)
+    _writer(placed).partitionBy("tenant").csv(folder)
+
+
+def write_shared_csv(rows: DataFrame, folder: str) -> None:
+    """Write all columns into a new folder, in files that the tenants of a bucket share."""
+    writer = _writer(in_buckets(rows)).option("maxRecordsPerFile", _SHARED_FILE_ROWS)
+    writer.partitionBy(BUCKET).csv(folder)
 
 
 def read_tenant_csv(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:
@@ -110,6 +119,37 @@ def read_tenant_csv(spark: SparkSession, folder: str, schema: Schema) -> DataFra
     return rows.select(*schema).fillna("")
 
 
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    first = rows.columns[0]
+    return rows.withColumnRenamed(first, BOM + first).write.options(**_WRITING)
+
+
+def _has_buckets(spark: SparkSession, export: str) -> bool:
+    """Whether a location is an export of shared files, or one of its buckets or files."""
+    inside = next((name for name in list_folder(spark, export) if name[0] not in "_."), "")
+    names = [*export.rstrip("/").split("/")[-2:], inside]
+    return any(name.startswith(f"{BUCKET}=") for name in names)
+
+
+def _by_owner(lines: DataFrame) -> DataFrame:
+    """Make each tenant's rows in a shared file a file of their own, under the same header.
+
+    Rows that name no tenant of their file's bucket have no owner, and so are refused.
+    """
+    bucket = F.regexp_extract("path", rf"/{BUCKET}=(\d+of\d+)/[^/]*\z", 1)
+    count = F.substring_index(bucket, "of", -1).try_cast("int")
+    named = F.col("client_id").try_cast("bigint")
+    owner = F.when(bucket_of(named, count) == bucket, named)
+    rows = lines.where("row_no > 0").withColumn("owner_id", owner)
+    owners = rows.select("file_id", "owner_id").distinct()
+    headers = lines.where("row_no = 0").drop("owner_id").join(owners, "file_id", "left")
+    part = {
+        "file_id": F.xxhash64("file_id", "owner_id"),
+        "path": F.concat_ws("#tenant=", "path", "owner_id"),
+    }
+    return rows.unionByName(headers).withColumns(part)
+
+
 def _lines(files: TextFiles, columns: Collection[str]) -> DataFrame:
     records = (
         files.small.withColumn("records", _records("body"))

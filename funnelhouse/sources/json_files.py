@@ -1,7 +1,8 @@
 """JSON files of leads: staged documents of unknown shape, and the library's own exports.
 
-An export is JSON Lines in a folder per tenant, so it can be split between tasks at any size. Each
-line is a complete document that holds one record, and can go wherever a staged document can:
+An export is JSON Lines, so it can be split between tasks at any size. It has a folder per tenant, or
+per bucket of tenants. Each line is a complete document that holds one record, and can go wherever a
+staged document can:
 
     {"origin": 7, "ordinal": 1, "client_id": 2, "client_slug": "shop", "records": [{...}]}
 
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from funnelhouse.distributed.folders import is_committed
 from funnelhouse.distributed.shuffles import by_tenant
+from funnelhouse.distributed.tenant_buckets import BUCKET, in_buckets
 from funnelhouse.functions.json_values import MEMBERS, picked, written_kind
 from funnelhouse.functions.stamps import STAMP_KEYS
 from funnelhouse.schemas import NESTED_LEAD
@@ -74,18 +76,25 @@ def field_census(files: TextFiles, *groups: str) -> DataFrame:
     )
 
 
-def write_json_export(records: DataFrame, folder: str) -> None:
-    """Write rows of the `ENVELOPE` and a `record`, which is JSON text, into a new folder."""
+def write_json_export(records: DataFrame, folder: str, shared: bool = False) -> None:
+    """Write rows of the `ENVELOPE` and a `record`, which is JSON text, into a new folder.
+
+    Each tenant gets files of its own, unless they are to be `shared` by the tenants of a bucket.
+    """
     envelope = F.btrim(F.to_json(F.struct(*ENVELOPE)), F.lit("}"))
     # A line break in JSON is always mere spacing; inside strings it is escaped.
     record = F.replace(F.replace("record", F.lit("\n"), F.lit(" ")), F.lit("\r"), F.lit(" "))
     line = F.concat(envelope, F.lit(_RECORD_START), record, F.lit(_RECORD_END))
-    lines = by_tenant(records.select("client_id", line))
-    lines.withColumnRenamed("client_id", "tenant").write.partitionBy("tenant").text(folder)
+    lines = records.select("client_id", line.alias("line"))
+    if shared:
+        in_buckets(lines).drop("client_id").write.partitionBy(BUCKET).text(folder)
+    else:
+        placed = by_tenant(lines).withColumnRenamed("client_id", "tenant")
+        placed.write.partitionBy("tenant").text(folder)
 
 
 def read_json_export(spark: SparkSession, folder: str) -> DataFrame:
-    """What `write_json_export` wrote, from its folder or from that of one tenant."""
+    """What `write_json_export` wrote, from its folder or from that of one tenant or bucket."""
     lines = spark.read.text(folder).withColumn("cut", F.instr("value", _RECORD_START))
     head = F.expr("left(value, cut - 1) || '}'")
     envelope = F.from_json(head, _ENVELOPE_TYPE, {"mode": "FAILFAST"})
@@ -95,6 +104,6 @@ def read_json_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def is_json_export(spark: SparkSession, location: str) -> bool:
-    """Whether a path is the folder of a finished export, or of one of its tenants."""
+    """Whether a path is the folder of a finished export, or of one of its tenants or buckets."""
     parent, _, name = location.rstrip("/").rpartition("/")
-    return is_committed(spark, parent if name.startswith("tenant=") else location)
+    return is_committed(spark, parent if name.startswith(("tenant=", f"{BUCKET}=")) else location)
