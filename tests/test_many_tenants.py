@@ -137,3 +137,7 @@ def test_each_tenant_of_a_shared_csv_file_is_judged_alone(spark, crowd, tmp_path
 def test_loading_via_files(run):
     expected = [(n, lead_id, f"shop_{n}") for n in TENANTS for lead_id in (2, 3)]
     assert run("load_leads_via_files", "lead_id", "client_slug") == expected
+
+
+def test_keeping_the_page_ledger(run):
+    assert run("keep_page_ledger", "page_id", "first_run") == [(n, n, 1) for n in TENANTS]
