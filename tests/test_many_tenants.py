@@ -141,3 +141,8 @@ def test_loading_via_files(run):
 
 def test_keeping_the_page_ledger(run):
     assert run("keep_page_ledger", "page_id", "first_run") == [(n, n, 1) for n in TENANTS]
+
+
+def test_restarting_a_sync(run):
+    expected = [(n, lead_id, CHANGED_AT) for n in TENANTS for lead_id in (1, 2)]
+    assert run("sync_leads_restart", "lead_id", "watermark_updated_at") == expected
