@@ -146,3 +146,8 @@ def test_keeping_the_page_ledger(run):
 def test_restarting_a_sync(run):
     expected = [(n, lead_id, CHANGED_AT) for n in TENANTS for lead_id in (1, 2)]
     assert run("sync_leads_restart", "lead_id", "watermark_updated_at") == expected
+
+
+def test_refreshing_everything(run):
+    expected = [(n, "ok", 1, 3) if n % 2 else (n, "reasons_failed", 0, 2) for n in TENANTS]
+    assert run("refresh_all", "outcome", "status_rows", "fact_rows") == expected
