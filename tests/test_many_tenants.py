@@ -151,3 +151,7 @@ def test_restarting_a_sync(run):
 def test_refreshing_everything(run):
     expected = [(n, "ok", 1, 3) if n % 2 else (n, "reasons_failed", 0, 2) for n in TENANTS]
     assert run("refresh_all", "outcome", "status_rows", "fact_rows") == expected
+
+
+def test_quarantining(run):
+    assert run("quarantine_lead_values", "field") == [(n, "source") for n in TENANTS]
