@@ -155,3 +155,11 @@ def test_refreshing_everything(run):
 
 def test_quarantining(run):
     assert run("quarantine_lead_values", "field") == [(n, "source") for n in TENANTS]
+
+
+def test_reporting_after_a_sync(run):
+    figures = run("sync_then_report", "day", "won_cnt")
+    # One row is the funnel's and one the tenant's total.
+    assert [row for row in figures if row[2]] == sorted(
+        [(n, CHANGED_AT.date(), 1) for n in TENANTS] * 2
+    )
