@@ -163,3 +163,7 @@ def test_reporting_after_a_sync(run):
     assert [row for row in figures if row[2]] == sorted(
         [(n, CHANGED_AT.date(), 1) for n in TENANTS] * 2
     )
+
+
+def test_stamping(run):
+    assert run("stamp_staged_json", "file_id", "id_text") == [(n, -n, "3") for n in TENANTS]
