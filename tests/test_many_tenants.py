@@ -167,3 +167,8 @@ def test_reporting_after_a_sync(run):
 
 def test_stamping(run):
     assert run("stamp_staged_json", "file_id", "id_text") == [(n, -n, "3") for n in TENANTS]
+
+
+def test_an_incremental_sync(run):
+    expected = [(n, "loaded", 3) for n in TENANTS]
+    assert run("sync_leads_incremental", "outcome", "rows_stored") == expected
