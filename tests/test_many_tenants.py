@@ -172,3 +172,7 @@ def test_stamping(run):
 def test_an_incremental_sync(run):
     expected = [(n, "loaded", 3) for n in TENANTS]
     assert run("sync_leads_incremental", "outcome", "rows_stored") == expected
+
+
+def test_loading_csv_files(run):
+    assert run("load_leads_csv", "lead_id") == [(n, 4) for n in TENANTS]
