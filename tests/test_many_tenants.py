@@ -176,3 +176,8 @@ def test_an_incremental_sync(run):
 
 def test_loading_csv_files(run):
     assert run("load_leads_csv", "lead_id") == [(n, 4) for n in TENANTS]
+
+
+def test_reloading_leaves_the_rows_of_all_who_share_a_bucket(run):
+    expected = [(n, 1, CHANGED_AT) if n % 2 else (n, 2, STORED_AT) for n in TENANTS]
+    assert run("reload_tenant_leads", "row_cnt", "max_version") == expected
