@@ -181,3 +181,7 @@ def test_loading_csv_files(run):
 def test_reloading_leaves_the_rows_of_all_who_share_a_bucket(run):
     expected = [(n, 1, CHANGED_AT) if n % 2 else (n, 2, STORED_AT) for n in TENANTS]
     assert run("reload_tenant_leads", "row_cnt", "max_version") == expected
+
+
+def test_compacting(run):
+    assert run("compact_lead_facts", "rows_before", "rows_after") == [(n, 2, 1) for n in TENANTS]
