@@ -185,3 +185,8 @@ def test_reloading_leaves_the_rows_of_all_who_share_a_bucket(run):
 
 def test_compacting(run):
     assert run("compact_lead_facts", "rows_before", "rows_after") == [(n, 2, 1) for n in TENANTS]
+
+
+def test_syncing_complete_extracts(run):
+    expected = [(n, "loaded", 3) for n in TENANTS]
+    assert run("sync_complete_extracts", "outcome", "rows_stored") == expected
