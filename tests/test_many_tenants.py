@@ -190,3 +190,7 @@ def test_compacting(run):
 def test_syncing_complete_extracts(run):
     expected = [(n, "loaded", 3) for n in TENANTS]
     assert run("sync_complete_extracts", "outcome", "rows_stored") == expected
+
+
+def test_a_full_sync(run):
+    assert run("sync_leads_full", "lead_id") == [(n, 2) for n in TENANTS]
