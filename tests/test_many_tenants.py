@@ -194,3 +194,7 @@ def test_syncing_complete_extracts(run):
 
 def test_a_full_sync(run):
     assert run("sync_leads_full", "lead_id") == [(n, 2) for n in TENANTS]
+
+
+def test_streaming_pages(run):
+    assert run("stream_lead_pages_load", "lead_id") == [(n, 2) for n in TENANTS]
