@@ -198,3 +198,7 @@ def test_a_full_sync(run):
 
 def test_streaming_pages(run):
     assert run("stream_lead_pages_load", "lead_id") == [(n, 2) for n in TENANTS]
+
+
+def test_refreshing_loss_reasons_leaves_the_rows_of_all_who_share_a_bucket(run):
+    assert run("refresh_loss_reasons", "loss_reason_id") == [(n, 1 + n % 2) for n in TENANTS]
