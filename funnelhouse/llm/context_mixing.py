@@ -16,6 +16,7 @@ Texts are modelled as their words, A-Z in lower case, each followed by a space,
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +28,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from funnelhouse.distributed.folders import materialize
-from funnelhouse.llm.gated_mixer import BLOCK_BYTES, STEPS_PER_NAT, WORD_GATES, fit_weights, mix
+from funnelhouse.llm.gated_mixer import (
+    BLOCK_BYTES,
+    STEPS_PER_NAT,
+    WORD_GATES,
+    fit_terms,
+    fit_weights,
+    mix,
+)
 from funnelhouse.llm.parcels import pack, unpack
 from funnelhouse.llm.texts import (
     BOUNDARY,
@@ -52,7 +60,6 @@ ECHO_NATS = 2
 # For the fixed contexts, the word and the echo.
 PRIOR_WEIGHTS = (0.15, 0.25, 0.25, 0.45, 0.3)
 PRIOR_COUNT = 0.25
-FIT_TEXT_BYTES = 4096
 
 _COUNTED = len(CONTEXT_BYTES) + 1
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -89,14 +96,25 @@ class _Counts(NamedTuple):
         return _RunningCounts(self.keys, np.r_[0, self.seen.cumsum()])
 
 
+class _Cases(NamedTuple):
+    """Keys, each with a vote of the echo, and how often the two were seen together."""
+
+    keys: np.ndarray
+    echoes: np.ndarray
+    seen: np.ndarray
+
+
 class _RunningCounts(NamedTuple):
     """Distinct keys in order, and how often those before each, and then all, were seen."""
 
     keys: np.ndarray
     before: np.ndarray
 
-    def votes_for(self, keys: np.ndarray) -> np.ndarray:
-        """The votes for any keys, seen or not, provided that their contexts are counted here."""
+    def votes_for(self, keys: np.ndarray, left_out: int = 0) -> np.ndarray:
+        """The votes for any keys, seen or not, provided that their contexts are counted here.
+
+        So many of each key's own occurrences are `left_out` of the counts.
+        """
         log_odds = np.empty((len(keys), 8), np.int8)
 
         def seen_but_for(last_bits: int) -> np.ndarray:
@@ -107,7 +125,7 @@ class _RunningCounts(NamedTuple):
         either = seen_but_for(8)
         for bit in range(8):
             same = seen_but_for(7 - bit)
-            odds = (same + PRIOR_COUNT) / (either - same + PRIOR_COUNT)
+            odds = (same - left_out + PRIOR_COUNT) / (either - same + PRIOR_COUNT)
             log_odds[:, bit], either = np.rint(np.log(odds) * STEPS_PER_NAT).clip(-127, 127), same
         return log_odds.view(np.uint64)[:, 0]
 
@@ -216,29 +234,22 @@ def echo_votes(windows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return votes
 
 
-def train_context_mixer(docs: DataFrame, slot_bits: int = 17, fit_texts: int = 64) -> ContextMixer:
+def train_context_mixer(docs: DataFrame, slot_bits: int = 17) -> ContextMixer:
     """Count every byte of all whole texts in each of its contexts.
 
     The slots take 256 bytes times 2 ** `slot_bits` in each task. Their number changes no vote.
 
-    The starting weights are a logistic regression on a sample: at most `fit_texts` texts of up to
-    `FIT_TEXT_BYTES`, chosen by their hash. They are predicted from the counts of all other texts,
-    since rare contexts would look infallible on the very bytes that they were counted from.
+    The starting weights are a logistic regression on all these bytes too. Each is predicted from
+    the counts of all others, since rare contexts would look infallible on the very bytes that they
+    were counted from.
     """
     if not 6 <= slot_bits <= 22:
         raise ValueError("slot_bits must be between 6 and 22")
     shard_count, slot_count = _parts(docs, _SHARD_BYTES), 16 << slot_bits
     tallies = summarize(docs, lambda chunks: _tally(chunks, shard_count), _PARCEL, _COUNTED_BYTES)
-    sample = _fit_sample(docs, fit_texts)
-    left_out = _count(sample) if len(sample) else None
-
-    def sum_shard(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _sum_shard(parcels, left_out)
-
     shards = tallies.repartition(shard_count, "shard").groupBy("shard")
-    columns = "key bigint, seen bigint, votes bigint, sample_votes bigint"
-    table = materialize(shards.applyInArrow(sum_shard, columns))
-    weights = _starting_weights(sample, table)
+    table = materialize(shards.applyInArrow(_sum_shard, "key bigint, seen bigint, votes bigint"))
+    weights = _starting_weights(materialize(_training_cases(docs, table, shard_count)))
 
     # A row for each quarter of a doubling of the count, so 256 at most.
     grades = table.groupBy(F.expr("int(4 * log2(seen))")).agg(F.max("seen"), F.count("*"))
@@ -246,7 +257,7 @@ def train_context_mixer(docs: DataFrame, slot_bits: int = 17, fit_texts: int = 6
     for _, most, size in sorted(grades.collect(), reverse=True):
         if (key_count := key_count + size) > slot_count:
             too_rare = max(too_rare, most)
-    frequent = table.where(F.col("seen") > too_rare).drop("sample_votes").toArrow()
+    frequent = table.where(F.col("seen") > too_rare).toArrow()
     ranked = frequent.sort_by([("seen", "descending")])
     keys, votes = (ranked[name].to_numpy().view(np.uint64) for name in ("key", "votes"))
     taken, winners = np.unique(_hashed(keys, slot_count), return_index=True)
@@ -258,22 +269,89 @@ def train_context_mixer(docs: DataFrame, slot_bits: int = 17, fit_texts: int = 6
     return ContextMixer(weights, slots, _as_counts(frequent).summed())
 
 
-def _fit_sample(docs: DataFrame, text_count: int) -> pa.Array:
-    short = docs.where(F.octet_length("text").between(1, FIT_TEXT_BYTES)).select("text")
-    drawn = short.orderBy(F.xxhash64("text"), "text").limit(text_count).select(whole_text())
-    return drawn.toArrow()[0].unique()
+def _training_cases(docs: DataFrame, table: DataFrame, shard_count: int) -> DataFrame:
+    """Parcels of the votes, the gate and the count of each distinct case among the training bytes.
 
+    A byte's longest key holds all its other keys and its gate. So the table of counts already tells
+    how often each case occurs, and the texts are needed only for the bytes that the echo votes on.
+    Keys meet by their shortest fixed context. Only a word's first byte has a still shorter one, and
+    those keys, 512 at most, go to every task.
+    """
+    begins_word = F.shiftright("key", 8).isin(SPACE, BOUNDARY)
+    word_starts = _as_counts(table.where(begins_word).toArrow())
+    parcels_of = partial(_parcels, shard_count, context_bytes=min(CONTEXT_BYTES))
 
-def _starting_weights(sample: pa.Array, table: DataFrame) -> np.ndarray:
+    def send_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while (counts := _total(map(_as_counts, batches), _KEYS_PER_TALLY)) is not None:
+            keys, seen = counts
+            yield pa.record_batch(parcels_of(keys, np.zeros_like(keys), seen), _PARCEL)
+
+    def send_echoes(chunks: Iterator[pa.Array]) -> Iterator[list]:
+        while (cases := _total(map(_echoed, chunks), _KEYS_PER_TALLY, _merged_cases)) is not None:
+            if len(cases.keys):
+                yield parcels_of(*cases)
+
+    def vote(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        received = (_Cases(*columns) for columns in _unpacked(parcels, 3, _KEYS_PER_TALLY))
+        yield from _voted_cases(_total(received, merge=_merged_cases), word_starts)
+
+    counts = table.where(~begins_word).select("key", "seen")
+    counted = counts.mapInArrow(send_counts, from_arrow_schema(_PARCEL))
+    echoed = summarize(docs, send_echoes, _PARCEL)
+    shards = counted.union(echoed).repartition(shard_count, "shard").groupBy("shard")
+    return shards.applyInArrow(vote, "size bigint, packed binary")
+
+
+def _echoed(texts: pa.Array) -> _Cases:
+    """The bytes that the echo votes on, by their longest key."""
+    windows, sizes = byte_windows(as_words(texts))
+    echoes = echo_votes(windows, sizes)
+    spoken = np.flatnonzero(echoes)
+    windows, depths = windows[spoken], _depths_within(windows[spoken])
+    in_long_word = depths + 1 >= max(CONTEXT_BYTES)
+    keys = np.where(in_long_word, _word_keys(windows, depths), _fixed_keys(windows, -1))
+    return _Cases(keys, echoes[spoken], np.ones_like(keys))
+
+
+def _voted_cases(cases: _Cases, word_starts: _Counts) -> Iterator[pa.RecordBatch]:
+    """Each key comes first with its whole count. What no echo claims of that, it abstained on."""
+    keys, echoes, seen = cases.keys, cases.echoes, cases.seen.astype(np.int64)
+    wholes = np.flatnonzero(echoes == 0)
+    counts = _merged([_Counts(keys[wholes], seen[wholes]), word_starts]).summed()
+    seen[wholes] -= np.add.reduceat(seen, wholes) - seen[wholes]
+    depths, marks = _depths_within(keys), keys >> 56 << 56
+    in_long_word = depths + 1 >= max(CONTEXT_BYTES)
+    is_word = ~np.isin(marks, _CONTEXT_MARKS)
+    is_longest = np.where(in_long_word, is_word, marks == _CONTEXT_MARKS[-1])
+    wanted = np.flatnonzero(is_longest & (seen > 0))
+    for start in range(0, len(wanted), _WINDOWS_AT_ONCE):
+        part = wanted[start : start + _WINDOWS_AT_ONCE]
+        asked = map(np.unique_inverse, _keys(keys[part], depths[part]))
+        votes = [counts.votes_for(distinct, left_out=1)[mentions] for distinct, mentions in asked]
+        sizes, gates = np.array([len(part)]), _gates(depths[part]).astype(np.uint64)
+        packed = pack(sizes, *votes, echoes[part], gates, seen[part])
+        yield pa.record_batch({"size": sizes, "packed": packed})
+
+
+def _starting_weights(cases: DataFrame) -> np.ndarray:
+    """Each step of the fit is a pass over the stored cases, whose terms Spark adds up."""
     prior = np.tile(np.reshape(PRIOR_WEIGHTS, (-1, 1, 1)), (1, WORD_GATES, 8))
-    if not len(sample):
-        return prior
-    own = table.where("sample_votes IS NOT NULL").select("key", "sample_votes").toArrow()
-    known = _Joined.of(*(column.to_numpy().view(np.uint64) for column in own.columns))
-    windows, sizes = byte_windows(as_words(sample))
-    depths = _word_depths(windows)
-    votes = [*map(known.votes_for, _keys(windows, depths)), echo_votes(windows, sizes)]
-    return fit_weights(np.array(votes), _gates(depths), prior)
+    shape = WORD_GATES, 8, len(prior) + 1, len(prior) + 1
+
+    def terms_at(weights: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        def add_up(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros(shape)
+            for columns in _unpacked(parcels, len(prior) + 2, _WINDOWS_AT_ONCE):
+                sums += fit_terms(columns[:-2], *columns[-2:], weights, wanted)
+            yield pa.record_batch({"place": np.arange(sums.size), "term": sums.ravel()})
+
+        by_place = cases.mapInArrow(add_up, "place bigint, term double").groupBy("place")
+        terms = np.zeros(shape)
+        for place, term in by_place.sum("term").collect():
+            terms.flat[place] = term
+        return terms
+
+    return fit_weights(terms_at, prior)
 
 
 def _measure_joined(
@@ -286,19 +364,21 @@ def _measure_joined(
     asked for.
     """
     mixer = replace(trained, table=None)
+    # Each function is stored on every executor with all that it names, so only one names the mixer.
+    shard_count, slot_keys = mixer.shard_count, mixer.slots[:, 0].copy()
 
     def ask(bundle: pa.Table) -> pa.Table:
         lacking = [
-            keys[mixer.slots[:, 0][_hashed(keys, len(mixer.slots))] != keys]
+            keys[slot_keys[_hashed(keys, len(slot_keys))] != keys]
             for texts in text_chunks(bundle["text"].combine_chunks(), _COUNTED_BYTES)
             for keys in _distinct_keys(texts)
         ]
-        parcels = _parcels(mixer.shard_count, _distinct(np.concatenate(lacking)))
+        parcels = _parcels(shard_count, _distinct(np.concatenate(lacking)))
         return pa.table(_addressed(parcels, bundle["bundle"][0].as_py()))
 
     def send_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield _addressed(_parcels(mixer.shard_count, *_as_counts(batch)), _NO_BUNDLE)
+            yield _addressed(_parcels(shard_count, *_as_counts(batch)), _NO_BUNDLE)
 
     def measure(bundle: pa.Table, answers: pa.Table) -> pa.Table:
         answered = (unpack(batch, 2) for batch in answers.to_batches())
@@ -320,7 +400,7 @@ def _measure_joined(
     # Renaming gives the columns new identities, which both sides of a cogroup must not share.
     asked = bundled.toDF(*bundled.columns).groupBy("bundle").applyInArrow(ask, _ADDRESSED_PARCEL)
     counts = trained.table.mapInArrow(send_counts, _ADDRESSED_PARCEL)
-    by_shard = counts.union(asked).repartition(mixer.shard_count, "shard")
+    by_shard = counts.union(asked).repartition(shard_count, "shard")
     answered = by_shard.sortWithinPartitions("bundle").mapInArrow(_answer, _ADDRESSED_PARCEL)
     answers = answered.repartition(bundle_count, "bundle").groupBy("bundle")
     columns = StructType([*from_arrow_schema(fields), *bundled.select("doc_id", "copies").schema])
@@ -366,6 +446,16 @@ def _word_depths(windows: np.ndarray) -> np.ndarray:
     return depths
 
 
+def _depths_within(keys: np.ndarray) -> np.ndarray:
+    """As `_word_depths`, for windows or keys in any order."""
+    inside, depths = np.ones(len(keys), bool), np.zeros(len(keys), np.uint8)
+    for back in range(1, 8):
+        before = (keys >> 8 * back).astype(np.uint8)
+        inside &= (before != SPACE) & (before != BOUNDARY)
+        depths += inside
+    return depths
+
+
 def _gates(depths: np.ndarray) -> np.ndarray:
     return np.minimum(depths, WORD_GATES - 1)
 
@@ -423,16 +513,27 @@ def _merged(parts: Sequence[_Counts]) -> _Counts:
     return _Counts(keys[firsts], np.add.reduceat(seen[order], firsts))
 
 
-def _total(parts: Iterable[_Counts], enough: float = np.inf) -> _Counts | None:
+def _merged_cases(parts: Sequence[_Cases]) -> _Cases:
+    keys, echoes, seen = map(np.concatenate, zip(*parts))
+    order = np.lexsort((echoes, keys))
+    keys, echoes, is_first = keys[order], echoes[order], np.ones(len(order), bool)
+    is_first[1:] = (keys[1:] != keys[:-1]) | (echoes[1:] != echoes[:-1])
+    firsts = np.flatnonzero(is_first)
+    return _Cases(keys[firsts], echoes[firsts], np.add.reduceat(seen[order], firsts))
+
+
+def _total(
+    parts: Iterable[_Counts | _Cases], enough: float = np.inf, merge: Callable = _merged
+) -> _Counts | _Cases | None:
     """Add up counts as they stream by, until they end or there are `enough` keys."""
     held = []
     for part in parts:
         held.append(part)
         if sum(len(one.keys) for one in held[1:]) > max(len(held[0].keys), _KEYS_PER_TALLY):
-            held = [_merged(held)]
+            held = [merge(held)]
             if len(held[0].keys) >= enough:
                 break
-    return _merged(held) if held else None
+    return merge(held) if held else None
 
 
 def _tally(chunks: Iterator[pa.Array], shard_count: int) -> Iterator[list]:
@@ -441,42 +542,38 @@ def _tally(chunks: Iterator[pa.Array], shard_count: int) -> Iterator[list]:
         yield _parcels(shard_count, *counts)
 
 
-def _sum_shard(tallies: Iterator[pa.RecordBatch], sample: _Counts | None) -> pa.RecordBatch:
-    """Add up a shard's tallies as they stream by, and give each key its votes.
-
-    Keys of the sample also get the votes that they would have without the sample's own counts.
-    """
-    parcels = (
-        unpack(batch[part], 2)
-        for batch in tallies
-        for part in ranges(batch["size"].to_numpy(), _KEYS_PER_TALLY)
-    )
+def _sum_shard(tallies: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up a shard's tallies as they stream by, and give each key its votes."""
+    parcels = _unpacked(tallies, 2, _KEYS_PER_TALLY)
     counts = _total(_Counts(keys, seen.view(np.int64)) for keys, seen in parcels)
-    sample_votes, elsewhere = np.zeros_like(counts.keys), np.ones(len(counts.keys), bool)
-    if sample is not None:
-        places = sample.keys.searchsorted(counts.keys).clip(max=len(sample.keys) - 1)
-        elsewhere = sample.keys[places] != counts.keys
-        rest = _Counts(counts.keys, counts.seen - sample.seen[places] * ~elsewhere)
-        sample_votes[~elsewhere] = rest.summed().votes_for(counts.keys[~elsewhere])
-    return pa.record_batch(
+    yield pa.record_batch(
         {
             "key": counts.keys.view(np.int64),
             "seen": counts.seen,
             "votes": counts.summed().votes_for(counts.keys).view(np.int64),
-            "sample_votes": pa.array(sample_votes.view(np.int64), mask=elsewhere),
         }
     )
 
 
+def _unpacked(parcels: Iterator[pa.RecordBatch], width: int, limit: int) -> Iterator[np.ndarray]:
+    """The columns in the parcels, about `limit` entries at a time."""
+    for batch in parcels:
+        for part in ranges(batch["size"].to_numpy(), limit):
+            yield unpack(batch[part], width)
+
+
 def _as_counts(rows: pa.Table | pa.RecordBatch) -> _Counts:
     keys = rows["key"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
     return _Counts(keys[order], rows["seen"].to_numpy()[order])
 
 
-def _parcels(shard_count: int, keys: np.ndarray, *values: np.ndarray) -> list:
-    """The columns of a `_PARCEL` for each shard with keys. A context's keys share their shard."""
-    shards = (_hashed(keys >> 8, 2**32) * shard_count >> 32).astype(np.min_scalar_type(shard_count))
+def _parcels(
+    shard_count: int, keys: np.ndarray, *values: np.ndarray, context_bytes: int = 7
+) -> list:
+    """The columns of a `_PARCEL` for each shard with keys, dealt by their last `context_bytes`."""
+    contexts = keys >> 8 & np.uint64(256**context_bytes - 1)
+    shards = (_hashed(contexts, 2**32) * shard_count >> 32).astype(np.min_scalar_type(shard_count))
     filled, sizes = np.unique(shards, return_counts=True)
     order = np.argsort(shards, kind="stable")
     packed = pack(sizes, *(column[order] for column in (keys, *values)))

@@ -4,6 +4,8 @@ A *vote* is one predictor's log-odds for the eight actual bits of a byte, as sig
 integer. Weights are by predictor, gate and the bit's place in its byte.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 
 from funnelhouse.llm.texts import starts_of
@@ -18,16 +20,52 @@ MAP_REACH = 12
 STEPS_PER_NAT = 12
 # What it costs a fit, in nats, to move a weight from its prior by 1.
 _PRIOR_NATS = 20
-_NEWTON_STEPS = 6
+_NEWTON_STEPS = 10
+
+
+def fit_terms(
+    votes: np.ndarray, gates: np.ndarray, seen: np.ndarray, weights: np.ndarray, wanted: np.ndarray
+) -> np.ndarray:
+    """What fixed weights make of bytes that were each `seen` so often. Terms of any parts add up.
 
+    For each `wanted` gate and bit they are a matrix. Its first row holds the nats and how fast they
+    fall with each weight, and below the latter stands the curvature.
+    """
+    terms = np.zeros((WORD_GATES, 8, len(votes) + 1, len(votes) + 1))
+    for gate in np.flatnonzero(wanted.any(axis=1)):
+        log_odds = votes.compress(gates == gate, axis=1)[..., None].view(np.int8)
+        times = seen[gates == gate].astype(float)
+        for bit in np.flatnonzero(wanted[gate]):
+            inputs, sums = log_odds[..., bit] / STEPS_PER_NAT, terms[gate, bit]
+            against = np.exp(np.minimum(-weights[:, gate, bit] @ inputs, 500))
+            misses = times * (against / (1 + against))
+            sums[0] = times @ np.log1p(against), *(inputs @ misses)
+            sums[1:, 1:] = inputs * (misses / (1 + against)) @ inputs.T
+    return terms
 
-def fit_weights(votes: np.ndarray, gates: np.ndarray, prior: np.ndarray) -> np.ndarray:
-    """The fixed weights that code these bytes best. A gate without bytes keeps the prior."""
-    log_odds, weights = votes[..., None].view(np.int8), prior.copy()
-    for gate, bit in np.ndindex(WORD_GATES, 8):
-        inputs = log_odds[:, gates == gate, bit] / STEPS_PER_NAT
-        weights[:, gate, bit] = _ridge_logistic(inputs, prior[:, gate, bit])
-    return weights
+
+def fit_weights(terms_at: Callable[..., np.ndarray], prior: np.ndarray) -> np.ndarray:
+    """Newton's method for the fixed weights that code some bytes best, given their `fit_terms`.
+
+    A gate without bytes keeps the prior.
+    """
+    best = start = np.moveaxis(prior, 0, -1)
+    least, step, moving = np.inf, 0, np.ones((WORD_GATES, 8, 1), bool)
+    for _ in range(_NEWTON_STEPS):
+        trial = best + step
+        terms = terms_at(np.moveaxis(trial, -1, 0), moving[..., 0])
+        nats = terms[..., 0, :1] + _PRIOR_NATS * ((trial - start) ** 2).sum(-1, keepdims=True)
+        slope = terms[..., 0, 1:] - 2 * _PRIOR_NATS * (trial - start)
+        curvature = terms[..., 1:, 1:] + 2 * _PRIOR_NATS * np.eye(len(prior))
+        # This margin and the rounding hide the order in which the terms were added.
+        is_better = moving & (nats < least * (1 + 1e-9))
+        best, least = np.where(is_better, trial, best), np.minimum(nats, least)
+        # Far from the optimum a whole step can overshoot.
+        step = np.where(is_better, np.linalg.solve(curvature, slope[..., None])[..., 0], step / 4)
+        moving = np.abs(step).max(-1, keepdims=True) > 1e-5
+        if not moving.any():
+            break
+    return np.moveaxis(best + step * ~moving, -1, 0).round(6)
 
 
 def mix(
@@ -61,18 +99,3 @@ def mix(
         # Opposite log-odds get opposite corrections, so the chances of 0 and 1 add up to 1.
         corrections += MAP_RATE * (misses - misses[:, ::-1])
     return bits
-
-
-def _ridge_logistic(inputs: np.ndarray, prior: np.ndarray) -> np.ndarray:
-    def nats(weights: np.ndarray) -> float:
-        return np.logaddexp(0, -weights @ inputs).sum() + _PRIOR_NATS * sum((weights - prior) ** 2)
-
-    weights = prior
-    for _ in range(_NEWTON_STEPS):
-        miss = (1 - np.tanh(weights @ inputs / 2)) / 2
-        slope = inputs @ miss - 2 * _PRIOR_NATS * (weights - prior)
-        curvature = (inputs * miss * (1 - miss)) @ inputs.T + 2 * _PRIOR_NATS * np.eye(len(prior))
-        step = np.linalg.solve(curvature, slope)
-        # Far from the optimum a whole step can overshoot.
-        weights = min((weights + share * step for share in (1, 0.25, 0)), key=nats)
-    return weights

@@ -95,6 +95,29 @@ def test_fitted_weights_beat_the_prior_on_unseen_texts_too_short_to_adapt(mixer)
     assert mixer.code_lengths(words)[0].sum() < unfitted.code_lengths(words)[0].sum()
 
 
+def test_starting_weights_are_the_best_for_every_byte_of_all_texts(spark):
+    # Made up for the test: many texts, one of them twice, a long one that echoes, and odd bytes.
+    texts = [prose(n, 8) for n in range(90)] + [prose(0, 8), f"{prose(99, 300, 'south')} " * 3]
+    texts += ["", "ёжик \0\0\0\0\0\0\0\0\0 a b " * 3]
+    bits = []
+    for words in mixing.as_words(pa.array(texts)).to_pylist():
+        data = b"\xff" * 7 + words.encode() + b"\xff"
+        for place, echoes in enumerate(plain_echoes(data[7:]), 7):
+            word = place - max(data.rfind(mark, 0, place) for mark in b" \xff")
+            spans = [*enumerate(data[place - size : place] for size in (2, 3, 4, min(word, 7)))]
+            for bit, echo in enumerate(echoes):
+                bits.append((min(word - 1, 3), bit, spans, data[place] >> 7 - bit, echo))
+    seen = Counter((span, bit, known) for _, bit, spans, known, _ in bits for span in spans)
+
+    weights = mixing.train_context_mixer(documents(spark, texts), slot_bits=6).weights
+    slope = 40 * (np.reshape(mixing.PRIOR_WEIGHTS, (-1, 1, 1)) - weights)
+    for gate, bit, spans, known, echo in bits:
+        odds = [(seen[s, bit, known] - 1 + 0.25) / (seen[s, bit, known ^ 1] + 0.25) for s in spans]
+        inputs = np.array([*(round(math.log(one) * 12) / 12 for one in odds), echo])
+        slope[:, gate, bit] += sigmoid(-weights[:, gate, bit] @ inputs) * inputs
+    assert np.abs(slope).max() < 0.05
+
+
 def test_no_text_echoes_another(mixer):
     words = mixing.as_words(pa.array([prose(900)] * 3))
     assert mixer.code_lengths(words)[0] == pytest.approx([*mixer.code_lengths(words[:1])[0]] * 3)
