@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelhouse.distributed.folders import materialize
-from funnelhouse.distributed.shuffles import look_up, spread
+from funnelhouse.distributed.shuffles import deal, look_up
 from funnelhouse.functions.times import from_epoch, instant
 from funnelhouse.operators.cursors import sync_bounds
 from funnelhouse.operators.facts import type_raw_leads
@@ -65,8 +65,8 @@ def backfill_leads(
 
 
 def _leads(pages: DataFrame, bounds: DataFrame) -> DataFrame:
-    opened = spread(with_bodies(pages).select(*PAGE_KEY, "body"), "page_id")
-    return unpack_pages(look_up(opened, bounds, ["client_id"], "inner")).where("is_lead")
+    opened = look_up(with_bodies(pages).select(*PAGE_KEY, "body"), bounds, ["client_id"], "inner")
+    return unpack_pages(deal(opened, *PAGE_KEY)).where("is_lead")
 
 
 def _passed_versions(pages: DataFrame, bounds: DataFrame) -> DataFrame:
