@@ -120,6 +120,13 @@ def _count_words(docs: DataFrame) -> DataFrame:
 
 def _measure(texts: pa.Array, mixer: ContextMixer, common: pa.Table) -> list:
     words = as_words(texts)
+    baseline = _baseline(words, common)
+    # Arrow would keep the room of the tokens for itself, while the mixer's arrays take their own.
+    pa.default_memory_pool().release_unused()
+    return [*mixer.code_lengths(words), *baseline]
+
+
+def _baseline(words: pa.Array, common: pa.Table) -> list:
     tokens = _tokens(words)
     sizes, flat = tokens.value_lengths().to_numpy(), tokens.flatten()
     places = pc.index_in(flat, common["word"]).fill_null(-1).to_numpy()
@@ -127,4 +134,4 @@ def _measure(texts: pa.Array, mixer: ContextMixer, common: pa.Table) -> list:
     rare_ends = np.add.reduceat(places < 0, starts_of(sizes), dtype=np.int64).cumsum()
     rare_words = pa.ListArray.from_arrays(np.r_[0, rare_ends], flat.filter(places < 0))
     log_sums = np.add.reduceat(logs[places], starts_of(sizes))
-    return [*mixer.code_lengths(words), sizes, log_sums, rare_words]
+    return [sizes, log_sums, rare_words]
