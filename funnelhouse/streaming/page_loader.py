@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from funnelhouse.distributed.folders import create_marker, exists, is_committed, list_folder
-from funnelhouse.distributed.shuffles import look_up, newest, spread
+from funnelhouse.distributed.shuffles import deal, look_up, newest
 from funnelhouse.operators.facts import drop_invalid_ids, type_raw_leads
 from funnelhouse.operators.tenants import loadable_tenants, tenant_context
-from funnelhouse.schemas import LEAD_FACT, LEAD_KEY, ddl
+from funnelhouse.schemas import LEAD_FACT, LEAD_KEY, PAGE_KEY, ddl
 from funnelhouse.settings import DEFAULT_RULES, LeadRules
 from funnelhouse.sources.landing import Landing
 from funnelhouse.sources.lead_pages import has_foreign_stamp, unpack_pages
@@ -94,8 +94,8 @@ class PageLoader(StreamJob):
 
     def _staged(self, pages: DataFrame) -> DataFrame:
         context = tenant_context(self._registry["tenants"], self._registry["integrations"])
-        pages = look_up(spread(pages, "page_id"), loadable_tenants(context), ["client_id"], "inner")
+        pages = look_up(pages, loadable_tenants(context), ["client_id"], "inner")
         cause = F.when(F.col("is_broken"), "broken").when(has_foreign_stamp(), "foreign_stamp")
-        landed = unpack_pages(pages).withColumn("cause", cause)
+        landed = unpack_pages(deal(pages, *PAGE_KEY)).withColumn("cause", cause)
         loaded_at = self._loaded_at or datetime.now(UTC)
         return type_raw_leads(landed, loaded_at, self._rules, keep=[*_ARRIVAL, "cause"])
