@@ -54,14 +54,17 @@ def export_lead_pages(
     landed = unpack_pages(spread(pages, "page_id"))
     is_wanted = F.col("is_lead") & (updated_between(*map(instant, updated)) if updated else True)
     record = F.to_json(F.struct(*NESTED_LEAD, "stamp.*"), {"ignoreNullFields": "false"})
-    landed = materialize(
-        landed.select(*_PAGE, "is_broken", "ordinal", F.when(is_wanted, record).alias("record"))
-    )
-    leads, broken = landed.where("record IS NOT NULL"), landed.where("is_broken").select(*_PAGE)
+    wanted = F.when(is_wanted, record).alias("record")
+    landed = materialize(landed.select(*_PAGE, "is_broken", "is_first", "ordinal", wanted))
+    outline = landed.where("is_first").select(*_PAGE, "is_broken")
+    if unbroken_tenants_only or may_share:
+        # A row for each page answers both, so that neither takes a pass over the leads.
+        outline = materialize(outline)
+    leads, broken = landed.where("record IS NOT NULL"), outline.where("is_broken").select(*_PAGE)
     if unbroken_tenants_only:
         leads = look_up(leads, broken.select("client_id").distinct(), ["client_id"], "left_anti")
     leads = look_up(leads, context.select("client_id", "client_slug"), ["client_id"])
-    shared = may_share and are_too_many(landed)
+    shared = may_share and are_too_many(outline)
     write_json_export(leads.withColumnRenamed("page_id", "origin"), folder, shared)
     return broken
 
@@ -79,9 +82,9 @@ def export_stamped_json(delivered: DataFrame, folder: str) -> DataFrame:
 
     Each record names its tenant, so many tenants share files.
     """
-    records = materialize(stamp_records(delivered))
-    write_json_export(accepted_records(records), folder, shared=are_too_many(records))
-    return delivery_findings(records)
+    records, findings, tenants = _checked(delivered)
+    write_json_export(accepted_records(records, findings), folder, shared=are_too_many(tenants))
+    return findings
 
 
 def export_flattened_json(
@@ -91,12 +94,12 @@ def export_flattened_json(
 
     Many tenants `may_share` files that are meant for the loader, not for their own tools.
     """
-    records = materialize(stamp_records(delivered))
-    leads = as_raw_leads(accepted_records(spread(records, "origin", "ordinal")))
-    shared = may_share and are_too_many(records)
+    records, findings, tenants = _checked(delivered)
+    leads = as_raw_leads(accepted_records(spread(records, "origin", "ordinal"), findings))
+    shared = may_share and are_too_many(tenants)
     write = write_shared_csv if shared else write_tenant_csv
     write(flatten_leads(leads, rules), folder)
-    return delivery_findings(records)
+    return findings
 
 
 def export_flat_leads(
@@ -119,6 +122,17 @@ def export_loss_reasons(responses: DataFrame, context: DataFrame, folder: str) -
     return _export_dictionary(flatten_loss_reasons(latest), LOSS_REASON_FILE, folder)
 
 
+def _checked(delivered: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The stamped records, the findings for their deliveries, and the tenants these are meant for.
+
+    The findings are stored, so the records are read once to be judged and once to be written. The
+    planner then knows how few the refusals are, and need not shuffle the records to apply them.
+    """
+    records = materialize(stamp_records(delivered))
+    findings = materialize(delivery_findings(records))
+    return records, findings.drop("targets"), findings.select(F.inline("targets"))
+
+
 def _export_dictionary(entries: DataFrame, schema: Schema, folder: str) -> DataFrame:
     entries = materialize(entries)
     write_tenant_csv(accepted_entries(entries).select(*schema), folder)

@@ -96,7 +96,7 @@ def read_csv_location(
     lines = materialize(_lines(files, columns))
     if not as_one:
         is_shared = slug is None and _has_buckets(spark, location)
-        return _by_owner(lines) if is_shared else lines
+        return _by_owner(lines, columns) if is_shared else lines
     path, is_empty = F.lit(location), F.lit(lines.where("NOT is_empty").isEmpty())
     return lines.withColumns({"file_id": F.xxhash64(path), "path": path, "is_empty": is_empty})
 
@@ -131,7 +131,7 @@ def _has_buckets(spark: SparkSession, export: str) -> bool:
     return any(name.startswith(f"{BUCKET}=") for name in names)
 
 
-def _by_owner(lines: DataFrame) -> DataFrame:
+def _by_owner(lines: DataFrame, columns: Collection[str]) -> DataFrame:
     """Make each tenant's rows in a shared file a file of their own, under the same header.
 
     Rows that name no tenant of their file's bucket have no owner, and so are refused.
@@ -140,14 +140,19 @@ def _by_owner(lines: DataFrame) -> DataFrame:
     count = F.substring_index(bucket, "of", -1).try_cast("int")
     named = F.col("client_id").try_cast("bigint")
     owner = F.when(bucket_of(named, count) == bucket, named)
-    rows = lines.where("row_no > 0").withColumn("owner_id", owner)
-    owners = rows.select("file_id", "owner_id").distinct()
-    headers = lines.where("row_no = 0").drop("owner_id").join(owners, "file_id", "left")
+    owned, is_row = lines.withColumn("owner_id", owner), F.col("row_no") > 0
+    files = owned.groupBy(*(name for name in FILE_COLUMNS if name != "owner_id")).agg(
+        F.first("header", ignorenulls=True).alias("header"),
+        # Inside a struct, a null owner is collected like any other.
+        F.collect_set(F.when(is_row, F.struct("owner_id"))).alias("owners"),
+    )
+    line = {"row_no": F.lit(0), **dict.fromkeys(columns, F.lit(""))}
+    headers = files.selectExpr("* EXCEPT (owners)", "inline_outer(owners)").withColumns(line)
     part = {
         "file_id": F.xxhash64("file_id", "owner_id"),
         "path": F.concat_ws("#tenant=", "path", "owner_id"),
     }
-    return rows.unionByName(headers).withColumns(part)
+    return owned.where(is_row).unionByName(headers).withColumns(part)
 
 
 def _lines(files: TextFiles, columns: Collection[str]) -> DataFrame:
