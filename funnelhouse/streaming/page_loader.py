@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from funnelhouse.distributed.folders import create_marker, exists, is_committed, list_folder
+from funnelhouse.distributed.folders import Relay, create_marker, exists, is_committed, list_folder
 from funnelhouse.distributed.shuffles import deal, look_up, newest
 from funnelhouse.operators.facts import drop_invalid_ids, type_raw_leads
 from funnelhouse.operators.tenants import loadable_tenants, tenant_context
@@ -51,6 +51,7 @@ class PageLoader(StreamJob):
         self._loaded_at = loaded_at
         self._rules = rules
         self._landing = landing
+        self._batch_refusals = Relay()
 
     def read(self) -> DataFrame:
         """The current leads. Of equal versions the one in the later page wins, whenever it came."""
@@ -83,6 +84,9 @@ class PageLoader(StreamJob):
         staged = self._staged(pages.select("client_id", "page_id", "body")).persist()
         try:
             refused = staged.where("cause IS NOT NULL").select(*_REFUSED).distinct()
+            # Storing them fills the cache first. Left to the join, both of its sides would parse
+            # the pages at once, and every pass of the load would look for the refusals again.
+            refused = self._batch_refusals.store(refused)
             facts = drop_invalid_ids(staged).join(refused, ["client_id", "page_id"], "anti")
             if earlier_start is not None:
                 stored = self.log.read().where(F.col("load_seq") >= earlier_start)

@@ -1,16 +1,20 @@
 """How often the loads read their rows, and that reading them less often changes no verdict."""
 
 import json
+from pathlib import Path
 
 import pytest
 
+from funnelhouse.distributed.folders import SCRATCH_SETTING
 from funnelhouse.distributed.tenant_buckets import OWN_FOLDERS_SETTING
 from funnelhouse.plans import exports
 from funnelhouse.queries.rehearsal import LOAD_TIME
-from funnelhouse.schemas import FACT_LOG, LEAD_PAGES
+from funnelhouse.schemas import FACT_LOG, LEAD_PAGES, ddl
 from funnelhouse.sources.csv_files import read_csv_location
 from funnelhouse.sources.json_files import read_json_export
 from funnelhouse.sources.tables import FactLog
+from funnelhouse.streaming.page_loader import PageLoader
+from tests.support.landed import two_tenants
 from tests.support.tables import assert_same_rows, frame
 
 DELIVERED = """delivery string, origin bigint, ordinal bigint, client_id bigint,
@@ -138,3 +142,30 @@ def test_the_headers_of_shared_files_take_one_scan(spark, tmp_path, capsys):
     assert_holds(found, headers + rows)
     lines.explain()
     assert capsys.readouterr().out.count("FileScan") == 2
+
+
+def test_a_stream_finds_the_refusals_of_a_batch_once(spark, tmp_path, monkeypatch):
+    loader = PageLoader(spark, f"{tmp_path}/job", two_tenants(spark, tmp_path / "data"), LOAD_TIME)
+    load, cache_scans = FactLog.load, []
+
+    def count_scans_and_load(log, facts, arrival):
+        leaves = facts._jdf.queryExecution().optimizedPlan().collectLeaves()
+        names = [leaves.apply(place).nodeName() for place in range(leaves.size())]
+        cache_scans.append(names.count("InMemoryRelation"))
+        load(log, facts, arrival)
+
+    monkeypatch.setattr(FactLog, "load", count_scans_and_load)
+    # Made up for the test: repeated page ids, foreign stamps, and pages without id, body or tenant.
+    pages = [page(1, 1, {"id": 1}, {"id": 0})] * 2 + [page(None, 4, {"id": 6})]
+    pages += [page(1, 2, {"id": 2}), page(1, 2) | {"body": None}]
+    pages += [page(2, 3, {"id": 3}, {"id": 4, "client_id": 1}), page(2, None, {"id": 5})]
+    scratch = Path(spark.conf.get(SCRATCH_SETTING))
+    before = set(scratch.iterdir())
+    for batch in pages, []:
+        frame(spark, batch, LEAD_PAGES).write.mode("append").parquet(f"{tmp_path}/pages")
+        loader.catch_up(spark.readStream.schema(ddl(LEAD_PAGES)).parquet(f"{tmp_path}/pages"))
+
+    assert_holds(loader.log.read()["page_id", "lead_id"], [(1, 1), (1, 1), (None, 5)])
+    assert_holds(loader.refused_pages(), [(2, 1, "broken"), (3, 2, "foreign_stamp")])
+    assert len(set(scratch.iterdir()) - before) <= 1
+    assert cache_scans == [1, 1]
